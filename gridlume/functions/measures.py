@@ -10,6 +10,8 @@ from gridlume.schema import MEASURES
 # The values that a measure can physically take, bounds included.
 PLAUSIBLE = {"carbon": (0, 1500), "cfe": (0, 100)}
 
+_OUTSIZED = 1e6
+
 
 def is_finite(value: Column | str) -> Column:
     """True for a real number, false for NaN (which Spark orders above infinity) and infinities, null for null."""
@@ -31,6 +33,11 @@ def is_plausible(measure: str) -> Column:
     return F.col(measure).isNotNull() & F.col(measure).between(*PLAUSIBLE[measure])
 
 
+def is_outsized(measure: str) -> Column:
+    """Whether a finite value is so large that taking it back out of a sum would leave rounding in place of the rest."""
+    return is_finite(measure) & (F.abs(measure) >= _OUTSIZED)
+
+
 def means() -> list[Column]:
     """The mean of each measure's finite values."""
     return [F.avg(finite(measure)).alias(f"avg_{label}") for measure, label in MEASURES.items()]

@@ -35,6 +35,7 @@ class ReadingStore:
             "zone_id string, hour timestamp_ntz, country string, carbon float, cfe float, data_estimated boolean, "
             "outcome string, message_id long"
         )
+        self._spark = spark
         self._folder = folder
         self._table = UpsertTable(spark, f"{folder}/current", schema, _KEY)
 
@@ -66,6 +67,10 @@ class ReadingStore:
         """The hours that stand; ``outcome`` says whether each was kept, updated or inserted."""
         return self._table.read().where(F.col("outcome") != "withdrawn").drop("message_id")
 
+    def quarantined(self) -> DataFrame:
+        """The messages that any merge so far could not use, each once, with the ``reasons``."""
+        return self._spark.read.parquet(f"{self._folder}/quarantine").drop("merge").distinct()
+
 
 class PublishedYearlyStats:
     """Yearly statistics of current readings, refreshed only where the feed touches them."""

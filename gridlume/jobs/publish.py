@@ -6,7 +6,7 @@ from functools import partial, reduce
 from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
 
-from gridlume.defaults import FOCUS_DATASET, MONTHLY_RESULT, YEARLY_RESULT
+from gridlume.defaults import DATABASE, FOCUS_DATASET, MONTHLY_RESULT, YEARLY_RESULT
 from gridlume.jobs.analysis import MONTHLY_SCHEMA, YEARLY_SCHEMA, answer_questions, side_by_side
 from gridlume.operators.prepare import prepare_text
 from gridlume.operators.rankings import RANKINGS, top_months, with_positions
@@ -17,9 +17,9 @@ from gridlume.sources.filesystem import is_folder
 from gridlume.sources.formats import read_files, write_single_csv
 
 
-def default_documents(destination: str) -> JsonFolderStore:
+def default_documents(destination: str, database: str = DATABASE) -> JsonFolderStore:
     """The collections that stand beside the result files when no database is given."""
-    return JsonFolderStore(f"{destination}/documents")
+    return JsonFolderStore(f"{destination}/documents", database)
 
 
 def ranking_writes(monthly: DataFrame, destination: str) -> list[Callable[[], None]]:

@@ -6,7 +6,7 @@ from pyspark.sql import Column, DataFrame, Window
 from pyspark.sql import functions as F
 
 from gridlume.functions.clock import day_of, hour_number
-from gridlume.functions.measures import is_finite
+from gridlume.functions.measures import is_finite, is_outsized
 from gridlume.operators.current import current_readings
 from gridlume.operators.skew import with_group_totals
 from gridlume.operators.statistics import placed
@@ -45,13 +45,15 @@ def gap_between(readings: DataFrame, first: str, second: str) -> DataFrame:
 def zones_against_peers(readings: DataFrame) -> DataFrame:
     """Per zone and year, its carbon against the mean of its country's other zones in the same hours.
 
-    The peers' mean is the hour's total less the zone's own value, so zones are never paired up.
+    The peers' mean is the hour's total less the zone's own value, so zones are never paired up. Outsized values
+    have a total of their own, which keeps that subtraction exact for the others.
     """
     own = F.col("carbon")
     current = current_readings(readings).where(is_finite(own) & F.col("country").isNotNull())
-    totals = [F.sum(own).alias("total"), F.count("*").alias("n_zones")]
+    outsized = F.when(is_outsized("carbon"), own).otherwise(0.0)
+    totals = [F.sum(own - outsized).alias("ordinary"), F.sum(outsized).alias("outsized"), F.count("*").alias("n_zones")]
     with_totals = with_group_totals(current, ["country", "hour_no"], totals, "zone_id", having=F.col("n_zones") > 1)
-    peers = (F.col("total") - own) / (F.col("n_zones") - 1)
+    peers = ((F.col("ordinary") - (own - outsized)) + (F.col("outsized") - outsized)) / (F.col("n_zones") - 1)
     return with_totals.groupBy("country", "zone_id", F.year(day_of(F.col("hour_no"))).alias("year")).agg(
         F.count("*").alias("n_hours"),
         F.avg(own).alias("avg_own"),

@@ -8,16 +8,13 @@ from pyspark.sql import functions as F
 
 from gridlume.defaults import CLEAN_CFE
 from gridlume.functions.clock import HOURS_PER_DAY, HOURS_PER_WEEK, day_of, hour_start
-from gridlume.functions.measures import finite, is_finite
+from gridlume.functions.measures import finite, is_finite, is_outsized
 from gridlume.functions.rows import labels_that_apply
 from gridlume.operators.current import current_days, current_readings, hour_column, hours_of
 from gridlume.operators.timeline import along_block, measure_with_context, merge_spans, with_context
 
 TRAILING_SPANS = {"day": HOURS_PER_DAY, "week": HOURS_PER_WEEK}
 
-# Below this size a value leaves a block's running sum accurate to far more digits than a reading has.
-_OUTSIZED = 1e6
-
 
 def _finite_hours(readings: DataFrame, measure: str) -> DataFrame:
     return hours_of(current_days(readings, measure), measure).where(is_finite(measure))
@@ -37,11 +34,11 @@ def trailing_means(readings: DataFrame) -> DataFrame:
     Spark adds a sliding frame up anew for every row, so a span is instead the difference of two running sums. An
     outsized value would drown everything after it in such a sum; those are kept apart and added where they belong.
     """
-    hour_no, size = F.col("hour_no"), F.abs(finite("carbon"))
+    hour_no = F.col("hour_no")
     series = measure_with_context(readings, "carbon", before=max(TRAILING_SPANS.values()) - 1).withColumns(
         {
-            "ordinary": F.when(size < _OUTSIZED, F.col("carbon")),
-            "outsized": F.when(size >= _OUTSIZED, F.struct(hour_no, "carbon")),
+            "ordinary": F.when(~is_outsized("carbon"), finite("carbon")),
+            "outsized": F.when(is_outsized("carbon"), F.struct(hour_no, "carbon")),
         }
     )
     whole_block = along_block().rowsBetween(Window.unboundedPreceding, Window.unboundedFollowing)

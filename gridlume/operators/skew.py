@@ -6,7 +6,7 @@ from dataclasses import dataclass, replace
 from pyspark.sql import Column, DataFrame, Window, WindowSpec
 from pyspark.sql import functions as F
 
-from gridlume.runtime import checkpointed, materialized
+from gridlume.runtime import checkpointed, materialized, shuffle_partitions
 
 LARGEST_UNSLICED_GROUP = 100_000
 
@@ -19,8 +19,7 @@ def with_group_totals(
     The totals are joined back on the keys and a salt, a hash of ``spread_by``. They are repeated only for the salts
     that occur in the group, so small groups pay nothing for it. Groups with a null key or failing ``having`` drop out.
     """
-    n_salts = int(rows.sparkSession.conf.get("spark.sql.shuffle.partitions"))
-    salted = rows.withColumn("salt", F.pmod(F.xxhash64(spread_by), F.lit(n_salts)))
+    salted = rows.withColumn("salt", F.pmod(F.xxhash64(spread_by), F.lit(shuffle_partitions(rows.sparkSession))))
     groups = salted.groupBy(*keys).agg(*totals, F.collect_set("salt").alias("salt"))
     if having is not None:
         groups = groups.where(having)
@@ -50,8 +49,8 @@ class OrderedGroups:
         if largest <= largest_unsliced:
             return cls(rows, keys, order, sliced=False)
         # Range boundaries are sampled, so the slices are fixed by a checkpoint before several steps rely on them.
-        slices = rows.repartitionByRange(*keys, *order).withColumn("slice", F.spark_partition_id())
-        return cls(checkpointed(slices), keys, order, sliced=True)
+        ranges = rows.repartitionByRange(shuffle_partitions(rows.sparkSession), *keys, *order)
+        return cls(checkpointed(ranges.withColumn("slice", F.spark_partition_id())), keys, order, sliced=True)
 
     def where(self, condition: Column) -> "OrderedGroups":
         return replace(self, rows=self.rows.where(condition))

@@ -53,6 +53,11 @@ def materialized(rows: DataFrame) -> DataFrame:
     return rows.sparkSession.read.schema(rows.schema).parquet(path)
 
 
+def shuffle_partitions(spark: SparkSession) -> int:
+    """Into how many tasks the session is set to cut a shuffle."""
+    return int(spark.conf.get("spark.sql.shuffle.partitions"))
+
+
 def run_together(spark: SparkSession, actions: Iterable[Callable[[], Result]]) -> list[Result]:
     """Run independent Spark actions side by side, in the caller's job group, and return their results in order."""
     with ThreadPoolExecutor(CONCURRENT_ACTIONS) as pool:
