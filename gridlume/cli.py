@@ -5,103 +5,208 @@ Paths may be on any Hadoop file system. Master, memory and spark.checkpoint.dir
 
 import argparse
 import inspect
-from collections.abc import Sequence
+from collections.abc import Callable, Iterator, Sequence
+from contextlib import contextmanager
+from datetime import datetime
 
 from pyspark.sql import DataFrame, SparkSession
 
-from gridlume.defaults import DATABASE, FOCUS_DATASET
+from gridlume.defaults import COMPARED_COUNTRIES, DATABASE, FOCUS_DATASET
 from gridlume.jobs.ingest import ingest
+from gridlume.jobs.ledger import DownloadIntake
+from gridlume.jobs.merge import ReadingStore
 from gridlume.jobs.publish import default_documents, publish, read_results
-from gridlume.plans.catalogue import named_queries
-from gridlume.sources.documents import ConnectorStore
+from gridlume.jobs.run_times import export_run_times, summarise_run_times
+from gridlume.jobs.serve import monthly_dashboard, yearly_dashboard
+from gridlume.jobs.timing import time_questions
+from gridlume.plans.catalogue import named_queries, options_of, summary_of
+from gridlume.runtime import temporary_work
+from gridlume.sources import tables
+from gridlume.sources.documents import ConnectorStore, DocumentStore
 from gridlume.sources.formats import FORMATS, write_files
 from gridlume.streaming.ingest import CsvIngest, arriving_csv
 
 _PREVIEW_ROWS = 20
 
 
-def _session() -> SparkSession:
-    return SparkSession.builder.appName("gridlume").getOrCreate()
+@contextmanager
+def _session(args: argparse.Namespace) -> Iterator[SparkSession]:
+    """The session for one command. The intermediate tables that the command writes are removed when it ends."""
+    spark = (
+        SparkSession.builder.appName("gridlume")
+        .config("spark.ui.enabled", args.ui)
+        # Recording the Python line of every expression multiplies the time that building a plan takes.
+        .config("spark.python.sql.dataFrameDebugging.enabled", False)
+        .getOrCreate()
+    )
+    with temporary_work(spark):
+        yield spark
 
 
-def _preview(rows: DataFrame) -> None:
-    rows.show(_PREVIEW_ROWS, truncate=False)
+def _deliver(rows: DataFrame, args: argparse.Namespace) -> None:
+    if getattr(args, "output", None):
+        write_files(rows, args.output, args.output_format)
+    else:
+        rows.show(_PREVIEW_ROWS, truncate=False)
+
+
+def _documents(args: argparse.Namespace, results: str) -> DocumentStore:
+    if args.connector:
+        return ConnectorStore(args.connector, args.database)
+    return default_documents(results, args.database)
 
 
 def _ingest(args: argparse.Namespace) -> None:
-    _preview(ingest(_session().read.parquet(args.source), args.destination, args.quarantine, args.formats))
+    """Turn downloaded CSV files into one dataset per country."""
+    with _session(args) as spark:
+        _deliver(ingest(spark.read.parquet(args.source), args.destination, args.quarantine, args.formats), args)
 
 
-def _publish(args: argparse.Namespace) -> None:
-    spark = _session()
-    if args.connector:
-        documents = ConnectorStore(args.connector, args.database)
-    else:
-        documents = default_documents(args.destination, args.database)
-    publish(spark, args.source, args.destination, args.format, args.focus, documents)
-    _preview(read_results(spark, args.destination))
+def _intake(args: argparse.Namespace) -> None:
+    """Record new downloads in a ledger and land the current body of each file."""
+    with _session(args) as spark:
+        run_no = DownloadIntake(spark, args.destination).run(spark.read.parquet(args.source))
+        print("no new downloads" if run_no is None else f"recorded as run {run_no}")
 
 
 def _follow(args: argparse.Namespace) -> None:
-    trigger = {"processingTime": args.every} if args.every else {"availableNow": True}
-    CsvIngest(arriving_csv(_session(), args.source), args.destination).run(**trigger)
+    """Load the CSV files that arrive in a folder, each line once."""
+    with _session(args) as spark:
+        CsvIngest(arriving_csv(spark, args.source), args.destination).run(args.every)
+
+
+def _merge(args: argparse.Namespace) -> None:
+    """Merge the feed into a store of current readings, which the first run loads."""
+    with _session(args) as spark:
+        store = ReadingStore(spark, args.destination)
+        if not store.is_loaded():
+            store.load(tables.readings(spark, args.source))
+        store.merge(tables.feed(spark, args.source))
+
+
+def _publish(args: argparse.Namespace) -> None:
+    """Publish yearly statistics, monthly means and rankings."""
+    with _session(args) as spark:
+        publish(spark, args.source, args.destination, args.format, args.focus, _documents(args, args.destination))
+        _deliver(read_results(spark, args.destination), args)
+
+
+def _dashboard(args: argparse.Namespace) -> None:
+    """Serve a dashboard's series from the published collections."""
+    with _session(args) as spark:
+        documents = _documents(args, args.source)
+        if args.grain == "yearly":
+            points = yearly_dashboard(spark, documents, args.countries, args.between)
+        else:
+            points = monthly_dashboard(spark, documents, args.between)
+        _deliver(points.orderBy("panel", "label", "timestamp"), args)
+
+
+def _time(args: argparse.Namespace) -> None:
+    """Time both standard questions on each storage format."""
+    with _session(args) as spark:
+        timings = []
+        for file_format in list(args.formats) * args.repeats:
+            timings += time_questions(spark, args.source, file_format, args.focus)
+        exported = export_run_times(spark, timings, args.destination)
+        _deliver(summarise_run_times(exported).orderBy("query_no", "slowdown"), args)
 
 
 def _query(args: argparse.Namespace) -> None:
-    query = named_queries()[args.name]
-    options = {"destination": args.destination} if args.destination else {}
-    if options and "destination" not in inspect.signature(query).parameters:
-        raise SystemExit(f"{args.name} keeps no tables of its own; use --output to save its result")
-    result = query(_session(), args.source, **options)
-    if args.output:
-        write_files(result, args.output, args.format)
-    else:
-        _preview(result)
+    """Run one of the named queries."""
+    options = {name: getattr(args, name) for name in options_of(args.query)}
+    with _session(args) as spark:
+        _deliver(args.query(spark, args.source, **options), args)
 
 
 def _list(_args: argparse.Namespace) -> None:
+    """Show the named queries."""
     for name, query in named_queries().items():
-        print(f"{name:28} {inspect.getdoc(query).splitlines()[0]}")
+        print(f"{name:28} {summary_of(query)}")
+
+
+def _add_output(command: argparse.ArgumentParser) -> None:
+    command.add_argument("--output", help="folder to replace with the whole result; otherwise its first rows are shown")
+    command.add_argument("--output-format", choices=FORMATS, default="parquet")
+
+
+def _add_document_store(command: argparse.ArgumentParser) -> None:
+    command.add_argument("--connector", help="Spark format of a document database; JSON folders if left out")
+    command.add_argument("--database", default=DATABASE, help="database of the dashboards' collections")
+
+
+def _add_option(command: argparse.ArgumentParser, name: str, default: object) -> None:
+    """Offer a query's keyword parameter as an option, parsed like its default."""
+    if isinstance(default, tuple):
+        parsing = {"nargs": "+"}
+    elif isinstance(default, datetime):
+        parsing = {"type": datetime.fromisoformat}
+    else:
+        parsing = {"type": str if default is None else type(default)}
+    command.add_argument(f"--{name.replace('_', '-')}", default=default, help="default: %(default)s", **parsing)
+
+
+def _add_named_queries(parent: argparse.ArgumentParser) -> None:
+    commands = parent.add_subparsers(required=True, metavar="name", help="see the list command")
+    for name, query in named_queries().items():
+        layout = argparse.RawDescriptionHelpFormatter
+        command = commands.add_parser(name, description=inspect.getdoc(query), formatter_class=layout)
+        command.set_defaults(query=query)
+        command.add_argument("--source", required=True, help="data folder with the input tables")
+        _add_output(command)
+        for option, default in options_of(query).items():
+            _add_option(command, option, default)
 
 
 def _parser() -> argparse.ArgumentParser:
     parser = argparse.ArgumentParser(prog="gridlume", description=__doc__)
-    commands = parser.add_subparsers(required=True)
+    parser.add_argument("--ui", action="store_true", help="serve Spark's web page while the command runs")
+    commands = parser.add_subparsers(required=True, metavar="command")
 
-    command = commands.add_parser("ingest", help="turn downloaded CSV files into one dataset per country")
-    command.add_argument("--source", required=True, help="Parquet table of downloads")
-    command.add_argument("--destination", required=True, help="base folder of the datasets, which are replaced")
-    command.add_argument("--quarantine", required=True, help="folder to replace with rejected files and broken lines")
+    def add(name: str, run: Callable[[argparse.Namespace], None], **folders: str) -> argparse.ArgumentParser:
+        added = commands.add_parser(name, help=run.__doc__, description=run.__doc__)
+        added.set_defaults(run=run)
+        for option, meaning in folders.items():
+            added.add_argument(f"--{option}", required=True, help=meaning)
+        return added
+
+    downloads, datasets = "Parquet table of downloads", "base folder of the country datasets"
+    focus = {"default": FOCUS_DATASET, "help": "dataset whose months are ranked"}
+
+    rejects = "folder to replace with rejected files and broken lines"
+    command = add("ingest", _ingest, source=downloads, destination=datasets, quarantine=rejects)
     command.add_argument("--formats", nargs="+", choices=FORMATS, default=FORMATS, help="formats to write")
-    command.set_defaults(run=_ingest)
 
-    command = commands.add_parser("publish", help="publish yearly statistics, monthly means and rankings")
-    command.add_argument("--source", required=True, help="base folder of the country datasets")
-    command.add_argument("--destination", required=True, help="folder in which the results are replaced")
-    command.add_argument("--format", choices=FORMATS, default="csv", help="which copy of the datasets to read")
-    command.add_argument("--focus", default=FOCUS_DATASET, help="dataset whose months are ranked")
-    command.add_argument("--connector", help="Spark format of a document database; JSON folders if left out")
-    command.add_argument("--database", default=DATABASE, help="database of the dashboards' collections")
-    command.set_defaults(run=_publish)
-
-    command = commands.add_parser("follow", help="load the CSV files that arrive in a folder, each line once")
-    command.add_argument("--source", required=True, help="folder in which the files arrive")
-    command.add_argument("--destination", required=True, help="folder of the prepared table and the job's progress")
-    command.add_argument("--every", help="keep running at this interval, such as '1 minute'; otherwise catch up and end")
-    command.set_defaults(run=_follow)
-
-    command = commands.add_parser("query", help="run one of the named queries")
-    command.add_argument("name", choices=named_queries(), metavar="name", help="see the list command")
-    command.add_argument("--source", required=True, help="data folder with the input tables")
-    command.add_argument("--destination", help="folder for the tables, models and stream state that the query keeps")
-    command.add_argument("--output", help="folder to replace with the whole result; otherwise its first rows are shown")
-    command.add_argument("--format", choices=FORMATS, default="parquet", help="format of --output")
-    command.set_defaults(run=_query)
+    add("intake", _intake, source=downloads, destination="folder of the ledger and the landing table")
+
+    command = add("follow", _follow, source="folder to watch", destination="folder of the table and the progress")
+    command.add_argument("--every", help="keep running at this interval, such as '1 minute'; otherwise catch up")
 
-    commands.add_parser("list", help="show the named queries").set_defaults(run=_list)
+    add("merge", _merge, source="data folder with the readings and the feed", destination="folder of the store")
+
+    command = add("publish", _publish, source=datasets, destination="folder in which the results are replaced")
+    command.add_argument("--format", choices=FORMATS, default="csv", help="which copy of the datasets to read")
+    command.add_argument("--focus", **focus)
+    _add_document_store(command)
+
+    command = add("dashboard", _dashboard, source="folder to which the results were published")
+    command.add_argument("grain", choices=["yearly", "monthly"])
+    command.add_argument("--countries", nargs="+", default=COMPARED_COUNTRIES, help="those of the yearly dashboard")
+    command.add_argument("--between", nargs=2, type=datetime.fromisoformat, metavar="TIME", help="ends included")
+    _add_document_store(command)
+    _add_output(command)
+
+    command = add("time", _time, source=datasets, destination="folder in which the timing file is replaced")
+    command.add_argument("--formats", nargs="+", choices=FORMATS, default=FORMATS, help="formats to compare")
+    command.add_argument("--repeats", type=int, default=3, help="how often each format is timed")
+    command.add_argument("--focus", **focus)
+
+    _add_named_queries(add("query", _query))
+    add("list", _list)
     return parser
 
 
 def main(argv: Sequence[str] | None = None) -> None:
+    """Run the command that ``argv``, or else the process's arguments, name."""
     args = _parser().parse_args(argv)
     args.run(args)

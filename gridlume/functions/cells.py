@@ -11,6 +11,7 @@ from gridlume.functions.measures import is_finite
 
 _TIME = r"\A *(?!0000)\d{4}-\d\d-\d\d[ T]\d\d:\d\d:\d\dZ? *\z"
 _NUMBER = r"\A *[+-]?(?:\d++\.?\d*+|\.\d++)(?:[eE][+-]?\d++)? *\z"
+_PLAIN_NUMBER = r"\A\d{1,9}+\.?+\d{0,20}+\z"
 _INTEGER = r"\A *[+-]?\d{1,18} *\z"
 _BOOLEAN = r"(?i)\A *(?:true|false) *\z"
 
@@ -21,14 +22,13 @@ def parse_time(cell: Column) -> Column:
 
 
 def parse_number(cell: Column) -> Column:
-    """An ASCII decimal, with optional padding, sign and exponent, that is finite as a 32-bit float."""
-    value = F.when(cell.rlike(_NUMBER), cell.try_cast("float"))
-    return F.when(is_finite(value), value)
+    """The 32-bit float that a cell holds, if ``is_number``."""
+    return F.when(is_number(cell), cell.try_cast("float"))
 
 
 def parse_boolean(cell: Column) -> Column:
     """``true`` or ``false`` in any case."""
-    return F.when(cell.rlike(_BOOLEAN), cell.try_cast("boolean"))
+    return F.when(cell.isin("true", "false") | cell.rlike(_BOOLEAN), cell.try_cast("boolean"))
 
 
 def parse_text(cell: Column) -> Column:
@@ -36,6 +36,14 @@ def parse_text(cell: Column) -> Column:
     return F.nullif(cell, F.lit(""))
 
 
+def is_number(cell: Column) -> Column:
+    """Whether the cell is an ASCII decimal, with optional padding, sign and exponent, that is finite as a float.
+
+    Nearly all cells are plain decimals too short to overflow, and pass without being converted.
+    """
+    return cell.rlike(_PLAIN_NUMBER) | (cell.rlike(_NUMBER) & is_finite(cell.try_cast("float")))
+
+
 def is_integer(cell: Column) -> Column:
     """Whether the cell is a signed whole number short enough for 64 bits."""
     return cell.rlike(_INTEGER)

@@ -12,17 +12,31 @@ from pyspark.sql import functions as F
 HOURS_PER_DAY = 24
 HOURS_PER_WEEK = 7 * HOURS_PER_DAY
 MINUTES_PER_DAY = 60 * HOURS_PER_DAY
+MICROSECONDS_PER_HOUR = 3_600_000_000
 EPOCH = datetime(1970, 1, 1)
 
+# Long series are processed in blocks of about three months, so that no task needs a whole history.
+BLOCK_HOURS = 96 * HOURS_PER_DAY
+
 
 def instant(moment: datetime) -> Column:
     """A literal time that the session's time zone leaves alone."""
     return F.lit(moment.isoformat()).cast("timestamp_ntz")
 
 
+def first_hour_of(day: Column) -> Column:
+    """The number of the hour with which a date begins."""
+    return F.unix_date(day).cast("long") * HOURS_PER_DAY
+
+
 def hour_number(ts: Column) -> Column:
     """The clock hour in which ``ts`` falls, counted from 1970-01-01 00:00."""
-    return F.unix_date(ts.cast("date")).cast("long") * HOURS_PER_DAY + F.hour(ts)
+    return first_hour_of(ts.cast("date")) + F.hour(ts)
+
+
+def block_of(hour_no: Column) -> Column:
+    """The block in which a numbered hour lies."""
+    return F.floor(hour_no / BLOCK_HOURS)
 
 
 def microsecond_number(ts: Column) -> Column:

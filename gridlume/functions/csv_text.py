@@ -15,7 +15,7 @@ _FIRST_LINE = rf"\A{_BYTE_ORDER_MARK}?+(?:\r?\n)*+([^\n]+?)(?:\r?\n|\z)"
 def lines_of(body: Column) -> Column:
     """The non-empty lines of a body, without byte-order mark. LF or CRLF ends a line, even inside quotes."""
     text = F.when(body.startswith(_BYTE_ORDER_MARK), F.substr(body, F.lit(2))).otherwise(body)
-    return F.array_remove(F.split(text, r"\r?\n"), "")
+    return F.array_remove(F.split(F.replace(text, F.lit("\r\n"), F.lit("\n")), "\n"), "")
 
 
 def first_line_of(body: Column) -> Column:

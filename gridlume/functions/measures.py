@@ -10,14 +10,17 @@ from gridlume.schema import MEASURES
 # The values that a measure can physically take, bounds included.
 PLAUSIBLE = {"carbon": (0, 1500), "cfe": (0, 100)}
 
-_OUTSIZED = 1e6
-
 
 def is_finite(value: Column | str) -> Column:
     """True for a real number, false for NaN (which Spark orders above infinity) and infinities, null for null."""
     return F.abs(value) < math.inf
 
 
+def is_missing(value: Column | str) -> Column:
+    """True for null, NaN and infinities; never null."""
+    return ~F.coalesce(is_finite(value), F.lit(False))
+
+
 def finite(name: str) -> Column:
     """The column with NaN and infinities turned into null, so that aggregates skip them."""
     return F.when(is_finite(name), F.col(name))
@@ -25,7 +28,7 @@ def finite(name: str) -> Column:
 
 def is_complete() -> Column:
     """Whether both measures are finite; never null."""
-    return F.coalesce(is_finite("carbon") & is_finite("cfe"), F.lit(False))
+    return ~is_missing("carbon") & ~is_missing("cfe")
 
 
 def is_plausible(measure: str) -> Column:
@@ -33,9 +36,10 @@ def is_plausible(measure: str) -> Column:
     return F.col(measure).isNotNull() & F.col(measure).between(*PLAUSIBLE[measure])
 
 
-def is_outsized(measure: str) -> Column:
-    """Whether a finite value is so large that taking it back out of a sum would leave rounding in place of the rest."""
-    return is_finite(measure) & (F.abs(measure) >= _OUTSIZED)
+def held_plausible(measure: str, value: Column) -> Column:
+    """A predicted value, moved to the nearest bound if it leaves the measure's physical range."""
+    lowest, highest = PLAUSIBLE[measure]
+    return F.least(F.greatest(value, F.lit(lowest)), F.lit(highest))
 
 
 def means() -> list[Column]:

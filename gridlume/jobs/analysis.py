@@ -17,7 +17,7 @@ from gridlume.operators.summaries import merged_extremes_and_means, merged_means
 from gridlume.runtime import checkpointed, run_together
 from gridlume.schema import REQUIRED
 from gridlume.sources.datasets import dataset_file, load_datasets, write_dataset
-from gridlume.sources.formats import FORMATS
+from gridlume.sources.formats import FORMATS, format_of
 
 YEARLY_SCHEMA = (
     "country string, year int, min_carbon_intensity float, max_carbon_intensity float, avg_carbon_intensity double, "
@@ -59,6 +59,6 @@ def compare_formats(
     spark = readings.sparkSession
     copies = [dataset_file("readings", file_format) for file_format in formats]
     run_together(spark, [partial(write_dataset, readings.select(*REQUIRED), base, copy) for copy in copies])
-    loaded = load_datasets(spark, base, copies, prepare)
+    loaded = load_datasets(spark, base, copies, prepare, format=format_of)
     yearly, monthly = answer_questions(loaded, F.col("country") == country, within=["format"])
     return side_by_side(yearly, rank_months(monthly, within=["format"]))

@@ -29,7 +29,8 @@ def ingest(files: DataFrame, base: str, quarantine: str, formats: Sequence[str]
     they agree with each other. Every output is replaced as a whole; running again adds no rows.
     """
     formats = [check_format(file_format) for file_format in formats]
-    cut = read_downloads(latest_downloads(files))
+    # Tasks of even size that each hold few datasets write few, large files. A large dataset is split among many.
+    cut = read_downloads(latest_downloads(files).hint("rebalance", "dataset"))
     parsed = materialized(prepare_text(cut, keep=[name for name in cut.columns if name not in REQUIRED]))
 
     readings = parsed.where(F.col("kind") == "reading").select("dataset", *HEADERS)

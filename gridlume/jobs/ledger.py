@@ -1,6 +1,6 @@
 """Resumable intake of downloads: a ledger of every download and a landing table of each file's current body."""
 
-from pyspark.sql import DataFrame, SparkSession
+from pyspark.sql import Column, DataFrame, SparkSession
 from pyspark.sql import functions as F
 from pyspark.sql.types import StructType
 
@@ -16,10 +16,11 @@ _DOWNLOAD = "file_id long, dataset string, file_name string, fetched_at timestam
 def judge_downloads(downloads: DataFrame) -> DataFrame:
     """Add ``status`` and ``is_current`` to all downloads of some file names, from the ``digest`` of their bodies."""
     digest, before = F.col("digest"), F.col("digest_before")
-    fetched = OrderedGroups.of(downloads.where(digest.isNotNull()), _NAME, _ORDER).with_previous("digest_before", digest)
+    in_order = OrderedGroups.of(downloads.where(digest.isNotNull()), _NAME, _ORDER)
+    fetched = in_order.with_previous("digest_before", digest)
     loaded = fetched.where(~digest.eqNullSafe(before)).with_next("successor", F.col("file_id"))
 
-    def judged(rows: DataFrame, status, is_current) -> DataFrame:
+    def judged(rows: DataFrame, status: Column | str, is_current: Column | bool) -> DataFrame:
         return rows.select(*downloads.columns, F.lit(status).alias("status"), F.lit(is_current).alias("is_current"))
 
     return (
@@ -46,16 +47,16 @@ class DownloadIntake:
         """Record the downloads that the ledger lacks. Returns the run's number, or None if there was nothing to do."""
         last_run = self.ledger.last_version()
         recorded = self.ledger.read()
-        pending = files.join(recorded, "file_id", "left_anti")
-        lowest, highest = pending.agg(F.min("file_id"), F.max("file_id")).first()
+        pending_ids = files.select("file_id").join(recorded, "file_id", "left_anti")
+        lowest, highest = pending_ids.agg(F.min("file_id"), F.max("file_id")).first()
         if lowest is None and last_run is not None:
             return None
         run_no = (last_run or 0) + 1
 
-        # The range comes from the ids alone, and lets the scans below skip the bodies of finished files.
+        # The range lets the scans below skip the bodies of finished files. Only digests enter the join.
         in_range = F.col("file_id").between(lowest, highest)
-        digest = F.unhex(F.sha2("body", 256)).alias("digest")
-        fresh = materialized(pending.where(in_range).select(*_NAME, *_ORDER, digest, F.lit(run_no).alias("run_no")))
+        digests = files.where(in_range).select(*_NAME, *_ORDER, F.unhex(F.sha2("body", 256)).alias("digest"))
+        fresh = materialized(digests.join(recorded, "file_id", "left_anti").withColumn("run_no", F.lit(run_no)))
 
         # Earlier entries of the same names are judged again: a download may be older than some that are recorded.
         verdict = F.struct("status", "is_current")

@@ -39,6 +39,10 @@ class ReadingStore:
         self._folder = folder
         self._table = UpsertTable(spark, f"{folder}/current", schema, _KEY)
 
+    def is_loaded(self) -> bool:
+        """Whether a load has finished in this folder."""
+        return self._table.last_version() is not None
+
     def load(self, readings: DataFrame) -> None:
         """Replace the table with the current readings among ``readings``."""
         rows = hourly_rows(readings).withColumns({"outcome": F.lit("kept"), "message_id": F.lit(None).cast("long")})

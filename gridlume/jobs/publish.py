@@ -11,7 +11,7 @@ from gridlume.jobs.analysis import MONTHLY_SCHEMA, YEARLY_SCHEMA, answer_questio
 from gridlume.operators.prepare import prepare_text
 from gridlume.operators.rankings import RANKINGS, top_months, with_positions
 from gridlume.runtime import run_together
-from gridlume.sources.datasets import list_datasets, load_datasets
+from gridlume.sources.datasets import dataset_of, list_datasets, load_datasets
 from gridlume.sources.documents import DocumentStore, JsonFolderStore
 from gridlume.sources.filesystem import is_folder
 from gridlume.sources.formats import read_files, write_single_csv
@@ -44,11 +44,13 @@ def publish(
     if not is_folder(spark, source):
         raise FileNotFoundError(f"no folder of datasets at {source}")
     documents = documents or default_documents(destination)
-    readings = load_datasets(spark, source, list_datasets(spark, source, [file_format]), prepare_text)
-    yearly, monthly = answer_questions(readings, F.col("dataset") == focus_dataset)
+    file_names = list_datasets(spark, source, [file_format])
+    in_focus = {file_name for file_name in file_names if dataset_of(file_name) == focus_dataset}
+    readings = load_datasets(spark, source, file_names, prepare_text, in_focus=lambda name: name in in_focus)
+    yearly, monthly = answer_questions(readings, F.col("in_focus"))
     writes = [
-        partial(write_single_csv, yearly.orderBy("country", "year"), f"{destination}/{YEARLY_RESULT}"),
-        partial(write_single_csv, monthly.orderBy("year", "month"), f"{destination}/{MONTHLY_RESULT}"),
+        partial(write_single_csv, yearly, f"{destination}/{YEARLY_RESULT}", order_by=["country", "year"]),
+        partial(write_single_csv, monthly, f"{destination}/{MONTHLY_RESULT}", order_by=["year", "month"]),
         partial(documents.write, yearly, YEARLY_RESULT),
         partial(documents.write, monthly, MONTHLY_RESULT),
     ]

@@ -72,7 +72,8 @@ def cluster_zone_years(readings: DataFrame, tiers: int = 4, min_rows: int = 24,
     clustered = with_clusters(zone_years.withColumn("point", F.array(*scaled)), keys, "point", tiers, seed)
 
     centre = [F.avg(name).alias(name) for name in columns]
-    cleanest_first = [row.cluster_no for row in clustered.groupBy("cluster_no").agg(*centre).orderBy(*columns).head(tiers)]
+    centres = clustered.groupBy("cluster_no").agg(*centre)
+    cleanest_first = [row.cluster_no for row in centres.orderBy(*columns).head(tiers)]
     tier = F.array_position(F.lit(cleanest_first).cast("array<int>"), F.col("cluster_no")) - 1
     labelled = clustered.select(*keys, *columns, tier.cast("int").alias("cluster_no"))
     scales = {name: F.lit(value).cast("double") for name, value in scaling.asDict().items()}

@@ -10,8 +10,8 @@ from pyspark.sql import functions as F
 
 from gridlume.functions.measures import is_complete
 from gridlume.models.linear import fit_logistic
-from gridlume.operators.current import current_readings, hour_column
-from gridlume.operators.timeline import along_block, with_context
+from gridlume.operators.current import hour_column
+from gridlume.operators.timeline import along_block, current_with_context
 from gridlume.runtime import checkpointed, materialized
 
 _REACH_HOURS = 3
@@ -24,7 +24,7 @@ def _is_whole(measure: str) -> Column:
 
 def reading_features(readings: DataFrame) -> DataFrame:
     """The complete current readings with their flag and features. No flag enters a feature."""
-    series = with_context(current_readings(readings).where(is_complete()), _REACH_HOURS + 1, _REACH_HOURS + 1)
+    series = current_with_context(readings, before=_REACH_HOURS + 1, after=_REACH_HOURS + 1).where(is_complete())
     order, cfe = along_block(), F.col("cfe").cast("double")
     has_both_neighbours = F.lead("hour_no").over(order) - F.lag("hour_no").over(order) == 2
     # A wholly clean grid reads 0 and 100 on any meter, so those values are no sign of a model.

@@ -4,58 +4,68 @@ The model starts from the value of the same hour yesterday and learns, over all
 towards steadier guides. With nothing to learn from, it is exactly that baseline.
 """
 
-from pyspark.sql import Column, DataFrame, Window
+from datetime import datetime, timedelta
+
+from pyspark.sql import Column, DataFrame
 from pyspark.sql import functions as F
 
-from gridlume.functions.clock import HOURS_PER_DAY, HOURS_PER_WEEK
-from gridlume.functions.measures import is_plausible
+from gridlume.functions.clock import instant
+from gridlume.functions.days import count_of, only, sum_of
+from gridlume.functions.measures import PLAUSIBLE
 from gridlume.models.linear import LinearModel, fit_least_squares
-from gridlume.operators.current import hour_column
-from gridlume.operators.timeline import along_block, measure_with_context
+from gridlume.operators.current import current_days, hour_column, hours_of
+from gridlume.operators.timeline import days_back, days_with_context
 
-# Each guide is the mean carbon between so many hours back and so many hours back. None reaches closer than a day.
-_GUIDES = {
-    "eve_of_baseline": (HOURS_PER_DAY + 2, HOURS_PER_DAY + 1),
-    "two_days_before": (2 * HOURS_PER_DAY + 1, 2 * HOURS_PER_DAY - 1),
-    "last_day": (2 * HOURS_PER_DAY - 2, HOURS_PER_DAY + 1),
-    "last_week": (HOURS_PER_WEEK, HOURS_PER_DAY + 1),
-}
+_HISTORY_DAYS = 8
+_GUIDES = ("hour_before_baseline", "two_days_before", "three_days_before", "recent_level", "weekly_level")
+_ROWS_OF_DOUBT = 100
 
 
 def day_ahead_examples(readings: DataFrame) -> DataFrame:
     """Each plausible current reading that has one exactly a day earlier.
 
-    ``actual`` is its carbon and ``baseline`` the earlier one; each guide is given as its distance from the baseline.
+    ``actual`` is its carbon and ``baseline`` the earlier one. Each guide is given as its distance from the baseline,
+    zero if it is unknown. No guide rests on a reading less than a day old.
     """
-    furthest = max(start for start, _ in _GUIDES.values())
-    series = measure_with_context(readings, "carbon", before=furthest).where(is_plausible("carbon"))
-    edges = {HOURS_PER_DAY, *(back for start, end in _GUIDES.values() for back in (start + 1, end))}
-    running = {}
-    for back in sorted(edges):
-        up_to = along_block().rangeBetween(Window.unboundedPreceding, -back)
-        running |= {f"n_{back}": F.count("carbon").over(up_to), f"sum_{back}": F.zeroifnull(F.sum("carbon").over(up_to))}
-    baseline = F.max("carbon").over(along_block().rangeBetween(-HOURS_PER_DAY, -HOURS_PER_DAY))
-
-    def pull(start: int, end: int) -> Column:
-        total, count = (F.col(f"{part}_{end}") - F.col(f"{part}_{start + 1}") for part in ("sum", "n"))
-        return F.zeroifnull(F.try_divide(total, count) - F.col("baseline"))
-
-    return (
-        series.withColumns({**running, "baseline": baseline})
-        .where(F.col("own") & F.col("baseline").isNotNull())
-        .select(
-            "zone_id",
-            hour_column(),
-            F.col("carbon").alias("actual"),
-            "baseline",
-            *(pull(*span).cast("float").alias(name) for name, span in _GUIDES.items()),
-        )
-    )
+    plausible = only("values", lambda carbon: carbon.between(*PLAUSIBLE["carbon"]))
+    days = days_with_context(current_days(readings, "carbon"), before=_HISTORY_DAYS).withColumn("values", plausible)
+
+    def level(furthest: int) -> Column:
+        whole_days = days_back(furthest, 2)
+        return F.try_divide(F.sum("total").over(whole_days), F.sum("n").over(whole_days))
+
+    history = {f"back_{n_days}": F.first("values").over(days_back(n_days, n_days)) for n_days in (1, 2, 3)}
+    days = days.withColumns({"total": sum_of("values"), "n": count_of("values")})
+    days = days.withColumns({**history, "recent_level": level(2), "weekly_level": level(_HISTORY_DAYS)})
+
+    hour, baseline = F.col("hour_of_day"), F.col("baseline")
+    same_time = {
+        "baseline": F.get("back_1", hour),
+        "hour_before_baseline": F.when(hour > 0, F.get("back_1", hour - 1)).otherwise(F.element_at("back_2", -1)),
+        "two_days_before": F.get("back_2", hour),
+        "three_days_before": F.get("back_3", hour),
+    }
+    hours = hours_of(days.where("own"), "actual").withColumns(same_time).where(baseline.isNotNull())
+    pulls = [F.zeroifnull(F.col(guide).cast("double") - baseline).alias(guide) for guide in _GUIDES]
+    return hours.select("zone_id", hour_column(), "actual", baseline, *pulls)
+
+
+def examples_before(readings: DataFrame, year: int) -> DataFrame:
+    """The examples to train on for ``year``. Later readings are not even scanned."""
+    return day_ahead_examples(readings.where(F.col("ts") < instant(datetime(year, 1, 1))))
+
+
+def examples_of(readings: DataFrame, year: int) -> DataFrame:
+    """The examples of one year, from a scan of that year and the few days before it."""
+    start, end = datetime(year, 1, 1), datetime(year + 1, 1, 1)
+    needed = (F.col("ts") >= instant(start - timedelta(days=_HISTORY_DAYS))) & (F.col("ts") < instant(end))
+    return day_ahead_examples(readings.where(needed)).where(F.col("hour") >= instant(start))
 
 
 def train_forecast(examples: DataFrame) -> LinearModel:
     """Learn how the guides explain the change from the baseline."""
-    return fit_least_squares(examples, list(_GUIDES), F.col("actual").cast("double") - F.col("baseline"), ridge=1.0)
+    change = F.col("actual").cast("double") - F.col("baseline")
+    return fit_least_squares(examples, _GUIDES, change, _ROWS_OF_DOUBT)
 
 
 def forecast(examples: DataFrame, model: LinearModel) -> DataFrame:

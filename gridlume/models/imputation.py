@@ -8,7 +8,7 @@ turn leans on all zones. A thin or empty month thus falls back smoothly on what
 from pyspark.sql import Column, DataFrame, Window
 from pyspark.sql import functions as F
 
-from gridlume.functions.measures import PLAUSIBLE, is_plausible
+from gridlume.functions.measures import held_plausible, is_plausible
 from gridlume.operators.current import current_readings, hour_column
 from gridlume.runtime import materialized
 
@@ -41,7 +41,7 @@ def fit_lines(hours: DataFrame, trains: Column) -> DataFrame:
 
 
 def impute_carbon(readings: DataFrame) -> DataFrame:
-    """Predict carbon for the current readings that lack a plausible one (``filled``) and for held-out hours (``test``)."""
+    """Predict carbon for current readings without a plausible one (``filled``) and for held-out hours (``test``)."""
     known = is_plausible("carbon")
     role = F.when(~known, "filled").when(F.hour("hour").isin(*HELD_OUT_HOURS), "test").otherwise("train")
     hours = materialized(
@@ -50,8 +50,7 @@ def impute_carbon(readings: DataFrame) -> DataFrame:
         .select("zone_id", hour_column(), F.when(known, F.col("carbon")).alias("carbon"), "cfe")
     ).withColumns({"role": role, "month": F.trunc(F.col("hour").cast("date"), "month")})
     trains = F.col("role") == "train"
-    lowest, highest = (F.lit(float(bound)) for bound in PLAUSIBLE["carbon"])
-    predicted = F.least(F.greatest(F.col("intercept") + F.col("slope") * F.col("cfe"), lowest), highest)
+    predicted = held_plausible("carbon", F.col("intercept") + F.col("slope") * F.col("cfe"))
     return (
         hours.where(~trains)
         .join(fit_lines(hours, trains), _ZONE_MONTH)

@@ -1,11 +1,11 @@
-"""Linear models that MLlib fits and that are then applied as plain column expressions."""
+"""Linear models, fitted on the cluster and then applied as plain column expressions."""
 
-from collections.abc import Mapping, Sequence
+from collections.abc import Iterable, Mapping, Sequence
 from dataclasses import dataclass
 
+import numpy as np
 from pyspark.ml.classification import LogisticRegression
 from pyspark.ml.functions import array_to_vector
-from pyspark.ml.regression import LinearRegression
 from pyspark.sql import Column, DataFrame, SparkSession
 from pyspark.sql import functions as F
 
@@ -44,21 +44,32 @@ class LinearModel:
         return cls(terms, intercept)
 
 
-def _fit(estimator, rows: DataFrame, features: Sequence[str], label: Column, weight: Column) -> LinearModel:
-    vector = array_to_vector(F.array(*(F.col(name).cast("double") for name in features)))
-    examples = rows.select(vector.alias("features"), label.cast("double").alias("label"), weight.alias("weight"))
-    if examples.isEmpty():
-        return LinearModel({})
-    fitted = estimator.setWeightCol("weight").fit(examples)
-    weights = {name: round(float(value), _DECIMALS) for name, value in zip(features, fitted.coefficients, strict=True)}
-    return LinearModel(weights, round(fitted.intercept, _DECIMALS))
+def _rounded(features: Sequence[str], weights: Iterable[float], intercept: float = 0.0) -> LinearModel:
+    kept = {name: round(float(weight), _DECIMALS) for name, weight in zip(features, weights, strict=True)}
+    return LinearModel(kept, round(intercept, _DECIMALS))
+
 
+def fit_least_squares(rows: DataFrame, features: Sequence[str], label: Column, rows_of_doubt: int) -> LinearModel:
+    """Ridge regression through the origin, as if ``rows_of_doubt`` further rows showed no feature to have an effect.
 
-def fit_least_squares(rows: DataFrame, features: Sequence[str], label: Column, ridge: float) -> LinearModel:
-    """Ridge regression through the origin, by the normal equations. Without rows, the model gives zero."""
-    return _fit(LinearRegression(solver="normal", regParam=ridge, fitIntercept=False), rows, features, label, F.lit(1.0))
+    One aggregation yields the normal equations. MLlib would pass over the rows twice, as vector objects, which
+    takes several times as long. Without rows, the model gives zero.
+    """
+    terms = [*map(F.col, features), label]
+    equations = F.array(*(F.array(*(F.sum(F.col(name) * term) for term in terms)) for name in features))
+    n_rows, sums = rows.agg(F.count("*"), equations).first()
+    if n_rows == 0:
+        return LinearModel({})
+    products, targets = np.array(sums)[:, :-1], np.array(sums)[:, -1]
+    penalty = np.diag(products.diagonal()) * rows_of_doubt / n_rows
+    return _rounded(features, np.linalg.lstsq(products + penalty, targets, rcond=None)[0])
 
 
 def fit_logistic(rows: DataFrame, features: Sequence[str], label: Column, weight: Column, ridge: float) -> LinearModel:
     """Weighted logistic regression. Without rows, the model gives even odds."""
-    return _fit(LogisticRegression(regParam=ridge, maxIter=30, tol=1e-4), rows, features, label, weight)
+    vector = array_to_vector(F.array(*(F.col(name).cast("double") for name in features)))
+    examples = rows.select(vector.alias("features"), label.cast("double").alias("label"), weight.alias("weight"))
+    if examples.isEmpty():
+        return LinearModel({})
+    fitted = LogisticRegression(weightCol="weight", regParam=ridge, maxIter=30, tol=1e-4).fit(examples)
+    return _rounded(features, fitted.coefficients, fitted.intercept)

@@ -9,7 +9,7 @@ from pyspark.sql import functions as F
 
 from gridlume.defaults import CLEAN_CFE, REPORTED_YEARS
 from gridlume.functions.clock import in_years, month_number, period_start
-from gridlume.functions.measures import PLAUSIBLE, is_plausible
+from gridlume.functions.measures import held_plausible, is_plausible
 from gridlume.operators.statistics import placed
 from gridlume.schema import MEASURES
 
@@ -36,7 +36,8 @@ def fit_monthly_series(readings: DataFrame, years: range = REPORTED_YEARS) -> Da
     """
     t, y = F.col("t"), F.col("y")
     series = Window.partitionBy(*_SERIES)
-    has_season = (F.count("*").over(series) >= _MIN_MONTHS_FOR_SEASON) & (F.size(F.collect_set(t % 12).over(series)) == 12)
+    has_every_month = F.size(F.collect_set(t % 12).over(series)) == 12
+    has_season = (F.count("*").over(series) >= _MIN_MONTHS_FOR_SEASON) & has_every_month
     months = (
         placed(readings)
         .where(in_years(F.col("ts"), years))
@@ -66,7 +67,9 @@ def fit_monthly_series(readings: DataFrame, years: range = REPORTED_YEARS) -> Da
     return fits.where(F.col("n_months") >= _MIN_MONTHS)
 
 
-def project(fits: DataFrame, first_year: int = REPORTED_YEARS.stop, n_years: int = 3, target: float = CLEAN_CFE) -> DataFrame:
+def project(
+    fits: DataFrame, first_year: int = REPORTED_YEARS.stop, n_years: int = 3, target: float = CLEAN_CFE
+) -> DataFrame:
     """Per country, measure and coming month: the ``expected`` mean between the ``lower`` and ``upper`` 95% bounds.
 
     ``target_month`` is the first month from ``first_year`` on in which the country's carbon-free trend, season aside,
@@ -84,8 +87,7 @@ def project(fits: DataFrame, first_year: int = REPORTED_YEARS.stop, n_years: int
     margin = _student_975(F.col("freedom")) * F.sqrt(F.col("noise_variance") * (1 + leverage))
 
     def physical(value: Column) -> Column:
-        bounded = [F.when(measure == name, F.least(F.greatest(value, F.lit(low)), F.lit(high))) for name, (low, high) in PLAUSIBLE.items()]
-        return F.coalesce(*bounded)
+        return F.coalesce(*(F.when(measure == name, held_plausible(name, value)) for name in MEASURES))
 
     return (
         fits.withColumn("target_month", reached)

@@ -8,6 +8,7 @@ from pyspark.sql import DataFrame
 from pyspark.sql import functions as F
 
 from gridlume.functions.clock import HOURS_PER_DAY
+from gridlume.functions.days import sum_of
 from gridlume.functions.measures import PLAUSIBLE
 from gridlume.operators.current import current_days
 from gridlume.runtime import checkpointed, ship_with_tasks
@@ -19,13 +20,13 @@ _ROUNDING = 1e-9
 
 
 def day_shapes(readings: DataFrame) -> DataFrame:
-    """Each zone-day with 24 plausible carbon-free values: their mean ``avg_cfe``, and as ``shape`` the values less it."""
-    total = F.aggregate("values", F.lit(0.0), lambda subtotal, value: subtotal + value)
+    """Each zone-day with 24 plausible carbon-free values: their mean, ``avg_cfe``, and the rest as ``shape``."""
+    shape = F.transform("values", lambda value: value - F.col("avg_cfe"))
     return (
         current_days(readings, "cfe")
         .where(F.forall("values", lambda value: value.between(*PLAUSIBLE["cfe"])))
-        .withColumn("avg_cfe", total / HOURS_PER_DAY)
-        .select("zone_id", "day", "avg_cfe", F.transform("values", lambda value: value - F.col("avg_cfe")).alias("shape"))
+        .withColumn("avg_cfe", sum_of("values") / HOURS_PER_DAY)
+        .select("zone_id", "day", "avg_cfe", shape.alias("shape"))
     )
 
 

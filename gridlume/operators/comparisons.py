@@ -1,20 +1,24 @@
 """Hour-for-hour comparisons of carbon intensity, which differing coverage cannot bias."""
 
+from collections.abc import Mapping
+
 import numpy as np
 import pandas as pd
 from pyspark.sql import Column, DataFrame, Window
 from pyspark.sql import functions as F
 
-from gridlume.functions.clock import day_of, hour_number
-from gridlume.functions.measures import is_finite, is_outsized
-from gridlume.operators.current import current_readings
-from gridlume.operators.skew import with_group_totals
+from gridlume.functions.clock import block_of, day_of, hour_number
+from gridlume.functions.measures import is_finite
+from gridlume.operators.current import by_zone_hour, newest
+from gridlume.operators.skew import is_lopsided, with_group_totals
 from gridlume.operators.statistics import placed
-from gridlume.operators.timeline import block_of
-from gridlume.runtime import ship_with_tasks
+from gridlume.runtime import materialized, ship_with_tasks
 
 ship_with_tasks(__name__)
 
+# Taking a value this large back out of a sum would leave rounding in place of the rest.
+_OUTSIZED = 1e6
+
 _MOMENTS = ("mean_a", "mean_b", "squares_a", "squares_b", "products", "min_a", "max_a", "min_b", "max_b")
 
 
@@ -42,6 +46,23 @@ def gap_between(readings: DataFrame, first: str, second: str) -> DataFrame:
     )
 
 
+def _with_country_totals(readings: DataFrame, totals: Mapping[str, Column]) -> DataFrame:
+    """The current readings with finite carbon and a country, each with the totals of its country and hour.
+
+    One shuffle by hour serves both steps, unless some hours hold too many rows for that.
+    """
+
+    def comparable(rows: DataFrame) -> DataFrame:
+        current = newest(rows, ["hour_no", "zone_id"], "record_id").select("country", "zone_id", "hour_no", "carbon")
+        return current.where(is_finite("carbon") & F.col("country").isNotNull())
+
+    hours, group = by_zone_hour(readings), ["hour_no", "country"]
+    if is_lopsided(hours, ["hour_no"]):
+        return with_group_totals(materialized(comparable(hours)), group, totals, spread_by="zone_id")
+    windowed = {name: total.over(Window.partitionBy(*group)) for name, total in totals.items()}
+    return comparable(hours.repartition("hour_no")).withColumns(windowed)
+
+
 def zones_against_peers(readings: DataFrame) -> DataFrame:
     """Per zone and year, its carbon against the mean of its country's other zones in the same hours.
 
@@ -49,10 +70,9 @@ def zones_against_peers(readings: DataFrame) -> DataFrame:
     have a total of their own, which keeps that subtraction exact for the others.
     """
     own = F.col("carbon")
-    current = current_readings(readings).where(is_finite(own) & F.col("country").isNotNull())
-    outsized = F.when(is_outsized("carbon"), own).otherwise(0.0)
-    totals = [F.sum(own - outsized).alias("ordinary"), F.sum(outsized).alias("outsized"), F.count("*").alias("n_zones")]
-    with_totals = with_group_totals(current, ["country", "hour_no"], totals, "zone_id", having=F.col("n_zones") > 1)
+    outsized = F.when(F.abs(own) >= _OUTSIZED, own).otherwise(0.0)
+    totals = {"ordinary": F.sum(own - outsized), "outsized": F.sum(outsized), "n_zones": F.count("*")}
+    with_totals = _with_country_totals(readings, totals).where(F.col("n_zones") > 1)
     peers = ((F.col("ordinary") - (own - outsized)) + (F.col("outsized") - outsized)) / (F.col("n_zones") - 1)
     return with_totals.groupBy("country", "zone_id", F.year(day_of(F.col("hour_no"))).alias("year")).agg(
         F.count("*").alias("n_hours"),

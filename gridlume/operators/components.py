@@ -19,14 +19,14 @@ def _both_ways(edges: DataFrame) -> DataFrame:
 
 def _large_star(edges: DataFrame) -> DataFrame:
     """Point each node's greater neighbours at the least member of its neighbourhood."""
-    around = with_group_totals(_both_ways(edges), ["centre"], [F.min("neighbour").alias("least")], "neighbour")
+    around = with_group_totals(_both_ways(edges), ["centre"], {"least": F.min("neighbour")}, "neighbour")
     greater = around.where(F.col("neighbour") > F.col("centre"))
     return greater.select(F.col("neighbour").alias("node"), F.least("least", "centre").alias("root"))
 
 
 def _small_star(edges: DataFrame) -> DataFrame:
     """Point each node and its lesser neighbours at the least of them."""
-    around = with_group_totals(edges, ["node"], [F.min("root").alias("least")], "root")
+    around = with_group_totals(edges, ["node"], {"least": F.min("root")}, "root")
     moved = F.when(F.col("root") == F.col("least"), F.col("node")).otherwise(F.col("root"))
     return around.select(moved.alias("node"), F.col("least").alias("root")).distinct()
 

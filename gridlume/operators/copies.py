@@ -17,11 +17,11 @@ def copy_groups(readings: DataFrame) -> DataFrame:
     """
     whole = F.forall("values", is_finite)
     telling = current_days(readings, "carbon").where(whole & (F.array_min("values") < F.array_max("values")))
-    origin = [F.min("zone_id").alias("origin"), F.count("*").alias("n_zones")]
+    origin = {"origin": F.min("zone_id"), "n_zones": F.count("*")}
     shared = with_group_totals(telling, ["day", "values"], origin, "zone_id", having=F.col("n_zones") > 1)
     roots = component_roots(shared.select("zone_id", "origin")).withColumnRenamed("node", "zone_id")
 
     zones = locatable(readings).select("zone_id").distinct()
     labelled = zones.join(roots, "zone_id", "left").select("zone_id", F.coalesce("root", "zone_id").alias("group_id"))
-    sized = with_group_totals(labelled, ["group_id"], [F.count("*").alias("group_size")], "zone_id")
+    sized = with_group_totals(labelled, ["group_id"], {"group_size": F.count("*")}, "zone_id")
     return sized.select("zone_id", "group_id", "group_size")

@@ -4,7 +4,7 @@ from pyspark.sql import DataFrame
 from pyspark.sql import functions as F
 
 from gridlume.defaults import REPORTED_YEARS
-from gridlume.functions.clock import HOURS_PER_DAY, hour_start, month_number
+from gridlume.functions.clock import HOURS_PER_DAY, first_hour_of, hour_start, month_number
 from gridlume.functions.measures import is_complete
 from gridlume.operators.current import locatable
 from gridlume.operators.timeline import with_previous_hour
@@ -71,7 +71,7 @@ def outages(readings: DataFrame) -> DataFrame:
         .where(F.bit_get(run_starts.bitwiseOR(run_ends), hour) == 1)
         .select(
             "zone_id",
-            (F.unix_date("day").cast("long") * HOURS_PER_DAY + hour).alias("hour_no"),
+            (first_hour_of(F.col("day")) + hour).alias("hour_no"),
             (F.bit_get(run_starts, hour) == 1).alias("starts_run"),
         )
     )

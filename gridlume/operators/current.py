@@ -1,17 +1,20 @@
 """The one value that stands for each zone and clock hour once repeats and corrections are resolved.
 
-The newest row is picked by aggregation rather than by ranking, so the copies of a much-repeated hour collapse in the
-tasks that read them. Rows with the same id are copies, which is why each column may be picked on its own: Spark then
-drops the columns that a query leaves unused and keeps numeric ones in its fast hash table.
+A greater ``record_id`` or ``message_id`` is newer, and rows with the same id are copies. However often an hour is
+repeated or corrected, its rows collapse in the tasks that read them before they could overload one.
 """
 
-from pyspark.sql import Column, DataFrame
+from collections.abc import Sequence
+
+from pyspark.sql import Column, DataFrame, Window
 from pyspark.sql import functions as F
 
-from gridlume.functions.clock import HOURS_PER_DAY, hour_number, hour_start
+from gridlume.functions.clock import HOURS_PER_DAY, block_of, first_hour_of, hour_number, hour_start
 from gridlume.functions.rows import labels_that_apply
+from gridlume.operators.skew import colocated, is_lopsided
 
 ZONE_HOUR = ["zone_id", "hour_no"]
+ZONE_BLOCK = ["zone_id", "block"]
 VALUES = ("country", "carbon", "cfe", "data_estimated")
 
 
@@ -35,25 +38,58 @@ def hour_column() -> Column:
     return hour_start(F.col("hour_no")).alias("hour")
 
 
-def _newest(rows: DataFrame, sequence: str, *also: Column) -> DataFrame:
-    values = [F.max_by(name, sequence).alias(name) for name in VALUES if name in rows.columns]
-    return by_zone_hour(rows).groupBy(*ZONE_HOUR).agg(F.max(sequence).alias(sequence), *values, *also)
+def newest(rows: DataFrame, keys: Sequence[str], sequence: str) -> DataFrame:
+    """Per key, the row with the greatest ``sequence``. On a stream, that row is the state.
+
+    Spark applies a limit on a row number before the shuffle as well (``WindowGroupLimit``), so each task sends one
+    row per key. That takes half the time of ``max_by``, which cannot keep text in a hash table.
+    """
+    if rows.isStreaming:
+        values = F.struct(*(name for name in rows.columns if name not in keys))
+        return rows.groupBy(*keys).agg(F.max_by(values, sequence).alias("newest")).select(*keys, "newest.*")
+    place = F.row_number().over(Window.partitionBy(*keys).orderBy(F.desc(sequence)))
+    return rows.withColumn("place", place).where(F.col("place") == 1).drop("place")
+
+
+def _in_blocks(readings: DataFrame) -> DataFrame:
+    return by_zone_hour(readings).withColumn("block", block_of(F.col("hour_no")))
+
+
+def current_in_blocks(hours: DataFrame) -> DataFrame:
+    """``current_readings`` for rows that already have their ``hour_no`` and ``block``."""
+    return newest(colocated(hours, ZONE_BLOCK), [*ZONE_BLOCK, "hour_no"], "record_id")
 
 
 def current_readings(readings: DataFrame) -> DataFrame:
-    """Per zone and hour, the reading with the greatest ``record_id``."""
-    return _newest(readings, "record_id")
+    """Per zone and hour, the reading with the greatest ``record_id``.
+
+    Without a hot key they come out in runs of one zone's hours, which compress well and aggregate early.
+    """
+    return current_in_blocks(_in_blocks(readings))
 
 
 def latest_messages(messages: DataFrame) -> DataFrame:
     """Per zone and hour, the message with the greatest ``message_id``, withdrawals included. Works on streams."""
-    return _newest(messages, "message_id", F.max_by("withdrawn", "message_id").alias("withdrawn"))
+    hours = by_zone_hour(messages).select(*ZONE_HOUR, "message_id", *VALUES, "withdrawn")
+    return newest(hours, ZONE_HOUR, "message_id")
 
 
 def current_readings_with_counts(readings: DataFrame) -> DataFrame:
-    """``current_readings`` with the number of rows and of distinct versions that each one stands for."""
-    versions = locatable(readings).groupBy("record_id", "zone_id", "ts", "country", "carbon", "cfe").count()
-    return _newest(versions, "record_id", F.sum("count").alias("n_rows"), F.count("*").alias("n_versions"))
+    """``current_readings`` with the number of rows, ``n_rows``, and of distinct ids, ``n_versions``, behind each."""
+    key, values = [*ZONE_BLOCK, "hour_no"], ["record_id", "country", "carbon", "cfe"]
+    hours = _in_blocks(readings).select(*key, *values)
+    if is_lopsided(hours, ZONE_BLOCK):
+        versions = hours.groupBy(*key, *values).count()
+        picked = [F.max_by(name, "record_id").alias(name) for name in values]
+        return versions.groupBy(*key).agg(*picked, F.sum("count").alias("n_rows"), F.count("*").alias("n_versions"))
+
+    oldest_first = Window.partitionBy(*key).orderBy("record_id")
+    so_far = {
+        "n_rows": F.row_number().over(oldest_first).cast("long"),
+        "n_versions": F.dense_rank().over(oldest_first).cast("long"),
+        "is_last": F.lead("record_id").over(oldest_first).isNull(),
+    }
+    return hours.repartition(*ZONE_BLOCK).withColumns(so_far).where("is_last").drop("is_last")
 
 
 def current_days(readings: DataFrame, measure: str) -> DataFrame:
@@ -72,8 +108,7 @@ def current_days(readings: DataFrame, measure: str) -> DataFrame:
     return hours.groupBy("zone_id", "day").agg(F.expr(f"array({slots})").alias("values"))
 
 
-def hours_of(days: DataFrame, measure: str) -> DataFrame:
-    """Unfold ``current_days`` to one row per reading, adding ``hour_of_day``, ``hour_no`` and the measure."""
-    hours = days.select("*", F.posexplode_outer("values").alias("hour_of_day", measure))
-    hour_no = F.unix_date("day").cast("long") * HOURS_PER_DAY + F.col("hour_of_day")
-    return hours.where(F.col(measure).isNotNull()).withColumn("hour_no", hour_no)
+def hours_of(days: DataFrame, name: str) -> DataFrame:
+    """One row per filled slot of ``current_days``, with ``hour_of_day``, ``hour_no`` and the value as ``name``."""
+    hours = days.select("*", F.posexplode_outer("values").alias("hour_of_day", name)).where(F.col(name).isNotNull())
+    return hours.withColumn("hour_no", first_hour_of(F.col("day")) + F.col("hour_of_day"))

@@ -7,7 +7,7 @@ from operator import or_
 from pyspark.sql import Column, DataFrame, Window
 from pyspark.sql import functions as F
 
-from gridlume.functions.measures import finite, is_complete, is_finite
+from gridlume.functions.measures import PLAUSIBLE, finite, is_complete, is_finite, is_plausible
 from gridlume.functions.rows import one_row_each
 from gridlume.operators.statistics import placed
 from gridlume.runtime import materialized
@@ -75,7 +75,8 @@ def trace_extremes(readings: DataFrame) -> DataFrame:
     The extremes are found first, so that the second pass shuffles only the readings that equal one.
     """
     rows = placed(readings)
-    kinds = {f"{end}_{measure}": (pick, measure) for measure in MEASURES for end, pick in (("min", F.min), ("max", F.max))}
+    ends = {"min": F.min, "max": F.max}
+    kinds = {f"{end}_{measure}": (pick, measure) for measure in MEASURES for end, pick in ends.items()}
     extremes = rows.groupBy(*COUNTRY_YEAR).agg(*(pick(finite(of)).alias(name) for name, (pick, of) in kinds.items()))
     candidates = one_row_each(
         {"extreme": name, "value": F.col(name), "reached": F.col(of) == F.col(name)} for name, (_, of) in kinds.items()
@@ -124,3 +125,23 @@ def fit_carbon_to_cfe(readings: DataFrame) -> DataFrame:
             F.when(carbon_varies, slope * F.try_divide(covariance, F.var_pop("carbon"))).alias("r_squared"),
         )
     )
+
+
+def split_carbon_free_share(readings: DataFrame) -> DataFrame:
+    """Per country and year, the mean shares of renewable, other carbon-free and fossil energy, which add up to 100.
+
+    A reading that claims more renewable than carbon-free energy contradicts itself. It is counted and left out.
+    """
+    cfe, renewable = F.col("cfe").cast("double"), F.col("renewable_percentage")
+    consistent = renewable <= cfe
+    shares = {"renewable": renewable, "other_carbon_free": cfe - renewable, "fossil": 100 - cfe}
+    return (
+        placed(readings)
+        .where(is_plausible("cfe") & renewable.between(*PLAUSIBLE["cfe"]))
+        .groupBy(*COUNTRY_YEAR)
+        .agg(
+            F.count_if(consistent).alias("n_readings"),
+            F.count_if(~consistent).alias("n_contradictory"),
+            *(F.avg(F.when(consistent, share)).alias(f"avg_{name}") for name, share in shares.items()),
+        )
+    )

@@ -4,12 +4,14 @@ Bodies are exploded into lines within the task that reads them. Cells are aggreg
 """
 
 from enum import IntFlag, auto
+from string import ascii_lowercase, ascii_uppercase
 
 from pyspark.sql import Column, DataFrame
 from pyspark.sql import functions as F
 
 from gridlume.functions import cells
 from gridlume.functions.csv_text import fields_of, first_line_of, leaves_quote_open, lines_of, unquote
+from gridlume.operators.current import newest
 from gridlume.schema import HEADERS, REQUIRED, UNSTORABLE_CHARACTER
 
 
@@ -26,10 +28,19 @@ def _is_csv() -> Column:
     return F.col("file_name").endswith(".csv")
 
 
+def _caseless(name: Column) -> Column:
+    """A name with its ASCII letters, the only ones in known headers and stored names, in lower case."""
+    return F.translate(name, ascii_uppercase, ascii_lowercase)
+
+
+def _header_fields(line: Column) -> Column:
+    return F.transform(fields_of(line), unquote)
+
+
 def _with_header(files: DataFrame) -> DataFrame:
     """Add ``header``, the fields of the first line; null for a body without one."""
     first_lines = files.withColumn("header", first_line_of(F.col("body")))
-    return first_lines.withColumn("header", F.transform(fields_of(F.col("header")), unquote))
+    return first_lines.withColumn("header", _header_fields(F.col("header")))
 
 
 def _with_lines(files: DataFrame, body: Column) -> DataFrame:
@@ -47,11 +58,7 @@ def _with_lines(files: DataFrame, body: Column) -> DataFrame:
 
 def latest_downloads(files: DataFrame) -> DataFrame:
     """The newest successful download of each dataset and file name."""
-    return (
-        files.where(F.col("body").isNotNull())
-        .groupBy("dataset", "file_name")
-        .agg(F.max("file_id").alias("file_id"), F.max_by("body", "file_id").alias("body"))
-    )
+    return newest(files.where(F.col("body").isNotNull()), ["dataset", "file_name"], "file_id")
 
 
 def read_downloads(files: DataFrame) -> DataFrame:
@@ -74,7 +81,7 @@ def read_downloads(files: DataFrame) -> DataFrame:
     rejected = F.col("rejection").isNotNull()
     checked = (
         _with_header(files)
-        .withColumn("header", F.transform(header, lambda field: F.lower(field)))
+        .withColumn("header", F.transform(header, _caseless))
         .withColumns({"rejection": rejection, "places": places})
         .withColumn("rejected_body", F.when(rejected, F.col("body")))
     )
@@ -97,6 +104,18 @@ def read_downloads(files: DataFrame) -> DataFrame:
     return picked.withColumns({name: unquote(F.col(name)) for name in HEADERS})
 
 
+def _fitting_types(cell: Column) -> Column:
+    """The ``_Fits`` of a trimmed cell, null if it is blank. A leading letter or a colon leaves one type to test."""
+    return (
+        F.when(cells.is_blank(cell), None)
+        .when(cell >= "A", F.when(cells.parse_boolean(cell).isNotNull(), int(_Fits.BOOLEAN)).otherwise(0))
+        .when(cell.contains(":"), F.when(cells.parse_time(cell).isNotNull(), int(_Fits.TIMESTAMP)).otherwise(0))
+        .when(cells.is_integer(cell), int(_Fits.INTEGER | _Fits.DECIMAL))
+        .when(cells.is_number(cell), int(_Fits.DECIMAL))
+        .otherwise(0)
+    )
+
+
 def infer_column_types(files: DataFrame) -> DataFrame:
     """The number of values and the narrowest type of each column of each CSV file, judged by all unbroken lines."""
     with_header = _with_header(files.where(_is_csv()).select("file_id", "body"))
@@ -111,45 +130,42 @@ def infer_column_types(files: DataFrame) -> DataFrame:
         "file_id",
         (F.col("place") + 1).alias("position"),
         F.get("header", "place").alias("column_name"),
-        F.when(F.col("line_no") > 0, unquote(F.col("field"))).alias("cell"),
-    )
-    cell = F.col("cell")
-    fits = (
-        F.when(cells.is_blank(cell), None)
-        .when(cells.is_integer(cell), int(_Fits.INTEGER | _Fits.DECIMAL))
-        .when(cells.parse_number(cell).isNotNull(), int(_Fits.DECIMAL))
-        .when(cells.parse_time(cell).isNotNull(), int(_Fits.TIMESTAMP))
-        .when(cells.parse_boolean(cell).isNotNull(), int(_Fits.BOOLEAN))
-        .otherwise(0)
+        F.when(F.col("line_no") > 0, F.trim(unquote(F.col("field")))).alias("cell"),
     )
     narrowest = F.when(F.count("fits") == 0, "empty")
     for kind in _Fits:
         narrowest = narrowest.when(F.bit_and("fits").bitwiseAND(int(kind)) != 0, kind.name.lower())
     return (
-        values.withColumn("fits", fits)
+        values.withColumn("fits", _fitting_types(F.col("cell")))
         .groupBy("file_id", "position", "column_name")
         .agg(F.count("fits").alias("n_values"), narrowest.otherwise("string").alias("inferred_type"))
     )
 
 
 def header_catalogue(files: DataFrame) -> DataFrame:
-    """Each distinct header field of the CSV files: its stored name, when it was seen and how often it collided."""
-    fields = _with_header(files.where(_is_csv())).select(
-        "file_id", "fetched_at", F.explode_outer("header").alias("header")
+    """Each distinct header field of the CSV files: its stored name, when it was seen and how often it collided.
+
+    Most files share a few header lines, so the files are counted per line, and each distinct line is cut up once.
+    """
+    seen = {"n_files": F.count("*"), "first_seen": F.min("fetched_at"), "last_seen": F.max("fetched_at")}
+    lines = (
+        files.where(_is_csv())
+        .groupBy(first_line_of(F.col("body")).alias("line"))
+        .agg(F.min("file_id").alias("example_id"), *(figure.alias(name) for name, figure in seen.items()))
     )
     sanitized = F.regexp_replace("header", UNSTORABLE_CHARACTER, "_")
     stored_names = (
-        fields.where(F.col("header").isNotNull())
-        .groupBy("file_id", "fetched_at", F.lower(sanitized))
+        lines.select("example_id", *seen, F.explode(_header_fields(F.col("line"))).alias("header"))
+        .groupBy("example_id", *seen, _caseless(sanitized))
         .agg(F.collect_set("header").alias("headers"), (F.count("*") > 1).alias("collides"))
     )
     return (
-        stored_names.select("fetched_at", "collides", F.explode("headers").alias("header"))
+        stored_names.select(*seen, "collides", F.explode("headers").alias("header"))
         .groupBy("header", sanitized.alias("sanitized"))
         .agg(
-            F.count("*").alias("n_files"),
-            F.min("fetched_at").alias("first_seen"),
-            F.max("fetched_at").alias("last_seen"),
-            F.count_if("collides").alias("n_collisions"),
+            F.sum("n_files").alias("n_files"),
+            F.min("first_seen").alias("first_seen"),
+            F.max("last_seen").alias("last_seen"),
+            F.sum(F.when(F.col("collides"), F.col("n_files")).otherwise(0)).alias("n_collisions"),
         )
     )

@@ -4,9 +4,9 @@ from pyspark.sql import DataFrame
 from pyspark.sql import functions as F
 from pyspark.sql.types import StructType
 
-from gridlume.functions.clock import microsecond_number
+from gridlume.functions.clock import MICROSECONDS_PER_HOUR, microsecond_number
 from gridlume.functions.rows import one_row_each
-from gridlume.operators.skew import LARGEST_UNSLICED_GROUP, OrderedGroups
+from gridlume.operators.skew import OrderedGroups
 
 MATCH_SCHEMA = (
     StructType()
@@ -17,19 +17,15 @@ MATCH_SCHEMA = (
     .add("carbon_error", "double")
 )
 
-_MICROSECONDS_PER_HOUR = 3_600_000_000
 
-
-def match_estimates(
-    messages: DataFrame, within_hours: int = 48, largest_unsliced: int = LARGEST_UNSLICED_GROUP
-) -> DataFrame:
+def match_estimates(messages: DataFrame, within_hours: int = 48) -> DataFrame:
     """For each estimate, the least metered ``message_id`` of its zone and time published up to ``within_hours`` later.
 
     No pairs are formed. Publication time is cut into periods of ``within_hours``, so an estimate's reach is the rest
     of its own period plus the start of the next. A running minimum backwards through the one and forwards through
     the other finds the match in time linear in the messages. Each message must occur once.
     """
-    period_length = within_hours * _MICROSECONDS_PER_HOUR
+    period_length = within_hours * MICROSECONDS_PER_HOUR
     published, is_estimate = microsecond_number(F.col("published_at")), F.col("data_estimated")
     offset = F.pmod(published, F.lit(period_length))
     period = published - offset
@@ -41,9 +37,9 @@ def match_estimates(
     )
     events = messages.select("message_id", "zone_id", "ts", "carbon", is_estimate, sweeps)
     # At the same position a metered message sorts first, which makes both ends of the reach inclusive.
-    swept = OrderedGroups.of(
-        events, ["zone_id", "ts", "forwards", "period"], ["position", "data_estimated", "message_id"], largest_unsliced
-    ).with_running_min("metered", F.when(~is_estimate, F.struct("message_id", "carbon")))
+    keys, order = ["zone_id", "ts", "forwards", "period"], ["position", "data_estimated", "message_id"]
+    metered = F.when(~is_estimate, F.struct("message_id", "carbon"))
+    swept = OrderedGroups.of(events, keys, order).with_running_min("metered", metered)
 
     match = F.min("metered")
     return (

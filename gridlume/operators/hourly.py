@@ -1,71 +1,103 @@
 """Calculations along each zone's hourly series of current readings."""
 
+from collections.abc import Mapping
 from functools import reduce
+from itertools import chain
 from operator import add
 
 from pyspark.sql import Column, DataFrame, Window
 from pyspark.sql import functions as F
 
 from gridlume.defaults import CLEAN_CFE
-from gridlume.functions.clock import HOURS_PER_DAY, HOURS_PER_WEEK, day_of, hour_start
-from gridlume.functions.measures import finite, is_finite, is_outsized
+from gridlume.functions.clock import HOURS_PER_DAY, day_of, first_hour_of, hour_start
+from gridlume.functions.days import bits_from, count_of, mask_of, only, sum_of
+from gridlume.functions.measures import is_finite, is_missing
 from gridlume.functions.rows import labels_that_apply
-from gridlume.operators.current import current_days, current_readings, hour_column, hours_of
-from gridlume.operators.timeline import along_block, measure_with_context, merge_spans, with_context
+from gridlume.operators.current import current_days, hour_column, hours_of
+from gridlume.operators.timeline import (
+    along_block,
+    current_with_context,
+    days_back,
+    days_with_context,
+    merge_spans,
+    with_context,
+)
 
-TRAILING_SPANS = {"day": HOURS_PER_DAY, "week": HOURS_PER_WEEK}
+TRAILING_DAYS = {"day": 1, "week": 7}
 
 
 def _finite_hours(readings: DataFrame, measure: str) -> DataFrame:
     return hours_of(current_days(readings, measure), measure).where(is_finite(measure))
 
 
-def _runs(hours: DataFrame, alike: tuple[str, ...] = (), **totals) -> DataFrame:
-    """The longest runs of consecutive ``hours``, with ``first_hour``, ``last_hour`` and ``n_hours``."""
+def _neighbour(offset: int) -> Column:
+    """For a row of ``hours_of``, the value ``offset`` hours later on the same day; null beyond its ends."""
+    return F.get("values", F.col("hour_of_day") + offset)
+
+
+def _runs(spans: DataFrame, alike: tuple[str, ...] = (), **totals) -> DataFrame:
+    """The longest runs of adjoining ``spans`` of hours, with ``first_hour``, ``last_hour`` and ``n_hours``."""
     first, last = F.col("first"), F.col("last")
-    spans = hours.withColumns({"first": F.col("hour_no"), "last": F.col("hour_no")})
-    runs = merge_spans(spans, F.lit(1), totals, alike=alike)
-    return runs.withColumns({"first_hour": hour_start(first), "last_hour": hour_start(last), "n_hours": last - first + 1})
+    extent = {"first_hour": hour_start(first), "last_hour": hour_start(last), "n_hours": last - first + 1}
+    return merge_spans(spans, F.lit(1), totals, alike=alike).withColumns(extent)
 
 
-def trailing_means(readings: DataFrame) -> DataFrame:
-    """Count and mean of the finite carbon values in the day and in the week that end with each reading.
+def _span_parts(n_days: int) -> Column:
+    """What all spans of ``n_days`` that end on a row's day are made of.
 
-    Spark adds a sliding frame up anew for every row, so a span is instead the difference of two running sums. An
-    outsized value would drown everything after it in such a sum; those are kept apart and added where they belong.
+    They share the whole days in the middle. ``ends`` holds the 48 slots of the day on which they begin and the day on
+    which they end, and each span takes 24 consecutive ones of those.
     """
-    hour_no = F.col("hour_no")
-    series = measure_with_context(readings, "carbon", before=max(TRAILING_SPANS.values()) - 1).withColumns(
-        {
-            "ordinary": F.when(~is_outsized("carbon"), finite("carbon")),
-            "outsized": F.when(is_outsized("carbon"), F.struct(hour_no, "carbon")),
-        }
+    first_day, no_values = days_back(n_days, n_days), F.array_repeat(F.lit(0.0), HOURS_PER_DAY)
+
+    def of_middle_days(figure: Column) -> Column:
+        return F.zeroifnull(F.sum(figure).over(days_back(n_days - 1, 1))) if n_days > 1 else F.lit(0)
+
+    return F.struct(
+        F.concat(F.coalesce(F.first("terms").over(first_day), no_values), "terms").alias("ends"),
+        (F.zeroifnull(F.first("mask").over(first_day)) + F.shiftleft("mask", HOURS_PER_DAY)).alias("ends_mask"),
+        of_middle_days(F.col("total")).alias("middle_total"),
+        of_middle_days(F.bit_count("mask")).cast("long").alias("middle_count"),
     )
-    whole_block = along_block().rowsBetween(Window.unboundedPreceding, Window.unboundedFollowing)
-    running = {"outsized": F.collect_list("outsized").over(whole_block)}
-    for back in (0, *TRAILING_SPANS.values()):
-        so_far = along_block().rangeBetween(Window.unboundedPreceding, -back)
-        running |= {f"n_{back}": F.count("ordinary").over(so_far), f"sum_{back}": F.sum("ordinary").over(so_far)}
 
-    def trailing(name: str, hours: int) -> tuple[Column, Column]:
-        outsized = F.filter("outsized", lambda value: value["hour_no"].between(hour_no - hours + 1, hour_no))
-        count = F.col("n_0") - F.col(f"n_{hours}") + F.size(outsized)
-        ordinary_sum = F.zeroifnull("sum_0") - F.zeroifnull(f"sum_{hours}")
-        total = F.aggregate(outsized, ordinary_sum, lambda subtotal, value: subtotal + value["carbon"])
-        return count.alias(f"n_{name}"), F.try_divide(total, count).alias(f"avg_{name}")
 
-    statistics = [column for name, hours in TRAILING_SPANS.items() for column in trailing(name, hours)]
-    return series.withColumns(running).where("own").select("zone_id", hour_column(), *statistics)
+def trailing_means(readings: DataFrame, spans: Mapping[str, int] = TRAILING_DAYS) -> DataFrame:
+    """For each reading and each named span of days that ends with it, the count and mean of the finite carbon values.
+
+    Spark would add a sliding frame of hours up anew for every row, so the windows here run over days. Nothing is
+    ever subtracted from a sum, so an absurd value affects only the spans that hold it.
+    """
+    terms = F.transform("values", lambda carbon: F.when(is_finite(carbon), carbon).otherwise(0.0))
+    days = (
+        days_with_context(current_days(readings, "carbon"), before=max(spans.values()))
+        .withColumns({"terms": terms, "mask": mask_of("values", is_finite)})
+        .withColumn("total", sum_of("terms"))
+        .withColumns({f"{span}_parts": _span_parts(n_days) for span, n_days in spans.items()})
+        .where("own")
+    )
+
+    def statistics(span: str) -> tuple[Column, Column]:
+        parts, start = F.col(f"{span}_parts"), F.col("hour_of_day") + 1
+        slots = " + ".join(f"get({span}_parts.ends, hour_of_day + {slot + 1})" for slot in range(HOURS_PER_DAY))
+        count = parts["middle_count"] + F.bit_count(bits_from(parts["ends_mask"], start) % 2**HOURS_PER_DAY)
+        return count.alias(f"n_{span}"), F.try_divide(parts["middle_total"] + F.expr(slots), count).alias(f"avg_{span}")
+
+    return hours_of(days, "carbon").select("zone_id", hour_column(), *chain.from_iterable(map(statistics, spans)))
 
 
 def interpolate_gaps(readings: DataFrame, longest: int = 6) -> DataFrame:
-    """Carbon on a straight line for each hour of a hole of at most ``longest`` hours between two known hours."""
-    known = measure_with_context(readings, "carbon", before=longest + 1).where(is_finite("carbon"))
+    """Carbon on a straight line for each hour of a hole of at most ``longest`` hours between two known hours.
+
+    Only known hours next to an unknown one or to midnight can border on a hole, so only they are put in order.
+    """
+    known = _finite_hours(readings, "carbon").withColumn("may_end_hole", is_missing(_neighbour(-1)))
+    borders = with_context(known.where(F.col("may_end_hole") | is_missing(_neighbour(1))), before=longest + 1)
     carbon, gap_hours, step = F.col("carbon").cast("double"), F.col("gap_hours"), F.col("step")
+    before = {"from_hour": F.lag("hour_no").over(along_block()), "from": F.lag(carbon).over(along_block())}
     holes = (
-        known.withColumns({"from_hour": F.lag("hour_no").over(along_block()), "from": F.lag(carbon).over(along_block())})
+        borders.withColumns(before)
         .withColumn("gap_hours", (F.col("hour_no") - F.col("from_hour") - 1).cast("int"))
-        .where(F.col("own") & gap_hours.between(1, longest))
+        .where(F.col("own") & F.col("may_end_hole") & gap_hours.between(1, longest))
     )
     return holes.withColumn("step", F.explode(F.sequence(F.lit(1), gap_hours))).select(
         "zone_id",
@@ -77,36 +109,74 @@ def interpolate_gaps(readings: DataFrame, longest: int = 6) -> DataFrame:
 
 def stuck_runs(readings: DataFrame, shortest: int = 6) -> DataFrame:
     """Runs of at least ``shortest`` hours with the same carbon value. Zero is spared: clean grids do stay there."""
-    hour, carbon = F.col("hour_of_day"), F.col("carbon")
+    carbon = F.col("carbon")
     hours = _finite_hours(readings, "carbon").where(carbon != 0)
     if shortest > 1:
-        repeats = (carbon == F.get("values", hour - 1)) | (carbon == F.get("values", hour + 1))
-        hours = hours.where(repeats | hour.isin(0, HOURS_PER_DAY - 1))
-    runs = _runs(hours, alike=("carbon",)).where(F.col("n_hours") >= shortest)
-    return runs.select("zone_id", "first_hour", "last_hour", "n_hours", carbon)
+        at_midnight = F.col("hour_of_day").isin(0, HOURS_PER_DAY - 1)
+        hours = hours.where((carbon == _neighbour(-1)) | (carbon == _neighbour(1)) | at_midnight)
+    runs = _runs(hours.withColumns({"first": F.col("hour_no"), "last": F.col("hour_no")}), alike=("carbon",))
+    return runs.where(F.col("n_hours") >= shortest).select("zone_id", "first_hour", "last_hour", "n_hours", carbon)
 
 
 def clean_runs(readings: DataFrame, threshold: float = CLEAN_CFE) -> DataFrame:
-    """Unbroken periods with a carbon-free share of at least ``threshold``, with its minimum and mean."""
-    clean = _finite_hours(readings, "cfe").where(F.col("cfe") >= threshold)
-    runs = _runs(clean.withColumns({"min_cfe": F.col("cfe"), "sum_cfe": F.col("cfe")}), min_cfe=F.min, sum_cfe=F.sum)
-    mean = F.col("sum_cfe") / F.col("n_hours")
-    return runs.select("zone_id", "first_hour", "last_hour", "n_hours", "min_cfe", mean.alias("avg_cfe"))
+    """Unbroken periods with a carbon-free share of at least ``threshold``, with its minimum and mean.
+
+    Along a run, an hour's number plus the day's clean hours from it on stays the same. Grouping by that turns each
+    day into a few spans before anything more is shuffled.
+    """
+    hour, mask = F.col("hour_of_day"), F.col("clean")
+    clean = mask_of("values", lambda cfe: is_finite(cfe) & (cfe >= threshold))
+    spans = (
+        hours_of(current_days(readings, "cfe").withColumn("clean", clean), "cfe")
+        .where(F.bit_get(mask, hour) == 1)
+        .groupBy("zone_id", "day", hour + F.bit_count(bits_from(mask, hour)))
+        .agg(
+            F.min("hour_no").alias("first"),
+            F.max("hour_no").alias("last"),
+            F.min("cfe").alias("min_cfe"),
+            F.sum("cfe").alias("sum_cfe"),
+        )
+    )
+    runs = _runs(spans, min_cfe=F.min, sum_cfe=F.sum).withColumn("avg_cfe", F.col("sum_cfe") / F.col("n_hours"))
+    return runs.select("zone_id", "first_hour", "last_hour", "n_hours", "min_cfe", "avg_cfe")
 
 
 def cleanest_windows(readings: DataFrame, width: int = 4) -> DataFrame:
     """Per zone and UTC day, the ``width`` consecutive hours with the lowest mean carbon, the earliest on ties."""
-    hour = F.col("hour_of_day")
-    mean = reduce(add, (F.get("values", hour + ahead).cast("double") for ahead in range(width))) / width
-    hours = _finite_hours(readings, "carbon").withColumn("window_avg", mean)
-    best = F.min(F.when(is_finite("window_avg"), F.struct("window_avg", "hour_no")))
-    days = hours.groupBy("zone_id", "day").agg(
-        hour_start(best["hour_no"]).alias("window_start"),
-        best["window_avg"].alias("window_avg"),
-        F.avg("carbon").alias("day_avg"),
-        F.count("*").alias("n_hours"),
+
+    def mean_from(start: Column) -> Column:
+        return reduce(add, (F.get("values", start + ahead).cast("double") for ahead in range(width))) / width
+
+    starts = F.sequence(F.lit(0), F.lit(HOURS_PER_DAY - width))
+    days = current_days(readings, "carbon").withColumns(
+        {"means": only(F.transform(starts, mean_from), is_finite), "known": only("values", is_finite)}
+    )
+    lowest = F.array_min("means")
+    return days.where(lowest.isNotNull()).select(
+        "zone_id",
+        "day",
+        hour_start(first_hour_of(F.col("day")) + F.array_position("means", lowest) - 1).alias("window_start"),
+        lowest.alias("window_avg"),
+        (sum_of("known") / count_of("known")).alias("day_avg"),
+        count_of("known").alias("n_hours"),
+    )
+
+
+def shifting_savings(windows: DataFrame) -> DataFrame:
+    """Per zone and year, the grams per kWh saved by using each day's ``cleanest_windows`` instead of the whole day.
+
+    ``usual_start`` is the UTC hour at which the window begins most often, the earliest on ties.
+    """
+    n_days, hour = F.col("n_days"), F.col("start_hour")
+    starts = windows.groupBy("zone_id", F.year("day").alias("year"), F.hour("window_start").alias("start_hour")).agg(
+        F.count("*").alias("n_days"), F.sum(F.col("day_avg") - F.col("window_avg")).alias("saved")
+    )
+    return starts.groupBy("zone_id", "year").agg(
+        F.sum(n_days).alias("n_days"),
+        (F.sum("saved") / F.sum(n_days)).alias("avg_saving"),
+        F.max_by(hour, F.struct(n_days, -hour)).alias("usual_start"),
+        (F.max(n_days) / F.sum(n_days)).alias("usual_start_share"),
     )
-    return days.where(F.col("window_avg").isNotNull())
 
 
 def sharpest_ramps(readings: DataFrame, size: int = 10) -> DataFrame:
@@ -114,7 +184,7 @@ def sharpest_ramps(readings: DataFrame, size: int = 10) -> DataFrame:
 
     Spark applies the limit on the rank before the shuffle too, so each task sends only its own top rows.
     """
-    series = with_context(current_readings(readings).where(is_finite("carbon")), before=1)
+    series = current_with_context(readings, before=1).where(is_finite("carbon"))
     follows = F.lag("hour_no").over(along_block()) == F.col("hour_no") - 1
     ramps = (
         series.withColumn("carbon_before", F.when(follows, F.lag("carbon").over(along_block())))
@@ -139,8 +209,13 @@ def weekly_landmarks(readings: DataFrame) -> DataFrame:
         "min": F.min_by(point, F.struct(carbon, hour_no)),
         "max": F.min_by(point, F.struct(-carbon, hour_no)),
     }
+    # A week's landmark is also a landmark of its day, which leaves about four hours of each day to compare.
+    known = F.col("known")
+    of_the_day = F.array(F.get(known, 0), F.get(known, F.size(known) - 1), F.array_min(known), F.array_max(known))
+    days = current_days(readings, "carbon").withColumn("known", F.filter("values", is_finite))
+    candidates = hours_of(days.withColumn("landmarks", of_the_day), "carbon")
     week_start = F.date_sub("day", F.weekday("day")).alias("week_start")
-    weeks = _finite_hours(readings, "carbon").groupBy("zone_id", week_start)
+    weeks = candidates.where(F.array_contains("landmarks", carbon).eqNullSafe(True)).groupBy("zone_id", week_start)
     chosen = weeks.agg(*(pick.alias(role) for role, pick in roles.items()))
     return chosen.select("*", F.inline(F.array_distinct(F.array(*roles)))).select(
         "zone_id",

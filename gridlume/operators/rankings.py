@@ -1,12 +1,14 @@
 """The highest and lowest months by mean carbon intensity and by mean carbon-free share."""
 
 import math
-from collections.abc import Sequence
+from collections.abc import Callable, Sequence
 from typing import NamedTuple
 
 from pyspark.sql import Column, DataFrame, Window
 from pyspark.sql import functions as F
 
+from gridlume.operators.prepare import append_by_name
+
 RANKING_SIZE = 5
 
 
@@ -34,14 +36,26 @@ def top_months(monthly: DataFrame, ranking: str, size: int = RANKING_SIZE) -> Da
     return monthly.orderBy(RANKINGS[ranking].sort_key(), "year", "month").limit(size)
 
 
+def _of_own_ranking(expression: Callable[[Ranking], Column]) -> Column:
+    """An expression for the ranking that a row's ``ranking`` column names."""
+    return F.coalesce(*(F.when(F.col("ranking") == name, expression(ranking)) for name, ranking in RANKINGS.items()))
+
+
 def with_positions(entries: DataFrame, within: Sequence[str] = ()) -> DataFrame:
     """Number months from 1 in the order of the ranking that their ``ranking`` column names."""
-    key = F.coalesce(*(F.when(F.col("ranking") == name, ranking.sort_key()) for name, ranking in RANKINGS.items()))
+    key = _of_own_ranking(Ranking.sort_key)
     order = Window.partitionBy(*within, "ranking").orderBy(key, "year", "month")
     others = [name for name in entries.columns if name not in (*within, "ranking")]
     return entries.select(*within, "ranking", F.row_number().over(order).alias("position"), *others)
 
 
+def _entries(monthly: DataFrame, skip_missing: bool = False) -> DataFrame:
+    """Each month once per ranking, with the ``mean`` by which that ranking orders it."""
+    entries = monthly.withColumn("ranking", F.explode(F.lit(list(RANKINGS))))
+    entries = entries.withColumn("mean", _of_own_ranking(lambda ranking: F.col(ranking.mean)))
+    return entries.where(F.col("mean").isNotNull()) if skip_missing else entries
+
+
 def rank_months(
     monthly: DataFrame, within: Sequence[str] = (), size: int = RANKING_SIZE, skip_missing: bool = False
 ) -> DataFrame:
@@ -49,9 +63,16 @@ def rank_months(
 
     With ``skip_missing`` a month is left out of the rankings for which it has no mean.
     """
-    names = [
-        F.when(F.col(ranking.mean).isNotNull(), name) if skip_missing else F.lit(name)
-        for name, ranking in RANKINGS.items()
+    return with_positions(_entries(monthly, skip_missing), within).where(F.col("position") <= size).drop("mean")
+
+
+def compare_rankings(size: int = RANKING_SIZE, **versions: DataFrame) -> DataFrame:
+    """The months that any named version of the monthly means ranks, with their position and mean in each version."""
+    monthly = append_by_name(*(means.withColumn("version", F.lit(name)) for name, means in versions.items()))
+    figures = [
+        F.max(F.when(F.col("version") == name, F.col(figure))).alias(f"{name}_{figure}")
+        for name in versions
+        for figure in ("position", "mean")
     ]
-    entries = monthly.withColumn("ranking", F.explode(F.array(*names))).where(F.col("ranking").isNotNull())
-    return with_positions(entries, within).where(F.col("position") <= size)
+    months = with_positions(_entries(monthly), within=["version"]).groupBy("ranking", "year", "month")
+    return months.agg(*figures, F.min("position").alias("best")).where(F.col("best") <= size).drop("best")

@@ -9,10 +9,10 @@ from gridlume.functions.clock import day_of, instant
 from gridlume.functions.measures import finite
 from gridlume.functions.rows import one_row_each
 from gridlume.operators.current import ZONE_HOUR, by_zone_hour, hour_column
-from gridlume.operators.skew import LARGEST_UNSLICED_GROUP, OrderedGroups
+from gridlume.operators.skew import OrderedGroups
 
 
-def version_history(messages: DataFrame, largest_unsliced: int = LARGEST_UNSLICED_GROUP) -> DataFrame:
+def version_history(messages: DataFrame) -> DataFrame:
     """Every state that a zone's hour went through, numbered from 1, with the period in which it held.
 
     A message that leaves the state as it was makes no version; a repeated delivery is just such a message.
@@ -21,7 +21,7 @@ def version_history(messages: DataFrame, largest_unsliced: int = LARGEST_UNSLICE
     state = F.struct("withdrawn", *(F.when(stands, finite(name)).alias(name) for name in ("carbon", "cfe")))
     states = by_zone_hour(messages).select(*ZONE_HOUR, "published_at", "message_id", state.alias("state"))
     versions = (
-        OrderedGroups.of(states.distinct(), ZONE_HOUR, ["published_at", "message_id"], largest_unsliced)
+        OrderedGroups.of(states, ZONE_HOUR, ["published_at", "message_id"])
         .with_previous("state_before", F.col("state"))
         .where(~F.col("state").eqNullSafe(F.col("state_before")))
         .with_position("version")

@@ -4,14 +4,14 @@ from collections.abc import Iterator, Mapping
 
 import numpy as np
 import pyarrow as pa
-from pyspark.sql import Column, DataFrame, Window
+from pyspark.sql import DataFrame, Window
 from pyspark.sql import functions as F
 
 from gridlume.functions.clock import hour_number
 from gridlume.functions.measures import is_complete, is_finite
 from gridlume.operators.prepare import append_by_name
 from gridlume.operators.statistics import placed
-from gridlume.runtime import checkpointed, ship_with_tasks
+from gridlume.runtime import checkpointed, materialized, ship_with_tasks
 
 ship_with_tasks(__name__)
 
@@ -21,6 +21,7 @@ TAILS_AND_MEDIAN = {"p05": 0.05, "p50": 0.5, "p95": 0.95, "p99": 0.99}
 _LOG_REGISTERS = 14
 
 _ROWS_PER_MERGE = 250_000
+_SPARE_DRAWS = 200
 
 
 def approximate_percentiles(
@@ -99,39 +100,30 @@ def frequent_pairs(readings: DataFrame, support: float = 0.0005) -> DataFrame:
     return merged.where(~is_total & (F.col("est_count") >= n_rows * (support * 3 / 4)))
 
 
-def _exponential(*source: Column) -> Column:
-    """A reproducible draw from the exponential distribution, made from 52 bits of a hash."""
-    return -F.log((F.shiftrightunsigned(F.xxhash64(*source), 12) + 0.5) / 2.0**52)
-
-
 def sample_country_years(readings: DataFrame, size: int = 200, seed: int = 0) -> DataFrame:
     """Up to ``size`` rows with finite carbon per country and year, each row equally likely, without replacement.
 
-    Rows race for the lowest exponential draw. Draws come from hashes, so the sample depends on the seed but not on
-    the order or layout of the input. Copies of a record have nothing to tell them apart by; they are counted
-    instead, and the lowest of their draws follow from the spacings of exponential order statistics (Rényi).
-    """
-    columns = ["country", "year", "record_id", "zone_id", "ts", "carbon"]
-    records = placed(readings).where(is_finite("carbon")).groupBy(*columns).count()
-    copies, copy_no = F.col("count"), F.col("copy_no")
+    The rows with the lowest draws win. A draw is a hash of the seed and the row's ``row_key``, which must tell
+    copies of a record apart, so neither a retried task nor another number of tasks changes the sample.
 
-    def spacing(number: Column) -> Column:
-        return _exponential(F.lit(seed).cast("long"), F.col("record_id"), number) / (copies - number + 1)
-
-    first = F.lit(1).cast("long")
-    summed = F.aggregate(F.sequence(first, copy_no), F.lit(0.0), lambda draw, number: draw + spacing(number))
-    order = Window.partitionBy("country", "year").orderBy("draw", "record_id", copy_no)
+    A first pass counts each group's rows as ``n_values``. The second then sorts and shuffles only the rows whose
+    draw is low enough to win (Meng, 2013); the chance that too few of them remain is below 1e-40.
+    """
+    group = ["country", "year"]
+    population = placed(readings).where(is_finite("carbon"))
+    sizes = materialized(population.groupBy(*group).agg(F.count("*").alias("n_values")))
+    draw = F.shiftrightunsigned(F.xxhash64(F.lit(seed).cast("long"), "record_id", "row_key"), 11) / 2.0**53
     return (
-        records.withColumn("copy_no", F.explode(F.sequence(first, F.least(copies, F.lit(size)))))
-        .withColumn("draw", F.when(copy_no == 1, spacing(first)).otherwise(summed))
-        .withColumn("position", F.row_number().over(order))
+        population.withColumn("draw", draw)
+        .join(sizes, group)
+        .where(F.col("draw") * F.col("n_values") <= 2 * size + _SPARE_DRAWS)
+        .withColumn("position", F.row_number().over(Window.partitionBy(*group).orderBy("draw", "record_id")))
         .where(F.col("position") <= size)
-        .select(*columns)
+        .select(*group, "n_values", "record_id", "zone_id", "ts", "carbon")
     )
 
 
-def estimate_means(sample: DataFrame, readings: DataFrame) -> DataFrame:
+def estimate_means(sample: DataFrame) -> DataFrame:
     """The sample's mean carbon per country and year, with the sizes of the sample and of what it was drawn from."""
-    population = placed(readings).where(is_finite("carbon")).groupBy("country", "year")
-    drawn = sample.groupBy("country", "year").agg(F.count("*").alias("n_sampled"), F.avg("carbon").alias("est_avg_carbon"))
-    return population.agg(F.count("*").alias("n_values")).join(drawn, ["country", "year"])
+    groups = sample.groupBy("country", "year", "n_values")
+    return groups.agg(F.count("*").alias("n_sampled"), F.avg("carbon").alias("est_avg_carbon"))

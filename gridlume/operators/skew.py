@@ -1,6 +1,11 @@
-"""Group-wise operations that stay parallel when one group holds a large share of all rows."""
+"""Group-wise operations that stay parallel when one group holds a large share of all rows.
 
-from collections.abc import Callable, Sequence
+Guarding against a hot key costs further shuffles, and most inputs have none. So the operators here first count, in
+a scan of the key columns alone, how the rows would fall on the tasks, and take the cheaper plan if it is safe. That
+count runs when the operator is called. Both plans give the same rows.
+"""
+
+from collections.abc import Callable, Mapping, Sequence
 from dataclasses import dataclass, replace
 
 from pyspark.sql import Column, DataFrame, Window, WindowSpec
@@ -8,31 +13,59 @@ from pyspark.sql import functions as F
 
 from gridlume.runtime import checkpointed, materialized, shuffle_partitions
 
-LARGEST_UNSLICED_GROUP = 100_000
+# A session setting. With "true", the count is skipped and the plans for hot keys are always taken.
+ASSUME_HOT_KEYS = "spark.gridlume.assumeHotKeys"
+
+_HARMLESS_TASK_ROWS = 1_000_000
+_TOLERATED_OVERLOAD = 2
+_SALTS = 63
+
+
+def is_lopsided(rows: DataFrame, keys: Sequence[str]) -> bool:
+    """Whether a shuffle by ``keys`` would give some task both many rows and more than twice its share."""
+    spark = rows.sparkSession
+    if spark.conf.get(ASSUME_HOT_KEYS, "false").lower() == "true":
+        return True
+    n_tasks = shuffle_partitions(spark)
+    loads = rows.groupBy(F.pmod(F.hash(*keys), F.lit(n_tasks))).count()
+    limit = F.greatest(F.lit(_HARMLESS_TASK_ROWS), _TOLERATED_OVERLOAD * F.sum("count") / n_tasks)
+    return bool(loads.agg(F.max("count") > limit).first()[0])
+
+
+def colocated(rows: DataFrame, keys: Sequence[str]) -> DataFrame:
+    """Shuffle by ``keys`` once, for all later aggregations and windows within them, unless that is lopsided.
+
+    Lopsided rows are left where they are. Each later step then shrinks them before it shuffles by its own keys.
+    """
+    return rows if is_lopsided(rows, keys) else rows.repartition(*keys)
 
 
 def with_group_totals(
-    rows: DataFrame, keys: Sequence[str], totals: Sequence[Column], spread_by: str, having: Column | None = None
+    rows: DataFrame, keys: Sequence[str], totals: Mapping[str, Column], spread_by: str, having: Column | None = None
 ) -> DataFrame:
     """Add its group's aggregates to each row, as a window would, without bringing any group into one task.
 
     The totals are joined back on the keys and a salt, a hash of ``spread_by``. They are repeated only for the salts
-    that occur in the group, so small groups pay nothing for it. Groups with a null key or failing ``having`` drop out.
+    that occur in the group, noted in a bit mask, so small groups pay nothing for it. Adaptive execution splits what
+    is still too large after salting. Groups with a null key or failing ``having`` drop out.
     """
-    salted = rows.withColumn("salt", F.pmod(F.xxhash64(spread_by), F.lit(shuffle_partitions(rows.sparkSession))))
-    groups = salted.groupBy(*keys).agg(*totals, F.collect_set("salt").alias("salt"))
+    salt = F.col("salt")
+    salted = rows.withColumn("salt", F.pmod(F.hash(spread_by), F.lit(_SALTS)))
+    occurring = F.bit_or(F.expr("shiftleft(1L, salt)")).alias("salts")
+    groups = salted.groupBy(*keys).agg(occurring, *(total.alias(name) for name, total in totals.items()))
     if having is not None:
         groups = groups.where(having)
-    return salted.join(groups.withColumn("salt", F.explode("salt")), [*keys, "salt"]).drop("salt")
+    repeated = groups.withColumn("salt", F.explode(F.sequence(F.lit(0), F.lit(_SALTS - 1))))
+    return salted.join(repeated.where(F.bit_get("salts", salt) == 1), [*keys, "salt"]).drop("salt", "salts")
 
 
 @dataclass(frozen=True)
 class OrderedGroups:
     """Window functions over groups whose size nothing bounds, such as all the messages about one hour.
 
-    While every group is small, each step is a plain window. Otherwise the rows are cut into slices of even size
+    Unless the groups are lopsided, each step is a plain window. Otherwise the rows are cut into slices of even size
     along the order; a step then runs within each slice and is completed by what the group's other slices carry
-    into it, which is one row per slice. Keys must not be null, and the order must have no ties that matter.
+    into it, which is one row per slice. Keys must not be null.
     """
 
     rows: DataFrame
@@ -41,18 +74,16 @@ class OrderedGroups:
     sliced: bool
 
     @classmethod
-    def of(
-        cls, rows: DataFrame, keys: Sequence[str], order: Sequence[str], largest_unsliced: int = LARGEST_UNSLICED_GROUP
-    ) -> "OrderedGroups":
-        """Measure the groups and slice them if one has more than ``largest_unsliced`` rows."""
-        largest = rows.groupBy(*keys).count().agg(F.max("count")).first()[0] or 0
-        if largest <= largest_unsliced:
+    def of(cls, rows: DataFrame, keys: Sequence[str], order: Sequence[str]) -> "OrderedGroups":
+        """Rows that tie in ``order`` must be copies. No slice could part them, so slicing keeps one of each."""
+        if not is_lopsided(rows, keys):
             return cls(rows, keys, order, sliced=False)
         # Range boundaries are sampled, so the slices are fixed by a checkpoint before several steps rely on them.
-        ranges = rows.repartitionByRange(shuffle_partitions(rows.sparkSession), *keys, *order)
+        ranges = rows.distinct().repartitionByRange(shuffle_partitions(rows.sparkSession), *keys, *order)
         return cls(checkpointed(ranges.withColumn("slice", F.spark_partition_id())), keys, order, sliced=True)
 
     def where(self, condition: Column) -> "OrderedGroups":
+        """Keep the rows that meet a condition; later steps see only those."""
         return replace(self, rows=self.rows.where(condition))
 
     def with_previous(self, name: str, value: Column) -> "OrderedGroups":
@@ -83,6 +114,7 @@ class OrderedGroups:
     def _with(
         self, name: str, function: Column, summary: Column, carry: Column, combine: Callable[[Column, Column], Column]
     ) -> "OrderedGroups":
+        """Apply ``function`` within each slice and ``combine`` it with the ``carry`` of other slices' ``summary``."""
         scope = [*self.keys, "slice"] if self.sliced else self.keys
         rows = self.rows.withColumn(name, function.over(Window.partitionBy(*scope).orderBy(*self.order)))
         if self.sliced:

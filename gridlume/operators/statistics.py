@@ -9,7 +9,7 @@ from collections.abc import Sequence
 from pyspark.sql import Column, DataFrame
 from pyspark.sql import functions as F
 
-from gridlume.functions.measures import extremes_and_means, finite, is_finite, means
+from gridlume.functions.measures import extremes_and_means, is_complete, is_missing, means
 from gridlume.functions.rows import labels_that_apply
 from gridlume.schema import MEASURES
 
@@ -38,7 +38,7 @@ def placed(readings: DataFrame) -> DataFrame:
 
 def incompleteness() -> Column:
     """Why a reading cannot enter ``strict_stats``, for its quarantine."""
-    return labels_that_apply({f"no_{measure}": finite(measure).isNull() for measure in MEASURES})
+    return labels_that_apply({f"no_{measure}": is_missing(measure) for measure in MEASURES})
 
 
 def strict_stats(complete: DataFrame, keys: Sequence[str]) -> DataFrame:
@@ -47,7 +47,7 @@ def strict_stats(complete: DataFrame, keys: Sequence[str]) -> DataFrame:
     The job fails on a reading without both measures. The check is a filter, so it holds whichever of the
     statistics a caller goes on to select.
     """
-    check = F.assert_true(is_finite("carbon") & is_finite("cfe"), "strict statistics need both measures of a reading")
+    check = F.assert_true(is_complete(), "strict statistics need both measures of a reading")
     n_readings = F.count("*")
     statistics = [
         statistic

@@ -10,39 +10,42 @@ from collections.abc import Callable, Mapping, Sequence
 from pyspark.sql import Column, DataFrame, Window, WindowSpec
 from pyspark.sql import functions as F
 
-from gridlume.functions.clock import HOURS_PER_DAY
-from gridlume.operators.current import current_days, hours_of
-
-BLOCK_HOURS = 96 * HOURS_PER_DAY
-
-
-def block_of(hour_no: Column) -> Column:
-    return F.floor(hour_no / BLOCK_HOURS)
+from gridlume.functions.clock import HOURS_PER_DAY, block_of, first_hour_of
+from gridlume.operators.current import ZONE_BLOCK, by_zone_hour, current_in_blocks
 
 
 def along_block() -> WindowSpec:
     """The window for rows from ``with_context``: a zone's hours in order."""
-    return Window.partitionBy("zone_id", "block").orderBy("hour_no")
+    return Window.partitionBy(*ZONE_BLOCK).orderBy("hour_no")
+
 
+def days_back(furthest: int, nearest: int) -> WindowSpec:
+    """The window for rows from ``days_with_context``: the zone's days from ``furthest`` to ``nearest`` days earlier."""
+    return Window.partitionBy(*ZONE_BLOCK).orderBy("day_no").rangeBetween(-furthest, -nearest)
 
-def _with_blocks(rows: DataFrame, first_hour: Column, last_hour: Column, before: int, after: int) -> DataFrame:
-    readers = F.sequence(block_of(first_hour - after), block_of(last_hour + before))
-    return rows.withColumn("block", F.explode(readers)).withColumn("own", F.col("block") == block_of(first_hour))
 
+def _with_blocks(rows: DataFrame, hour_no: Column, before: int, after: int) -> DataFrame:
+    readers = F.sequence(block_of(hour_no - after), block_of(hour_no + before))
+    return rows.withColumn("block", F.explode(readers)).withColumn("own", F.col("block") == block_of(hour_no))
 
-def with_context(series: DataFrame, before: int, after: int = 0) -> DataFrame:
+
+def with_context(hours: DataFrame, before: int, after: int = 0) -> DataFrame:
     """Let each hour see ``before`` hours back and ``after`` hours ahead in ``along_block``.
 
     Rows near an edge are copied into the next block. Keep the rows marked ``own`` once the windows are computed.
     """
-    return _with_blocks(series, F.col("hour_no"), F.col("hour_no"), before, after)
+    return _with_blocks(hours, F.col("hour_no"), before, after)
+
+
+def current_with_context(readings: DataFrame, before: int, after: int = 0) -> DataFrame:
+    """``with_context`` for the current readings. Picking them and the windows that follow share one shuffle."""
+    return current_in_blocks(with_context(by_zone_hour(readings), before, after))
 
 
-def measure_with_context(readings: DataFrame, measure: str, before: int, after: int = 0) -> DataFrame:
-    """``with_context`` for the current values of one measure, which travel through both shuffles as whole days."""
-    midnight = F.unix_date("day").cast("long") * HOURS_PER_DAY
-    days = _with_blocks(current_days(readings, measure), midnight, midnight + (HOURS_PER_DAY - 1), before, after)
-    return hours_of(days.repartition("zone_id", "block"), measure).select("zone_id", "block", "own", "hour_no", measure)
+def days_with_context(days: DataFrame, before: int) -> DataFrame:
+    """``with_context`` for one row per zone and ``day``, which then sees ``before`` days back in ``days_back``."""
+    in_blocks = _with_blocks(days, first_hour_of(F.col("day")), before * HOURS_PER_DAY, 0)
+    return in_blocks.repartition(*ZONE_BLOCK).withColumn("day_no", F.unix_date("day"))
 
 
 def merge_spans(
@@ -58,7 +61,7 @@ def merge_spans(
     a column of ``alike`` stay apart. ``block`` gives the block of a ``first`` or ``last`` value.
     """
     first, last = F.col("first"), F.col("last")
-    order = Window.partitionBy("zone_id", "block").orderBy("first")
+    order = Window.partitionBy(*ZONE_BLOCK).orderBy("first")
     continues = first <= F.lag(last).over(order) + reach
     for name in alike:
         continues &= F.col(name) == F.lag(name).over(order)
@@ -67,7 +70,7 @@ def merge_spans(
     def merged_per_block(rows: DataFrame) -> DataFrame:
         marked = rows.withColumn("begins", ~F.coalesce(continues, F.lit(False)))
         span_no = F.count_if("begins").over(order.rowsBetween(Window.unboundedPreceding, 0))
-        return marked.withColumn("span_no", span_no).groupBy("zone_id", "block", "span_no", *alike).agg(*aggregates)
+        return marked.withColumn("span_no", span_no).groupBy(*ZONE_BLOCK, "span_no", *alike).agg(*aggregates)
 
     pieces = merged_per_block(spans.withColumn("block", block(first)))
     # Pieces within reach of an edge, at most two per block, meet in the zone's null block. The others are final.

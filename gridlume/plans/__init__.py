@@ -1,6 +1,10 @@
 """Named queries over a data folder.
 
 Each is a function ``(spark, data_dir) -> DataFrame`` that wires input tables to operators and jobs. Queries that
-write take a ``destination``, and otherwise use a new folder under ``spark.checkpoint.dir``. Where SQL can state a
-result, ``<NAME>_SQL`` beside the query does so in DuckDB's dialect, and the tests hold the query to it.
+write take a ``destination``, and otherwise use a new folder under ``spark.checkpoint.dir``; their docstrings name
+what they put there. Where SQL can state a result, ``<NAME>_SQL`` beside the query does so in DuckDB's dialect, for
+the default parameters, and the tests hold the query to it.
+
+Unless a query says otherwise, all rows count, repeats included; names are compared exactly; days and months are those
+of the UTC clock; and a statistic skips null, NaN and infinite values, and is null if none remain.
 """

@@ -9,24 +9,39 @@ from gridlume.sources.formats import save_table
 
 
 def approx_yearly_percentiles(spark: SparkSession, data_dir: str) -> DataFrame:
-    """Approximate carbon percentiles per country and year, in one pass."""
+    """Carbon percentiles per country and year from a single pass, without sorting.
+
+    Each of the 5th, 50th, 95th and 99th is a value that occurs, and its rank is off by at most 0.2% of the group.
+    """
     return sketches.approximate_percentiles(tables.readings(spark, data_dir))
 
 
 def approx_distinct_zone_hours(spark: SparkSession, data_dir: str, destination: str | None = None) -> DataFrame:
-    """How many distinct zone-hours the store and the feed cover together, from saved summaries that can be merged."""
+    """About how many different zone-hours the readings and the feed cover between them.
+
+    A HyperLogLog sketch per table, country and year is written as ``sketches``, and the answer is merged from those.
+    One row per country and year, and one per year with a null country for all of them. The standard error is 0.8%.
+    """
     inputs = {"readings": tables.readings(spark, data_dir), "reading_feed": tables.feed(spark, data_dir)}
     path = f"{destination or work_folder(spark, 'zone-hours')}/sketches"
     return sketches.estimate_zone_hours(save_table(sketches.zone_hour_sketches(inputs), path))
 
 
-def approx_frequent_values(spark: SparkSession, data_dir: str) -> DataFrame:
-    """Fallback constants: the pairs of carbon and carbon-free share that recur suspiciously often."""
-    return sketches.frequent_pairs(tables.readings(spark, data_dir))
+def approx_frequent_values(spark: SparkSession, data_dir: str, support: float = 0.0005) -> DataFrame:
+    """Pairs of carbon and carbon-free share so common that they are probably a source's fallback.
+
+    Every pair in at least the share ``support`` of the complete readings is found, and none in under half of that.
+    ``est_count`` may be slightly low, never high.
+    """
+    return sketches.frequent_pairs(tables.readings(spark, data_dir), support)
+
 
+def sampled_yearly_means(
+    spark: SparkSession, data_dir: str, destination: str | None = None, size: int = 200, seed: int = 0
+) -> DataFrame:
+    """A small random sample per country and year for previews, with the mean carbon that it suggests.
 
-def sampled_yearly_means(spark: SparkSession, data_dir: str, destination: str | None = None, seed: int = 0) -> DataFrame:
-    """Save an even sample per country and year for previews, and estimate mean carbon from it."""
-    readings = tables.readings(spark, data_dir)
-    path = f"{destination or work_folder(spark, 'preview')}/sample"
-    return sketches.estimate_means(save_table(sketches.sample_country_years(readings, seed=seed), path), readings)
+    Up to ``size`` rows per group are written as ``sample``. The same files and ``seed`` give the same rows.
+    """
+    sample = sketches.sample_country_years(tables.keyed_readings(spark, data_dir), size, seed)
+    return sketches.estimate_means(save_table(sample, f"{destination or work_folder(spark, 'preview')}/sample"))

@@ -5,21 +5,34 @@ from collections.abc import Callable
 
 from pyspark.sql import DataFrame
 
-from gridlume.plans import approximate, countries, learning, live, loading, maintenance, quality, reports, zones
+from gridlume.plans import approximate, audits, countries, learning, live, loading, maintenance, quality, reports, zones
 
-_MODULES = (reports, loading, quality, maintenance, countries, zones, approximate, learning, live)
+Query = Callable[..., DataFrame]
 
+MODULES = (reports, loading, quality, audits, maintenance, countries, zones, approximate, learning, live)
 
-def named_queries() -> dict[str, Callable[..., DataFrame]]:
+
+def named_queries() -> dict[str, Query]:
     """Every public function of the query modules."""
     return {
         name: member
-        for module in _MODULES
+        for module in MODULES
         for name, member in vars(module).items()
         if inspect.isfunction(member) and member.__module__ == module.__name__ and not name.startswith("_")
     }
 
 
+def summary_of(query: Query) -> str:
+    """What a query is for, in one line."""
+    return inspect.getdoc(query).splitlines()[0]
+
+
+def options_of(query: Query) -> dict[str, object]:
+    """A query's optional parameters with their defaults."""
+    parameters = inspect.signature(query).parameters.values()
+    return {parameter.name: parameter.default for parameter in parameters if parameter.default is not parameter.empty}
+
+
 def sql_of(name: str) -> str | None:
     """The DuckDB statement of what a query returns, if SQL can state it."""
     return getattr(inspect.getmodule(named_queries()[name]), f"{name.upper()}_SQL", None)

@@ -18,7 +18,11 @@ _HOURLY = f"(SELECT country, hour, avg(carbon) AS carbon FROM {_WITH_CARBON} GRO
 
 
 def rankings_all_countries(spark: SparkSession, data_dir: str) -> DataFrame:
-    """Every country's five highest and five lowest months by either measure."""
+    """Question 2 for all countries in one pass.
+
+    One row per country, ranking and position. Unlike in ``monthly_rankings``, a month takes no part in a ranking for
+    which it has no mean, and readings without a time are left out.
+    """
     monthly = monthly_means_by_country(placed(tables.readings(spark, data_dir)))
     return rank_months(monthly, within=["country"], skip_missing=True)
 
@@ -30,7 +34,11 @@ FROM ({sql.rankings("monthly", within="country,", keep="mean IS NOT NULL")})"""
 
 
 def yearly_extreme_hours(spark: SparkSession, data_dir: str) -> DataFrame:
-    """The zone and time at which each yearly minimum and maximum occurred."""
+    """Where and when each yearly minimum and maximum was measured.
+
+    One row per country, year and extreme. It names the earliest reading with that value and counts the distinct
+    records that have it.
+    """
     return distribution.trace_extremes(tables.readings(spark, data_dir))
 
 
@@ -44,7 +52,11 @@ GROUP BY country, year, side, measure, value"""
 
 
 def yearly_percentiles(spark: SparkSession, data_dir: str) -> DataFrame:
-    """Exact quartiles, 95th percentile and standard deviation of both measures per country and year."""
+    """The exact spread of both measures per country and year.
+
+    One row per country, year and measure, with the quartiles and the 95th percentile, interpolated between
+    neighbouring values, and the sample standard deviation.
+    """
     return distribution.exact_percentiles(tables.readings(spark, data_dir))
 
 
@@ -57,7 +69,11 @@ FROM {_BY_MEASURE} GROUP BY ALL"""
 
 
 def carbon_duration_curve(spark: SparkSession, data_dir: str) -> DataFrame:
-    """How often carbon intensity reached each level in each country and year."""
+    """For how much of a year a country's carbon was at or above each level.
+
+    One row per country, year and occupied band of 25 grams per kWh. Band -1 collects negative values, and band 60
+    everything from 1500 up.
+    """
     return distribution.duration_curve(tables.readings(spark, data_dir))
 
 
@@ -69,7 +85,11 @@ FROM (SELECT country, year, least(greatest(floor(carbon::DOUBLE / 25), -1), 60):
 
 
 def carbon_cfe_fit(spark: SparkSession, data_dir: str) -> DataFrame:
-    """How much carbon intensity falls per point of carbon-free share, in each country and year."""
+    """How many grams per kWh one more point of carbon-free share is worth.
+
+    One least-squares line per country and year, over the readings with both measures. There is no line if the share
+    never varies, and no ``r_squared`` if either measure is constant.
+    """
     return distribution.fit_carbon_to_cfe(tables.readings(spark, data_dir))
 
 
@@ -81,8 +101,29 @@ SELECT country, year, count(*) AS n_readings,
 FROM {_WITH_CARBON} WHERE isfinite(cfe) GROUP BY ALL"""
 
 
+def carbon_free_mix(spark: SparkSession, data_dir: str) -> DataFrame:
+    """Whether a country's carbon-free share rests on renewables or on other sources, such as nuclear power.
+
+    One row per country and year, over the readings with both shares within 0 to 100. The three means are
+    percentages that add up to 100. Readings with more renewable than carbon-free energy are only counted.
+    """
+    return distribution.split_carbon_free_share(tables.readings(spark, data_dir))
+
+
+CARBON_FREE_MIX_SQL = f"""
+SELECT country, year, count(*) FILTER (sound) AS n_readings, count(*) FILTER (NOT sound) AS n_contradictory,
+       avg(renewable_percentage) FILTER (sound) AS avg_renewable,
+       avg(cfe) FILTER (sound) - avg_renewable AS avg_other_carbon_free, 100 - avg(cfe) FILTER (sound) AS avg_fossil
+FROM (SELECT *, renewable_percentage <= cfe AS sound FROM {sql.PLACED_READINGS})
+WHERE cfe BETWEEN 0 AND 100 AND renewable_percentage BETWEEN 0 AND 100 GROUP BY country, year"""
+
+
 def year_over_year(spark: SparkSession, data_dir: str) -> DataFrame:
-    """Each country's monthly mean carbon against the same month a year earlier, and for the year so far."""
+    """Whether each country's months are cleaner than a year before.
+
+    One row per country, year and month, with its mean carbon, that of the same month in the year before, their ratio,
+    and the mean of the year up to and including that month.
+    """
     return progress.against_prior_year(tables.readings(spark, data_dir))
 
 
@@ -98,7 +139,10 @@ WINDOW w AS (PARTITION BY m.country, m.year ORDER BY m.month)"""
 
 
 def country_league_table(spark: SparkSession, data_dir: str) -> DataFrame:
-    """The listed countries from cleanest to dirtiest for each year, and who moved up or down."""
+    """A yearly table of the listed countries by mean carbon, with their climbs and falls.
+
+    Place 1 is the cleanest, and equal means share a place. ``places_gained`` compares with the year directly before.
+    """
     return progress.league_table(tables.readings(spark, data_dir), tables.countries(spark, data_dir))
 
 
@@ -112,7 +156,12 @@ FROM places AS c LEFT JOIN places AS p ON p.country = c.country AND p.year = c.y
 
 
 def seasonal_decomposition(spark: SparkSession, data_dir: str) -> DataFrame:
-    """Each country's monthly carbon split into trend and season, so that rankings of months can be read fairly."""
+    """Monthly carbon with the season taken out, since winter months would otherwise top every ranking.
+
+    One row per country and month. ``trend`` is a centred one-year mean and needs six months on either side.
+    ``seasonal`` is how far that calendar month usually lies from the trend, and ``adjusted`` is the observed mean
+    less that.
+    """
     return progress.trend_and_season(tables.readings(spark, data_dir))
 
 
@@ -127,7 +176,11 @@ FROM trended"""
 
 
 def region_rollup(spark: SparkSession, data_dir: str) -> DataFrame:
-    """Yearly means at zone, country, grid region and world level in one table."""
+    """Yearly means for every zone, country and grid region, and for the world.
+
+    ``level`` says which of these a row is; the finer keys are then null. Only listed countries count, and each
+    reading weighs the same at every level.
+    """
     return geography.roll_up_regions(tables.readings(spark, data_dir), tables.countries(spark, data_dir))
 
 
@@ -139,7 +192,11 @@ FROM {_LISTED} GROUP BY year, ROLLUP (grid_region, country, zone_id)"""
 
 
 def local_hour_profile(spark: SparkSession, data_dir: str) -> DataFrame:
-    """The typical day of each country: both measures by local hour, for weekdays and weekends."""
+    """How both measures move through a country's day, on weekdays and at weekends.
+
+    One row per listed country, kind of day and local hour. Local time is UTC plus the country's fixed offset;
+    countries without one are left out.
+    """
     return geography.typical_local_day(tables.readings(spark, data_dir), tables.countries(spark, data_dir))
 
 
@@ -153,7 +210,11 @@ GROUP BY ALL"""
 def country_pair_gap(
     spark: SparkSession, data_dir: str, first: str = COMPARED_COUNTRIES[0], second: str = COMPARED_COUNTRIES[1]
 ) -> DataFrame:
-    """The monthly gap in carbon intensity between two countries, taken hour for hour."""
+    """How much more carbon one country emits than another, judged only on hours that both report.
+
+    A country's value for an hour is the mean of its readings in it. One row per year and month, in which every shared
+    hour weighs the same.
+    """
     return comparisons.gap_between(tables.readings(spark, data_dir), first, second)
 
 
@@ -165,13 +226,18 @@ SELECT year(hour)::INT AS year, month(hour)::INT AS month, count(*) AS n_hours,
 FROM hourly AS a JOIN hourly AS b USING (hour) WHERE a.country = 'Italy' AND b.country = 'Sweden' GROUP BY ALL"""
 
 
-def country_correlations(spark: SparkSession, data_dir: str) -> DataFrame:
-    """Which countries' grids get cleaner and dirtier together, hour by hour."""
-    return comparisons.correlations(tables.readings(spark, data_dir), tables.countries(spark, data_dir))
+def country_correlations(spark: SparkSession, data_dir: str, min_hours: int = 24) -> DataFrame:
+    """Which countries' carbon rises and falls in step.
+
+    One row per pair of listed countries with at least ``min_hours`` hours in common, with the Pearson correlation of
+    their hourly means over those hours; null if either stays constant.
+    """
+    return comparisons.correlations(tables.readings(spark, data_dir), tables.countries(spark, data_dir), min_hours)
 
 
 COUNTRY_CORRELATIONS_SQL = f"""
 WITH hourly AS (SELECT * FROM {_HOURLY} SEMI JOIN countries USING (country))
 SELECT a.country AS country_a, b.country AS country_b, count(*) AS n_hours,
-       if(min(a.carbon) < max(a.carbon) AND min(b.carbon) < max(b.carbon), corr(a.carbon, b.carbon), NULL) AS correlation
+       if(min(a.carbon) < max(a.carbon) AND min(b.carbon) < max(b.carbon),
+          corr(a.carbon, b.carbon), NULL) AS correlation
 FROM hourly AS a JOIN hourly AS b ON a.hour = b.hour AND a.country < b.country GROUP BY ALL HAVING count(*) >= 24"""

@@ -1,18 +1,21 @@
 """What models make of the readings: peers, shifts, trends, clusters, anomalies and forecasts."""
 
 from pyspark.sql import DataFrame, SparkSession
-from pyspark.sql import functions as F
 
 from gridlume.defaults import REPORTED_YEARS
 from gridlume.models import clustering, daily_levels, estimated, forecast, imputation, neighbours, outlook, shapes
-from gridlume.runtime import materialized, work_folder
+from gridlume.runtime import work_folder
 from gridlume.sources import tables
 from gridlume.sources.formats import write_files
 
 
-def similar_zones(spark: SparkSession, data_dir: str) -> DataFrame:
-    """Each zone's five most similar zones by daily carbon-free profile, as peers or stand-ins for missing data."""
-    return neighbours.nearest_zones(neighbours.daily_profiles(tables.readings(spark, data_dir)))
+def similar_zones(spark: SparkSession, data_dir: str, k: int = 5) -> DataFrame:
+    """The zones that behave most like each zone, to compare it with or to stand in for it.
+
+    A zone is described by its mean carbon-free share in each of the 24 UTC hours, and needs all of them. One row per
+    zone and each of its ``k`` nearest, with the Euclidean distance. The search is exact.
+    """
+    return neighbours.nearest_zones(neighbours.daily_profiles(tables.readings(spark, data_dir)), k)
 
 
 SIMILAR_ZONES_SQL = """
@@ -28,54 +31,90 @@ QUALIFY position <= 5"""
 
 
 def level_shifts(spark: SparkSession, data_dir: str) -> DataFrame:
-    """Each zone's daily carbon series cut at lasting changes of level, such as a plant closing or a changed method."""
+    """The periods between lasting jumps in a zone's carbon, as after a plant closure or a new method.
+
+    Daily means of plausible values are split, again and again, wherever that leaves five days on each side and
+    removes more than a quarter of the squared error. One row per final period.
+    """
     return daily_levels.level_segments(daily_levels.daily_carbon(tables.readings(spark, data_dir)))
 
 
 def robust_trend(spark: SparkSession, data_dir: str) -> DataFrame:
-    """Each zone's yearly rate of decarbonisation, estimated so that freak days do not pull it."""
+    """By how many grams per kWh each zone's carbon changes a year, unswayed by freak days.
+
+    One line of least Huber loss per zone with at least ten daily means. ``intercept`` is its value at the start of
+    the reported years.
+    """
     return daily_levels.robust_trends(daily_levels.daily_carbon(tables.readings(spark, data_dir)))
 
 
 def cluster_zone_years(spark: SparkSession, data_dir: str, destination: str | None = None) -> DataFrame:
-    """Zones sorted, year by year, into four tiers from clean to carbon-heavy. Centres and scaling are saved."""
+    """Four tiers of zones, from clean (0) to carbon-heavy (3), assigned anew for each year.
+
+    K-means groups the standardised yearly means of the zone-years with at least 24 plausible readings. The tiers'
+    centres and the scaling are written as ``centres``.
+    """
     labelled, centres = clustering.cluster_zone_years(tables.readings(spark, data_dir))
     write_files(centres, f"{destination or work_folder(spark, 'zone-tiers')}/centres", "parquet")
     return labelled
 
 
 def cluster_day_shapes(spark: SparkSession, data_dir: str, destination: str | None = None) -> DataFrame:
-    """Every complete zone-day labelled with one of six typical shapes, such as a solar peak. The shapes are saved."""
+    """Six kinds of day, such as those with a solar peak, and the kind of each zone's every complete day.
+
+    A day's shape is its 24 carbon-free shares less their mean. K-means groups the shapes, and the mean shape of each
+    kind is written as ``centres``.
+    """
     labelled, centres = clustering.cluster_day_shapes(tables.readings(spark, data_dir))
     write_files(centres, f"{destination or work_folder(spark, 'day-shapes')}/centres", "parquet")
     return labelled
 
 
 def unusual_days(spark: SparkSession, data_dir: str) -> DataFrame:
-    """Every complete zone-day scored by how badly the commonest daily patterns explain it."""
+    """The days whose carbon-free shape fits none of the usual patterns: faults, or rare events on the grid.
+
+    One row per zone and complete day. ``score`` is the length of what three principal components leave unexplained,
+    and a day is ``unusual`` above three times the mean score.
+    """
     return shapes.unusual_days(tables.readings(spark, data_dir))
 
 
 def forecast_day_ahead(
     spark: SparkSession, data_dir: str, destination: str | None = None, test_year: int = REPORTED_YEARS[-1]
 ) -> DataFrame:
-    """Day-ahead forecasts of carbon for one year, by a model that is trained on the years before and saved."""
-    examples = materialized(forecast.day_ahead_examples(tables.readings(spark, data_dir)))
-    model = forecast.train_forecast(examples.where(F.year("hour") < test_year))
+    """Hourly carbon forecast a day ahead, tried on a year that the model has not seen.
+
+    The model is trained on the years before ``test_year`` and written as ``model``. One row per plausible current
+    reading of that year that has one a day earlier, the ``baseline`` that the forecast has to beat.
+    """
+    readings = tables.readings(spark, data_dir)
+    model = forecast.train_forecast(forecast.examples_before(readings, test_year))
     model.save(spark, f"{destination or work_folder(spark, 'day-ahead')}/model")
-    return forecast.forecast(examples.where(F.year("hour") == test_year), model)
+    return forecast.forecast(forecast.examples_of(readings, test_year), model)
 
 
 def impute_carbon(spark: SparkSession, data_dir: str) -> DataFrame:
-    """Carbon learnt from the carbon-free share and the zone: for readings that lack it, and for held-out hours."""
+    """Carbon for the readings that lack it, inferred from their carbon-free share.
+
+    Rows with the role ``filled`` had no plausible carbon. Those with the role ``test`` are every sixth hour, kept
+    from the model so that ``predicted`` can be judged against ``actual``.
+    """
     return imputation.impute_carbon(tables.readings(spark, data_dir))
 
 
 def classify_estimated(spark: SparkSession, data_dir: str, test_year: int = REPORTED_YEARS[-1]) -> DataFrame:
-    """How likely each reading is modelled rather than metered, for unflagged readings and from ``test_year`` on."""
+    """How likely each reading comes from a model rather than a meter.
+
+    Learnt from the flagged readings before ``test_year``. One row per other complete current reading, with a
+    ``score`` from 0 to 1 beside its own flag, which the score never uses.
+    """
     return estimated.score_estimated(tables.readings(spark, data_dir), test_year)
 
 
 def long_range_outlook(spark: SparkSession, data_dir: str) -> DataFrame:
-    """Each country's monthly series three years ahead, with 95% bands and the month it is set to be 80% carbon-free."""
+    """Where each country's monthly means are heading in the next three years.
+
+    One row per country, measure and coming month, with the ``expected`` value of a linear trend plus season and its
+    95% prediction band. ``target_month`` is when the carbon-free trend reaches 80%, if it does within a century.
+    """
     return outlook.project(outlook.fit_monthly_series(tables.readings(spark, data_dir)))

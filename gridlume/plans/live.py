@@ -1,6 +1,8 @@
-"""The streaming jobs, each run until it has caught up with its table.
+"""The streaming jobs, each following the files of its table.
 
-Given the same ``destination`` again, a query resumes from its checkpoint and takes in only the files added since.
+A query catches up with the table and returns what it has published; with ``every``, such as "1 minute", it keeps
+running instead. Given the same ``destination`` again, it resumes and takes in only the files added since. No result
+depends on the order of arrival or on where the batches are cut.
 """
 
 from pyspark.sql import DataFrame, SparkSession
@@ -18,39 +20,62 @@ _REPORTS = f"""(SELECT * FROM {sql.MESSAGES}
     WHERE NOT withdrawn AND zone_id IS NOT NULL AND ts IS NOT NULL AND isfinite(carbon))"""
 
 
-def stream_yearly_stats(spark: SparkSession, data_dir: str, destination: str | None = None) -> DataFrame:
-    """The yearly statistics and their document collection, kept current while readings arrive."""
+def stream_yearly_stats(
+    spark: SparkSession, data_dir: str, destination: str | None = None, every: str | None = None
+) -> DataFrame:
+    """Question 1, updated as readings arrive.
+
+    Each batch upserts the country-years that it changes into the collection ``query_1``. Returns that collection: the
+    rows of ``yearly_stats``, each with its number of readings.
+    """
     folder = destination or work_folder(spark, "live-yearly-stats")
-    return LiveYearlyStats(tables.arriving_readings(spark, data_dir), folder).catch_up()
+    return LiveYearlyStats(tables.arriving_readings(spark, data_dir), folder).run(every)
 
 
 STREAM_YEARLY_STATS_SQL = f"""
 SELECT country, year, count(*) AS n_rows, {sql.EXTREMES_AND_MEANS} FROM {sql.READINGS} GROUP BY ALL"""
 
 
-def stream_monthly_rankings(spark: SparkSession, data_dir: str, destination: str | None = None) -> DataFrame:
-    """The four rankings of months, kept current while readings arrive."""
+def stream_monthly_rankings(
+    spark: SparkSession, data_dir: str, destination: str | None = None, every: str | None = None
+) -> DataFrame:
+    """Question 2, updated as readings arrive.
+
+    Each batch replaces the four ranking files. Returns them as read back, like ``monthly_rankings``.
+    """
     folder = destination or work_folder(spark, "live-rankings")
-    return LiveRankings(tables.arriving_readings(spark, data_dir), folder).catch_up()
+    return LiveRankings(tables.arriving_readings(spark, data_dir), folder).run(every)
 
 
 STREAM_MONTHLY_RANKINGS_SQL = MONTHLY_RANKINGS_SQL
 
 
-def stream_feed_upsert(spark: SparkSession, data_dir: str, destination: str | None = None) -> DataFrame:
-    """A table of current zone-hour values, maintained from a feed with repeats, corrections and withdrawals."""
+def stream_feed_upsert(
+    spark: SparkSession, data_dir: str, destination: str | None = None, every: str | None = None
+) -> DataFrame:
+    """The value that currently stands for each zone and hour, following the feed.
+
+    The greatest ``message_id`` wins whenever it arrives, and if it is a withdrawal the hour is deleted from the table
+    ``current``. Messages that name no zone or time go to ``quarantine``.
+    """
     folder = destination or work_folder(spark, "feed-upsert")
-    return FeedUpsert(tables.arriving_feed(spark, data_dir), folder).catch_up()
+    return FeedUpsert(tables.arriving_feed(spark, data_dir), folder).run(every)
 
 
 STREAM_FEED_UPSERT_SQL = f"""
 SELECT zone_id, hour, message_id, country, carbon, cfe, data_estimated FROM {sql.LATEST_MESSAGES} WHERE NOT withdrawn"""
 
 
-def stream_corrected_means(spark: SparkSession, data_dir: str, destination: str | None = None) -> DataFrame:
-    """Live monthly means in which a correction replaces the earlier value and a withdrawal takes it out."""
+def stream_corrected_means(
+    spark: SparkSession, data_dir: str, destination: str | None = None, every: str | None = None
+) -> DataFrame:
+    """Monthly means per country that follow the feed's corrections and withdrawals.
+
+    Only the value that stands for a zone-hour counts. Each batch publishes the months that it touches to ``monthly``,
+    and removes a country's month once it has no value left.
+    """
     folder = destination or work_folder(spark, "corrected-means")
-    return CorrectedMeans(tables.arriving_feed(spark, data_dir), folder).catch_up()
+    return CorrectedMeans(tables.arriving_feed(spark, data_dir), folder).run(every)
 
 
 STREAM_CORRECTED_MEANS_SQL = f"""
@@ -58,23 +83,36 @@ SELECT country, year, month, count(*) AS n_readings, {sql.MEANS} FROM {sql.LATES
 WHERE NOT withdrawn GROUP BY ALL"""
 
 
-def stream_daily_means_late(spark: SparkSession, data_dir: str, destination: str | None = None) -> DataFrame:
-    """Each country's daily means, closed a day after the day ends, with later messages diverted for restatement."""
+def stream_daily_means_late(
+    spark: SparkSession, data_dir: str, destination: str | None = None, every: str | None = None
+) -> DataFrame:
+    """Daily means per country that stay fixed once the day has been closed.
+
+    A day closes 48 hours after it began. Messages published later are counted in ``n_late`` and written to ``late``
+    for a restatement, but do not move the means. Withdrawals are ignored.
+    """
     folder = destination or work_folder(spark, "daily-means")
-    return DailyMeans(tables.arriving_feed(spark, data_dir), folder).catch_up()
+    return DailyMeans(tables.arriving_feed(spark, data_dir), folder).run(every)
 
 
 STREAM_DAILY_MEANS_LATE_SQL = f"""
 SELECT country, day, count(*) FILTER (NOT late) AS n_on_time, count(*) FILTER (late) AS n_late,
        avg({sql.CARBON}) FILTER (NOT late) AS avg_carbon_intensity, avg({sql.CFE}) FILTER (NOT late) AS avg_cfe
-FROM (SELECT *, published_at > day + INTERVAL 48 HOUR AS late FROM {sql.MESSAGES} WHERE NOT withdrawn AND ts IS NOT NULL)
+FROM (SELECT *, published_at > day + INTERVAL 48 HOUR AS late
+      FROM {sql.MESSAGES} WHERE NOT withdrawn AND ts IS NOT NULL)
 GROUP BY ALL"""
 
 
-def stream_sliding_means(spark: SparkSession, data_dir: str, destination: str | None = None) -> DataFrame:
-    """Live 24-hour mean and peak carbon per zone, advancing every six hours."""
+def stream_sliding_means(
+    spark: SparkSession, data_dir: str, destination: str | None = None, every: str | None = None
+) -> DataFrame:
+    """Mean and peak carbon per zone over the last 24 hours, every six hours.
+
+    One row per zone and window. Every message with finite carbon counts once in each of its four windows, whether or
+    not a later one corrects it.
+    """
     folder = destination or work_folder(spark, "sliding-means")
-    return SlidingMeans(tables.arriving_feed(spark, data_dir), folder).catch_up()
+    return SlidingMeans(tables.arriving_feed(spark, data_dir), folder).run(every)
 
 
 STREAM_SLIDING_MEANS_SQL = f"""
@@ -83,10 +121,16 @@ SELECT zone_id, day + to_hours(6 * (hour(ts) // 6 - back)) AS window_start, coun
 FROM (SELECT *, unnest([0, 1, 2, 3]) AS back FROM {_REPORTS}) GROUP BY ALL"""
 
 
-def stream_high_carbon_episodes(spark: SparkSession, data_dir: str, destination: str | None = None) -> DataFrame:
-    """Each zone's live reports of high carbon intensity, grouped into episodes."""
+def stream_high_carbon_episodes(
+    spark: SparkSession, data_dir: str, destination: str | None = None, every: str | None = None
+) -> DataFrame:
+    """The spells in which a zone kept reporting at least 400 grams per kWh.
+
+    One row per episode, which lasts while each such message is at most an hour after the one before. A message that
+    arrives late can join two episodes.
+    """
     folder = destination or work_folder(spark, "episodes")
-    return HighCarbonEpisodes(tables.arriving_feed(spark, data_dir), folder).catch_up()
+    return HighCarbonEpisodes(tables.arriving_feed(spark, data_dir), folder).run(every)
 
 
 STREAM_HIGH_CARBON_EPISODES_SQL = f"""
@@ -97,10 +141,16 @@ FROM (SELECT *, count(*) FILTER (apart) OVER (PARTITION BY zone_id ORDER BY ts)
 GROUP BY zone_id, episode"""
 
 
-def stream_zone_status(spark: SparkSession, data_dir: str, destination: str | None = None) -> DataFrame:
-    """A live board of each zone's newest reading, marking the zones that have fallen silent."""
+def stream_zone_status(
+    spark: SparkSession, data_dir: str, destination: str | None = None, every: str | None = None
+) -> DataFrame:
+    """A board with the latest word from each zone, to notice the ones that stop reporting.
+
+    A zone is ``silent`` if its latest hour is more than six hours behind the latest of any zone. The ``board`` is
+    replaced after each batch.
+    """
     folder = destination or work_folder(spark, "zone-status")
-    return ZoneStatus(tables.arriving_feed(spark, data_dir), folder).catch_up()
+    return ZoneStatus(tables.arriving_feed(spark, data_dir), folder).run(every)
 
 
 STREAM_ZONE_STATUS_SQL = f"""
@@ -109,10 +159,16 @@ FROM {sql.MESSAGES} WHERE NOT withdrawn AND zone_id IS NOT NULL AND ts IS NOT NU
 QUALIFY row_number() OVER (PARTITION BY zone_id ORDER BY ts DESC, message_id DESC) = 1"""
 
 
-def stream_estimate_errors(spark: SparkSession, data_dir: str, destination: str | None = None) -> DataFrame:
-    """Each live estimate with the metered value that follows it, to watch how far estimates are off."""
+def stream_estimate_errors(
+    spark: SparkSession, data_dir: str, destination: str | None = None, every: str | None = None
+) -> DataFrame:
+    """How far each estimate was from the metered value that came after it.
+
+    One row per estimate. Its match is the lowest-numbered metered message for the same zone and time that was
+    published within the next 48 hours; without one, ``metered_id`` and ``carbon_error`` are null.
+    """
     folder = destination or work_folder(spark, "estimate-errors")
-    return EstimateErrors(tables.arriving_feed(spark, data_dir), folder).catch_up()
+    return EstimateErrors(tables.arriving_feed(spark, data_dir), folder).run(every)
 
 
 STREAM_ESTIMATE_ERRORS_SQL = f"""
@@ -124,10 +180,16 @@ FROM (FROM {_REPORTS} WHERE data_estimated) AS e LEFT JOIN (FROM {_REPORTS} WHER
 GROUP BY ALL"""
 
 
-def stream_baseline_alerts(spark: SparkSession, data_dir: str, destination: str | None = None) -> DataFrame:
-    """Alerts for live carbon values far from the zone's stored history for that hour of day."""
+def stream_baseline_alerts(
+    spark: SparkSession, data_dir: str, destination: str | None = None, every: str | None = None
+) -> DataFrame:
+    """Alerts for live carbon values that are unlike the zone's history at that hour of day.
+
+    One row per message more than three standard deviations from the mean of the stored plausible readings, of which
+    there must be ten. An alert stays in ``alerts`` even if the value is later corrected.
+    """
     folder = destination or work_folder(spark, "baseline-alerts")
-    return BaselineAlerts(tables.arriving_feed(spark, data_dir), folder, tables.readings(spark, data_dir)).catch_up()
+    return BaselineAlerts(tables.arriving_feed(spark, data_dir), folder, tables.readings(spark, data_dir)).run(every)
 
 
 STREAM_BASELINE_ALERTS_SQL = f"""

@@ -1,6 +1,7 @@
 """Getting readings in: downloads, CSV files and stored layouts, up to the prepared table."""
 
 from functools import partial
+from urllib.parse import unquote
 
 from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
@@ -12,46 +13,39 @@ from gridlume.operators.profiling import cell_volume
 from gridlume.operators.statistics import yearly_stats
 from gridlume.plans import shared_sql as sql
 from gridlume.runtime import run_together, work_folder
-from gridlume.schema import HEADERS, REQUIRED, with_short_names
+from gridlume.schema import REQUIRED, with_short_names
 from gridlume.sources import datasets, tables
-from gridlume.sources.formats import FORMATS
+from gridlume.sources.formats import FORMATS, format_of
 
 
 def ingest_source_files(spark: SparkSession, data_dir: str, destination: str | None = None) -> DataFrame:
-    """Turn the downloads into country datasets in three formats, and report what was stored and rejected."""
+    """From downloads to country datasets in CSV, Avro and Parquet, with a report per dataset.
+
+    Of each file name, the newest download with a body is taken. It is accepted if the name ends in ``.csv`` and each
+    required header occurs once. Its lines are stored under ``data``, malformed cells as nulls, unless they leave a
+    quote open or have the wrong number of fields. Such lines and the rejected files go to ``quarantine``.
+    """
     folder = destination or work_folder(spark, "ingest")
     return ingest(tables.source_files(spark, data_dir), f"{folder}/data", f"{folder}/quarantine")
 
 
-def _cell_sql(name: str) -> str:
-    return f"fields[list_position(names, '{HEADERS[name].lower()}')]"
-
-
 INGEST_SOURCE_FILES_SQL = f"""
-WITH taken AS (
-    SELECT * FROM source_files WHERE body IS NOT NULL
-    QUALIFY file_id = max(file_id) OVER (PARTITION BY dataset, file_name)),
-lines AS (SELECT *, list_transform(header, lambda h: lower(h)) AS names FROM {sql.download_lines("taken")}),
-accepted AS (
-    SELECT file_id FROM taken JOIN lines USING (file_id) WHERE line_no = 1 AND suffix(file_name, '.csv')
-    AND list_transform({[HEADERS[name].lower() for name in REQUIRED]},
-                       lambda wanted: len(list_filter(names, lambda h: h = wanted))) = [1, 1, 1, 1]),
-data_lines AS (
-    SELECT file_id, broken, {_cell_sql("ts")} AS ts, {_cell_sql("carbon")} AS carbon, {_cell_sql("cfe")} AS cfe
-    FROM lines SEMI JOIN accepted USING (file_id) WHERE line_no > 1)
+WITH {sql.INGESTED_LINES}
 SELECT dataset,
        count(DISTINCT file_id) FILTER (file_id IN (FROM accepted)) AS files_accepted,
        count(DISTINCT file_id) FILTER (file_id NOT IN (FROM accepted)) AS files_rejected,
        count(*) FILTER (broken) AS broken_lines, count(*) FILTER (NOT broken) AS rows_stored,
-       min({sql.time_cell("ts")}) FILTER (NOT broken) AS first_ts,
-       max({sql.time_cell("ts")}) FILTER (NOT broken) AS last_ts,
-       avg({sql.number_cell("carbon")}) FILTER (NOT broken) AS avg_carbon_intensity,
-       avg({sql.number_cell("cfe")}) FILTER (NOT broken) AS avg_cfe
+       min(ts) FILTER (NOT broken) AS first_ts, max(ts) FILTER (NOT broken) AS last_ts,
+       avg(carbon) FILTER (NOT broken) AS avg_carbon_intensity, avg(cfe) FILTER (NOT broken) AS avg_cfe
 FROM taken LEFT JOIN data_lines USING (file_id) GROUP BY dataset"""
 
 
 def prepare_csv_readings(spark: SparkSession, data_dir: str, destination: str | None = None) -> DataFrame:
-    """Store the raw lines as CSV under their original headers and read them into the typed, prepared table."""
+    """The prepared table from CSV files with the source's own headers.
+
+    The raw lines are written as such files and read back by column name. Every line gives one row, under its
+    ``line_id``: a time or measure that cannot be read becomes null instead of failing the job.
+    """
     folder = destination or work_folder(spark, "csv-readings")
     file_name = datasets.dataset_file("readings", "csv")
     datasets.write_dataset(tables.raw_readings(spark, data_dir).drop("dataset"), folder, file_name)
@@ -64,7 +58,10 @@ SELECT line_id, ts, country, carbon AS carbon_intensity, cfe, year, month FROM {
 
 
 def prepare_stored_readings(spark: SparkSession, data_dir: str) -> DataFrame:
-    """The readings stored under sanitised names, as the six-column prepared table."""
+    """The prepared table from readings that are already typed and have sanitised column names.
+
+    Time, country and both measures pass unchanged, row for row, and gain the UTC year and month.
+    """
     return with_published_names(prepare(tables.scan(spark, data_dir, "readings")))
 
 
@@ -72,15 +69,19 @@ PREPARE_STORED_READINGS_SQL = f"SELECT ts, country, carbon AS carbon_intensity,
 
 
 def load_by_extension(spark: SparkSession, data_dir: str, destination: str | None = None) -> DataFrame:
-    """Store the datasets in mixed formats, load each by its file name alone, and count the text that came back."""
+    """A check that datasets in mixed formats can be loaded by file name alone, without losing text.
+
+    Italy's raw cells are stored as CSV, Sweden's as Avro and all others as Parquet. Returns for each dataset the
+    rows, the rows with all four cells filled and the characters that came back.
+    """
     base = destination or work_folder(spark, "mixed-formats")
     lines = tables.raw_readings(spark, data_dir).select("dataset", *REQUIRED)
     dataset = F.col("dataset")
     stored_as = {"csv": dataset == "italy", "avro": dataset == "sweden", "parquet": ~dataset.isin("italy", "sweden")}
     run_together(spark, [partial(datasets.write_datasets, lines.where(stored_as[f]), base, f) for f in FORMATS])
-    file_names = datasets.list_datasets(spark, base)
-    loaded = datasets.load_datasets(spark, base, file_names, lambda rows: with_short_names(rows).select(*REQUIRED))
-    return cell_volume(loaded, ["dataset", "file_name", "format"], REQUIRED)
+    labels = {"dataset": datasets.dataset_of, "file_name": unquote, "format": format_of}
+    loaded = datasets.load_datasets(spark, base, datasets.list_datasets(spark, base), with_short_names, **labels)
+    return cell_volume(loaded, list(labels), REQUIRED)
 
 
 LOAD_BY_EXTENSION_SQL = """
@@ -94,7 +95,11 @@ GROUP BY ALL"""
 
 
 def infer_csv_types(spark: SparkSession, data_dir: str) -> DataFrame:
-    """The type of each column of each downloaded file, which shows where one bad cell turns a measure into text."""
+    """The type that each column of each download really has, to find the cells that spoil one.
+
+    One row per ``.csv`` download and header position. The type is the first of integer, decimal, timestamp, boolean
+    and string that fits every filled cell of the unbroken lines, or ``empty`` if there is no such cell.
+    """
     return downloads.infer_column_types(tables.source_files(spark, data_dir))
 
 
@@ -117,7 +122,11 @@ GROUP BY file_id, position, column_name"""
 
 
 def sanitize_headers(spark: SparkSession, data_dir: str) -> DataFrame:
-    """Every header in the downloads with its storable name, which exposes header drift and name collisions."""
+    """A catalogue of the headers seen in downloads, to notice when the source changes its columns.
+
+    One row per distinct header field, with the name under which Avro and Parquet would store it, when it was first
+    and last fetched, and in how many files that name clashes with another column's, case aside.
+    """
     return downloads.header_catalogue(tables.source_files(spark, data_dir))
 
 
@@ -131,7 +140,11 @@ JOIN source_files USING (file_id) GROUP BY ALL"""
 
 
 def union_layouts(spark: SparkSession, data_dir: str) -> DataFrame:
-    """Yearly statistics over the CSV lines and the typed readings together, with the rows that each contributed."""
+    """Question 1 over the raw lines and the typed readings together.
+
+    Each side is prepared on its own and then appended by column name. One row per country and year, with the rows
+    that each side contributed; nothing is deduplicated between them.
+    """
     from_csv = prepare_text(tables.scan(spark, data_dir, "raw_readings")).withColumn("is_csv", F.lit(True))
     stored = prepare(tables.scan(spark, data_dir, "readings")).withColumn("is_csv", F.lit(False))
     counts = F.count_if("is_csv").alias("n_csv"), F.count_if(~F.col("is_csv")).alias("n_stored")

@@ -19,7 +19,11 @@ from gridlume.sources.yearly_store import YearlyStore
 
 
 def dedupe_readings(spark: SparkSession, data_dir: str, destination: str | None = None) -> DataFrame:
-    """One current reading per zone and hour, saved as a table, with the rows and versions that it stands for."""
+    """The table of current readings: the newest row of each zone and hour.
+
+    The newest row wins even where it is empty and an older one is not. ``n_rows`` and ``n_versions`` tell how many
+    rows and distinct records it stands for. Written as ``current`` and returned as read back.
+    """
     current = current_readings_with_counts(tables.readings(spark, data_dir)).select(
         "zone_id", hour_column(), "record_id", "country", "carbon", "cfe", "n_rows", "n_versions"
     )
@@ -35,7 +39,11 @@ JOIN (SELECT zone_id, hour, count(*) AS n_rows, count(DISTINCT record_id) AS n_v
 def partitioned_store(
     spark: SparkSession, data_dir: str, destination: str | None = None, reloaded_year: int = 2024
 ) -> DataFrame:
-    """Store the readings by country and year, reload one year without its repeats, and describe the store."""
+    """A store divided by year and country, in which one year is then reloaded without its repeats.
+
+    The files of other years stay as they are. Returns the rows, time span and means that the store holds for each
+    country and year afterwards.
+    """
     readings = tables.readings(spark, data_dir)
     store = YearlyStore(spark, f"{destination or work_folder(spark, 'yearly-store')}/readings")
     store.replace(readings)
@@ -53,7 +61,12 @@ GROUP BY ALL"""
 def resumable_ingest(
     spark: SparkSession, data_dir: str, destination: str | None = None, first_run_until: datetime = datetime(2023, 1, 1)
 ) -> DataFrame:
-    """The ledger after a run over the early downloads, one that catches up, and one that finds nothing left to do."""
+    """The download ledger after three runs: an early one, one that catches up and one with nothing to do.
+
+    One row per download, with the run that recorded it. Among the downloads of a file name, in order of fetching, its
+    status is ``failed``, ``new``, ``unchanged`` or ``changed``. The last new or changed one is current, and its body
+    is kept in the ``landing`` table.
+    """
     files = tables.source_files(spark, data_dir)
     intake = DownloadIntake(spark, destination or work_folder(spark, "intake"))
     for visible in (files.where(F.col("fetched_at") < instant(first_run_until)), files, files):
@@ -75,7 +88,11 @@ FROM judged"""
 
 
 def merge_feed(spark: SparkSession, data_dir: str, destination: str | None = None) -> DataFrame:
-    """The stored readings after the feed's new values, corrections and withdrawals have been merged into them."""
+    """The stored current readings with the feed applied to them.
+
+    The latest message of a zone-hour replaces, adds or withdraws its reading. One row per hour that remains, with the
+    ``outcome`` kept, updated or inserted. Messages that name no zone or time go to ``quarantine``.
+    """
     store = ReadingStore(spark, destination or work_folder(spark, "reading-store"))
     store.load(tables.readings(spark, data_dir))
     store.merge(tables.feed(spark, data_dir))
@@ -92,7 +109,11 @@ FROM latest AS m LEFT JOIN stored USING (zone_id, hour) WHERE NOT withdrawn"""
 
 
 def incremental_yearly_refresh(spark: SparkSession, data_dir: str, destination: str | None = None) -> DataFrame:
-    """Publish yearly statistics of the current readings, then rewrite only those that the feed affects."""
+    """Yearly statistics of current readings, brought up to date by rewriting only what the feed affects.
+
+    The statistics are first published as they stand. Each country-year that loses or gains a reading through the feed
+    is then computed anew and marked ``touched``, or deleted if nothing is left of it.
+    """
     folder = destination or work_folder(spark, "yearly-refresh")
     current = save_table(hourly_rows(tables.readings(spark, data_dir)), f"{folder}/current", partition_by=["year"])
     statistics = PublishedYearlyStats(spark, f"{folder}/yearly")
@@ -111,7 +132,11 @@ FROM (SELECT country, year(hour)::INT AS year, count(*) AS n_readings, {sql.EXTR
 
 
 def revision_history(spark: SparkSession, data_dir: str, destination: str | None = None) -> DataFrame:
-    """Each zone-hour's published versions with the period in which they held, saved as a table."""
+    """Every value that the feed gave each zone-hour, and from when to when it held.
+
+    One row per change of state, numbered in order of publication. A withdrawal is a state of its own, and a message
+    that changes nothing makes no row. Written as ``history`` and returned as read back.
+    """
     history = revisions.version_history(tables.feed(spark, data_dir))
     return save_table(history, f"{destination or work_folder(spark, 'revisions')}/history")
 
@@ -131,7 +156,11 @@ FROM changes WINDOW w AS (PARTITION BY zone_id, hour ORDER BY published_at, mess
 
 
 def monthly_means_as_of(spark: SparkSession, data_dir: str, as_of: datetime = datetime(2025, 1, 1)) -> DataFrame:
-    """Monthly carbon means as they were known at a reporting date, next to their final, restated values."""
+    """Monthly carbon as it was reported at a past date, beside what it has since been restated to.
+
+    One row per country, year and month. The ``then`` columns use only the messages published up to ``as_of``, the
+    ``final`` ones all messages. In both, a zone-hour's latest message counts unless it is a withdrawal.
+    """
     return revisions.monthly_means_then_and_now(tables.feed(spark, data_dir), as_of)
 
 
@@ -144,13 +173,18 @@ WHERE NOT withdrawn GROUP BY ALL"""
 
 
 def partials_rollup(spark: SparkSession, data_dir: str, destination: str | None = None) -> DataFrame:
-    """Daily, monthly, yearly and all-time statistics per country, all derived from saved daily summaries."""
+    """Statistics per country by day, month, year and all time, from one scan of the readings.
+
+    Counts, sums and extremes per day are written as ``daily``, and every ``grain`` is merged from that table.
+    Readings weigh equally at every grain.
+    """
     daily = summaries.daily_summaries(tables.readings(spark, data_dir))
     return summaries.roll_up_days(save_table(daily, f"{destination or work_folder(spark, 'summaries')}/daily"))
 
 
 PARTIALS_ROLLUP_SQL = f"""
-SELECT country, grain, period_start, count({sql.CARBON}) AS n_carbon, count({sql.CFE}) AS n_cfe, {sql.EXTREMES_AND_MEANS}
+SELECT country, grain, period_start, count({sql.CARBON}) AS n_carbon, count({sql.CFE}) AS n_cfe,
+       {sql.EXTREMES_AND_MEANS}
 FROM (SELECT *, unnest(['day', 'month', 'year', 'all']) AS grain,
              unnest([day, make_date(year, month, 1), make_date(year, 1, 1), NULL]) AS period_start
       FROM {sql.READINGS} WHERE ts IS NOT NULL)

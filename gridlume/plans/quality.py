@@ -20,7 +20,12 @@ def _judged(lines: DataFrame, flaws: Column, destination: str | None) -> DataFra
 
 
 def validate_raw_readings(spark: SparkSession, data_dir: str, destination: str | None = None) -> DataFrame:
-    """Split the raw lines into valid readings and a quarantine, and list every reason for each rejection."""
+    """The raw lines that are not usable readings, each with everything that is wrong with it.
+
+    The reasons are ``bad_ts``, ``no_country``, ``no_zone``, ``bad_carbon`` and ``bad_cfe``, or just ``header`` for a
+    stray header line. All lines are written under ``lines``: the valid ones typed, the others with their original
+    cells.
+    """
     judged = _judged(tables.raw_readings(spark, data_dir), validation.flaws_for_loading(), destination)
     return quarantine.quarantined_rows(judged).select("line_id", "dataset", "reasons")
 
@@ -36,7 +41,12 @@ WHERE reasons <> ''"""
 
 
 def cleaned_yearly_stats(spark: SparkSession, data_dir: str, destination: str | None = None) -> DataFrame:
-    """Yearly statistics fit to report: from valid, deduplicated lines, under proper country names."""
+    """Question 1 after validation and deduplication, under the listed country names.
+
+    Raw lines need a time, a zone and two plausible measures; the others are quarantined under ``lines``. The last
+    valid line of each zone and hour counts, for the country to which its dataset belongs. One row per country and
+    year, with the share of readings that are estimates.
+    """
     lines = validation.with_estimate_mark(tables.raw_readings(spark, data_dir))
     valid = quarantine.valid_rows(_judged(lines, validation.flaws_for_reporting(), destination))
     return validation.reported_yearly_stats(valid, tables.countries(spark, data_dir))
@@ -53,7 +63,11 @@ GROUP BY ALL"""
 
 
 def column_profile(spark: SparkSession, data_dir: str) -> DataFrame:
-    """Emptiness, variety, length and commonest value of every text column of each raw dataset."""
+    """A first look at raw datasets: how empty, varied and long each column is.
+
+    One row per dataset and text column, with exact counts of null, blank and distinct cells, the longest cell and the
+    commonest value. Cells are neither trimmed nor parsed.
+    """
     lines = tables.scan(spark, data_dir, "raw_readings")
     return profile_columns(lines, "dataset", lines.drop("line_id", "dataset").columns)
 
@@ -70,9 +84,13 @@ FROM (SELECT dataset, column_name, value, count(*) AS n
 GROUP BY ALL"""
 
 
-def resolve_country_names(spark: SparkSession, data_dir: str) -> DataFrame:
-    """The listed country behind each spelling in the readings, so that typing variants do not split statistics."""
-    return resolve_spellings(tables.readings(spark, data_dir), tables.countries(spark, data_dir))
+def resolve_country_names(spark: SparkSession, data_dir: str, max_edits: int = 2) -> DataFrame:
+    """A lookup table from each spelling of a country in the readings to its listed name.
+
+    Case, spacing and Unicode form are disregarded; beyond that, ``max_edits`` characters may be inserted, removed or
+    changed. One row per spelling, with its number of readings. Country and distance are null if no name is that near.
+    """
+    return resolve_spellings(tables.readings(spark, data_dir), tables.countries(spark, data_dir), max_edits)
 
 
 def _folded_sql(name: str) -> str:
@@ -99,7 +117,11 @@ SELECT spelling, n_rows, country, distance FROM spellings LEFT JOIN (
 
 
 def hourly_completeness(spark: SparkSession, data_dir: str) -> DataFrame:
-    """How much of each month's hours each zone delivered, so that means over thin data can be spotted."""
+    """The share of each month's hours that a zone delivered, to tell solid means from thin ones.
+
+    One row per zone and month of the reported years, also for months without readings. An hour is present if it has
+    any row, and usable if one of them has both measures. ``extra_rows`` are the rows beyond one per hour.
+    """
     return coverage.monthly_completeness(tables.readings(spark, data_dir))
 
 
@@ -114,7 +136,10 @@ LEFT JOIN {sql.READINGS} USING (zone_id, year, month) GROUP BY zone_id, year, mo
 
 
 def reading_gaps(spark: SparkSession, data_dir: str) -> DataFrame:
-    """Each zone's outages: the stretches of hours without any reading, to be fetched again."""
+    """The outages of each zone, as a list of what to fetch again.
+
+    One row per unbroken stretch of hours without any row, between the zone's first and last reading.
+    """
     return coverage.outages(tables.readings(spark, data_dir))
 
 
@@ -125,9 +150,13 @@ FROM (SELECT *, lag(hour) OVER (PARTITION BY zone_id ORDER BY hour) AS before FR
 WHERE date_diff('hour', before, hour) > 1"""
 
 
-def fill_short_gaps(spark: SparkSession, data_dir: str) -> DataFrame:
-    """Carbon values for holes of up to six hours in a zone's series, by straight-line interpolation."""
-    return hourly.interpolate_gaps(tables.readings(spark, data_dir))
+def fill_short_gaps(spark: SparkSession, data_dir: str, longest: int = 6) -> DataFrame:
+    """Interpolated carbon values for the short holes in each zone's series.
+
+    One row per hour without finite carbon, if at most ``longest`` such hours lie in a row between two known ones. The
+    value is on the straight line between those two.
+    """
+    return hourly.interpolate_gaps(tables.readings(spark, data_dir), longest)
 
 
 FILL_SHORT_GAPS_SQL = f"""
@@ -139,9 +168,13 @@ FROM (SELECT *, unnest(range(1, n + 1)) AS step FROM (
     WHERE n BETWEEN 1 AND 6)"""
 
 
-def stuck_values(spark: SparkSession, data_dir: str) -> DataFrame:
-    """Frozen meters and fallback constants: six hours or more with exactly the same carbon value."""
-    return hourly.stuck_runs(tables.readings(spark, data_dir))
+def stuck_values(spark: SparkSession, data_dir: str, shortest: int = 6) -> DataFrame:
+    """Meters that froze: runs of hours in which carbon does not change at all.
+
+    One row per run of at least ``shortest`` consecutive current readings. Runs at zero are not reported, since a
+    wholly clean grid does stay there.
+    """
+    return hourly.stuck_runs(tables.readings(spark, data_dir), shortest)
 
 
 STUCK_VALUES_SQL = f"""
@@ -151,9 +184,13 @@ FROM (SELECT *, hour - to_hours(row_number() OVER (PARTITION BY zone_id, carbon
 GROUP BY zone_id, carbon, run HAVING count(*) >= 6"""
 
 
-def carbon_outliers(spark: SparkSession, data_dir: str) -> DataFrame:
-    """Carbon readings far from their zone's usual level that month, which would distort minima and maxima."""
-    return hourly.monthly_outliers(tables.readings(spark, data_dir))
+def carbon_outliers(spark: SparkSession, data_dir: str, tolerance: float = 5.0) -> DataFrame:
+    """The readings that lie far outside their zone's usual carbon level for the month.
+
+    One row per current reading more than ``tolerance`` median absolute deviations (``mad``) from the month's median.
+    ``score`` is that distance with its sign. A month with a ``mad`` of zero has no outliers.
+    """
+    return hourly.monthly_outliers(tables.readings(spark, data_dir), tolerance)
 
 
 CARBON_OUTLIERS_SQL = f"""
@@ -165,7 +202,11 @@ WHERE mad > 0 AND abs(carbon - median_carbon) > 5 * mad"""
 
 
 def reconcile_feed(spark: SparkSession, data_dir: str) -> DataFrame:
-    """An audit of the stored readings against the feed's latest word, zone by zone, before anything is merged."""
+    """What merging the feed would do to each zone, without doing it.
+
+    Every zone-hour of the current readings or the feed's latest messages is counted once: as withdrawn, only stored,
+    only in the feed, equal or different. Values that are not finite compare as missing.
+    """
     return reconcile(tables.readings(spark, data_dir), tables.feed(spark, data_dir))
 
 
@@ -183,7 +224,11 @@ GROUP BY zone_id"""
 
 
 def copied_zone_groups(spark: SparkSession, data_dir: str) -> DataFrame:
-    """Groups of zones whose series were copied from one another, directly or through others."""
+    """Which zones share copied data, and so must not be counted as separate evidence.
+
+    Two zones are linked by one day with the same 24 finite, varying carbon values, and a group is everything that
+    links connect. One row per zone, with its group's smallest ``zone_id`` and size.
+    """
     return copy_groups(tables.readings(spark, data_dir))
 
 

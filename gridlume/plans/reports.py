@@ -9,6 +9,7 @@ from gridlume.defaults import COMPARED_COUNTRIES, DATABASE, FOCUS_COUNTRY, FOCUS
 from gridlume.jobs.analysis import compare_formats
 from gridlume.jobs.publish import publish, read_results
 from gridlume.jobs.run_times import export_run_times, summarise_run_times
+from gridlume.jobs.serve import monthly_dashboard, yearly_dashboard
 from gridlume.operators import dashboards, statistics
 from gridlume.operators.prepare import prepare_text
 from gridlume.operators.rankings import rank_months
@@ -22,7 +23,12 @@ from gridlume.sources.formats import FORMATS
 
 
 def yearly_stats(spark: SparkSession, data_dir: str) -> DataFrame:
-    """Minimum, maximum and mean of both measures per country and year, in that order."""
+    """Question 1: the lowest, highest and mean value of both measures per country and year.
+
+    One row per country and UTC year, sorted by both with nulls first. All stored rows take part, so a repeated or
+    corrected hour counts more than once, and implausible values are not screened out. ``cleaned_yearly_stats`` is the
+    version that does both.
+    """
     return statistics.yearly_stats(tables.readings(spark, data_dir)).orderBy("country", "year")
 
 
@@ -32,7 +38,11 @@ GROUP BY ALL ORDER BY country NULLS FIRST, year NULLS FIRST"""
 
 
 def monthly_means(spark: SparkSession, data_dir: str, country: str = FOCUS_COUNTRY) -> DataFrame:
-    """One country's mean carbon intensity and carbon-free share per month."""
+    """The base of question 2: both means of one country, month by month.
+
+    One row per year and month in which the country has readings. Readings without a time make up one further row,
+    whose year and month are null.
+    """
     return statistics.monthly_means(tables.readings(spark, data_dir), country)
 
 
@@ -40,7 +50,12 @@ MONTHLY_MEANS_SQL = f"SELECT year, month, {sql.MEANS} FROM {sql.READINGS} WHERE
 
 
 def monthly_rankings(spark: SparkSession, data_dir: str, country: str = FOCUS_COUNTRY) -> DataFrame:
-    """One country's five highest and five lowest months by either measure."""
+    """Question 2: the five best and five worst months of one country, by either measure.
+
+    One row per ``ranking`` and ``position``. ``ca`` and ``cd`` order the rows of ``monthly_means`` by carbon,
+    ascending and descending; ``cfea`` and ``cfed`` do so by carbon-free share. A missing mean counts as the lowest,
+    and the earlier month wins a tie.
+    """
     return rank_months(monthly_means(spark, data_dir, country))
 
 
@@ -49,7 +64,11 @@ SELECT ranking, position, year, month, avg_carbon_intensity, avg_cfe FROM ({sql.
 
 
 def yearly_stats_strict(spark: SparkSession, data_dir: str, destination: str | None = None) -> DataFrame:
-    """Yearly statistics over the readings that have both measures; the others are quarantined."""
+    """Question 1 with every figure resting on the same readings: those that have both measures.
+
+    One row per country and year, with the count and the sums behind the means, so that results can be merged later.
+    The other readings are written to ``quarantine`` with the measure they lack.
+    """
     folder = destination or work_folder(spark, "yearly-stats-strict")
     readings = tables.readings(spark, data_dir)
     complete = quarantine.set_aside(readings, statistics.incompleteness(), f"{folder}/quarantine")
@@ -64,7 +83,11 @@ FROM {sql.READINGS} WHERE isfinite(carbon) AND isfinite(cfe) GROUP BY ALL"""
 def monthly_means_strict(
     spark: SparkSession, data_dir: str, destination: str | None = None, dataset: str = FOCUS_DATASET
 ) -> DataFrame:
-    """Monthly means over the CSV lines of one dataset that have both measures; the others are quarantined."""
+    """Monthly means of one raw dataset, over the lines in which both measures can be read.
+
+    One row per year and month, with the number of lines behind both means. The dataset alone selects the lines; their
+    country cell is not looked at. The other lines are written to ``quarantine`` with their original cells.
+    """
     folder = destination or work_folder(spark, "monthly-means-strict")
     lines = tables.raw_readings(spark, data_dir).where(F.col("dataset") == dataset)
     typed = prepare_text(quarantine.keep_original(lines, REQUIRED), keep=["line_id", "original"])
@@ -81,7 +104,10 @@ WHERE dataset = 'italy' AND carbon IS NOT NULL AND cfe IS NOT NULL GROUP BY ALL"
 def monthly_rankings_strict(
     spark: SparkSession, data_dir: str, destination: str | None = None, dataset: str = FOCUS_DATASET
 ) -> DataFrame:
-    """The four rankings of one dataset's months, by means that rest on the same complete lines."""
+    """Question 2 from raw lines, with both means of a month resting on the same lines.
+
+    The rows of ``monthly_means_strict``, ranked as in ``monthly_rankings``.
+    """
     return rank_months(monthly_means_strict(spark, data_dir, destination, dataset))
 
 
@@ -91,7 +117,12 @@ FROM ({sql.rankings(f"({MONTHLY_MEANS_STRICT_SQL})")})"""
 
 
 def publish_results(spark: SparkSession, data_dir: str, destination: str | None = None) -> DataFrame:
-    """Lay the raw lines out as country datasets, publish every result from them and return what was published."""
+    """The whole reporting run, from raw lines to result files and dashboard collections.
+
+    The lines are laid out under ``data`` as one CSV dataset per country. The publish job reads those and replaces,
+    under ``results``, the folders ``query_1`` (yearly statistics), ``query_2`` (the focus dataset's monthly means)
+    and the four rankings, and the two collections. Returns the six folders as read back, told apart by ``output``.
+    """
     folder = destination or work_folder(spark, "publish-results")
     write_datasets(tables.raw_readings(spark, data_dir).drop("line_id"), f"{folder}/data", "csv")
     publish(spark, f"{folder}/data", f"{folder}/results")
@@ -113,7 +144,11 @@ SELECT {_RESULT_COLUMNS} FROM (
 def analysis_by_format(
     spark: SparkSession, data_dir: str, destination: str | None = None, formats: Sequence[str] = FORMATS
 ) -> DataFrame:
-    """Yearly statistics and rankings, computed separately from a CSV, an Avro and a Parquet copy of the readings."""
+    """Proof that the storage format does not change the answer to either question.
+
+    A copy of the readings is written in each format, read back and prepared. Returns, for each ``format``, the yearly
+    statistics (output ``query_1``) and the four rankings; a column that an output lacks is null.
+    """
     folder = destination or work_folder(spark, "analysis-by-format")
     return compare_formats(tables.readings(spark, data_dir), folder, formats)
 
@@ -124,19 +159,17 @@ SELECT unnest(['csv', 'avro', 'parquet']) AS format, {_RESULT_COLUMNS} FROM (
     UNION ALL BY NAME SELECT ranking AS output, * FROM ({MONTHLY_RANKINGS_SQL}))"""
 
 
-def _served(results: DataFrame, collection: str, destination: str | None) -> DataFrame:
-    """Save results as a collection and read them back, as a dashboard would."""
-    store = JsonFolderStore(destination or work_folder(results.sparkSession, "documents"))
-    store.write(results, collection)
-    return store.read(results.sparkSession, collection, results.schema)
-
-
 def dashboard_yearly_series(
     spark: SparkSession, data_dir: str, destination: str | None = None, countries: Sequence[str] = COMPARED_COUNTRIES
 ) -> DataFrame:
-    """The yearly dashboard's points for the compared countries, served from the saved yearly statistics."""
-    yearly = statistics.yearly_stats(tables.readings(spark, data_dir))
-    return dashboards.yearly_panels(_served(yearly, YEARLY_RESULT, destination), countries)
+    """The points of the yearly dashboard, which sets countries side by side.
+
+    The yearly statistics of all countries are saved as the collection ``query_1``, and the points are read from
+    there: one per ``panel`` (carbon or cfe), country (the ``label``) and year, stamped 1 January.
+    """
+    documents = JsonFolderStore(destination or work_folder(spark, "documents"))
+    documents.write(statistics.yearly_stats(tables.readings(spark, data_dir)), YEARLY_RESULT)
+    return yearly_dashboard(spark, documents, countries)
 
 
 DASHBOARD_YEARLY_SERIES_SQL = f"""
@@ -148,8 +181,14 @@ FROM ({YEARLY_STATS_SQL}) WHERE country IN ('Italy', 'Sweden')"""
 def dashboard_monthly_series(
     spark: SparkSession, data_dir: str, destination: str | None = None, country: str = FOCUS_COUNTRY
 ) -> DataFrame:
-    """The monthly dashboard's points for one country, served from its saved monthly means."""
-    return dashboards.monthly_panels(_served(monthly_means(spark, data_dir, country), MONTHLY_RESULT, destination))
+    """The points of the monthly dashboard, which follows one country.
+
+    Its monthly means are saved as the collection ``query_2``, and the points are read from there: one per ``panel``
+    (carbon or cfe) and month, stamped on the month's first day. A month without a mean is a point without a value.
+    """
+    documents = JsonFolderStore(destination or work_folder(spark, "documents"))
+    documents.write(monthly_means(spark, data_dir, country), MONTHLY_RESULT)
+    return monthly_dashboard(spark, documents)
 
 
 DASHBOARD_MONTHLY_SERIES_SQL = f"""
@@ -159,7 +198,11 @@ FROM ({MONTHLY_MEANS_SQL})"""
 
 
 def series_time_range(spark: SparkSession, data_dir: str) -> DataFrame:
-    """Every country's yearly and monthly points within the dashboards' time ranges."""
+    """What the dashboards would show for any country within their time ranges.
+
+    One row per ``grain`` (year or month), country and period whose first moment lies in the range for that grain. A
+    period that is shown is always averaged whole.
+    """
     return dashboards.series_in_range(tables.readings(spark, data_dir))
 
 
@@ -179,10 +222,10 @@ def append_result_documents(
     collection: str = "monthly_means",
     handover_year: int = 2023,
 ) -> DataFrame:
-    """A collection of monthly means that is published, cut back to its history, and then appended to.
+    """A collection of monthly means that is published, cut back to its history and then appended to.
 
-    The history ends and the appended period begins with ``handover_year``. Appending merges nothing, so that
-    year's documents are there twice.
+    The history ends and the appended period begins with ``handover_year``. Appending merges nothing, so that year's
+    documents are there twice. Returns the collection as read back.
     """
     store = JsonFolderStore(destination or work_folder(spark, "documents"), database)
     documents = checkpointed(statistics.monthly_means_by_country(tables.readings(spark, data_dir)))
@@ -199,7 +242,10 @@ SELECT * FROM monthly WHERE year IS NULL OR year <= 2023 UNION ALL SELECT * FROM
 
 
 def run_times_export(spark: SparkSession, data_dir: str, destination: str | None = None) -> DataFrame:
-    """The timing rows of the analysis runs, published as one CSV file and read back."""
+    """The measured load and execution times as a single CSV file for a spreadsheet.
+
+    Replaces the folder ``times`` and returns its rows as read back.
+    """
     return export_run_times(spark, tables.run_times(spark, data_dir), destination or work_folder(spark, "run-times"))
 
 
@@ -207,7 +253,10 @@ RUN_TIMES_EXPORT_SQL = "SELECT query_no, tipo, formato, load_time, exec_time FRO
 
 
 def run_time_summary(spark: SparkSession, data_dir: str) -> DataFrame:
-    """Which format and kind of run answers each question fastest, and by how much."""
+    """Which format and kind of run answers each question fastest, and by how much.
+
+    One row per question, kind of run and format. ``slowdown`` is 1 for the question's fastest variant.
+    """
     return summarise_run_times(tables.run_times(spark, data_dir))
 
 

@@ -1,5 +1,7 @@
 """Building blocks, in DuckDB's dialect, of the SQL that states what each query returns."""
 
+from gridlume.schema import HEADERS, REQUIRED
+
 _CARBON = "carbon_intensity_gco_eq_kwh__direct_"
 _CFE = "carbon_free_energy_percentage__cfe__"
 
@@ -21,21 +23,25 @@ def number_cell(cell: str) -> str:
     return f"(CASE WHEN regexp_full_match({text}, '{shape}') THEN {finite(f'TRY_CAST({text} AS FLOAT)')} END)"
 
 
-def rankings(monthly: str, within: str = "", keep: str = "true") -> str:
-    """The four top-five lists of a table of monthly means; ``keep`` may test the ranked ``mean``."""
+def positions(monthly: str, within: str = "", keep: str = "true") -> str:
+    """Each month's position in the four rankings of a table of monthly means; ``keep`` may test the ranked ``mean``."""
     return f"""
-    SELECT * EXCLUDE (mean) FROM (
-        SELECT *, row_number() OVER (
-            PARTITION BY {within} ranking
-            ORDER BY CASE WHEN ranking LIKE '%a' THEN mean END ASC NULLS FIRST,
-                     CASE WHEN ranking LIKE '%d' THEN mean END DESC NULLS LAST,
-                     year NULLS FIRST, month NULLS FIRST)::INT AS position
-        FROM (SELECT *, CASE WHEN ranking LIKE 'cfe%' THEN avg_cfe ELSE avg_carbon_intensity END AS mean
-              FROM (SELECT *, unnest(['ca', 'cd', 'cfea', 'cfed']) AS ranking FROM {monthly}))
-        WHERE {keep})
-    WHERE position <= 5"""
+    SELECT *, row_number() OVER (
+        PARTITION BY {within} ranking
+        ORDER BY CASE WHEN ranking LIKE '%a' THEN mean END ASC NULLS FIRST,
+                 CASE WHEN ranking LIKE '%d' THEN mean END DESC NULLS LAST,
+                 year NULLS FIRST, month NULLS FIRST)::INT AS position
+    FROM (SELECT *, CASE WHEN ranking LIKE 'cfe%' THEN avg_cfe ELSE avg_carbon_intensity END AS mean
+          FROM (SELECT *, unnest(['ca', 'cd', 'cfea', 'cfed']) AS ranking FROM {monthly}))
+    WHERE {keep}"""
 
 
+def rankings(monthly: str, within: str = "", keep: str = "true") -> str:
+    """The first five ``positions`` of each ranking."""
+    return f"SELECT * EXCLUDE (mean) FROM ({positions(monthly, within, keep)}) WHERE position <= 5"
+
+
+PLAUSIBLE = "(carbon BETWEEN 0 AND 1500 AND cfe BETWEEN 0 AND 100)"
 CARBON = finite("carbon")
 CFE = finite("cfe")
 MEANS = f"avg({CARBON}) AS avg_carbon_intensity, avg({CFE}) AS avg_cfe"
@@ -46,8 +52,7 @@ EXTREMES_AND_MEANS = f"""
 _CALENDAR = "year(ts)::INT AS year, month(ts)::INT AS month, ts::DATE AS day, date_trunc('hour', ts) AS hour"
 
 READINGS = f"""(SELECT *, {_CALENDAR} FROM (
-    SELECT record_id, zone_id, data_estimated, datetime__utc_ AS ts, country, {_CARBON} AS carbon, {_CFE} AS cfe
-    FROM readings))"""
+    SELECT * RENAME (datetime__utc_ AS ts, {_CARBON} AS carbon, {_CFE} AS cfe) FROM readings))"""
 
 PLACED_READINGS = f"(SELECT * FROM {READINGS} WHERE country IS NOT NULL AND ts IS NOT NULL)"
 
@@ -83,3 +88,23 @@ def download_lines(files: str) -> str:
                 SELECT file_id, list_filter(
                     regexp_split_to_array(regexp_replace(body, '^' || chr(65279), ''), '\\r?\\n'), lambda l: l <> ''
                 ) AS lines FROM {files})))))"""
+
+
+def _cell(name: str) -> str:
+    return f"fields[list_position(names, '{HEADERS[name].lower()}')]"
+
+
+# For a WITH clause: the downloads that ingest takes, those of them that it accepts, and their typed lines.
+INGESTED_LINES = f"""
+taken AS (
+    SELECT * FROM source_files WHERE body IS NOT NULL
+    QUALIFY file_id = max(file_id) OVER (PARTITION BY dataset, file_name)),
+lines AS (SELECT *, list_transform(header, lambda h: lower(h)) AS names FROM {download_lines("taken")}),
+accepted AS (
+    SELECT file_id FROM taken JOIN lines USING (file_id) WHERE line_no = 1 AND suffix(file_name, '.csv')
+    AND list_transform({[HEADERS[name].lower() for name in REQUIRED]},
+                       lambda wanted: len(list_filter(names, lambda h: h = wanted))) = [1, 1, 1, 1]),
+data_lines AS (
+    SELECT file_id, broken, {_cell("zone_id")} AS zone_id, {time_cell(_cell("ts"))} AS ts,
+           {number_cell(_cell("carbon"))} AS carbon, {number_cell(_cell("cfe"))} AS cfe
+    FROM lines SEMI JOIN accepted USING (file_id) WHERE line_no > 1)"""

@@ -2,6 +2,7 @@
 
 from pyspark.sql import DataFrame, SparkSession
 
+from gridlume.defaults import CLEAN_CFE
 from gridlume.operators import comparisons, hourly
 from gridlume.plans import shared_sql as sql
 from gridlume.sources import tables
@@ -10,7 +11,11 @@ _WITH_CARBON = f"(SELECT * FROM {sql.CURRENT_READINGS} WHERE isfinite(carbon))"
 
 
 def rolling_means(spark: SparkSession, data_dir: str) -> DataFrame:
-    """Each zone's hourly carbon smoothed with trailing one-day and one-week means."""
+    """Hourly carbon per zone, smoothed over the last day and the last week.
+
+    One row per current reading, with the count and mean of the finite values in the 24 and the 168 clock hours that
+    end with it. Absent hours lower the count; they do not lengthen the span.
+    """
     return hourly.trailing_means(tables.readings(spark, data_dir))
 
 
@@ -22,9 +27,13 @@ WINDOW one_day AS (PARTITION BY zone_id ORDER BY hour RANGE INTERVAL 23 HOUR PRE
        one_week AS (PARTITION BY zone_id ORDER BY hour RANGE INTERVAL 167 HOUR PRECEDING)"""
 
 
-def clean_streaks(spark: SparkSession, data_dir: str) -> DataFrame:
-    """The unbroken periods in which a zone's carbon-free share stayed at or above the dashboards' threshold."""
-    return hourly.clean_runs(tables.readings(spark, data_dir))
+def clean_streaks(spark: SparkSession, data_dir: str, threshold: float = CLEAN_CFE) -> DataFrame:
+    """For how long at a stretch each zone stayed clean.
+
+    One row per run of consecutive hours, however short, whose carbon-free share is at least ``threshold``. An absent
+    or empty hour ends a run.
+    """
+    return hourly.clean_runs(tables.readings(spark, data_dir), threshold)
 
 
 CLEAN_STREAKS_SQL = f"""
@@ -35,9 +44,13 @@ FROM (SELECT *, hour - to_hours(row_number() OVER (PARTITION BY zone_id ORDER BY
 GROUP BY zone_id, run"""
 
 
-def cleanest_daily_window(spark: SparkSession, data_dir: str) -> DataFrame:
-    """Each zone's cleanest four hours of every day, the time to run flexible loads."""
-    return hourly.cleanest_windows(tables.readings(spark, data_dir))
+def cleanest_daily_window(spark: SparkSession, data_dir: str, width: int = 4) -> DataFrame:
+    """When each day a flexible load would have caused the least carbon.
+
+    One row per zone and UTC day that has ``width`` consecutive hours with finite carbon: the start and mean of the
+    cleanest such window, beside the mean of the whole day.
+    """
+    return hourly.cleanest_windows(tables.readings(spark, data_dir), width)
 
 
 CLEANEST_DAILY_WINDOW_SQL = f"""
@@ -50,9 +63,30 @@ SELECT zone_id, day, hour AS window_start, window_avg, day_avg, n_hours FROM (
 WHERE width = 4 QUALIFY row_number() OVER (PARTITION BY zone_id, day ORDER BY window_avg, hour) = 1"""
 
 
-def largest_ramps(spark: SparkSession, data_dir: str) -> DataFrame:
-    """The ten sharpest hour-to-hour swings in carbon intensity for each country and year."""
-    return hourly.sharpest_ramps(tables.readings(spark, data_dir))
+def load_shift_savings(spark: SparkSession, data_dir: str, width: int = 4) -> DataFrame:
+    """Where moving flexible loads to the day's cleanest hours pays, and whether a fixed timer would do.
+
+    One row per zone and year. ``avg_saving`` is how many grams per kWh the cleanest ``width`` hours lie below their
+    day's mean. They begin at the UTC hour ``usual_start`` on the share ``usual_start_share`` of the ``n_days``.
+    """
+    return hourly.shifting_savings(cleanest_daily_window(spark, data_dir, width))
+
+
+LOAD_SHIFT_SAVINGS_SQL = f"""
+SELECT zone_id, year, count(*) AS n_days, avg(day_avg - window_avg) AS avg_saving,
+       first(start_hour ORDER BY alike DESC, start_hour) AS usual_start, max(alike) / count(*) AS usual_start_share
+FROM (SELECT *, count(*) OVER (PARTITION BY zone_id, year, start_hour) AS alike FROM (
+    SELECT *, year(day)::INT AS year, hour(window_start)::INT AS start_hour FROM ({CLEANEST_DAILY_WINDOW_SQL})))
+GROUP BY zone_id, year"""
+
+
+def largest_ramps(spark: SparkSession, data_dir: str, size: int = 10) -> DataFrame:
+    """The steepest changes of carbon from one hour to the next, per country and year.
+
+    The first ``size`` by absolute change, each within one zone, with the values before and after. A change belongs to
+    the hour, year and country of its later reading.
+    """
+    return hourly.sharpest_ramps(tables.readings(spark, data_dir), size)
 
 
 LARGEST_RAMPS_SQL = f"""
@@ -66,7 +100,10 @@ WHERE b.country IS NOT NULL QUALIFY position <= 10"""
 
 
 def downsample_series(spark: SparkSession, data_dir: str) -> DataFrame:
-    """Each zone's carbon series thinned for plotting, keeping every weekly peak, trough and end point."""
+    """At most four carbon readings per zone and week that draw nearly the same chart as all of them.
+
+    They are the week's first, last, lowest and highest current reading; ``roles`` says which of these a row is.
+    """
     return hourly.weekly_landmarks(tables.readings(spark, data_dir))
 
 
@@ -81,7 +118,11 @@ WINDOW w AS (PARTITION BY zone_id, week_start) QUALIFY roles <> ''"""
 
 
 def zone_vs_country(spark: SparkSession, data_dir: str) -> DataFrame:
-    """Which zones run cleaner or dirtier than the rest of their country in the same hours."""
+    """How each zone's carbon compares with that of its country's other zones at the same time.
+
+    One row per country, zone and year, over the current readings with finite carbon for whose hour another zone of
+    the country has one too.
+    """
     return comparisons.zones_against_peers(tables.readings(spark, data_dir))
 
 

@@ -3,17 +3,23 @@
 import sys
 import tempfile
 import uuid
-from collections.abc import Callable, Iterable
+from collections.abc import Callable, Iterable, Iterator
 from concurrent.futures import ThreadPoolExecutor
+from contextlib import contextmanager
+from contextvars import ContextVar
 from typing import TypeVar
 
 from pyspark import cloudpickle, inheritable_thread_target
 from pyspark.sql import DataFrame, SparkSession
 
+from gridlume.sources.filesystem import OwnFolders
+
 Result = TypeVar("Result")
 
 CONCURRENT_ACTIONS = 8
 
+_RUN_FOLDER: ContextVar[str | None] = ContextVar("run_folder", default=None)
+
 
 def shared_folder(spark: SparkSession) -> str:
     """The folder that all executors reach, named by ``spark.checkpoint.dir``.
@@ -33,7 +39,23 @@ def shared_folder(spark: SparkSession) -> str:
 
 def work_folder(spark: SparkSession, purpose: str) -> str:
     """A path in the shared folder that no other run uses."""
-    return f"{shared_folder(spark)}/{purpose}-{uuid.uuid4().hex}"
+    return f"{_RUN_FOLDER.get() or shared_folder(spark)}/{purpose}-{uuid.uuid4().hex}"
+
+
+@contextmanager
+def temporary_work(spark: SparkSession) -> Iterator[None]:
+    """Keep the work folders that a block asks for in one new folder, and remove that folder when the block ends.
+
+    Results may still read from their work folders, so write them out before leaving the block.
+    """
+    own = OwnFolders(spark)
+    folder = own.claim(work_folder(spark, "run"))
+    outer = _RUN_FOLDER.set(folder)
+    try:
+        yield
+    finally:
+        _RUN_FOLDER.reset(outer)
+        own.discard(folder)
 
 
 def checkpointed(rows: DataFrame) -> DataFrame:
@@ -54,8 +76,9 @@ def materialized(rows: DataFrame) -> DataFrame:
 
 
 def shuffle_partitions(spark: SparkSession) -> int:
-    """Into how many tasks the session is set to cut a shuffle."""
-    return int(spark.conf.get("spark.sql.shuffle.partitions"))
+    """Into how many parts the session is set to cut a shuffle, before adaptive execution merges small ones."""
+    initial = spark.conf.get("spark.sql.adaptive.coalescePartitions.initialPartitionNum", None)
+    return int(initial or spark.conf.get("spark.sql.shuffle.partitions"))
 
 
 def run_together(spark: SparkSession, actions: Iterable[Callable[[], Result]]) -> list[Result]:

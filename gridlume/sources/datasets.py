@@ -1,11 +1,14 @@
 """Country datasets: the readings of one country at ``<dataset>/<dataset>_dataset.<format>`` under a base folder."""
 
+from collections import defaultdict
 from collections.abc import Callable, Sequence
 from functools import partial, reduce
+from typing import NamedTuple
 from urllib.parse import quote, unquote, unquote_plus
 
 from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
+from pyspark.sql.types import StructType
 
 from gridlume.runtime import run_together
 from gridlume.schema import REQUIRED, with_csv_headers, with_stored_names
@@ -42,43 +45,66 @@ def list_datasets(spark: SparkSession, base: str, formats: Sequence[str] = FORMA
     return [file_name for file_name in candidates if filesystem.exists(spark, f"{base}/{file_name}")]
 
 
+def _reader_options(spark: SparkSession, path: str) -> dict[str, bool]:
+    """A CSV dataset that is a single file is taken to hold one record per line, so that tasks can share it."""
+    return {"multiLine": filesystem.is_folder(spark, path)} if format_of(path) == "csv" else {}
+
+
 def load_dataset(spark: SparkSession, base: str, file_name: str, **options) -> DataFrame:
-    """Scan one dataset with the reader that its extension names.
+    """Scan one dataset with the reader that its extension names; ``options`` go to that reader."""
+    file_format, path = format_of(file_name), f"{base}/{file_name}"
+    return read_files(spark, path, file_format, **{**_reader_options(spark, path), **options})
 
-    A CSV dataset that is a single file is taken to hold one record per line, so that it can be split among tasks.
-    """
-    file_format = format_of(file_name)
-    path = f"{base}/{file_name}"
-    if file_format == "csv":
-        options.setdefault("multiLine", filesystem.is_folder(spark, path))
-    return read_files(spark, path, file_format, **options)
+
+class _Scan(NamedTuple):
+    """What datasets must have in common to be read together."""
+
+    file_format: str
+    schema: StructType
+    options: tuple[tuple[str, bool], ...]
+    labels: tuple[tuple[str, object], ...]
 
 
 def load_datasets(
-    spark: SparkSession, base: str, file_names: Sequence[str], conform: Callable[[DataFrame], DataFrame]
+    spark: SparkSession,
+    base: str,
+    file_names: Sequence[str],
+    conform: Callable[[DataFrame], DataFrame],
+    **labels: Callable[[str], object],
 ) -> DataFrame:
-    """Append datasets by column name, each row labelled with its ``dataset``, ``file_name`` and ``format``.
+    """Append datasets by column name. Each of ``labels`` adds a column, given as a function of the file name.
 
-    ``conform`` brings each dataset to common columns first: they differ in spelling, order and types, and a union
-    of the raw scans would force one dataset's types on another's cells. The labels are constants of each scan, so
-    a filter on them skips the other datasets unread.
+    ``conform`` brings the datasets to common columns first: they differ in spelling, order and types, and a union
+    of the raw scans would force one dataset's types on another's cells. Datasets with the same columns and labels
+    share one scan, so the plan does not grow with the number of countries.
     """
 
-    def labelled(rows: DataFrame, file_name: str) -> DataFrame:
-        labels = {"dataset": dataset_of(file_name), "file_name": file_name, "format": format_of(file_name)}
-        return conform(rows).withColumns({name: F.lit(value) for name, value in labels.items()})
+    def labels_of(file_name: str) -> tuple[tuple[str, object], ...]:
+        return tuple((name, label(file_name)) for name, label in labels.items())
+
+    def scan_of(file_name: str) -> _Scan:
+        options = tuple(_reader_options(spark, f"{base}/{file_name}").items())
+        return _Scan(format_of(file_name), load_dataset(spark, base, file_name).schema, options, labels_of(file_name))
 
-    def load(file_name: str) -> DataFrame:
-        rows = load_dataset(spark, base, file_name)
+    def conformed(rows: DataFrame, members: Sequence[str]) -> DataFrame:
         try:
-            return labelled(rows, file_name)
+            return conform(rows).withColumns({name: F.lit(value) for name, value in labels_of(members[0])})
         except ValueError as problem:
-            raise ValueError(f"{file_name}: {problem}") from problem
+            raise ValueError(f"{', '.join(members)}: {problem}") from problem
 
     if not file_names:
         nothing = spark.range(0).select(*(F.lit(None).cast("string").alias(name) for name in REQUIRED))
-        return labelled(nothing, dataset_file("", "csv"))
-    return reduce(DataFrame.unionByName, run_together(spark, [partial(load, name) for name in file_names]))
+        return conformed(nothing, [dataset_file("", "csv")])
+
+    sharing = defaultdict(list)
+    scans = run_together(spark, [partial(scan_of, file_name) for file_name in file_names])
+    for file_name, scan in zip(file_names, scans, strict=True):
+        sharing[scan].append(file_name)
+    tables = []
+    for scan, members in sharing.items():
+        paths = [f"{base}/{file_name}" for file_name in members]
+        tables.append(conformed(read_files(spark, paths, scan.file_format, scan.schema, **dict(scan.options)), members))
+    return reduce(DataFrame.unionByName, tables)
 
 
 def named_for(rows: DataFrame, file_format: str) -> DataFrame:

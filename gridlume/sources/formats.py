@@ -67,9 +67,13 @@ def write_files(rows: DataFrame, path: str, file_format: str, partition_by: Sequ
     rows.write.save(path, provider, "overwrite", list(partition_by) or None, **settings)
 
 
-def write_single_csv(rows: DataFrame, path: str) -> None:
-    """Replace a folder with exactly one CSV file, in the order of ``rows``. One task writes it: for reports only."""
-    write_files(rows.coalesce(1), path, "csv", maxRecordsPerFile=0)
+def write_single_csv(rows: DataFrame, path: str, order_by: Sequence[str] = ()) -> None:
+    """Replace a folder with exactly one CSV file, sorted or in the order of ``rows``.
+
+    One task writes it, so this is for reports, never for readings.
+    """
+    single = rows.coalesce(1)
+    write_files(single.sortWithinPartitions(*order_by) if order_by else single, path, "csv", maxRecordsPerFile=0)
 
 
 def save_table(rows: DataFrame, path: str, partition_by: Sequence[str] = ()) -> DataFrame:

@@ -1,13 +1,14 @@
 """The input tables of a data folder, each a Parquet file or folder named ``<table>.parquet``."""
 
 from pyspark.sql import DataFrame, SparkSession
+from pyspark.sql import functions as F
 
 from gridlume.operators.prepare import prepare
 from gridlume.schema import HEADERS, with_short_names
 
 BYTES_PER_BATCH = 64 * 2**30
 
-_READING_DETAILS = ("record_id", "zone_id", "data_estimated")
+_READING_DETAILS = ("record_id", "row_key", "zone_id", "renewable_percentage", "data_source", "data_estimated")
 
 
 def scan(spark: SparkSession, data_dir: str, table: str) -> DataFrame:
@@ -28,10 +29,16 @@ def _prepared(stored: DataFrame) -> DataFrame:
 
 
 def readings(spark: SparkSession, data_dir: str) -> DataFrame:
-    """The typed readings, prepared, with their ``record_id``, ``zone_id`` and ``data_estimated``."""
+    """The typed readings, prepared, with their ``record_id``, zone, renewable share, source and estimate flag."""
     return _prepared(scan(spark, data_dir, "readings"))
 
 
+def keyed_readings(spark: SparkSession, data_dir: str) -> DataFrame:
+    """``readings`` with a ``row_key`` that tells even exact copies apart, by where they are stored."""
+    place = F.xxhash64("_metadata.file_name", "_metadata.row_index")
+    return _prepared(scan(spark, data_dir, "readings").withColumn("row_key", place))
+
+
 def arriving_readings(spark: SparkSession, data_dir: str) -> DataFrame:
     """``readings`` as a stream."""
     return _prepared(stream(spark, data_dir, "readings"))

@@ -10,7 +10,7 @@ from gridlume.schema import HEADERS, with_short_names
 from gridlume.sources import quarantine
 from gridlume.sources.formats import CSV_READ_OPTIONS
 from gridlume.sources.tables import BYTES_PER_BATCH
-from gridlume.streaming.job import StreamJob, appends_to
+from gridlume.streaming.job import Sinks, StreamJob, appends_to
 
 ARRIVING_SCHEMA = StructType(
     [
@@ -27,7 +27,7 @@ def arriving_csv(spark: SparkSession, inbox: str) -> DataFrame:
 
 
 class CsvIngest(StreamJob):
-    """Appends each arriving line once: to a table divided by dataset and year, or, lacking a valid time, to its quarantine.
+    """Appends each arriving line once to a table divided by dataset and year, or if it has no time, to a quarantine.
 
     Both are folders of one file sink, so a batch is parsed once and committed to both or to neither.
     """
@@ -38,7 +38,7 @@ class CsvIngest(StreamJob):
         reasons = labels_that_apply({"bad_ts": F.col("ts").isNull()})
         self._judged = quarantine.with_verdict(with_published_names(typed), reasons)
 
-    def _sinks(self):
+    def _sinks(self) -> Sinks:
         return {"lines": appends_to(f"{self.folder}/lines", self._judged, [quarantine.VERDICT, "dataset", "year"])}
 
     def result(self) -> DataFrame:

@@ -9,6 +9,8 @@ from abc import ABC, abstractmethod
 from collections.abc import Iterator, Sequence
 from contextlib import contextmanager
 
+import pyarrow as pa
+import pyarrow.compute as pc
 from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql.streaming import DataStreamWriter, StreamingQuery
 from pyspark.sql.types import StructType
@@ -16,6 +18,8 @@ from pyspark.sql.types import StructType
 from gridlume.sources.formats import read_files, save_table
 from gridlume.sources.upsert_table import UpsertTable
 
+Sinks = dict[str, DataStreamWriter]
+
 _STATE_SETTINGS = {
     "spark.sql.streaming.stateStore.providerClass": (
         "org.apache.spark.sql.execution.streaming.state.RocksDBStateStoreProvider"
@@ -42,8 +46,18 @@ def _state_on_disk(spark: SparkSession) -> Iterator[None]:
 
 
 def once_each(messages: DataFrame) -> DataFrame:
-    """A stream of messages without repeated deliveries. Filter first: the state holds every id that passes."""
-    return messages.dropDuplicates(["message_id"])
+    """A stream of messages without repeated deliveries. Filter first: the state holds every id that passes.
+
+    Spark's stream deduplication sends all copies of a message to one task. They are therefore thinned beforehand,
+    to one per Arrow batch, which no built-in operator can do on a stream.
+    """
+
+    def first_copies(batches: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
+        for batch in batches:
+            ids = batch["message_id"]
+            yield batch.take(pc.index_in(ids.unique(), ids))
+
+    return messages.mapInArrow(first_copies, messages.schema).dropDuplicates(["message_id"])
 
 
 def upserts_into(table: UpsertTable, rows: DataFrame) -> DataStreamWriter:
@@ -68,7 +82,7 @@ class StreamJob(ABC):
         self.folder = folder
 
     @abstractmethod
-    def _sinks(self) -> dict[str, DataStreamWriter]:
+    def _sinks(self) -> Sinks:
         """The job's queries, by the name of their checkpoint."""
 
     @abstractmethod
@@ -89,18 +103,17 @@ class StreamJob(ABC):
             raise
         return started
 
-    def run(self, **trigger) -> None:
-        """Start the queries and wait until all have ended. If one fails, stop the others and raise its error."""
-        queries = running = self.start(**trigger)
+    def run(self, every: str | None = None) -> DataFrame:
+        """Process everything that has arrived and return the result, or go on at an interval such as ``"1 minute"``.
+
+        If one of the job's queries fails, the others are stopped and its error is raised.
+        """
+        queries = running = self.start(processingTime=every) if every else self.start(availableNow=True)
         try:
             while running:
                 running = [query for query in running if not query.awaitTermination(_POLL_SECONDS)]
         finally:
             _stop(queries)
-
-    def catch_up(self) -> DataFrame:
-        """Process everything that has arrived, stop, and return the result."""
-        self.run(availableNow=True)
         return self.result()
 
     def _table(self, name: str, schema: StructType, keys: Sequence[str]) -> UpsertTable:

@@ -6,7 +6,8 @@ from pyspark.sql import functions as F
 from gridlume.functions.measures import is_plausible
 from gridlume.operators.current import locatable
 from gridlume.operators.estimates import MATCH_SCHEMA, match_estimates
-from gridlume.streaming.job import StreamJob, appends_to, once_each
+from gridlume.runtime import temporary_work
+from gridlume.streaming.job import Sinks, StreamJob
 from gridlume.streaming.windows import carbon_reports
 
 
@@ -25,7 +26,7 @@ class ZoneStatus(StreamJob):
         self._newest = newest.select("zone_id", "newest.*")
         self._board = self._table("board", self._newest.withColumn("silent", F.lit(False)).schema, ["zone_id"])
 
-    def _sinks(self):
+    def _sinks(self) -> Sinks:
         return {"board": self._newest.writeStream.outputMode("complete").foreachBatch(self._publish)}
 
     def _publish(self, batch: DataFrame, batch_id: int) -> None:
@@ -49,20 +50,22 @@ class EstimateErrors(StreamJob):
         super().__init__(messages.sparkSession, folder)
         self._within_hours = within_hours
         flagged = carbon_reports(messages).where(F.col("data_estimated").isNotNull())
-        columns = ["message_id", "zone_id", "ts", "published_at", "data_estimated", "carbon"]
-        self._messages = once_each(flagged.select(*columns))
+        self._messages = flagged.select("message_id", "zone_id", "ts", "published_at", "data_estimated", "carbon")
         # Zone and time are part of the key so that the lookup by them is applied before stored changes are merged.
         self._seen = self._table("messages", self._messages.schema, ["zone_id", "ts", "message_id"])
         self._matches = self._table("matches", MATCH_SCHEMA, ["estimate_id"])
 
-    def _sinks(self):
+    def _sinks(self) -> Sinks:
         return {"matches": self._messages.writeStream.foreachBatch(self._apply)}
 
     def _apply(self, batch: DataFrame, batch_id: int) -> None:
-        arrived = self._seen.upsert(batch, batch_id)
-        concerned = arrived.select("zone_id", "ts").distinct()
-        related = self._seen.read(before=batch_id).join(concerned, concerned.columns, "left_semi")
-        self._matches.upsert(match_estimates(related.unionByName(arrived), self._within_hours), batch_id)
+        concerned = self._seen.upsert(batch.distinct(), batch_id).select("zone_id", "ts").distinct()
+        related = self._seen.read()
+        # The first batch, often a large backlog, concerns everything that is stored.
+        if batch_id > 0:
+            related = related.join(concerned, concerned.columns, "left_semi")
+        with temporary_work(self.spark):
+            self._matches.upsert(match_estimates(related, self._within_hours), batch_id)
 
     def result(self) -> DataFrame:
         return self._matches.read()
@@ -75,7 +78,11 @@ def hour_of_day_baselines(readings: DataFrame, min_values: int = 10) -> DataFram
         locatable(readings)
         .where(is_plausible("carbon"))
         .groupBy("zone_id", F.hour("ts").alias("hour_of_day"))
-        .agg(F.avg("carbon").alias("baseline_avg"), F.stddev_samp("carbon").alias("baseline_std"), usable.alias("usable"))
+        .agg(
+            F.avg("carbon").alias("baseline_avg"),
+            F.stddev_samp("carbon").alias("baseline_std"),
+            usable.alias("usable"),
+        )
         .where("usable")
         .drop("usable")
     )
@@ -85,26 +92,36 @@ class BaselineAlerts(StreamJob):
     """Appends one alert for each live value more than ``deviations`` standard deviations from its baseline.
 
     The baselines are computed from ``history`` once and saved with the job: no batch scans the history again, and a
-    restart judges by the same figures.
+    restart judges by the same figures. They are joined batch by batch rather than in the stream's own plan, where
+    stateful deduplication would switch adaptive execution off and leave a very busy zone to one task.
     """
 
+    _KEY = ("zone_id", "hour_of_day")
+
     def __init__(self, messages: DataFrame, folder: str, history: DataFrame, deviations: float = 3.0):
         super().__init__(messages.sparkSession, folder)
-        key = ["zone_id", "hour_of_day"]
+        self._deviations = deviations
         computed = hour_of_day_baselines(history)
-        baselines = self._table("baselines", computed.schema, key)
-        if baselines.last_version() is None:
-            baselines.replace(computed, version=0)
-        self._alerts = once_each(
-            carbon_reports(messages)
-            .withColumn("hour_of_day", F.hour("ts"))
-            .join(baselines.read(), key)
-            .where(F.abs(F.col("carbon") - F.col("baseline_avg")) > deviations * F.col("baseline_std"))
-            .select("message_id", "zone_id", "ts", "carbon", "baseline_avg", "baseline_std")
+        self._baselines = self._table("baselines", computed.schema, self._KEY)
+        if self._baselines.last_version() is None:
+            self._baselines.replace(computed, version=0)
+        self._reports = carbon_reports(messages).select("message_id", "zone_id", "ts", "carbon")
+        self._alerts = self._table("alerts", self._deviating(self._reports).schema, ["message_id"])
+
+    def _deviating(self, reports: DataFrame) -> DataFrame:
+        return (
+            reports.withColumn("hour_of_day", F.hour("ts"))
+            .join(self._baselines.read(), list(self._KEY))
+            .where(F.abs(F.col("carbon") - F.col("baseline_avg")) > self._deviations * F.col("baseline_std"))
+            .select(*reports.columns, "baseline_avg", "baseline_std")
         )
 
-    def _sinks(self):
-        return {"alerts": appends_to(f"{self.folder}/alerts", self._alerts)}
+    def _sinks(self) -> Sinks:
+        return {"alerts": self._reports.writeStream.foreachBatch(self._append)}
+
+    def _append(self, batch: DataFrame, batch_id: int) -> None:
+        """A message that is delivered again gives the same alert, which the table's key shows only once."""
+        self._alerts.upsert(self._deviating(batch).distinct(), batch_id)
 
     def result(self) -> DataFrame:
-        return self._appended("alerts", self._alerts.schema)
+        return self._alerts.read()

@@ -8,7 +8,7 @@ from gridlume.jobs.publish import ranking_writes, read_rankings
 from gridlume.operators.statistics import monthly_means, yearly_stats
 from gridlume.runtime import run_together
 from gridlume.sources.upsert_table import UpsertTable
-from gridlume.streaming.job import StreamJob, upserts_into
+from gridlume.streaming.job import Sinks, StreamJob, upserts_into
 
 
 class LiveYearlyStats(StreamJob):
@@ -20,7 +20,7 @@ class LiveYearlyStats(StreamJob):
         path = f"{folder}/{YEARLY_RESULT}"
         self._collection = UpsertTable(self.spark, path, self._statistics.schema, ["country", "year"], "json")
 
-    def _sinks(self):
+    def _sinks(self) -> Sinks:
         return {"yearly": upserts_into(self._collection, self._statistics)}
 
     def result(self) -> DataFrame:
@@ -37,7 +37,7 @@ class LiveRankings(StreamJob):
         super().__init__(readings.sparkSession, folder)
         self._monthly = monthly_means(readings, country)
 
-    def _sinks(self):
+    def _sinks(self) -> Sinks:
         return {"monthly": self._monthly.writeStream.outputMode("complete").foreachBatch(self._publish)}
 
     def _publish(self, monthly: DataFrame, _batch_id: int) -> None:

@@ -7,7 +7,7 @@ from gridlume.functions.clock import month_number
 from gridlume.operators.current import VALUES, hour_column, latest_messages, why_not_locatable
 from gridlume.operators.statistics import monthly_means_by_country
 from gridlume.sources.quarantine import unusable
-from gridlume.streaming.job import StreamJob, appends_to, upserts_into
+from gridlume.streaming.job import Sinks, StreamJob, appends_to
 
 
 def _latest_per_hour(messages: DataFrame) -> DataFrame:
@@ -24,7 +24,7 @@ class FeedUpsert(StreamJob):
         self._unusable = unusable(messages, why_not_locatable())
         self._current = self._table("current", self._latest.drop("withdrawn").schema, ["zone_id", "hour"])
 
-    def _sinks(self):
+    def _sinks(self) -> Sinks:
         return {
             "current": self._latest.writeStream.outputMode("update").foreachBatch(self._apply),
             "quarantine": appends_to(f"{self.folder}/quarantine", self._unusable),
@@ -53,7 +53,7 @@ class CorrectedMeans(StreamJob):
         super().__init__(messages.sparkSession, folder)
         calendar = {"year": F.year("hour"), "month": F.month("hour")}
         self._latest = _latest_per_hour(messages).drop("message_id", "data_estimated").withColumns(calendar)
-        # Year and month are part of the key so that a filter on them reaches the files.
+        # With year and month in the key, a filter on them is applied before stored changes are merged.
         hour_key = ["year", "month", "zone_id", "hour"]
         self._standing = self._table("standing", self._latest.drop("withdrawn").schema, hour_key)
         self._monthly = self._table("monthly", self._means(self._latest).schema, self._GROUP)
@@ -62,11 +62,13 @@ class CorrectedMeans(StreamJob):
     def _means(standing: DataFrame) -> DataFrame:
         return monthly_means_by_country(standing, F.count("*").alias("n_readings"))
 
-    def _sinks(self):
+    def _sinks(self) -> Sinks:
         return {"standing": self._latest.writeStream.outputMode("update").foreachBatch(self._apply)}
 
     def _apply(self, batch: DataFrame, batch_id: int) -> None:
-        changed = self._standing.upsert(batch, batch_id, delete_where=F.col("withdrawn"))
+        # Stored in order of time, so that later batches can skip the pages of months that they leave alone.
+        in_order = batch.sortWithinPartitions("year", "month")
+        changed = self._standing.upsert(in_order, batch_id, delete_where=F.col("withdrawn"))
         month_no = month_number(F.col("year"), F.col("month"))
         months = changed.select("year", month_no).distinct().collect()
         touched = F.col("year").isin({year for year, _ in months}) & month_no.isin([number for _, number in months])

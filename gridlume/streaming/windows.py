@@ -3,12 +3,12 @@
 from pyspark.sql import DataFrame
 from pyspark.sql import functions as F
 
-from gridlume.functions.clock import hour_number
+from gridlume.functions.clock import block_of, hour_number
 from gridlume.functions.measures import is_finite, means
 from gridlume.operators.current import ZONE_HOUR, by_zone_hour, locatable
-from gridlume.operators.timeline import block_of, merge_spans
+from gridlume.operators.timeline import merge_spans
 from gridlume.schema import MEASURES
-from gridlume.streaming.job import StreamJob, appends_to, once_each, upserts_into
+from gridlume.streaming.job import Sinks, StreamJob, appends_to, once_each, upserts_into
 
 
 def carbon_reports(messages: DataFrame) -> DataFrame:
@@ -25,19 +25,20 @@ class DailyMeans(StreamJob):
 
     def __init__(self, messages: DataFrame, folder: str, closes_after_hours: int = 48):
         super().__init__(messages.sparkSession, folder)
-        dated = messages.where(~F.col("withdrawn") & F.col("ts").isNotNull()).withColumn("day", F.col("ts").cast("date"))
-        closing = F.col("day").cast("timestamp_ntz") + F.make_dt_interval(hours=F.lit(closes_after_hours))
-        late = F.col("published_at") > closing
-        self._late = once_each(dated.where(late))
+        day, late = F.col("ts").cast("date"), F.col("late")
+        closing = day.cast("timestamp_ntz") + F.make_dt_interval(hours=F.lit(closes_after_hours))
+        stated = messages.where(~F.col("withdrawn") & F.col("ts").isNotNull())
+        dated = stated.withColumns({"day": day, "late": F.col("published_at") > closing})
+        self._late = once_each(dated.where(late).drop("late"))
         self._days = (
-            once_each(dated)
+            once_each(dated.select("message_id", "country", "day", late, *MEASURES))
             .withColumns({measure: F.when(~late, F.col(measure)) for measure in MEASURES})
             .groupBy("country", "day")
             .agg(F.count_if(~late).alias("n_on_time"), F.count_if(late).alias("n_late"), *means())
         )
         self._daily = self._table("daily", self._days.schema, ["country", "day"])
 
-    def _sinks(self):
+    def _sinks(self) -> Sinks:
         return {"daily": upserts_into(self._daily, self._days), "late": appends_to(f"{self.folder}/late", self._late)}
 
     def result(self) -> DataFrame:
@@ -65,7 +66,7 @@ class SlidingMeans(StreamJob):
         )
         self._windows = self._table("windows", self._means.schema, ["zone_id", "window_start"])
 
-    def _sinks(self):
+    def _sinks(self) -> Sinks:
         return {"windows": upserts_into(self._windows, self._means)}
 
     def result(self) -> DataFrame:
@@ -97,7 +98,7 @@ class HighCarbonEpisodes(StreamJob):
         )
         self._spans = self._table("spans", self._hours.schema, ZONE_HOUR)
 
-    def _sinks(self):
+    def _sinks(self) -> Sinks:
         return {"spans": upserts_into(self._spans, self._hours)}
 
     def result(self) -> DataFrame:

@@ -1,20 +1,27 @@
 import os
+from collections.abc import Iterator
 
 import pytest
 from pyspark.sql import SparkSession
 
+from gridlume.operators.skew import ASSUME_HOT_KEYS
 from tests.odd_tables import odd_tables
 from tests.rows import write_tables
 
 
 @pytest.fixture(scope="session")
-def spark() -> SparkSession:
-    """A session far from UTC, with a half-hour offset and daylight saving, so that no result can lean on its zone."""
+def spark(tmp_path_factory) -> SparkSession:
+    """A session far from UTC, with a half-hour offset and daylight saving, so that no result can lean on its zone.
+
+    As on a cluster, a task that fails is tried again.
+    """
     session = (
-        SparkSession.builder.master("local[*]")
+        SparkSession.builder.master("local[*,2]")
         .config("spark.sql.shuffle.partitions", "8")
         .config("spark.sql.session.timeZone", "America/St_Johns")
+        .config("spark.checkpoint.dir", str(tmp_path_factory.mktemp("shared")))
         .config("spark.driver.memory", "6g")
+        .config("spark.python.sql.dataFrameDebugging.enabled", "false")
         .config("spark.ui.enabled", "false")
         .config("spark.ui.showConsoleProgress", "false")
         .getOrCreate()
@@ -23,6 +30,14 @@ def spark() -> SparkSession:
     return session
 
 
+@pytest.fixture
+def hot_keys_assumed(spark) -> Iterator[None]:
+    """Make every operator take its plan for hot keys, which inputs this small would never call for."""
+    spark.conf.set(ASSUME_HOT_KEYS, "true")
+    yield
+    spark.conf.unset(ASSUME_HOT_KEYS)
+
+
 @pytest.fixture(scope="session")
 def sample_dir() -> str:
     return f"{os.environ['TEST_DATA_DIR']}/sf0.01"

@@ -6,8 +6,7 @@ All of it is made up for the tests, the corrupted cells and error pages included
 import random
 from datetime import datetime, timedelta
 
-from gridlume.functions.clock import EPOCH
-from gridlume.operators.timeline import BLOCK_HOURS
+from gridlume.functions.clock import BLOCK_HOURS, EPOCH
 from gridlume.schema import HEADERS
 from tests.rows import DAY, HOUR, INF, NAN
 
@@ -44,6 +43,7 @@ def _readings(draw: random.Random) -> list[dict]:
         copying = draw.sample(sorted(_ZONES), 2)
         for zone, country in _ZONES.items():
             carbon, cfe = draw.uniform(200, 450), draw.uniform(60, 95)
+            lacks_cfe = start.year == 2021 and country == "Italy"
             for hour in range(72):
                 stuck = 44 <= hour < 52 and zone.startswith("IT")
                 if not stuck:
@@ -60,10 +60,14 @@ def _readings(draw: random.Random) -> list[dict]:
                             "country": _sometimes(draw, country, _SPELLINGS),
                             "zone_id": _sometimes(draw, zone, [None], share / 3),
                             "carbon": shared_day[hour] if copied else _sometimes(draw, carbon, _ODD_VALUES, share),
-                            "cfe": None if start.year == 2021 and country == "Italy" else _sometimes(draw, cfe, _ODD_VALUES, share),
+                            "cfe": None if lacks_cfe else _sometimes(draw, cfe, _ODD_VALUES, share),
                             "data_estimated": draw.choice([True, False, False, None]),
                         }
                     )
+    details = random.Random(0)
+    for row in rows:
+        row["renewable_percentage"] = _sometimes(details, details.uniform(30, 80), _ODD_VALUES)
+        row["data_source"] = _sometimes(details, "Grid desk", _SPELLINGS, 0.3)
     rows.append({"record_id": len(rows), "zone_id": "no times"})
     rows.append({"record_id": len(rows)})
     rows += draw.sample(rows, 60) + rows[30:31] * 500
@@ -110,9 +114,12 @@ def _cells(draw: random.Random) -> dict:
 
 
 def _body(draw: random.Random) -> str:
+    def field(text: str) -> str:
+        is_quoted = set(text) & set(',"') or draw.random() < 0.1
+        return '"' + text.replace('"', '""') + '"' if is_quoted else text
+
     def line(cells: list[str | None]) -> str:
-        texts = (cell or "" for cell in cells)
-        return ",".join('"' + t.replace('"', '""') + '"' if set(t) & set(',"') or draw.random() < 0.1 else t for t in texts)
+        return ",".join(field(cell or "") for cell in cells)
 
     names = draw.sample(list(HEADERS), _sometimes(draw, len(HEADERS), [5], 0.15))
     names += _sometimes(draw, [], [["country"], ["Data-source"], ["", "Révision, 😀"]], 0.3)
@@ -127,7 +134,8 @@ def _body(draw: random.Random) -> str:
 
 
 def _source_files(draw: random.Random) -> list[dict]:
-    odd_bodies = [None, None, "", "", "\ufeff", "\n\r\n", "\r", "<html>busy</html>", '{"status":"queued"}', 'a,"b,c\n1,2']
+    odd_bodies = [None, None, "", "", "\ufeff", "\n\r\n", "\r"]
+    odd_bodies += ["<html>busy</html>", '{"status":"queued"}', 'a,"b,c\n1,2']
     rows = [
         {
             "file_id": file_id,
@@ -140,7 +148,8 @@ def _source_files(draw: random.Random) -> list[dict]:
     ]
     rows += [{**row, "file_id": 1000 + row["file_id"], "fetched_at": row["fetched_at"] + HOUR} for row in rows[:30]]
     only = {"fetched_at": datetime(2022, 1, 1), "file_name": "x.csv"}
-    return [*rows, {**only, "file_id": -1, "dataset": "failed"}, {**only, "file_id": -2, "dataset": "junk", "body": "?"}]
+    rows += [{**only, "file_id": -1, "dataset": "failed"}, {**only, "file_id": -2, "dataset": "junk", "body": "?"}]
+    return rows
 
 
 def odd_tables(seed: int = 1) -> dict[str, list[dict]]:

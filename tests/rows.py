@@ -14,14 +14,15 @@ from gridlume.schema import HEADERS, sanitize
 NAN, INF = float("nan"), float("inf")
 HOUR, DAY = timedelta(hours=1), timedelta(days=1)
 
-_ID, _TEXT, _TIME, _FLOAT, _FLAG = pa.int64(), pa.string(), pa.timestamp("us"), pa.float32(), pa.bool_()
+_ID, _TEXT, _TIME, _FLAG = pa.int64(), pa.string(), pa.timestamp("us"), pa.bool_()
+_FLOAT, _DOUBLE = pa.float32(), pa.float64()
 _VALUES = {"ts": _TIME, "country": _TEXT, "zone_id": _TEXT, "carbon": _FLOAT, "cfe": _FLOAT, "data_estimated": _FLAG}
 SCHEMAS = {
-    "readings": {"record_id": _ID, **_VALUES},
+    "readings": {"record_id": _ID, **_VALUES, "renewable_percentage": _FLOAT, "data_source": _TEXT},
     "raw_readings": {"line_id": _ID, "dataset": _TEXT, **dict.fromkeys(HEADERS, _TEXT)},
     "source_files": {"file_id": _ID, "dataset": _TEXT, "file_name": _TEXT, "fetched_at": _TIME, "body": _TEXT},
     "reading_feed": {"message_id": _ID, "published_at": _TIME, "withdrawn": _FLAG, **_VALUES},
-    "run_times": {"query_no": _ID, "tipo": _TEXT, "formato": _TEXT, "load_time": pa.float64(), "exec_time": pa.float64()},
+    "run_times": {"query_no": _ID, "tipo": _TEXT, "formato": _TEXT, "load_time": _DOUBLE, "exec_time": _DOUBLE},
     "countries": {"country": _TEXT, "dataset": _TEXT, "grid_region": _TEXT, "utc_offset_minutes": pa.int32()},
 }
 

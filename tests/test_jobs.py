@@ -4,6 +4,7 @@ from datetime import datetime
 from pathlib import Path
 
 import pytest
+from pyspark import TaskContext
 
 from gridlume.cli import main
 from gridlume.jobs.analysis import MONTHLY_SCHEMA, YEARLY_SCHEMA, compare_formats
@@ -15,8 +16,9 @@ from gridlume.jobs.run_times import export_run_times
 from gridlume.operators.prepare import prepare_text
 from gridlume.plans.quality import validate_raw_readings
 from gridlume.schema import HEADERS, REQUIRED
-from gridlume.sources.datasets import load_dataset
+from gridlume.sources.datasets import load_dataset, write_datasets
 from gridlume.sources.formats import FORMATS
+from gridlume.sources.upsert_table import UpsertTable
 from tests.compare import assert_same_rows
 from tests.rows import HOUR, frame, message, reading, readings, tuples, write_tables
 
@@ -70,6 +72,30 @@ class TestPublish:
         assert documents.read(spark, "query_1", YEARLY_SCHEMA).count() == 3
         assert documents.read(spark, "query_2", MONTHLY_SCHEMA).count() == 2
 
+    def test_dashboards_are_served_from_what_was_published(self, spark, source, tmp_path):
+        publish(spark, str(source), f"{tmp_path}/results")
+
+        def points(*options: str) -> list[tuple]:
+            main(["dashboard", *options, "--source", f"{tmp_path}/results", "--output", f"{tmp_path}/points"])
+            return tuples(spark.read.parquet(f"{tmp_path}/points"))
+
+        start, new_year = datetime(2021, 1, 1), datetime(2022, 1, 1)
+        assert points("yearly", "--countries", "Sweden") == [
+            ("carbon", "Sweden", start, 5),
+            ("cfe", "Sweden", start, 99),
+        ]
+        assert points("monthly", "--between", "2021-12-02", "2022-01-01") == [
+            ("carbon", "carbon intensity", new_year, 300),
+            ("cfe", "", new_year, 30),
+        ]
+
+    def test_timing_lists_every_variant_and_releases_its_cache(self, spark, source, tmp_path):
+        main(["time", "--source", str(source), "--destination", str(tmp_path), "--formats", "csv", "--repeats", "1"])
+        timings = [line.split(",") for line in csv_lines(tmp_path / "times")[1:]]
+        assert sorted(row[:3] for row in timings) == [[n, kind, "csv"] for n in "12" for kind in ("df", "strict")]
+        assert all(float(seconds) > 0 for row in timings for seconds in row[3:])
+        assert spark._jsparkSession.sharedState().cacheManager().isEmpty()
+
     def test_bad_input_stops_the_job_before_anything_is_written(self, spark, source, tmp_path):
         put_dataset(source, "norway", HEADER.rpartition(",")[0], "2021-01-01 00:00:00,Norway,1")
         with pytest.raises(ValueError, match="norway_dataset.csv.*CFE"):
@@ -93,8 +119,9 @@ class TestIngest:
             download(7, f"{HEADER},COUNTRY", "e.csv"),
         ]
         data_dir, base, quarantine = write_tables(tmp_path, source_files=files), f"{tmp_path}/data", f"{tmp_path}/bad"
+        source = f"{data_dir}/source_files.parquet"
         for _ in range(2):
-            main(["ingest", "--source", f"{data_dir}/source_files.parquet", "--destination", base, "--quarantine", quarantine])
+            main(["ingest", "--source", source, "--destination", base, "--quarantine", quarantine])
 
         for file_format in FORMATS:
             stored = prepare_text(load_dataset(spark, base, f"italy/italy_dataset.{file_format}"))
@@ -179,7 +206,8 @@ def test_merging_the_same_or_older_messages_again_changes_nothing(spark, tmp_pat
 def test_a_refresh_writes_only_touched_years_and_deletes_emptied_ones(spark, tmp_path):
     rows = [reading(NOON, 900), reading(NOON + HOUR, 100), reading(datetime(2023, 1, 1), 5)]
     current = hourly_rows(readings(spark, [*rows, reading(NOON, zone_id="S", country="Sweden")]))
-    feed = frame(spark, "reading_feed", [message(1, NOON, withdrawn=True), message(2, NOON, 7, zone_id="S", country=None)])
+    messages = [message(1, NOON, withdrawn=True), message(2, NOON, 7, zone_id="S", country=None)]
+    feed = frame(spark, "reading_feed", messages)
     statistics = PublishedYearlyStats(spark, str(tmp_path))
     statistics.publish(current)
     for _ in range(2):
@@ -195,9 +223,11 @@ def test_a_refresh_writes_only_touched_years_and_deletes_emptied_ones(spark, tmp
 
 def test_valid_and_quarantined_lines_together_are_the_input(spark, tmp_path):
     good = {"dataset": "italy", "ts": str(NOON), "country": "Italy", "zone_id": "A", "carbon": "1500", "cfe": " 0 "}
-    lines = [{**good, "line_id": 1}, {**good, "line_id": 2, "zone_id": " ", "cfe": "55 %"}, {**good, **HEADERS, "line_id": 3}]
+    flaws = {1: {}, 2: {"zone_id": " ", "cfe": "55 %"}, 3: HEADERS}
+    lines = [{**good, **cells, "line_id": line_id} for line_id, cells in flaws.items()]
     validate_raw_readings(spark, write_tables(tmp_path, raw_readings=lines), str(tmp_path / "out"))
-    valid, quarantined = (spark.read.parquet(f"{tmp_path}/out/lines/verdict={name}") for name in ("valid", "quarantined"))
+    valid = spark.read.parquet(f"{tmp_path}/out/lines/verdict=valid")
+    quarantined = spark.read.parquet(f"{tmp_path}/out/lines/verdict=quarantined")
     assert tuples(valid, "line_id", "ts", "carbon", "cfe") == [(1, NOON, 1500, 0)]
     assert tuples(quarantined.select("line_id", "original.cfe", "reasons")) == [
         (2, "55 %", "no_zone,bad_cfe"),
@@ -218,9 +248,45 @@ def test_an_unsupported_format_is_an_error(spark, tmp_path):
     assert not list(tmp_path.iterdir())
 
 
-def test_named_queries_run_from_the_command_line(spark, tmp_path, capsys):
-    data_dir = write_tables(tmp_path, readings=[reading(NOON, record_id=1)])
-    main(["query", "monthly_means", "--source", data_dir, "--output", f"{tmp_path}/out"])
-    assert_same_rows(spark.read.parquet(f"{tmp_path}/out"), spark.createDataFrame([(2024, 6, 100.0, 50.0)], MONTHLY_SCHEMA))
-    main(["list"])
-    assert "stream_zone_status" in capsys.readouterr().out
+def test_tasks_that_die_while_writing_lose_and_double_nothing(spark, tmp_path):
+    def die_after_the_last_row(batches):
+        yield from batches
+        if TaskContext.get().attemptNumber() == 0:
+            raise ConnectionError("this failure is staged by the test")
+
+    cells = [f"string(id) AS {name}" for name in REQUIRED]
+    lines = spark.range(0, 300, numPartitions=2).selectExpr("if(id % 3 = 0, 'italy', 'sweden') AS dataset", *cells)
+    failing = lines.mapInArrow(die_after_the_last_row, lines.schema)
+
+    write_datasets(failing, f"{tmp_path}/data", "csv")
+    assert load_dataset(spark, f"{tmp_path}/data", "italy/italy_dataset.csv").count() == 100
+    table = UpsertTable(spark, f"{tmp_path}/table", lines.schema, ["ts"])
+    table.upsert(failing, 0)
+    assert_same_rows(table.read(), lines)
+
+
+class TestCommandLine:
+    def test_a_named_query_takes_its_parameters_as_options(self, spark, tmp_path):
+        rows = [reading(NOON, record_id=1), reading(NOON, 7, record_id=2, country="Sweden")]
+        command = ["query", "monthly_means", "--source", write_tables(tmp_path, readings=rows)]
+        for options, carbon in (([], 100.0), (["--country", "Sweden"], 7.0)):
+            main([*command, *options, "--output", f"{tmp_path}/out"])
+            expected = spark.createDataFrame([(2024, 6, carbon, 50.0)], MONTHLY_SCHEMA)
+            assert_same_rows(spark.read.parquet(f"{tmp_path}/out"), expected)
+
+    def test_queries_are_listed_and_explained(self, capsys):
+        main(["list"])
+        assert "stream_zone_status" in capsys.readouterr().out
+        with pytest.raises(SystemExit):
+            main(["query", "monthly_means_as_of", "--help"])
+        assert "default: 2025-01-01 00:00:00" in capsys.readouterr().out
+
+    def test_intake_and_merge_carry_on_from_their_folders(self, spark, tmp_path, capsys):
+        for feed in ([message(1, NOON, 5)], [message(2, NOON + HOUR, 6)]):
+            inputs = {"source_files": [download(1, "x")], "readings": [reading(NOON, record_id=1)]}
+            data_dir = write_tables(tmp_path, reading_feed=feed, **inputs)
+            main(["intake", "--source", f"{data_dir}/source_files.parquet", "--destination", f"{tmp_path}/intake"])
+            main(["merge", "--source", data_dir, "--destination", f"{tmp_path}/store"])
+        assert capsys.readouterr().out.splitlines() == ["recorded as run 1", "no new downloads"]
+        merged = ReadingStore(spark, f"{tmp_path}/store").read()
+        assert tuples(merged, "carbon", "outcome") == [(5, "updated"), (6, "inserted")]

@@ -91,7 +91,8 @@ class TestDailyLevels:
         draw = random.Random(0)
         values = {f"wild {n}": [draw.uniform(0, 1500) for _ in range(10 + n % 7)] for n in range(150)}
         values |= {"split": [0, 1500] * 6, "flat": [7] * 10 + [NAN, -1], "short": [1] * 9 + [None]}
-        rows = [row for zone, carbon in values.items() for row in series(datetime(2024, 5, 1), carbon, step=DAY, zone_id=zone)]
+        start = datetime(2024, 5, 1)
+        rows = [row for zone, carbon in values.items() for row in series(start, carbon, step=DAY, zone_id=zone)]
         daily = daily_levels.daily_carbon(readings(spark, rows))
         self.assert_least_loss(daily_levels.robust_trends(daily), fetched(daily))
 
@@ -163,7 +164,8 @@ class TestNeighbours:
     def test_many_cells_and_a_third_of_the_zones_alike(self, spark):
         draw = np.random.default_rng(0)
         varied = draw.uniform(0, 80, (300, 3)) @ draw.uniform(0, 0.4, (3, 24)) + draw.normal(0, 0.5, (300, 24))
-        self.assert_exact(spark, draw.permutation(np.vstack([varied, varied[:4], np.tile(varied[9], (150, 1))])), cell_size=10)
+        profiles = np.vstack([varied, varied[:4], np.tile(varied[9], (150, 1))])
+        self.assert_exact(spark, draw.permutation(profiles), cell_size=10)
 
     @pytest.mark.parametrize("n_zones", [1, 4])
     def test_fewer_zones_than_neighbours(self, spark, n_zones):
@@ -213,11 +215,12 @@ class TestImputation:
     def test_held_out_values_do_not_influence_predictions(self, spark, odd_dir):
         rows = tables.readings(spark, odd_dir)
         result = imputation.impute_carbon(rows)
-        expected = f"SELECT zone_id, hour, if(known, 'test', 'filled') AS role, if(known, carbon, NULL) AS actual"
+        expected = "SELECT zone_id, hour, if(known, 'test', 'filled') AS role, if(known, carbon, NULL) AS actual"
         assert_same_rows(result.drop("predicted"), run_sql(f"{expected} FROM {self.KEPT} WHERE NOT trains", odd_dir))
         assert fetched(result).predicted.between(0, 1500).all()
         altered = F.expr("if(hour(ts) % 6 = 0 AND carbon BETWEEN 0 AND 1500, float(1), carbon)")
-        assert_same_rows(imputation.impute_carbon(rows.withColumn("carbon", altered)).drop("actual"), result.drop("actual"))
+        again = imputation.impute_carbon(rows.withColumn("carbon", altered))
+        assert_same_rows(again.drop("actual"), result.drop("actual"))
 
     def test_a_zone_without_known_carbon_borrows_from_all_zones(self, spark):
         known = [reading(BLOCK_EDGE + hour * HOUR, 500 - 50 * hour, 10 * hour) for hour in range(1, 6)]
@@ -270,7 +273,8 @@ class TestOutlook:
     def test_bands_hold_about_95_percent_of_held_out_months(self, spark):
         truth = 30 + np.arange(84) / 5 + np.random.default_rng(0).normal(0, 2, (150, 84))
         projected = self.project(spark, {f"{n:03d}": values[:48].tolist() for n, values in enumerate(truth)})
-        assert pd.Series(truth[:, 48:].ravel()).between(projected.lower, projected.upper).mean() == pytest.approx(0.95, abs=0.02)
+        inside = pd.Series(truth[:, 48:].ravel()).between(projected.lower, projected.upper)
+        assert inside.mean() == pytest.approx(0.95, abs=0.02)
 
     def test_short_clean_and_worsening_histories(self, spark):
         projected = self.project(spark, {"too short": [1, 2], "clean": [90, 95, 99], "worsening": [60, 50, 45, 30]})

@@ -1,11 +1,13 @@
 """Every named query on ordinary, odd and empty tables, held to its SQL where it has some."""
 
+import re
 from concurrent.futures import ThreadPoolExecutor
+from pathlib import Path
 
 import pyarrow as pa
 import pytest
 
-from gridlume.plans.catalogue import named_queries, sql_of
+from gridlume.plans.catalogue import named_queries, sql_of, summary_of
 from tests.compare import assert_same_rows, run_sql
 
 WITH_SQL = [name for name in named_queries() if sql_of(name)]
@@ -56,3 +58,9 @@ def test_query_without_sql_accepts_empty_tables(result_of, name, tables):
 def test_comparison_notices_a_difference(other):
     with pytest.raises(AssertionError):
         assert_same_rows(pa.table({"key": ["a", "b"], "mean": [1.0, None]}), pa.table(other))
+
+
+def test_the_documented_list_of_queries_is_up_to_date():
+    listing = (Path(__file__).parent.parent / "docs" / "queries.md").read_text(encoding="utf-8")
+    documented = dict(re.findall(r"^\| `(\w+)` \| (.*) \|$", listing, re.MULTILINE))
+    assert documented == {name: summary_of(query) for name, query in named_queries().items()}

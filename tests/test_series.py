@@ -6,8 +6,8 @@ from datetime import datetime
 import pytest
 from pyspark.sql import functions as F
 
+from gridlume.functions.clock import BLOCK_HOURS
 from gridlume.operators import coverage, hourly
-from gridlume.operators.timeline import BLOCK_HOURS
 from gridlume.plans import countries, zones
 from tests.compare import assert_same_rows, run_sql
 from tests.odd_tables import BLOCK_EDGE

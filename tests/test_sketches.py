@@ -12,9 +12,10 @@ from gridlume.plans import approximate
 from gridlume.plans import shared_sql as sql
 from gridlume.sources import tables
 from tests.compare import assert_same_rows, run_sql
-from tests.rows import reading, readings, tuples
+from tests.rows import reading, tuples, write_tables
 
-CARBON_BY_GROUP = f"SELECT country, year, list(carbon) AS carbon FROM {sql.PLACED_READINGS} WHERE isfinite(carbon) GROUP BY ALL"
+CARBON_BY_GROUP = f"""
+SELECT country, year, list(carbon) AS carbon FROM {sql.PLACED_READINGS} WHERE isfinite(carbon) GROUP BY ALL"""
 
 
 @pytest.fixture(params=["sample_dir", "odd_dir"])
@@ -23,7 +24,8 @@ def data_dir(request):
 
 
 def carbon_by_group(data_dir: str) -> dict[tuple, np.ndarray]:
-    return {(row["country"], row["year"]): np.array(row["carbon"]) for row in run_sql(CARBON_BY_GROUP, data_dir).to_pylist()}
+    groups = run_sql(CARBON_BY_GROUP, data_dir).to_pylist()
+    return {(group["country"], group["year"]): np.array(group["carbon"]) for group in groups}
 
 
 def test_percentiles_are_values_within_one_percent_of_their_rank(spark, data_dir):
@@ -63,7 +65,8 @@ def assert_frequent(found, counts: Counter):
 
 def test_frequent_pairs(spark, odd_dir):
     pairs = run_sql(f"SELECT carbon, cfe FROM {sql.READINGS} WHERE isfinite(carbon) AND isfinite(cfe)", odd_dir)
-    assert_frequent(tuples(approximate.approx_frequent_values(spark, odd_dir)), Counter(zip(*pairs.to_pydict().values())))
+    counts = Counter(zip(*pairs.to_pydict().values()))
+    assert_frequent(tuples(approximate.approx_frequent_values(spark, odd_dir)), counts)
 
 
 def test_frequent_pairs_when_tasks_see_far_more_pairs_than_they_keep(spark):
@@ -86,20 +89,20 @@ def test_sampled_means_are_near_the_true_ones(spark, data_dir):
 
 
 def test_the_sample_depends_on_the_seed_but_not_on_the_layout(spark, odd_dir):
-    rows = tables.readings(spark, odd_dir)
+    rows = tables.keyed_readings(spark, odd_dir)
     sample = sketches.sample_country_years(rows, size=20, seed=1)
     assert_same_rows(sketches.sample_country_years(rows.repartition(5), size=20, seed=1), sample)
     assert tuples(sketches.sample_country_years(rows, size=20, seed=2), "record_id") != tuples(sample, "record_id")
 
 
-def test_each_copy_of_a_record_is_drawn_on_its_own(spark):
+def test_each_copy_of_a_record_is_drawn_on_its_own(spark, tmp_path):
     """With 10 of 30 rows drawn and 10 of them copies, the copies in a sample follow the hypergeometric law."""
     rows = [
         reading(datetime(2024, 1, 1), float(number < 10), country=str(group), record_id=100 * group + max(number, 9))
         for group in range(600)
         for number in range(30)
     ]
-    sample = sketches.sample_country_years(readings(spark, rows), size=10)
+    sample = sketches.sample_country_years(tables.keyed_readings(spark, write_tables(tmp_path, readings=rows)), size=10)
     copies = np.array(tuples(sample.groupBy("country").agg(F.sum("carbon").alias("copies")), "copies"))
     assert copies.mean() == pytest.approx(10 / 3, abs=0.2)
     assert copies.var() == pytest.approx(10 * (1 / 3) * (2 / 3) * (20 / 29), abs=0.35)

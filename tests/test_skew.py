@@ -8,14 +8,11 @@ from pyspark.sql import functions as F
 
 from gridlume.operators.components import component_roots
 from gridlume.operators.country_names import resolve_spellings
-from gridlume.operators.estimates import match_estimates
-from gridlume.operators.revisions import version_history
-from gridlume.operators.skew import OrderedGroups, with_group_totals
-from gridlume.plans.live import STREAM_ESTIMATE_ERRORS_SQL
-from gridlume.plans.maintenance import REVISION_HISTORY_SQL
+from gridlume.operators.current import current_readings
+from gridlume.operators.skew import OrderedGroups, is_lopsided, with_group_totals
+from gridlume.plans.catalogue import named_queries, sql_of
 from gridlume.plans.quality import RESOLVE_COUNTRY_NAMES_SQL
 from gridlume.sources import tables
-from gridlume.streaming.windows import carbon_reports
 from tests.compare import assert_same_rows, run_sql
 from tests.rows import tuples, write_tables
 
@@ -27,32 +24,59 @@ def lopsided(spark):
 
 
 def test_group_totals_equal_a_window(lopsided):
-    totals = with_group_totals(lopsided, ["key"], [F.sum("value").alias("total")], "id")
+    totals = with_group_totals(lopsided, ["key"], {"total": F.sum("value")}, "id")
     expected = lopsided.withColumn("total", F.sum("value").over(Window.partitionBy("key")))
     assert_same_rows(totals.select(*expected.columns), expected)
 
 
+@pytest.mark.usefixtures("hot_keys_assumed")
 def test_a_large_group_is_sliced_evenly_and_gives_the_same_windows(lopsided):
     def steps(groups: OrderedGroups):
         value = F.col("value")
         thinned = groups.with_previous("previous", value).where(~F.col("id").between(400, 2200))
         return thinned.with_position("position").with_next("next", value).with_running_min("least", value).rows
 
-    plain, sliced = (OrderedGroups.of(lopsided, ["key"], ["id"], limit) for limit in (1500, 1499))
-    assert (plain.sliced, sliced.sliced) == (False, True)
+    plain, sliced = OrderedGroups(lopsided, ["key"], ["id"], sliced=False), OrderedGroups.of(lopsided, ["key"], ["id"])
     assert max(size for _, size in tuples(sliced.rows.groupBy("slice").count())) < 600
     expected = steps(plain)
     assert_same_rows(steps(sliced).select(*expected.columns), expected)
 
 
-def test_version_history_of_sliced_hours(spark, odd_dir):
-    history = version_history(tables.feed(spark, odd_dir), largest_unsliced=10)
-    assert_same_rows(history, run_sql(REVISION_HISTORY_SQL, odd_dir))
-
-
-def test_estimate_matches_of_sliced_hours(spark, odd_dir):
-    messages = carbon_reports(tables.feed(spark, odd_dir)).where("data_estimated IS NOT NULL").distinct()
-    assert_same_rows(match_estimates(messages, largest_unsliced=10), run_sql(STREAM_ESTIMATE_ERRORS_SQL, odd_dir))
+@pytest.mark.parametrize(
+    ("n_rows", "key", "expected"),
+    [
+        (3_000_000, "if(id % 3 = 0, 0, id)", True),
+        (12_000_000, "id", False),
+        (3_000, "0", False),
+        (0, "id", False),
+    ],
+)
+def test_only_a_large_and_uneven_load_is_lopsided(spark, n_rows, key, expected):
+    assert is_lopsided(spark.range(n_rows).selectExpr(f"{key} AS key"), ["key"]) == expected
+
+
+def test_an_hour_with_a_third_of_all_rows_collapses_before_the_shuffle(spark, capsys):
+    zone = "string(if(id % 3 = 0, 0, id)) AS zone_id"
+    rows = spark.range(3_000_000).selectExpr("id AS record_id", zone, "TIMESTAMP_NTZ '2024-01-01 00:00:00' AS ts")
+    current_readings(rows).explain()
+    assert "row_number(), 1, Partial" in capsys.readouterr().out.partition("Exchange")[2]
+
+
+@pytest.mark.usefixtures("hot_keys_assumed")
+@pytest.mark.parametrize(
+    "name",
+    [
+        "dedupe_readings",
+        "largest_ramps",
+        "merge_feed",
+        "resumable_ingest",
+        "revision_history",
+        "stream_estimate_errors",
+        "zone_vs_country",
+    ],
+)
+def test_the_plan_for_hot_keys_equals_the_sql(spark, odd_dir, name):
+    assert_same_rows(named_queries()[name](spark, odd_dir), run_sql(sql_of(name), odd_dir))
 
 
 def test_components_of_a_long_chain_a_hub_and_a_random_graph(spark):

@@ -6,10 +6,11 @@ import pytest
 from pyspark.sql.datasource import DataSource, DataSourceWriter, WriterCommitMessage
 from pyspark.sql.types import StructType
 
+from gridlume.runtime import materialized, temporary_work
 from gridlume.schema import HEADERS, REQUIRED, sanitize, with_short_names
 from gridlume.sources import datasets
 from gridlume.sources.documents import ConnectorStore, JsonFolderStore
-from gridlume.sources.filesystem import OwnFolders
+from gridlume.sources.filesystem import OwnFolders, exists
 from gridlume.sources.formats import FORMATS
 from gridlume.sources.upsert_table import UpsertTable
 from gridlume.sources.yearly_store import YearlyStore
@@ -17,7 +18,8 @@ from tests.compare import assert_same_rows
 from tests.rows import frame, reading, readings, tuples
 
 AWKWARD_TEXT = [None, "", " a ", "a,b", '"', 'say ""hi""', "x\ny", "x\r\ny", "\\", "#", "\\N", "é😀", "\x00"]
-AWKWARD_NAMES = ["italy", "007", "", "..", "../up", "a/b", "_hidden", ".dot", "a b+c", "50%", "%", "é", "*{x}[y]", "k=v:w"]
+AWKWARD_NAMES = ["italy", "007", "", "..", "../up", "a/b", "_hidden", ".dot", "a b+c", "50%", "%"]
+AWKWARD_NAMES += ["é", "*{x}[y]", "k=v:w"]
 
 
 def text_rows(spark, rows):
@@ -25,7 +27,8 @@ def text_rows(spark, rows):
 
 
 def load_all(spark, base):
-    loaded = datasets.load_datasets(spark, str(base), datasets.list_datasets(spark, str(base)), with_short_names)
+    file_names = datasets.list_datasets(spark, str(base))
+    loaded = datasets.load_datasets(spark, str(base), file_names, with_short_names, dataset=datasets.dataset_of)
     return loaded.select("dataset", *REQUIRED)
 
 
@@ -49,9 +52,20 @@ def test_csv_keeps_the_headers_and_other_formats_sanitise_them(spark, tmp_path,
     assert stored.columns == (headers if file_format == "csv" else [sanitize(header) for header in headers])
 
 
+def test_datasets_with_the_same_columns_share_a_scan(spark, tmp_path, capsys):
+    bodies = {"a.csv": "x,y\n1,2", "b.csv": "y,x\n4,3", "c.csv": "x,y\n5,6"}
+    for name, body in bodies.items():
+        (tmp_path / name).write_text(body)
+    loaded = datasets.load_datasets(spark, str(tmp_path), list(bodies), lambda rows: rows)
+    assert tuples(loaded) == [("1", "2"), ("3", "4"), ("5", "6")]
+    loaded.explain()
+    assert capsys.readouterr().out.count("FileScan") == 2
+
+
 def test_csv_types_are_inferred_on_request(spark, tmp_path):
     (tmp_path / "x.csv").write_text("a,b\r\n1.5,x\r\n")
-    assert datasets.load_dataset(spark, str(tmp_path), "x.csv", inferSchema=True).dtypes == [("a", "double"), ("b", "string")]
+    inferred = datasets.load_dataset(spark, str(tmp_path), "x.csv", inferSchema=True)
+    assert inferred.dtypes == [("a", "double"), ("b", "string")]
 
 
 @pytest.mark.parametrize("file_name", ["italy/a.json", "italy/a.CSV", "italy/a.csv.tmp", "csv", "a.csv/b"])
@@ -105,6 +119,14 @@ def test_only_folders_made_by_the_run_are_removed(spark, tmp_path):
     assert (found.exists(), made.exists()) == (True, False)
 
 
+def test_temporary_work_removes_its_own_tables_and_no_others(spark):
+    lasting = materialized(spark.range(3))
+    with temporary_work(spark):
+        (file, *_) = materialized(spark.range(3)).inputFiles()
+        assert exists(spark, file)
+    assert (exists(spark, file), lasting.count()) == (False, 3)
+
+
 class TestUpsertTable:
     SCHEMA = StructType().add("key", "string").add("value", "integer")
 
@@ -117,7 +139,8 @@ class TestUpsertTable:
     @pytest.mark.parametrize("file_format", ["parquet", "json"])
     def test_follows_a_dictionary_through_compactions(self, spark, tmp_path, file_format):
         table = self.table(spark, tmp_path, file_format=file_format, compact_after=2)
-        steps = [{"a": 1, None: 2}, {"b": 3}, {"a": None}, {None: 4, "c": None}, {"a": 5}, {"b": None}, {None: None}, {}]
+        steps = [{"a": 1, None: 2}, {"b": 3}, {"a": None}, {None: 4, "c": None}, {"a": 5}]
+        steps += [{"b": None}, {None: None}, {}]
         expected = {}
         assert (table.last_version(), tuples(table.read())) == (None, [])
         for version, changes in enumerate(steps):
@@ -161,10 +184,12 @@ class TestYearlyStore:
 
     def test_a_reload_replaces_one_year_and_touches_no_other_file(self, spark, store, tmp_path):
         def other_files():
-            return {file: file.stat().st_mtime_ns for file in tmp_path.rglob("*.parquet") if "year=2024" not in file.parts}
+            files = tmp_path.rglob("*.parquet")
+            return {file: file.stat().st_mtime_ns for file in files if "year=2024" not in file.parts}
 
         before = other_files()
+        fresh = readings(spark, [reading(datetime(2024, 6, 1), 7), reading(datetime(2023, 6, 1), 7)])
         for _ in range(2):
-            store.reload_year(readings(spark, [reading(datetime(2024, 6, 1), 7), reading(datetime(2023, 6, 1), 7)]), 2024)
+            store.reload_year(fresh, 2024)
             assert tuples(store.read().where("year = 2024 OR carbon = 7"), "year", "carbon") == [(2024, 7)]
         assert other_files() == before

@@ -66,7 +66,7 @@ def test_restarts_and_replays_do_not_change_the_result(replayed, odd_dir, name):
 def caught_up(spark, job_class, data_dir: Path, messages: list[dict]):
     deliver(data_dir, messages)
     job = job_class(tables.arriving_feed(spark, str(data_dir)), str(data_dir / "job"))
-    job.catch_up()
+    job.run()
     return job
 
 
@@ -134,7 +134,7 @@ class TestCsvIngest:
         self.drop(inbox, [[3, "a/b", "1970-01-01 00:00:00"]])
 
         job = CsvIngest(arriving_csv(spark, str(inbox)), str(folder))
-        assert tuples(job.catch_up()) == [
+        assert tuples(job.run()) == [
             (1, "007", NOON, " It,aly", 1.5, None, 2024, 6),
             (3, "a/b", datetime(1970, 1, 1), None, None, None, 1970, 1),
         ]
@@ -144,4 +144,4 @@ class TestCsvIngest:
     def test_a_file_with_other_headers_is_not_read_by_position(self, spark, tmp_path):
         self.drop(tmp_path / "inbox", [[1]], header=ARRIVING_SCHEMA.names[::-1])
         with pytest.raises(StreamingQueryException):
-            CsvIngest(arriving_csv(spark, str(tmp_path / "inbox")), str(tmp_path / "job")).catch_up()
+            CsvIngest(arriving_csv(spark, str(tmp_path / "inbox")), str(tmp_path / "job")).run()
