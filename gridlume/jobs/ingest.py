@@ -7,10 +7,9 @@ from pyspark.sql import DataFrame
 from pyspark.sql import functions as F
 
 from gridlume.functions.measures import means
-from gridlume.operators.downloads import latest_downloads, read_downloads
-from gridlume.operators.prepare import prepare_text
-from gridlume.runtime import materialized, run_together
-from gridlume.schema import HEADERS, REQUIRED
+from gridlume.operators.downloads import parse_latest_downloads
+from gridlume.runtime import run_together
+from gridlume.schema import HEADERS
 from gridlume.sources.datasets import write_datasets
 from gridlume.sources.formats import FORMATS, check_format, write_files
 
@@ -29,9 +28,7 @@ def ingest(files: DataFrame, base: str, quarantine: str, formats: Sequence[str]
     they agree with each other. Every output is replaced as a whole; running again adds no rows.
     """
     formats = [check_format(file_format) for file_format in formats]
-    # Tasks of even size that each hold few datasets write few, large files. A large dataset is split among many.
-    cut = read_downloads(latest_downloads(files).hint("rebalance", "dataset"))
-    parsed = materialized(prepare_text(cut, keep=[name for name in cut.columns if name not in REQUIRED]))
+    parsed = parse_latest_downloads(files)
 
     readings = parsed.where(F.col("kind") == "reading").select("dataset", *HEADERS)
     unusable = parsed.where(F.col("reason").isNotNull()).select("dataset", "file_id", "line_no", "reason", "text")

@@ -7,6 +7,7 @@ from pyspark.sql.types import StructType
 from gridlume.jobs.analysis import YEARLY_SCHEMA
 from gridlume.operators.current import VALUES, current_readings, hour_column, latest_messages, why_not_locatable
 from gridlume.operators.statistics import yearly_stats
+from gridlume.runtime import materialized
 from gridlume.sources.quarantine import set_aside
 from gridlume.sources.upsert_table import UpsertTable
 
@@ -23,6 +24,11 @@ def hourly_rows(readings: DataFrame) -> DataFrame:
     return current_readings(readings).select("zone_id", hour_column(), *VALUES).withColumn("year", F.year("hour"))
 
 
+def _latest_by_hour(messages: DataFrame) -> DataFrame:
+    """Each hour's latest message, as a table of known size, so that a small feed causes no shuffle of the store."""
+    return materialized(latest_messages(messages).select("zone_id", hour_column(), "message_id", "withdrawn", *VALUES))
+
+
 class ReadingStore:
     """A table of current readings into which feed messages are merged.
 
@@ -52,16 +58,16 @@ class ReadingStore:
         """Apply each hour's latest message, writing only those hours. Messages without a key are quarantined."""
         version = _next_version(self._table)
         usable = set_aside(messages, why_not_locatable(), f"{self._folder}/quarantine/merge={version}")
-        stored = self._table.read().select(*_KEY, F.struct("outcome", "message_id").alias("stored"))
+        latest = _latest_by_hour(usable)
+        concerned = self._table.read().join(latest, _KEY, "left_semi")
+        stored = concerned.select(*_KEY, F.struct("outcome", "message_id").alias("stored"))
         outcome = (
             F.when(F.col("withdrawn"), "withdrawn")
             .when(F.col("stored.outcome") != "withdrawn", "updated")
             .otherwise("inserted")
         )
         changes = (
-            latest_messages(usable)
-            .select("*", hour_column())
-            .join(stored, _KEY, "left")
+            latest.join(stored, _KEY, "left")
             .where(F.coalesce(F.col("message_id") > F.col("stored.message_id"), F.lit(True)))
             .withColumn("outcome", outcome)
         )
@@ -93,11 +99,12 @@ class PublishedYearlyStats:
     def refresh(self, current: DataFrame, messages: DataFrame) -> None:
         """Upsert the country-years that lose or gain a reading through ``messages``, and delete emptied ones.
 
-        They are computed anew rather than adjusted, because a withdrawn extreme cannot be taken back out of a
-        minimum. Only the years that the messages concern are scanned.
+        ``current`` is the table as it stood before the messages. Those country-years are computed anew rather than
+        adjusted, because a withdrawn extreme cannot be taken back out of a minimum. Only the years that the messages
+        concern are scanned.
         """
-        years = [row[0] for row in messages.select(F.year("ts")).dropna().distinct().collect()]
-        latest = latest_messages(messages).select("*", hour_column(), F.lit(True).alias("touched"))
+        latest = _latest_by_hour(messages).withColumns({"year": F.year("hour"), "touched": F.lit(True)})
+        years = latest.agg(F.collect_set("year")).first()[0]
         stays = F.col("touched").isNull()
         stored = (
             current.where(F.col("year").isin(years))
@@ -105,7 +112,7 @@ class PublishedYearlyStats:
             .select("country", "year", "touched", stays.alias("counts"), "carbon", "cfe")
             .withColumns({measure: F.when(stays, F.col(measure)) for measure in ("carbon", "cfe")})
         )
-        added = latest.where(~F.col("withdrawn")).withColumns({"year": F.year("hour"), "counts": F.lit(True)})
+        added = latest.where(~F.col("withdrawn")).withColumn("counts", F.lit(True))
         statistics = yearly_stats(
             stored.unionByName(added.select(*stored.columns)),
             F.count_if("counts").alias("n_readings"),

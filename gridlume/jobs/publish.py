@@ -1,5 +1,6 @@
 """Publish: from the country datasets to the result files and the dashboards' collections."""
 
+import logging
 from collections.abc import Callable
 from functools import partial, reduce
 
@@ -16,6 +17,8 @@ from gridlume.sources.documents import DocumentStore, JsonFolderStore
 from gridlume.sources.filesystem import is_folder
 from gridlume.sources.formats import read_files, write_single_csv
 
+_log = logging.getLogger(__name__)
+
 
 def default_documents(destination: str, database: str = DATABASE) -> JsonFolderStore:
     """The collections that stand beside the result files when no database is given."""
@@ -46,6 +49,8 @@ def publish(
     documents = documents or default_documents(destination)
     file_names = list_datasets(spark, source, [file_format])
     in_focus = {file_name for file_name in file_names if dataset_of(file_name) == focus_dataset}
+    if not in_focus:
+        _log.warning("no %s dataset %r under %s; months and rankings will be empty", file_format, focus_dataset, source)
     readings = load_datasets(spark, source, file_names, prepare_text, in_focus=lambda name: name in in_focus)
     yearly, monthly = answer_questions(readings, F.col("in_focus"))
     writes = [

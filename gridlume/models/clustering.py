@@ -19,6 +19,8 @@ _MAX_STARTS = 5
 
 
 class Clustering(NamedTuple):
+    """The rows with their ``cluster_no``, and what each cluster looks like."""
+
     labelled: DataFrame
     centres: DataFrame
 

@@ -26,9 +26,11 @@ class LinearModel:
     intercept: float = 0.0
 
     def output(self) -> Column:
+        """The weighted sum of a row's features."""
         return sum((weight * F.col(name) for name, weight in sorted(self.weights.items())), F.lit(self.intercept))
 
     def probability(self) -> Column:
+        """``output`` read as log odds."""
         return 1 / (1 + F.exp(-self.output()))
 
     def save(self, spark: SparkSession, path: str) -> None:
@@ -39,6 +41,7 @@ class LinearModel:
 
     @classmethod
     def load(cls, spark: SparkSession, path: str) -> "LinearModel":
+        """The model that ``save`` wrote."""
         terms = {row.term: row.weight for row in spark.read.parquet(path).collect()}
         intercept = terms.pop(_INTERCEPT)
         return cls(terms, intercept)

@@ -12,6 +12,8 @@ from pyspark.sql import functions as F
 from gridlume.functions import cells
 from gridlume.functions.csv_text import fields_of, first_line_of, leaves_quote_open, lines_of, unquote
 from gridlume.operators.current import newest
+from gridlume.operators.prepare import prepare_text
+from gridlume.runtime import materialized
 from gridlume.schema import HEADERS, REQUIRED, UNSTORABLE_CHARACTER
 
 
@@ -104,6 +106,16 @@ def read_downloads(files: DataFrame) -> DataFrame:
     return picked.withColumns({name: unquote(F.col(name)) for name in HEADERS})
 
 
+def parse_latest_downloads(files: DataFrame) -> DataFrame:
+    """``read_downloads`` for the ``latest_downloads``, with the cells typed, computed once into a table.
+
+    A filter on the table is cheap. Without it, Spark would repeat the cutting inside every condition on a cell.
+    """
+    # Tasks of even size that each hold few datasets write few, large files. A large dataset is split among many.
+    cut = read_downloads(latest_downloads(files).hint("rebalance", "dataset"))
+    return materialized(prepare_text(cut, keep=[name for name in cut.columns if name not in REQUIRED]))
+
+
 def _fitting_types(cell: Column) -> Column:
     """The ``_Fits`` of a trimmed cell, null if it is blank. A leading letter or a colon leaves one type to test."""
     return (

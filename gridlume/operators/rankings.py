@@ -13,6 +13,8 @@ RANKING_SIZE = 5
 
 
 class Ranking(NamedTuple):
+    """An order of months: by which column, and in which direction."""
+
     mean: str
     ascending: bool
 

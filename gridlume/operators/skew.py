@@ -5,6 +5,7 @@ a scan of the key columns alone, how the rows would fall on the tasks, and take
 count runs when the operator is called. Both plans give the same rows.
 """
 
+import logging
 from collections.abc import Callable, Mapping, Sequence
 from dataclasses import dataclass, replace
 
@@ -20,6 +21,8 @@ _HARMLESS_TASK_ROWS = 1_000_000
 _TOLERATED_OVERLOAD = 2
 _SALTS = 63
 
+_log = logging.getLogger(__name__)
+
 
 def is_lopsided(rows: DataFrame, keys: Sequence[str]) -> bool:
     """Whether a shuffle by ``keys`` would give some task both many rows and more than twice its share."""
@@ -29,7 +32,10 @@ def is_lopsided(rows: DataFrame, keys: Sequence[str]) -> bool:
     n_tasks = shuffle_partitions(spark)
     loads = rows.groupBy(F.pmod(F.hash(*keys), F.lit(n_tasks))).count()
     limit = F.greatest(F.lit(_HARMLESS_TASK_ROWS), _TOLERATED_OVERLOAD * F.sum("count") / n_tasks)
-    return bool(loads.agg(F.max("count") > limit).first()[0])
+    heaviest, overloaded = loads.agg(F.max("count"), F.max("count") > limit).first()
+    if overloaded:
+        _log.warning("one task would get %d rows by %s; taking the plan for hot keys", heaviest, ", ".join(keys))
+    return bool(overloaded)
 
 
 def colocated(rows: DataFrame, keys: Sequence[str]) -> DataFrame:

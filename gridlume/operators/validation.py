@@ -4,9 +4,10 @@ from pyspark.sql import Column, DataFrame
 from pyspark.sql import functions as F
 
 from gridlume.functions.cells import is_blank, parse_text
-from gridlume.functions.clock import day_of, hour_number
+from gridlume.functions.clock import day_of
 from gridlume.functions.measures import is_plausible
 from gridlume.functions.rows import labels_that_apply
+from gridlume.operators.current import by_zone_hour, newest
 from gridlume.operators.prepare import prepare_text
 from gridlume.operators.summaries import merged_extremes_and_means, summarise
 from gridlume.schema import HEADERS, REQUIRED
@@ -43,14 +44,12 @@ def with_estimate_mark(lines: DataFrame) -> DataFrame:
 
 def reported_yearly_stats(valid_lines: DataFrame, countries: DataFrame) -> DataFrame:
     """Yearly statistics of each zone-hour's newest valid line, under the country that its dataset is listed for."""
-    newest = valid_lines.groupBy("dataset", "zone_id", hour_number(F.col("ts")).alias("hour_no")).agg(
-        *(F.max_by(name, "line_id").alias(name) for name in ("carbon", "cfe", "is_estimate"))
-    )
+    current = newest(by_zone_hour(valid_lines), ["hour_no", "zone_id", "dataset"], "line_id")
     year = F.year(day_of(F.col("hour_no"))).alias("year")
     names = countries.groupBy("dataset").agg(F.min("country").alias("country"))
     n_readings = F.sum("n_rows")
     return (
-        summarise(newest, "dataset", year, n_estimates=F.count_if("is_estimate"))
+        summarise(current, "dataset", year, n_estimates=F.count_if("is_estimate"))
         .join(names, "dataset", "left")
         .groupBy("country", "year")
         .agg(

@@ -1,14 +1,12 @@
 """How far the published figures can be trusted: by source, by delay, by overlap and by the effect of cleaning."""
 
 from pyspark.sql import DataFrame, SparkSession
-from pyspark.sql import functions as F
 
 from gridlume.defaults import FOCUS_COUNTRY
 from gridlume.functions.measures import is_plausible
 from gridlume.operators import provenance
 from gridlume.operators.current import current_readings
-from gridlume.operators.downloads import latest_downloads, read_downloads
-from gridlume.operators.prepare import prepare_text
+from gridlume.operators.downloads import parse_latest_downloads
 from gridlume.operators.rankings import compare_rankings
 from gridlume.operators.statistics import monthly_means
 from gridlume.plans import shared_sql as sql
@@ -59,8 +57,7 @@ def download_overlaps(spark: SparkSession, data_dir: str) -> DataFrame:
     One row per dataset and zone, over the lines that ingest would store. ``n_shared`` of its ``n_hours`` occur in
     more than one file, and in ``n_conflicting`` of those the lines give different values for a measure.
     """
-    lines = read_downloads(latest_downloads(tables.source_files(spark, data_dir))).where(F.col("kind") == "reading")
-    return provenance.overlaps_between_files(prepare_text(lines, keep=["dataset", "file_id", "zone_id"]))
+    return provenance.overlaps_between_files(parse_latest_downloads(tables.source_files(spark, data_dir)))
 
 
 DOWNLOAD_OVERLAPS_SQL = f"""

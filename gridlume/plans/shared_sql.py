@@ -7,10 +7,12 @@ _CFE = "carbon_free_energy_percentage__cfe__"
 
 
 def finite(value: str) -> str:
+    """The value, or null if it is not finite."""
     return f"(CASE WHEN isfinite({value}) THEN {value} END)"
 
 
 def time_cell(cell: str) -> str:
+    """The time in a text cell, or null if it is malformed."""
     text = f"trim({cell}, ' ')"
     shape = r"\d{4}-\d\d-\d\d[ T]([01]\d|2[0-3]):[0-5]\d:[0-5]\dZ?"
     return f"""(CASE WHEN regexp_full_match({text}, '{shape}') AND {text} NOT LIKE '0000%'
@@ -18,6 +20,7 @@ def time_cell(cell: str) -> str:
 
 
 def number_cell(cell: str) -> str:
+    """The number in a text cell, or null if it is malformed."""
     text = f"trim({cell}, ' ')"
     shape = r"[+-]?(\d+\.?\d*|\.\d+)([eE][+-]?\d+)?"
     return f"(CASE WHEN regexp_full_match({text}, '{shape}') THEN {finite(f'TRY_CAST({text} AS FLOAT)')} END)"
@@ -68,6 +71,7 @@ MESSAGES = f"(SELECT DISTINCT ON (message_id) *, {_CALENDAR} FROM reading_feed)"
 
 
 def latest_messages(condition: str = "true") -> str:
+    """Each zone-hour's latest message among those that meet a condition."""
     return f"""(SELECT * FROM {MESSAGES} WHERE zone_id IS NOT NULL AND ts IS NOT NULL AND {condition}
     QUALIFY row_number() OVER (PARTITION BY zone_id, hour ORDER BY message_id DESC) = 1)"""
 

@@ -35,14 +35,14 @@ class JsonFolderStore:
     root: str
     database: str = DATABASE
 
-    def path(self, collection: str) -> str:
+    def _path(self, collection: str) -> str:
         return f"{self.root}/{self.database}/{collection}"
 
     def write(self, rows: DataFrame, collection: str, mode: str = "replace") -> None:
-        rows.write.json(self.path(collection), mode=_save_mode(mode), ignoreNullFields=False)
+        rows.write.json(self._path(collection), mode=_save_mode(mode), ignoreNullFields=False)
 
     def read(self, spark: SparkSession, collection: str, schema: StructType | str) -> DataFrame:
-        return spark.read.json(self.path(collection), schema=schema, mode="FAILFAST")
+        return spark.read.json(self._path(collection), schema=schema, mode="FAILFAST")
 
 
 @dataclass(frozen=True)

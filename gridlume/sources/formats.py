@@ -24,12 +24,14 @@ CSV_WRITE_OPTIONS = {
 
 # An unquoted empty cell is null. Pointing ``nullValue`` at Unicode non-characters keeps a quoted one the empty
 # string. ``enforceSchema`` is off so that a file with other headers is an error instead of being read by position.
+# Where types are inferred, times become instants, and must not be taken for the session's local time.
 CSV_READ_OPTIONS = {
     "header": True,
     "escape": '"',
     "multiLine": True,
     "nullValue": "\ufdd0\ufdd1",
     "enforceSchema": False,
+    "timeZone": "UTC",
 }
 
 # Cells may hold line breaks, so a CSV part is read by one task; this keeps a part near the size of one split.

@@ -48,8 +48,10 @@ def with_verdict(typed: DataFrame, reasons: Column) -> DataFrame:
 
 
 def valid_rows(judged: DataFrame) -> DataFrame:
+    """The typed table within a result of ``with_verdict``."""
     return judged.where(F.col(VERDICT) == _VALID).drop(VERDICT, "original", "reasons")
 
 
 def quarantined_rows(judged: DataFrame) -> DataFrame:
+    """The quarantine within a result of ``with_verdict``."""
     return judged.where(F.col(VERDICT) == _QUARANTINED).drop(VERDICT)

@@ -6,6 +6,7 @@ from pyspark.sql import Column, DataFrame, SparkSession
 from pyspark.sql import functions as F
 
 from gridlume.functions.clock import in_years
+from gridlume.schema import UNSTORABLE_CHARACTER
 from gridlume.sources.formats import read_files, write_files
 
 _COLUMNS = {
@@ -19,22 +20,27 @@ _COLUMNS = {
     "month": "int",
 }
 _DIVISION = "country_key"
+_LABEL_LENGTH = 24
 
 
 def _country_key(country: Column) -> Column:
-    """The folder of a country. Its name stays in the rows, as folder names lose empty, long and case-variant text."""
-    return F.md5(country)
+    """The folder of a country: a readable label, and a hash that keeps apart the names that share that label.
+
+    The name itself stays in the rows, because folder names cannot hold empty, very long or case-variant text.
+    """
+    label = F.regexp_replace(F.left(country, F.lit(_LABEL_LENGTH)), UNSTORABLE_CHARACTER, "_")
+    return F.concat(label, F.lit("-"), F.hex(F.xxhash64(country)))
 
 
 def _by_division(readings: DataFrame) -> DataFrame:
     """Bring a division's rows together to avoid tiny files; the rebalance splits a large country again."""
-    keyed = readings.select(*_COLUMNS, _country_key(F.col("country")).alias(_DIVISION))
-    return keyed.hint("rebalance", "year", _DIVISION)
+    gathered = readings.select(*_COLUMNS).hint("rebalance", "year", "country")
+    return gathered.withColumn(_DIVISION, _country_key(F.col("country")))
 
 
 @dataclass(frozen=True)
 class YearlyStore:
-    """Readings at ``<path>/year=<year>/country_key=<MD5 of the country>``; null keys have divisions of their own."""
+    """Readings at ``<path>/year=<year>/country_key=<label>-<hash>``; null keys have divisions of their own."""
 
     spark: SparkSession
     path: str
@@ -52,6 +58,7 @@ class YearlyStore:
         write_files(_by_division(of_year).drop("year"), f"{self.path}/year={year}", "parquet", partition_by=[_DIVISION])
 
     def read(self) -> DataFrame:
+        """The whole store."""
         return self._scan().select(*_COLUMNS)
 
     def read_division(self, country: str | None, year: int | None) -> DataFrame:

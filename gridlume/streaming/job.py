@@ -1,7 +1,7 @@
 """What all streaming jobs share: their folder, how they start and stop, and their idempotent sinks.
 
-None of the jobs sets a watermark. Sources restate hours that are years old, and a result must not depend on when a
-row arrived, so nothing is ever too late. State therefore grows with the keys seen and is kept in RocksDB, off the heap.
+No row is ever too late. Sources restate hours that are years old, and a result must not depend on when a row arrived,
+so there is no watermark on event time. State therefore grows with the keys seen and is kept in RocksDB, on disk.
 """
 
 import threading
@@ -12,6 +12,7 @@ from contextlib import contextmanager
 import pyarrow as pa
 import pyarrow.compute as pc
 from pyspark.sql import DataFrame, SparkSession
+from pyspark.sql import functions as F
 from pyspark.sql.streaming import DataStreamWriter, StreamingQuery
 from pyspark.sql.types import StructType
 
@@ -20,10 +21,15 @@ from gridlume.sources.upsert_table import UpsertTable
 
 Sinks = dict[str, DataStreamWriter]
 
+# A session setting, such as "30 days", for feeds that never repeat a message after that long. It bounds the state of
+# ``once_each``. Without it, every id is remembered for good. Choose before a job's first run.
+FORGET_MESSAGES_AFTER = "spark.gridlume.forgetMessagesAfter"
+
 _STATE_SETTINGS = {
     "spark.sql.streaming.stateStore.providerClass": (
         "org.apache.spark.sql.execution.streaming.state.RocksDBStateStoreProvider"
     ),
+    "spark.sql.streaming.stateStore.rocksdb.boundedMemoryUsage": "true",
     "spark.sql.streaming.stateStore.rocksdb.changelogCheckpointing.enabled": "true",
     "spark.sql.streaming.stateStore.rocksdb.trackTotalNumberOfRows": "false",
 }
@@ -57,7 +63,13 @@ def once_each(messages: DataFrame) -> DataFrame:
             ids = batch["message_id"]
             yield batch.take(pc.index_in(ids.unique(), ids))
 
-    return messages.mapInArrow(first_copies, messages.schema).dropDuplicates(["message_id"])
+    thinned = messages.mapInArrow(first_copies, messages.schema)
+    horizon = messages.sparkSession.conf.get(FORGET_MESSAGES_AFTER, None)
+    if horizon is None:
+        return thinned.dropDuplicates(["message_id"])
+    # A watermark on the time of processing expires ids, yet can never find a row late.
+    stamped = thinned.withColumn("processed_at", F.current_timestamp()).withWatermark("processed_at", horizon)
+    return stamped.dropDuplicatesWithinWatermark(["message_id"]).drop("processed_at")
 
 
 def upserts_into(table: UpsertTable, rows: DataFrame) -> DataStreamWriter:

@@ -120,8 +120,8 @@ class BaselineAlerts(StreamJob):
         return {"alerts": self._reports.writeStream.foreachBatch(self._append)}
 
     def _append(self, batch: DataFrame, batch_id: int) -> None:
-        """A message that is delivered again gives the same alert, which the table's key shows only once."""
-        self._alerts.upsert(self._deviating(batch).distinct(), batch_id)
+        raised_before = self._alerts.read(before=batch_id)
+        self._alerts.upsert(self._deviating(batch).distinct().join(raised_before, "message_id", "left_anti"), batch_id)
 
     def result(self) -> DataFrame:
         return self._alerts.read()

@@ -37,6 +37,7 @@ class FeedUpsert(StreamJob):
         return self._current.read()
 
     def quarantined(self) -> DataFrame:
+        """The deliveries that named no zone or no time, with the ``reasons``."""
         return self._appended("quarantine", self._unusable.schema)
 
 
@@ -70,8 +71,9 @@ class CorrectedMeans(StreamJob):
         in_order = batch.sortWithinPartitions("year", "month")
         changed = self._standing.upsert(in_order, batch_id, delete_where=F.col("withdrawn"))
         month_no = month_number(F.col("year"), F.col("month"))
-        months = changed.select("year", month_no).distinct().collect()
-        touched = F.col("year").isin({year for year, _ in months}) & month_no.isin([number for _, number in months])
+        years, months, pairs = changed.agg(*map(F.collect_set, ("year", "month", month_no))).first()
+        # The last test is the exact one; the first two are those that a Parquet scan can skip data by.
+        touched = F.col("year").isin(years) & F.col("month").isin(months) & month_no.isin(pairs)
 
         fresh = self._means(self._standing.read().where(touched))
         published = self._monthly.read(before=batch_id).where(touched).select(*self._GROUP)

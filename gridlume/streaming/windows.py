@@ -45,6 +45,7 @@ class DailyMeans(StreamJob):
         return self._daily.read()
 
     def late_messages(self) -> DataFrame:
+        """The messages that came after their ``day`` had closed, each once."""
         return self._appended("late", self._late.schema)
 
 

@@ -22,7 +22,7 @@ def result_of(request, spark):
         return named_queries()[name](spark, data_dir).toArrow()
 
     selected = [item.callspec.params for item in request.session.items if "result_of" in item.fixturenames]
-    pool = ThreadPoolExecutor(4)
+    pool = ThreadPoolExecutor(6)
     running = {
         (case["name"], case["tables"]): pool.submit(run, case["name"], request.getfixturevalue(case["tables"]))
         for case in selected

@@ -6,6 +6,7 @@ import pytest
 from pyspark.sql.datasource import DataSource, DataSourceWriter, WriterCommitMessage
 from pyspark.sql.types import StructType
 
+from gridlume.operators.prepare import prepare
 from gridlume.runtime import materialized, temporary_work
 from gridlume.schema import HEADERS, REQUIRED, sanitize, with_short_names
 from gridlume.sources import datasets
@@ -68,6 +69,12 @@ def test_csv_types_are_inferred_on_request(spark, tmp_path):
     assert inferred.dtypes == [("a", "double"), ("b", "string")]
 
 
+def test_an_inferred_time_stays_on_the_utc_clock(spark, tmp_path):
+    (tmp_path / "x.csv").write_text("ts,country,carbon,cfe\n2021-12-31 23:00:00,Italy,1.5,2\n")
+    inferred = datasets.load_dataset(spark, str(tmp_path), "x.csv", inferSchema=True)
+    assert tuples(prepare(inferred)) == [(datetime(2021, 12, 31, 23), "Italy", 1.5, 2.0, 2021, 12)]
+
+
 @pytest.mark.parametrize("file_name", ["italy/a.json", "italy/a.CSV", "italy/a.csv.tmp", "csv", "a.csv/b"])
 def test_an_unknown_extension_is_an_error_naming_the_file(spark, file_name):
     with pytest.raises(ValueError, match=file_name):

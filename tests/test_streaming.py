@@ -3,6 +3,7 @@
 import csv
 from concurrent.futures import ThreadPoolExecutor
 from datetime import datetime, timedelta
+from functools import partial
 from pathlib import Path
 
 import pytest
@@ -12,11 +13,13 @@ from gridlume.cli import main
 from gridlume.plans.catalogue import named_queries, sql_of
 from gridlume.sources import tables
 from gridlume.streaming.ingest import ARRIVING_SCHEMA, CsvIngest, arriving_csv
+from gridlume.streaming.job import FORGET_MESSAGES_AFTER
+from gridlume.streaming.monitoring import BaselineAlerts
 from gridlume.streaming.standing import CorrectedMeans, FeedUpsert
 from gridlume.streaming.windows import DailyMeans, HighCarbonEpisodes
 from tests.compare import assert_same_rows, run_sql
 from tests.odd_tables import BLOCK_EDGE, odd_tables
-from tests.rows import HOUR, message, tuples, write_table
+from tests.rows import DAY, HOUR, message, readings, series, tuples, write_table
 
 STREAMS = [name for name in named_queries() if name.startswith("stream_")]
 OF_READINGS = ("stream_yearly_stats", "stream_monthly_rankings")
@@ -54,7 +57,7 @@ def replayed(request, spark, tmp_path_factory):
         return result.toArrow()
 
     names = [item.callspec.params["name"] for item in request.session.items if "replayed" in item.fixturenames]
-    with ThreadPoolExecutor(4) as pool:
+    with ThreadPoolExecutor(5) as pool:
         return {name: pool.submit(replay, name, tmp_path_factory.mktemp(name)) for name in names}
 
 
@@ -102,6 +105,25 @@ def test_a_late_report_joins_two_episodes(spark, tmp_path):
     assert tuples(job.result()) == [("A", BLOCK_EDGE - HOUR, BLOCK_EDGE + HOUR, 3, 500)]
 
 
+def test_an_alert_is_written_once_however_often_its_message_comes(spark, tmp_path):
+    history = readings(spark, series(NOON, range(100, 110), step=DAY))
+    for messages in ([message(1, NOON, 900)] * 2, [message(1, NOON, 900), message(2, NOON, 105)]):
+        caught_up(spark, partial(BaselineAlerts, history=history), tmp_path, messages)
+    assert tuples(spark.read.parquet(f"{tmp_path}/job/alerts/*"), "message_id") == [(1,)]
+
+
+def test_a_horizon_for_ids_still_drops_repeats_and_keeps_old_messages(spark, tmp_path):
+    spark.conf.set(FORGET_MESSAGES_AFTER, "1 day")
+    try:
+        caught_up(spark, HighCarbonEpisodes, tmp_path, [message(1, NOON, 400)])
+        job = caught_up(spark, HighCarbonEpisodes, tmp_path, [message(1, NOON, 400), message(2, BLOCK_EDGE, 500)])
+    finally:
+        spark.conf.unset(FORGET_MESSAGES_AFTER)
+    assert tuples(job.result(), "peak_carbon", "n_messages") == [(400, 1), (500, 1)]
+    operators = spark.read.load(f"{tmp_path}/job/checkpoints/spans", "state-metadata")
+    assert ("dedupeWithinWatermark",) in tuples(operators, "operatorName")
+
+
 def test_a_started_job_follows_its_table_and_leaves_the_session_as_it_was(spark, tmp_path):
     deliver(tmp_path, [message(1, NOON)])
     job = FeedUpsert(tables.arriving_feed(spark, str(tmp_path)), str(tmp_path / "job"))
