@@ -60,7 +60,8 @@ class DownloadIntake:
 
         # Earlier entries of the same names are judged again: a download may be older than some that are recorded.
         verdict = F.struct("status", "is_current")
-        earlier = recorded.join(fresh, _NAME, "left_semi").select(*fresh.columns, verdict.alias("recorded"))
+        names = fresh.select(*_NAME).distinct()
+        earlier = recorded.join(names, _NAME, "left_semi").select(*fresh.columns, verdict.alias("recorded"))
         entries = judge_downloads(earlier.unionByName(fresh, allowMissingColumns=True))
         changes = materialized(entries.where(~verdict.eqNullSafe(F.col("recorded"))))
 

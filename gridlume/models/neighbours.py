@@ -21,6 +21,7 @@ ship_with_tasks(__name__)
 _SAMPLE_PER_CELL = 8
 # At most 2 ** 15 cells: a sample of 50 MB and a broadcast tree of half a megabyte.
 _MAX_DEPTH = 15
+_HOME_CELLS_PER_PARTY = 32
 _ROUNDING = 1e-9
 
 
@@ -89,24 +90,29 @@ def _cells(tree: Broadcast, radius: Column) -> Column:
 
 
 def _nearest_in_cell(visitors: DataFrame, residents: DataFrame, size: int) -> DataFrame:
-    """For each visitor, the ``nearest`` residents of the cell that it visits, in order.
+    """For each visitor, the ``nearest`` residents within its ``radius`` in the cell that it visits, in order.
 
-    A group is one cell's residents and the visitors from one home cell, so neither side can outgrow a cell.
+    A group is one cell's residents and one ``party`` of visitors, who come from a bounded number of home cells. A
+    cell that everyone visits is thus searched by many tasks.
     """
 
     def search(guests: pd.DataFrame, hosts: pd.DataFrame) -> pd.DataFrame:
         hosts = hosts.sort_values("zone_id")
         names, points = hosts["zone_id"].to_numpy(), np.array(list(hosts["profile"])).reshape(-1, HOURS_PER_DAY)
 
-        def closest(profile: np.ndarray) -> list[dict]:
+        def closest(profile: np.ndarray, radius: float) -> list[dict]:
             distances = np.linalg.norm(points - profile, axis=1)
-            order = distances.argsort(kind="stable")
+            reached = np.flatnonzero(distances <= radius + _ROUNDING)
+            order = reached[distances[reached].argsort(kind="stable")]
             return [{"distance": distances[host], "neighbour_id": names[host]} for host in order[:size]]
 
-        return guests[["home", "profile"]].assign(nearest=guests["profile"].map(closest))
+        nearest = pd.Series(map(closest, guests["profile"], guests["radius"]), guests.index, dtype=object)
+        return guests[["cell", "party", "profile"]].assign(nearest=nearest)[nearest.map(len) > 0]
 
-    guests, hosts = (side.toDF(*side.columns).groupBy("cell", "home") for side in (visitors, residents))
-    schema = "home long, profile array<double>, nearest array<struct<distance double, neighbour_id string>>"
+    guests = visitors.select("cell", "party", "profile", "radius").groupBy("cell", "party")
+    # Renaming gives the columns new identities; both sides may stem from the same table.
+    hosts = residents.toDF(*residents.columns).groupBy("cell", "party")
+    schema = "cell long, party long, profile array<double>, nearest array<struct<distance double, neighbour_id string>>"
     return guests.cogroup(hosts).applyInPandas(search, schema)
 
 
@@ -122,12 +128,15 @@ def nearest_zones(profiles: DataFrame, k: int = 5, cell_size: int = 512) -> Data
     tree = _broadcast_tree(findable, cell_size)
     residents = materialized(findable.withColumn("cell", _cells(tree, F.lit(-1.0))[0]))
 
-    at_home = residents.withColumn("home", F.col("cell"))
-    first = materialized(_nearest_in_cell(at_home.where(F.col("twin_no") == 1), at_home, k + 1))
+    at_home = residents.withColumn("party", F.floor(F.col("cell") / _HOME_CELLS_PER_PARTY))
+    seekers = at_home.where(F.col("twin_no") == 1).withColumn("radius", F.lit(np.inf))
+    first = materialized(_nearest_in_cell(seekers, at_home, k + 1))
+
     radius = F.coalesce(F.get("nearest", k)["distance"], F.lit(np.inf))
-    visits = first.select("home", "profile", F.explode(_cells(tree, radius)).alias("cell"))
+    bounded = first.select(F.col("cell").alias("home"), "party", "profile", radius.alias("radius"))
+    visits = bounded.withColumn("cell", F.explode(_cells(tree, F.col("radius"))))
     away = materialized(visits.where(F.col("cell") != F.col("home")))
-    second = _nearest_in_cell(away, residents.join(away.select("cell", "home").distinct(), "cell"), k + 1)
+    second = _nearest_in_cell(away, residents.join(away.select("cell", "party").distinct(), "cell"), k + 1)
 
     found = first.unionByName(second).select("profile", F.inline("nearest"))
     rank = F.row_number().over(Window.partitionBy("profile").orderBy("distance", "neighbour_id"))

@@ -29,7 +29,8 @@ def arriving_csv(spark: SparkSession, inbox: str) -> DataFrame:
 class CsvIngest(StreamJob):
     """Appends each arriving line once to a table divided by dataset and year, or if it has no time, to a quarantine.
 
-    Both are folders of one file sink, so a batch is parsed once and committed to both or to neither.
+    Both are folders of one file sink, so a batch is parsed once and committed to both or to neither. Other readers
+    should open ``lines`` and filter on ``verdict``: only there does Spark's log hide the files of a failed attempt.
     """
 
     def __init__(self, lines: DataFrame, folder: str):
