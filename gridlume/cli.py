@@ -27,6 +27,10 @@ from gridlume.sources.formats import FORMATS, write_files
 from gridlume.streaming.ingest import CsvIngest, arriving_csv
 
 _PREVIEW_ROWS = 20
+_OPTION_HELP = {
+    "destination": "folder for the tables, models and stream state that the query writes; otherwise they are not kept",
+    "every": "keep running at this interval, such as '1 minute'; otherwise catch up and end",
+}
 
 
 @contextmanager
@@ -43,11 +47,16 @@ def _session(args: argparse.Namespace) -> Iterator[SparkSession]:
         yield spark
 
 
-def _deliver(rows: DataFrame, args: argparse.Namespace) -> None:
-    if getattr(args, "output", None):
-        write_files(rows, args.output, args.output_format)
+def _preview(rows: DataFrame) -> None:
+    rows.show(_PREVIEW_ROWS, truncate=False)
+
+
+def _deliver(rows: DataFrame, name: str, args: argparse.Namespace) -> None:
+    """A result gets a folder of its own, so that replacing it cannot touch anything else under ``--output``."""
+    if args.output:
+        write_files(rows, f"{args.output}/{name}", args.output_format)
     else:
-        rows.show(_PREVIEW_ROWS, truncate=False)
+        _preview(rows)
 
 
 def _documents(args: argparse.Namespace, results: str) -> DocumentStore:
@@ -59,7 +68,7 @@ def _documents(args: argparse.Namespace, results: str) -> DocumentStore:
 def _ingest(args: argparse.Namespace) -> None:
     """Turn downloaded CSV files into one dataset per country."""
     with _session(args) as spark:
-        _deliver(ingest(spark.read.parquet(args.source), args.destination, args.quarantine, args.formats), args)
+        _preview(ingest(spark.read.parquet(args.source), args.destination, args.formats))
 
 
 def _intake(args: argparse.Namespace) -> None:
@@ -88,7 +97,7 @@ def _publish(args: argparse.Namespace) -> None:
     """Publish yearly statistics, monthly means and rankings."""
     with _session(args) as spark:
         publish(spark, args.source, args.destination, args.format, args.focus, _documents(args, args.destination))
-        _deliver(read_results(spark, args.destination), args)
+        _preview(read_results(spark, args.destination))
 
 
 def _dashboard(args: argparse.Namespace) -> None:
@@ -99,7 +108,7 @@ def _dashboard(args: argparse.Namespace) -> None:
             points = yearly_dashboard(spark, documents, args.countries, args.between)
         else:
             points = monthly_dashboard(spark, documents, args.between)
-        _deliver(points.orderBy("panel", "label", "timestamp"), args)
+        _deliver(points.orderBy("panel", "label", "timestamp"), f"{args.grain}_series", args)
 
 
 def _time(args: argparse.Namespace) -> None:
@@ -109,14 +118,14 @@ def _time(args: argparse.Namespace) -> None:
         for file_format in list(args.formats) * args.repeats:
             timings += time_questions(spark, args.source, file_format, args.focus)
         exported = export_run_times(spark, timings, args.destination)
-        _deliver(summarise_run_times(exported).orderBy("query_no", "slowdown"), args)
+        _preview(summarise_run_times(exported).orderBy("query_no", "slowdown"))
 
 
 def _query(args: argparse.Namespace) -> None:
     """Run one of the named queries."""
     options = {name: getattr(args, name) for name in options_of(args.query)}
     with _session(args) as spark:
-        _deliver(args.query(spark, args.source, **options), args)
+        _deliver(args.query(spark, args.source, **options), args.query.__name__, args)
 
 
 def _list(_args: argparse.Namespace) -> None:
@@ -126,7 +135,7 @@ def _list(_args: argparse.Namespace) -> None:
 
 
 def _add_output(command: argparse.ArgumentParser) -> None:
-    command.add_argument("--output", help="folder to replace with the whole result; otherwise its first rows are shown")
+    command.add_argument("--output", help="folder in which to save the result by name; otherwise some rows are shown")
     command.add_argument("--output-format", choices=FORMATS, default="parquet")
 
 
@@ -143,7 +152,8 @@ def _add_option(command: argparse.ArgumentParser, name: str, default: object) ->
         parsing = {"type": datetime.fromisoformat}
     else:
         parsing = {"type": str if default is None else type(default)}
-    command.add_argument(f"--{name.replace('_', '-')}", default=default, help="default: %(default)s", **parsing)
+    meaning = _OPTION_HELP.get(name, "default: %(default)s")
+    command.add_argument(f"--{name.replace('_', '-')}", default=default, help=meaning, **parsing)
 
 
 def _add_named_queries(parent: argparse.ArgumentParser) -> None:
@@ -173,14 +183,13 @@ def _parser() -> argparse.ArgumentParser:
     downloads, datasets = "Parquet table of downloads", "base folder of the country datasets"
     focus = {"default": FOCUS_DATASET, "help": "dataset whose months are ranked"}
 
-    rejects = "folder to replace with rejected files and broken lines"
-    command = add("ingest", _ingest, source=downloads, destination=datasets, quarantine=rejects)
+    command = add("ingest", _ingest, source=downloads, destination="folder that gets data/ and quarantine/")
     command.add_argument("--formats", nargs="+", choices=FORMATS, default=FORMATS, help="formats to write")
 
     add("intake", _intake, source=downloads, destination="folder of the ledger and the landing table")
 
     command = add("follow", _follow, source="folder to watch", destination="folder of the table and the progress")
-    command.add_argument("--every", help="keep running at this interval, such as '1 minute'; otherwise catch up")
+    command.add_argument("--every", help=_OPTION_HELP["every"])
 
     add("merge", _merge, source="data folder with the readings and the feed", destination="folder of the store")
 

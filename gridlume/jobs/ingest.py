@@ -21,12 +21,14 @@ _COUNTED_KINDS = {
 }
 
 
-def ingest(files: DataFrame, base: str, quarantine: str, formats: Sequence[str] = FORMATS) -> DataFrame:
-    """Replace the datasets under ``base`` from the latest download of each file and report on each dataset.
+def ingest(files: DataFrame, destination: str, formats: Sequence[str] = FORMATS) -> DataFrame:
+    """Replace the datasets under ``<destination>/data`` from the latest download of each file; report on each.
 
-    The bodies are parsed once, into a table from which all formats, the quarantine and the report are written, so
-    they agree with each other. Every output is replaced as a whole; running again adds no rows.
+    Rejected files and broken lines replace ``<destination>/quarantine``. The bodies are parsed once, into a table
+    from which all formats, the quarantine and the report are written, so they agree with each other. Every output is
+    replaced as a whole; running again adds no rows.
     """
+    base, quarantine = f"{destination}/data", f"{destination}/quarantine"
     formats = [check_format(file_format) for file_format in formats]
     parsed = parse_latest_downloads(files)
 

@@ -1 +1,4 @@
-"""Transformations from DataFrames to DataFrames. None of them knows where its input is stored."""
+"""Transformations from DataFrames to DataFrames. None of them knows where its input is stored.
+
+Most only build a plan. Those that check for hot keys or need two passes run the first of these when they are called.
+"""

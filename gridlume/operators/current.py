@@ -10,6 +10,7 @@ from pyspark.sql import Column, DataFrame, Window
 from pyspark.sql import functions as F
 
 from gridlume.functions.clock import HOURS_PER_DAY, block_of, first_hour_of, hour_number, hour_start
+from gridlume.functions.measures import is_finite
 from gridlume.functions.rows import labels_that_apply
 from gridlume.operators.skew import colocated, is_lopsided
 
@@ -112,3 +113,13 @@ def hours_of(days: DataFrame, name: str) -> DataFrame:
     """One row per filled slot of ``current_days``, with ``hour_of_day``, ``hour_no`` and the value as ``name``."""
     hours = days.select("*", F.posexplode_outer("values").alias("hour_of_day", name)).where(F.col(name).isNotNull())
     return hours.withColumn("hour_no", first_hour_of(F.col("day")) + F.col("hour_of_day"))
+
+
+def finite_hours(readings: DataFrame, measure: str) -> DataFrame:
+    """``hours_of`` the ``current_days``, where the measure is finite."""
+    return hours_of(current_days(readings, measure), measure).where(is_finite(measure))
+
+
+def same_day(offset: int) -> Column:
+    """For a row of ``hours_of``, the value ``offset`` hours later on the same day; null beyond the day's ends."""
+    return F.get("values", F.col("hour_of_day") + offset)

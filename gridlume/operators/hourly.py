@@ -1,47 +1,21 @@
-"""Calculations along each zone's hourly series of current readings."""
+"""Each zone's hourly carbon series, made fit for charts and models: smoothed, filled in or thinned."""
 
 from collections.abc import Mapping
-from functools import reduce
 from itertools import chain
-from operator import add
 
-from pyspark.sql import Column, DataFrame, Window
+from pyspark.sql import Column, DataFrame
 from pyspark.sql import functions as F
 
-from gridlume.defaults import CLEAN_CFE
-from gridlume.functions.clock import HOURS_PER_DAY, day_of, first_hour_of, hour_start
-from gridlume.functions.days import bits_from, count_of, mask_of, only, sum_of
+from gridlume.functions.clock import HOURS_PER_DAY, hour_start
+from gridlume.functions.days import bits_from, mask_of, sum_of
 from gridlume.functions.measures import is_finite, is_missing
 from gridlume.functions.rows import labels_that_apply
-from gridlume.operators.current import current_days, hour_column, hours_of
-from gridlume.operators.timeline import (
-    along_block,
-    current_with_context,
-    days_back,
-    days_with_context,
-    merge_spans,
-    with_context,
-)
+from gridlume.operators.current import current_days, finite_hours, hour_column, hours_of, same_day
+from gridlume.operators.timeline import along_block, days_back, days_with_context, with_context
 
 TRAILING_DAYS = {"day": 1, "week": 7}
 
 
-def _finite_hours(readings: DataFrame, measure: str) -> DataFrame:
-    return hours_of(current_days(readings, measure), measure).where(is_finite(measure))
-
-
-def _neighbour(offset: int) -> Column:
-    """For a row of ``hours_of``, the value ``offset`` hours later on the same day; null beyond its ends."""
-    return F.get("values", F.col("hour_of_day") + offset)
-
-
-def _runs(spans: DataFrame, alike: tuple[str, ...] = (), **totals) -> DataFrame:
-    """The longest runs of adjoining ``spans`` of hours, with ``first_hour``, ``last_hour`` and ``n_hours``."""
-    first, last = F.col("first"), F.col("last")
-    extent = {"first_hour": hour_start(first), "last_hour": hour_start(last), "n_hours": last - first + 1}
-    return merge_spans(spans, F.lit(1), totals, alike=alike).withColumns(extent)
-
-
 def _span_parts(n_days: int) -> Column:
     """What all spans of ``n_days`` that end on a row's day are made of.
 
@@ -90,8 +64,8 @@ def interpolate_gaps(readings: DataFrame, longest: int = 6) -> DataFrame:
 
     Only known hours next to an unknown one or to midnight can border on a hole, so only they are put in order.
     """
-    known = _finite_hours(readings, "carbon").withColumn("may_end_hole", is_missing(_neighbour(-1)))
-    borders = with_context(known.where(F.col("may_end_hole") | is_missing(_neighbour(1))), before=longest + 1)
+    known = finite_hours(readings, "carbon").withColumn("may_end_hole", is_missing(same_day(-1)))
+    borders = with_context(known.where(F.col("may_end_hole") | is_missing(same_day(1))), before=longest + 1)
     carbon, gap_hours, step = F.col("carbon").cast("double"), F.col("gap_hours"), F.col("step")
     before = {"from_hour": F.lag("hour_no").over(along_block()), "from": F.lag(carbon).over(along_block())}
     holes = (
@@ -107,98 +81,6 @@ def interpolate_gaps(readings: DataFrame, longest: int = 6) -> DataFrame:
     )
 
 
-def stuck_runs(readings: DataFrame, shortest: int = 6) -> DataFrame:
-    """Runs of at least ``shortest`` hours with the same carbon value. Zero is spared: clean grids do stay there."""
-    carbon = F.col("carbon")
-    hours = _finite_hours(readings, "carbon").where(carbon != 0)
-    if shortest > 1:
-        at_midnight = F.col("hour_of_day").isin(0, HOURS_PER_DAY - 1)
-        hours = hours.where((carbon == _neighbour(-1)) | (carbon == _neighbour(1)) | at_midnight)
-    runs = _runs(hours.withColumns({"first": F.col("hour_no"), "last": F.col("hour_no")}), alike=("carbon",))
-    return runs.where(F.col("n_hours") >= shortest).select("zone_id", "first_hour", "last_hour", "n_hours", carbon)
-
-
-def clean_runs(readings: DataFrame, threshold: float = CLEAN_CFE) -> DataFrame:
-    """Unbroken periods with a carbon-free share of at least ``threshold``, with its minimum and mean.
-
-    Along a run, an hour's number plus the day's clean hours from it on stays the same. Grouping by that turns each
-    day into a few spans before anything more is shuffled.
-    """
-    hour, mask = F.col("hour_of_day"), F.col("clean")
-    clean = mask_of("values", lambda cfe: is_finite(cfe) & (cfe >= threshold))
-    spans = (
-        hours_of(current_days(readings, "cfe").withColumn("clean", clean), "cfe")
-        .where(F.bit_get(mask, hour) == 1)
-        .groupBy("zone_id", "day", hour + F.bit_count(bits_from(mask, hour)))
-        .agg(
-            F.min("hour_no").alias("first"),
-            F.max("hour_no").alias("last"),
-            F.min("cfe").alias("min_cfe"),
-            F.sum("cfe").alias("sum_cfe"),
-        )
-    )
-    runs = _runs(spans, min_cfe=F.min, sum_cfe=F.sum).withColumn("avg_cfe", F.col("sum_cfe") / F.col("n_hours"))
-    return runs.select("zone_id", "first_hour", "last_hour", "n_hours", "min_cfe", "avg_cfe")
-
-
-def cleanest_windows(readings: DataFrame, width: int = 4) -> DataFrame:
-    """Per zone and UTC day, the ``width`` consecutive hours with the lowest mean carbon, the earliest on ties."""
-
-    def mean_from(start: Column) -> Column:
-        return reduce(add, (F.get("values", start + ahead).cast("double") for ahead in range(width))) / width
-
-    starts = F.sequence(F.lit(0), F.lit(HOURS_PER_DAY - width))
-    days = current_days(readings, "carbon").withColumns(
-        {"means": only(F.transform(starts, mean_from), is_finite), "known": only("values", is_finite)}
-    )
-    lowest = F.array_min("means")
-    return days.where(lowest.isNotNull()).select(
-        "zone_id",
-        "day",
-        hour_start(first_hour_of(F.col("day")) + F.array_position("means", lowest) - 1).alias("window_start"),
-        lowest.alias("window_avg"),
-        (sum_of("known") / count_of("known")).alias("day_avg"),
-        count_of("known").alias("n_hours"),
-    )
-
-
-def shifting_savings(windows: DataFrame) -> DataFrame:
-    """Per zone and year, the grams per kWh saved by using each day's ``cleanest_windows`` instead of the whole day.
-
-    ``usual_start`` is the UTC hour at which the window begins most often, the earliest on ties.
-    """
-    n_days, hour = F.col("n_days"), F.col("start_hour")
-    starts = windows.groupBy("zone_id", F.year("day").alias("year"), F.hour("window_start").alias("start_hour")).agg(
-        F.count("*").alias("n_days"), F.sum(F.col("day_avg") - F.col("window_avg")).alias("saved")
-    )
-    return starts.groupBy("zone_id", "year").agg(
-        F.sum(n_days).alias("n_days"),
-        (F.sum("saved") / F.sum(n_days)).alias("avg_saving"),
-        F.max_by(hour, F.struct(n_days, -hour)).alias("usual_start"),
-        (F.max(n_days) / F.sum(n_days)).alias("usual_start_share"),
-    )
-
-
-def sharpest_ramps(readings: DataFrame, size: int = 10) -> DataFrame:
-    """The ``size`` largest changes of carbon from one hour to the next, per country and year.
-
-    Spark applies the limit on the rank before the shuffle too, so each task sends only its own top rows.
-    """
-    series = current_with_context(readings, before=1).where(is_finite("carbon"))
-    follows = F.lag("hour_no").over(along_block()) == F.col("hour_no") - 1
-    ramps = (
-        series.withColumn("carbon_before", F.when(follows, F.lag("carbon").over(along_block())))
-        .where(F.col("own") & F.col("carbon_before").isNotNull() & F.col("country").isNotNull())
-        .withColumns(
-            {"year": F.year(day_of(F.col("hour_no"))), "ramp": F.col("carbon").cast("double") - F.col("carbon_before")}
-        )
-    )
-    order = Window.partitionBy("country", "year").orderBy(F.abs("ramp").desc(), "hour_no", "zone_id")
-    top = ramps.withColumn("position", F.row_number().over(order)).where(F.col("position") <= size)
-    after = F.col("carbon").alias("carbon_after")
-    return top.select("country", "year", "position", "zone_id", hour_column(), "carbon_before", after, "ramp")
-
-
 def weekly_landmarks(readings: DataFrame) -> DataFrame:
     """Each week's first, last, lowest and highest carbon reading: all that a line chart shows at that width."""
     hour_no, carbon = F.col("hour_no"), F.col("carbon")
@@ -224,21 +106,3 @@ def weekly_landmarks(readings: DataFrame) -> DataFrame:
         carbon,
         labels_that_apply({role: F.col(role)["hour_no"] == hour_no for role in roles}).alias("roles"),
     )
-
-
-def monthly_outliers(readings: DataFrame, tolerance: float = 5.0) -> DataFrame:
-    """Carbon readings more than ``tolerance`` median absolute deviations from their zone's median that month.
-
-    A zone's month has at most 744 current readings, so its exact medians are cheap to take in one window.
-    """
-    days = current_days(readings, "carbon").withColumn("month", F.trunc("day", "month"))
-    month = Window.partitionBy("zone_id", "month")
-    deviation = F.col("carbon") - F.col("median_carbon")
-    return (
-        hours_of(days.repartition("zone_id", "month"), "carbon")
-        .where(is_finite("carbon"))
-        .withColumn("median_carbon", F.median("carbon").over(month))
-        .withColumn("mad", F.median(F.abs(deviation)).over(month))
-        .where((F.col("mad") > 0) & (F.abs(deviation) > tolerance * F.col("mad")))
-        .select("zone_id", hour_column(), "carbon", "median_carbon", "mad", (deviation / F.col("mad")).alias("score"))
-    )

@@ -1,7 +1,6 @@
 """Getting readings in: downloads, CSV files and stored layouts, up to the prepared table."""
 
 from functools import partial
-from urllib.parse import unquote
 
 from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
@@ -25,8 +24,7 @@ def ingest_source_files(spark: SparkSession, data_dir: str, destination: str | N
     required header occurs once. Its lines are stored under ``data``, malformed cells as nulls, unless they leave a
     quote open or have the wrong number of fields. Such lines and the rejected files go to ``quarantine``.
     """
-    folder = destination or work_folder(spark, "ingest")
-    return ingest(tables.source_files(spark, data_dir), f"{folder}/data", f"{folder}/quarantine")
+    return ingest(tables.source_files(spark, data_dir), destination or work_folder(spark, "ingest"))
 
 
 INGEST_SOURCE_FILES_SQL = f"""
@@ -79,7 +77,7 @@ def load_by_extension(spark: SparkSession, data_dir: str, destination: str | Non
     dataset = F.col("dataset")
     stored_as = {"csv": dataset == "italy", "avro": dataset == "sweden", "parquet": ~dataset.isin("italy", "sweden")}
     run_together(spark, [partial(datasets.write_datasets, lines.where(stored_as[f]), base, f) for f in FORMATS])
-    labels = {"dataset": datasets.dataset_of, "file_name": unquote, "format": format_of}
+    labels = {"dataset": datasets.dataset_of, "file_name": datasets.readable_name, "format": format_of}
     loaded = datasets.load_datasets(spark, base, datasets.list_datasets(spark, base), with_short_names, **labels)
     return cell_volume(loaded, list(labels), REQUIRED)
 

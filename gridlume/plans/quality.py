@@ -2,7 +2,7 @@
 
 from pyspark.sql import Column, DataFrame, SparkSession
 
-from gridlume.operators import coverage, hourly, validation
+from gridlume.operators import anomalies, coverage, hourly, runs, validation
 from gridlume.operators.copies import copy_groups
 from gridlume.operators.country_names import resolve_spellings
 from gridlume.operators.profiling import profile_columns
@@ -174,7 +174,7 @@ def stuck_values(spark: SparkSession, data_dir: str, shortest: int = 6) -> DataF
     One row per run of at least ``shortest`` consecutive current readings. Runs at zero are not reported, since a
     wholly clean grid does stay there.
     """
-    return hourly.stuck_runs(tables.readings(spark, data_dir), shortest)
+    return runs.stuck_runs(tables.readings(spark, data_dir), shortest)
 
 
 STUCK_VALUES_SQL = f"""
@@ -190,7 +190,7 @@ def carbon_outliers(spark: SparkSession, data_dir: str, tolerance: float = 5.0)
     One row per current reading more than ``tolerance`` median absolute deviations (``mad``) from the month's median.
     ``score`` is that distance with its sign. A month with a ``mad`` of zero has no outliers.
     """
-    return hourly.monthly_outliers(tables.readings(spark, data_dir), tolerance)
+    return anomalies.monthly_outliers(tables.readings(spark, data_dir), tolerance)
 
 
 CARBON_OUTLIERS_SQL = f"""

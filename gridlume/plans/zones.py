@@ -3,7 +3,7 @@
 from pyspark.sql import DataFrame, SparkSession
 
 from gridlume.defaults import CLEAN_CFE
-from gridlume.operators import comparisons, hourly
+from gridlume.operators import anomalies, comparisons, hourly, load_shifting, runs
 from gridlume.plans import shared_sql as sql
 from gridlume.sources import tables
 
@@ -33,7 +33,7 @@ def clean_streaks(spark: SparkSession, data_dir: str, threshold: float = CLEAN_C
     One row per run of consecutive hours, however short, whose carbon-free share is at least ``threshold``. An absent
     or empty hour ends a run.
     """
-    return hourly.clean_runs(tables.readings(spark, data_dir), threshold)
+    return runs.clean_runs(tables.readings(spark, data_dir), threshold)
 
 
 CLEAN_STREAKS_SQL = f"""
@@ -50,7 +50,7 @@ def cleanest_daily_window(spark: SparkSession, data_dir: str, width: int = 4) ->
     One row per zone and UTC day that has ``width`` consecutive hours with finite carbon: the start and mean of the
     cleanest such window, beside the mean of the whole day.
     """
-    return hourly.cleanest_windows(tables.readings(spark, data_dir), width)
+    return load_shifting.cleanest_windows(tables.readings(spark, data_dir), width)
 
 
 CLEANEST_DAILY_WINDOW_SQL = f"""
@@ -69,7 +69,7 @@ def load_shift_savings(spark: SparkSession, data_dir: str, width: int = 4) -> Da
     One row per zone and year. ``avg_saving`` is how many grams per kWh the cleanest ``width`` hours lie below their
     day's mean. They begin at the UTC hour ``usual_start`` on the share ``usual_start_share`` of the ``n_days``.
     """
-    return hourly.shifting_savings(cleanest_daily_window(spark, data_dir, width))
+    return load_shifting.shifting_savings(cleanest_daily_window(spark, data_dir, width))
 
 
 LOAD_SHIFT_SAVINGS_SQL = f"""
@@ -86,7 +86,7 @@ def largest_ramps(spark: SparkSession, data_dir: str, size: int = 10) -> DataFra
     The first ``size`` by absolute change, each within one zone, with the values before and after. A change belongs to
     the hour, year and country of its later reading.
     """
-    return hourly.sharpest_ramps(tables.readings(spark, data_dir), size)
+    return anomalies.sharpest_ramps(tables.readings(spark, data_dir), size)
 
 
 LARGEST_RAMPS_SQL = f"""

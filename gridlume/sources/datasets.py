@@ -18,6 +18,10 @@ from gridlume.sources.formats import FORMATS, check_format, format_of, read_file
 _UNNAMED = "%"
 
 
+def _path_in(folder: str, file_format: str) -> str:
+    return f"{folder}/{folder}_dataset.{check_format(file_format)}"
+
+
 def dataset_file(dataset: str, file_format: str) -> str:
     """A dataset's path below the base folder.
 
@@ -26,7 +30,7 @@ def dataset_file(dataset: str, file_format: str) -> str:
     folder = quote(dataset, safe="").replace(".", "%2E") or _UNNAMED
     if folder.startswith("_"):
         folder = "%5F" + folder[1:]
-    return f"{folder}/{folder}_dataset.{check_format(file_format)}"
+    return _path_in(folder, file_format)
 
 
 def dataset_of(file_name: str) -> str:
@@ -35,13 +39,15 @@ def dataset_of(file_name: str) -> str:
     return "" if folder == _UNNAMED else unquote(folder)
 
 
+def readable_name(file_name: str) -> str:
+    """A path from ``dataset_file`` as reports show it, with the dataset's name not encoded."""
+    return _path_in(dataset_of(file_name), format_of(file_name))
+
+
 def list_datasets(spark: SparkSession, base: str, formats: Sequence[str] = FORMATS) -> list[str]:
     """The paths below ``base`` of all datasets in the given formats."""
-    candidates = (
-        f"{folder}/{folder}_dataset.{check_format(file_format)}"
-        for folder in filesystem.children(spark, base)
-        for file_format in formats
-    )
+    folders = filesystem.children(spark, base)
+    candidates = (_path_in(folder, file_format) for folder in folders for file_format in formats)
     return [file_name for file_name in candidates if filesystem.exists(spark, f"{base}/{file_name}")]
 
 

@@ -75,9 +75,9 @@ class TestPublish:
     def test_dashboards_are_served_from_what_was_published(self, spark, source, tmp_path):
         publish(spark, str(source), f"{tmp_path}/results")
 
-        def points(*options: str) -> list[tuple]:
-            main(["dashboard", *options, "--source", f"{tmp_path}/results", "--output", f"{tmp_path}/points"])
-            return tuples(spark.read.parquet(f"{tmp_path}/points"))
+        def points(grain: str, *options: str) -> list[tuple]:
+            main(["dashboard", grain, *options, "--source", f"{tmp_path}/results", "--output", str(tmp_path)])
+            return tuples(spark.read.parquet(f"{tmp_path}/{grain}_series"))
 
         start, new_year = datetime(2021, 1, 1), datetime(2022, 1, 1)
         assert points("yearly", "--countries", "Sweden") == [
@@ -118,10 +118,10 @@ class TestIngest:
             download(6, "<html>", "d.csv"),
             download(7, f"{HEADER},COUNTRY", "e.csv"),
         ]
-        data_dir, base, quarantine = write_tables(tmp_path, source_files=files), f"{tmp_path}/data", f"{tmp_path}/bad"
-        source = f"{data_dir}/source_files.parquet"
+        source = f"{write_tables(tmp_path, source_files=files)}/source_files.parquet"
+        base, quarantine = f"{tmp_path}/data", f"{tmp_path}/quarantine"
         for _ in range(2):
-            main(["ingest", "--source", source, "--destination", base, "--quarantine", quarantine])
+            main(["ingest", "--source", source, "--destination", str(tmp_path)])
 
         for file_format in FORMATS:
             stored = prepare_text(load_dataset(spark, base, f"italy/italy_dataset.{file_format}"))
@@ -139,7 +139,7 @@ class TestIngest:
 
     def test_a_dataset_whose_files_are_all_rejected_loses_its_old_rows(self, spark, tmp_path):
         for files in ([download(1, self.BODY)], [download(1, self.BODY), download(2, "<html>")]):
-            ingest(frame(spark, "source_files", files), f"{tmp_path}/data", f"{tmp_path}/bad")
+            ingest(frame(spark, "source_files", files), str(tmp_path))
         for file_format in FORMATS:
             assert prepare_text(load_dataset(spark, f"{tmp_path}/data", f"italy/italy_dataset.{file_format}")).isEmpty()
 
@@ -270,9 +270,9 @@ class TestCommandLine:
         rows = [reading(NOON, record_id=1), reading(NOON, 7, record_id=2, country="Sweden")]
         command = ["query", "monthly_means", "--source", write_tables(tmp_path, readings=rows)]
         for options, carbon in (([], 100.0), (["--country", "Sweden"], 7.0)):
-            main([*command, *options, "--output", f"{tmp_path}/out"])
+            main([*command, *options, "--output", str(tmp_path)])
             expected = spark.createDataFrame([(2024, 6, carbon, 50.0)], MONTHLY_SCHEMA)
-            assert_same_rows(spark.read.parquet(f"{tmp_path}/out"), expected)
+            assert_same_rows(spark.read.parquet(f"{tmp_path}/monthly_means"), expected)
 
     def test_queries_are_listed_and_explained(self, capsys):
         main(["list"])

@@ -36,6 +36,8 @@ def count(operator: str, plan: str) -> int:
         ("seasonal_decomposition", 2),
         ("rolling_means", 2),
         ("carbon_outliers", 2),
+        ("largest_ramps", 2),
+        ("zone_vs_country", 2),
         ("stuck_values", 3),
         ("reading_gaps", 3),
     ],

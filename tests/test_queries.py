@@ -3,9 +3,11 @@
 import re
 from concurrent.futures import ThreadPoolExecutor
 from pathlib import Path
+from typing import NamedTuple
 
 import pyarrow as pa
 import pytest
+from pyspark.sql import DataFrame
 
 from gridlume.plans.catalogue import named_queries, sql_of, summary_of
 from tests.compare import assert_same_rows, run_sql
@@ -14,12 +16,18 @@ WITH_SQL = [name for name in named_queries() if sql_of(name)]
 WITHOUT_SQL = [name for name in named_queries() if not sql_of(name)]
 
 
+class Outcome(NamedTuple):
+    rows: pa.Table
+    frame: DataFrame
+
+
 @pytest.fixture(scope="module")
 def result_of(request, spark):
     """Run the selected cases side by side: on tables this small, a query spends most of its time being planned."""
 
-    def run(name: str, data_dir: str) -> pa.Table:
-        return named_queries()[name](spark, data_dir).toArrow()
+    def run(name: str, data_dir: str) -> Outcome:
+        result = named_queries()[name](spark, data_dir)
+        return Outcome(result.toArrow(), result)
 
     selected = [item.callspec.params for item in request.session.items if "result_of" in item.fixturenames]
     pool = ThreadPoolExecutor(6)
@@ -36,13 +44,20 @@ def result_of(request, spark):
 def test_query_equals_its_sql(request, result_of, name, tables):
     expected = run_sql(sql_of(name), request.getfixturevalue(tables))
     assert (expected.num_rows == 0) == (tables == "empty_dir")
-    assert_same_rows(result_of(name, tables), expected)
+    assert_same_rows(result_of(name, tables).rows, expected)
 
 
 @pytest.mark.parametrize("tables", ["empty_dir"])
 @pytest.mark.parametrize("name", WITHOUT_SQL)
 def test_query_without_sql_accepts_empty_tables(result_of, name, tables):
-    assert result_of(name, tables).num_rows == 0
+    assert result_of(name, tables).rows.num_rows == 0
+
+
+@pytest.mark.parametrize("tables", ["sample_dir"])
+@pytest.mark.parametrize("name", WITH_SQL)
+def test_no_cross_join_and_no_python_per_row(result_of, capsys, name, tables):
+    result_of(name, tables).frame.explain()
+    assert not re.search("CartesianProduct|BroadcastNestedLoopJoin|BatchEvalPython", capsys.readouterr().out)
 
 
 @pytest.mark.parametrize(

@@ -7,7 +7,7 @@ import pytest
 from pyspark.sql import functions as F
 
 from gridlume.functions.clock import BLOCK_HOURS
-from gridlume.operators import coverage, hourly
+from gridlume.operators import coverage, hourly, runs
 from gridlume.plans import countries, zones
 from tests.compare import assert_same_rows, run_sql
 from tests.odd_tables import BLOCK_EDGE
@@ -23,8 +23,8 @@ def test_a_run_through_several_blocks_is_one_run(spark):
     start = BLOCK_EDGE - 3 * HOUR
     rows = readings(spark, series(start, [7.0] * n_hours, cfe=90.0))
     whole = ("A", start, start + (n_hours - 1) * HOUR, n_hours)
-    assert tuples(hourly.stuck_runs(rows)) == [(*whole, 7.0)]
-    assert tuples(hourly.clean_runs(rows)) == [(*whole, 90.0, 90.0)]
+    assert tuples(runs.stuck_runs(rows)) == [(*whole, 7.0)]
+    assert tuples(runs.clean_runs(rows)) == [(*whole, 90.0, 90.0)]
 
 
 def test_a_run_ends_at_an_absent_hour_a_correction_or_another_value(spark):
@@ -32,7 +32,7 @@ def test_a_run_ends_at_an_absent_hour_a_correction_or_another_value(spark):
     rows = series(start, [1.0] * 6 + [2.0] * 6 + [0.0] * 6 + [3.0] * 11 + [4.0] * 11)
     del rows[23]
     rows.append(reading(start + 34.5 * HOUR, NAN))
-    assert tuples(hourly.stuck_runs(readings(spark, rows)), "carbon", "n_hours") == [(1, 6), (2, 6)]
+    assert tuples(runs.stuck_runs(readings(spark, rows)), "carbon", "n_hours") == [(1, 6), (2, 6)]
 
 
 def test_an_outage_may_span_decades(spark):

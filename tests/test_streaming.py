@@ -12,6 +12,7 @@ from pyspark.errors import StreamingQueryException
 from gridlume.cli import main
 from gridlume.plans.catalogue import named_queries, sql_of
 from gridlume.sources import tables
+from gridlume.sources.upsert_table import UpsertTable
 from gridlume.streaming.ingest import ARRIVING_SCHEMA, CsvIngest, arriving_csv
 from gridlume.streaming.job import FORGET_MESSAGES_AFTER
 from gridlume.streaming.monitoring import BaselineAlerts
@@ -66,6 +67,25 @@ def test_restarts_and_replays_do_not_change_the_result(replayed, odd_dir, name):
     assert_same_rows(replayed[name].result(), run_sql(sql_of(name), odd_dir))
 
 
+def test_a_long_run_gives_the_same_result_while_its_tables_are_compacted(spark, odd_dir, tmp_path, monkeypatch):
+    """These jobs read their own tables in every batch, here while superseded folders are being removed."""
+    monkeypatch.setattr(tables, "BYTES_PER_BATCH", 1)
+    monkeypatch.setattr("gridlume.streaming.job.UpsertTable", partial(UpsertTable, compact_after=1))
+    content = odd_tables()
+    deliver(tmp_path, content["readings"], "readings")
+    for part in range(4):
+        deliver(tmp_path, content["reading_feed"][part::4])
+
+    def run(name: str):
+        return named_queries()[name](spark, str(tmp_path), str(tmp_path / name)).toArrow()
+
+    names = ["stream_baseline_alerts", "stream_corrected_means", "stream_estimate_errors"]
+    with ThreadPoolExecutor() as pool:
+        for name, result in zip(names, pool.map(run, names), strict=True):
+            assert_same_rows(result, run_sql(sql_of(name), odd_dir))
+            assert list(tmp_path.glob(f"{name}/*/*3-changes")) and not list(tmp_path.glob(f"{name}/*/*0-changes"))
+
+
 def caught_up(spark, job_class, data_dir: Path, messages: list[dict]):
     deliver(data_dir, messages)
     job = job_class(tables.arriving_feed(spark, str(data_dir)), str(data_dir / "job"))
