@@ -68,7 +68,8 @@ def _documents(args: argparse.Namespace, results: str) -> DocumentStore:
 def _ingest(args: argparse.Namespace) -> None:
     """Turn downloaded CSV files into one dataset per country."""
     with _session(args) as spark:
-        _preview(ingest(spark.read.parquet(args.source), args.destination, args.formats))
+        files = DownloadIntake(spark, args.source).landing.read() if args.landed else spark.read.parquet(args.source)
+        _preview(ingest(files, args.destination, args.formats))
 
 
 def _intake(args: argparse.Namespace) -> None:
@@ -91,6 +92,7 @@ def _merge(args: argparse.Namespace) -> None:
         if not store.is_loaded():
             store.load(tables.readings(spark, args.source))
         store.merge(tables.feed(spark, args.source))
+        _deliver(store.read(), "current_readings", args)
 
 
 def _publish(args: argparse.Namespace) -> None:
@@ -185,13 +187,14 @@ def _parser() -> argparse.ArgumentParser:
 
     command = add("ingest", _ingest, source=downloads, destination="folder that gets data/ and quarantine/")
     command.add_argument("--formats", nargs="+", choices=FORMATS, default=FORMATS, help="formats to write")
+    command.add_argument("--landed", action="store_true", help="the source is a folder that the intake command keeps")
 
     add("intake", _intake, source=downloads, destination="folder of the ledger and the landing table")
 
     command = add("follow", _follow, source="folder to watch", destination="folder of the table and the progress")
     command.add_argument("--every", help=_OPTION_HELP["every"])
 
-    add("merge", _merge, source="data folder with the readings and the feed", destination="folder of the store")
+    _add_output(add("merge", _merge, source="data folder with readings and feed", destination="folder of the store"))
 
     command = add("publish", _publish, source=datasets, destination="folder in which the results are replaced")
     command.add_argument("--format", choices=FORMATS, default="csv", help="which copy of the datasets to read")

@@ -7,14 +7,15 @@ own header, and their broken lines must be reported, so they are cut up with str
 from pyspark.sql import Column
 from pyspark.sql import functions as F
 
-_BYTE_ORDER_MARK = "\ufeff"
+from gridlume.schema import BYTE_ORDER_MARK
+
 _COMMA_AND_FIELD = r',((?:[^,"]++|"[^"]*+"?)*+)'
-_FIRST_LINE = rf"\A{_BYTE_ORDER_MARK}?+(?:\r?\n)*+([^\n]+?)(?:\r?\n|\z)"
+_FIRST_LINE = rf"\A{BYTE_ORDER_MARK}?+(?:\r?\n)*+([^\n]+?)(?:\r?\n|\z)"
 
 
 def lines_of(body: Column) -> Column:
     """The non-empty lines of a body, without byte-order mark. LF or CRLF ends a line, even inside quotes."""
-    text = F.when(body.startswith(_BYTE_ORDER_MARK), F.substr(body, F.lit(2))).otherwise(body)
+    text = F.when(body.startswith(BYTE_ORDER_MARK), F.substr(body, F.lit(2))).otherwise(body)
     return F.array_remove(F.split(F.replace(text, F.lit("\r\n"), F.lit("\n")), "\n"), "")
 
 

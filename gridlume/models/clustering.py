@@ -13,8 +13,8 @@ from gridlume.models.shapes import day_shapes
 from gridlume.operators.current import locatable
 from gridlume.runtime import checkpointed
 
-_POINTS_PER_PARTITION = 25_000
-_MAX_PARTITIONS = 20_000
+_SMALL_PARTITION, _LARGE_PARTITION = 25_000, 1_000_000
+_ENOUGH_PARTITIONS = 500
 _MAX_STARTS = 5
 
 
@@ -25,6 +25,12 @@ class Clustering(NamedTuple):
     centres: DataFrame
 
 
+def _partitions_for(n_points: int) -> int:
+    """Small partitions while that adds parallelism; then larger ones, as every iteration starts a task for each."""
+    small = min(math.ceil(n_points / _SMALL_PARTITION), _ENOUGH_PARTITIONS)
+    return max(small, math.ceil(n_points / _LARGE_PARTITION))
+
+
 def with_clusters(points: DataFrame, keys: list[str], features: str, k: int, seed: int) -> DataFrame:
     """Add ``cluster_no``, counted from 0 without holes: ``k`` clusters, or fewer if fewer points are distinct.
 
@@ -35,8 +41,7 @@ def with_clusters(points: DataFrame, keys: list[str], features: str, k: int, see
     n_points = points.count()
     if n_points == 0:
         return points.withColumn("cluster_no", F.lit(0))
-    n_partitions = min(math.ceil(n_points / _POINTS_PER_PARTITION), _MAX_PARTITIONS)
-    laid_out = points.repartition(n_partitions, *keys).sortWithinPartitions(*keys)
+    laid_out = points.repartition(_partitions_for(n_points), *keys).sortWithinPartitions(*keys)
 
     def vectors(rows: DataFrame) -> DataFrame:
         return rows.withColumn("features", array_to_vector(features))

@@ -97,7 +97,7 @@ def weekly_landmarks(readings: DataFrame) -> DataFrame:
     days = current_days(readings, "carbon").withColumn("known", F.filter("values", is_finite))
     candidates = hours_of(days.withColumn("landmarks", of_the_day), "carbon")
     week_start = F.date_sub("day", F.weekday("day")).alias("week_start")
-    weeks = candidates.where(F.array_contains("landmarks", carbon).eqNullSafe(True)).groupBy("zone_id", week_start)
+    weeks = candidates.where(F.array_contains("landmarks", carbon)).groupBy("zone_id", week_start)
     chosen = weeks.agg(*(pick.alias(role) for role, pick in roles.items()))
     return chosen.select("*", F.inline(F.array_distinct(F.array(*roles)))).select(
         "zone_id",

@@ -25,6 +25,7 @@ REQUIRED = ("ts", "country", "carbon", "cfe")
 # How results spell the two measures, as in ``avg_carbon_intensity``.
 MEASURES = {"carbon": "carbon_intensity", "cfe": "cfe"}
 
+BYTE_ORDER_MARK = "\ufeff"
 UNSTORABLE_CHARACTER = "[^A-Za-z0-9_]"
 
 
@@ -40,12 +41,17 @@ _SHORT_NAMES = {
 }
 
 
+def _short_name(column: str) -> str | None:
+    """The short name of a known column. Spark's CSV reader can leave a file's byte-order mark on its first header."""
+    return _SHORT_NAMES.get(column.removeprefix(BYTE_ORDER_MARK).lower())
+
+
 def with_short_names(rows: DataFrame, required: Sequence[str] = REQUIRED) -> DataFrame:
     """Rename the known columns, in any spelling and case, to their short names; others pass through.
 
     Raises ``ValueError`` unless every required column occurs exactly once.
     """
-    names = [_SHORT_NAMES.get(column.lower(), column) for column in rows.columns]
+    names = [_short_name(column) or column for column in rows.columns]
     for name in required:
         if names.count(name) != 1:
             problem = "occurs more than once" if name in names else "is absent"
@@ -55,7 +61,7 @@ def with_short_names(rows: DataFrame, required: Sequence[str] = REQUIRED) -> Dat
 
 def with_csv_headers(rows: DataFrame) -> DataFrame:
     """Rename the known columns to the source's original headers."""
-    return rows.toDF(*(HEADERS.get(_SHORT_NAMES.get(column.lower()), column) for column in rows.columns))
+    return rows.toDF(*(HEADERS.get(_short_name(column), column) for column in rows.columns))
 
 
 def with_stored_names(rows: DataFrame) -> DataFrame:

@@ -62,6 +62,11 @@ def load_dataset(spark: SparkSession, base: str, file_name: str, **options) -> D
     return read_files(spark, path, file_format, **{**_reader_options(spark, path), **options})
 
 
+def _schema_of(spark: SparkSession, path: str, options: dict[str, bool]) -> StructType:
+    """A dataset's columns, as one of its files has them. Spark would first look up every file of a large dataset."""
+    return read_files(spark, filesystem.any_file(spark, path) or path, format_of(path), **options).schema
+
+
 class _Scan(NamedTuple):
     """What datasets must have in common to be read together."""
 
@@ -89,8 +94,9 @@ def load_datasets(
         return tuple((name, label(file_name)) for name, label in labels.items())
 
     def scan_of(file_name: str) -> _Scan:
-        options = tuple(_reader_options(spark, f"{base}/{file_name}").items())
-        return _Scan(format_of(file_name), load_dataset(spark, base, file_name).schema, options, labels_of(file_name))
+        path = f"{base}/{file_name}"
+        options = _reader_options(spark, path)
+        return _Scan(format_of(path), _schema_of(spark, path, options), tuple(options.items()), labels_of(file_name))
 
     def conformed(rows: DataFrame, members: Sequence[str]) -> DataFrame:
         try:

@@ -6,6 +6,8 @@ from contextlib import contextmanager
 
 from pyspark.sql import SparkSession
 
+_HIDDEN = ("_", ".")
+
 
 def _locate(spark: SparkSession, path: str):
     location = getattr(spark._jvm, "org.apache.hadoop.fs.Path")(path)
@@ -30,7 +32,20 @@ def children(spark: SparkSession, folder: str) -> list[str]:
     if not system.isDirectory(location):
         return []
     names = (entry.getPath().getName() for entry in system.listStatus(location))
-    return sorted(name for name in names if not name.startswith(("_", ".")))
+    return sorted(name for name in names if not name.startswith(_HIDDEN))
+
+
+def any_file(spark: SparkSession, path: str) -> str | None:
+    """A visible file with content at or directly under ``path``, found without listing all the others."""
+    system, location = _locate(spark, path)
+    if not system.exists(location):
+        return None
+    entries = system.listStatusIterator(location)
+    while entries.hasNext():
+        entry = entries.next()
+        if entry.isFile() and entry.getLen() > 0 and not entry.getPath().getName().startswith(_HIDDEN):
+            return entry.getPath().toString()
+    return None
 
 
 def move(spark: SparkSession, source: str, target: str) -> None:

@@ -12,8 +12,11 @@ from tests.rows import DAY, HOUR, INF, NAN
 
 BLOCK_EDGE = EPOCH + 200 * BLOCK_HOURS * HOUR
 
-# Three days from each: the epoch, the night the test session's clock skips, a block's edge and two turns of the year.
+# Three days from each: the change of calendar, the far future, the epoch, the night on which the test session's clock
+# skips, a block's edge and two turns of the year.
 _PERIODS = [
+    datetime(1582, 10, 3),
+    datetime(9999, 10, 1),
     datetime(1969, 12, 31),
     datetime(2021, 3, 13),
     BLOCK_EDGE - 2 * DAY,
@@ -29,7 +32,7 @@ _TIME_CELLS += ["2021-01-01", "2021-1-1 1:00:00", "2021-01-01 00:00:60", "2021-0
 _TIME_CELLS += ["2021-01-01 00:00:00+01:00", " 2024-02-29T23:59:59Z ", "2021-03-14 02:30:00Z", HEADERS["ts"]]
 _NUMBER_CELLS = [None, "", " ", "12,5", "55.1 %", "n/a", "-", "NaN", "Infinity", "1e39", "1f", "0x10", "١٢", "\t5", "."]
 _NUMBER_CELLS += ["5\n", "1_0", " +5 ", ".5", "5.", "-0", "1E+2", "1e-50", "1500", "1500.01", "100", "-1", "9" * 19]
-_DATASETS = ["italy", "italy", "sweden", "007", "no_country"]
+_DATASETS = ["italy", "italy", "sweden", "007", "no_country", "Italy", "", "a b/é😀", "_x.%41"]
 
 
 def _sometimes(draw: random.Random, usual, odd: list, share: float = 0.06):

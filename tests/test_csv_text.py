@@ -5,10 +5,9 @@ import random
 from pyspark.sql import functions as F
 
 from gridlume.functions.csv_text import fields_of, first_line_of, leaves_quote_open, lines_of, unquote
+from gridlume.schema import BYTE_ORDER_MARK
 from tests.rows import frame
 
-BYTE_ORDER_MARK = "﻿"
-
 
 def plain_lines(body: str) -> list[str]:
     *ended, last = body.removeprefix(BYTE_ORDER_MARK).split("\n")
@@ -28,7 +27,7 @@ def plain_fields(line: str) -> tuple[list[str], bool]:
 
 def test_random_bodies(spark):
     draw = random.Random(0)
-    pieces = [",", ",", '"', '""', "\n", "\r\n", "\r", " ", "a", "😀", " ", BYTE_ORDER_MARK]
+    pieces = [",", ",", '"', '""', "\n", "\r\n", "\r", " ", "a", "😀", "\N{LINE SEPARATOR}", BYTE_ORDER_MARK]
     bodies = ["".join(draw.choices(pieces, k=draw.randrange(14))) for _ in range(3000)]
     body = F.col("body")
     cut = F.transform(lines_of(body), lambda line: F.struct(fields_of(line), leaves_quote_open(line)))

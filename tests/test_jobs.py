@@ -137,6 +137,13 @@ class TestIngest:
         publish(spark, base, f"{tmp_path}/results", "avro")
         assert read_results(spark, f"{tmp_path}/results").count() == 6
 
+    def test_landed_downloads_can_be_ingested(self, spark, tmp_path):
+        files = frame(spark, "source_files", [download(1, "<html>"), download(2, self.BODY)])
+        DownloadIntake(spark, f"{tmp_path}/intake").run(files)
+        folders = ["--source", f"{tmp_path}/intake", "--destination", str(tmp_path)]
+        main(["ingest", "--landed", *folders, "--formats", "parquet"])
+        assert load_dataset(spark, f"{tmp_path}/data", "italy/italy_dataset.parquet").count() == 1
+
     def test_a_dataset_whose_files_are_all_rejected_loses_its_old_rows(self, spark, tmp_path):
         for files in ([download(1, self.BODY)], [download(1, self.BODY), download(2, "<html>")]):
             ingest(frame(spark, "source_files", files), str(tmp_path))

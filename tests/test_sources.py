@@ -63,6 +63,13 @@ def test_datasets_with_the_same_columns_share_a_scan(spark, tmp_path, capsys):
     assert capsys.readouterr().out.count("FileScan") == 2
 
 
+@pytest.mark.parametrize("file", ["x.csv", "x.csv/part.csv"])
+def test_a_byte_order_mark_does_not_hide_the_first_column(spark, tmp_path, file):
+    (tmp_path / file).parent.mkdir(exist_ok=True)
+    (tmp_path / file).write_text("Country,ts,carbon,cfe\r\nItaly,,1,2\r\n", encoding="utf-8-sig")
+    assert tuples(datasets.load_datasets(spark, str(tmp_path), ["x.csv"], prepare), "country", "cfe") == [("Italy", 2)]
+
+
 def test_csv_types_are_inferred_on_request(spark, tmp_path):
     (tmp_path / "x.csv").write_text("a,b\r\n1.5,x\r\n")
     inferred = datasets.load_dataset(spark, str(tmp_path), "x.csv", inferSchema=True)
