@@ -68,7 +68,7 @@ def _documents(args: argparse.Namespace, results: str) -> DocumentStore:
 def _ingest(args: argparse.Namespace) -> None:
     """Turn downloaded CSV files into one dataset per country."""
     with _session(args) as spark:
-        files = DownloadIntake(spark, args.source).landing.read() if args.landed else spark.read.parquet(args.source)
+        files = DownloadIntake(spark, args.source).landed() if args.landed else spark.read.parquet(args.source)
         _preview(ingest(files, args.destination, args.formats))
 
 
@@ -92,7 +92,8 @@ def _merge(args: argparse.Namespace) -> None:
         if not store.is_loaded():
             store.load(tables.readings(spark, args.source))
         store.merge(tables.feed(spark, args.source))
-        _deliver(store.read(), "current_readings", args)
+        if args.output:
+            write_files(store.read(), f"{args.output}/current_readings", "parquet")
 
 
 def _publish(args: argparse.Namespace) -> None:
@@ -194,7 +195,8 @@ def _parser() -> argparse.ArgumentParser:
     command = add("follow", _follow, source="folder to watch", destination="folder of the table and the progress")
     command.add_argument("--every", help=_OPTION_HELP["every"])
 
-    _add_output(add("merge", _merge, source="data folder with readings and feed", destination="folder of the store"))
+    command = add("merge", _merge, source="data folder with readings and feed", destination="folder of the store")
+    command.add_argument("--output", help="folder in which to save the merged readings as a plain Parquet table")
 
     command = add("publish", _publish, source=datasets, destination="folder in which the results are replaced")
     command.add_argument("--format", choices=FORMATS, default="csv", help="which copy of the datasets to read")

@@ -40,6 +40,7 @@ class DownloadIntake:
 
     def __init__(self, spark: SparkSession, folder: str):
         ledger = StructType.fromDDL(f"{_DOWNLOAD}, digest binary, run_no int, status string, is_current boolean")
+        self._folder = folder
         self.ledger = UpsertTable(spark, f"{folder}/ledger", ledger, ["file_id"])
         self.landing = UpsertTable(spark, f"{folder}/landing", StructType.fromDDL(f"{_DOWNLOAD}, body string"), _NAME)
 
@@ -69,3 +70,10 @@ class DownloadIntake:
         self.landing.upsert(files.where(in_range).join(now_current, "file_id", "left_semi"), run_no)
         self.ledger.upsert(changes, run_no)
         return run_no
+
+    def landed(self) -> DataFrame:
+        """The current download of each file name. Raises ``FileNotFoundError`` if no run has finished here."""
+        last_run = self.ledger.last_version()
+        if last_run is None:
+            raise FileNotFoundError(f"no downloads have been taken in at {self._folder}")
+        return self.landing.read(before=last_run + 1)

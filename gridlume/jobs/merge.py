@@ -99,9 +99,8 @@ class PublishedYearlyStats:
     def refresh(self, current: DataFrame, messages: DataFrame) -> None:
         """Upsert the country-years that lose or gain a reading through ``messages``, and delete emptied ones.
 
-        ``current`` is the table as it stood before the messages. Those country-years are computed anew rather than
-        adjusted, because a withdrawn extreme cannot be taken back out of a minimum. Only the years that the messages
-        concern are scanned.
+        They are computed anew rather than adjusted, because a withdrawn extreme cannot be taken back out of a
+        minimum. ``current`` is the table as it stood before the messages; only the years they concern are scanned.
         """
         latest = _latest_by_hour(messages).withColumns({"year": F.year("hour"), "touched": F.lit(True)})
         years = latest.agg(F.collect_set("year")).first()[0]

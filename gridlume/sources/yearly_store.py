@@ -52,7 +52,8 @@ class YearlyStore:
     def reload_year(self, readings: DataFrame, year: int) -> None:
         """Replace one year with its rows in ``readings``. No other year's file is touched, and a rerun starts over.
 
-        The year's folder is overwritten as a whole, so a country that has no readings any more leaves it too.
+        The year's folder is overwritten as a whole, so a country that has no readings any more leaves it too. It is
+        emptied first, so ``readings`` must not be read from this store.
         """
         of_year = readings.where(in_years(F.col("ts"), range(year, year + 1)))
         write_files(_by_division(of_year).drop("year"), f"{self.path}/year={year}", "parquet", partition_by=[_DIVISION])

@@ -139,8 +139,10 @@ class TestIngest:
 
     def test_landed_downloads_can_be_ingested(self, spark, tmp_path):
         files = frame(spark, "source_files", [download(1, "<html>"), download(2, self.BODY)])
-        DownloadIntake(spark, f"{tmp_path}/intake").run(files)
         folders = ["--source", f"{tmp_path}/intake", "--destination", str(tmp_path)]
+        with pytest.raises(FileNotFoundError):
+            main(["ingest", "--landed", *folders])
+        DownloadIntake(spark, f"{tmp_path}/intake").run(files)
         main(["ingest", "--landed", *folders, "--formats", "parquet"])
         assert load_dataset(spark, f"{tmp_path}/data", "italy/italy_dataset.parquet").count() == 1
 
@@ -169,6 +171,7 @@ class TestDownloadIntake:
             intake.run(frame(spark, "source_files", files[:4]))
 
         restarted = DownloadIntake(spark, str(tmp_path))
+        assert tuples(restarted.landed(), "body") == [("x",)], "what the stopped run landed is not handed on"
         assert [restarted.run(frame(spark, "source_files", files)) for _ in range(2)] == [2, None]
         assert self.state(restarted) == (
             [
@@ -293,7 +296,8 @@ class TestCommandLine:
             inputs = {"source_files": [download(1, "x")], "readings": [reading(NOON, record_id=1)]}
             data_dir = write_tables(tmp_path, reading_feed=feed, **inputs)
             main(["intake", "--source", f"{data_dir}/source_files.parquet", "--destination", f"{tmp_path}/intake"])
-            main(["merge", "--source", data_dir, "--destination", f"{tmp_path}/store"])
+            main(["merge", "--source", data_dir, "--destination", f"{tmp_path}/store", "--output", str(tmp_path)])
         assert capsys.readouterr().out.splitlines() == ["recorded as run 1", "no new downloads"]
         merged = ReadingStore(spark, f"{tmp_path}/store").read()
         assert tuples(merged, "carbon", "outcome") == [(5, "updated"), (6, "inserted")]
+        assert_same_rows(spark.read.parquet(f"{tmp_path}/current_readings"), merged)
