@@ -63,6 +63,10 @@ def test_no_shuffle_gathers_a_whole_zone(plan_of, name):
     assert not re.search(r"hashpartitioning\(zone_id#\d+, \d+\)", plan_of(name))
 
 
+def test_a_small_feed_is_applied_without_shuffling_the_store(plan_of):
+    assert count("Exchange", plan_of("merge_feed")) == 0
+
+
 def session_with(master: str, folder: str | None) -> SimpleNamespace:
     context = SimpleNamespace(master=master, getCheckpointDir=lambda: None, setCheckpointDir=lambda _: None)
     return SimpleNamespace(conf={"spark.checkpoint.dir": folder}, sparkContext=context)

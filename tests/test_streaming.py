@@ -132,6 +132,16 @@ def test_an_alert_is_written_once_however_often_its_message_comes(spark, tmp_pat
     assert tuples(spark.read.parquet(f"{tmp_path}/job/alerts/*"), "message_id") == [(1,)]
 
 
+def test_a_flood_of_copies_is_thinned_before_it_reaches_the_state(spark, tmp_path):
+    deliver(tmp_path, [message(1, NOON, 400)] * 30_000)
+    job = HighCarbonEpisodes(tables.arriving_feed(spark, str(tmp_path)), str(tmp_path / "job"))
+    (query,) = job.start(availableNow=True)
+    query.awaitTermination()
+    (state,) = (state for state in query.recentProgress[0].stateOperators if state.operatorName == "dedupe")
+    assert state.customMetrics["numDroppedDuplicateRows"] < 10
+    assert tuples(job.result(), "n_messages") == [(1,)]
+
+
 def test_a_horizon_for_ids_still_drops_repeats_and_keeps_old_messages(spark, tmp_path):
     spark.conf.set(FORGET_MESSAGES_AFTER, "1 day")
     try:
