@@ -9,7 +9,7 @@ from pyspark.sql import functions as F
 
 from gridlume.functions.clock import block_of, day_of, hour_number
 from gridlume.functions.measures import is_finite
-from gridlume.operators.current import by_zone_hour, newest
+from gridlume.operators.current import ZONE_HOUR, by_zone_hour, newest, newest_within
 from gridlume.operators.skew import is_lopsided, with_group_totals
 from gridlume.operators.statistics import placed
 from gridlume.runtime import materialized, ship_with_tasks
@@ -52,15 +52,16 @@ def _with_country_totals(readings: DataFrame, totals: Mapping[str, Column]) -> D
     One shuffle by hour serves both steps, unless some hours hold too many rows for that.
     """
 
-    def comparable(rows: DataFrame) -> DataFrame:
-        current = newest(rows, ["hour_no", "zone_id"], "record_id").select("country", "zone_id", "hour_no", "carbon")
-        return current.where(is_finite("carbon") & F.col("country").isNotNull())
+    def comparable(current: DataFrame) -> DataFrame:
+        usable = current.where(is_finite("carbon") & F.col("country").isNotNull())
+        return usable.select("country", "zone_id", "hour_no", "carbon")
 
     hours, group = by_zone_hour(readings), ["hour_no", "country"]
     if is_lopsided(hours, ["hour_no"]):
-        return with_group_totals(materialized(comparable(hours)), group, totals, spread_by="zone_id")
+        current = materialized(comparable(newest(hours, ZONE_HOUR, "record_id")))
+        return with_group_totals(current, group, totals, spread_by="zone_id")
     windowed = {name: total.over(Window.partitionBy(*group)) for name, total in totals.items()}
-    return comparable(hours.repartition("hour_no")).withColumns(windowed)
+    return comparable(newest_within(hours, ["hour_no"], "zone_id", "record_id")).withColumns(windowed)
 
 
 def zones_against_peers(readings: DataFrame) -> DataFrame:

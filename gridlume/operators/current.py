@@ -12,7 +12,7 @@ from pyspark.sql import functions as F
 from gridlume.functions.clock import HOURS_PER_DAY, block_of, first_hour_of, hour_number, hour_start
 from gridlume.functions.measures import is_finite
 from gridlume.functions.rows import labels_that_apply
-from gridlume.operators.skew import colocated, is_lopsided
+from gridlume.operators.skew import is_lopsided
 
 ZONE_HOUR = ["zone_id", "hour_no"]
 ZONE_BLOCK = ["zone_id", "block"]
@@ -52,13 +52,24 @@ def newest(rows: DataFrame, keys: Sequence[str], sequence: str) -> DataFrame:
     return rows.withColumn("place", place).where(F.col("place") == 1).drop("place")
 
 
+def newest_within(rows: DataFrame, group: Sequence[str], key: str, sequence: str) -> DataFrame:
+    """``newest`` per group and key, for groups that are not lopsided.
+
+    Whole groups are shuffled, so later windows and aggregations within them need no shuffle of their own.
+    """
+    next_key = F.lead(key).over(Window.partitionBy(*group).orderBy(key, sequence))
+    return rows.withColumn("is_newest", ~next_key.eqNullSafe(F.col(key))).where("is_newest").drop("is_newest")
+
+
 def _in_blocks(readings: DataFrame) -> DataFrame:
     return by_zone_hour(readings).withColumn("block", block_of(F.col("hour_no")))
 
 
 def current_in_blocks(hours: DataFrame) -> DataFrame:
     """``current_readings`` for rows that already have their ``hour_no`` and ``block``."""
-    return newest(colocated(hours, ZONE_BLOCK), [*ZONE_BLOCK, "hour_no"], "record_id")
+    if is_lopsided(hours, ZONE_BLOCK):
+        return newest(hours, [*ZONE_BLOCK, "hour_no"], "record_id")
+    return newest_within(hours, ZONE_BLOCK, "hour_no", "record_id")
 
 
 def current_readings(readings: DataFrame) -> DataFrame:

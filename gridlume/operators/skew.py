@@ -38,14 +38,6 @@ def is_lopsided(rows: DataFrame, keys: Sequence[str]) -> bool:
     return bool(overloaded)
 
 
-def colocated(rows: DataFrame, keys: Sequence[str]) -> DataFrame:
-    """Shuffle by ``keys`` once, for all later aggregations and windows within them, unless that is lopsided.
-
-    Lopsided rows are left where they are. Each later step then shrinks them before it shuffles by its own keys.
-    """
-    return rows if is_lopsided(rows, keys) else rows.repartition(*keys)
-
-
 def with_group_totals(
     rows: DataFrame, keys: Sequence[str], totals: Mapping[str, Column], spread_by: str, having: Column | None = None
 ) -> DataFrame:
