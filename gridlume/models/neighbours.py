@@ -10,6 +10,7 @@ import pandas as pd
 from pyspark import Broadcast
 from pyspark.sql import Column, DataFrame, Window
 from pyspark.sql import functions as F
+from pyspark.sql.types import StructType
 
 from gridlume.functions.clock import HOURS_PER_DAY
 from gridlume.functions.measures import is_plausible
@@ -107,13 +108,14 @@ def _nearest_in_cell(visitors: DataFrame, residents: DataFrame, size: int) -> Da
             return [{"distance": distances[host], "neighbour_id": names[host]} for host in order[:size]]
 
         nearest = pd.Series(map(closest, guests["profile"], guests["radius"]), guests.index, dtype=object)
-        return guests[["cell", "party", "profile"]].assign(nearest=nearest)[nearest.map(len) > 0]
+        return guests.drop(columns="radius").assign(nearest=nearest)[nearest.map(len) > 0]
 
-    guests = visitors.select("cell", "party", "profile", "radius").groupBy("cell", "party")
+    visitors = visitors.select("cell", "party", "profile_id", "profile", "radius")
     # Renaming gives the columns new identities; both sides may stem from the same table.
     hosts = residents.toDF(*residents.columns).groupBy("cell", "party")
-    schema = "cell long, party long, profile array<double>, nearest array<struct<distance double, neighbour_id string>>"
-    return guests.cogroup(hosts).applyInPandas(search, schema)
+    nearest = StructType.fromDDL("nearest array<struct<distance double, neighbour_id string>>")
+    schema = StructType([*visitors.drop("radius").schema, *nearest])
+    return visitors.groupBy("cell", "party").cogroup(hosts).applyInPandas(search, schema)
 
 
 def nearest_zones(profiles: DataFrame, k: int = 5, cell_size: int = 512) -> DataFrame:
@@ -122,8 +124,9 @@ def nearest_zones(profiles: DataFrame, k: int = 5, cell_size: int = 512) -> Data
     Zones with the same profile, however many, search once together, and only the ``k + 1`` least of them need to be
     findable, since ties go by id. The extra one makes up for a zone finding itself.
     """
-    profiles = materialized(profiles)
-    twin_no = F.row_number().over(Window.partitionBy("profile").orderBy("zone_id"))
+    # Spark is slow at sorting by arrays of doubles, so a digest stands for the profile in windows and joins.
+    profiles = materialized(profiles.withColumn("profile_id", F.unhex(F.sha2(F.col("profile").cast("string"), 256))))
+    twin_no = F.row_number().over(Window.partitionBy("profile_id").orderBy("zone_id"))
     findable = profiles.withColumn("twin_no", twin_no).where(F.col("twin_no") <= k + 1)
     tree = _broadcast_tree(findable, cell_size)
     residents = materialized(findable.withColumn("cell", _cells(tree, F.lit(-1.0))[0]))
@@ -133,14 +136,14 @@ def nearest_zones(profiles: DataFrame, k: int = 5, cell_size: int = 512) -> Data
     first = materialized(_nearest_in_cell(seekers, at_home, k + 1))
 
     radius = F.coalesce(F.get("nearest", k)["distance"], F.lit(np.inf))
-    bounded = first.select(F.col("cell").alias("home"), "party", "profile", radius.alias("radius"))
+    bounded = first.select(F.col("cell").alias("home"), "party", "profile_id", "profile", radius.alias("radius"))
     visits = bounded.withColumn("cell", F.explode(_cells(tree, F.col("radius"))))
     away = materialized(visits.where(F.col("cell") != F.col("home")))
     second = _nearest_in_cell(away, residents.join(away.select("cell", "party").distinct(), "cell"), k + 1)
 
-    found = first.unionByName(second).select("profile", F.inline("nearest"))
-    rank = F.row_number().over(Window.partitionBy("profile").orderBy("distance", "neighbour_id"))
+    found = first.unionByName(second).select("profile_id", F.inline("nearest"))
+    rank = F.row_number().over(Window.partitionBy("profile_id").orderBy("distance", "neighbour_id"))
     best = materialized(found.withColumn("rank", rank).where(F.col("rank") <= k + 1))
-    others = profiles.join(best, "profile").where(F.col("neighbour_id") != F.col("zone_id"))
+    others = profiles.join(best, "profile_id").where(F.col("neighbour_id") != F.col("zone_id"))
     position = F.row_number().over(Window.partitionBy("zone_id").orderBy("rank")).alias("position")
     return others.select("zone_id", position, "neighbour_id", "distance").where(F.col("position") <= k)

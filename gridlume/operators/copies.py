@@ -17,8 +17,11 @@ def copy_groups(readings: DataFrame) -> DataFrame:
     """
     whole = F.forall("values", is_finite)
     telling = current_days(readings, "carbon").where(whole & (F.array_min("values") < F.array_max("values")))
+    # Text is as exact as the floats and sorts far faster. Adding zero turns a negative zero into a plain one.
+    series = F.transform("values", lambda carbon: carbon + F.lit(0).cast("float")).cast("string")
+    days = telling.select("zone_id", "day", series.alias("series"))
     origin = {"origin": F.min("zone_id"), "n_zones": F.count("*")}
-    shared = with_group_totals(telling, ["day", "values"], origin, "zone_id", having=F.col("n_zones") > 1)
+    shared = with_group_totals(days, ["series", "day"], origin, "zone_id", having=F.col("n_zones") > 1)
     roots = component_roots(shared.select("zone_id", "origin")).withColumnRenamed("node", "zone_id")
 
     zones = locatable(readings).select("zone_id").distinct()

@@ -7,7 +7,7 @@ import pytest
 from pyspark.sql import functions as F
 
 from gridlume.functions.clock import BLOCK_HOURS
-from gridlume.operators import coverage, hourly, runs
+from gridlume.operators import copies, coverage, hourly, runs
 from gridlume.plans import countries, zones
 from tests.compare import assert_same_rows, run_sql
 from tests.odd_tables import BLOCK_EDGE
@@ -63,6 +63,13 @@ def test_an_absurd_value_leaves_the_mean_of_its_peers_unharmed(spark, tmp_path):
     assert_same_rows(zones.zone_vs_country(spark, data_dir), run_sql(zones.ZONE_VS_COUNTRY_SQL, data_dir))
 
 
+def test_copies_must_be_equal_to_the_last_bit_but_not_in_the_sign_of_zero(spark):
+    day = [float(hour) for hour in range(24)]
+    days = {"A": day, "B": [-0.0, *day[1:]], "C": [0.0, 1 + 2**-23, *day[2:]]}
+    rows = [row for zone, carbon in days.items() for row in series(BLOCK_EDGE, carbon, zone_id=zone)]
+    assert tuples(copies.copy_groups(readings(spark, rows))) == [("A", "A", 2), ("B", "A", 2), ("C", "C", 1)]
+
+
 def test_thinning_twice_changes_nothing(spark):
     draw = random.Random(0)
     thinned = hourly.weekly_landmarks(readings(spark, series(BLOCK_EDGE, [draw.randrange(9) for _ in range(400)])))
