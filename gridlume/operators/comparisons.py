@@ -1,24 +1,20 @@
 """Hour-for-hour comparisons of carbon intensity, which differing coverage cannot bias."""
 
-from collections.abc import Mapping
-
 import numpy as np
 import pandas as pd
 from pyspark.sql import Column, DataFrame, Window
 from pyspark.sql import functions as F
 
 from gridlume.functions.clock import block_of, day_of, hour_number
+from gridlume.functions.days import sum_of
 from gridlume.functions.measures import is_finite
-from gridlume.operators.current import ZONE_HOUR, by_zone_hour, newest, newest_within
-from gridlume.operators.skew import is_lopsided, with_group_totals
+from gridlume.operators.current import current_readings
+from gridlume.operators.skew import join_salted, occurring_salts, with_salt
 from gridlume.operators.statistics import placed
 from gridlume.runtime import materialized, ship_with_tasks
 
 ship_with_tasks(__name__)
 
-# Taking a value this large back out of a sum would leave rounding in place of the rest.
-_OUTSIZED = 1e6
-
 _MOMENTS = ("mean_a", "mean_b", "squares_a", "squares_b", "products", "min_a", "max_a", "min_b", "max_b")
 
 
@@ -46,35 +42,29 @@ def gap_between(readings: DataFrame, first: str, second: str) -> DataFrame:
     )
 
 
-def _with_country_totals(readings: DataFrame, totals: Mapping[str, Column]) -> DataFrame:
-    """The current readings with finite carbon and a country, each with the totals of its country and hour.
-
-    One shuffle by hour serves both steps, unless some hours hold too many rows for that.
-    """
-
-    def comparable(current: DataFrame) -> DataFrame:
-        usable = current.where(is_finite("carbon") & F.col("country").isNotNull())
-        return usable.select("country", "zone_id", "hour_no", "carbon")
-
-    hours, group = by_zone_hour(readings), ["hour_no", "country"]
-    if is_lopsided(hours, ["hour_no"]):
-        current = materialized(comparable(newest(hours, ZONE_HOUR, "record_id")))
-        return with_group_totals(current, group, totals, spread_by="zone_id")
-    windowed = {name: total.over(Window.partitionBy(*group)) for name, total in totals.items()}
-    return comparable(newest_within(hours, ["hour_no"], "zone_id", "record_id")).withColumns(windowed)
-
-
 def zones_against_peers(readings: DataFrame) -> DataFrame:
     """Per zone and year, its carbon against the mean of its country's other zones in the same hours.
 
-    The peers' mean is the hour's total less the zone's own value, so zones are never paired up. Outsized values
-    have a total of their own, which keeps that subtraction exact for the others.
+    The peers' mean is the hour's total less the zone's own value, so zones are never paired up. Taking a dominant
+    value back out of a total would leave rounding in place of the rest. So the values with the hour's greatest binary
+    exponent, whose sum is exact, are totalled apart from the others.
     """
-    own = F.col("carbon")
-    outsized = F.when(F.abs(own) >= _OUTSIZED, own).otherwise(0.0)
-    totals = {"ordinary": F.sum(own - outsized), "outsized": F.sum(outsized), "n_zones": F.count("*")}
-    with_totals = _with_country_totals(readings, totals).where(F.col("n_zones") > 1)
-    peers = ((F.col("ordinary") - (own - outsized)) + (F.col("outsized") - outsized)) / (F.col("n_zones") - 1)
+    group, own, exponent = ["country", "hour_no"], F.col("carbon"), F.floor(F.log2(F.abs("carbon")))
+    usable = current_readings(readings).where(is_finite(own) & F.col("country").isNotNull())
+    current = with_salt(materialized(usable.select(*group, "zone_id", own)), "zone_id")
+    by_exponent = current.groupBy(*group, exponent.alias("exponent")).agg(
+        occurring_salts(), F.count("*").alias("n_zones"), F.sum(own).alias("total")
+    )
+    hours = by_exponent.groupBy(*group).agg(
+        F.bit_or("salts").alias("salts"),
+        F.sum("n_zones").alias("n_zones"),
+        F.sort_array(F.collect_list(F.struct("exponent", "total")), asc=False).alias("sums"),
+    )
+    rest = sum_of(F.slice("sums.total", 2, F.size("sums"))).alias("rest")
+    totals = hours.where(F.col("n_zones") > 1).select(*group, "salts", "n_zones", F.col("sums")[0].alias("top"), rest)
+    with_totals = join_salted(current, totals, group)
+    dominant = F.when(exponent == F.col("top.exponent"), own).otherwise(0.0)
+    peers = ((F.col("top.total") - dominant) + (F.col("rest") - (own - dominant))) / (F.col("n_zones") - 1)
     return with_totals.groupBy("country", "zone_id", F.year(day_of(F.col("hour_no"))).alias("year")).agg(
         F.count("*").alias("n_hours"),
         F.avg(own).alias("avg_own"),

@@ -9,13 +9,11 @@ from collections.abc import Sequence
 from pyspark.sql import Column, DataFrame, Window
 from pyspark.sql import functions as F
 
-from gridlume.functions.clock import HOURS_PER_DAY, block_of, first_hour_of, hour_number, hour_start
+from gridlume.functions.clock import HOURS_PER_DAY, first_hour_of, hour_number, hour_start
 from gridlume.functions.measures import is_finite
 from gridlume.functions.rows import labels_that_apply
-from gridlume.operators.skew import is_lopsided
 
 ZONE_HOUR = ["zone_id", "hour_no"]
-ZONE_BLOCK = ["zone_id", "block"]
 VALUES = ("country", "carbon", "cfe", "data_estimated")
 
 
@@ -52,32 +50,9 @@ def newest(rows: DataFrame, keys: Sequence[str], sequence: str) -> DataFrame:
     return rows.withColumn("place", place).where(F.col("place") == 1).drop("place")
 
 
-def newest_within(rows: DataFrame, group: Sequence[str], key: str, sequence: str) -> DataFrame:
-    """``newest`` per group and key, for groups that are not lopsided.
-
-    Whole groups are shuffled, so later windows and aggregations within them need no shuffle of their own.
-    """
-    next_key = F.lead(key).over(Window.partitionBy(*group).orderBy(key, sequence))
-    return rows.withColumn("is_newest", ~next_key.eqNullSafe(F.col(key))).where("is_newest").drop("is_newest")
-
-
-def _in_blocks(readings: DataFrame) -> DataFrame:
-    return by_zone_hour(readings).withColumn("block", block_of(F.col("hour_no")))
-
-
-def current_in_blocks(hours: DataFrame) -> DataFrame:
-    """``current_readings`` for rows that already have their ``hour_no`` and ``block``."""
-    if is_lopsided(hours, ZONE_BLOCK):
-        return newest(hours, [*ZONE_BLOCK, "hour_no"], "record_id")
-    return newest_within(hours, ZONE_BLOCK, "hour_no", "record_id")
-
-
 def current_readings(readings: DataFrame) -> DataFrame:
-    """Per zone and hour, the reading with the greatest ``record_id``.
-
-    Without a hot key they come out in runs of one zone's hours, which compress well and aggregate early.
-    """
-    return current_in_blocks(_in_blocks(readings))
+    """Per zone and hour, the reading with the greatest ``record_id``."""
+    return newest(by_zone_hour(readings), ZONE_HOUR, "record_id")
 
 
 def latest_messages(messages: DataFrame) -> DataFrame:
@@ -88,20 +63,13 @@ def latest_messages(messages: DataFrame) -> DataFrame:
 
 def current_readings_with_counts(readings: DataFrame) -> DataFrame:
     """``current_readings`` with the number of rows, ``n_rows``, and of distinct ids, ``n_versions``, behind each."""
-    key, values = [*ZONE_BLOCK, "hour_no"], ["record_id", "country", "carbon", "cfe"]
-    hours = _in_blocks(readings).select(*key, *values)
-    if is_lopsided(hours, ZONE_BLOCK):
-        versions = hours.groupBy(*key, *values).count()
-        picked = [F.max_by(name, "record_id").alias(name) for name in values]
-        return versions.groupBy(*key).agg(*picked, F.sum("count").alias("n_rows"), F.count("*").alias("n_versions"))
-
-    oldest_first = Window.partitionBy(*key).orderBy("record_id")
-    so_far = {
-        "n_rows": F.row_number().over(oldest_first).cast("long"),
-        "n_versions": F.dense_rank().over(oldest_first).cast("long"),
-        "is_last": F.lead("record_id").over(oldest_first).isNull(),
-    }
-    return hours.repartition(*ZONE_BLOCK).withColumns(so_far).where("is_last").drop("is_last")
+    values = ["record_id", "country", "carbon", "cfe"]
+    versions = by_zone_hour(readings).groupBy(*ZONE_HOUR, *values).count()
+    counts = {"n_rows": F.sum("count"), "n_versions": F.count("*")}
+    hours = versions.groupBy(*ZONE_HOUR).agg(
+        F.max_by(F.struct(*values), "record_id").alias("newest"), *(count.alias(name) for name, count in counts.items())
+    )
+    return hours.select(*ZONE_HOUR, "newest.*", *counts)
 
 
 def current_days(readings: DataFrame, measure: str) -> DataFrame:

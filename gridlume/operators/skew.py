@@ -1,41 +1,33 @@
-"""Group-wise operations that stay parallel when one group holds a large share of all rows.
+"""Group-wise operations that stay parallel when one group holds a large share of all rows."""
 
-Guarding against a hot key costs further shuffles, and most inputs have none. So the operators here first count, in
-a scan of the key columns alone, how the rows would fall on the tasks, and take the cheaper plan if it is safe. That
-count runs when the operator is called. Both plans give the same rows.
-"""
-
-import logging
 from collections.abc import Callable, Mapping, Sequence
 from dataclasses import dataclass, replace
 
 from pyspark.sql import Column, DataFrame, Window, WindowSpec
 from pyspark.sql import functions as F
 
-from gridlume.runtime import checkpointed, materialized, shuffle_partitions
-
-# A session setting. With "true", the count is skipped and the plans for hot keys are always taken.
-ASSUME_HOT_KEYS = "spark.gridlume.assumeHotKeys"
+from gridlume.runtime import materialized, shuffle_partitions
 
-_HARMLESS_TASK_ROWS = 1_000_000
-_TOLERATED_OVERLOAD = 2
 _SALTS = 63
 
-_log = logging.getLogger(__name__)
+
+def with_salt(rows: DataFrame, spread_by: str) -> DataFrame:
+    """Add a ``salt`` that spreads the rows of a group by a hash of ``spread_by``."""
+    return rows.withColumn("salt", F.pmod(F.hash(spread_by), F.lit(_SALTS)))
 
 
-def is_lopsided(rows: DataFrame, keys: Sequence[str]) -> bool:
-    """Whether a shuffle by ``keys`` would give some task both many rows and more than twice its share."""
-    spark = rows.sparkSession
-    if spark.conf.get(ASSUME_HOT_KEYS, "false").lower() == "true":
-        return True
-    n_tasks = shuffle_partitions(spark)
-    loads = rows.groupBy(F.pmod(F.hash(*keys), F.lit(n_tasks))).count()
-    limit = F.greatest(F.lit(_HARMLESS_TASK_ROWS), _TOLERATED_OVERLOAD * F.sum("count") / n_tasks)
-    heaviest, overloaded = loads.agg(F.max("count"), F.max("count") > limit).first()
-    if overloaded:
-        _log.warning("one task would get %d rows by %s; taking the plan for hot keys", heaviest, ", ".join(keys))
-    return bool(overloaded)
+def occurring_salts() -> Column:
+    """The aggregate ``salts``: a bit for each salt that occurs in the group."""
+    return F.bit_or(F.expr("shiftleft(1L, salt)")).alias("salts")
+
+
+def join_salted(salted: DataFrame, groups: DataFrame, keys: Sequence[str]) -> DataFrame:
+    """Join rows to the one row of their group, which is repeated only for its ``salts``.
+
+    Small groups therefore pay nothing for the salt. Adaptive execution splits what is still too large after salting.
+    """
+    repeated = groups.withColumn("salt", F.explode(F.sequence(F.lit(0), F.lit(_SALTS - 1))))
+    return salted.join(repeated.where(F.bit_get("salts", F.col("salt")) == 1), [*keys, "salt"]).drop("salt", "salts")
 
 
 def with_group_totals(
@@ -43,46 +35,39 @@ def with_group_totals(
 ) -> DataFrame:
     """Add its group's aggregates to each row, as a window would, without bringing any group into one task.
 
-    The totals are joined back on the keys and a salt, a hash of ``spread_by``. They are repeated only for the salts
-    that occur in the group, noted in a bit mask, so small groups pay nothing for it. Adaptive execution splits what
-    is still too large after salting. Groups with a null key or failing ``having`` drop out.
+    Groups with a null key or failing ``having`` drop out.
     """
-    salt = F.col("salt")
-    salted = rows.withColumn("salt", F.pmod(F.hash(spread_by), F.lit(_SALTS)))
-    occurring = F.bit_or(F.expr("shiftleft(1L, salt)")).alias("salts")
-    groups = salted.groupBy(*keys).agg(occurring, *(total.alias(name) for name, total in totals.items()))
-    if having is not None:
-        groups = groups.where(having)
-    repeated = groups.withColumn("salt", F.explode(F.sequence(F.lit(0), F.lit(_SALTS - 1))))
-    return salted.join(repeated.where(F.bit_get("salts", salt) == 1), [*keys, "salt"]).drop("salt", "salts")
+    salted = with_salt(rows, spread_by)
+    groups = salted.groupBy(*keys).agg(occurring_salts(), *(total.alias(name) for name, total in totals.items()))
+    return join_salted(salted, groups if having is None else groups.where(having), keys)
 
 
 @dataclass(frozen=True)
 class OrderedGroups:
     """Window functions over groups whose size nothing bounds, such as all the messages about one hour.
 
-    Unless the groups are lopsided, each step is a plain window. Otherwise the rows are cut into slices of even size
-    along the order; a step then runs within each slice and is completed by what the group's other slices carry
-    into it, which is one row per slice. Keys must not be null.
+    The rows are cut into slices of even size along the keys and the order. A step runs within each slice and is
+    completed by what the group's other slices carry into it. Only a group that opens a slice can reach into another,
+    so the carries come from ``border_rows`` alone, and there is at most one per slice. Keys must not be null.
     """
 
     rows: DataFrame
+    border_rows: DataFrame
     keys: Sequence[str]
     order: Sequence[str]
-    sliced: bool
 
     @classmethod
     def of(cls, rows: DataFrame, keys: Sequence[str], order: Sequence[str]) -> "OrderedGroups":
-        """Rows that tie in ``order`` must be copies. No slice could part them, so slicing keeps one of each."""
-        if not is_lopsided(rows, keys):
-            return cls(rows, keys, order, sliced=False)
-        # Range boundaries are sampled, so the slices are fixed by a checkpoint before several steps rely on them.
+        """Rows of a group that tie in ``order`` must be copies, and count once."""
         ranges = rows.distinct().repartitionByRange(shuffle_partitions(rows.sparkSession), *keys, *order)
-        return cls(checkpointed(ranges.withColumn("slice", F.spark_partition_id())), keys, order, sliced=True)
+        # Range boundaries are sampled, so the slices are stored before several steps rely on them.
+        sliced = materialized(ranges.withColumn("slice", F.spark_partition_id()))
+        openers = sliced.groupBy("slice").agg(F.min(F.struct(*keys)).alias("group")).select("group.*")
+        return cls(sliced, materialized(sliced.join(F.broadcast(openers), list(keys), "left_semi")), keys, order)
 
     def where(self, condition: Column) -> "OrderedGroups":
         """Keep the rows that meet a condition; later steps see only those."""
-        return replace(self, rows=self.rows.where(condition))
+        return replace(self, rows=self.rows.where(condition), border_rows=self.border_rows.where(condition))
 
     def with_previous(self, name: str, value: Column) -> "OrderedGroups":
         """Add the non-null ``value`` of the row before; null for a group's first row."""
@@ -113,10 +98,13 @@ class OrderedGroups:
         self, name: str, function: Column, summary: Column, carry: Column, combine: Callable[[Column, Column], Column]
     ) -> "OrderedGroups":
         """Apply ``function`` within each slice and ``combine`` it with the ``carry`` of other slices' ``summary``."""
-        scope = [*self.keys, "slice"] if self.sliced else self.keys
-        rows = self.rows.withColumn(name, function.over(Window.partitionBy(*scope).orderBy(*self.order)))
-        if self.sliced:
-            carries = self.rows.groupBy(*scope).agg(summary.alias("summary")).select(*scope, carry.alias("carry"))
-            rows = rows.join(materialized(carries.where(F.col("carry").isNotNull())), scope, "left")
-            rows = rows.withColumn(name, combine(F.col(name), F.col("carry"))).drop("carry")
-        return replace(self, rows=rows)
+        scope = [*self.keys, "slice"]
+        carries = self.border_rows.groupBy(*scope).agg(summary.alias("summary")).select(*scope, carry.alias("carry"))
+        one_per_slice = F.broadcast(materialized(carries.where(F.col("carry").isNotNull())))
+
+        def extended(rows: DataFrame) -> DataFrame:
+            own = rows.withColumn(name, function.over(Window.partitionBy(*scope).orderBy(*self.order)))
+            carried = own.join(one_per_slice, scope, "left")
+            return carried.withColumn(name, combine(F.col(name), F.col("carry"))).drop("carry")
+
+        return replace(self, rows=extended(self.rows), border_rows=extended(self.border_rows))

@@ -11,7 +11,9 @@ from pyspark.sql import Column, DataFrame, Window, WindowSpec
 from pyspark.sql import functions as F
 
 from gridlume.functions.clock import HOURS_PER_DAY, block_of, first_hour_of
-from gridlume.operators.current import ZONE_BLOCK, by_zone_hour, current_in_blocks
+from gridlume.operators.current import current_readings
+
+ZONE_BLOCK = ["zone_id", "block"]
 
 
 def along_block() -> WindowSpec:
@@ -38,8 +40,8 @@ def with_context(hours: DataFrame, before: int, after: int = 0) -> DataFrame:
 
 
 def current_with_context(readings: DataFrame, before: int, after: int = 0) -> DataFrame:
-    """``with_context`` for the current readings. Picking them and the windows that follow share one shuffle."""
-    return current_in_blocks(with_context(by_zone_hour(readings), before, after))
+    """``with_context`` for the current readings."""
+    return with_context(current_readings(readings), before, after)
 
 
 def days_with_context(days: DataFrame, before: int) -> DataFrame:
@@ -49,16 +51,12 @@ def days_with_context(days: DataFrame, before: int) -> DataFrame:
 
 
 def merge_spans(
-    spans: DataFrame,
-    reach: Column,
-    totals: Mapping[str, Callable[[str], Column]],
-    block: Callable[[Column], Column] = block_of,
-    alike: Sequence[str] = (),
+    spans: DataFrame, reach: Column, totals: Mapping[str, Callable[[str], Column]], alike: Sequence[str] = ()
 ) -> DataFrame:
     """Join a zone's disjoint spans, ``first`` to ``last``, for as long as the next begins within ``reach``.
 
     ``totals`` says how each further column is aggregated, in a way that can be applied twice. Spans that differ in
-    a column of ``alike`` stay apart. ``block`` gives the block of a ``first`` or ``last`` value.
+    a column of ``alike`` stay apart.
     """
     first, last = F.col("first"), F.col("last")
     order = Window.partitionBy(*ZONE_BLOCK).orderBy("first")
@@ -72,9 +70,9 @@ def merge_spans(
         span_no = F.count_if("begins").over(order.rowsBetween(Window.unboundedPreceding, 0))
         return marked.withColumn("span_no", span_no).groupBy(*ZONE_BLOCK, "span_no", *alike).agg(*aggregates)
 
-    pieces = merged_per_block(spans.withColumn("block", block(first)))
+    pieces = merged_per_block(spans.withColumn("block", block_of(first)))
     # Pieces within reach of an edge, at most two per block, meet in the zone's null block. The others are final.
-    is_final = block(first - reach) == block(last + reach)
+    is_final = block_of(first - reach) == block_of(last + reach)
     return merged_per_block(pieces.withColumn("block", F.when(is_final, F.col("block")))).drop("block", "span_no")
 
 

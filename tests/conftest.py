@@ -1,10 +1,8 @@
 import os
-from collections.abc import Iterator
 
 import pytest
 from pyspark.sql import SparkSession
 
-from gridlume.operators.skew import ASSUME_HOT_KEYS
 from tests.odd_tables import odd_tables
 from tests.rows import write_tables
 
@@ -30,16 +28,10 @@ def spark(tmp_path_factory) -> SparkSession:
     return session
 
 
-@pytest.fixture
-def hot_keys_assumed(spark) -> Iterator[None]:
-    """Make every operator take its plan for hot keys, which inputs this small would never call for."""
-    spark.conf.set(ASSUME_HOT_KEYS, "true")
-    yield
-    spark.conf.unset(ASSUME_HOT_KEYS)
-
-
 @pytest.fixture(scope="session")
 def sample_dir() -> str:
+    if "TEST_DATA_DIR" not in os.environ:
+        pytest.fail("set TEST_DATA_DIR to the folder that holds the sample data folders", pytrace=False)
     return f"{os.environ['TEST_DATA_DIR']}/sf0.01"
 
 

@@ -1,6 +1,7 @@
-"""The paths that hot keys take give the same results as the plain ones."""
+"""Hot keys are split among tasks, and that changes no result."""
 
 import random
+from datetime import datetime
 
 import pytest
 from pyspark.sql import Window
@@ -9,12 +10,12 @@ from pyspark.sql import functions as F
 from gridlume.operators.components import component_roots
 from gridlume.operators.country_names import resolve_spellings
 from gridlume.operators.current import current_readings
-from gridlume.operators.skew import OrderedGroups, is_lopsided, with_group_totals
+from gridlume.operators.skew import OrderedGroups, with_group_totals
 from gridlume.plans.catalogue import named_queries, sql_of
 from gridlume.plans.quality import RESOLVE_COUNTRY_NAMES_SQL
 from gridlume.sources import tables
 from tests.compare import assert_same_rows, run_sql
-from tests.rows import tuples, write_tables
+from tests.rows import HOUR, message, reading, tuples, write_tables
 
 
 @pytest.fixture
@@ -29,30 +30,25 @@ def test_group_totals_equal_a_window(lopsided):
     assert_same_rows(totals.select(*expected.columns), expected)
 
 
-@pytest.mark.usefixtures("hot_keys_assumed")
 def test_a_large_group_is_sliced_evenly_and_gives_the_same_windows(lopsided):
-    def steps(groups: OrderedGroups):
-        value = F.col("value")
-        thinned = groups.with_previous("previous", value).where(~F.col("id").between(400, 2200))
-        return thinned.with_position("position").with_next("next", value).with_running_min("least", value).rows
-
-    plain, sliced = OrderedGroups(lopsided, ["key"], ["id"], sliced=False), OrderedGroups.of(lopsided, ["key"], ["id"])
-    assert max(size for _, size in tuples(sliced.rows.groupBy("slice").count())) < 600
-    expected = steps(plain)
-    assert_same_rows(steps(sliced).select(*expected.columns), expected)
-
-
-@pytest.mark.parametrize(
-    ("n_rows", "key", "expected"),
-    [
-        (3_000_000, "if(id % 3 = 0, 0, id)", True),
-        (12_000_000, "id", False),
-        (3_000, "0", False),
-        (0, "id", False),
-    ],
-)
-def test_only_a_large_and_uneven_load_is_lopsided(spark, n_rows, key, expected):
-    assert is_lopsided(spark.range(n_rows).selectExpr(f"{key} AS key"), ["key"]) == expected
+    value, thinned, order = F.col("value"), ~F.col("id").between(400, 2200), Window.partitionBy("key").orderBy("id")
+    later_steps = {"position": F.row_number(), "next": F.lead(value), "least": F.min(value)}
+    expected = (
+        lopsided.withColumn("previous", F.lag(value).over(order))
+        .where(thinned)
+        .withColumns({name: step.over(order) for name, step in later_steps.items()})
+    )
+    groups = OrderedGroups.of(lopsided, ["key"], ["id"])
+    assert max(size for _, size in tuples(groups.rows.groupBy("slice").count())) < 600
+    groups = groups.with_previous("previous", value).where(thinned).with_position("position")
+    groups = groups.with_next("next", value).with_running_min("least", value)
+    assert_same_rows(groups.rows.select(*expected.columns), expected)
+
+
+@pytest.mark.parametrize("n_rows", [10, 1_200_000])
+def test_copies_count_once_at_every_size(spark, n_rows):
+    pairs = spark.range(n_rows).selectExpr("0 AS key", "id div 2 AS id")
+    assert OrderedGroups.of(pairs, ["key"], ["id"]).rows.count() == n_rows // 2
 
 
 def test_an_hour_with_a_third_of_all_rows_collapses_before_the_shuffle(spark, capsys):
@@ -62,7 +58,22 @@ def test_an_hour_with_a_third_of_all_rows_collapses_before_the_shuffle(spark, ca
     assert "row_number(), 1, Partial" in capsys.readouterr().out.partition("Exchange")[2]
 
 
-@pytest.mark.usefixtures("hot_keys_assumed")
+@pytest.fixture(scope="module")
+def hot_dir(tmp_path_factory):
+    """Tables in which a third of the rows concern one zone-hour, or one file name."""
+    draw, start = random.Random(0), datetime(2024, 1, 1)
+    stored, feed, files = [], [], []
+    for number in range(1500):
+        zone, hour = ("A", 5) if number % 3 == 0 else (draw.choice("ABCD"), draw.randrange(100))
+        ts, carbon, sent = start + hour * HOUR, draw.randrange(3), start + draw.randrange(200) * HOUR
+        stored.append(reading(ts, carbon, zone_id=zone, record_id=number))
+        feed.append(message(number, ts, carbon, zone_id=zone, published_at=sent, data_estimated=draw.random() < 0.9))
+        name = f"{zone}{hour}.csv"
+        files.append({"file_id": number, "dataset": "italy", "file_name": name, "fetched_at": sent, "body": str(carbon)})
+    folder = tmp_path_factory.mktemp("hot")
+    return write_tables(folder, readings=stored + stored[:99], reading_feed=feed + feed[:99], source_files=files)
+
+
 @pytest.mark.parametrize(
     "name",
     [
@@ -75,8 +86,8 @@ def test_an_hour_with_a_third_of_all_rows_collapses_before_the_shuffle(spark, ca
         "zone_vs_country",
     ],
 )
-def test_the_plan_for_hot_keys_equals_the_sql(spark, odd_dir, name):
-    assert_same_rows(named_queries()[name](spark, odd_dir), run_sql(sql_of(name), odd_dir))
+def test_a_hot_key_gives_the_result_of_the_sql(spark, hot_dir, name):
+    assert_same_rows(named_queries()[name](spark, hot_dir), run_sql(sql_of(name), hot_dir))
 
 
 def test_components_of_a_long_chain_a_hub_and_a_random_graph(spark):
