@@ -1 +1,5 @@
 """Models learnt from the readings: trends, clusters, forecasts and classifiers."""
+
+
+class NotConverged(RuntimeError):
+    """A fit used up its steps or starts without reaching its goal."""

@@ -9,6 +9,7 @@ from pyspark.sql import DataFrame
 from pyspark.sql import functions as F
 
 from gridlume.functions.measures import is_plausible, means
+from gridlume.models import NotConverged
 from gridlume.models.shapes import day_shapes
 from gridlume.operators.current import locatable
 from gridlume.runtime import checkpointed
@@ -16,6 +17,7 @@ from gridlume.runtime import checkpointed
 _SMALL_PARTITION, _LARGE_PARTITION = 25_000, 1_000_000
 _ENOUGH_PARTITIONS = 500
 _MAX_STARTS = 5
+_MAX_STEPS = 500
 
 
 class Clustering(NamedTuple):
@@ -31,9 +33,14 @@ def _partitions_for(n_points: int) -> int:
     return max(small, math.ceil(n_points / _LARGE_PARTITION))
 
 
-def with_clusters(points: DataFrame, keys: list[str], features: str, k: int, seed: int) -> DataFrame:
+def with_clusters(
+    points: DataFrame, keys: list[str], features: str, k: int, seed: int, tolerance: float = 0.01
+) -> DataFrame:
     """Add ``cluster_no``, counted from 0 without holes: ``k`` clusters, or fewer if fewer points are distinct.
 
+    The fit ends when no centre moves by more than ``tolerance``. Raises ``NotConverged`` if it does not, or if every
+    start leaves a cluster empty.
+
     MLlib draws its starting centres partition by partition. The points are first laid out by their keys alone, so
     that the result depends on neither the order of the input nor the size of the cluster.
     """
@@ -47,10 +54,15 @@ def with_clusters(points: DataFrame, keys: list[str], features: str, k: int, see
         return rows.withColumn("features", array_to_vector(features))
 
     for start in range(_MAX_STARTS):
-        model = KMeans(k=k, seed=seed + start, maxIter=40, tol=0.01, predictionCol="cluster_no").fit(vectors(laid_out))
+        k_means = KMeans(k=k, seed=seed + start, maxIter=_MAX_STEPS, tol=tolerance, predictionCol="cluster_no")
+        model = k_means.fit(vectors(laid_out))
+        if model.summary.numIter >= _MAX_STEPS:
+            raise NotConverged(f"the centres still moved after {_MAX_STEPS} steps")
         used = [number for number, size in enumerate(model.summary.clusterSizes) if size > 0]
         if len(used) == k or len(used) == points.select(features).distinct().limit(k).count():
             break
+    else:
+        raise NotConverged(f"each of {_MAX_STARTS} starts gave fewer than {k} clusters")
     renumbered = (F.array_position(F.lit(used), F.col("cluster_no")) - 1).cast("int")
     return model.transform(vectors(points)).withColumn("cluster_no", renumbered).drop("features")
 
@@ -89,7 +101,7 @@ def cluster_zone_years(readings: DataFrame, tiers: int = 4, min_rows: int = 24,
 
 def cluster_day_shapes(readings: DataFrame, kinds: int = 6, seed: int = 0) -> Clustering:
     """Label each complete zone-day with the kind of its carbon-free shape; the centres are the mean shapes."""
-    clustered = with_clusters(day_shapes(readings), ["zone_id", "day"], "shape", kinds, seed)
+    clustered = with_clusters(day_shapes(readings), ["zone_id", "day"], "shape", kinds, seed, tolerance=0.1)
     hours = clustered.select("cluster_no", F.posexplode("shape").alias("hour_of_day", "deviation"))
     centres = hours.groupBy("cluster_no", "hour_of_day").agg(F.avg("deviation").alias("deviation"))
     return Clustering(clustered.select("zone_id", "day", "avg_cfe", "cluster_no"), centres)

@@ -86,9 +86,9 @@ def _huber_line(x: np.ndarray, y: np.ndarray, threshold: float) -> tuple[float,
         moves = [line + np.linalg.lstsq((design.T * weights) @ design, pull, rcond=None)[0] for weights in weightings]
         best = min(moves, key=loss_of)
         if loss_of(best) >= loss_of(line):
-            break
+            return float(line[0]), float(line[1] - line[0] * x.mean()), loss_of(line)
         line = best
-    return float(line[0]), float(line[1] - line[0] * x.mean()), loss_of(line)
+    raise RuntimeError(f"the loss of a robust line still fell after {_MAX_STEPS} steps")
 
 
 def robust_trends(

@@ -10,9 +10,11 @@ from pyspark.sql import Column, DataFrame, SparkSession
 from pyspark.sql import functions as F
 
 from gridlume.functions.rows import one_row_each
+from gridlume.models import NotConverged
 from gridlume.sources.formats import write_files
 
 _INTERCEPT = "(intercept)"
+_MAX_STEPS = 500
 
 # Tasks finish in any order, which disturbs a fit's last digits. Cutting them off makes reruns agree.
 _DECIMALS = 6
@@ -69,10 +71,12 @@ def fit_least_squares(rows: DataFrame, features: Sequence[str], label: Column, r
 
 
 def fit_logistic(rows: DataFrame, features: Sequence[str], label: Column, weight: Column, ridge: float) -> LinearModel:
-    """Weighted logistic regression. Without rows, the model gives even odds."""
+    """Weighted logistic regression. Without rows, the model gives even odds. May raise ``NotConverged``."""
     vector = array_to_vector(F.array(*(F.col(name).cast("double") for name in features)))
     examples = rows.select(vector.alias("features"), label.cast("double").alias("label"), weight.alias("weight"))
     if examples.isEmpty():
         return LinearModel({})
-    fitted = LogisticRegression(weightCol="weight", regParam=ridge, maxIter=30, tol=1e-4).fit(examples)
+    fitted = LogisticRegression(weightCol="weight", regParam=ridge, maxIter=_MAX_STEPS, tol=1e-4).fit(examples)
+    if fitted.summary.totalIterations >= _MAX_STEPS:
+        raise NotConverged(f"the logistic loss still fell after {_MAX_STEPS} steps")
     return _rounded(features, fitted.coefficients, fitted.intercept)

@@ -1,20 +1,22 @@
 """Each country's monthly series carried years ahead: a straight trend plus a yearly season, with prediction bands.
 
 The model is least squares with one level per calendar month and a common slope, in closed form from window sums
-over a country's monthly means. A history too short to show a season gets a single level instead.
+over a country's monthly means. A history that cannot determine all those terms gets fewer, and ``model`` says which:
+``seasonal_trend`` needs two years that cover every calendar month, ``trend`` three months, and ``level`` is just the
+mean of a shorter one, without bands.
 """
 
 from pyspark.sql import Column, DataFrame, Window
 from pyspark.sql import functions as F
 
-from gridlume.defaults import CLEAN_CFE, REPORTED_YEARS
-from gridlume.functions.clock import in_years, month_number, period_start
+from gridlume.defaults import CLEAN_CFE
+from gridlume.functions.clock import month_number, period_start
 from gridlume.functions.measures import held_plausible, is_plausible
 from gridlume.operators.statistics import placed
 from gridlume.schema import MEASURES
 
 _SERIES = ["country", "measure"]
-_MIN_MONTHS = 3
+_MIN_MONTHS_FOR_TREND = 3
 _MIN_MONTHS_FOR_SEASON = 24
 _FORESEEABLE_MONTHS = 100 * 12
 
@@ -29,33 +31,55 @@ def _first_day(month_no: Column) -> Column:
     return period_start(F.floor(month_no / 12).cast("int"), (month_no % 12 + 1).cast("int"))
 
 
-def fit_monthly_series(readings: DataFrame, years: range = REPORTED_YEARS) -> DataFrame:
-    """One fitted model per country and measure with at least three months of plausible values in ``years``.
+def monthly_series(readings: DataFrame, longest_gap: int) -> DataFrame:
+    """Per country and measure, the mean ``y`` of the plausible values in each month ``t`` of its main stretch.
 
-    ``levels`` maps each season to its number of months ``n`` and their mean month number ``t`` and value ``y``.
+    A wrong clock puts a few readings decades away, such as into 1970. So a series is cut wherever more than
+    ``longest_gap`` months in a row are empty, and the stretch with the most months, the latest on a tie, is the main one.
+    The other months are counted in ``n_stray_months``.
     """
-    t, y = F.col("t"), F.col("y")
-    series = Window.partitionBy(*_SERIES)
-    has_every_month = F.size(F.collect_set(t % 12).over(series)) == 12
-    has_season = (F.count("*").over(series) >= _MIN_MONTHS_FOR_SEASON) & has_every_month
-    months = (
+    t, series = F.col("t"), Window.partitionBy(*_SERIES)
+    stretch = F.struct(F.count("*").over(Window.partitionBy(*_SERIES, "stretch_no")).alias("n_months"), "stretch_no")
+    return (
         placed(readings)
-        .where(in_years(F.col("ts"), years))
         .groupBy("country", month_number(F.col("year"), F.col("month")).alias("t"))
         .agg(*(F.avg(F.when(is_plausible(name), F.col(name))).alias(name) for name in MEASURES))
         .unpivot(["country", "t"], list(MEASURES), "measure", "y")
-        .where(y.isNotNull())
-        .withColumn("n_seasons", F.when(has_season, 12).otherwise(1))
+        .where(F.col("y").isNotNull())
+        .withColumn("follows_gap", t - F.lag(t).over(series.orderBy(t)) > longest_gap + 1)
+        .withColumn("stretch_no", F.count_if("follows_gap").over(series.orderBy(t)))
+        .withColumn("stretch", stretch)
+        .withColumn("main", F.max("stretch").over(series))
+        .withColumn("n_stray_months", F.count("*").over(series) - F.col("main.n_months"))
+        .where(F.col("stretch") == F.col("main"))
+        .select(*_SERIES, t, "y", "n_stray_months")
     )
-    seasons = months.groupBy(*_SERIES, "n_seasons", (t % F.col("n_seasons")).alias("season")).agg(
+
+
+def fit_monthly_series(readings: DataFrame, longest_gap: int = 120) -> DataFrame:
+    """One fitted model for each of the ``monthly_series``, however short, up to its ``last_month``.
+
+    ``levels`` maps each season to its number of months ``n`` and their mean month number ``t`` and value ``y``.
+    """
+    t, y = F.col("t"), F.col("y")
+    series = Window.partitionBy(*_SERIES)
+    has_every_month = F.size(F.collect_set(t % 12).over(series)) == 12
+    has_season = (F.count("*").over(series) >= _MIN_MONTHS_FOR_SEASON) & has_every_month
+    months = monthly_series(readings, longest_gap).withColumn("n_seasons", F.when(has_season, 12).otherwise(1))
+    whole = [*_SERIES, "n_seasons", "n_stray_months"]
+    seasons = months.groupBy(*whole, (t % F.col("n_seasons")).alias("season")).agg(
         F.struct(F.count("*").alias("n"), F.avg(t).alias("t"), F.avg(y).alias("y")).alias("level"),
+        F.max(t).alias("last_month"),
         F.regr_sxx(y, t).alias("tt"),
         F.regr_sxy(y, t).alias("ty"),
         F.regr_syy(y, t).alias("yy"),
     )
-    slope = F.try_divide(F.sum("ty"), F.sum("tt"))
+    has_trend = F.sum("level.n") >= _MIN_MONTHS_FOR_TREND
+    slope = F.when(has_trend, F.try_divide(F.sum("ty"), F.sum("tt"))).otherwise(0.0)
     freedom = F.sum("level.n") - F.col("n_seasons") - 1
-    fits = seasons.groupBy(*_SERIES, "n_seasons").agg(
+    return seasons.groupBy(*whole).agg(
+        F.when(F.col("n_seasons") > 1, "seasonal_trend").when(has_trend, "trend").otherwise("level").alias("model"),
+        F.max("last_month").alias("last_month"),
         F.sum("level.n").alias("n_months"),
         F.map_from_entries(F.collect_list(F.struct("season", "level"))).alias("levels"),
         slope.alias("slope"),
@@ -64,18 +88,15 @@ def fit_monthly_series(readings: DataFrame, years: range = REPORTED_YEARS) -> Da
         freedom.alias("freedom"),
         F.try_divide(F.greatest(F.sum("yy") - slope * F.sum("ty"), F.lit(0.0)), freedom).alias("noise_variance"),
     )
-    return fits.where(F.col("n_months") >= _MIN_MONTHS)
 
 
-def project(
-    fits: DataFrame, first_year: int = REPORTED_YEARS.stop, n_years: int = 3, target: float = CLEAN_CFE
-) -> DataFrame:
-    """Per country, measure and coming month: the ``expected`` mean between the ``lower`` and ``upper`` 95% bounds.
+def project(fits: DataFrame, n_years: int = 3, target: float = CLEAN_CFE) -> DataFrame:
+    """For each month of the ``n_years`` after a series ends: the ``expected`` mean and its ``lower`` and ``upper`` 95% bounds.
 
-    ``target_month`` is the first month from ``first_year`` on in which the country's carbon-free trend, season aside,
-    is at least ``target``; it is null if the trend does not get there within a century.
+    ``target_month`` is the first coming month in which the country's carbon-free trend, season aside, is at least
+    ``target``; it is null if the trend does not get there within a century.
     """
-    start = first_year * 12
+    start, has_trend = F.col("last_month") + 1, F.col("model") != "level"
     t, slope, measure = F.col("t"), F.col("slope"), F.col("measure")
     shortfall = target - (F.col("trend_at_zero") + slope * start)
     wait = F.when(shortfall <= 0, 0).when(slope * _FORESEEABLE_MONTHS >= shortfall, F.ceil(shortfall / slope))
@@ -91,16 +112,18 @@ def project(
 
     return (
         fits.withColumn("target_month", reached)
-        .withColumn("t", F.explode(F.sequence(F.lit(start), F.lit(start + 12 * n_years - 1))))
-        .withColumns({"expected": expected, "margin": margin})
+        .withColumn("t", F.explode(F.sequence(start, start + 12 * n_years - 1)))
+        .withColumns({"expected": expected, "margin": F.when(has_trend, margin)})
         .select(
             *_SERIES,
             _first_day(t).alias("timestamp"),
             physical(F.col("expected")).alias("expected"),
-            physical(F.col("expected") - F.col("margin")).alias("lower"),
-            physical(F.col("expected") + F.col("margin")).alias("upper"),
-            (slope * 12).alias("change_per_year"),
+            F.when(has_trend, physical(F.col("expected") - F.col("margin"))).alias("lower"),
+            F.when(has_trend, physical(F.col("expected") + F.col("margin"))).alias("upper"),
+            F.when(has_trend, slope * 12).alias("change_per_year"),
+            "model",
             "n_months",
+            "n_stray_months",
             "target_month",
         )
     )

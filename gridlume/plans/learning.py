@@ -111,10 +111,12 @@ def classify_estimated(spark: SparkSession, data_dir: str, test_year: int = REPO
     return estimated.score_estimated(tables.readings(spark, data_dir), test_year)
 
 
-def long_range_outlook(spark: SparkSession, data_dir: str) -> DataFrame:
+def long_range_outlook(spark: SparkSession, data_dir: str, n_years: int = 3, longest_gap: int = 120) -> DataFrame:
     """Where each country's monthly means are heading in the next three years.
 
-    One row per country, measure and coming month, with the ``expected`` value of a linear trend plus season and its
-    95% prediction band. ``target_month`` is when the carbon-free trend reaches 80%, if it does within a century.
+    One row per country, measure and month after that series' last, with the ``expected`` value and its 95% prediction
+    band. ``model`` names what the series was long enough for: a trend with seasons, a trend, or a level without bands.
+    ``target_month`` is when the carbon-free trend reaches 80%, if it does within a century. Months that more than
+    ``longest_gap`` empty months part from the main series come from wrong clocks, and count only in ``n_stray_months``.
     """
-    return outlook.project(outlook.fit_monthly_series(tables.readings(spark, data_dir)))
+    return outlook.project(outlook.fit_monthly_series(tables.readings(spark, data_dir), longest_gap), n_years)

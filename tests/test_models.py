@@ -8,7 +8,18 @@ import pandas as pd
 import pytest
 from pyspark.sql import functions as F
 
-from gridlume.models import clustering, daily_levels, estimated, forecast, imputation, neighbours, outlook, shapes
+from gridlume.models import (
+    NotConverged,
+    clustering,
+    daily_levels,
+    estimated,
+    forecast,
+    imputation,
+    linear,
+    neighbours,
+    outlook,
+    shapes,
+)
 from gridlume.models.linear import LinearModel
 from gridlume.plans import learning
 from gridlume.plans import shared_sql as sql
@@ -277,6 +288,34 @@ class TestOutlook:
         assert inside.mean() == pytest.approx(0.95, abs=0.02)
 
     def test_short_clean_and_worsening_histories(self, spark):
-        projected = self.project(spark, {"too short": [1, 2], "clean": [90, 95, 99], "worsening": [60, 50, 45, 30]})
-        assert dict(zip(projected.country, projected.target_month)) == {"clean": date(2025, 1, 1), "worsening": None}
-        assert projected.eval("0 <= lower <= expected <= upper <= 100").all()
+        projected = self.project(spark, {"short": [1, 2], "clean": [90, 95, 99], "worsening": [60, 50, 45, 30]})
+        firsts = projected.groupby("country").head(1)
+        assert list(zip(firsts.country, firsts.model, firsts.timestamp.dt.month, firsts.target_month)) == [
+            ("clean", "trend", 4, date(2021, 4, 1)),
+            ("short", "level", 3, None),
+            ("worsening", "trend", 5, None),
+        ]
+        level = projected.query("model == 'level'")
+        assert set(level.expected) == {1.5} and level[["lower", "upper", "change_per_year"]].isna().all(axis=None)
+        assert projected.query("model == 'trend'").eval("0 <= lower <= expected <= upper <= 100").all()
+
+    def test_every_series_is_fitted_up_to_its_own_end(self, spark):
+        projected = self.project(spark, {"improved": [40] * 48 + [90] * 24, "newcomer": [None] * 48 + [70, 71, 72]})
+        firsts = projected.groupby("country").head(1)
+        assert list(zip(firsts.timestamp, firsts.model, firsts.n_months, firsts.n_stray_months, firsts.target_month)) == [
+            (datetime(2027, 1, 1), "seasonal_trend", 72, 1, date(2027, 1, 1)),
+            (datetime(2025, 4, 1), "trend", 3, 1, date(2025, 11, 1)),
+        ]
+        assert len(projected) == 72
+
+
+def test_fits_that_run_out_of_steps_raise(spark, monkeypatch):
+    for module in (clustering, daily_levels, linear):
+        monkeypatch.setattr(module, "_MAX_STEPS", 1)
+    points = spark.range(50).selectExpr("id", "array(double(id * id)) AS point")
+    with pytest.raises(NotConverged):
+        clustering.with_clusters(points, ["id"], "point", k=3, seed=0)
+    with pytest.raises(NotConverged):
+        linear.fit_logistic(points, ["id"], F.col("id") > 20, F.lit(1), ridge=0.01)
+    with pytest.raises(RuntimeError):
+        daily_levels._huber_line(np.arange(5.0), np.array([0, 1, 2, 3, 1000.0]), threshold=1)
