@@ -4,7 +4,7 @@ from collections.abc import Iterator, Mapping
 
 import numpy as np
 import pyarrow as pa
-from pyspark.sql import DataFrame, Window
+from pyspark.sql import Column, DataFrame, Window
 from pyspark.sql import functions as F
 
 from gridlume.functions.clock import hour_number
@@ -103,20 +103,33 @@ def frequent_pairs(readings: DataFrame, support: float = 0.0005) -> DataFrame:
 def sample_country_years(readings: DataFrame, size: int = 200, seed: int = 0) -> DataFrame:
     """Up to ``size`` rows with finite carbon per country and year, each row equally likely, without replacement.
 
-    The rows with the lowest draws win. A draw is a hash of the seed and the row's ``row_key``, which must tell
-    copies of a record apart, so neither a retried task nor another number of tasks changes the sample.
+    The rows with the lowest draws win. Draws are exponential, and hashed from the seed, the ``record_id`` and the
+    number of the copy, so neither the files nor the tasks that hold the rows change the sample. A record's copies get
+    their draws in ascending order, by Renyi's spacings, so at most ``size`` are made however many copies there are.
 
-    A first pass counts each group's rows as ``n_values``. The second then sorts and shuffles only the rows whose
-    draw is low enough to win (Meng, 2013); the chance that too few of them remain is below 1e-40.
+    A first pass counts each group's rows as ``n_values``. Only the draws that are then low enough to win are sorted
+    (Meng, 2013); the chance that too few of them remain is below 1e-40.
     """
-    group = ["country", "year"]
+    group, n_copies = ["country", "year"], F.col("count")
     population = placed(readings).where(is_finite("carbon"))
     sizes = materialized(population.groupBy(*group).agg(F.count("*").alias("n_values")))
-    draw = F.shiftrightunsigned(F.xxhash64(F.lit(seed).cast("long"), "record_id", "row_key"), 11) / 2.0**53
+
+    def spacing(copy_no: Column) -> Column:
+        uniform = F.shiftrightunsigned(F.xxhash64(F.lit(seed).cast("long"), "record_id", copy_no), 11) / 2.0**53
+        return -F.log1p(-uniform) / (n_copies - copy_no)
+
+    def may_win(draw: Column) -> Column:
+        return -F.expm1(-draw) * F.col("n_values") <= 2 * size + _SPARE_DRAWS
+
+    first = F.lit(0)
+    draw = F.aggregate(F.sequence(first, "copy_no"), F.lit(0.0), lambda total, copy_no: total + spacing(copy_no))
     return (
-        population.withColumn("draw", draw)
+        population.groupBy(*group, "record_id", "zone_id", "ts", "carbon")
+        .count()
         .join(sizes, group)
-        .where(F.col("draw") * F.col("n_values") <= 2 * size + _SPARE_DRAWS)
+        .where(may_win(spacing(first)))
+        .withColumn("copy_no", F.explode(F.sequence(first, F.least(n_copies, F.lit(size)).cast("int") - 1)))
+        .withColumn("draw", draw)
         .withColumn("position", F.row_number().over(Window.partitionBy(*group).orderBy("draw", "record_id")))
         .where(F.col("position") <= size)
         .select(*group, "n_values", "record_id", "zone_id", "ts", "carbon")

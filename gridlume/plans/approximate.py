@@ -41,7 +41,7 @@ def sampled_yearly_means(
 ) -> DataFrame:
     """A small random sample per country and year for previews, with the mean carbon that it suggests.
 
-    Up to ``size`` rows per group are written as ``sample``. The same files and ``seed`` give the same rows.
+    Up to ``size`` rows per group are written as ``sample``. The same rows and ``seed`` give the same sample.
     """
-    sample = sketches.sample_country_years(tables.keyed_readings(spark, data_dir), size, seed)
+    sample = sketches.sample_country_years(tables.readings(spark, data_dir), size, seed)
     return sketches.estimate_means(save_table(sample, f"{destination or work_folder(spark, 'preview')}/sample"))

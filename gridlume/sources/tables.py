@@ -8,7 +8,7 @@ from gridlume.schema import HEADERS, with_short_names
 
 BYTES_PER_BATCH = 64 * 2**30
 
-_READING_DETAILS = ("record_id", "row_key", "zone_id", "renewable_percentage", "data_source", "data_estimated")
+_READING_DETAILS = ("record_id", "zone_id", "renewable_percentage", "data_source", "data_estimated")
 
 
 def scan(spark: SparkSession, data_dir: str, table: str) -> DataFrame:
@@ -33,12 +33,6 @@ def readings(spark: SparkSession, data_dir: str) -> DataFrame:
     return _prepared(scan(spark, data_dir, "readings"))
 
 
-def keyed_readings(spark: SparkSession, data_dir: str) -> DataFrame:
-    """``readings`` with a ``row_key`` that tells even exact copies apart, by where they are stored."""
-    place = F.xxhash64("_metadata.file_name", "_metadata.row_index")
-    return _prepared(scan(spark, data_dir, "readings").withColumn("row_key", place))
-
-
 def arriving_readings(spark: SparkSession, data_dir: str) -> DataFrame:
     """``readings`` as a stream."""
     return _prepared(stream(spark, data_dir, "readings"))
@@ -54,6 +48,11 @@ def source_files(spark: SparkSession, data_dir: str) -> DataFrame:
     return scan(spark, data_dir, "source_files")
 
 
+def arriving_source_files(spark: SparkSession, data_dir: str) -> DataFrame:
+    """``source_files`` as a stream."""
+    return stream(spark, data_dir, "source_files")
+
+
 def feed(spark: SparkSession, data_dir: str) -> DataFrame:
     """Messages that set, correct or withdraw the value of a zone's hour; a greater ``message_id`` is newer."""
     return scan(spark, data_dir, "reading_feed")

@@ -88,10 +88,11 @@ def test_sampled_means_are_near_the_true_ones(spark, data_dir):
     assert not groups
 
 
-def test_the_sample_depends_on_the_seed_but_not_on_the_layout(spark, odd_dir):
-    rows = tables.keyed_readings(spark, odd_dir)
+def test_the_sample_depends_on_the_seed_but_not_on_the_files(spark, odd_dir, tmp_path):
+    rows = tables.readings(spark, odd_dir)
     sample = sketches.sample_country_years(rows, size=20, seed=1)
-    assert_same_rows(sketches.sample_country_years(rows.repartition(5), size=20, seed=1), sample)
+    tables.scan(spark, odd_dir, "readings").repartition(5).write.parquet(f"{tmp_path}/readings.parquet")
+    assert_same_rows(sketches.sample_country_years(tables.readings(spark, str(tmp_path)), size=20, seed=1), sample)
     assert tuples(sketches.sample_country_years(rows, size=20, seed=2), "record_id") != tuples(sample, "record_id")
 
 
@@ -102,7 +103,7 @@ def test_each_copy_of_a_record_is_drawn_on_its_own(spark, tmp_path):
         for group in range(600)
         for number in range(30)
     ]
-    sample = sketches.sample_country_years(tables.keyed_readings(spark, write_tables(tmp_path, readings=rows)), size=10)
+    sample = sketches.sample_country_years(tables.readings(spark, write_tables(tmp_path, readings=rows)), size=10)
     copies = np.array(tuples(sample.groupBy("country").agg(F.sum("carbon").alias("copies")), "copies"))
     assert copies.mean() == pytest.approx(10 / 3, abs=0.2)
     assert copies.var() == pytest.approx(10 * (1 / 3) * (2 / 3) * (20 / 29), abs=0.35)
