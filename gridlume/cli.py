@@ -24,7 +24,7 @@ from gridlume.runtime import temporary_work
 from gridlume.sources import tables
 from gridlume.sources.documents import ConnectorStore, DocumentStore
 from gridlume.sources.formats import FORMATS, write_files
-from gridlume.streaming.ingest import CsvIngest, arriving_csv
+from gridlume.streaming.ingest import SOURCE_HEADERS, CsvIngest, arriving_csv
 
 _PREVIEW_ROWS = 20
 _OPTION_HELP = {
@@ -82,7 +82,7 @@ def _intake(args: argparse.Namespace) -> None:
 def _follow(args: argparse.Namespace) -> None:
     """Load the CSV files that arrive in a folder, each line once."""
     with _session(args) as spark:
-        CsvIngest(arriving_csv(spark, args.source), args.destination).run(args.every)
+        CsvIngest(arriving_csv(spark, args.source, args.headers, args.multi_line), args.destination).run(args.every)
 
 
 def _merge(args: argparse.Namespace) -> None:
@@ -99,7 +99,8 @@ def _merge(args: argparse.Namespace) -> None:
 def _publish(args: argparse.Namespace) -> None:
     """Publish yearly statistics, monthly means and rankings."""
     with _session(args) as spark:
-        publish(spark, args.source, args.destination, args.format, args.focus, _documents(args, args.destination))
+        documents = _documents(args, args.destination)
+        publish(spark, args.source, args.destination, args.format, args.focus, documents, args.datasets)
         _preview(read_results(spark, args.destination))
 
 
@@ -184,7 +185,7 @@ def _parser() -> argparse.ArgumentParser:
         return added
 
     downloads, datasets = "Parquet table of downloads", "base folder of the country datasets"
-    focus = {"default": FOCUS_DATASET, "help": "dataset whose months are ranked"}
+    focus = "dataset whose months are ranked"
 
     command = add("ingest", _ingest, source=downloads, destination="folder that gets data/ and quarantine/")
     command.add_argument("--formats", nargs="+", choices=FORMATS, default=FORMATS, help="formats to write")
@@ -194,13 +195,16 @@ def _parser() -> argparse.ArgumentParser:
 
     command = add("follow", _follow, source="folder to watch", destination="folder of the table and the progress")
     command.add_argument("--every", help=_OPTION_HELP["every"])
+    command.add_argument("--headers", nargs="+", default=SOURCE_HEADERS, help="the files' header line, field by field")
+    command.add_argument("--multi-line", action="store_true", help="trust the quotes, so cells may hold line breaks")
 
     command = add("merge", _merge, source="data folder with readings and feed", destination="folder of the store")
     command.add_argument("--output", help="folder in which to save the merged readings as a plain Parquet table")
 
     command = add("publish", _publish, source=datasets, destination="folder in which the results are replaced")
     command.add_argument("--format", choices=FORMATS, default="csv", help="which copy of the datasets to read")
-    command.add_argument("--focus", **focus)
+    command.add_argument("--datasets", nargs="+", default=(), help="read only these, and fail if one is absent")
+    command.add_argument("--focus", help=f"{focus}; by default the first one named, or else {FOCUS_DATASET}")
     _add_document_store(command)
 
     command = add("dashboard", _dashboard, source="folder to which the results were published")
@@ -213,7 +217,7 @@ def _parser() -> argparse.ArgumentParser:
     command = add("time", _time, source=datasets, destination="folder in which the timing file is replaced")
     command.add_argument("--formats", nargs="+", choices=FORMATS, default=FORMATS, help="formats to compare")
     command.add_argument("--repeats", type=int, default=3, help="how often each format is timed")
-    command.add_argument("--focus", **focus)
+    command.add_argument("--focus", default=FOCUS_DATASET, help=focus)
 
     _add_named_queries(add("query", _query))
     add("list", _list)

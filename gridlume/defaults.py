@@ -5,6 +5,7 @@ from datetime import datetime
 FOCUS_COUNTRY = "Italy"
 FOCUS_DATASET = "italy"
 COMPARED_COUNTRIES = ("Italy", "Sweden")
+COMPARED_DATASETS = ("italy", "sweden")
 REPORTED_YEARS = range(2021, 2025)
 
 # The database and collections that the dashboards read.

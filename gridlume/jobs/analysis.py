@@ -32,7 +32,16 @@ def answer_questions(readings: DataFrame, in_focus: Column, within: Sequence[str
     Both derive from one checkpointed set of monthly summaries, so they can be written any number of times without
     another scan.
     """
-    summaries = checkpointed(summarise(readings, *within, in_focus.alias("in_focus"), "country", "year", "month"))
+    return answers_from(checkpointed(monthly_summaries(readings, in_focus, within)), within)
+
+
+def monthly_summaries(readings: DataFrame, in_focus: Column, within: Sequence[str] = ()) -> DataFrame:
+    """All that both questions need to know about the readings of each country and month."""
+    return summarise(readings, *within, in_focus.alias("in_focus"), "country", "year", "month")
+
+
+def answers_from(summaries: DataFrame, within: Sequence[str] = ()) -> tuple[DataFrame, DataFrame]:
+    """The yearly statistics and the monthly means in focus, merged from ``monthly_summaries``."""
     yearly = summaries.groupBy(*within, "country", "year").agg(*merged_extremes_and_means())
     monthly = summaries.where("in_focus").groupBy(*within, "year", "month").agg(*merged_means())
     return yearly, monthly

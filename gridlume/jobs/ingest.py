@@ -7,10 +7,10 @@ from pyspark.sql import DataFrame
 from pyspark.sql import functions as F
 
 from gridlume.functions.measures import means
-from gridlume.operators.downloads import parse_latest_downloads
+from gridlume.operators.downloads import latest_downloads, parse_downloads
 from gridlume.runtime import run_together
 from gridlume.schema import HEADERS
-from gridlume.sources.datasets import write_datasets
+from gridlume.sources.datasets import MAX_DATASETS, check_dataset_count, write_datasets
 from gridlume.sources.formats import FORMATS, check_format, write_files
 
 _COUNTED_KINDS = {
@@ -30,12 +30,13 @@ def ingest(files: DataFrame, destination: str, formats: Sequence[str] = FORMATS)
     """
     base, quarantine = f"{destination}/data", f"{destination}/quarantine"
     formats = [check_format(file_format) for file_format in formats]
-    parsed = parse_latest_downloads(files)
+    parsed = parse_downloads(latest_downloads(files))
 
     readings = parsed.where(F.col("kind") == "reading").select("dataset", *HEADERS)
     unusable = parsed.where(F.col("reason").isNotNull()).select("dataset", "file_id", "line_no", "reason", "text")
     # One name per folder to be written. A dataset whose files were all rejected must not keep its old rows.
-    datasets = [row.dataset for row in parsed.where(F.col("line_no") == 0).select("dataset").distinct().collect()]
+    names = parsed.where(F.col("line_no") == 0).select("dataset").distinct().head(MAX_DATASETS + 1)
+    datasets = check_dataset_count([row.dataset for row in names])
     writes = [partial(write_datasets, readings, base, file_format, datasets) for file_format in formats]
     run_together(files.sparkSession, [*writes, partial(write_files, unusable, quarantine, "parquet")])
 

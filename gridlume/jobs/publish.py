@@ -1,7 +1,6 @@
 """Publish: from the country datasets to the result files and the dashboards' collections."""
 
-import logging
-from collections.abc import Callable
+from collections.abc import Callable, Sequence
 from functools import partial, reduce
 
 from pyspark.sql import DataFrame, SparkSession
@@ -12,13 +11,11 @@ from gridlume.jobs.analysis import MONTHLY_SCHEMA, YEARLY_SCHEMA, answer_questio
 from gridlume.operators.prepare import prepare_text
 from gridlume.operators.rankings import RANKINGS, top_months, with_positions
 from gridlume.runtime import run_together
-from gridlume.sources.datasets import dataset_of, list_datasets, load_datasets
+from gridlume.sources.datasets import dataset_file, dataset_of, list_datasets, load_datasets
 from gridlume.sources.documents import DocumentStore, JsonFolderStore
-from gridlume.sources.filesystem import is_folder
+from gridlume.sources.filesystem import exists
 from gridlume.sources.formats import read_files, write_single_csv
 
-_log = logging.getLogger(__name__)
-
 
 def default_documents(destination: str, database: str = DATABASE) -> JsonFolderStore:
     """The collections that stand beside the result files when no database is given."""
@@ -30,36 +27,49 @@ def ranking_writes(monthly: DataFrame, destination: str) -> list[Callable[[], No
     return [partial(write_single_csv, top_months(monthly, name), f"{destination}/{name}") for name in RANKINGS]
 
 
+def write_results(yearly: DataFrame, monthly: DataFrame, destination: str, documents: DocumentStore) -> None:
+    """Replace the six CSV result folders and the two collections, each as a whole."""
+    writes = [
+        partial(write_single_csv, yearly, f"{destination}/{YEARLY_RESULT}", order_by=["country", "year"]),
+        partial(write_single_csv, monthly, f"{destination}/{MONTHLY_RESULT}", order_by=["year", "month"]),
+        partial(documents.write, yearly, YEARLY_RESULT),
+        partial(documents.write, monthly, MONTHLY_RESULT),
+    ]
+    run_together(yearly.sparkSession, writes + ranking_writes(monthly, destination))
+
+
 def publish(
     spark: SparkSession,
     source: str,
     destination: str,
     file_format: str = "csv",
-    focus_dataset: str = FOCUS_DATASET,
+    focus_dataset: str | None = None,
     documents: DocumentStore | None = None,
+    datasets: Sequence[str] = (),
+    allow_absent: bool = False,
 ) -> None:
-    """Replace six CSV result folders and two collections with the results over all datasets under ``source``.
+    """Replace the results with those over the named ``datasets``, or else over all under ``source``.
 
-    The yearly statistics cover every dataset; the monthly means and their rankings cover ``focus_dataset``. The
-    datasets are checked and scanned, once, before the first result is touched. Every output is replaced as a
-    whole, so a stopped run is mended by running again.
+    The yearly statistics cover all of them. The monthly means and their rankings cover ``focus_dataset``, by default
+    the first one named, or else the standard one. If it or a named dataset is absent in ``file_format``, that raises
+    ``FileNotFoundError``, unless ``allow_absent`` lets it count as empty. The datasets are checked and scanned, once,
+    before the first result is touched, so a failed run changes nothing. A stopped one is mended by running again.
     """
-    if not is_folder(spark, source):
-        raise FileNotFoundError(f"no folder of datasets at {source}")
-    documents = documents or default_documents(destination)
-    file_names = list_datasets(spark, source, [file_format])
-    in_focus = {file_name for file_name in file_names if dataset_of(file_name) == focus_dataset}
-    if not in_focus:
-        _log.warning("no %s dataset %r under %s; months and rankings will be empty", file_format, focus_dataset, source)
-    readings = load_datasets(spark, source, file_names, prepare_text, in_focus=lambda name: name in in_focus)
+    if focus_dataset is None:
+        focus_dataset = datasets[0] if datasets else FOCUS_DATASET
+    if datasets and focus_dataset not in datasets:
+        raise ValueError(f"the focus dataset {focus_dataset!r} is not among those named")
+    stored = list_datasets(spark, source, [file_format])
+    present = set(map(dataset_of, stored))
+    absent = [dataset_file(name, file_format) for name in datasets or [focus_dataset] if name not in present]
+    if absent and not allow_absent:
+        raise FileNotFoundError(f"no dataset {', '.join(absent)} under {source}")
+
+    chosen = [file_name for file_name in stored if not datasets or dataset_of(file_name) in datasets]
+    in_focus = {file_name for file_name in chosen if dataset_of(file_name) == focus_dataset}
+    readings = load_datasets(spark, source, chosen, prepare_text, in_focus=lambda name: name in in_focus)
     yearly, monthly = answer_questions(readings, F.col("in_focus"))
-    writes = [
-        partial(write_single_csv, yearly, f"{destination}/{YEARLY_RESULT}", order_by=["country", "year"]),
-        partial(write_single_csv, monthly, f"{destination}/{MONTHLY_RESULT}", order_by=["year", "month"]),
-        partial(documents.write, yearly, YEARLY_RESULT),
-        partial(documents.write, monthly, MONTHLY_RESULT),
-    ]
-    run_together(spark, writes + ranking_writes(monthly, destination))
+    write_results(yearly, monthly, destination, documents or default_documents(destination))
 
 
 def read_rankings(spark: SparkSession, destination: str) -> DataFrame:
@@ -76,3 +86,15 @@ def read_results(spark: SparkSession, destination: str) -> DataFrame:
     yearly = read_files(spark, f"{destination}/{YEARLY_RESULT}", "csv", YEARLY_SCHEMA)
     monthly = read_files(spark, f"{destination}/{MONTHLY_RESULT}", "csv", MONTHLY_SCHEMA)
     return side_by_side(yearly, read_rankings(spark, destination), monthly)
+
+
+def read_statistics(spark: SparkSession, destination: str) -> DataFrame:
+    """The published yearly statistics and monthly means, told apart by ``output``; no rows before the first run."""
+
+    def published(name: str, schema: str) -> DataFrame:
+        paths = [path for path in [f"{destination}/{name}"] if exists(spark, path)]
+        return read_files(spark, paths, "csv", schema).withColumn("output", F.lit(name))
+
+    yearly, monthly = published(YEARLY_RESULT, YEARLY_SCHEMA), published(MONTHLY_RESULT, MONTHLY_SCHEMA)
+    keys = ["output", "country", "year", "month"]
+    return yearly.unionByName(monthly, allowMissingColumns=True).select(*keys, *yearly.drop(*keys).columns)

@@ -11,7 +11,6 @@ from pyspark.sql import functions as F
 
 from gridlume.functions import cells
 from gridlume.functions.csv_text import fields_of, first_line_of, leaves_quote_open, lines_of, unquote
-from gridlume.operators.current import newest
 from gridlume.operators.prepare import prepare_text
 from gridlume.runtime import materialized
 from gridlume.schema import HEADERS, REQUIRED, UNSTORABLE_CHARACTER
@@ -58,9 +57,14 @@ def _with_lines(files: DataFrame, body: Column) -> DataFrame:
     return split.withColumn("flaw", F.when(F.col("line_no") > 0, flaw))
 
 
+def latest_file_ids(files: DataFrame) -> DataFrame:
+    """Each ``dataset`` and ``file_name`` with the ``file_id`` of its newest successful download."""
+    return files.where(F.col("body").isNotNull()).groupBy("dataset", "file_name").agg(F.max("file_id").alias("file_id"))
+
+
 def latest_downloads(files: DataFrame) -> DataFrame:
-    """The newest successful download of each dataset and file name."""
-    return newest(files.where(F.col("body").isNotNull()), ["dataset", "file_name"], "file_id")
+    """The downloads with the ``latest_file_ids``. Bodies are shuffled once, or not at all if the ids are few."""
+    return files.join(materialized(latest_file_ids(files).select("file_id")), "file_id", "left_semi")
 
 
 def read_downloads(files: DataFrame) -> DataFrame:
@@ -106,13 +110,12 @@ def read_downloads(files: DataFrame) -> DataFrame:
     return picked.withColumns({name: unquote(F.col(name)) for name in HEADERS})
 
 
-def parse_latest_downloads(files: DataFrame) -> DataFrame:
-    """``read_downloads`` for the ``latest_downloads``, with the cells typed, computed once into a table.
+def parse_downloads(files: DataFrame) -> DataFrame:
+    """``read_downloads`` with the cells typed, computed once into a table.
 
     A filter on the table is cheap. Without it, Spark would repeat the cutting inside every condition on a cell.
     """
-    # Tasks of even size that each hold few datasets write few, large files. A large dataset is split among many.
-    cut = read_downloads(latest_downloads(files).hint("rebalance", "dataset"))
+    cut = read_downloads(files)
     return materialized(prepare_text(cut, keep=[name for name in cut.columns if name not in REQUIRED]))
 
 

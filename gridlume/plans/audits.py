@@ -6,7 +6,7 @@ from gridlume.defaults import FOCUS_COUNTRY
 from gridlume.functions.measures import is_plausible
 from gridlume.operators import provenance
 from gridlume.operators.current import current_readings
-from gridlume.operators.downloads import parse_latest_downloads
+from gridlume.operators.downloads import latest_downloads, parse_downloads
 from gridlume.operators.rankings import compare_rankings
 from gridlume.operators.statistics import monthly_means
 from gridlume.plans import shared_sql as sql
@@ -57,7 +57,7 @@ def download_overlaps(spark: SparkSession, data_dir: str) -> DataFrame:
     One row per dataset and zone, over the lines that ingest would store. ``n_shared`` of its ``n_hours`` occur in
     more than one file, and in ``n_conflicting`` of those the lines give different values for a measure.
     """
-    return provenance.overlaps_between_files(parse_latest_downloads(tables.source_files(spark, data_dir)))
+    return provenance.overlaps_between_files(parse_downloads(latest_downloads(tables.source_files(spark, data_dir))))
 
 
 DOWNLOAD_OVERLAPS_SQL = f"""

@@ -14,7 +14,7 @@ from gridlume.plans import shared_sql as sql
 from gridlume.runtime import run_together, work_folder
 from gridlume.schema import REQUIRED, with_short_names
 from gridlume.sources import datasets, tables
-from gridlume.sources.formats import FORMATS, format_of
+from gridlume.sources.formats import FORMATS
 
 
 def ingest_source_files(spark: SparkSession, data_dir: str, destination: str | None = None) -> DataFrame:
@@ -77,9 +77,15 @@ def load_by_extension(spark: SparkSession, data_dir: str, destination: str | Non
     dataset = F.col("dataset")
     stored_as = {"csv": dataset == "italy", "avro": dataset == "sweden", "parquet": ~dataset.isin("italy", "sweden")}
     run_together(spark, [partial(datasets.write_datasets, lines.where(stored_as[f]), base, f) for f in FORMATS])
-    labels = {"dataset": datasets.dataset_of, "file_name": datasets.readable_name, "format": format_of}
-    loaded = datasets.load_datasets(spark, base, datasets.list_datasets(spark, base), with_short_names, **labels)
-    return cell_volume(loaded, list(labels), REQUIRED)
+
+    def with_uri(rows: DataFrame) -> DataFrame:
+        uri = F.col("_metadata.file_path") if rows.inputFiles() else F.lit("")
+        return with_short_names(rows.withColumn("uri", uri))
+
+    loaded = datasets.load_datasets(spark, base, datasets.list_datasets(spark, base), with_uri)
+    per_file, origin = cell_volume(loaded, ["uri"], REQUIRED), datasets.origin_of(F.col("uri"))
+    totals = [F.sum(name).alias(name) for name in per_file.drop("uri").columns]
+    return per_file.withColumns(origin).groupBy(*origin).agg(*totals)
 
 
 LOAD_BY_EXTENSION_SQL = """

@@ -15,7 +15,7 @@ from gridlume.plans import shared_sql as sql
 from gridlume.runtime import work_folder
 from gridlume.sources import tables
 from gridlume.sources.formats import save_table
-from gridlume.sources.yearly_store import YearlyStore
+from gridlume.sources.yearly_store import STORED_COLUMNS, YearlyStore
 
 
 def dedupe_readings(spark: SparkSession, data_dir: str, destination: str | None = None) -> DataFrame:
@@ -47,7 +47,7 @@ def partitioned_store(
     readings = tables.readings(spark, data_dir)
     store = YearlyStore(spark, f"{destination or work_folder(spark, 'yearly-store')}/readings")
     store.replace(readings)
-    store.reload_year(readings.distinct(), reloaded_year)
+    store.reload_year(readings.select(*STORED_COLUMNS).distinct(), reloaded_year)
     span = F.min("ts").alias("first_ts"), F.max("ts").alias("last_ts")
     return store.read().groupBy("country", "year").agg(F.count("*").alias("n_rows"), *span, *means())
 

@@ -1,13 +1,24 @@
 """The standard reports: yearly statistics, monthly means and rankings, their publication and their dashboards."""
 
+import logging
+import uuid
 from collections.abc import Sequence
+from functools import reduce
 
 from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
 
-from gridlume.defaults import COMPARED_COUNTRIES, DATABASE, FOCUS_COUNTRY, FOCUS_DATASET, MONTHLY_RESULT, YEARLY_RESULT
+from gridlume.defaults import (
+    COMPARED_COUNTRIES,
+    COMPARED_DATASETS,
+    DATABASE,
+    FOCUS_COUNTRY,
+    FOCUS_DATASET,
+    MONTHLY_RESULT,
+    YEARLY_RESULT,
+)
 from gridlume.jobs.analysis import compare_formats
-from gridlume.jobs.publish import publish, read_results
+from gridlume.jobs.publish import publish, read_results, read_statistics
 from gridlume.jobs.run_times import export_run_times, summarise_run_times
 from gridlume.jobs.serve import monthly_dashboard, yearly_dashboard
 from gridlume.operators import dashboards, statistics
@@ -21,6 +32,8 @@ from gridlume.sources.datasets import write_datasets
 from gridlume.sources.documents import JsonFolderStore
 from gridlume.sources.formats import FORMATS
 
+_log = logging.getLogger(__name__)
+
 
 def yearly_stats(spark: SparkSession, data_dir: str) -> DataFrame:
     """Question 1: the lowest, highest and mean value of both measures per country and year.
@@ -125,7 +138,8 @@ def publish_results(spark: SparkSession, data_dir: str, destination: str | None
     """
     folder = destination or work_folder(spark, "publish-results")
     write_datasets(tables.raw_readings(spark, data_dir).drop("line_id"), f"{folder}/data", "csv")
-    publish(spark, f"{folder}/data", f"{folder}/results")
+    # The datasets were just made from the table, so one that is absent really has no lines.
+    publish(spark, f"{folder}/data", f"{folder}/results", allow_absent=True)
     return read_results(spark, f"{folder}/results")
 
 
@@ -141,6 +155,39 @@ SELECT {_RESULT_COLUMNS} FROM (
     UNION ALL BY NAME SELECT ranking AS output, * FROM ({sql.rankings("monthly")}))"""
 
 
+def publish_named_datasets(
+    spark: SparkSession, data_dir: str, destination: str | None = None, datasets: Sequence[str] = COMPARED_DATASETS
+) -> DataFrame:
+    """Results over chosen datasets, shown to outlast later runs that find a dataset absent.
+
+    All lines are laid out under ``data`` as CSV. The first run publishes ``datasets``, with the first in focus. The
+    second asks for them as Avro, and the third for one that does not exist, so both fail. Returns the yearly statistics
+    and monthly means that stand under ``results`` after each run, with its ``run_no`` and ``status``.
+    """
+    folder = destination or work_folder(spark, "named-datasets")
+    source, results = f"{folder}/data", f"{folder}/results"
+    write_datasets(tables.raw_readings(spark, data_dir).drop("line_id"), source, "csv")
+
+    def standing_after(run_no: int, named: Sequence[str], file_format: str) -> DataFrame:
+        status = "published"
+        try:
+            publish(spark, source, results, file_format, datasets=named)
+        except FileNotFoundError as absence:
+            _log.warning("run %d failed: %s", run_no, absence)
+            status = "failed"
+        labels = F.lit(run_no).alias("run_no"), F.lit(status).alias("status")
+        return checkpointed(read_statistics(spark, results).select(*labels, "*"))
+
+    runs = [(datasets, "csv"), (datasets, "avro"), ([datasets[-1], f"absent-{uuid.uuid4().hex}"], "csv")]
+    return reduce(DataFrame.unionByName, [standing_after(run_no, *run) for run_no, run in enumerate(runs, 1)])
+
+
+PUBLISH_NAMED_DATASETS_SQL = f"""
+WITH lines AS (FROM {sql.PARSED_LINES} WHERE dataset IN ('italy', 'sweden'))
+SELECT unnest([1, 2, 3]) AS run_no, unnest(['published', 'failed', 'failed']) AS status, *
+FROM ({sql.published_statistics("lines")}) WHERE (SELECT count(DISTINCT dataset) FROM lines) = 2"""
+
+
 def analysis_by_format(
     spark: SparkSession, data_dir: str, destination: str | None = None, formats: Sequence[str] = FORMATS
 ) -> DataFrame:

@@ -110,5 +110,15 @@ accepted AS (
                        lambda wanted: len(list_filter(names, lambda h: h = wanted))) = [1, 1, 1, 1]),
 data_lines AS (
     SELECT file_id, broken, {_cell("zone_id")} AS zone_id, {time_cell(_cell("ts"))} AS ts,
+           nullif({_cell("country")}, '') AS country,
            {number_cell(_cell("carbon"))} AS carbon, {number_cell(_cell("cfe"))} AS cfe
     FROM lines SEMI JOIN accepted USING (file_id) WHERE line_no > 1)"""
+
+
+def published_statistics(lines: str) -> str:
+    """The yearly statistics of prepared lines and the monthly means of the focus dataset, in one table."""
+    return f"""
+    SELECT output, country, year, month, * EXCLUDE (output, country, year, month) FROM (
+        SELECT 'query_1' AS output, country, year, {EXTREMES_AND_MEANS} FROM {lines} GROUP BY country, year
+        UNION ALL BY NAME
+        SELECT 'query_2' AS output, year, month, {MEANS} FROM {lines} WHERE dataset = 'italy' GROUP BY year, month)"""

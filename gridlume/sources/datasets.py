@@ -1,12 +1,13 @@
 """Country datasets: the readings of one country at ``<dataset>/<dataset>_dataset.<format>`` under a base folder."""
 
+import re
 from collections import defaultdict
 from collections.abc import Callable, Sequence
 from functools import partial, reduce
 from typing import NamedTuple
-from urllib.parse import quote, unquote, unquote_plus
+from urllib.parse import unquote
 
-from pyspark.sql import DataFrame, SparkSession
+from pyspark.sql import Column, DataFrame, SparkSession
 from pyspark.sql import functions as F
 from pyspark.sql.types import StructType
 
@@ -15,7 +16,14 @@ from gridlume.schema import REQUIRED, with_csv_headers, with_stored_names
 from gridlume.sources import filesystem
 from gridlume.sources.formats import FORMATS, check_format, format_of, read_files, write_files
 
+# Each dataset is a folder that is looked up and moved on its own, so their number has a ceiling.
+MAX_DATASETS = 10_000
+
 _UNNAMED = "%"
+# What could hide a folder, lead out of the base folder or be read as a pattern: all ASCII but letters, digits and - _.
+_UNSAFE = re.compile(r"^_|[^-\w\x80-\U0010ffff]", re.ASCII)
+# An empty file by which this library's writer vouches for a CSV dataset's quotes, so that cells may hold line breaks.
+_SOUND_QUOTES = "_SOUND_QUOTES"
 
 
 def _path_in(folder: str, file_format: str) -> str:
@@ -23,14 +31,8 @@ def _path_in(folder: str, file_format: str) -> str:
 
 
 def dataset_file(dataset: str, file_format: str) -> str:
-    """A dataset's path below the base folder.
-
-    Names come from the data, so whatever could hide a folder or lead out of the base folder is percent-encoded.
-    """
-    folder = quote(dataset, safe="").replace(".", "%2E") or _UNNAMED
-    if folder.startswith("_"):
-        folder = "%5F" + folder[1:]
-    return _path_in(folder, file_format)
+    """A dataset's path below the base folder. Names come from the data, so unsafe characters are percent-encoded."""
+    return _path_in(_UNSAFE.sub(lambda unsafe: f"%{ord(unsafe[0]):02X}", dataset) or _UNNAMED, file_format)
 
 
 def dataset_of(file_name: str) -> str:
@@ -39,21 +41,43 @@ def dataset_of(file_name: str) -> str:
     return "" if folder == _UNNAMED else unquote(folder)
 
 
-def readable_name(file_name: str) -> str:
-    """A path from ``dataset_file`` as reports show it, with the dataset's name not encoded."""
-    return _path_in(dataset_of(file_name), format_of(file_name))
+def dataset_in_uri(folder: Column) -> Column:
+    """``dataset_of`` for the name of a folder as a file's URI spells it."""
+    unescaped = F.url_decode(F.replace(folder, F.lit("+"), F.lit("%2B")))
+    decoded = F.try_url_decode(F.replace(unescaped, F.lit("+"), F.lit("%2B")))
+    return F.when(unescaped == _UNNAMED, "").otherwise(F.coalesce(decoded, unescaped))
+
+
+def origin_of(uri: Column) -> dict[str, Column]:
+    """The ``dataset``, its readable ``file_name`` and the ``format``, from the URI of one of a dataset's files."""
+    folder, file_format = (F.regexp_extract(uri, r".*/([^/]+)/\1_dataset\.(\w+)", group) for group in (1, 2))
+    dataset = dataset_in_uri(folder)
+    file_name = F.format_string("%1$s/%1$s_dataset.%2$s", dataset, file_format)
+    return {"dataset": dataset, "file_name": file_name, "format": file_format}
+
+
+def check_dataset_count(names: Sequence[str]) -> Sequence[str]:
+    """Return the names, or raise ``ValueError`` if there are more than ``MAX_DATASETS``."""
+    if len(names) > MAX_DATASETS:
+        raise ValueError(f"more than {MAX_DATASETS} datasets; a dataset is meant to be a country")
+    return names
 
 
 def list_datasets(spark: SparkSession, base: str, formats: Sequence[str] = FORMATS) -> list[str]:
     """The paths below ``base`` of all datasets in the given formats."""
-    folders = filesystem.children(spark, base)
+    folders = check_dataset_count(filesystem.children(spark, base))
     candidates = (_path_in(folder, file_format) for folder in folders for file_format in formats)
     return [file_name for file_name in candidates if filesystem.exists(spark, f"{base}/{file_name}")]
 
 
 def _reader_options(spark: SparkSession, path: str) -> dict[str, bool]:
-    """A CSV dataset that is a single file is taken to hold one record per line, so that tasks can share it."""
-    return {"multiLine": filesystem.is_folder(spark, path)} if format_of(path) == "csv" else {}
+    is_vouched_for = format_of(path) == "csv" and filesystem.exists(spark, f"{path}/{_SOUND_QUOTES}")
+    return {"multiLine": True} if is_vouched_for else {}
+
+
+def _vouch_for(spark: SparkSession, path: str) -> None:
+    if format_of(path) == "csv":
+        filesystem.mark(spark, f"{path}/{_SOUND_QUOTES}")
 
 
 def load_dataset(spark: SparkSession, base: str, file_name: str, **options) -> DataFrame:
@@ -128,31 +152,33 @@ def write_dataset(rows: DataFrame, base: str, file_name: str) -> None:
     """Replace one dataset, in the format that its extension names."""
     file_format = format_of(file_name)
     write_files(named_for(rows, file_format), f"{base}/{file_name}", file_format)
+    _vouch_for(rows.sparkSession, f"{base}/{file_name}")
 
 
 def write_datasets(rows: DataFrame, base: str, file_format: str, expected: Sequence[str] = ()) -> None:
     """Replace each dataset named in the ``dataset`` column with its rows; ``expected`` ones without rows are emptied.
 
     All datasets are written in one pass and without a shuffle, so a large country is spread over as many tasks as
-    hold its rows. A new dataset is then moved into place; an existing one is overwritten from its staged copy.
+    hold its rows. The files are then renamed into place, so a rerun too writes each row once.
     """
     spark = rows.sparkSession
-    # The prefix keeps an empty name apart from null; the encoding keeps staged folder names ASCII.
-    staged = named_for(rows.withColumn("dataset", F.concat(F.lit("d"), F.url_encode("dataset"))), file_format)
-    content = staged.drop("dataset")
+    # The prefix keeps an empty name apart from null.
+    staged = named_for(rows.withColumn("dataset", F.concat(F.lit("d"), F.col("dataset"))), file_format)
+    no_rows = staged.drop("dataset").where(F.lit(False))
 
     def put_in_place(dataset: str, source: str | None) -> None:
         target = f"{base}/{dataset_file(dataset, file_format)}"
-        if source is None:
-            write_files(content.where(F.lit(False)), target, file_format)
-        elif filesystem.exists(spark, target):
-            write_files(read_files(spark, source, file_format, content.schema), target, file_format)
-        else:
+        if source is not None and not filesystem.exists(spark, target):
             filesystem.move(spark, source, target)
+        else:
+            write_files(no_rows, target, file_format)
+            for part in filesystem.children(spark, source) if source else ():
+                filesystem.move(spark, f"{source}/{part}", f"{target}/{part}")
+        _vouch_for(spark, target)
 
     with filesystem.staging_folder(spark, base) as staging:
         write_files(staged, staging, file_format, partition_by=["dataset"])
         sources = dict.fromkeys(expected)
-        for folder in filesystem.children(spark, staging):
-            sources[unquote_plus(unquote(folder.removeprefix("dataset=d")))] = f"{staging}/{folder}"
+        for folder in check_dataset_count(filesystem.children(spark, staging)):
+            sources[unquote(folder.removeprefix("dataset=d"))] = f"{staging}/{folder}"
         run_together(spark, [partial(put_in_place, *placement) for placement in sources.items()])

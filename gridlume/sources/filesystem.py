@@ -54,8 +54,14 @@ def any_file(spark: SparkSession, path: str) -> str | None:
     return None
 
 
+def mark(spark: SparkSession, path: str) -> None:
+    """Create an empty file, unless one is there."""
+    system, location = _locate(spark, path)
+    system.createNewFile(location)
+
+
 def move(spark: SparkSession, source: str, target: str) -> None:
-    """Move a folder to a path that does not exist yet."""
+    """Move a file or folder to a path that does not exist yet."""
     system, origin = _locate(spark, source)
     _, destination = _locate(spark, target)
     system.mkdirs(destination.getParent())
@@ -77,11 +83,11 @@ class OwnFolders:
         return path
 
     def discard(self, path: str) -> None:
-        """Remove ``path`` if it is the run's own; leave anything else in place."""
-        if path in self._paths:
+        """Remove ``path`` if it is, or lies directly in, a folder of the run's own; leave anything else in place."""
+        if not self._paths.isdisjoint({path, path.rpartition("/")[0]}):
             system, location = _locate(self._spark, path)
             system.delete(location, True)
-            self._paths.remove(path)
+            self._paths.discard(path)
 
 
 @contextmanager

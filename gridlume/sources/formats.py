@@ -1,5 +1,6 @@
 """The storage formats, with the options under which every value survives being written and read back."""
 
+import uuid
 from collections.abc import Sequence
 
 from pyspark.sql import DataFrame, SparkSession
@@ -22,19 +23,19 @@ CSV_WRITE_OPTIONS = {
     "timestampNTZFormat": "yyyy-MM-dd HH:mm:ss",
 }
 
-# An unquoted empty cell is null. Pointing ``nullValue`` at Unicode non-characters keeps a quoted one the empty
+# Each line is one record, so a stray quote spoils only its own line; ``multiLine=True`` is for files known to be sound.
+# An unquoted empty cell is null. Pointing ``nullValue`` at text that no file holds keeps a quoted one the empty
 # string. ``enforceSchema`` is off so that a file with other headers is an error instead of being read by position.
 # Where types are inferred, times become instants, and must not be taken for the session's local time.
 CSV_READ_OPTIONS = {
     "header": True,
     "escape": '"',
-    "multiLine": True,
-    "nullValue": "\ufdd0\ufdd1",
+    "nullValue": uuid.uuid4().hex,
     "enforceSchema": False,
     "timeZone": "UTC",
 }
 
-# Cells may hold line breaks, so a CSV part is read by one task; this keeps a part near the size of one split.
+# A part whose cells may hold line breaks is read by one task; this keeps it near the size of one split.
 CSV_ROWS_PER_FILE = 2_000_000
 
 

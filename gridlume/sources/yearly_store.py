@@ -9,7 +9,7 @@ from gridlume.functions.clock import in_years
 from gridlume.schema import UNSTORABLE_CHARACTER
 from gridlume.sources.formats import read_files, write_files
 
-_COLUMNS = {
+STORED_COLUMNS = {
     "record_id": "long",
     "zone_id": "string",
     "ts": "timestamp_ntz",
@@ -34,7 +34,7 @@ def _country_key(country: Column) -> Column:
 
 def _by_division(readings: DataFrame) -> DataFrame:
     """Bring a division's rows together to avoid tiny files; the rebalance splits a large country again."""
-    gathered = readings.select(*_COLUMNS).hint("rebalance", "year", "country")
+    gathered = readings.select(*STORED_COLUMNS).hint("rebalance", "year", "country")
     return gathered.withColumn(_DIVISION, _country_key(F.col("country")))
 
 
@@ -60,14 +60,14 @@ class YearlyStore:
 
     def read(self) -> DataFrame:
         """The whole store."""
-        return self._scan().select(*_COLUMNS)
+        return self._scan().select(*STORED_COLUMNS)
 
     def read_division(self, country: str | None, year: int | None) -> DataFrame:
         """One country's year, opening only that division's files."""
         name = F.lit(country).cast("string")
         in_division = F.col("year").eqNullSafe(year) & F.col(_DIVISION).eqNullSafe(_country_key(name))
-        return self._scan().where(in_division & F.col("country").eqNullSafe(name)).select(*_COLUMNS)
+        return self._scan().where(in_division & F.col("country").eqNullSafe(name)).select(*STORED_COLUMNS)
 
     def _scan(self) -> DataFrame:
-        schema = ", ".join(f"{name} {kind}" for name, kind in {**_COLUMNS, _DIVISION: "string"}.items())
+        schema = ", ".join(f"{name} {kind}" for name, kind in {**STORED_COLUMNS, _DIVISION: "string"}.items())
         return read_files(self.spark, self.path, "parquet", schema)

@@ -1,33 +1,43 @@
 """Continuous loading of arriving CSV files into the prepared table."""
 
+from collections.abc import Sequence
+
 from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
-from pyspark.sql.types import LongType, StringType, StructField, StructType
+from pyspark.sql.types import StringType, StructField, StructType
 
 from gridlume.functions.rows import labels_that_apply
 from gridlume.operators.prepare import prepare_text, with_published_names
 from gridlume.schema import HEADERS, with_short_names
 from gridlume.sources import quarantine
+from gridlume.sources.datasets import dataset_in_uri
 from gridlume.sources.formats import CSV_READ_OPTIONS
 from gridlume.sources.tables import BYTES_PER_BATCH
 from gridlume.streaming.job import Sinks, StreamJob, appends_to
 
-ARRIVING_SCHEMA = StructType(
-    [
-        StructField("line_id", LongType()),
-        *(StructField(header, StringType()) for header in ("dataset", *HEADERS.values())),
-    ]
-)
+SOURCE_HEADERS = tuple(HEADERS.values())
+
 
+def arriving_csv(
+    spark: SparkSession, inbox: str, headers: Sequence[str] = SOURCE_HEADERS, multi_line: bool = False
+) -> DataFrame:
+    """The lines of the CSV files that appear at any depth under a folder. A file with other ``headers`` fails the stream.
 
-def arriving_csv(spark: SparkSession, inbox: str) -> DataFrame:
-    """The CSV files that appear in a folder. A file whose header is not ``ARRIVING_SCHEMA`` fails the stream."""
-    reader = spark.readStream.options(maxBytesPerTrigger=BYTES_PER_BATCH, **CSV_READ_OPTIONS)
-    return with_short_names(reader.csv(inbox, ARRIVING_SCHEMA))
+    Without a ``dataset`` column, a file's dataset is the name of its folder; without a ``line_id`` column, that is null.
+    Each line is one record, unless ``multi_line`` vouches for the quotes. A line with too many or too few fields, as an
+    open quote leaves it, has its text in ``broken_line``.
+    """
+    schema = StructType([StructField(header, StringType()) for header in (*headers, "broken_line")])
+    options = {"multiLine": multi_line, "columnNameOfCorruptRecord": "broken_line", "recursiveFileLookup": True}
+    lines = spark.readStream.options(maxBytesPerTrigger=BYTES_PER_BATCH, **CSV_READ_OPTIONS, **options).csv(inbox, schema)
+    if "dataset" not in headers:
+        lines = lines.withColumn("dataset", dataset_in_uri(F.split_part("_metadata.file_path", F.lit("/"), F.lit(-2))))
+    line_id = F.col("line_id") if "line_id" in headers else F.lit(None)
+    return with_short_names(lines.withColumn("line_id", line_id.try_cast("long")))
 
 
 class CsvIngest(StreamJob):
-    """Appends each arriving line once to a table divided by dataset and year, or if it has no time, to a quarantine.
+    """Appends each arriving line once to a table divided by dataset and year; if broken or timeless, to a quarantine.
 
     Both are folders of one file sink, so a batch is parsed once and committed to both or to neither. Other readers
     should open ``lines`` and filter on ``verdict``: only there does Spark's log hide the files of a failed attempt.
@@ -35,8 +45,10 @@ class CsvIngest(StreamJob):
 
     def __init__(self, lines: DataFrame, folder: str):
         super().__init__(lines.sparkSession, folder)
-        typed = prepare_text(quarantine.keep_original(lines, list(HEADERS)), keep=["line_id", "dataset", "original"])
-        reasons = labels_that_apply({"bad_ts": F.col("ts").isNull()})
+        cells = [name for name in (*HEADERS, "broken_line") if name in lines.columns]
+        typed = prepare_text(quarantine.keep_original(lines, cells), keep=["line_id", "dataset", "original"])
+        is_broken = F.col("original.broken_line").isNotNull()
+        reasons = labels_that_apply({"broken_line": is_broken, "bad_ts": F.col("ts").isNull()})
         self._judged = quarantine.with_verdict(with_published_names(typed), reasons)
 
     def _sinks(self) -> Sinks:
@@ -46,7 +58,7 @@ class CsvIngest(StreamJob):
         return quarantine.valid_rows(self._stored())
 
     def quarantined(self) -> DataFrame:
-        """The lines without a valid time, with their ``original`` cells."""
+        """The lines that are broken or have no valid time, with their ``original`` cells."""
         return quarantine.quarantined_rows(self._stored())
 
     def _stored(self) -> DataFrame:

@@ -104,6 +104,26 @@ class TestPublish:
             publish(spark, str(tmp_path / "mistyped"), str(tmp_path / "results"))
         assert not (tmp_path / "results").exists()
 
+    def test_only_named_datasets_are_read_and_the_first_is_in_focus(self, spark, source, tmp_path):
+        put_dataset(source, "stale", "not,even,readings")
+        main(["publish", "--source", str(source), "--destination", str(tmp_path), "--datasets", "sweden"])
+        assert csv_lines(tmp_path / "query_1")[1:] == ["Sweden,2021,5.0,5.0,5.0,99.0,99.0,99.0"]
+        assert csv_lines(tmp_path / "query_2")[1:] == ["2021,5,5.0,99.0"]
+
+    def test_an_absent_dataset_is_named_and_leaves_the_results_untouched(self, spark, source, tmp_path):
+        results = tmp_path / "results"
+        publish(spark, str(source), str(results))
+        before = {file: file.stat().st_mtime_ns for file in results.rglob("*")}
+        requests = {
+            "italy_dataset.avro": {"file_format": "avro"},
+            "norway_dataset.csv": {"datasets": ["sweden", "norway"]},
+            "spain_dataset.csv": {"focus_dataset": "spain"},
+        }
+        for absent, request in requests.items():
+            with pytest.raises(FileNotFoundError, match=absent):
+                publish(spark, str(source), str(results), **request)
+        assert {file: file.stat().st_mtime_ns for file in results.rglob("*")} == before
+
 
 class TestIngest:
     BODY = f'{HEADER}\n2024-06-01 12:00:00,"It, ""aly""",1.5,x\n1,2,3\n1,"2,3,4\n'

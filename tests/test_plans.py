@@ -4,20 +4,47 @@ import re
 from types import SimpleNamespace
 
 import pytest
+from pyspark.sql import DataFrameWriter
 
 from gridlume.plans.catalogue import named_queries
 from gridlume.runtime import shared_folder
 
 
 @pytest.fixture
-def plan_of(spark, sample_dir, capsys):
-    def explain(name: str) -> str:
-        named_queries()[name](spark, sample_dir).explain("formatted")
-        return capsys.readouterr().out
+def plans_of(spark, sample_dir, capsys, monkeypatch):
+    """The plans of everything that a query writes, checkpoints or fetches, and last that of its result."""
+    plans = []
+
+    def record(rows) -> None:
+        rows.explain("formatted")
+        plans.append(capsys.readouterr().out)
+
+    def watch(owner: type, action: str, rows_of) -> None:
+        run = getattr(owner, action)
+        monkeypatch.setattr(owner, action, lambda self, *args, **named: record(rows_of(self)) or run(self, *args, **named))
+
+    for action in ("save", "parquet"):
+        watch(DataFrameWriter, action, lambda writer: writer._df)
+    for action in ("checkpoint", "collect", "count"):
+        watch(type(spark.range(0)), action, lambda rows: rows)
+
+    def explain(name: str, **options) -> list[str]:
+        plans.clear()
+        record(named_queries()[name](spark, sample_dir, **options))
+        return list(plans)
 
     return explain
 
 
+@pytest.fixture
+def plan_of(plans_of):
+    return lambda name: "\n".join(plans_of(name))
+
+
+def shuffled_columns(plan: str) -> list[str]:
+    return re.findall(r"^\(\d+\) Exchange\nInput \[\d+\]: (.*)", plan, re.MULTILINE)
+
+
 def count(operator: str, plan: str) -> int:
     return len(re.findall(rf"^\(\d+\) {operator}\b", plan, re.MULTILINE))
 
@@ -36,8 +63,7 @@ def count(operator: str, plan: str) -> int:
         ("seasonal_decomposition", 2),
         ("rolling_means", 2),
         ("carbon_outliers", 2),
-        ("largest_ramps", 2),
-        ("zone_vs_country", 2),
+        ("largest_ramps", 3),
         ("stuck_values", 3),
         ("reading_gaps", 3),
     ],
@@ -63,8 +89,33 @@ def test_no_shuffle_gathers_a_whole_zone(plan_of, name):
     assert not re.search(r"hashpartitioning\(zone_id#\d+, \d+\)", plan_of(name))
 
 
-def test_a_small_feed_is_applied_without_shuffling_the_store(plan_of):
-    assert count("Exchange", plan_of("merge_feed")) == 0
+def test_a_small_feed_is_applied_without_shuffling_the_store(plans_of):
+    assert count("Exchange", plans_of("merge_feed")[-1]) == 0
+
+
+@pytest.mark.parametrize("name", ["zone_vs_country", "dedupe_readings", "merge_feed"])
+def test_the_readings_are_scanned_once(plan_of, name):
+    assert len(re.findall(r"Location: .*/readings\.parquet", plan_of(name))) == 1
+
+
+def test_no_shuffle_gathers_a_whole_hour(plan_of):
+    assert not re.search(r"hashpartitioning\(hour_no#\d+L, \d+\)", plan_of("zone_vs_country"))
+
+
+@pytest.mark.parametrize(("name", "column"), [("ingest_source_files", "body#"), ("partitioned_store", "data_source#")])
+def test_wide_columns_stay_out_of_the_shuffles(plan_of, name, column):
+    shuffles = shuffled_columns(plan_of(name))
+    assert shuffles and not any(column in columns for columns in shuffles)
+
+
+def test_mixed_formats_take_one_scan_each(plans_of):
+    assert count("Scan", plans_of("load_by_extension")[-1]) == 3
+
+
+def test_a_rerun_of_ingest_reads_no_dataset_back(plans_of, tmp_path):
+    for _ in range(2):
+        plans = plans_of("ingest_source_files", destination=str(tmp_path))
+        assert not re.search("Location: .*_staging", "".join(plans))
 
 
 def session_with(master: str, folder: str | None) -> SimpleNamespace:
