@@ -59,6 +59,11 @@ def month_number(year: Column, month: Column) -> Column:
     return year * 12 + month - 1
 
 
+def month_of(ts: Column | str) -> Column:
+    """The ``month_number`` of a time or date."""
+    return month_number(F.year(ts), F.month(ts))
+
+
 def period_start(year: Column, month: Column | int = 1) -> Column:
     """Midnight on the first day of a year or month; null for a null year."""
     return F.make_date(year, F.lit(month), F.lit(1)).cast("timestamp_ntz")

@@ -11,6 +11,12 @@ from gridlume.sources.upsert_table import UpsertTable
 _NAME = ["dataset", "file_name"]
 _ORDER = ["fetched_at", "file_id"]
 _DOWNLOAD = "file_id long, dataset string, file_name string, fetched_at timestamp_ntz"
+_NAME_BUCKETS = 32
+
+
+def name_bucket() -> Column:
+    """The part of a keyed table in which all downloads of one file name lie."""
+    return F.pmod(F.xxhash64(*_NAME), F.lit(_NAME_BUCKETS))
 
 
 def judge_downloads(downloads: DataFrame) -> DataFrame:
@@ -40,9 +46,10 @@ class DownloadIntake:
 
     def __init__(self, spark: SparkSession, folder: str):
         ledger = StructType.fromDDL(f"{_DOWNLOAD}, digest binary, run_no int, status string, is_current boolean")
+        landing = StructType.fromDDL(f"{_DOWNLOAD}, body string")
         self._folder = folder
         self.ledger = UpsertTable(spark, f"{folder}/ledger", ledger, ["file_id"])
-        self.landing = UpsertTable(spark, f"{folder}/landing", StructType.fromDDL(f"{_DOWNLOAD}, body string"), _NAME)
+        self.landing = UpsertTable(spark, f"{folder}/landing", landing, _NAME, part=name_bucket())
 
     def run(self, files: DataFrame) -> int | None:
         """Record the downloads that the ledger lacks. Returns the run's number, or None if there was nothing to do."""

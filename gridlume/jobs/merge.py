@@ -4,6 +4,7 @@ from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
 from pyspark.sql.types import StructType
 
+from gridlume.functions.clock import month_of
 from gridlume.jobs.analysis import YEARLY_SCHEMA
 from gridlume.operators.current import VALUES, current_readings, hour_column, latest_messages, why_not_locatable
 from gridlume.operators.statistics import yearly_stats
@@ -43,7 +44,7 @@ class ReadingStore:
         )
         self._spark = spark
         self._folder = folder
-        self._table = UpsertTable(spark, f"{folder}/current", schema, _KEY)
+        self._table = UpsertTable(spark, f"{folder}/current", schema, _KEY, part=month_of("hour"))
 
     def is_loaded(self) -> bool:
         """Whether a load has finished in this folder."""
@@ -55,11 +56,11 @@ class ReadingStore:
         self._table.replace(rows, _next_version(self._table))
 
     def merge(self, messages: DataFrame) -> None:
-        """Apply each hour's latest message, writing only those hours. Messages without a key are quarantined."""
+        """Apply each hour's latest message, reading only its month. Messages without a key are quarantined."""
         version = _next_version(self._table)
         usable = set_aside(messages, why_not_locatable(), f"{self._folder}/quarantine/merge={version}")
         latest = _latest_by_hour(usable)
-        concerned = self._table.read().join(latest, _KEY, "left_semi")
+        concerned = self._table.read(parts=self._table.parts_of(latest)).join(latest, _KEY, "left_semi")
         stored = concerned.select(*_KEY, F.struct("outcome", "message_id").alias("stored"))
         outcome = (
             F.when(F.col("withdrawn"), "withdrawn")

@@ -11,6 +11,7 @@ from gridlume.plans import shared_sql as sql
 from gridlume.plans.reports import MONTHLY_RANKINGS_SQL
 from gridlume.runtime import work_folder
 from gridlume.sources import tables
+from gridlume.streaming.downloads import DownloadsToResults
 from gridlume.streaming.monitoring import BaselineAlerts, EstimateErrors, ZoneStatus
 from gridlume.streaming.reports import LiveRankings, LiveYearlyStats
 from gridlume.streaming.standing import CorrectedMeans, FeedUpsert
@@ -20,6 +21,26 @@ _REPORTS = f"""(SELECT * FROM {sql.MESSAGES}
     WHERE NOT withdrawn AND zone_id IS NOT NULL AND ts IS NOT NULL AND isfinite(carbon))"""
 
 
+def stream_downloads_to_results(
+    spark: SparkSession, data_dir: str, destination: str | None = None, every: str | None = None
+) -> DataFrame:
+    """Ingest and publication in one stream, in which a file fetched again replaces its earlier lines.
+
+    Each batch checks its downloads as ``ingest_source_files`` does, updates the table ``lines`` and the ``quarantine``,
+    and replaces the result files and collections under ``results``. Returns the published yearly statistics and monthly
+    means, told apart by ``output``.
+    """
+    folder = destination or work_folder(spark, "downloads-to-results")
+    return DownloadsToResults(tables.arriving_source_files(spark, data_dir), folder).run(every)
+
+
+STREAM_DOWNLOADS_TO_RESULTS_SQL = f"""
+WITH {sql.INGESTED_LINES},
+standing AS (SELECT dataset, country, carbon, cfe, year(ts)::INT AS year, month(ts)::INT AS month
+             FROM taken JOIN data_lines USING (file_id) WHERE NOT broken)
+{sql.published_statistics("standing")}"""
+
+
 def stream_yearly_stats(
     spark: SparkSession, data_dir: str, destination: str | None = None, every: str | None = None
 ) -> DataFrame:
@@ -127,7 +148,7 @@ def stream_high_carbon_episodes(
     """The spells in which a zone kept reporting at least 400 grams per kWh.
 
     One row per episode, which lasts while each such message is at most an hour after the one before. A message that
-    arrives late can join two episodes.
+    arrives late can join two episodes. Each batch publishes those that it changes to ``episodes``.
     """
     folder = destination or work_folder(spark, "episodes")
     return HighCarbonEpisodes(tables.arriving_feed(spark, data_dir), folder).run(every)

@@ -1,6 +1,6 @@
 """Upserts and deletions on plain files, for clusters without a table format that offers ``MERGE INTO``."""
 
-from collections.abc import Sequence
+from collections.abc import Collection, Sequence
 from typing import NamedTuple
 
 from pyspark.sql import Column, DataFrame, SparkSession
@@ -9,9 +9,14 @@ from pyspark.sql.types import StructType
 
 from gridlume.sources import filesystem
 
-_CHANGES = "changes"
-_SNAPSHOT = "snapshot"
-_WRITE_OPTIONS = {"mapreduce.fileoutputcommitter.marksuccessfuljobs": "true", "ignoreNullFields": "false"}
+# A commit holds changed rows, all rows of some parts, or the whole table.
+_CHANGES, _PARTS, _WHOLE = "changes", "parts", "whole"
+_PART = "part_no"
+_WRITE_OPTIONS = {
+    "mapreduce.fileoutputcommitter.marksuccessfuljobs": "true",
+    "ignoreNullFields": "false",
+    "partitionOverwriteMode": "static",
+}
 
 
 class _Commit(NamedTuple):
@@ -19,13 +24,19 @@ class _Commit(NamedTuple):
     kind: str
 
 
+class _Piece(NamedTuple):
+    commit: _Commit
+    part: int
+
+
 class UpsertTable:
-    """One row per key, kept as a snapshot folder followed by numbered folders of changed rows.
+    """One row per key, divided into numbered parts such as months, and kept as one partitioned folder per write.
 
     A write adds one folder, so its cost follows the size of the change and never touches what readers see. The
     folder counts once Spark has marked it complete: a stopped write is invisible, and writing a version again
-    replaces it, which makes a replayed batch harmless. After ``compact_after`` changes the next write first folds
-    them into a new snapshot. There must be one writer at a time.
+    replaces it, which makes a replayed batch harmless. After ``compact_after`` changes the next write first rewrites
+    the parts that they touched, and no others. ``part`` must never differ between rows of one key, and there must be
+    one writer at a time.
     """
 
     def __init__(
@@ -36,6 +47,7 @@ class UpsertTable:
         keys: Sequence[str],
         file_format: str = "parquet",
         compact_after: int = 16,
+        part: Column | None = None,
     ):
         self._spark = spark
         self._path = path
@@ -43,88 +55,113 @@ class UpsertTable:
         self._keys = list(keys)
         self._format = file_format
         self._compact_after = compact_after
+        self._part = F.zeroifnull(F.lit(part)).cast("int")
         self._own = filesystem.OwnFolders(spark)
 
     def last_version(self) -> int | None:
         """The greatest version that was written completely."""
-        return max((commit.version for commit in self._live_commits()), default=None)
+        return next((commit.version for commit in reversed(self._commits()) if self._is_complete(commit)), None)
 
-    def read(self, before: int | None = None) -> DataFrame:
-        """The table as of now, or as it was ``before`` the version that is being written or replayed.
+    def parts_of(self, rows: DataFrame) -> list[int]:
+        """The parts in which ``rows`` fall. They are folders, so the choice of ``part`` must bound their number."""
+        return rows.agg(F.collect_set(self._part)).first()[0]
 
-        Only the changes are grouped; the snapshot is just filtered by their keys.
-        """
-        return self._read(self._live_commits(before))
+    def read(self, before: int | None = None, parts: Collection[int] | None = None) -> DataFrame:
+        """The table, or only some ``parts``, as of now or ``before`` the version that is being written or replayed."""
+        pieces = [piece for piece in self._live_pieces(before) if parts is None or piece.part in parts]
+        return self._merged(pieces).where(~F.col("_deleted")).select(*self._schema.names)
 
     def replace(self, rows: DataFrame, version: int) -> None:
         """Make ``rows`` the whole table."""
-        superseded = self._live_commits(before=version)
-        self._write(rows.select(*self._schema.names), _Commit(version, _SNAPSHOT))
-        self._discard_older_than(superseded)
+        superseded = self._live_pieces(before=version)
+        self._write(rows.withColumn("_deleted", F.lit(False)), _Commit(version, _WHOLE))
+        self._discard_before(version, but=superseded)
 
-    def upsert(self, rows: DataFrame, version: int, delete_where: Column | None = None) -> DataFrame:
+    def upsert(self, rows: DataFrame, version: int, delete_where: Column | None = None) -> list[int]:
         """Insert or overwrite ``rows``, at most one per key; those matching ``delete_where`` remove their key.
 
-        Returns ``rows`` as written, for use without computing them again.
+        Returns the parts that they fell in.
         """
-        settled = self._live_commits(before=version)
-        if len(settled) > self._compact_after:
-            self._write(self._read(settled), _Commit(settled[-1].version, _SNAPSHOT))
-            self._discard_older_than(settled)
+        settled = self._live_pieces(before=version)
+        changed = [piece for piece in settled if piece.commit.kind == _CHANGES]
+        if len({piece.commit for piece in changed}) >= self._compact_after:
+            touched, last = {piece.part for piece in changed}, max(changed).commit.version
+            # Deletions are written once more, so that a part without rows still supersedes its older copies.
+            self._write(self._merged([piece for piece in settled if piece.part in touched]), _Commit(last, _PARTS))
+            self._discard_before(last, but=settled)
         deleted = F.lit(False) if delete_where is None else delete_where.eqNullSafe(True)
-        marks = F.lit(version).cast("long").alias("_version"), deleted.alias("_deleted")
-        commit = _Commit(version, _CHANGES)
-        self._write(rows.select(*self._schema.names, *marks), commit)
-        return self._spark.read.load(self._folder(commit), self._format, self._schema)
+        self._write(rows.withColumn("_deleted", deleted), _Commit(version, _CHANGES))
+        return [piece.part for piece in self._pieces(_Commit(version, _CHANGES))]
 
     def _folder(self, commit: _Commit) -> str:
         return f"{self._path}/{commit.version:010d}-{commit.kind}"
 
+    def _piece_folder(self, piece: _Piece) -> str:
+        return f"{self._folder(piece.commit)}/{_PART}={piece.part}"
+
     def _commits(self) -> list[_Commit]:
         names = (name.partition("-") for name in filesystem.children(self._spark, self._path))
         return sorted(_Commit(int(version), kind) for version, _, kind in names)
 
-    def _live_commits(self, before: int | None = None) -> list[_Commit]:
-        """The newest complete snapshot and the complete changes after it, oldest first."""
-        live = []
+    def _is_complete(self, commit: _Commit) -> bool:
+        return filesystem.exists(self._spark, f"{self._folder(commit)}/_SUCCESS")
+
+    def _pieces(self, commit: _Commit) -> list[_Piece]:
+        names = filesystem.children(self._spark, self._folder(commit))
+        return [_Piece(commit, int(name.removeprefix(f"{_PART}="))) for name in names]
+
+    def _live_pieces(self, before: int | None) -> list[_Piece]:
+        """The changes since the last compaction, and each part's newest full copy."""
+        changes, copies = [], {}
         for commit in reversed(self._commits()):
-            if before is not None and commit.version >= before:
+            is_folded = commit.kind == _CHANGES and copies
+            if is_folded or (before is not None and commit.version >= before) or not self._is_complete(commit):
                 continue
-            if filesystem.exists(self._spark, f"{self._folder(commit)}/_SUCCESS"):
-                live.append(commit)
-                if commit.kind == _SNAPSHOT:
-                    break
-        return live[::-1]
+            if commit.kind == _CHANGES:
+                changes += self._pieces(commit)
+            else:
+                copies = {piece.part: piece for piece in self._pieces(commit)} | copies
+            if commit.kind == _WHOLE:
+                break
+        return [*copies.values(), *changes]
 
     def _write(self, rows: DataFrame, commit: _Commit) -> None:
-        rows.write.save(self._own.claim(self._folder(commit)), self._format, "overwrite", **_WRITE_OPTIONS)
+        marks = "_deleted", F.lit(commit.version).cast("long").alias("_version"), self._part.alias(_PART)
+        folder = self._own.claim(self._folder(commit))
+        rows.select(*self._schema.names, *marks).write.save(folder, self._format, "overwrite", _PART, **_WRITE_OPTIONS)
 
-    def _discard_older_than(self, superseded: list[_Commit]) -> None:
-        """Drop this run's own folders, except the generation that an open reader may still be scanning."""
+    def _discard_before(self, version: int, but: list[_Piece]) -> None:
+        """Drop this run's own older folders, except the generation that an open reader may still be scanning."""
         for commit in self._commits():
-            if superseded and commit < superseded[0]:
-                self._own.discard(self._folder(commit))
-
-    def _read(self, commits: list[_Commit]) -> DataFrame:
-        names = self._schema.names
-        snapshots = [self._folder(commit) for commit in commits if commit.kind == _SNAPSHOT]
-        changed = [self._folder(commit) for commit in commits if commit.kind == _CHANGES]
-        if not commits:
-            return self._spark.range(0).select(*(F.lit(None).cast(f.dataType).alias(f.name) for f in self._schema))
-        if not changed:
-            return self._spark.read.load(snapshots, self._format, self._schema)
-
-        marked = StructType(list(self._schema)).add("_version", "long").add("_deleted", "boolean")
-        changes = self._spark.read.load(changed, self._format, marked)
-        newest = changes
-        if len(changed) > 1:
-            values = F.struct(*(name for name in names if name not in self._keys), "_deleted")
+            if commit.version < version:
+                pieces = set(self._pieces(commit))
+                if pieces.isdisjoint(but):
+                    self._own.discard(self._folder(commit))
+                for piece in pieces.difference(but):
+                    self._own.discard(self._piece_folder(piece))
+
+    def _scan(self, pieces: list[_Piece]) -> DataFrame:
+        marked = StructType(list(self._schema)).add("_deleted", "boolean").add("_version", "long")
+        return self._spark.read.load([self._piece_folder(piece) for piece in pieces], self._format, marked)
+
+    def _merged(self, pieces: list[_Piece]) -> DataFrame:
+        """Each key's newest row, marked if it was just ``_deleted``. Only the changes are grouped."""
+        changed = [piece for piece in pieces if piece.commit.kind == _CHANGES]
+        touched = {piece.part for piece in changed}
+        copies = [piece for piece in pieces if piece.commit.kind != _CHANGES]
+
+        def standing(chosen: list[_Piece]) -> DataFrame:
+            return self._scan(chosen).where(~F.col("_deleted")).drop("_version")
+
+        changes = self._scan(changed)
+        merged = changes.drop("_version")
+        if len(changed) > len(touched):
+            values = F.struct(*merged.drop(*self._keys).columns)
             newest = changes.groupBy(*self._keys).agg(F.max_by(values, "_version").alias("newest"))
-            newest = newest.select(*self._keys, "newest.*")
-        upserted = newest.where(~F.col("_deleted")).select(*names)
-        if not snapshots:
-            return upserted
-
-        snapshot = self._spark.read.load(snapshots, self._format, self._schema)
-        same_key = [snapshot[key].eqNullSafe(changes[key]) for key in self._keys]
-        return snapshot.join(changes, same_key, "left_anti").unionByName(upserted)
+            merged = newest.select(*self._keys, "newest.*")
+        if overwritten := [piece for piece in copies if piece.part in touched]:
+            older = standing(overwritten)
+            merged = merged.unionByName(older.join(changes, [older[k].eqNullSafe(changes[k]) for k in self._keys], "left_anti"))
+        if untouched := [piece for piece in copies if piece.part not in touched]:
+            merged = merged.unionByName(standing(untouched))
+        return merged

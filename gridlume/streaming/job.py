@@ -11,7 +11,7 @@ from contextlib import contextmanager
 
 import pyarrow as pa
 import pyarrow.compute as pc
-from pyspark.sql import DataFrame, SparkSession
+from pyspark.sql import Column, DataFrame, SparkSession
 from pyspark.sql import functions as F
 from pyspark.sql.streaming import DataStreamWriter, StreamingQuery
 from pyspark.sql.types import StructType
@@ -77,6 +77,14 @@ def upserts_into(table: UpsertTable, rows: DataFrame) -> DataStreamWriter:
     return rows.writeStream.outputMode("update").foreachBatch(table.upsert)
 
 
+def restate(table: UpsertTable, fresh: DataFrame, keys: Sequence[str], parts: Sequence[int], version: int) -> None:
+    """Make ``fresh`` the rows of some parts of a table. A key that has no fresh row there is deleted."""
+    row = F.struct(*fresh.drop(*keys).columns).alias("row")
+    both = fresh.select(*keys, row).unionByName(table.read(version, parts).select(*keys), allowMissingColumns=True)
+    groups = both.groupBy(*keys).agg(F.max("row").alias("row"))
+    table.upsert(groups.select("*", "row.*"), version, delete_where=F.col("row").isNull())
+
+
 def appends_to(path: str, rows: DataFrame, partition_by: Sequence[str] = ()) -> DataStreamWriter:
     """Spark's file sink, whose log shows readers each batch exactly once."""
     writer = rows.writeStream.format("parquet").option("path", path)
@@ -128,8 +136,8 @@ class StreamJob(ABC):
             _stop(queries)
         return self.result()
 
-    def _table(self, name: str, schema: StructType, keys: Sequence[str]) -> UpsertTable:
-        return UpsertTable(self.spark, f"{self.folder}/{name}", schema, keys)
+    def _table(self, name: str, schema: StructType, keys: Sequence[str], part: Column | None = None) -> UpsertTable:
+        return UpsertTable(self.spark, f"{self.folder}/{name}", schema, keys, part=part)
 
     def _saved(self, batch: DataFrame) -> DataFrame:
         """Compute a batch once and in full, which commits all of its state, so that it can be used repeatedly."""

@@ -3,6 +3,7 @@
 from pyspark.sql import DataFrame
 from pyspark.sql import functions as F
 
+from gridlume.functions.clock import month_of
 from gridlume.functions.measures import is_plausible
 from gridlume.operators.current import locatable
 from gridlume.operators.estimates import MATCH_SCHEMA, match_estimates
@@ -42,8 +43,8 @@ class EstimateErrors(StreamJob):
     """Pairs each estimate with the metered value that follows it.
 
     A stream-stream outer join would need a watermark to give up on an estimate, and would pair every estimate of a
-    zone and time with every metered value. Instead the messages are stored, and each batch matches anew only the
-    zones and times that it concerns, so a better match that arrives later replaces the earlier one.
+    zone and time with every metered value. Instead the messages are stored by month, and each batch matches anew only
+    the zones and times that it concerns, so a better match that arrives later replaces the earlier one.
     """
 
     def __init__(self, messages: DataFrame, folder: str, within_hours: int = 48):
@@ -52,18 +53,17 @@ class EstimateErrors(StreamJob):
         flagged = carbon_reports(messages).where(F.col("data_estimated").isNotNull())
         self._messages = flagged.select("message_id", "zone_id", "ts", "published_at", "data_estimated", "carbon")
         # Zone and time are part of the key so that the lookup by them is applied before stored changes are merged.
-        self._seen = self._table("messages", self._messages.schema, ["zone_id", "ts", "message_id"])
-        self._matches = self._table("matches", MATCH_SCHEMA, ["estimate_id"])
+        self._seen = self._table("messages", self._messages.schema, ["zone_id", "ts", "message_id"], month_of("ts"))
+        self._matches = self._table("matches", MATCH_SCHEMA, ["estimate_id"], month_of("ts"))
 
     def _sinks(self) -> Sinks:
         return {"matches": self._messages.writeStream.foreachBatch(self._apply)}
 
     def _apply(self, batch: DataFrame, batch_id: int) -> None:
-        concerned = self._seen.upsert(batch.distinct(), batch_id).select("zone_id", "ts").distinct()
-        related = self._seen.read()
-        # The first batch, often a large backlog, concerns everything that is stored.
-        if batch_id > 0:
-            related = related.join(concerned, concerned.columns, "left_semi")
+        arrived = self._saved(batch.distinct())
+        months = self._seen.upsert(arrived, batch_id)
+        concerned = arrived.select("zone_id", "ts").distinct()
+        related = self._seen.read(parts=months).join(concerned, concerned.columns, "left_semi")
         with temporary_work(self.spark):
             self._matches.upsert(match_estimates(related, self._within_hours), batch_id)
 
@@ -106,7 +106,7 @@ class BaselineAlerts(StreamJob):
         if self._baselines.last_version() is None:
             self._baselines.replace(computed, version=0)
         self._reports = carbon_reports(messages).select("message_id", "zone_id", "ts", "carbon")
-        self._alerts = self._table("alerts", self._deviating(self._reports).schema, ["message_id"])
+        self._alerts = self._table("alerts", self._deviating(self._reports).schema, ["message_id"], month_of("ts"))
 
     def _deviating(self, reports: DataFrame) -> DataFrame:
         return (
@@ -120,8 +120,9 @@ class BaselineAlerts(StreamJob):
         return {"alerts": self._reports.writeStream.foreachBatch(self._append)}
 
     def _append(self, batch: DataFrame, batch_id: int) -> None:
-        raised_before = self._alerts.read(before=batch_id)
-        self._alerts.upsert(self._deviating(batch).distinct().join(raised_before, "message_id", "left_anti"), batch_id)
+        raised = self._saved(self._deviating(batch).distinct())
+        raised_before = self._alerts.read(before=batch_id, parts=self._alerts.parts_of(raised))
+        self._alerts.upsert(raised.join(raised_before, "message_id", "left_anti"), batch_id)
 
     def result(self) -> DataFrame:
         return self._alerts.read()

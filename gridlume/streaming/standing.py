@@ -3,11 +3,13 @@
 from pyspark.sql import DataFrame
 from pyspark.sql import functions as F
 
-from gridlume.functions.clock import month_number
+from gridlume.functions.clock import month_number, month_of
 from gridlume.operators.current import VALUES, hour_column, latest_messages, why_not_locatable
 from gridlume.operators.statistics import monthly_means_by_country
 from gridlume.sources.quarantine import unusable
-from gridlume.streaming.job import Sinks, StreamJob, appends_to
+from gridlume.streaming.job import Sinks, StreamJob, appends_to, restate
+
+_KEY = ("zone_id", "hour")
 
 
 def _latest_per_hour(messages: DataFrame) -> DataFrame:
@@ -22,7 +24,7 @@ class FeedUpsert(StreamJob):
         super().__init__(messages.sparkSession, folder)
         self._latest = _latest_per_hour(messages)
         self._unusable = unusable(messages, why_not_locatable())
-        self._current = self._table("current", self._latest.drop("withdrawn").schema, ["zone_id", "hour"])
+        self._current = self._table("current", self._latest.drop("withdrawn").schema, _KEY, month_of("hour"))
 
     def _sinks(self) -> Sinks:
         return {
@@ -54,10 +56,9 @@ class CorrectedMeans(StreamJob):
         super().__init__(messages.sparkSession, folder)
         calendar = {"year": F.year("hour"), "month": F.month("hour")}
         self._latest = _latest_per_hour(messages).drop("message_id", "data_estimated").withColumns(calendar)
-        # With year and month in the key, a filter on them is applied before stored changes are merged.
-        hour_key = ["year", "month", "zone_id", "hour"]
-        self._standing = self._table("standing", self._latest.drop("withdrawn").schema, hour_key)
-        self._monthly = self._table("monthly", self._means(self._latest).schema, self._GROUP)
+        month_no = month_number(F.col("year"), F.col("month"))
+        self._standing = self._table("standing", self._latest.drop("withdrawn").schema, _KEY, month_no)
+        self._monthly = self._table("monthly", self._means(self._latest).schema, self._GROUP, month_no)
 
     @staticmethod
     def _means(standing: DataFrame) -> DataFrame:
@@ -67,20 +68,8 @@ class CorrectedMeans(StreamJob):
         return {"standing": self._latest.writeStream.outputMode("update").foreachBatch(self._apply)}
 
     def _apply(self, batch: DataFrame, batch_id: int) -> None:
-        # Stored in order of time, so that later batches can skip the pages of months that they leave alone.
-        in_order = batch.sortWithinPartitions("year", "month")
-        changed = self._standing.upsert(in_order, batch_id, delete_where=F.col("withdrawn"))
-        month_no = month_number(F.col("year"), F.col("month"))
-        years, months, pairs = changed.agg(*map(F.collect_set, ("year", "month", month_no))).first()
-        # The last test is the exact one; the first two are those that a Parquet scan can skip data by.
-        touched = F.col("year").isin(years) & F.col("month").isin(months) & month_no.isin(pairs)
-
-        fresh = self._means(self._standing.read().where(touched))
-        published = self._monthly.read(before=batch_id).where(touched).select(*self._GROUP)
-        # A published group without a fresh row has lost all its values and comes out with a null count.
-        figures = [F.max(name).alias(name) for name in fresh.columns if name not in self._GROUP]
-        groups = fresh.unionByName(published, allowMissingColumns=True).groupBy(*self._GROUP).agg(*figures)
-        self._monthly.upsert(groups, batch_id, delete_where=F.col("n_readings").isNull())
+        months = self._standing.upsert(batch, batch_id, delete_where=F.col("withdrawn"))
+        restate(self._monthly, self._means(self._standing.read(parts=months)), self._GROUP, months, batch_id)
 
     def result(self) -> DataFrame:
         return self._monthly.read()

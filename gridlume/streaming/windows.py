@@ -1,12 +1,11 @@
 """Live figures over spans of time: days, sliding windows and episodes."""
 
-from pyspark.sql import DataFrame
+from pyspark.sql import DataFrame, Window
 from pyspark.sql import functions as F
 
-from gridlume.functions.clock import block_of, hour_number
+from gridlume.functions.clock import month_of
 from gridlume.functions.measures import is_finite, means
 from gridlume.operators.current import ZONE_HOUR, by_zone_hour, locatable
-from gridlume.operators.timeline import merge_spans
 from gridlume.schema import MEASURES
 from gridlume.streaming.job import Sinks, StreamJob, appends_to, once_each, upserts_into
 
@@ -36,7 +35,7 @@ class DailyMeans(StreamJob):
             .groupBy("country", "day")
             .agg(F.count_if(~late).alias("n_on_time"), F.count_if(late).alias("n_late"), *means())
         )
-        self._daily = self._table("daily", self._days.schema, ["country", "day"])
+        self._daily = self._table("daily", self._days.schema, ["country", "day"], month_of("day"))
 
     def _sinks(self) -> Sinks:
         return {"daily": upserts_into(self._daily, self._days), "late": appends_to(f"{self.folder}/late", self._late)}
@@ -65,7 +64,7 @@ class SlidingMeans(StreamJob):
             .agg(*(figure.alias(name) for name, figure in figures.items()))
             .select("zone_id", F.col("window.start").alias("window_start"), *figures)
         )
-        self._windows = self._table("windows", self._means.schema, ["zone_id", "window_start"])
+        self._windows = self._table("windows", self._means.schema, ["zone_id", "window_start"], month_of("window_start"))
 
     def _sinks(self) -> Sinks:
         return {"windows": upserts_into(self._windows, self._means)}
@@ -77,32 +76,49 @@ class SlidingMeans(StreamJob):
 class HighCarbonEpisodes(StreamJob):
     """Groups a zone's reports of high carbon into episodes, within which no two lie more than an hour apart.
 
-    Reports within one clock hour always share an episode, so the stream keeps one span per zone and hour, and spans
-    are chained when read. A late report thus bridges two episodes by adding a span. Spark's session window would
+    Reports within one clock hour always share an episode, so a batch is first reduced to one span per zone and hour.
+    Those are chained with the published episodes near them, which lets a late report bridge two. An episode is filed
+    under every month within its reach, so a batch finds it by reading only its own months. Spark's session window would
     need either a watermark or all sessions rewritten after every batch, and would keep a busy zone in one task.
     """
 
-    _TOTALS = {"n_messages": F.sum, "peak_carbon": F.max}
+    _TOTALS = {"first_ts": F.min, "last_ts": F.max, "n_messages": F.sum, "peak_carbon": F.max}
 
     def __init__(self, messages: DataFrame, folder: str, threshold: float = 400.0):
         super().__init__(messages.sparkSession, folder)
         high = carbon_reports(messages).where(F.col("carbon") >= threshold)
-        self._hours = (
-            by_zone_hour(once_each(high.select("message_id", "zone_id", "ts", "carbon")))
-            .groupBy(*ZONE_HOUR)
-            .agg(
-                F.min("ts").alias("first"),
-                F.max("ts").alias("last"),
-                F.count("*").alias("n_messages"),
-                F.max("carbon").alias("peak_carbon"),
-            )
-        )
-        self._spans = self._table("spans", self._hours.schema, ZONE_HOUR)
+        spans = dict(zip(self._TOTALS, (F.col("ts"), F.col("ts"), F.lit(1).cast("long"), F.col("carbon"))))
+        self._reports = by_zone_hour(once_each(high.select("message_id", "zone_id", "ts", "carbon"))).withColumns(spans)
+        filed = self._reports.select(month_of("ts").alias("month_no"), "zone_id", *self._TOTALS)
+        self._episodes = self._table("episodes", filed.schema, ["month_no", "zone_id", "first_ts"], F.col("month_no"))
 
     def _sinks(self) -> Sinks:
-        return {"spans": upserts_into(self._spans, self._hours)}
+        return {"episodes": self._reports.writeStream.foreachBatch(self._publish)}
+
+    def _publish(self, batch: DataFrame, batch_id: int) -> None:
+        first, last, reach = F.col("first_ts"), F.col("last_ts"), F.expr("INTERVAL 1 HOUR")
+        totals = [total(name).alias(name) for name, total in self._TOTALS.items()]
+        hours = self._saved(batch.groupBy(*ZONE_HOUR).agg(*totals).withColumn("month_no", month_of(first)))
+        filed = self._episodes.read(before=batch_id, parts=self._episodes.parts_of(hours))
+        nearby = filed.join(hours, ["zone_id", "month_no"], "left_semi").drop("month_no").distinct()
+        spans = hours.select(*nearby.columns).unionByName(
+            nearby.withColumn("published", F.struct(*self._TOTALS)), allowMissingColumns=True
+        )
+
+        # A zone brings at most two spans per hour of the calendar to this window, however many reports it sends.
+        order = Window.partitionBy("zone_id").orderBy(first, last, "published")
+        begins = first > F.max(last).over(order.rowsBetween(Window.unboundedPreceding, -1)) + reach
+        chains = (
+            spans.withColumn("begins", begins)
+            .withColumn("chain_no", F.count_if("begins").over(order))
+            .groupBy("zone_id", "chain_no")
+            .agg(F.struct(*totals).alias("whole"), F.collect_list("published").alias("joined"), F.count("*").alias("n"))
+            .where(F.col("n") > F.size("joined"))
+        )
+        absorbed = F.filter("joined", lambda episode: episode["first_ts"] != F.col("whole.first_ts"))
+        changes = chains.select("zone_id", "whole", F.inline(F.array_append(absorbed, F.col("whole"))))
+        refiled = changes.withColumn("month_no", F.explode(F.sequence(month_of(first - reach), month_of(last + reach))))
+        self._episodes.upsert(refiled, batch_id, delete_where=first != F.col("whole.first_ts"))
 
     def result(self) -> DataFrame:
-        reach = F.expr("INTERVAL 1 HOUR")
-        episodes = merge_spans(self._spans.read(), reach, self._TOTALS, block=lambda ts: block_of(hour_number(ts)))
-        return episodes.withColumnsRenamed({"first": "first_ts", "last": "last_ts"})
+        return self._episodes.read().where(F.col("month_no") == month_of("first_ts")).drop("month_no")

@@ -3,7 +3,8 @@ from datetime import datetime
 from pathlib import Path
 
 import pytest
-from pyspark.sql.datasource import DataSource, DataSourceWriter, WriterCommitMessage
+from pyspark.sql import functions as F
+from pyspark.sql.datasource import DataSource, DataSourceReader, DataSourceWriter, WriterCommitMessage
 from pyspark.sql.types import StructType
 
 from gridlume.operators.prepare import prepare
@@ -18,9 +19,9 @@ from gridlume.sources.yearly_store import YearlyStore
 from tests.compare import assert_same_rows
 from tests.rows import frame, reading, readings, tuples
 
-AWKWARD_TEXT = [None, "", " a ", "a,b", '"', 'say ""hi""', "x\ny", "x\r\ny", "\\", "#", "\\N", "é😀", "\x00"]
+AWKWARD_TEXT = [None, "", " a ", "a,b", '"', 'say ""hi""', "x\ny", "x\r\ny", "\\", "#", "\\N", "é😀", "\x00", "\ufdd0\ufdd1"]
 AWKWARD_NAMES = ["italy", "007", "", "..", "../up", "a/b", "_hidden", ".dot", "a b+c", "50%", "%"]
-AWKWARD_NAMES += ["é", "*{x}[y]", "k=v:w"]
+AWKWARD_NAMES += ["é", "*{x}[y]", "k=v:w", "ж" * 100]
 
 
 def text_rows(spark, rows):
@@ -70,6 +71,24 @@ def test_a_byte_order_mark_does_not_hide_the_first_column(spark, tmp_path, file)
     assert tuples(datasets.load_datasets(spark, str(tmp_path), ["x.csv"], prepare), "country", "cfe") == [("Italy", 2)]
 
 
+@pytest.mark.parametrize("file", ["x.csv", "x.csv/part.csv"])
+def test_an_open_quote_costs_no_other_line(spark, tmp_path, file):
+    (tmp_path / file).parent.mkdir(exist_ok=True)
+    (tmp_path / file).write_text('n,remark\n0,"left open\n' + "".join(f"{n},fine\n" for n in range(1, 100)))
+    loaded = datasets.load_dataset(spark, str(tmp_path), "x.csv")
+    assert tuples(loaded.select(loaded.n.cast("int"))) == [(n,) for n in range(100)]
+
+
+def test_a_files_path_gives_its_dataset_back(spark, tmp_path):
+    datasets.write_datasets(text_rows(spark, [{"dataset": n, "country": n} for n in AWKWARD_NAMES]), str(tmp_path), "avro")
+
+    def named(rows):
+        return rows.select("country", datasets.origin_of(F.col("_metadata.file_path"))["dataset"].alias("dataset"))
+
+    loaded = datasets.load_datasets(spark, str(tmp_path), datasets.list_datasets(spark, str(tmp_path)), named)
+    assert tuples(loaded) == sorted((name, name) for name in AWKWARD_NAMES)
+
+
 def test_csv_types_are_inferred_on_request(spark, tmp_path):
     (tmp_path / "x.csv").write_text("a,b\r\n1.5,x\r\n")
     inferred = datasets.load_dataset(spark, str(tmp_path), "x.csv", inferSchema=True)
@@ -123,6 +142,24 @@ def test_a_connector_is_told_database_collection_and_mode(spark, tmp_path):
     ]
 
 
+def test_a_connector_is_asked_for_a_collection_under_the_given_schema(spark):
+    class Echo(DataSourceReader):
+        def __init__(self, values):
+            self.values = values
+
+        def read(self, partition):
+            yield self.values
+
+    class EchoConnector(DataSource):
+        def reader(self, schema):
+            return Echo(tuple(self.options[name] for name in schema.names))
+
+    spark.dataSource.register(EchoConnector)
+    store = ConnectorStore("EchoConnector", "grid", {"region": "north"})
+    documents = store.read(spark, "query_1", "collection string, database string, region string")
+    assert tuples(documents) == [("query_1", "grid", "north")]
+
+
 def test_only_folders_made_by_the_run_are_removed(spark, tmp_path):
     found, made = tmp_path / "found", tmp_path / "made"
     found.mkdir()
@@ -150,9 +187,9 @@ class TestUpsertTable:
     def rows(self, spark, content):
         return spark.createDataFrame(list(content.items()), self.SCHEMA).coalesce(1)
 
-    @pytest.mark.parametrize("file_format", ["parquet", "json"])
-    def test_follows_a_dictionary_through_compactions(self, spark, tmp_path, file_format):
-        table = self.table(spark, tmp_path, file_format=file_format, compact_after=2)
+    @pytest.mark.parametrize(("file_format", "part"), [("parquet", None), ("json", None), ("parquet", "ascii(key)")])
+    def test_follows_a_dictionary_through_compactions(self, spark, tmp_path, file_format, part):
+        table = self.table(spark, tmp_path, file_format=file_format, compact_after=2, part=part and F.expr(part))
         steps = [{"a": 1, None: 2}, {"b": 3}, {"a": None}, {None: 4, "c": None}, {"a": 5}]
         steps += [{"b": None}, {None: None}, {}]
         expected = {}
@@ -165,6 +202,15 @@ class TestUpsertTable:
             assert sorted(tuples(table.read()), key=str) == sorted(expected.items(), key=str)
         assert not list(tmp_path.glob("*0-changes")), "superseded folders of this run are cleared"
 
+    def test_a_compaction_rewrites_only_the_parts_that_changed(self, spark, tmp_path):
+        table = self.table(spark, tmp_path, compact_after=1, part=F.ascii("key"))
+        table.replace(self.rows(spark, {"a": 0, "b": 0}), 0)
+        for version in range(1, 5):
+            assert table.upsert(self.rows(spark, {"b": version}), version) == [ord("b")]
+        assert [folder.parent.name for folder in tmp_path.glob(f"*/part_no={ord('a')}")] == ["0000000000-whole"]
+        assert len(list(tmp_path.glob("*-parts"))) == 2
+        assert (tuples(table.read()), tuples(table.read(parts=[ord("b")]))) == ([("a", 0), ("b", 4)], [("b", 4)])
+
     def test_a_stopped_write_is_invisible_and_a_replay_replaces_it(self, spark, tmp_path):
         table = self.table(spark, tmp_path)
         table.replace(self.rows(spark, {"a": 1}), 0)

@@ -11,9 +11,11 @@ from pyspark.errors import StreamingQueryException
 
 from gridlume.cli import main
 from gridlume.plans.catalogue import named_queries, sql_of
+from gridlume.schema import HEADERS, REQUIRED
 from gridlume.sources import tables
 from gridlume.sources.upsert_table import UpsertTable
-from gridlume.streaming.ingest import ARRIVING_SCHEMA, CsvIngest, arriving_csv
+from gridlume.streaming.downloads import DownloadsToResults
+from gridlume.streaming.ingest import SOURCE_HEADERS, CsvIngest, arriving_csv
 from gridlume.streaming.job import FORGET_MESSAGES_AFTER
 from gridlume.streaming.monitoring import BaselineAlerts
 from gridlume.streaming.standing import CorrectedMeans, FeedUpsert
@@ -23,7 +25,11 @@ from tests.odd_tables import BLOCK_EDGE, odd_tables
 from tests.rows import DAY, HOUR, message, readings, series, tuples, write_table
 
 STREAMS = [name for name in named_queries() if name.startswith("stream_")]
-OF_READINGS = ("stream_yearly_stats", "stream_monthly_rankings")
+FOLLOWED_TABLES = {
+    "stream_yearly_stats": "readings",
+    "stream_monthly_rankings": "readings",
+    "stream_downloads_to_results": "source_files",
+}
 NOON = datetime(2024, 6, 1, 12)
 
 
@@ -47,7 +53,7 @@ def replayed(request, spark, tmp_path_factory):
     content = odd_tables()
 
     def replay(name: str, data_dir: Path):
-        table = "readings" if name in OF_READINGS else "reading_feed"
+        table = FOLLOWED_TABLES.get(name, "reading_feed")
         if table != "readings":
             deliver(data_dir, content["readings"], "readings")
         for part in range(3):
@@ -86,6 +92,40 @@ def test_a_long_run_gives_the_same_result_while_its_tables_are_compacted(spark,
             assert list(tmp_path.glob(f"{name}/*/*3-changes")) and not list(tmp_path.glob(f"{name}/*/*0-changes"))
 
 
+@pytest.mark.parametrize(
+    "name",
+    [
+        "stream_baseline_alerts",
+        "stream_corrected_means",
+        "stream_estimate_errors",
+        "stream_feed_upsert",
+        "stream_high_carbon_episodes",
+        "stream_sliding_means",
+    ],
+)
+def test_a_batch_neither_reads_nor_rewrites_other_months(spark, tmp_path, name):
+    march, june = datetime(2024, 3, 15, 12), datetime(2024, 6, 15, 12)
+    deliver(tmp_path, series(NOON, range(100, 110), step=DAY, record_id=1), "readings")
+
+    def run(messages: list[dict]):
+        deliver(tmp_path, messages)
+        return named_queries()[name](spark, str(tmp_path), str(tmp_path / "job"))
+
+    def files_of_march() -> list[Path]:
+        return sorted(tmp_path.glob(f"job/*/*/part_no={2024 * 12 + 2}/*.parquet"))
+
+    run([message(number, ts, 900, data_estimated=True) for number, ts in enumerate([march, june])])
+    contents = {file: file.read_bytes() for file in files_of_march()}
+    # The files are corrupted for the test, so that opening one would fail.
+    for file in contents:
+        file.write_text("not Parquet")
+    run([message(2, june, 800, data_estimated=False)])
+    assert contents and files_of_march() == list(contents)
+    for file, content in contents.items():
+        file.write_bytes(content)
+    assert_same_rows(run([]), named_queries()[name](spark, str(tmp_path)))
+
+
 def caught_up(spark, job_class, data_dir: Path, messages: list[dict]):
     deliver(data_dir, messages)
     job = job_class(tables.arriving_feed(spark, str(data_dir)), str(data_dir / "job"))
@@ -125,11 +165,38 @@ def test_a_late_report_joins_two_episodes(spark, tmp_path):
     assert tuples(job.result()) == [("A", BLOCK_EDGE - HOUR, BLOCK_EDGE + HOUR, 3, 500)]
 
 
+def test_an_episode_of_many_months_grows_at_either_end(spark, tmp_path):
+    start, end = datetime(2024, 2, 1), datetime(2024, 4, 30, 23)
+    long = [message(number, start + number * HOUR, 400) for number in range((end - start) // HOUR + 1)]
+    for messages in (long, [message(-1, end + HOUR, 500)], [message(-2, start - HOUR, 450)]):
+        job = caught_up(spark, HighCarbonEpisodes, tmp_path, messages)
+    assert tuples(job.result()) == [("A", start - HOUR, end + HOUR, len(long) + 2, 500)]
+
+
+def test_a_file_fetched_again_replaces_its_lines_even_if_it_is_rejected(spark, tmp_path):
+    header = ",".join(HEADERS[name] for name in REQUIRED)
+
+    def run(*downloads: tuple[int, str, str | None]) -> DownloadsToResults:
+        fields = [dict(zip(("file_id", "file_name", "body"), download)) for download in downloads]
+        deliver(tmp_path, [{"dataset": "italy", "fetched_at": NOON, **own} for own in fields], "source_files")
+        job = DownloadsToResults(tables.arriving_source_files(spark, str(tmp_path)), str(tmp_path / "job"))
+        job.run()
+        return job
+
+    run((2, "a.csv", f'{header}\n1,"2,3,4\n{NOON},Italy,10,1'), (3, "b.csv", f"{header}\n2023-01-01 00:00:00,Italy,5,1"))
+    job = run((1, "a.csv", f"{header}\n{NOON},Italy,99,1"), (4, "b.csv", "<html>"), (5, "a.csv", None))
+    assert tuples(job.lines(), "file_id", "carbon") == [(2, 10)]
+    assert tuples(job.result(), "output", "year", "avg_carbon_intensity") == [("query_1", 2024, 10), ("query_2", 2024, 10)]
+    assert tuples(job.quarantined(), "file_id", "reason") == [(2, "open_quote"), (4, "missing_header")]
+    published = {folder.name for folder in (tmp_path / "job" / "results").iterdir()}
+    assert published == {"query_1", "query_2", "ca", "cd", "cfea", "cfed", "documents"}
+
+
 def test_an_alert_is_written_once_however_often_its_message_comes(spark, tmp_path):
     history = readings(spark, series(NOON, range(100, 110), step=DAY))
     for messages in ([message(1, NOON, 900)] * 2, [message(1, NOON, 900), message(2, NOON, 105)]):
         caught_up(spark, partial(BaselineAlerts, history=history), tmp_path, messages)
-    assert tuples(spark.read.parquet(f"{tmp_path}/job/alerts/*"), "message_id") == [(1,)]
+    assert tuples(spark.read.parquet(f"{tmp_path}/job/alerts", recursiveFileLookup=True), "message_id") == [(1,)]
 
 
 def test_a_flood_of_copies_is_thinned_before_it_reaches_the_state(spark, tmp_path):
@@ -150,7 +217,7 @@ def test_a_horizon_for_ids_still_drops_repeats_and_keeps_old_messages(spark, tmp
     finally:
         spark.conf.unset(FORGET_MESSAGES_AFTER)
     assert tuples(job.result(), "peak_carbon", "n_messages") == [(400, 1), (500, 1)]
-    operators = spark.read.load(f"{tmp_path}/job/checkpoints/spans", "state-metadata")
+    operators = spark.read.load(f"{tmp_path}/job/checkpoints/episodes", "state-metadata")
     assert ("dedupeWithinWatermark",) in tuples(operators, "operatorName")
 
 
@@ -173,7 +240,9 @@ def test_a_started_job_follows_its_table_and_leaves_the_session_as_it_was(spark,
 
 
 class TestCsvIngest:
-    def drop(self, inbox: Path, lines: list[list], header=tuple(ARRIVING_SCHEMA.names)) -> None:
+    NUMBERED = ("line_id", "dataset", *SOURCE_HEADERS)
+
+    def drop(self, inbox: Path, lines: list[list], header=NUMBERED) -> None:
         inbox.mkdir(exist_ok=True)
         with open(inbox / f"{len(list(inbox.iterdir()))}.csv", "w", newline="", encoding="utf-8") as file:
             csv.writer(file).writerows([header, *(line + [""] * (len(header) - len(line)) for line in lines)])
@@ -181,11 +250,11 @@ class TestCsvIngest:
     def test_each_line_is_loaded_or_quarantined_once_across_restarts(self, spark, tmp_path):
         inbox, folder = tmp_path / "inbox", tmp_path / "job"
         self.drop(inbox, [[1, "007", NOON, " It,aly", "A", "1.5", "n/a"], [2, "007", "yesterday"]])
-        main(["follow", "--source", str(inbox), "--destination", str(folder)])
+        main(["follow", "--source", str(inbox), "--destination", str(folder), "--headers", *self.NUMBERED])
         forget_last_commit(folder)
         self.drop(inbox, [[3, "a/b", "1970-01-01 00:00:00"]])
 
-        job = CsvIngest(arriving_csv(spark, str(inbox)), str(folder))
+        job = CsvIngest(arriving_csv(spark, str(inbox), self.NUMBERED), str(folder))
         assert tuples(job.run()) == [
             (1, "007", NOON, " It,aly", 1.5, None, 2024, 6),
             (3, "a/b", datetime(1970, 1, 1), None, None, None, 1970, 1),
@@ -193,7 +262,16 @@ class TestCsvIngest:
         assert tuples(job.quarantined().select("line_id", "original.ts", "reasons")) == [(2, "yesterday", "bad_ts")]
         assert (folder / "lines" / "verdict=valid" / "dataset=007" / "year=2024").is_dir()
 
+    def test_the_sources_own_files_are_loaded_and_an_open_quote_costs_one_line(self, spark, tmp_path):
+        lines = [f"{NOON},Italy,A,{number},50,,,false" for number in range(100)]
+        lines[1] = lines[1].replace("Italy", '"Italy')
+        (tmp_path / "inbox" / "north italy").mkdir(parents=True)
+        (tmp_path / "inbox" / "north italy" / "a.csv").write_text("\n".join([",".join(SOURCE_HEADERS), *lines]), "utf-8")
+        job = CsvIngest(arriving_csv(spark, f"{tmp_path}/inbox"), f"{tmp_path}/job")
+        assert tuples(job.run(), "dataset", "carbon_intensity") == [("north italy", n) for n in range(100) if n != 1]
+        assert tuples(job.quarantined().select("original.broken_line", "reasons")) == [(lines[1], "broken_line")]
+
     def test_a_file_with_other_headers_is_not_read_by_position(self, spark, tmp_path):
-        self.drop(tmp_path / "inbox", [[1]], header=ARRIVING_SCHEMA.names[::-1])
+        self.drop(tmp_path / "inbox", [[1]], header=SOURCE_HEADERS[::-1])
         with pytest.raises(StreamingQueryException):
             CsvIngest(arriving_csv(spark, str(tmp_path / "inbox")), str(tmp_path / "job")).run()
