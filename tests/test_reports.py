@@ -3,12 +3,26 @@ from datetime import datetime
 import pytest
 from pyspark.errors import SparkRuntimeException
 
-from gridlume.jobs.analysis import MONTHLY_SCHEMA
+from gridlume.jobs.analysis import MONTHLY_SCHEMA, YEARLY_SCHEMA
+from gridlume.jobs.serve import yearly_dashboard
 from gridlume.operators import dashboards, statistics
 from gridlume.operators.rankings import rank_months, top_months
 from gridlume.plans import reports
+from gridlume.sources.documents import JsonFolderStore
 from tests.rows import INF, NAN, reading, readings, tuples, write_tables
 
+# The published yearly statistics: country, year, then minimum, maximum and mean of carbon and of the carbon-free share.
+PUBLISHED_YEARS = [
+    ("Italy", 2021, 121.24, 439.06, 280.0842455580899, 15.41, 77.02, 46.30593152242164),
+    ("Italy", 2022, 121.38, 447.33, 321.61797585073674, 13.93, 77.44, 41.24412671833822),
+    ("Italy", 2023, 74.44, 429.93, 251.81946459643916, 20.39, 85.02, 51.59605707251318),
+    ("Italy", 2024, 50.18, 345.65, 207.29918953977213, 20.9, 90.26, 57.43182830146102),
+    ("Sweden", 2021, 1.5, 55.07, 5.946325342418397, 92.8, 99.65, 98.96241098430059),
+    ("Sweden", 2022, 0.54, 50.58, 3.8758230581607447, 94.16, 99.97, 99.5517225265503),
+    ("Sweden", 2023, 0.31, 51.57, 3.903308219932122, 94.12, 99.98, 99.52559933597094),
+    ("Sweden", 2024, 0.25, 45.61, 3.726148680775326, 94.27, 99.98, 99.55792811833227),
+]
+
 # Italy's published monthly means (year, month, carbon, carbon-free share) for the months that reach a ranking.
 ITALIAN_MONTHS = [
     (2021, 11, 346.73, 33.08),
@@ -94,3 +108,11 @@ def test_a_time_range_selects_points_not_readings(spark):
         ("year", datetime(2024, 1, 1)),
         ("year", datetime(2025, 1, 1)),
     ]
+
+
+def test_the_published_years_pass_through_the_yearly_dashboard(spark, tmp_path):
+    documents = JsonFolderStore(str(tmp_path))
+    documents.write(spark.createDataFrame(PUBLISHED_YEARS, YEARLY_SCHEMA), "query_1")
+    assert tuples(yearly_dashboard(spark, documents)) == [
+        (panel, row[0], datetime(row[1], 1, 1), row[mean]) for panel, mean in (("carbon", 4), ("cfe", 7)) for row in PUBLISHED_YEARS
+    ]
