@@ -40,7 +40,7 @@ _NAME_WORD = re.compile(r"[A-Z]?[a-z]+|[A-Z]+(?![a-z])")
 _HEADINGS = frozenset("h1 h2 h3 h4 h5 h6".split())
 _SENTENCE_ENDS = tuple(".!?…。！？\"”»")
 
-FEATURES = ("bias", "log_chars", "link_share", "ends_sentence", "heading", "in_densest", "in_article", "in_frame")
+FEATURES = "bias log_chars link_share ends_sentence heading paragraph in_densest in_article in_frame".split()
 # The last features read the markup that also supplies the training labels, so their weights are not fitted.
 _N_FITTED = FEATURES.index("in_article")
 
@@ -55,7 +55,7 @@ class BlockClassifier:
     The default weights are prior beliefs that work without any fitting.
     """
 
-    weights: tuple[float, ...] = (-4.5, 0.6, -5.0, 0.5, 1.0, 3.0, 3.0, -14.0)
+    weights: tuple[float, ...] = (-4.5, 0.6, -5.0, 0.5, 1.0, 1.2, 3.0, 3.0, -14.0)
     smoothness: float = 2.0
 
 
@@ -120,8 +120,9 @@ def block_features(page: Page) -> np.ndarray:
     for text, number, link_chars in page.blocks:
         tag = page.elements[number].tag
         is_headline = tag == "h1" and (in_article[number] or not in_frame[number])
-        shape = (1, math.log(min(len(text), 1000)), link_chars / len(text), text.endswith(_SENTENCE_ENDS), tag in _HEADINGS)
-        rows.append((*shape, in_densest[number] or is_headline, in_article[number], in_frame[number] and not is_headline))
+        wording = math.log(min(len(text), 1000)), link_chars / len(text), text.endswith(_SENTENCE_ENDS)
+        place = in_densest[number] or is_headline, in_article[number], in_frame[number] and not is_headline
+        rows.append((1, *wording, tag in _HEADINGS, tag == "p", *place))
     return np.array(rows, float).reshape(-1, len(FEATURES))
 
 
