@@ -6,16 +6,16 @@ import re
 import uuid
 import zlib
 from collections.abc import Iterator
-from contextlib import contextmanager
 from datetime import UTC, datetime
-from itertools import chain, count, islice
+from itertools import chain, islice
 from urllib.parse import quote
 
 import pyarrow as pa
-from pyarrow.fs import FileSystem
+from pyarrow.fs import FileSystem, FileType
 from pyspark import TaskContext
 from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
+from pyspark.sql.pandas.types import from_arrow_schema
 
 from gridlume.runtime import materialized, ship_with_tasks
 from gridlume.sources.filesystem import children, uri_of
@@ -25,12 +25,10 @@ ship_with_tasks(__name__)
 _GZIP_MAGIC = b"\x1f\x8b\x08"
 _GZIP_FORMAT = 31
 _BLANK_LINE = b"\r\n\r\n"
-_READ_BYTES = 2**14
+_READ_BYTES, _WRITE_BYTES = 2**14, 2**20
 _RECORDS_PER_BATCH = 512
 
-_RECORDS = (
-    "file string, offset long, length long, sha256 binary, intact boolean, record_type string, url string, payload binary"
-)
+_FILES = "file string, n_pages long, n_bytes long"
 _RECORD_FIELDS = pa.schema(
     {
         "file": pa.string(),
@@ -66,22 +64,6 @@ def _response(url: str | None, html: bytes | None) -> tuple[dict[str, str], byte
     return fields, head.encode() + _BLANK_LINE + body
 
 
-def make_folder(folder_uri: str) -> None:
-    """Create the folder in which tasks will write whole files."""
-    files, folder = FileSystem.from_uri(folder_uri)
-    files.create_dir(folder)
-
-
-@contextmanager
-def whole_file(folder_uri: str, name: str) -> Iterator[pa.NativeFile]:
-    """A file to write from a task. It gets its name only when complete, so a retried task simply replaces it."""
-    files, folder = FileSystem.from_uri(folder_uri)
-    unfinished = f"{folder}/_{uuid.uuid4().hex}"
-    with files.open_output_stream(unfinished, compression=None, buffer_size=2**20) as sink:
-        yield sink
-    files.move(unfinished, f"{folder}/{name}")
-
-
 def write_warc(
     pages: DataFrame, folder: str, captured_at: datetime, file_bytes: int = 16 * 2**20, level: int = 1
 ) -> DataFrame:
@@ -91,6 +73,9 @@ def write_warc(
     once it exceeds ``file_bytes``; no record is split, however long. A null ``html`` is stored as an empty response
     with status 204, a null or empty ``url`` as ``about:blank``, and spaces and control characters in it are escaped.
     Repeated rows are stored repeatedly, other columns are ignored, and an empty table leaves an empty folder.
+
+    Tasks write under hidden names. Only the files of the attempts that Spark accepted are then given their real ones,
+    so a lost executor can neither double nor drop a page.
     """
     spark = pages.sparkSession
     if children(spark, folder):
@@ -98,10 +83,11 @@ def write_warc(
     folder_uri, dated = uri_of(spark, folder), {"WARC-Date": captured_at.astimezone(UTC).strftime("%Y-%m-%dT%H:%M:%SZ")}
 
     def write(batches: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
+        files, path = FileSystem.from_uri(folder_uri)
         rows = chain.from_iterable(zip(batch["url"], batch["html"]) for batch in batches)
-        for file_no, first in zip(count(), rows):
-            name = f"pages-{TaskContext.get().partitionId():05d}-{file_no:04d}.warc.gz"
-            with whole_file(folder_uri, name) as sink:
+        for file_no, first in enumerate(rows):
+            name, hidden = f"pages-{TaskContext.get().partitionId():05d}-{file_no:04d}.warc.gz", f"_{uuid.uuid4().hex}"
+            with files.open_output_stream(f"{path}/{hidden}", buffer_size=_WRITE_BYTES) as sink:
                 about = {**dated, "WARC-Filename": name, "Content-Type": "application/warc-fields"}
                 n_bytes = sink.write(_record("warcinfo", f"{about}", about, b"format: WARC File Format 1.1\r\n", level))
                 for n_pages, (url, html) in enumerate(chain([first], rows), 1):
@@ -109,11 +95,20 @@ def write_warc(
                     n_bytes += sink.write(_record("response", f"{about} {n_pages}", dated | fields, block, level))
                     if n_bytes >= file_bytes:
                         break
-            yield pa.record_batch({"file": [name], "n_pages": [n_pages], "n_bytes": [n_bytes]})
+            yield pa.record_batch({"file": [name], "n_pages": [n_pages], "n_bytes": [n_bytes], "hidden": [hidden]})
+
+    def reveal(batches: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
+        files, path = FileSystem.from_uri(folder_uri)
+        for batch in batches:
+            for hidden, name in zip(batch["hidden"].to_pylist(), batch["file"].to_pylist()):
+                if files.get_file_info(f"{path}/{name}").type == FileType.NotFound:
+                    files.move(f"{path}/{hidden}", f"{path}/{name}")
+            yield batch.drop_columns("hidden")
 
-    make_folder(folder_uri)
+    FileSystem.create_dir(*FileSystem.from_uri(folder_uri))
     contents = pages.select(F.make_valid_utf8("url").alias("url"), F.col("html").cast("binary").alias("html"))
-    return materialized(contents.mapInArrow(write, "file string, n_pages long, n_bytes long"))
+    written = materialized(contents.mapInArrow(write, f"{_FILES}, hidden string"))
+    return materialized(written.mapInArrow(reveal, _FILES))
 
 
 def _inflated(data: memoryview, start: int) -> tuple[bytes, int] | None:
@@ -193,4 +188,4 @@ def read_warc(spark: SparkSession, folder: str, payloads: bool = True) -> DataFr
         while some := list(islice(rows, _RECORDS_PER_BATCH)):
             yield pa.record_batch(list(zip(*some)), schema=_RECORD_FIELDS)
 
-    return archive_files(spark, folder).mapInArrow(read, _RECORDS)
+    return archive_files(spark, folder).mapInArrow(read, from_arrow_schema(_RECORD_FIELDS))

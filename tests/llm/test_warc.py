@@ -7,6 +7,7 @@ from datetime import UTC, datetime
 from pathlib import Path
 
 import pytest
+from pyspark import TaskContext
 
 from gridlume.llm.fixity import audit, merkle_trees, visited_records
 from gridlume.llm.warc import read_warc, write_warc
@@ -54,6 +55,19 @@ def test_odd_pages_survive_the_round_trip(spark, tmp_path):
         write_warc(pages, str(tmp_path), CAPTURED)
 
 
+def test_a_task_that_dies_after_writing_files_doubles_no_page(spark, tmp_path):
+    def stutter_and_die_once(batches):
+        rows = list(batches)
+        yield from rows
+        if TaskContext.get().attemptNumber() == 0:
+            yield from rows * 50
+            raise ConnectionError("this failure is staged by the test")
+
+    pages = spark.range(0, 20, numPartitions=1).selectExpr("string(id) AS url", "repeat('page', 5000) AS html")
+    write_warc(pages.mapInArrow(stutter_and_die_once, pages.schema), str(tmp_path), CAPTURED, file_bytes=2000)
+    assert tuples(read_warc(spark, str(tmp_path)).dropna(subset="url"), "url") == tuples(pages, "url")
+
+
 def test_one_flipped_bit_is_located_by_visiting_only_its_branch(spark, archive, tmp_path):
     replicas, (file, offset, length, url) = replicas_of(archive, tmp_path, "ab"), archive[1][50]
     flip(replicas["b"], offset + length // 2)
