@@ -7,7 +7,6 @@ the whole page, so a terse line inside an article stays and a wordy teaser among
 """
 
 import math
-import re
 from collections.abc import Iterator
 from dataclasses import dataclass
 
@@ -17,26 +16,13 @@ from pyspark.sql import DataFrame
 from pyspark.sql import functions as F
 
 from gridlume.llm.corpus import seeded_sample
-from gridlume.llm.html_blocks import Element, Page
+from gridlume.llm.html_blocks import Page
 from gridlume.llm.min_cut import source_side
+from gridlume.llm.page_layout import Layout
 from gridlume.runtime import ship_with_tasks
 
 ship_with_tasks(__name__)
 
-# Elements, and words in class names, ids and roles, that commonly mark what surrounds an article.
-_FRAME_TAGS = frozenset("aside dialog footer form header menu nav".split())
-_FRAME_WORDS = frozenset(
-    """ad ads advert advertisement advertising adverts alert banner breadcrumb breadcrumbs byline comment comments
-    complementary consent contentinfo cookie cookies copyright dialog disclaimer discussion foot footer header legal
-    login masthead menu meta modal nav navbar navigation newsletter notice pager pagination popup promo recommended
-    related replies reply respond search share sharing side sidebar signup social sponsor sponsored subscribe tags
-    teaser toolbar topbar widget""".split()
-)
-# Those that commonly mark the article itself.
-_ARTICLE_TAGS = frozenset("article main".split())
-_ARTICLE_WORDS = frozenset("article body content entry main post story text".split())
-
-_NAME_WORD = re.compile(r"[A-Z]?[a-z]+|[A-Z]+(?![a-z])")
 _HEADINGS = frozenset("h1 h2 h3 h4 h5 h6".split())
 _SENTENCE_ENDS = tuple(".!?…。！？\"”»")
 
@@ -55,73 +41,24 @@ class BlockClassifier:
     The default weights are prior beliefs that work without any fitting.
     """
 
-    weights: tuple[float, ...] = (-4.5, 0.6, -5.0, 0.5, 1.0, 1.2, 3.0, 3.0, -14.0)
+    weights: tuple[float, ...] = (-5.5, 0.6, -5.0, 0.5, 1.0, 1.2, 4.0, 3.0, -14.0)
     smoothness: float = 2.0
 
 
-def _marks(element: Element) -> tuple[bool, bool]:
-    """Whether an element's own markup says article, and whether it says frame."""
-    words = {word.lower() for word in _NAME_WORD.findall(element.names)} if element.tag != "body" else set()
-    is_frame = element.tag in _FRAME_TAGS or not words.isdisjoint(_FRAME_WORDS)
-    return element.tag in _ARTICLE_TAGS or not words.isdisjoint(_ARTICLE_WORDS), is_frame
-
-
-def _regions(page: Page) -> tuple[list[bool], list[bool]]:
-    """For each element, whether it lies in an article and whether it lies in a frame.
+def block_features(page: Page) -> np.ndarray:
+    """One row of ``FEATURES`` for each block.
 
-    A frame's mark is void on an element around the page's first unframed article, as in ``class="with-sidebar"``, or
-    on a form around most of the page.
+    ``in_article`` is 1 inside the page's marked article, -1 outside it, and 0 if there is none. A headline counts as
+    part of the text unless it is in a frame outside the article.
     """
-    marks = [_marks(element) for element in page.elements]
-    articles = (n for n, element in enumerate(page.elements) if element.tag in _ARTICLE_TAGS and not marks[n][1])
-    wrappers, number = set(), next(articles, 0)
-    while number:
-        number = page.elements[number].parent
-        wrappers.add(number)
-    chars = [0] * len(page.elements)
-    for block in page.blocks:
-        chars[block.element] += len(block.text)
-    for number in range(len(chars) - 1, 0, -1):
-        chars[page.elements[number].parent] += chars[number]
-
-    in_article, in_frame = [False], [False]
-    for number, (element, (is_article, is_frame)) in enumerate(zip(page.elements[1:], marks[1:]), 1):
-        wraps_page = (number in wrappers or element.tag == "form") and 2 * chars[number] > chars[0]
-        is_frame = is_frame and not (wraps_page and element.tag in ("div", "form", "main", "section"))
-        in_frame.append(in_frame[element.parent] or is_frame)
-        in_article.append(in_article[element.parent] or is_article and not in_frame[-1])
-    return in_article, in_frame
-
-
-def _in_densest(page: Page, in_frame: list[bool]) -> list[bool]:
-    """For each element, whether it lies in the one whose near descendants hold most unlinked, unframed text."""
-    scores = [0.0] * len(page.elements)
-    for block in page.blocks:
-        if not in_frame[block.element]:
-            number = block.element
-            own_share = 1.0 if page.elements[number].tag in ("article", "div", "main", "section", "td") else 0.0
-            for share in (own_share, 0.8, 0.5):
-                scores[number] += share * (len(block.text) - block.link_chars)
-                if not number:
-                    break
-                number = page.elements[number].parent
-    densest = max(range(len(scores)), key=scores.__getitem__)
-    inside = [densest == 0]
-    for number, element in enumerate(page.elements[1:], 1):
-        inside.append(number == densest or inside[element.parent])
-    return inside
-
-
-def block_features(page: Page) -> np.ndarray:
-    """One row of ``FEATURES`` for each block. An article's headline counts as unframed even in a header."""
-    in_article, in_frame = _regions(page)
-    in_densest = _in_densest(page, in_frame)
-    rows = []
+    layout, rows = Layout(page), []
     for text, number, link_chars in page.blocks:
         tag = page.elements[number].tag
-        is_headline = tag == "h1" and (in_article[number] or not in_frame[number])
         wording = math.log(min(len(text), 1000)), link_chars / len(text), text.endswith(_SENTENCE_ENDS)
-        place = in_densest[number] or is_headline, in_article[number], in_frame[number] and not is_headline
+        in_article = 1 if layout.in_article[number] else -layout.has_article
+        place = layout.in_densest[number], in_article, layout.in_frame[number]
+        if tag == "h1" and (layout.in_article[number] or not layout.in_frame[number]):
+            place = True, layout.has_article, False
         rows.append((1, *wording, tag in _HEADINGS, tag == "p", *place))
     return np.array(rows, float).reshape(-1, len(FEATURES))
 
@@ -162,11 +99,11 @@ def fit_block_classifier(
     def labelled_blocks(batches: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
         for batch in batches:
             for source in batch["html"].to_pylist():
-                features = block_features(Page(source))
-                marked = features[features[:, _N_FITTED:].any(axis=1)]
+                features = block_features(Page(source or ""))
+                marked = features[(features[:, _N_FITTED:] > 0).any(axis=1)]
                 yield pa.record_batch({"features": pa.array(marked.tolist(), pa.list_(pa.float64()))})
 
-    sample = seeded_sample(pages.select("html").dropna(), ["html"], sample_pages, seed)
+    sample = seeded_sample(pages.select(F.make_valid_utf8("html").alias("html")), ["html"], sample_pages, seed)
     blocks = sample.mapInArrow(labelled_blocks, "features array<double>").limit(sample_blocks).toArrow()
     features = np.array(blocks["features"].to_pylist()).reshape(-1, len(FEATURES))
     default = BlockClassifier()

@@ -18,17 +18,22 @@ FIRST, SECOND, OTHER = (prose(random.Random(seed), 40) for seed in range(3))
 ARTICLE = f"<h1>Headline</h1><p>{FIRST}</p><p>Yes.</p><h2>Part</h2><ul><li>one<li>two</ul><p>{SECOND}</p>"
 ARTICLE_TEXT = "\n\n".join(["Headline", FIRST, "Yes.", "Part", "one", "two", SECOND])
 LINKS = "<ul>" + "".join(f'<li><a href="/{number}">Section {number}</a></li>' for number in range(5)) + "</ul>"
+COMMENTS = f"<div><b>A reader</b><p>{OTHER}</p></div>" * 4
 
 LAYOUTS = {
     "semantic": f"""<header><h1>Site</h1>{LINKS}</header><main><article>{ARTICLE}<aside>{OTHER}</aside></article>
-        <section id="comments"><article><p>{OTHER}</p><p>{OTHER}</p><p>{OTHER}</p></article></section></main>
-        <footer>{OTHER}</footer>""",
-    "classes": f"""<div class="cookieNotice">{OTHER}</div><div class="post-content">{ARTICLE}<div class="ad-slot">{OTHER}</div>
-        <form><p>{OTHER}</p><button>Send</button></form></div><div id="sidebar"><p>{OTHER}</p></div>""",
+        <section id="comments"><article>{COMMENTS}</article></section></main><footer>{OTHER}</footer>""",
+    "classes": f"""<div class="cookieNotice">{OTHER}</div><div class="post-content">{ARTICLE}
+        <div class="ad-slot">{OTHER}</div><form><p>{OTHER}</p><button>Send</button></form></div>
+        <div id="sidebar"><p>{OTHER}</p></div>""",
     "no hints": f"<div><div>{LINKS}</div><div>{ARTICLE}</div><div><div>All rights reserved.</div>{LINKS}</div></div>",
+    "unmarked comments": f"<div><p>We use cookies.</p></div><div>{ARTICLE}</div><div><h3>Views</h3>{COMMENTS}</div>",
+    "teasers": f"<main><article>{ARTICLE}</article><div><article><h2>Next</h2><p>{OTHER}</p></article></div></main>",
     "table": f"<table><tr><td>{LINKS}<td>{ARTICLE}<tr><td>Contact us</table>",
-    "misleading wrapper": f'<body class="nav-open"><form><div class="with-sidebar"><nav>{LINKS}</nav><article>{ARTICLE}',
-    "hidden": f'<article>{ARTICLE}<p hidden>{OTHER}</p><div style="display: none"><p>{OTHER}</div><svg>x</svg></article>',
+    "misleading names": f"""<body class="nav-open"><form><div class="with-sidebar"><nav>{LINKS}</nav>
+        <article class="has-comments">{ARTICLE}""",
+    "hidden": f"""<article>{ARTICLE}<p hidden>{OTHER}</p><div style="display: none"><p>{OTHER}</div>
+        <svg>x</svg></article>""",
 }
 
 
