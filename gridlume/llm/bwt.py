@@ -1,9 +1,10 @@
 """Column-wise construction of a string collection's Burrows-Wheeler transform, common prefixes and suffix array.
 
-This is the algorithm of Bauer, Cox and Rosone (2011), with the common prefixes of Cox and others (2016). Step ``j``
-inserts every string's suffix of length ``j``, which adds one symbol per string to the transform. The arrays live in
-files: a step reads the last step's files from front to back, merges its insertions in and writes new ones. On the way
-it ranks the symbols it inserted, which tells the next step where to insert. Memory holds the strings and one block.
+This is the algorithm of Bauer, Cox and Rosone (2011), with the common prefixes of Cox and others (2016). The strings
+are the rows of a matrix, and each step takes one column, from the last to the first: every string that reaches it gets
+its next longer suffix inserted, which adds one symbol per string to the transform. The arrays live in files. A step
+reads the last step's files from front to back, merges its insertions in and writes new ones. On the way it ranks the
+symbols it inserted, which tells the next step where to insert. Memory holds the strings and one block.
 """
 
 import uuid
@@ -46,10 +47,11 @@ class _Insertions(NamedTuple):
     after: np.ndarray
 
 
-def _range_minima(values: np.ndarray, starts: np.ndarray, ends: np.ndarray) -> np.ndarray:
+def _range_minima(values: np.ndarray, *bounds: np.ndarray) -> np.ndarray:
+    """One row of minima for the ranges from the first bounds to the second, one from the second to the third, and so on."""
     # Taken backwards, ascending ranges leave nothing to reduce between one range and the next.
-    bounds = np.stack([starts[::-1], ends[::-1]], axis=1).ravel()
-    return np.minimum.reduceat(values, bounds)[-2::-2].astype(np.int16)
+    minima = np.minimum.reduceat(values, np.stack(bounds, axis=1)[::-1].ravel())
+    return minima.reshape(-1, len(bounds))[::-1, :-1].T.astype(np.int16)
 
 
 class _Ranker:
@@ -75,7 +77,7 @@ class _Ranker:
         bounds = np.searchsorted(symbols, np.arange(END + 1, dtype=np.uint8), sorter=by_symbol)
         present = np.flatnonzero(np.diff(bounds))
 
-        heads = _range_minima(prefixes, np.zeros_like(present), by_symbol[bounds[present]] + 1)
+        (heads,) = _range_minima(prefixes, np.zeros_like(present), by_symbol[bounds[present]] + 1)
         bridges = self._least_since_last.copy()
         bridges[present] = np.minimum(bridges[present], heads)
         answered = present[self._awaiting_next[present] != _UNSEEN]
@@ -91,18 +93,19 @@ class _Ranker:
         self._symbols[found] = symbol
         self._found.rows[found] = (self._counts - bounds[:-1])[symbol] + slots
         self._found.suffixes[found] = inserted[rows] - 1
-        self._found.before[found] = np.where(is_first, bridges[symbol], _range_minima(prefixes, previous + 1, rows + 1)) + 1
-        self._found.after[found] = np.where(is_last, 0, _range_minima(prefixes, rows + 1, following + 1) + 1)
+        before, after = _range_minima(prefixes, previous + 1, rows + 1, following + 1)
+        self._found.before[found] = np.where(is_first, bridges[symbol], before) + 1
+        self._found.after[found] = np.where(is_last, 0, after + 1)
         self._awaiting_next[symbol[is_last]] = found.start + np.flatnonzero(is_last)
 
         self._n_found = found.stop
         self._counts += np.diff(bounds)
         self._least_since_last = np.minimum(self._least_since_last, prefixes.min())
         last_rows = by_symbol[bounds[present + 1] - 1]
-        self._least_since_last[present] = _range_minima(prefixes, last_rows + 1, np.full_like(present, size + 1))
+        self._least_since_last[present] = _range_minima(prefixes, last_rows + 1, np.full_like(present, size + 1))[0]
 
     def insertions(self, n_strings: int) -> _Insertions:
-        """The next step's insertions. The empty suffixes, one per string, stay in front of all others."""
+        """The next step's insertions, behind the empty suffixes of the ``n_strings`` begun by then."""
         order = np.argsort(self._symbols[: self._n_found], kind="stable")
         ranked = _Insertions(*(column[order] for column in self._found))
         first_rows = n_strings + np.cumsum(self._counts) - self._counts
@@ -175,25 +178,28 @@ class _ColumnFiles:
 def suffix_array(strings: np.ndarray, shortest: int, folder: str, block_rows: int = BLOCK_ROWS) -> SuffixArray:
     """Sort all suffixes of ``strings``, a byte matrix padded with ``END``, and list those of ``shortest`` bytes or more.
 
-    A common prefix is that with the preceding suffix of any length. The files are kept in a subfolder of the URI
-    ``folder`` that belongs to this call alone.
+    Equal suffixes follow the order of their strings, longest first. A common prefix is that with the preceding suffix
+    of any length. The files are kept in a subfolder of the URI ``folder`` that belongs to this call alone.
     """
     n_strings, width = strings.shape
     if width > LONGEST_STRING or n_strings * (width + 1) >= 2**32 or shortest < 1:
         raise ValueError("the collection is too large for one transform, or the suffixes asked for are empty")
     # A suffix is named by its position in this text, in which END precedes every string.
     text = np.pad(strings, ((0, 0), (1, 0)), constant_values=END).ravel()
-    ends = np.arange(n_strings) * (width + 1) + 1 + (strings != END).sum(axis=1)
-    new = _Insertions(np.arange(n_strings), ends.astype(np.uint32), *np.zeros((2, n_strings), np.uint8))
+    lengths = (strings != END).sum(axis=1)
+    longest, n_begun, ranker = lengths.max(initial=0), 0, _Ranker(0)
     with _ColumnFiles(folder, block_rows) as columns:
-        length = 0
-        while len(new.rows):
+        for column in range(longest, -1, -1):
+            empty = (np.flatnonzero(lengths == column) * (width + 1) + 1 + column).astype(np.uint32)
+            beginning = _Insertions(n_begun + np.arange(len(empty)), empty, *np.zeros((2, len(empty)), np.uint8))
+            n_begun += len(empty)
+            new = _Insertions(*map(np.concatenate, zip(beginning, ranker.insertions(n_begun))))
             values = {"symbols": text[new.suffixes - 1], "prefixes": new.before}
-            if length >= shortest:
-                values["suffixes"] = new.suffixes
+            if longest - column >= shortest:
+                is_wanted = text[new.suffixes + shortest - 1] != END
+                values["suffixes"] = np.where(is_wanted, new.suffixes, 0)
             ranker = _Ranker(len(new.rows))
             for block, inserted in columns.insert(new, values):
                 ranker.read(block, inserted)
-            new, length = ranker.insertions(n_strings), length + 1
         suffixes, prefixes = columns.recorded_suffixes()
     return SuffixArray(*np.divmod(suffixes - 1, width + 1), prefixes)

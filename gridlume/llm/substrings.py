@@ -23,7 +23,7 @@ from dataclasses import dataclass
 import numpy as np
 import pyarrow as pa
 import pyarrow.compute as pc
-from pyspark.sql import DataFrame
+from pyspark.sql import DataFrame, GroupedData
 from pyspark.sql import functions as F
 
 from gridlume.llm.batches import offsets_of, run_starts
@@ -35,7 +35,7 @@ from gridlume.sources.filesystem import uri_of
 
 ship_with_tasks(__name__)
 
-_PARCELS = "address long, sender long, kind string, records binary"
+_PARCELS = "address int, sender long, kind string, records binary"
 _RESULT = "doc_id long, n_bytes long, spans array<struct<start long, end long>>, kept binary"
 _SPANS = pa.list_(pa.struct([("start", pa.int64()), ("end", pa.int64())]))
 
@@ -45,6 +45,7 @@ _GREATEST_COUNT = 2**16 - 1
 _REPEAT = np.dtype([("segment_no", "<u4"), ("first_window", "u1"), ("last_window", "u1")])
 
 _BYTES_PER_ROW = 64
+_SHARDS_PER_TASK = 4
 
 
 def _parcels(kind: str, sender: int, addresses: np.ndarray, record_type: np.dtype, *fields: np.ndarray) -> pa.Table:
@@ -54,7 +55,7 @@ def _parcels(kind: str, sender: int, addresses: np.ndarray, record_type: np.dtyp
     bounds = (np.append(starts, len(order)) * record_type.itemsize).astype(np.int32)
     return pa.table(
         {
-            "address": addresses[order[starts]].astype(np.int64),
+            "address": addresses[order[starts]].astype(np.int32),
             "sender": np.full(len(starts), sender, np.int64),
             "kind": pa.repeat(kind, len(starts)),
             "records": pa.Array.from_buffers(
@@ -244,24 +245,22 @@ def remove_repeated_substrings(
     group = {"first_id": F.min("doc_id"), "n": F.count("*")}
     grouped = with_group_totals(digests.where(n_bytes >= min_bytes), ["digest"], group, "doc_id", F.col("n") > 1)
     copies = grouped.where(F.col("doc_id") > F.col("first_id")).select(
-        F.pmod("draw", F.lit(n_shards)).alias("address"),
+        F.pmod("draw", F.lit(n_shards)).cast("int").alias("address"),
         F.col("doc_id").alias("sender"),
         F.lit("copy").alias("kind"),
         F.col("digest").alias("records"),
     )
     copies = materialized(copies)
 
+    n_tasks = max(math.ceil(n_shards / _SHARDS_PER_TASK), shuffle_partitions(spark))
+
+    def delivered(rows: DataFrame) -> GroupedData:
+        return rows.repartitionById(n_tasks, "address").groupBy("address")
+
     # The three passes over the shards read one and the same shuffle of the texts.
-    shards = texts.withColumn("shard", F.pmod(draw, F.lit(n_shards))).groupBy("shard")
-    keys = shards.cogroup(copies.groupBy("address")).applyInArrow(
-        lambda key, docs, parcels: search.report_keys(key, docs, parcels), _PARCELS
-    )
-    shared = keys.groupBy("address").applyInArrow(lambda key, parcels: search.count_keys(key, parcels), _PARCELS)
-    known = copies.unionByName(shared)
-    segments = shards.cogroup(known.groupBy("address")).applyInArrow(
-        lambda key, docs, parcels: search.send_segments(key, docs, parcels), _PARCELS
-    )
-    repeats = segments.groupBy("address").applyInArrow(lambda key, parcels: search.find_repeats(key, parcels), _PARCELS)
-    return shards.cogroup(known.unionByName(repeats).groupBy("address")).applyInArrow(
-        lambda docs, parcels: search.cut(docs, parcels), _RESULT
-    )
+    shards = delivered(texts.withColumn("address", F.pmod(draw, F.lit(n_shards)).cast("int")))
+    keys = shards.cogroup(delivered(copies)).applyInArrow(lambda at, own, mail: search.report_keys(at, own, mail), _PARCELS)
+    known = copies.unionByName(delivered(keys).applyInArrow(lambda at, mail: search.count_keys(at, mail), _PARCELS))
+    sent = shards.cogroup(delivered(known)).applyInArrow(lambda at, own, mail: search.send_segments(at, own, mail), _PARCELS)
+    answers = known.unionByName(delivered(sent).applyInArrow(lambda at, mail: search.find_repeats(at, mail), _PARCELS))
+    return shards.cogroup(delivered(answers)).applyInArrow(lambda own, mail: search.cut(own, mail), _RESULT)

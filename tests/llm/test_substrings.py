@@ -42,8 +42,8 @@ def test_the_transform_sorts_suffixes_like_a_plain_sort_in_any_block_size(tmp_pa
     strings = [bytes(draw.choices(alphabet, k=draw.randrange(13))) for _ in range(draw.randrange(40))]
     matrix = np.frombuffer(b"".join(string.ljust(12, bytes([END])) for string in strings), np.uint8).reshape(-1, 12)
     built = suffix_array(matrix, 1, tmp_path.as_uri(), block_rows=draw.randint(1, 60))
-    suffixes = sorted((string[at:], number, at) for number, string in enumerate(strings) for at in range(len(string)))
-    expected = [(*own[1:], len(commonprefix([before[0], own[0]]))) for before, own in zip([(b"",), *suffixes], suffixes)]
+    suffixes = sorted((own[at:], -len(own), number, at) for number, own in enumerate(strings) for at in range(len(own)))
+    expected = [(*own[2:], len(commonprefix([before[0], own[0]]))) for before, own in zip([(b"",), *suffixes], suffixes)]
     assert list(zip(*(column.tolist() for column in built))) == expected
     assert not list(tmp_path.iterdir())
 
