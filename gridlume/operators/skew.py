@@ -8,12 +8,13 @@ from pyspark.sql import functions as F
 
 from gridlume.runtime import materialized, shuffle_partitions
 
-_SALTS = 63
+_SALTS = 64
 
 
 def with_salt(rows: DataFrame, spread_by: str) -> DataFrame:
     """Add a ``salt`` that spreads the rows of a group by a hash of ``spread_by``."""
-    return rows.withColumn("salt", F.pmod(F.hash(spread_by), F.lit(_SALTS)))
+    # A remainder could be null in Spark's eyes, and the filter it then derives would keep shuffles from being reused.
+    return rows.withColumn("salt", F.hash(spread_by).bitwiseAND(_SALTS - 1))
 
 
 def occurring_salts() -> Column:
