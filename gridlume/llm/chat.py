@@ -111,6 +111,12 @@ def _hash_joined(rows: DataFrame, one_per_key: DataFrame, keys: list[str]) -> Da
     return rows.join(one_per_key.hint("shuffle_hash"), keys, "left")
 
 
+def _joined_where(concerned: Column, rows: DataFrame, one_per_key: DataFrame, keys: list[str]) -> DataFrame:
+    """``_hash_joined`` for the rows ``concerned``; the others get nulls without being shuffled."""
+    joined = _hash_joined(rows.where(concerned), one_per_key, keys)
+    return joined.unionByName(rows.where(~concerned), allowMissingColumns=True)
+
+
 def _links(calls: DataFrame, turns: DataFrame) -> DataFrame:
     """Per identifier, its first ``call``, as place and step, and the place of the first ``result`` for it."""
     named = F.col("call_id").isNotNull()
@@ -146,8 +152,19 @@ def _serialised_call(call: Column) -> Column:
     )
 
 
+def _serialised_message() -> Column:
+    """Fields are listed in the order of their names, as canonical JSON has them."""
+    message = F.struct(
+        F.col("text").alias("content"),
+        "role",
+        F.col("call_id").alias("tool_call_id"),
+        F.transform("tool_calls", _serialised_call).alias("tool_calls"),
+    )
+    return F.to_json(message, {"ignoreNullFields": "true"})
+
+
 def format_chats(turns: DataFrame, schemas: Mapping[str, Schema], turns_per_part: int = 256) -> DataFrame:
-    """One row per conversation: ``conv_id``, ``part``, ``n_messages``, ``n_calls``, ``problems``, ``valid`` and ``json``.
+    """Each conversation's ``conv_id``, ``part``, ``n_messages``, ``n_calls``, ``problems``, ``valid`` and ``json``.
 
     ``schemas`` maps each tool's name to the JSON Schema of its arguments. ``json`` is ``{"messages":[...]}`` with sorted
     keys, no white space and no null fields. A conversation continues in a new ``part`` every ``turns_per_part`` turn
@@ -168,32 +185,22 @@ def format_chats(turns: DataFrame, schemas: Mapping[str, Schema], turns_per_part
     links = materialized(_links(calls, rows))
 
     is_result = F.col("role").eqNullSafe("tool")
-    may_answer = is_result & F.col("call_id").isNotNull()
-    linked = _hash_joined(rows.where(may_answer), links, _CALL).unionByName(rows.where(~may_answer), allowMissingColumns=True)
-    is_calling = F.size("calls") > 0
-    complete = _hash_joined(linked.where(is_calling), _calls_by_turn(calls, links), _TURN).unionByName(
-        linked.where(~is_calling), allowMissingColumns=True
-    )
+    linked = _joined_where(is_result & F.col("call_id").isNotNull(), rows, links, _CALL)
+    complete = _joined_where(F.size("calls") > 0, linked, _calls_by_turn(calls, links), _TURN)
 
     answers = F.col("result") == F.col("place")
     position = F.when(answers, F.col("call")).otherwise(F.struct("place", F.lit(-1).alias("step")))
-    message = F.struct(
-        F.col("text").alias("content"),
-        "role",
-        F.col("call_id").alias("tool_call_id"),
-        F.transform("tool_calls", _serialised_call).alias("tool_calls"),
-    )
     problems = {
         "unplaced_turn": F.col("conversation.stray").isNotNull(),
         "missing_role": F.col("role").isNull(),
         "orphan_result": is_result & F.col("call").isNull(),
         "duplicate_result": ~answers,
     }
-    turn = position["place"]["turn"]
+    part = F.call_function("div", position["place"]["turn"], F.lit(turns_per_part))
     messages = complete.select(
         "conversation",
-        ((turn - F.pmod(turn, F.lit(turns_per_part))).cast("decimal(20)") / turns_per_part).cast("long").alias("part"),
-        F.struct(position.alias("position"), F.to_json(message, {"ignoreNullFields": "true"}).alias("json")).alias("message"),
+        part.alias("part"),
+        F.struct(position.alias("position"), _serialised_message().alias("json")).alias("message"),
         F.size("calls").alias("n_calls"),
         F.concat(_flagged(problems), F.coalesce("call_problems", F.array())).alias("problems"),
     )

@@ -82,6 +82,17 @@ def _encoded(comparable: DataFrame, quantiser: Quantiser) -> DataFrame:
     return comparable.mapInArrow(encode, f"{comparable.schema.toNullable().toDDL()}, digest binary, code binary")
 
 
+def _retrieved(tile: pa.Table, low: np.ndarray, high: np.ndarray, key_bytes: int) -> np.ndarray:
+    """For rows ``low`` against rows ``high``: whether they share a key, and the first one belongs to this tile."""
+    substrings = np.frombuffer(b"".join(tile["code"].to_pylist()), f"V{key_bytes}")
+    keys = np.unique(substrings, return_inverse=True)[1].astype(np.int32).reshape(len(tile), -1)
+    tables, led_here = tile["tables"].combine_chunks(), np.zeros(keys.shape, bool)
+    led_here[tables.value_parent_indices().to_numpy(), tables.flatten().to_numpy()] = True
+    scopes = tile["scope"].combine_chunks().dictionary_encode().indices.to_numpy()
+    agree = keys[low, None] == keys[None, high]
+    return agree.any(axis=2) & led_here[low[:, None], agree.argmax(axis=2)] & (scopes[low, None] == scopes[high])
+
+
 def _reranked(points: DataFrame, quantiser: Quantiser, settings: EmbeddingSettings) -> DataFrame:
     """Per tile, each linked ``item`` with the number of vectors it links to there and the least item it reaches."""
 
@@ -90,20 +101,12 @@ def _reranked(points: DataFrame, quantiser: Quantiser, settings: EmbeddingSettin
         items, n_copies, is_low = (tile[name].to_numpy() for name in ("item", "n_copies", "is_low"))
         low = np.flatnonzero(is_low)
         high = low if low_block == high_block else np.flatnonzero(~is_low)
-        substrings = np.frombuffer(b"".join(tile["code"].to_pylist()), f"V{quantiser.key_bytes}")
-        keys = np.unique(substrings, return_inverse=True)[1].astype(np.int32).reshape(len(tile), -1)
-        met_here = np.zeros(keys.shape, bool)
-        tables = tile["tables"].combine_chunks()
-        met_here[tables.value_parent_indices().to_numpy(), tables.flatten().to_numpy()] = True
-
-        agree = keys[low, None] == keys[None, high]
-        scopes = tile["scope"].combine_chunks().dictionary_encode().indices.to_numpy()
-        retrieved = agree.any(axis=2) & met_here[low[:, None], agree.argmax(axis=2)] & (scopes[low, None] == scopes[high])
-        if low_block == high_block:
-            retrieved = np.triu(retrieved, 1)
         vectors = rescaled(matrix_of(tile["embedding"], len(quantiser.centre)))
         norms = np.linalg.norm(vectors, axis=1)
-        linked = retrieved & (vectors[low] @ vectors[high].T / np.outer(norms[low], norms[high]) >= settings.threshold)
+        cosines = vectors[low] @ vectors[high].T / np.outer(norms[low], norms[high])
+        linked = _retrieved(tile, low, high, quantiser.key_bytes) & (cosines >= settings.threshold)
+        if low_block == high_block:
+            linked = np.triu(linked, 1)
 
         n_links, roots = np.zeros(len(tile), np.int64), items.copy()
         n_links[low] += linked @ n_copies[high]

@@ -15,8 +15,9 @@ _BLOCK_TAGS = frozenset(
     footer form h1 h2 h3 h4 h5 h6 header hgroup legend li main menu nav ol p pre section summary table tbody td tfoot
     th thead tr ul""".split()
 )
-# HTML elements whose content is not running text.
-_OPAQUE_TAGS = "script style title textarea noscript template iframe svg select button object canvas audio video".split()
+# HTML elements whose content is not running text. The first kind holds no markup, and lasts to the end if left open.
+_RAW_TEXT_TAGS = ("script", "style", "textarea", "title")
+_OPAQUE_TAGS = (*_RAW_TEXT_TAGS, *"audio button canvas iframe noscript object select svg template video".split())
 # HTML elements that have no content and no end tag.
 _VOID_TAGS = frozenset("area base br col embed hr img input link meta source track wbr".split())
 # HTML elements whose end tag may be left out, with the start tags that then end them.
@@ -61,8 +62,9 @@ def _names_and_visibility(attributes: str) -> tuple[str, bool]:
     if not attributes:
         return "", False
     values = {name.lower(): "".join(value) for name, *value in _ATTRIBUTE.findall(attributes)}
-    hidden = "hidden" in values or values.get("aria-hidden") == "true" or _INVISIBLE_STYLE.search(values.get("style", ""))
-    return " ".join(values[name] for name in ("class", "id", "role", "itemprop") if name in values), bool(hidden)
+    is_styled_away = _INVISIBLE_STYLE.search(values.get("style", "")) is not None
+    hidden = is_styled_away or "hidden" in values or values.get("aria-hidden") == "true"
+    return " ".join(values[name] for name in ("class", "id", "role", "itemprop") if name in values), hidden
 
 
 class Page:
@@ -92,7 +94,7 @@ class Page:
             elif tag not in unclosed and not attributes.endswith("/"):
                 if end_tag := _END_TAGS[tag].search(source, position):
                     position = end_tag.end()
-                elif tag in ("script", "style", "title", "textarea"):
+                elif tag in _RAW_TEXT_TAGS:
                     position = len(source)
                 else:
                     unclosed.add(tag)

@@ -182,35 +182,33 @@ def _verified_links(placed: DataFrame, unit: list[str], suspects: DataFrame, set
                 unite(labels, np.append(sets.similar(row, others), row))
         return pa.table({"node": before, "root": labels}).filter(before != labels)
 
-    loaded = placed.select(*unit, "item", "component", "is_low").join(suspects.drop("load"), "item")
+    loaded = placed.select(*unit, "item", "component", "is_low").join(suspects.drop("anchors", "load"), "item")
     return loaded.groupBy(*unit).applyInArrow(verify, "node long, root long")
 
 
-def _roots(docs: DataFrame, sketched: DataFrame, settings: MinHashSettings) -> DataFrame:
-    """Each linked document, as ``node``, with the least document of its component, which itself has no row."""
-    comparable = sketched.where(F.col("doc_id").isNotNull() & (F.col("n_shingles") > 0))
-    digests = comparable.select("doc_id", "set_digest")
-    copies = with_group_totals(
-        digests, ["set_digest"], {"root": F.min("doc_id"), "n": F.count("*")}, "doc_id", having=F.col("n") > 1
-    ).select(F.col("doc_id").alias("node"), "root")
-    originals = one_per_key(comparable, ["set_digest"], F.col("doc_id")).withColumn("item", F.col("doc_id"))
+def _copy_links(comparable: DataFrame) -> DataFrame:
+    """A link from each document to the first one with the very same shingles."""
+    totals = {"root": F.min("doc_id"), "n_copies": F.count("*")}
+    grouped = with_group_totals(comparable, ["set_digest"], totals, "doc_id", having=F.col("n_copies") > 1)
+    return grouped.select(F.col("doc_id").alias("node"), "root")
 
+
+def _suspects(docs: DataFrame, comparable: DataFrame, settings: MinHashSettings) -> DataFrame:
+    """The documents that share a band with a different one, each with its ``anchors``, signature and text."""
     n_bands, band_length = settings.banding()
+    originals = one_per_key(comparable, ["set_digest"], F.col("doc_id")).withColumn("item", F.col("doc_id"))
     entries = index_entries(originals, "signature", n_bands, band_length * _SIGNATURE_VALUE.itemsize)
     anchors = anchored(entries).groupBy("item").agg(F.collect_set("anchor").alias("anchors"))
     share = F.greatest(F.lit(1 / settings.block_documents), F.col("n_shingles") / settings.block_shingles)
-    suspects = materialized(
+    return (
         one_per_key(comparable.join(anchors, F.col("doc_id") == F.col("item")), DOCUMENT_KEY)
         .join(distinct_texts(docs), DOCUMENT_KEY)
         .select("item", "anchors", "signature", "text", F.least(share, F.lit(1.0)).alias("load"))
     )
-    members = suspects.select(F.explode("anchors").alias("anchor"), "item", "load")
-    suspects = suspects.drop("anchors")
 
-    blocks = materialized(blocks_with_anchor(members))
-    unlinked = blocks.withColumns({"component": F.col("item"), "is_low": F.lit(True)})
-    roots = component_roots(_verified_links(unlinked, ["anchor", "block"], suspects, settings).unionByName(copies))
 
+def _unsettled_tiles(blocks: DataFrame, roots: DataFrame) -> DataFrame:
+    """Tiles for the pairs that may still join components, in the neighbourhoods that have several blocks."""
     once_each = (F.col("item") != F.col("anchor")) | (F.col("block") == 0)
     divided = materialized(
         blocks.where((F.col("n_blocks") > 1) & once_each)
@@ -219,8 +217,19 @@ def _roots(docs: DataFrame, sketched: DataFrame, settings: MinHashSettings) -> D
     )
     sizes = divided.groupBy("anchor", "component").count()
     largest = sizes.groupBy("anchor").agg(F.max(F.struct("count", "component"))["component"].alias("largest"))
-    remaining = tiles(divided.join(materialized(largest), "anchor"), settled=F.col("component") == F.col("largest"))
-    return component_roots(_verified_links(remaining, TILE, suspects, settings).unionByName(roots))
+    return tiles(divided.join(materialized(largest), "anchor"), settled=F.col("component") == F.col("largest"))
+
+
+def _roots(docs: DataFrame, sketched: DataFrame, settings: MinHashSettings) -> DataFrame:
+    """Each linked document, as ``node``, with the least document of its component, which itself has no row."""
+    comparable = sketched.where(F.col("doc_id").isNotNull() & (F.col("n_shingles") > 0))
+    suspects = materialized(_suspects(docs, comparable, settings))
+    blocks = materialized(blocks_with_anchor(suspects.select(F.explode("anchors").alias("anchor"), "item", "load")))
+    unlinked = blocks.withColumns({"component": F.col("item"), "is_low": F.lit(True)})
+    within_blocks = _verified_links(unlinked, ["anchor", "block"], suspects, settings)
+    roots = component_roots(within_blocks.unionByName(_copy_links(comparable)))
+    across_blocks = _verified_links(_unsettled_tiles(blocks, roots), TILE, suspects, settings)
+    return component_roots(across_blocks.unionByName(roots))
 
 
 def near_duplicate_documents(docs: DataFrame, settings: MinHashSettings = MinHashSettings()) -> DataFrame:

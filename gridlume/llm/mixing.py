@@ -133,7 +133,7 @@ def mix(docs: DataFrame, recipe: Recipe, n_tokens: Column | None = None) -> Data
     """
     if n_tokens is None:
         n_tokens = F.length(token_ids(docs.sparkSession)(F.col("text"))) / TOKEN_BYTES
-    key = F.struct("doc_id", F.xxhash64("text", F.to_json(recipe.leaf())).alias("content_hash")).alias("key")
+    key = F.concat_ws(" ", "doc_id", F.xxhash64("text", F.to_json(recipe.leaf()))).alias("key")
     counted = docs.select(key, recipe.leaf().alias("leaf"), n_tokens.cast("long").alias("n_tokens"))
     counted = materialized(counted.where(F.col("n_tokens") > 0).distinct())
     sizes = materialized(counted.groupBy("leaf").agg(F.sum("n_tokens").alias("leaf_tokens"), F.count("*").alias("n_documents")))

@@ -43,7 +43,9 @@ class Packing:
     certificates: DataFrame
 
 
-def token_pieces(docs: DataFrame, capacity: int = 4096, end_id: int = 1, tokenizer_file: str | None = None) -> DataFrame:
+def token_pieces(
+    docs: DataFrame, capacity: int = 4096, end_id: int = 1, tokenizer_file: str | None = None
+) -> DataFrame:
     """Each document's ids and ``end_id``, cut only if longer than ``capacity``, and then into pieces of that length.
 
     Returns ``doc_id``, ``piece`` from 0, ``start``, ``length`` and ``token_ids`` as little-endian 32-bit numbers. A null
@@ -154,7 +156,7 @@ def pack(pieces: DataFrame, settings: PackingSettings = PackingSettings()) -> Pa
 
 
 def sequences(placed: DataFrame) -> DataFrame:
-    """Join placed pieces into one row per ``sequence_id``: its ``token_ids``, and its pieces' ``doc_ids`` and ``offsets``."""
+    """One row per ``sequence_id``, with its joined ``token_ids`` and its pieces' ``doc_ids`` and ``offsets``."""
     parts = F.sort_array(F.collect_list(F.struct("offset", "doc_id", "token_ids")))
     return (
         placed.groupBy("sequence_id")

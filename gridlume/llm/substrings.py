@@ -7,8 +7,8 @@ independent collections of bounded size:
 1. The documents are dealt into shards. Each shard reports the keys of its segments and learns which occur twice.
 2. Segments with such keys go to their collection, once per shard. Where a key is very common, its windows go
    separately, by their own hashes, so that no collection has to take them all.
-3. Each collection builds its transform and common prefixes. Runs of long common prefixes are equal windows, and each
-   segment learns which of its windows an earlier document has.
+3. Each collection merges equal segments, and builds the transform and common prefixes of those that still share a key.
+   Runs of long common prefixes are equal windows, so each segment learns which of its windows an earlier document has.
 4. The shards cut those windows out.
 
 Hashes only decide what meets where; whether two windows are equal is decided on their bytes. Shards and collections
@@ -27,7 +27,7 @@ from pyspark.sql import DataFrame, GroupedData
 from pyspark.sql import functions as F
 
 from gridlume.llm.batches import offsets_of, run_starts
-from gridlume.llm.bwt import suffix_array
+from gridlume.llm.bwt import END, suffix_array
 from gridlume.llm.segments import Segmenter, Segments
 from gridlume.operators.skew import with_group_totals
 from gridlume.runtime import materialized, ship_with_tasks, shuffle_partitions, work_folder
@@ -44,6 +44,7 @@ _KEY_COUNT = np.dtype([("check", "<u4"), ("count", "<u2")])
 _GREATEST_COUNT = 2**16 - 1
 _REPEAT = np.dtype([("segment_no", "<u4"), ("first_window", "u1"), ("last_window", "u1")])
 
+_NOBODY = np.iinfo(np.int64).max
 _BYTES_PER_ROW = 64
 _SHARDS_PER_TASK = 4
 
@@ -133,7 +134,8 @@ class _Search:
 
     @property
     def _segment_type(self) -> np.dtype:
-        return np.dtype([("content", f"V{self.segmenter.width}"), ("doc_id", "<i8"), ("segment_no", "<u4")])
+        content = f"V{self.segmenter.width}"
+        return np.dtype([("content", content), ("check", "<u4"), ("doc_id", "<i8"), ("segment_no", "<u4")])
 
     def _keys(self, segments: Segments) -> np.ndarray:
         collections = (segments.hashes >> np.uint64(32)).astype(np.int64) % self.n_collections
@@ -167,29 +169,31 @@ class _Search:
         shard = _Shard(docs, parcels, self.segmenter.window)
         segments = self._candidates(shard, parcels)
         contents, first = np.unique(self.segmenter.contents(shard.data, segments), return_index=True)
-        fields = contents, shard.owners(segments.starts[first]), np.arange(len(first))
-        return _parcels("segments", key[0].as_py(), self._keys(segments)[first] >> 32, self._segment_type, *fields)
+        keys = self._keys(segments)[first]
+        fields = contents, keys, shard.owners(segments.starts[first]), np.arange(len(first))
+        return _parcels("segments", key[0].as_py(), keys >> 32, self._segment_type, *fields)
+
+    def _earliest_holders(self, strings: np.ndarray, checks: np.ndarray, owners: np.ndarray) -> np.ndarray:
+        """For each window of each distinct string, the least id of a document that has it; ``_NOBODY`` past its end."""
+        window = self.segmenter.window
+        holders = np.where(strings[:, window - 1 :] != END, owners[:, None], _NOBODY)
+        _, key_no, n_strings = np.unique(checks, return_inverse=True, return_counts=True)
+        sharing = np.flatnonzero(n_strings[key_no] > 1)
+        suffixes = suffix_array(strings[sharing], window, self.folder)
+        rows, opens_run = sharing[suffixes.strings], suffixes.common_prefixes < window
+        earliest_of_run = np.minimum.reduceat(owners[rows], np.flatnonzero(opens_run))
+        holders[rows, suffixes.offsets] = earliest_of_run[np.cumsum(opens_run) - 1]
+        return holders
 
     def find_repeats(self, key: tuple[pa.Scalar], parcels: pa.Table) -> pa.Table:
         received, shards = _opened(parcels, "segments", self._segment_type)
-        contents, string_of = np.unique(received["content"], return_inverse=True)
-        never = np.iinfo(np.int64).max
-        owners = np.full(len(contents), never)
+        contents, example, string_of = np.unique(received["content"], return_index=True, return_inverse=True)
+        owners = np.full(len(contents), _NOBODY)
         np.minimum.at(owners, string_of, received["doc_id"])
+        strings = contents.view(np.uint8).reshape(len(contents), -1)
+        holders = self._earliest_holders(strings, received["check"][example], owners)
 
-        window = self.segmenter.window
-        suffixes = suffix_array(contents.view(np.uint8).reshape(len(contents), -1), window, self.folder)
-        opens_run = suffixes.common_prefixes < window
-        earliest_of_run = np.minimum.reduceat(owners[suffixes.strings], np.flatnonzero(opens_run))
-        seen_earlier = np.zeros((len(contents), self.segmenter.most_windows), bool)
-        is_window = seen_earlier.copy()
-        is_window[suffixes.strings, suffixes.offsets] = True
-        seen_earlier[suffixes.strings, suffixes.offsets] = (
-            earliest_of_run[np.cumsum(opens_run) - 1] < owners[suffixes.strings]
-        )
-
-        is_later = received["doc_id"] > owners[string_of]
-        repeated = np.where(is_later[:, None], is_window[string_of], seen_earlier[string_of])
+        repeated = holders[string_of] < received["doc_id"][:, None]
         hit = repeated.any(axis=1)
         first, last = repeated[hit].argmax(axis=1), repeated.shape[1] - 1 - repeated[hit, ::-1].argmax(axis=1)
         return _parcels("repeats", key[0].as_py(), shards[hit], _REPEAT, received["segment_no"][hit], first, last)

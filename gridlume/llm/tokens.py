@@ -23,8 +23,10 @@ TOKEN_BYTES = 4
 DEFAULT_TOKENIZER = "word_bpe_49k.json"
 
 _REMEMBERED_WORDS = 600_000
-_PLAIN_WORD = re.compile(r"([A-Za-z]+)([!,.:;?]*)")
-_PROBE = "It's  2 o'clock,\n\tÉté… (a-b) \r\n x\x0by\x0cz McDonald, WHY?! Unquestionably. "
+# Latin and Cyrillic letters, which no normalisation merges with their neighbours, and the marks that often follow a word.
+_LETTERS = [letter for letter in map(chr, [*range(0x41, 0x180), *range(0x400, 0x460)]) if letter.isalpha()]
+_STOPS = "!,.:;?"
+_PROBE = "It's  2 o'clock,\n\tÉté… (a-b) \r\n x\x0by\x0cz McDonald, WHY?! Übermäßig. Жизнь: "
 
 
 def default_tokenizer_file() -> str:
@@ -38,6 +40,26 @@ def _packed(ids: list[int]) -> bytes:
     return struct.pack(f"<{len(ids)}I", *ids)
 
 
+class _PlainWords:
+    """Hands words of letters and closing stops straight to a tokenizer's model, with each letter prepared in advance."""
+
+    def __init__(self, tokenizer: Tokenizer):
+        self._tokenize, self._spellings = tokenizer.model.tokenize, {}
+        for letter in _LETTERS:
+            pieces = tokenizer.pre_tokenizer.pre_tokenize_str(tokenizer.normalizer.normalize_str(letter))
+            if len(pieces) == 1:
+                self._spellings[ord(letter)] = pieces[0][0]
+        self._split = re.compile(f"([{''.join(map(chr, self._spellings))}]+)([{_STOPS}]*)").fullmatch
+
+    def ids(self, word: str) -> bytes | None:
+        """The ids of a plain word; None for any other."""
+        if (parts := self._split(word)) is None:
+            return None
+        letters, stops = parts.groups()
+        tokens = self._tokenize(letters.translate(self._spellings))
+        return _packed([token.id for token in (tokens + self._tokenize(stops) if stops else tokens)])
+
+
 class _Encoder:
     """A tokenizer that lives as long as its Python worker.
 
@@ -63,29 +85,23 @@ class _Encoder:
         return self._ids([_PROBE])[0] == b"".join(self._ids(_PROBE.split()))
 
     @cached_property
-    def _only_folds_case(self) -> bool:
-        """Whether all that happens to a plain word before the model sees it is lower-casing and losing its stops."""
-        plain = list(filter(None, map(_PLAIN_WORD.fullmatch, _PROBE.split())))
+    def _shortcut(self) -> _PlainWords | None:
+        """The faster way for plain words, if it gives this tokenizer's ids."""
+        if self._tokenizer.normalizer is None or self._tokenizer.pre_tokenizer is None:
+            return None
+        plain = _PlainWords(self._tokenizer)
         added = (token.content for token in self._tokenizer.get_added_tokens_decoder().values())
-        is_reserved = any(_PLAIN_WORD.fullmatch(f"a{content}") for content in added)
-        return not is_reserved and [self._plain_ids(word) for word in plain] == self._ids([word[0] for word in plain])
-
-    @cached_property
-    def _tokenize(self) -> Callable[[str], list[Token]]:
-        return self._tokenizer.model.tokenize
+        words = [word for word in _PROBE.split() if plain.ids(word) is not None]
+        agrees = list(map(plain.ids, words)) == self._ids(words)
+        return plain if agrees and all(plain.ids(f"a{content}") is None for content in added) else None
 
     def _ids(self, texts: list[str]) -> list[bytes]:
         return [_packed(encoding.ids) for encoding in self._tokenizer.encode_batch_fast(texts, add_special_tokens=False)]
 
-    def _plain_ids(self, word: re.Match) -> bytes:
-        letters, stops = word.groups()
-        tokens = self._tokenize(letters.lower())
-        return _packed([token.id for token in (tokens + self._tokenize(stops) if stops else tokens)])
-
     def _word_ids(self, words: list[str]) -> list[bytes]:
-        plain = list(map(_PLAIN_WORD.fullmatch, words)) if self._only_folds_case else [None] * len(words)
-        others = iter(self._ids([word for word, match in zip(words, plain) if not match]))
-        return [self._plain_ids(match) if match else next(others) for match in plain]
+        quick = list(map(self._shortcut.ids, words)) if self._shortcut else [None] * len(words)
+        others = iter(self._ids([word for word, ids in zip(words, quick) if ids is None]))
+        return [next(others) if ids is None else ids for ids in quick]
 
     def encode(self, texts: pa.Array) -> pa.Array:
         if not self._ignores_white_space:

@@ -157,7 +157,8 @@ def _parsed(record: bytes | None) -> tuple[bool, str | None, str | None, bytes |
     lines = (line.partition(":") for line in header.decode(errors="replace").split("\r\n")[1:])
     fields = {name.lower(): value.strip(" \t") for name, _, value in lines}
     block = rest.removesuffix(_BLANK_LINE)
-    intact = fields.get("content-length") == str(len(block)) and _matches_digest(block, fields.get("warc-block-digest", ""))
+    is_whole = fields.get("content-length") == str(len(block))
+    intact = is_whole and _matches_digest(block, fields.get("warc-block-digest", ""))
     is_http = fields.get("content-type", "").startswith("application/http")
     payload = block.partition(_BLANK_LINE)[2] if is_http else block
     return intact, fields.get("warc-type"), fields.get("warc-target-uri"), payload
@@ -180,7 +181,8 @@ def read_warc(spark: SparkSession, folder: str, payloads: bool = True) -> DataFr
     def records(name: str, data: bytes) -> Iterator[tuple]:
         for start, end, content in _members(data):
             *facts, payload = _parsed(content)
-            yield name, start, end - start, hashlib.sha256(data[start:end]).digest(), *facts, payload if payloads else None
+            digest = hashlib.sha256(data[start:end]).digest()
+            yield name, start, end - start, digest, *facts, payload if payloads else None
 
     def read(batches: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
         files = chain.from_iterable(zip(batch["file"], batch["content"]) for batch in batches)

@@ -35,8 +35,8 @@ def monthly_series(readings: DataFrame, longest_gap: int) -> DataFrame:
     """Per country and measure, the mean ``y`` of the plausible values in each month ``t`` of its main stretch.
 
     A wrong clock puts a few readings decades away, such as into 1970. So a series is cut wherever more than
-    ``longest_gap`` months in a row are empty, and the stretch with the most months, the latest on a tie, is the main one.
-    The other months are counted in ``n_stray_months``.
+    ``longest_gap`` months in a row are empty, and the stretch with the most months, the latest on a tie, is the main
+    one. The other months are counted in ``n_stray_months``.
     """
     t, series = F.col("t"), Window.partitionBy(*_SERIES)
     stretch = F.struct(F.count("*").over(Window.partitionBy(*_SERIES, "stretch_no")).alias("n_months"), "stretch_no")
@@ -91,7 +91,7 @@ def fit_monthly_series(readings: DataFrame, longest_gap: int = 120) -> DataFrame
 
 
 def project(fits: DataFrame, n_years: int = 3, target: float = CLEAN_CFE) -> DataFrame:
-    """For each month of the ``n_years`` after a series ends: the ``expected`` mean and its ``lower`` and ``upper`` 95% bounds.
+    """For ``n_years`` after a series ends: each month's ``expected`` mean and ``lower`` and ``upper`` 95% bounds.
 
     ``target_month`` is the first coming month in which the country's carbon-free trend, season aside, is at least
     ``target``; it is null if the trend does not get there within a century.

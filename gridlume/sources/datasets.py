@@ -1,5 +1,6 @@
 """Country datasets: the readings of one country at ``<dataset>/<dataset>_dataset.<format>`` under a base folder."""
 
+import json
 import re
 from collections import defaultdict
 from collections.abc import Callable, Sequence
@@ -9,7 +10,7 @@ from urllib.parse import unquote
 
 from pyspark.sql import Column, DataFrame, SparkSession
 from pyspark.sql import functions as F
-from pyspark.sql.types import StructType
+from pyspark.sql.types import StringType, StructField, StructType
 
 from gridlume.runtime import run_together
 from gridlume.schema import REQUIRED, with_csv_headers, with_stored_names
@@ -22,8 +23,9 @@ MAX_DATASETS = 10_000
 _UNNAMED = "%"
 # What could hide a folder, lead out of the base folder or be read as a pattern: all ASCII but letters, digits and - _.
 _UNSAFE = re.compile(r"^_|[^-\w\x80-\U0010ffff]", re.ASCII)
-# An empty file by which this library's writer vouches for a CSV dataset's quotes, so that cells may hold line breaks.
-_SOUND_QUOTES = "_SOUND_QUOTES"
+# A note with the schema that this library's writer leaves in a dataset. It spares readers a look into the files, and
+# vouches for a CSV dataset's quotes, so that its cells may hold line breaks.
+_WRITTEN_SCHEMA = "_written_schema.json"
 
 
 def _path_in(folder: str, file_format: str) -> str:
@@ -70,34 +72,33 @@ def list_datasets(spark: SparkSession, base: str, formats: Sequence[str] = FORMA
     return [file_name for file_name in candidates if filesystem.exists(spark, f"{base}/{file_name}")]
 
 
-def _reader_options(spark: SparkSession, path: str) -> dict[str, bool]:
-    is_vouched_for = format_of(path) == "csv" and filesystem.exists(spark, f"{path}/{_SOUND_QUOTES}")
-    return {"multiLine": True} if is_vouched_for else {}
+class _Scan(NamedTuple):
+    """How a dataset is read. Datasets that agree in this can be read together."""
+
+    file_format: str
+    schema: StructType
+    is_own: bool
 
+    @classmethod
+    def of(cls, spark: SparkSession, path: str) -> "_Scan":
+        """Without a note, one file shows the columns. Spark would first look up every file of a large dataset."""
+        file_format, note = format_of(path), filesystem.read_note(spark, f"{path}/{_WRITTEN_SCHEMA}")
+        if note is not None:
+            return cls(file_format, StructType.fromJson(json.loads(note)), True)
+        return cls(file_format, read_files(spark, filesystem.any_file(spark, path) or path, file_format).schema, False)
 
-def _vouch_for(spark: SparkSession, path: str) -> None:
-    if format_of(path) == "csv":
-        filesystem.mark(spark, f"{path}/{_SOUND_QUOTES}")
+
+def _leave_note(spark: SparkSession, path: str, written: StructType) -> None:
+    as_text = StructType([StructField(name, StringType()) for name in written.names])
+    schema = as_text if format_of(path) == "csv" else written.toNullable()
+    filesystem.write_note(spark, f"{path}/{_WRITTEN_SCHEMA}", schema.json())
 
 
 def load_dataset(spark: SparkSession, base: str, file_name: str, **options) -> DataFrame:
     """Scan one dataset with the reader that its extension names; ``options`` go to that reader."""
     file_format, path = format_of(file_name), f"{base}/{file_name}"
-    return read_files(spark, path, file_format, **{**_reader_options(spark, path), **options})
-
-
-def _schema_of(spark: SparkSession, path: str, options: dict[str, bool]) -> StructType:
-    """A dataset's columns, as one of its files has them. Spark would first look up every file of a large dataset."""
-    return read_files(spark, filesystem.any_file(spark, path) or path, format_of(path), **options).schema
-
-
-class _Scan(NamedTuple):
-    """What datasets must have in common to be read together."""
-
-    file_format: str
-    schema: StructType
-    options: tuple[tuple[str, bool], ...]
-    labels: tuple[tuple[str, object], ...]
+    is_own = filesystem.exists(spark, f"{path}/{_WRITTEN_SCHEMA}")
+    return read_files(spark, path, file_format, **{"multiLine": is_own, **options})
 
 
 def load_datasets(
@@ -117,11 +118,6 @@ def load_datasets(
     def labels_of(file_name: str) -> tuple[tuple[str, object], ...]:
         return tuple((name, label(file_name)) for name, label in labels.items())
 
-    def scan_of(file_name: str) -> _Scan:
-        path = f"{base}/{file_name}"
-        options = _reader_options(spark, path)
-        return _Scan(format_of(path), _schema_of(spark, path, options), tuple(options.items()), labels_of(file_name))
-
     def conformed(rows: DataFrame, members: Sequence[str]) -> DataFrame:
         try:
             return conform(rows).withColumns({name: F.lit(value) for name, value in labels_of(members[0])})
@@ -133,13 +129,14 @@ def load_datasets(
         return conformed(nothing, [dataset_file("", "csv")])
 
     sharing = defaultdict(list)
-    scans = run_together(spark, [partial(scan_of, file_name) for file_name in file_names])
+    scans = run_together(spark, [partial(_Scan.of, spark, f"{base}/{file_name}") for file_name in file_names])
     for file_name, scan in zip(file_names, scans, strict=True):
-        sharing[scan].append(file_name)
+        sharing[scan, labels_of(file_name)].append(file_name)
     tables = []
-    for scan, members in sharing.items():
+    for (scan, _), members in sharing.items():
         paths = [f"{base}/{file_name}" for file_name in members]
-        tables.append(conformed(read_files(spark, paths, scan.file_format, scan.schema, **dict(scan.options)), members))
+        rows = read_files(spark, paths, scan.file_format, scan.schema, multiLine=scan.is_own)
+        tables.append(conformed(rows, members))
     return reduce(DataFrame.unionByName, tables)
 
 
@@ -150,9 +147,10 @@ def named_for(rows: DataFrame, file_format: str) -> DataFrame:
 
 def write_dataset(rows: DataFrame, base: str, file_name: str) -> None:
     """Replace one dataset, in the format that its extension names."""
-    file_format = format_of(file_name)
-    write_files(named_for(rows, file_format), f"{base}/{file_name}", file_format)
-    _vouch_for(rows.sparkSession, f"{base}/{file_name}")
+    file_format, path = format_of(file_name), f"{base}/{file_name}"
+    named = named_for(rows, file_format)
+    write_files(named, path, file_format)
+    _leave_note(rows.sparkSession, path, named.schema)
 
 
 def write_datasets(rows: DataFrame, base: str, file_format: str, expected: Sequence[str] = ()) -> None:
@@ -174,7 +172,7 @@ def write_datasets(rows: DataFrame, base: str, file_format: str, expected: Seque
             write_files(no_rows, target, file_format)
             for part in filesystem.children(spark, source) if source else ():
                 filesystem.move(spark, f"{source}/{part}", f"{target}/{part}")
-        _vouch_for(spark, target)
+        _leave_note(spark, target, no_rows.schema)
 
     with filesystem.staging_folder(spark, base) as staging:
         write_files(staged, staging, file_format, partition_by=["dataset"])

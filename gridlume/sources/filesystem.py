@@ -2,7 +2,7 @@
 
 import uuid
 from collections.abc import Iterator
-from contextlib import contextmanager
+from contextlib import closing, contextmanager
 
 from pyspark.sql import SparkSession
 
@@ -54,10 +54,20 @@ def any_file(spark: SparkSession, path: str) -> str | None:
     return None
 
 
-def mark(spark: SparkSession, path: str) -> None:
-    """Create an empty file, unless one is there."""
+def write_note(spark: SparkSession, path: str, text: str) -> None:
+    """Write a small text file."""
     system, location = _locate(spark, path)
-    system.createNewFile(location)
+    with closing(system.create(location)) as file:
+        file.write(text.encode())
+
+
+def read_note(spark: SparkSession, path: str) -> str | None:
+    """The content of a small text file, or None if there is none."""
+    system, location = _locate(spark, path)
+    if not system.exists(location):
+        return None
+    with closing(system.open(location)) as file:
+        return file.readAllBytes().decode()
 
 
 def move(spark: SparkSession, source: str, target: str) -> None:

@@ -91,6 +91,8 @@ class UpsertTable:
             self._discard_before(last, but=settled)
         deleted = F.lit(False) if delete_where is None else delete_where.eqNullSafe(True)
         self._write(rows.withColumn("_deleted", deleted), _Commit(version, _CHANGES))
+        if not self._pieces(previous := _Commit(version - 1, _CHANGES)):
+            self._own.discard(self._folder(previous))
         return [piece.part for piece in self._pieces(_Commit(version, _CHANGES))]
 
     def _folder(self, commit: _Commit) -> str:
@@ -161,7 +163,9 @@ class UpsertTable:
             merged = newest.select(*self._keys, "newest.*")
         if overwritten := [piece for piece in copies if piece.part in touched]:
             older = standing(overwritten)
-            merged = merged.unionByName(older.join(changes, [older[k].eqNullSafe(changes[k]) for k in self._keys], "left_anti"))
+            merged = merged.unionByName(
+                older.join(changes, [older[k].eqNullSafe(changes[k]) for k in self._keys], "left_anti")
+            )
         if untouched := [piece for piece in copies if piece.part not in touched]:
             merged = merged.unionByName(standing(untouched))
         return merged

@@ -28,8 +28,8 @@ class DownloadsToResults(StreamJob):
     """Keeps the prepared ``lines`` of each file name's newest download, and the results over them, up to date.
 
     A download that supersedes another takes that one's lines away, even if it is itself rejected. A batch reads and
-    summarises only the months in which lines come or go; the results are merged from the stored monthly summaries. Every
-    step starts from the tables as they were before the batch, so a replayed batch ends the same.
+    summarises only the months in which lines come or go; the results are merged from the stored monthly summaries.
+    Every step starts from the tables as they were before the batch, so a replayed batch ends the same.
     """
 
     def __init__(

@@ -21,15 +21,16 @@ SOURCE_HEADERS = tuple(HEADERS.values())
 def arriving_csv(
     spark: SparkSession, inbox: str, headers: Sequence[str] = SOURCE_HEADERS, multi_line: bool = False
 ) -> DataFrame:
-    """The lines of the CSV files that appear at any depth under a folder. A file with other ``headers`` fails the stream.
+    """The lines of the CSV files that appear anywhere under a folder. Other ``headers`` fail the stream.
 
-    Without a ``dataset`` column, a file's dataset is the name of its folder; without a ``line_id`` column, that is null.
-    Each line is one record, unless ``multi_line`` vouches for the quotes. A line with too many or too few fields, as an
-    open quote leaves it, has its text in ``broken_line``.
+    Without a ``dataset`` column, a file's dataset is the name of its folder; without a ``line_id`` column, that is
+    null. Each line is one record, unless ``multi_line`` vouches for the quotes. A line with too many or too few fields,
+    as an open quote leaves it, has its text in ``broken_line``.
     """
     schema = StructType([StructField(header, StringType()) for header in (*headers, "broken_line")])
     options = {"multiLine": multi_line, "columnNameOfCorruptRecord": "broken_line", "recursiveFileLookup": True}
-    lines = spark.readStream.options(maxBytesPerTrigger=BYTES_PER_BATCH, **CSV_READ_OPTIONS, **options).csv(inbox, schema)
+    reader = spark.readStream.options(maxBytesPerTrigger=BYTES_PER_BATCH, **CSV_READ_OPTIONS, **options)
+    lines = reader.csv(inbox, schema)
     if "dataset" not in headers:
         lines = lines.withColumn("dataset", dataset_in_uri(F.split_part("_metadata.file_path", F.lit("/"), F.lit(-2))))
     line_id = F.col("line_id") if "line_id" in headers else F.lit(None)

@@ -64,7 +64,9 @@ class SlidingMeans(StreamJob):
             .agg(*(figure.alias(name) for name, figure in figures.items()))
             .select("zone_id", F.col("window.start").alias("window_start"), *figures)
         )
-        self._windows = self._table("windows", self._means.schema, ["zone_id", "window_start"], month_of("window_start"))
+        self._windows = self._table(
+            "windows", self._means.schema, ["zone_id", "window_start"], month_of("window_start")
+        )
 
     def _sinks(self) -> Sinks:
         return {"windows": upserts_into(self._windows, self._means)}

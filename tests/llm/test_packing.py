@@ -42,7 +42,8 @@ def test_the_bound_never_exceeds_the_optimum():
         sizes = np.array([draw.randint(1, capacity) for _ in range(draw.randrange(9))], int)
         bins = best_fit_decreasing(sizes, capacity)
         assert np.bincount(bins, sizes).max(initial=0) <= capacity
-        assert sizes.sum() / capacity <= lower_bound(sizes, capacity) <= fewest_bins(sizes.tolist(), capacity) <= len(set(bins))
+        optimum = fewest_bins(sizes.tolist(), capacity)
+        assert sizes.sum() / capacity <= lower_bound(sizes, capacity) <= optimum <= len(set(bins))
 
 
 @pytest.mark.parametrize(("sizes", "bound"), [([51] * 10, 10), ([34] * 10, 5), ([70] * 4 + [31] * 3, 5)])
@@ -59,6 +60,8 @@ def test_ids_equal_those_of_the_tokenizer_on_whole_texts(spark, vocabulary):
     draw, file = random.Random(0), os.path.join(os.environ["TOKENIZER_DIR"], vocabulary)
     parts = [*"aZsé1.,!?'Σİß😀 \n\t\r\x0b\x1c\x00\x85\xa0 ́", "'s", "'RE", "word", "<|endoftext|>", "  "]
     texts = ["".join(draw.choices(parts, k=draw.randrange(30))) for _ in range(2000)]
+    letters = list(map(chr, [*range(0x41, 0x180), *range(0x400, 0x460)]))
+    texts += ["".join(draw.choices(letters, k=5)) + draw.choice(["", ".", "?!"]) for _ in range(5000)]
     encoded = documents(spark, enumerate(texts)).select("doc_id", token_ids(spark, file)(F.col("text")).alias("ids"))
     expected = [encoding.ids for encoding in Tokenizer.from_file(file).encode_batch(texts, add_special_tokens=False)]
     assert [np.frombuffer(ids, "<u4").tolist() for _, ids in tuples(encoded)] == expected

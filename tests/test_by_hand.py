@@ -44,6 +44,10 @@ def zones(ts: datetime, **carbon: float) -> list[dict]:
     return [reading(ts, value, zone_id=zone) for zone, value in carbon.items()]
 
 
+def countries(year: int, **carbon: float) -> list[dict]:
+    return [reading(datetime(year, 1, 1), value, country=country) for country, value in carbon.items()]
+
+
 CASES = {
     "column_profile": Case(
         {"raw_readings": [line(country=text) for text in (None, "", "  ", "b", "b", "a", "a", "😀é😀")]},
@@ -180,20 +184,24 @@ CASES = {
         {
             "readings": [
                 reading(datetime(year, month, 1), carbon)
-                for year, month, carbon in [(2021, 1, 7), (2023, 1, 0), (2023, 2, 4), (2024, 1, 1), (2024, 1, 3), (2024, 2, 8)]
+                for year, month, carbon in [
+                    (2021, 1, 7), (2023, 1, 0), (2023, 2, 4), (2024, 1, 1), (2024, 1, 3), (2024, 2, 8)
+                ]
             ]
         },
         "year month prior_avg ratio ytd_avg",
-        [(2021, 1, None, None, 7), (2023, 1, None, None, 0), (2023, 2, None, None, 2), (2024, 1, 0, None, 2), (2024, 2, 4, 2, 4)],
+        [
+            (2021, 1, None, None, 7),
+            (2023, 1, None, None, 0),
+            (2023, 2, None, None, 2),
+            (2024, 1, 0, None, 2),
+            (2024, 2, 4, 2, 4),
+        ],
     ),
     "country_league_table": Case(
         {
             "countries": [listed(name) for name in "ABC"],
-            "readings": [
-                reading(datetime(year, 1, 1), carbon, country=country)
-                for year, means in {2022: {"B": 1}, 2023: {"A": 9, "C": 1}, 2024: {"A": 2, "B": 2, "C": 3, "D": 0}}.items()
-                for country, carbon in means.items()
-            ],
+            "readings": countries(2022, B=1) + countries(2023, A=9, C=1) + countries(2024, A=2, B=2, C=3, D=0),
         },
         "country place prior_place places_gained",
         [("A", 1, 2, 1), ("B", 1, None, None), ("C", 3, 1, -2)],
@@ -239,7 +247,13 @@ CASES = {
         [("Italy", False, 0, 1, 5), ("Italy", True, 23, 1, None)],
     ),
     "country_pair_gap": Case(
-        {"readings": [*series(MONDAY, [10, 2, 900]), reading(MONDAY + MINUTE, 30), *series(MONDAY, [5, 7, NAN], country="Sweden")]},
+        {
+            "readings": [
+                *series(MONDAY, [10, 2, 900]),
+                reading(MONDAY + MINUTE, 30),
+                *series(MONDAY, [5, 7, NAN], country="Sweden"),
+            ]
+        },
         "n_hours avg_first avg_second min_gap max_gap avg_gap",
         [(2, 11, 6, -5, 15, 5)],
     ),
@@ -257,7 +271,12 @@ CASES = {
         [(2024, 1, "A", MONDAY, 5), (2024, 2, "B", MONDAY, -5), (2024, 3, "A", MONDAY + HOUR, -5)],
     ),
     "rolling_means": Case(
-        {"readings": [reading(MONDAY + hour * HOUR, carbon) for hour, carbon in {0: 2, 23: 4, 24: 12, 167: NAN, 168: None}.items()]},
+        {
+            "readings": [
+                reading(MONDAY + hour * HOUR, carbon)
+                for hour, carbon in {0: 2, 23: 4, 24: 12, 167: NAN, 168: None}.items()
+            ]
+        },
         "hour n_day avg_day n_week avg_week",
         [
             (MONDAY, 1, 2, 1, 2),
@@ -268,9 +287,20 @@ CASES = {
         ],
     ),
     "zone_vs_country": Case(
-        {"readings": zones(MONDAY, A=3e38, B=2e6, C=100) + zones(MONDAY + HOUR, D=0, E=5, F=7, G=NAN) + zones(NEW_YEAR, D=1)},
+        {
+            "readings": [
+                *zones(MONDAY, A=3e38, B=2e6, C=100), *zones(MONDAY + HOUR, D=0, E=5, F=7, G=NAN), *zones(NEW_YEAR, D=1)
+            ]
+        },
         "zone_id year avg_peers",
-        [("A", 2024, 1_000_050), ("B", 2024, 1.5e38), ("C", 2024, 1.5e38), ("D", 2024, 6), ("E", 2024, 3.5), ("F", 2024, 2.5)],
+        [
+            ("A", 2024, 1_000_050),
+            ("B", 2024, 1.5e38),
+            ("C", 2024, 1.5e38),
+            ("D", 2024, 6),
+            ("E", 2024, 3.5),
+            ("F", 2024, 2.5),
+        ],
     ),
     "infer_csv_types": Case(
         {
@@ -280,10 +310,17 @@ CASES = {
             ]
         },
         "column_name n_values inferred_type",
-        [("a", 2, "integer"), ("b", 2, "decimal"), ("c", 1, "timestamp"), ("d", 2, "boolean"), ("e", 2, "string"), ("f", 0, "empty")],
+        [
+            ("a", 2, "integer"),
+            ("b", 2, "decimal"),
+            ("c", 1, "timestamp"),
+            ("d", 2, "boolean"),
+            ("e", 2, "string"),
+            ("f", 0, "empty"),
+        ],
     ),
     "sanitize_headers": Case(
-        {"source_files": [download("﻿a b,A😀b\r\n1,2"), download("a b", day=1), download("other", "a.json")]},
+        {"source_files": [download("\ufeffa b,A😀b\r\n1,2"), download("a b", day=1), download("other", "a.json")]},
         "header sanitized n_files last_seen n_collisions",
         [("A😀b", "A_b", 1, MONDAY, 1), ("a b", "a_b", 2, MONDAY + DAY, 1)],
     ),
@@ -291,7 +328,8 @@ CASES = {
         {
             "countries": [listed("Mali"), listed("Bali"), listed("Per\N{LATIN SMALL LETTER U WITH ACUTE}")],
             "readings": [
-                reading(MONDAY, country=name) for name in (" PERU\N{COMBINING ACUTE ACCENT} ", "Kali", "Kali", "Malixx", "Malixxx", None)
+                reading(MONDAY, country=name)
+                for name in (" PERU\N{COMBINING ACUTE ACCENT} ", "Kali", "Kali", "Malixx", "Malixxx", None)
             ],
         },
         "country n_rows distance",
@@ -303,7 +341,11 @@ CASES = {
         [(1, "df", 2, 1, math.sqrt(2), 1), (1, "rdd", 1, 8, None, 2.5), (2, "df", 1, 0, None, None)],
     ),
     "stream_sliding_means": Case(
-        {"reading_feed": [message(1, MONDAY - SECOND, 2), *[message(2, MONDAY, 4)] * 2, message(3, MONDAY, withdrawn=True)]},
+        {
+            "reading_feed": [
+                message(1, MONDAY - SECOND, 2), *[message(2, MONDAY, 4)] * 2, message(3, MONDAY, withdrawn=True)
+            ]
+        },
         "window_start n_messages avg_carbon_intensity max_carbon_intensity",
         [(MONDAY - DAY, 1, 2, 2), *((MONDAY - back * HOUR, 2, 3, 4) for back in (18, 12, 6)), (MONDAY, 1, 4, 4)],
     ),
@@ -363,5 +405,8 @@ def worked_out(request, spark, tmp_path_factory):
 
 @pytest.mark.parametrize("name", CASES)
 def test_query_gives_the_rows_worked_out_by_hand(worked_out, name):
-    rounded = [tuple(pytest.approx(value) if isinstance(value, float) else value for value in row) for row in worked_out[name].result()]
+    rounded = [
+        tuple(pytest.approx(value) if isinstance(value, float) else value for value in row)
+        for row in worked_out[name].result()
+    ]
     assert rounded == CASES[name].expected

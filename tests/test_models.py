@@ -302,7 +302,8 @@ class TestOutlook:
     def test_every_series_is_fitted_up_to_its_own_end(self, spark):
         projected = self.project(spark, {"improved": [40] * 48 + [90] * 24, "newcomer": [None] * 48 + [70, 71, 72]})
         firsts = projected.groupby("country").head(1)
-        assert list(zip(firsts.timestamp, firsts.model, firsts.n_months, firsts.n_stray_months, firsts.target_month)) == [
+        found = zip(firsts.timestamp, firsts.model, firsts.n_months, firsts.n_stray_months, firsts.target_month)
+        assert list(found) == [
             (datetime(2027, 1, 1), "seasonal_trend", 72, 1, date(2027, 1, 1)),
             (datetime(2025, 4, 1), "trend", 3, 1, date(2025, 11, 1)),
         ]

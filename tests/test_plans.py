@@ -21,7 +21,9 @@ def plans_of(spark, sample_dir, capsys, monkeypatch):
 
     def watch(owner: type, action: str, rows_of) -> None:
         run = getattr(owner, action)
-        monkeypatch.setattr(owner, action, lambda self, *args, **named: record(rows_of(self)) or run(self, *args, **named))
+        monkeypatch.setattr(
+            owner, action, lambda self, *args, **named: record(rows_of(self)) or run(self, *args, **named)
+        )
 
     for action in ("save", "parquet"):
         watch(DataFrameWriter, action, lambda writer: writer._df)

@@ -114,5 +114,7 @@ def test_the_published_years_pass_through_the_yearly_dashboard(spark, tmp_path):
     documents = JsonFolderStore(str(tmp_path))
     documents.write(spark.createDataFrame(PUBLISHED_YEARS, YEARLY_SCHEMA), "query_1")
     assert tuples(yearly_dashboard(spark, documents)) == [
-        (panel, row[0], datetime(row[1], 1, 1), row[mean]) for panel, mean in (("carbon", 4), ("cfe", 7)) for row in PUBLISHED_YEARS
+        (panel, row[0], datetime(row[1], 1, 1), row[mean])
+        for panel, mean in (("carbon", 4), ("cfe", 7))
+        for row in PUBLISHED_YEARS
     ]

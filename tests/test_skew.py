@@ -69,7 +69,9 @@ def hot_dir(tmp_path_factory):
         stored.append(reading(ts, carbon, zone_id=zone, record_id=number))
         feed.append(message(number, ts, carbon, zone_id=zone, published_at=sent, data_estimated=draw.random() < 0.9))
         name = f"{zone}{hour}.csv"
-        files.append({"file_id": number, "dataset": "italy", "file_name": name, "fetched_at": sent, "body": str(carbon)})
+        files.append(
+            {"file_id": number, "dataset": "italy", "file_name": name, "fetched_at": sent, "body": str(carbon)}
+        )
     folder = tmp_path_factory.mktemp("hot")
     return write_tables(folder, readings=stored + stored[:99], reading_feed=feed + feed[:99], source_files=files)
 

@@ -19,7 +19,9 @@ from gridlume.sources.yearly_store import YearlyStore
 from tests.compare import assert_same_rows
 from tests.rows import frame, reading, readings, tuples
 
-AWKWARD_TEXT = [None, "", " a ", "a,b", '"', 'say ""hi""', "x\ny", "x\r\ny", "\\", "#", "\\N", "é😀", "\x00", "\ufdd0\ufdd1"]
+AWKWARD_TEXT = [
+    None, "", " a ", "a,b", '"', 'say ""hi""', "x\ny", "x\r\ny", "\\", "#", "\\N", "é😀", "\x00", "\ufdd0\ufdd1"
+]
 AWKWARD_NAMES = ["italy", "007", "", "..", "../up", "a/b", "_hidden", ".dot", "a b+c", "50%", "%"]
 AWKWARD_NAMES += ["é", "*{x}[y]", "k=v:w", "ж" * 100]
 
@@ -80,7 +82,9 @@ def test_an_open_quote_costs_no_other_line(spark, tmp_path, file):
 
 
 def test_a_files_path_gives_its_dataset_back(spark, tmp_path):
-    datasets.write_datasets(text_rows(spark, [{"dataset": n, "country": n} for n in AWKWARD_NAMES]), str(tmp_path), "avro")
+    datasets.write_datasets(
+        text_rows(spark, [{"dataset": n, "country": n} for n in AWKWARD_NAMES]), str(tmp_path), "avro"
+    )
 
     def named(rows):
         return rows.select("country", datasets.origin_of(F.col("_metadata.file_path"))["dataset"].alias("dataset"))

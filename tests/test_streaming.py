@@ -183,10 +183,14 @@ def test_a_file_fetched_again_replaces_its_lines_even_if_it_is_rejected(spark, t
         job.run()
         return job
 
-    run((2, "a.csv", f'{header}\n1,"2,3,4\n{NOON},Italy,10,1'), (3, "b.csv", f"{header}\n2023-01-01 00:00:00,Italy,5,1"))
+    run(
+        (2, "a.csv", f'{header}\n1,"2,3,4\n{NOON},Italy,10,1'), (3, "b.csv", f"{header}\n2023-01-01 00:00:00,Italy,5,1")
+    )
     job = run((1, "a.csv", f"{header}\n{NOON},Italy,99,1"), (4, "b.csv", "<html>"), (5, "a.csv", None))
     assert tuples(job.lines(), "file_id", "carbon") == [(2, 10)]
-    assert tuples(job.result(), "output", "year", "avg_carbon_intensity") == [("query_1", 2024, 10), ("query_2", 2024, 10)]
+    assert tuples(job.result(), "output", "year", "avg_carbon_intensity") == [
+        ("query_1", 2024, 10), ("query_2", 2024, 10)
+    ]
     assert tuples(job.quarantined(), "file_id", "reason") == [(2, "open_quote"), (4, "missing_header")]
     published = {folder.name for folder in (tmp_path / "job" / "results").iterdir()}
     assert published == {"query_1", "query_2", "ca", "cd", "cfea", "cfed", "documents"}
@@ -266,7 +270,9 @@ class TestCsvIngest:
         lines = [f"{NOON},Italy,A,{number},50,,,false" for number in range(100)]
         lines[1] = lines[1].replace("Italy", '"Italy')
         (tmp_path / "inbox" / "north italy").mkdir(parents=True)
-        (tmp_path / "inbox" / "north italy" / "a.csv").write_text("\n".join([",".join(SOURCE_HEADERS), *lines]), "utf-8")
+        (tmp_path / "inbox" / "north italy" / "a.csv").write_text(
+            "\n".join([",".join(SOURCE_HEADERS), *lines]), "utf-8"
+        )
         job = CsvIngest(arriving_csv(spark, f"{tmp_path}/inbox"), f"{tmp_path}/job")
         assert tuples(job.run(), "dataset", "carbon_intensity") == [("north italy", n) for n in range(100) if n != 1]
         assert tuples(job.quarantined().select("original.broken_line", "reasons")) == [(lines[1], "broken_line")]
