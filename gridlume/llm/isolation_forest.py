@@ -9,8 +9,6 @@ from gridlume.runtime import ship_with_tasks
 
 ship_with_tasks(__name__)
 
-_POINTS_AT_ONCE = 1024
-
 
 def _expected_depth(n_points: int) -> float:
     """The mean number of random splits that isolate one of ``n_points``."""
@@ -20,55 +18,66 @@ def _expected_depth(n_points: int) -> float:
 
 
 @dataclass(frozen=True)
-class IsolationForest:
-    """Complete binary trees, one per row, in which node ``n`` has the children ``2n`` and ``2n + 1``.
+class _Node:
+    """The box around ``n_points`` sampled points and, unless growth ended here, their split at ``cut``."""
 
-    A node that was not split has an infinite cut and sends every point left. ``path_lengths`` holds, for the bottom
-    nodes, the depth at which splitting stopped plus that expected for the points still together there.
-    """
+    low: np.ndarray
+    high: np.ndarray
+    n_points: int
+    feature: int = 0
+    cut: float = 0.0
+    children: tuple["_Node", ...] = ()
+
+    @classmethod
+    def grow(cls, points: np.ndarray, height: int, random: np.random.Generator) -> "_Node":
+        """A feature is chosen in proportion to its range (Guha and others, 2016).
+
+        Chosen evenly, a feature that is almost always zero would isolate a point for the slightest deviation.
+        """
+        low, high = points.min(axis=0), points.max(axis=0)
+        ranges = high - low
+        if not (height and ranges.any()):
+            return cls(low, high, len(points))
+        feature = random.choice(len(ranges), p=ranges / ranges.sum())
+        cut = min(random.uniform(low[feature], high[feature]), np.nextafter(high[feature], -np.inf))
+        above = points[:, feature] > cut
+        children = tuple(cls.grow(points[side], height - 1, random) for side in (~above, above))
+        return cls(low, high, len(points), feature, cut, children)
+
+    def path_lengths(self, points: np.ndarray) -> np.ndarray:
+        """The expected number of splits from here on, had each point been in the sample.
+
+        A point outside the box would have widened it, and a cut through the added range isolates it at once. Without
+        this, junk of a kind that the sample lacks would look no stranger than the sample's outermost point.
+        """
+        further = np.full(len(points), _expected_depth(self.n_points + 1), float)
+        if self.children:
+            above = points[:, self.feature] > self.cut
+            for child, side in zip(self.children, (~above, above)):
+                further[side] = 1 + child.path_lengths(points[side])
+        added = np.abs(points - points.clip(self.low, self.high)).sum(axis=1)
+        at_once = np.divide(added, added + (self.high - self.low).sum(), out=np.zeros(len(points)), where=added > 0)
+        return at_once + (1 - at_once) * further
 
-    features: np.ndarray
-    cuts: np.ndarray
-    path_lengths: np.ndarray
+
+@dataclass(frozen=True)
+class IsolationForest:
+    """Trees of random splits, and the path length that is usual in one of them."""
+
+    trees: tuple[_Node, ...]
     typical_length: float
 
     @classmethod
     def fit(cls, points: np.ndarray, n_trees: int, points_per_tree: int, seed: int) -> "IsolationForest":
-        """Grow each tree on its own random subset of ``points``, whose features should be on like scales.
-
-        A feature is chosen in proportion to its range (Guha and others, 2016). Chosen evenly, a feature that is almost
-        always zero would isolate a point for the slightest deviation.
-        """
+        """Grow each tree on its own random subset of ``points``, whose features should be on like scales."""
         random, size = np.random.default_rng(seed), min(points_per_tree, len(points))
-        height = max(size - 1, 1).bit_length()
-        features, cuts = np.zeros((n_trees, 2**height), int), np.full((n_trees, 2**height), np.inf)
-        path_lengths = np.zeros((n_trees, 2**height))
-
-        def grow(tree: int, node: int, depth: int, members: np.ndarray) -> None:
-            ranges = np.ptp(members, axis=0) if depth < height and len(members) else np.zeros(1)
-            if not ranges.any():
-                path_lengths[tree, (node << height - depth) - 2**height] = depth + _expected_depth(len(members))
-                return
-            features[tree, node] = random.choice(len(ranges), p=ranges / ranges.sum())
-            values = members[:, features[tree, node]]
-            cuts[tree, node] = random.uniform(values.min(), values.max())
-            goes_right = values > cuts[tree, node]
-            grow(tree, 2 * node, depth + 1, members[~goes_right])
-            grow(tree, 2 * node + 1, depth + 1, members[goes_right])
-
-        for tree in range(n_trees):
-            grow(tree, 1, 0, points[random.choice(len(points), size, replace=False)])
-        return cls(features, cuts, path_lengths, max(_expected_depth(size), 1))
+        subsets = (points[random.choice(len(points), size, replace=False)] for _ in range(n_trees if size else 0))
+        trees = tuple(_Node.grow(subset, (size - 1).bit_length(), random) for subset in subsets)
+        return cls(trees, _expected_depth(size + 1))
 
     def scores(self, points: np.ndarray) -> np.ndarray:
         """Anomaly scores between 0 and 1: about 0.5 or less for ordinary points, near 1 for those isolated at once."""
-        (n_trees, n_leaves), lengths = self.path_lengths.shape, [np.empty(0)]
-        trees = np.arange(n_trees)
-        for start in range(0, len(points), _POINTS_AT_ONCE):
-            some = points[start : start + _POINTS_AT_ONCE]
-            nodes = np.ones((len(some), n_trees), int)
-            for _ in range(n_leaves.bit_length() - 1):
-                values = np.take_along_axis(some, self.features[trees, nodes], axis=1)
-                nodes = 2 * nodes + (values > self.cuts[trees, nodes])
-            lengths.append(self.path_lengths[trees, nodes - n_leaves].mean(axis=1))
-        return 2 ** (-np.concatenate(lengths) / self.typical_length)
+        if not self.trees:
+            return np.full(len(points), 0.5)
+        mean_length = sum(tree.path_lengths(points) for tree in self.trees) / len(self.trees)
+        return 2 ** (-mean_length / self.typical_length)
