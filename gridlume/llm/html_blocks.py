@@ -33,7 +33,8 @@ _ENDED_BY = {
 
 _ATTRIBUTES = r"""(?:[^<>=]++|=\s*+"[^"]*+"|=\s*+'[^']*+'|=)*+"""
 _MARKUP = re.compile(
-    rf"<(/?)([a-z][^\s/<>]*+)({_ATTRIBUTES})(?:>|\Z)|<!--.*?(?:-->|\Z)|<[!?][^<>]*+>", re.DOTALL | re.IGNORECASE | re.ASCII
+    rf"<(/?)([a-z][^\s/<>]*+)({_ATTRIBUTES})(?:>|\Z)|<!--.*?(?:-->|\Z)|<[!?][^<>]*+>",
+    re.DOTALL | re.IGNORECASE | re.ASCII,
 )
 _ATTRIBUTE = re.compile(r"""([^\s=/]+)(?:\s*=\s*(?:"([^"]*)"|'([^']*)'|(\S*)))?""")
 _END_TAGS = {tag: re.compile(rf"</{tag}\s*>", re.IGNORECASE) for tag in _OPAQUE_TAGS}
@@ -68,13 +69,14 @@ def _names_and_visibility(attributes: str) -> tuple[str, bool]:
 
 
 class Page:
-    """The ``elements`` and ``blocks`` of a page in document order; element 0 is the page itself.
+    """A page's ``title``, and its ``elements`` and ``blocks`` in document order; element 0 is the page itself.
 
     Broken markup is read much as a browser would: left-out end tags are implied, stray ones are ignored, and a page
     that breaks off ends there.
     """
 
     def __init__(self, source: str):
+        self.title = ""
         self.elements = [Element("html", 0, 0, "", False)]
         self.blocks: list[Block] = []
         self._open, self._open_tags = [0], Counter()
@@ -93,6 +95,8 @@ class Page:
                 self._start(tag, attributes)
             elif tag not in unclosed and not attributes.endswith("/"):
                 if end_tag := _END_TAGS[tag].search(source, position):
+                    if tag == "title" and not self.title:
+                        self.title = " ".join(html.unescape(source[position : end_tag.start()]).split())
                     position = end_tag.end()
                 elif tag in _RAW_TEXT_TAGS:
                     position = len(source)
@@ -151,6 +155,16 @@ class Page:
         self._in_link = False
         return tag
 
+    def spans(self) -> list[range]:
+        """For each element, the numbers of the blocks within it."""
+        starts, stops = [len(self.blocks)] * len(self.elements), [0] * len(self.elements)
+        for number, block in enumerate(self.blocks):
+            starts[block.element], stops[block.element] = min(starts[block.element], number), number + 1
+        for number in range(len(self.elements) - 1, 0, -1):
+            parent = self.elements[number].parent
+            starts[parent], stops[parent] = min(starts[parent], starts[number]), max(stops[parent], stops[number])
+        return [range(min(start, stop), stop) for start, stop in zip(starts, stops)]
+
     def distance(self, one: int, other: int, limit: int) -> int:
         """The number of steps through the tree between two elements, counted up to ``limit``."""
         steps = 0

@@ -18,17 +18,15 @@ from pyspark.sql import functions as F
 from gridlume.llm.corpus import seeded_sample
 from gridlume.llm.html_blocks import Page
 from gridlume.llm.min_cut import source_side
-from gridlume.llm.page_layout import Layout
+from gridlume.llm.page_layout import HEADINGS, SENTENCE_ENDS, Layout
 from gridlume.runtime import ship_with_tasks
 
 ship_with_tasks(__name__)
 
-_HEADINGS = frozenset("h1 h2 h3 h4 h5 h6".split())
-_SENTENCE_ENDS = tuple(".!?…。！？\"”»")
-
-FEATURES = "bias log_chars link_share ends_sentence heading paragraph in_densest in_article in_frame".split()
-# The last features read the markup that also supplies the training labels, so their weights are not fitted.
-_N_FITTED = FEATURES.index("in_article")
+FEATURES = "bias log_chars link_share ends_sentence heading paragraph in_body in_inset in_article in_frame".split()
+# The training labels come from the markup. The last features read or overrule it, so their weights are not fitted.
+_N_FITTED = FEATURES.index("in_inset")
+_MARKUP_FEATURES = [FEATURES.index("in_article"), FEATURES.index("in_frame")]
 
 _CAPACITY_PER_NAT = 1000
 _FARTHEST = 12
@@ -41,25 +39,25 @@ class BlockClassifier:
     The default weights are prior beliefs that work without any fitting.
     """
 
-    weights: tuple[float, ...] = (-5.5, 0.6, -5.0, 0.5, 1.0, 1.2, 4.0, 3.0, -14.0)
+    weights: tuple[float, ...] = (-5.5, 0.6, -5.0, 0.5, 1.0, 1.2, 4.0, -10.0, 3.0, -14.0)
     smoothness: float = 2.0
 
 
 def block_features(page: Page) -> np.ndarray:
     """One row of ``FEATURES`` for each block.
 
-    ``in_article`` is 1 inside the page's marked article, -1 outside it, and 0 if there is none. A headline counts as
-    part of the text unless it is in a frame outside the article.
+    ``in_article`` is 1 inside the page's marked article, -1 outside it, and 0 if there is none. The headline counts as
+    part of the article even if it stands in a header.
     """
     layout, rows = Layout(page), []
-    for text, number, link_chars in page.blocks:
-        tag = page.elements[number].tag
-        wording = math.log(min(len(text), 1000)), link_chars / len(text), text.endswith(_SENTENCE_ENDS)
+    for number, (text, element, link_chars) in enumerate(page.blocks):
+        tag = page.elements[element].tag
+        wording = math.log(min(len(text), 1000)), link_chars / len(text), text.endswith(SENTENCE_ENDS)
         in_article = 1 if layout.in_article[number] else -layout.has_article
-        place = layout.in_densest[number], in_article, layout.in_frame[number]
-        if tag == "h1" and (layout.in_article[number] or not layout.in_frame[number]):
-            place = True, layout.has_article, False
-        rows.append((1, *wording, tag in _HEADINGS, tag == "p", *place))
+        place = layout.in_body[number], layout.in_inset[number], in_article, layout.in_frame[number]
+        if number == layout.headline:
+            place = True, False, layout.has_article, False
+        rows.append((1, *wording, tag in HEADINGS, tag == "p", *place))
     return np.array(rows, float).reshape(-1, len(FEATURES))
 
 
@@ -100,7 +98,7 @@ def fit_block_classifier(
         for batch in batches:
             for source in batch["html"].to_pylist():
                 features = block_features(Page(source or ""))
-                marked = features[(features[:, _N_FITTED:] > 0).any(axis=1)]
+                marked = features[(features[:, _MARKUP_FEATURES] > 0).any(axis=1)]
                 yield pa.record_batch({"features": pa.array(marked.tolist(), pa.list_(pa.float64()))})
 
     sample = seeded_sample(pages.select(F.make_valid_utf8("html").alias("html")), ["html"], sample_pages, seed)
@@ -126,8 +124,9 @@ def extract_main_text(pages: DataFrame, classifier: BlockClassifier = BlockClass
 
     Menus, headers, footers, sidebars, notices, adverts, forms, scripts, hidden elements and reader comments go.
     Character references are decoded, white space inside a block becomes one space, and blocks are joined in page order
-    by an empty line. A page of any length is read whole. Null, empty and contentless pages give the empty text. Every
-    row is handled on its own, so repeated rows stay repeated. Other columns pass through; one named ``text`` is replaced.
+    by an empty line. A page of any length is read whole. Null, empty and contentless pages give the empty text, and a
+    block that costs the same either way goes. Every row is handled on its own, so repeated rows stay repeated and an
+    empty table stays empty. Other columns pass through, nulls included; one named ``text`` is replaced.
     """
 
     @F.arrow_udf("string")

@@ -1,94 +1,226 @@
-"""What a page's element tree says about where its article is, and what merely frames it."""
+"""What a page's element tree says about where its article is, and what merely frames or interrupts it."""
 
 import re
+from collections import defaultdict
 from collections.abc import Callable, Iterable
+from itertools import accumulate
 
 from gridlume.llm.html_blocks import Element, Page
 from gridlume.runtime import ship_with_tasks
 
 ship_with_tasks(__name__)
 
+HEADINGS = frozenset("h1 h2 h3 h4 h5 h6".split())
+SENTENCE_ENDS = tuple(".!?…。！？\"”»")
+
 # Elements, and words in class names, ids and roles, that commonly mark what surrounds an article.
+# The stems are telling even as part of a longer word.
 _FRAME_TAGS = frozenset("aside dialog footer form header menu nav".split())
 _FRAME_WORDS = frozenset(
-    """ad ads advert advertisement advertising adverts alert banner breadcrumb breadcrumbs byline comment comments
-    complementary consent contentinfo cookie cookies copyright dialog disclaimer discussion foot footer header legal
-    login masthead menu meta modal nav navbar navigation newsletter notice pager pagination popup promo recommended
-    related replies reply respond search share sharing side sidebar signup social sponsor sponsored subscribe tags
-    teaser toolbar topbar widget""".split()
+    """ad ads alert byline complementary contentinfo dialog discussion foot legal login meta modal nav notice pager
+    recommended replies reply respond responses search share sharing side signup tags""".split()
+)
+_FRAME_STEMS = re.compile(
+    "advert|banner|breadcrumb|comment(?!ar)|consent|cookie|copyright|disclaimer|footer|header|masthead|menu|navbar|"
+    "navigation|newsletter|pagination|popup|promo|related|sidebar|social|sponsor|subscribe|teaser|toolbar|topbar|widget"
 )
 # Those that commonly mark the article itself.
 _ARTICLE_TAGS = frozenset("article main".split())
 _ARTICLE_WORDS = frozenset("article body content entry main post story text".split())
 
 _CONTAINER_TAGS = frozenset("article div form main section td".split())
+_RECORD_TAGS = frozenset("article div li section".split())
+_ITEM_TAGS = frozenset("caption dd dt li td th".split())
 _NAME_WORD = re.compile(r"[A-Z]?[a-z]+|[A-Z]+(?![a-z])")
 
+_LONGEST_LABEL = 60
+_MOST_RECORD_BLOCKS = 8
+_MOST_HEADER_BLOCKS = 4
+
 
 def _words(element: Element) -> set[str]:
     return {word.lower() for word in _NAME_WORD.findall(element.names)} if element.tag != "body" else set()
 
 
-class Layout:
-    """For each element of a page, whether it lies in a frame, in the densest element and in the marked article."""
+def _is_frame(element: Element, words: set[str]) -> bool:
+    return element.tag in _FRAME_TAGS or any(word in _FRAME_WORDS or _FRAME_STEMS.search(word) for word in words)
 
-    def __init__(self, page: Page):
-        self._page, self._elements = page, page.elements
-        words = list(map(_words, page.elements))
-
-        def marked(tags: frozenset[str], names: frozenset[str] = frozenset()) -> set[int]:
-            return {n for n, element in enumerate(page.elements) if element.tag in tags or not names.isdisjoint(words[n])}
 
-        frames, articles = marked(_FRAME_TAGS, _FRAME_WORDS), marked(_ARTICLE_TAGS, _ARTICLE_WORDS)
-        headlines = marked(frozenset(["h1"]))
-        frames -= self._wrappers(headlines | marked(_ARTICLE_TAGS) - frames)
-        self.in_frame = self._within(frames.__contains__)
+class Layout:
+    """Where each block of a page lies, and which of them, if any, is the ``headline``.
 
-        titled = {page.elements[number].parent for number in headlines}
-        densest = self._densest(favoured=[articles, titled])
-        self.in_densest = self._within(densest.__eq__)
+    ``in_frame`` and ``in_article`` are what the markup says. ``in_body`` and ``in_inset`` follow from the shape of the
+    tree, so they also serve pages whose tags and class names mean nothing.
+    """
 
-        around = articles & self._with_ancestors([densest])
-        article = max(around, key=lambda number: (page.elements[number].tag == "article", number), default=None)
+    def __init__(self, page: Page):
+        self._blocks, self._elements, self._spans = page.blocks, page.elements, page.spans()
+        self._tags = [page.elements[block.element].tag for block in page.blocks]
+        self._is_link = [2 * block.link_chars > len(block.text) for block in page.blocks]
+        frames, articles, landmarks = set(), set(), set()
+        for number, element in enumerate(page.elements):
+            words = _words(element)
+            if _is_frame(element, words):
+                frames.add(number)
+            if element.tag in _ARTICLE_TAGS:
+                landmarks.add(number)
+            if element.tag in _ARTICLE_TAGS or not _ARTICLE_WORDS.isdisjoint(words):
+                articles.add(number)
+
+        title = self._title(page.title, self._covered(frames), self._covered(landmarks))
+        self.in_frame = self._covered(frames - self._wrappers(frames, landmarks, title))
+        self._is_prose = [self._reads_as_prose(number) for number in range(len(page.blocks))]
+        self._n_prose = self._summed(self._is_prose)
+
+        records = self._records(title)
+        weights = [
+            0 if framed else (len(block.text) - block.link_chars) / (10 if repeated else 1)
+            for block, framed, repeated in zip(page.blocks, self.in_frame, self._covered(records))
+        ]
+        self._weight = self._summed(weights)
+        densest = self._densest(weights, articles, title)
+        around = self._with_ancestors(densest)
+        article = max(articles & around, key=lambda n: (page.elements[n].tag == "article", n), default=None)
         self.has_article = article is not None
-        self.in_article = self._within(lambda number: number == article)
-
-    def _within(self, is_chosen: Callable[[int], bool]) -> list[bool]:
-        inside = [is_chosen(0)]
-        for number, element in enumerate(self._elements[1:], 1):
-            inside.append(inside[element.parent] or is_chosen(number))
-        return inside
-
-    def _with_ancestors(self, numbers: Iterable[int]) -> set[int]:
-        found = set()
+        self.in_article = self._covered([article] if self.has_article else [])
+
+        in_record = self._covered(records - around)
+        body = {densest, *self._continuations(densest, in_record)}
+        self.in_body = self._covered(body)
+        self.in_inset = self._covered(records - around | self._insets(body, in_record))
+        self.headline = title if title is not None and self._heads(title, densest) else None
+        if self.headline is not None:
+            self._begin_body_at(self.headline, weights)
+
+    def _covered(self, numbers: Iterable[int]) -> list[bool]:
+        """For each block, whether it lies in one of these elements."""
+        changes = [0] * (len(self._blocks) + 1)
         for number in numbers:
-            while number not in found:
-                found.add(number)
-                number = self._elements[number].parent
+            changes[self._spans[number].start] += 1
+            changes[self._spans[number].stop] -= 1
+        return [depth > 0 for depth in accumulate(changes[:-1])]
+
+    def _summed(self, per_block: Iterable[float]) -> Callable[[int], float]:
+        """A function from an element to the total over its blocks."""
+        before = list(accumulate(per_block, initial=0))
+        return lambda number: before[self._spans[number].stop] - before[self._spans[number].start]
+
+    def _with_ancestors(self, number: int) -> set[int]:
+        found = {number}
+        while number:
+            found.add(number := self._elements[number].parent)
         return found
 
-    def _wrappers(self, landmarks: set[int]) -> set[int]:
-        """The containers of most of the page's text that are forms or hold a landmark, as in ``class="with-sidebar"``."""
-        chars = [0] * len(self._elements)
-        for block in self._page.blocks:
-            chars[block.element] += len(block.text)
-        for number in range(len(chars) - 1, 0, -1):
-            chars[self._elements[number].parent] += chars[number]
-        holders = self._with_ancestors(landmarks)
-        large = ((number, element.tag) for number, element in enumerate(self._elements) if 2 * chars[number] > chars[0])
-        return {number for number, tag in large if tag == "form" or (tag in _CONTAINER_TAGS and number in holders)}
-
-    def _densest(self, favoured: list[set[int]]) -> int:
-        """The element with most unlinked, unframed text just below it. Each set it is ``favoured`` in triples that."""
-        scores = [0.0] * len(self._elements)
-        for text, number, link_chars in self._page.blocks:
-            if not self.in_frame[number]:
-                for share in (self._elements[number].tag in _CONTAINER_TAGS, 0.8, 0.2):
-                    scores[number] += share * (len(text) - link_chars)
-                    if not number:
-                        break
-                    number = self._elements[number].parent
-        for numbers in favoured:
-            for number in numbers:
-                scores[number] *= 3
+    def _holder(self, number: int, n_blocks: int) -> int:
+        """The nearest element from ``number`` upwards that has more than ``n_blocks``, or else the page."""
+        while number and len(self._spans[number]) <= n_blocks:
+            number = self._elements[number].parent
+        return number
+
+    def _is_terse(self, block: int) -> bool:
+        text = self._blocks[block].text
+        return len(text) <= _LONGEST_LABEL and not text.endswith(SENTENCE_ENDS)
+
+    def _is_label(self, block: int) -> bool:
+        """Whether a block is a link, or a name, date or the like that stands by itself."""
+        tag = self._tags[block]
+        return self._is_link[block] or (self._is_terse(block) and tag not in HEADINGS and tag not in _ITEM_TAGS)
+
+    def _reads_as_prose(self, block: int) -> bool:
+        is_apart = self.in_frame[block] or self._is_link[block] or self._tags[block] in HEADINGS
+        return not (is_apart or self._is_terse(block))
+
+    def _title(self, page_title: str, in_frame: list[bool], in_landmark: list[bool]) -> int | None:
+        """The block most likely to be the headline: a top heading, or one that the page's title repeats."""
+        ranks = {}
+        for number, (block, tag) in enumerate(zip(self._blocks, self._tags)):
+            n_repeated = len(block.text) if tag in HEADINGS and block.text in page_title else 0
+            if tag == "h1" or 3 * n_repeated > len(page_title):
+                ranks[number] = not self._is_link[number], n_repeated, in_landmark[number] or not in_frame[number]
+        inside = [number for number in ranks if in_landmark[number]]
+        return max(inside or ranks, key=ranks.get, default=None)
+
+    def _wrappers(self, frames: set[int], landmarks: set[int], title: int | None) -> set[int]:
+        """What only looks like a frame, such as ``class="with-sidebar"`` or a form around the whole page."""
+        n_chars = self._summed(len(block.text) for block in self._blocks)
+        n_marked = self._summed(self._covered(landmarks - frames))
+        wrappers = set()
+        for number in frames:
+            tag, is_titled = self._elements[number].tag, title is not None and title in self._spans[number]
+            is_large = tag in _CONTAINER_TAGS and 2 * n_chars(number) > n_chars(0)
+            holds_landmark = 0 < n_marked(number) and n_marked(number) == n_marked(0)
+            if (is_titled and number in landmarks) or (is_large and (tag == "form" or is_titled or holds_landmark)):
+                wrappers.add(number)
+        return wrappers
+
+    def _records(self, title: int | None) -> set[int]:
+        """Small siblings of one shape that open with a label or close with a link, as comments and teasers do."""
+        shapes = defaultdict(list)
+        for number, (element, span) in enumerate(zip(self._elements, self._spans)):
+            if element.tag in _RECORD_TAGS and 1 < len(span) <= _MOST_RECORD_BLOCKS and title not in span:
+                if self._is_label(span[0]) or self._is_link[span[-1]]:
+                    first_name = element.names.partition(" ")[0]
+                    shapes[element.parent, first_name, self._tags[span[0]], self._tags[span[1]]].append(number)
+        return {number for siblings in shapes.values() if len(siblings) > 1 for number in siblings}
+
+    def _densest(self, weights: list[float], articles: set[int], title: int | None) -> int:
+        """The element with most weight just below it, favouring marked articles and the text that follows the title."""
+        scores, held = [0.0] * len(self._elements), defaultdict(float)
+        for block, tag, weight in zip(self._blocks, self._tags, weights):
+            scores[block.element] += weight * (tag in _CONTAINER_TAGS)
+            held[self._holder(self._elements[block.element].parent, 1)] += weight
+        for holder, weight in held.items():
+            scores[holder] += 0.8 * weight
+            scores[self._holder(holder, len(self._spans[holder]))] += 0.2 * weight
+        for number in articles:
+            scores[number] *= 3
+        if title is not None and True in self._is_prose[title:]:
+            opening = self._holder(self._blocks[self._is_prose.index(True, title)].element, 1)
+            scores[opening] *= 9 if self._n_prose(opening) > 1 else 3
         return max(range(len(scores)), key=scores.__getitem__)
+
+    def _continuations(self, densest: int, in_record: list[bool]) -> list[int]:
+        """Its siblings of running text: further sections of its kind, or the long body below a summary."""
+        own, own_span = self._elements[densest], self._spans[densest]
+        n_foreign = self._summed(repeated or self._is_label(number) for number, repeated in enumerate(in_record))
+        found = []
+        for number, (element, span) in enumerate(zip(self._elements, self._spans)):
+            if number and element.parent == own.parent and self._n_prose(number) > 2 * n_foreign(number):
+                is_alike = (element.tag, element.names) == (own.tag, own.names)
+                is_section = is_alike and (own.names or own.tag == "section")
+                carries_on = self._n_prose(number) > 1 and self._is_prose[span[0]]
+                outweighs = span.start >= own_span.stop and self._weight(number) > self._weight(densest)
+                if is_section or (carries_on and (is_alike or outweighs)):
+                    found.append(number)
+        return found
+
+    def _insets(self, body: set[int], in_record: list[bool]) -> set[int]:
+        """Boxes of links, bare text or records, as adverts are, in a body whose text is mostly in paragraphs."""
+        kinds = list(zip(self._blocks, self._tags, in_record))
+        n_foreign = self._summed(bool(repeated or block.link_chars or tag == "div") for block, tag, repeated in kinds)
+        n_paragraphs = self._summed(tag == "p" and not repeated for _, tag, repeated in kinds)
+        insets = {
+            number
+            for number, element in enumerate(self._elements)
+            if element.parent in body and element.tag in ("div", "section")
+            if n_foreign(number) and n_paragraphs(number) < 2
+        }
+        in_paragraphs = (tag == "p" and not boxed for tag, boxed in zip(self._tags, self._covered(insets)))
+        n_chars = self._summed(len(block.text) * counts for block, counts in zip(self._blocks, in_paragraphs))
+        return insets if sum(map(self._weight, insets)) < sum(map(n_chars, body)) else set()
+
+    def _heads(self, title: int, densest: int) -> bool:
+        """Whether the title belongs to the body, unlike a site's name above a menu."""
+        span = self._spans[densest]
+        if title in span or self.in_article[title]:
+            return True
+        is_near = not self.in_frame[title] or self.in_body.index(True) - title <= _MOST_HEADER_BLOCKS
+        return title < span.start and is_near and not self._is_link[title]
+
+    def _begin_body_at(self, headline: int, weights: list[float]) -> None:
+        """Extend the body up to a headline above it, or cut off what little precedes a headline within it."""
+        start = self.in_body.index(True)
+        if headline < start:
+            self.in_body[headline:start] = [True] * (start - headline)
+        elif sum(weights[start:headline]) < sum(weights[headline:]):
+            self.in_body[start:headline] = [False] * (headline - start)

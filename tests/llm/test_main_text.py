@@ -12,6 +12,7 @@ from gridlume.llm.main_text import BlockClassifier, extract_main_text, fit_block
 from gridlume.llm.min_cut import source_side
 from gridlume.sources.tables import scan
 from tests.llm.corpora import in_any_order, prose, stored_rows, with_clashing_columns
+from tests.llm.sites import MARKUP_STYLES, Site
 from tests.rows import tuples
 
 FIRST, SECOND, OTHER = (prose(random.Random(seed), 40) for seed in range(3))
@@ -61,6 +62,25 @@ def test_the_article_is_found_in_layouts_that_the_classifier_has_not_seen(fitted
     assert [main_text(LAYOUTS[layout], classifier) for classifier in (fitted, BlockClassifier())] == [ARTICLE_TEXT] * 2
 
 
+@pytest.mark.parametrize("style", MARKUP_STYLES)
+def test_accuracy_on_random_templates_that_the_classifier_has_not_seen(fitted, style):
+    n_right = n_found = n_wanted = 0
+    for seed in range(200):
+        source, wanted = Site(style, seed).page()
+        found = main_text(source, fitted).split("\n\n")
+        n_right += sum(len(block) for block in found if block in wanted)
+        n_found, n_wanted = n_found + sum(map(len, found)), n_wanted + sum(map(len, wanted))
+    assert n_right >= 0.98 * n_found and n_right >= 0.995 * n_wanted
+
+
+def test_any_soup_of_tags_gives_text_without_markup():
+    draw = random.Random(0)
+    tags = "a article div form h1 h2 header li main nav p section table td title".split()
+    parts = [*(f"<{tag}>" for tag in tags), *(f"</{tag}>" for tag in tags), '<a href="/">', '<div class="ad">']
+    for _ in range(3000):
+        assert "<" not in main_text("".join(draw.choices([*parts, *["Word", FIRST] * 5], k=draw.randrange(40))))
+
+
 def test_neighbours_decide_a_doubtful_block():
     page = f'<div><p>{FIRST}</p><p><a href="/x">a cited study</a></p><p>{SECOND}</p></div>'
     assert "a cited study" in main_text(page)
