@@ -45,7 +45,7 @@ class QualitySettings:
     min_words: int = 20
     max_repeat_percent: int = 30
     n_trees: int = 200
-    points_per_tree: int = 64
+    points_per_tree: int = 16
     sample_size: int = 20_000
     false_drop_cost: float = 1.0
     seed: int = 0

@@ -4,6 +4,7 @@ import random
 from collections import Counter
 
 import numpy as np
+import pytest
 from pyspark.sql import functions as F
 
 from gridlume.llm import queries
@@ -38,14 +39,22 @@ def test_held_out_labels_are_predicted(spark, sample_dir):
     judged = judge_quality(scan(spark, sample_dir, "documents"), labels.where(~is_held_out))
     tested = judged.where(~F.col("base_failed")).join(labels.where(is_held_out), "doc_id")
     kept_share = dict(tuples(tested.groupBy("quality").agg(F.avg(F.col("kept").cast("int")).alias("share"))))
-    assert kept_share[1] >= 0.98 and kept_share[0] <= 0.2
+    assert kept_share[1] >= 0.98 and kept_share[0] <= 0.05
 
 
 def test_the_forest_isolates_outliers_first():
     points = np.vstack([np.random.default_rng(0).normal(size=(1000, 3)), [[8, 0, 0], [0, -8, 8]]])
     scores = IsolationForest.fit(points, n_trees=200, points_per_tree=256, seed=0).scores(points)
     assert set(np.argsort(scores)[-2:]) == {1000, 1001} and np.median(scores) < 0.5
-    assert np.ptp(IsolationForest.fit(np.ones((50, 3)), 5, 16, seed=0).scores(points)) == 0
+
+
+def test_a_point_is_anomalous_in_a_feature_that_never_varied_in_the_sample():
+    sample = np.random.default_rng(0).normal(size=(1000, 2)) * [1, 0]
+    probes = np.array([[0, 0], [0, 0.01], [0, 30]])
+    usual, nearly_usual, novel = IsolationForest.fit(sample, 100, 64, seed=0).scores(probes)
+    assert usual < nearly_usual < 0.5 and novel > 0.8
+    same, other, _ = IsolationForest.fit(np.zeros((50, 2)), 5, 16, seed=0).scores(probes)
+    assert same == pytest.approx(0.5) and other > 0.8
 
 
 def test_the_threshold_weighs_the_two_kinds_of_error(spark):
