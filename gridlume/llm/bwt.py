@@ -48,7 +48,7 @@ class _Insertions(NamedTuple):
 
 
 def _range_minima(values: np.ndarray, *bounds: np.ndarray) -> np.ndarray:
-    """One row of minima for the ranges from the first bounds to the second, one from the second to the third, and so on."""
+    """One row of minima for the ranges between each array of ``bounds`` and the next."""
     # Taken backwards, ascending ranges leave nothing to reduce between one range and the next.
     minima = np.minimum.reduceat(values, np.stack(bounds, axis=1)[::-1].ravel())
     return minima.reshape(-1, len(bounds))[::-1, :-1].T.astype(np.int16)
@@ -57,8 +57,8 @@ def _range_minima(values: np.ndarray, *bounds: np.ndarray) -> np.ndarray:
 class _Ranker:
     """Follows one pass over the transform and works out the next step's insertions.
 
-    Suffix ``cX`` belongs where the rank of the symbol ``c`` before ``X`` says. Its neighbours come from the previous and
-    next ``c`` in the transform, and it shares with them one symbol more than the least common prefix in between.
+    Suffix ``cX`` belongs where the rank of the symbol ``c`` before ``X`` says. Its neighbours come from the previous
+    and next ``c`` in the transform, and it shares with them one symbol more than the least common prefix in between.
     """
 
     def __init__(self, n_insertions: int):
@@ -131,7 +131,9 @@ class _ColumnFiles:
     def _blocks(self, new_rows: np.ndarray, names: list[str]) -> Iterator[tuple[int, _Block]]:
         """Each block's first row and stored values, with gaps at ``new_rows``; a column not yet stored is zero."""
         with ExitStack() as stack:
-            sources = {name: stack.enter_context(self._files.open_input_stream(path)) for name, path in self._paths.items()}
+            sources = {
+                name: stack.enter_context(self._files.open_input_stream(path)) for name, path in self._paths.items()
+            }
             n_rows = self._n_rows + len(new_rows)
             for start in range(0, n_rows, self._block_rows):
                 is_old = np.ones(min(self._block_rows, n_rows - start), bool)
@@ -176,7 +178,7 @@ class _ColumnFiles:
 
 
 def suffix_array(strings: np.ndarray, shortest: int, folder: str, block_rows: int = BLOCK_ROWS) -> SuffixArray:
-    """Sort all suffixes of ``strings``, a byte matrix padded with ``END``, and list those of ``shortest`` bytes or more.
+    """Sort all suffixes of ``strings``, a byte matrix padded with ``END``; list those of ``shortest`` bytes or more.
 
     Equal suffixes follow the order of their strings, longest first. A common prefix is that with the preceding suffix
     of any length. The files are kept in a subfolder of the URI ``folder`` that belongs to this call alone.

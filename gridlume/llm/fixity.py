@@ -38,7 +38,9 @@ def merkle_trees(
     """Read every byte of the named replica folders once, and hash records and offset ranges up to one root per file."""
     if not replicas or range_bytes < 1 or fan_out < 2:
         raise ValueError("a tree needs a replica, a positive range_bytes and a fan_out of at least 2")
-    scans = (read_warc(spark, folder, payloads=False).withColumn("replica", F.lit(name)) for name, folder in replicas.items())
+    scans = (
+        read_warc(spark, folder, payloads=False).withColumn("replica", F.lit(name)) for name, folder in replicas.items()
+    )
     records = reduce(DataFrame.unionByName, scans).withColumnRenamed("sha256", "digest").drop("payload", "record_type")
     levels, spans = [materialized(records)], [1]
     while spans[-1] < _LARGEST_FILE:
@@ -84,7 +86,8 @@ def audit(trees: MerkleTrees) -> DataFrame:
     - ``altered``: the record is sound in itself, but outvoted.
     - ``disputed``: sound versions tie, so none can be called right.
 
-    Healthy or empty replicas give no rows. A single replica is checked against its own checksums only.
+    Healthy or empty replicas give no rows. A single replica is checked against its own checksums only. Records are
+    told apart by file and offset alone, so repeated, empty and very long pages are audited like any other.
     """
     place, intact = ["file", "offset"], F.col("intact")
     votes = F.count_if("intact").over(Window.partitionBy(*place, "digest"))
@@ -97,7 +100,9 @@ def audit(trees: MerkleTrees) -> DataFrame:
         .agg(F.max(version).alias("best"), F.collect_list(version.withField("intact", intact)).alias("versions"))
     )
     best, replica, own = F.col("best"), F.col("replica"), F.col("own")
-    is_tied = F.exists("versions", lambda other: (other["votes"] == best["votes"]) & (other["digest"] != best["digest"]))
+    is_tied = F.exists(
+        "versions", lambda other: (other["votes"] == best["votes"]) & (other["digest"] != best["digest"])
+    )
     right = F.when((best["votes"] > 0) & ~is_tied, best)
     problem = (
         F.when(own.isNull(), F.when(best["votes"] > 0, "missing"))

@@ -38,8 +38,8 @@ class Recipe:
     seed: int = 0
 
     def __post_init__(self) -> None:
-        amounts = [*self.weights.values(), self.default_weight, self.total_tokens or 0, self.corpus_share, self.max_epochs]
-        if not all(0 <= amount < float("inf") for amount in amounts):
+        amounts = self.default_weight, self.total_tokens or 0, self.corpus_share, self.max_epochs
+        if not all(0 <= amount < float("inf") for amount in (*amounts, *self.weights.values())):
             raise ValueError("weights, budgets and epochs must be finite and not negative")
         if not all(isinstance(path, tuple) and 1 <= len(path) <= len(LEVELS) for path in self.weights):
             raise ValueError(f"a path is a tuple of the first one, two or three of {LEVELS}")
@@ -112,31 +112,38 @@ def _token_prefixes(counted: DataFrame, plan: DataFrame, seed: int) -> DataFrame
     def tokens_before(order: WindowSpec) -> Column:
         return F.sum(n_tokens).over(order.rowsBetween(Window.unboundedPreceding, 0)) - n_tokens
 
-    slices = drawn.groupBy(*part).agg(F.sum(n_tokens).alias("n_tokens"))
-    slices = slices.select(*part, tokens_before(Window.partitionBy("leaf", "epoch").orderBy("slice")).alias("slice_offset"))
+    slice_offset = tokens_before(Window.partitionBy("leaf", "epoch").orderBy("slice")).alias("slice_offset")
+    slices = drawn.groupBy(*part).agg(F.sum(n_tokens).alias("n_tokens")).select(*part, slice_offset)
     within = tokens_before(Window.partitionBy(*part).orderBy("draw", "key"))
     offset = epoch * F.col("leaf_tokens") + F.col("slice_offset") + within
-    placed = drawn.join(slices, part).withColumn("token_offset", offset)
-    return placed.where(F.col("token_offset") < F.col("budget")).select("key", "leaf", "epoch", "n_tokens", "token_offset")
+    return (
+        drawn.join(slices, part)
+        .withColumn("token_offset", offset)
+        .where(F.col("token_offset") < F.col("budget"))
+        .select("key", "leaf", "epoch", "n_tokens", "token_offset")
+    )
 
 
 def mix(docs: DataFrame, recipe: Recipe, n_tokens: Column | None = None) -> DataFrame:
     """The mixture: each chosen row of ``docs`` once for every epoch in which it is read.
 
     Adds ``domain``, ``epoch`` from 0, ``n_tokens`` and ``token_offset``, the tokens that its leaf read before it; these
-    replace input columns of the same names. Documents stay whole, so a leaf overshoots by less than one document. If the
-    corpus cannot fill the budget, all that may be read is. ``n_tokens`` defaults to the default tokenizer's count.
+    replace input columns of the same names. Documents stay whole, so a leaf overshoots by less than one document. If
+    the corpus cannot fill the budget, all that may be read is. ``n_tokens`` defaults to the default tokenizer's count.
 
-    Documents without tokens, such as null or empty texts, are left out. Null ids, languages and sources are values like
-    any other. Rows equal in id, text, language and source count as one document. The same rows and seed give the same
-    mixture in any layout, and an empty table gives an empty one.
+    Documents without tokens, such as null or empty texts, are left out; long ones are counted whole. Null ids,
+    languages and sources are values like any other. Rows equal in id, text, language and source count as one document,
+    and documents whose draws tie are ordered by those values. The same rows and seed give the same mixture in any
+    layout, and an empty table gives an empty one.
     """
     if n_tokens is None:
         n_tokens = F.length(token_ids(docs.sparkSession)(F.col("text"))) / TOKEN_BYTES
     key = F.concat_ws(" ", "doc_id", F.xxhash64("text", F.to_json(recipe.leaf()))).alias("key")
     counted = docs.select(key, recipe.leaf().alias("leaf"), n_tokens.cast("long").alias("n_tokens"))
     counted = materialized(counted.where(F.col("n_tokens") > 0).distinct())
-    sizes = materialized(counted.groupBy("leaf").agg(F.sum("n_tokens").alias("leaf_tokens"), F.count("*").alias("n_documents")))
+    sizes = materialized(
+        counted.groupBy("leaf").agg(F.sum("n_tokens").alias("leaf_tokens"), F.count("*").alias("n_documents"))
+    )
     plan = materialized(sizes.join(leaf_budgets(sizes, recipe), "leaf").where(F.col("budget") > 0))
 
     rows = one_per_key(docs.select(key, other_columns(docs).alias("row")), ["key"])

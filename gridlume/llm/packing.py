@@ -48,11 +48,12 @@ def token_pieces(
 ) -> DataFrame:
     """Each document's ids and ``end_id``, cut only if longer than ``capacity``, and then into pieces of that length.
 
-    Returns ``doc_id``, ``piece`` from 0, ``start``, ``length`` and ``token_ids`` as little-endian 32-bit numbers. A null
-    or empty text is one piece of just ``end_id``. Every row counts, also a repeated one or one without ``doc_id``.
+    Returns ``doc_id``, ``piece`` from 0, ``start``, ``length`` and ``token_ids`` as little-endian 32-bit numbers. A
+    null or empty text is one piece of just ``end_id``. Every row counts, also a repeated one or one without ``doc_id``.
     Other columns are ignored.
     """
-    ids = F.concat(token_ids(docs.sparkSession, tokenizer_file)(F.col("text")), F.lit(end_id.to_bytes(TOKEN_BYTES, "little")))
+    encoded = token_ids(docs.sparkSession, tokenizer_file)
+    ids = F.concat(encoded(F.col("text")), F.lit(end_id.to_bytes(TOKEN_BYTES, "little")))
     piece_bytes = capacity * TOKEN_BYTES
     starts = F.sequence(F.lit(1), F.length("ids"), F.lit(piece_bytes))
     cut = F.posexplode(F.transform(starts, lambda start: F.substring("ids", start, piece_bytes)))
@@ -132,13 +133,16 @@ def pack(pieces: DataFrame, settings: PackingSettings = PackingSettings()) -> Pa
     """
     capacity = settings.capacity
     # Storing the rows fixes their keys, so a retried task cannot number them differently.
-    stored = materialized(pieces.select(F.monotonically_increasing_id().alias("piece_key"), other_columns(pieces).alias("row")))
+    stored = materialized(
+        pieces.select(F.monotonically_increasing_id().alias("piece_key"), other_columns(pieces).alias("row"))
+    )
     n_partitions = max(1, math.ceil(stored.count() / settings.partition_pieces))
     lengths = stored.select("piece_key", F.col("row.length").cast("long").alias("length"))
     dealt = lengths.where(F.col("length").between(1, capacity)).withColumn(
         "partition", F.pmod(F.xxhash64(F.lit(settings.seed), "piece_key"), F.lit(n_partitions))
     )
-    placements = materialized(dealt.groupBy("partition").applyInArrow(lambda rows: _packed(rows, capacity), _PLACEMENTS))
+    partitions = dealt.groupBy("partition")
+    placements = materialized(partitions.applyInArrow(lambda rows: _packed(rows, capacity), _PLACEMENTS))
 
     for exchange_no in range(settings.n_exchanges):
         pairs = materialized(_pairs(placements, exchange_no, n_partitions, settings.seed))

@@ -38,7 +38,8 @@ def line_dedup(spark: SparkSession, data_dir: str) -> DataFrame:
 
 def minhash_dedup(spark: SparkSession, data_dir: str) -> DataFrame:
     """Each document's group of near duplicates, by three-word shingles and a Jaccard similarity of 0.85."""
-    return near_duplicate_documents(scan(spark, data_dir, "documents"), MinHashSettings(shingle_words=3, threshold=0.85))
+    settings = MinHashSettings(shingle_words=3, threshold=0.85)
+    return near_duplicate_documents(scan(spark, data_dir, "documents"), settings)
 
 
 def embedding_dedup(spark: SparkSession, data_dir: str) -> DataFrame:

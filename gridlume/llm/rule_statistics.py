@@ -44,7 +44,7 @@ def _in_repeated_window(words: Words, text_numbers: np.ndarray) -> np.ndarray:
 
 def _counts(texts: pa.Array) -> dict[str, np.ndarray]:
     words = Words(texts)
-    text_numbers = words.text_numbers()
+    text_numbers, lengths = words.text_numbers(), pc.utf8_length(words.vocabulary)
 
     def total(per_word: pa.Array) -> np.ndarray:
         return words.totals(per_word.to_numpy(zero_copy_only=False)[words.codes])
@@ -54,13 +54,13 @@ def _counts(texts: pa.Array) -> dict[str, np.ndarray]:
     lines = [[line for line in text.split(b"\n") if line.strip()] for text in texts.cast(pa.binary()).to_pylist()]
     return {
         "n_words": words.counts,
-        "word_chars": total(pc.utf8_length(words.vocabulary)),
+        "word_chars": total(lengths),
         "n_symbols": total(pc.count_substring_regex(words.vocabulary, _SYMBOL)),
         "n_dup_lines": np.array([len(own) - len(set(own)) for own in lines]),
         "n_repeat_words": words.totals(_in_repeated_window(words, text_numbers)),
         "n_lines": np.array([len(own) for own in lines]),
         "n_letterless_words": words.counts - total(pc.match_substring_regex(words.vocabulary, r"\pL")),
-        "n_upper_words": total(pc.and_(pc.utf8_is_upper(words.vocabulary), pc.greater(pc.utf8_length(words.vocabulary), 2))),
+        "n_upper_words": total(pc.and_(pc.utf8_is_upper(words.vocabulary), pc.greater(lengths, 2))),
         "n_exclamations": total(pc.count_substring(words.vocabulary, "!")),
         "n_stuttered_words": words.totals(stutters),
     }
@@ -70,9 +70,9 @@ def rule_statistics(docs: DataFrame) -> DataFrame:
     """Each row's ``doc_id``, ``text_hash`` and ``STATISTICS`` over its whole text, all 0 for a null or empty one.
 
     Words are runs without ASCII white space, and ``word_chars`` their code points. ``n_symbols`` counts the characters
-    ``#*$%&|<>``. Lines count if they hold a word, as duplicates if equal to an earlier line. ``n_repeat_words`` are those
-    in any window of eight words that the text holds twice or more. Upper-case words have three characters or more, and
-    a stuttered word equals the one before it.
+    ``#*$%&|<>``. Lines count if they hold a word, as duplicates if equal to an earlier line. ``n_repeat_words`` are
+    those in any window of eight words that the text holds twice or more. Upper-case words have three characters or
+    more, and a stuttered word equals the one before it.
     """
 
     def count(batches: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:

@@ -18,6 +18,7 @@ bytes of text.
 
 import hashlib
 import math
+from collections.abc import Callable
 from dataclasses import dataclass
 
 import numpy as np
@@ -46,7 +47,6 @@ _REPEAT = np.dtype([("segment_no", "<u4"), ("first_window", "u1"), ("last_window
 
 _NOBODY = np.iinfo(np.int64).max
 _BYTES_PER_ROW = 64
-_SHARDS_PER_TASK = 4
 
 
 def _parcels(kind: str, sender: int, addresses: np.ndarray, record_type: np.dtype, *fields: np.ndarray) -> pa.Table:
@@ -217,7 +217,7 @@ class _Search:
 
 
 def remove_repeated_substrings(
-    docs: DataFrame, min_bytes: int = 50, shard_bytes: int = 2 * 2**20, common_key: int = 8192
+    docs: DataFrame, min_bytes: int = 50, shard_bytes: int = 2 * 2**20, shards_per_task: int = 4, common_key: int = 8192
 ) -> DataFrame:
     """Remove every byte covered by ``min_bytes`` consecutive bytes that also occur in a document with a smaller id.
 
@@ -227,8 +227,9 @@ def remove_repeated_substrings(
 
     A null text is empty. Repeats within one document stay, and rows with the same id, repeated or not, take nothing
     from each other. A row without ``doc_id`` is left whole and matches nothing. Other columns are ignored, and an empty
-    table gives an empty result. A task holds about ``shard_bytes`` of text, or one longer text, and a key counts as
-    very common from ``common_key`` occurrences; the result depends on neither.
+    table gives an empty result. A task works through ``shards_per_task`` shards, one at a time, each with about
+    ``shard_bytes`` of text or one longer text. A key counts as very common from ``common_key`` occurrences. The result
+    depends on none of these.
     """
     if not (20 <= min_bytes <= 200 and 2 <= common_key <= _GREATEST_COUNT):
         raise ValueError(f"min_bytes must lie between 20 and 200, and common_key between 2 and {_GREATEST_COUNT}")
@@ -236,11 +237,8 @@ def remove_repeated_substrings(
     text = F.make_valid_utf8(F.coalesce("text", F.lit(""))).cast("binary")
     texts = docs.select(F.col("doc_id").cast("long").alias("doc_id"), text.alias("text"))
     draw, n_bytes = F.xxhash64("doc_id", "text"), F.col("n_bytes")
-    digests = materialized(
-        texts.select(
-            "doc_id", draw.alias("draw"), F.length("text").alias("n_bytes"), F.unhex(F.sha2("text", 256)).alias("digest")
-        )
-    )
+    facts = {"draw": draw, "n_bytes": F.length("text"), "digest": F.unhex(F.sha2("text", 256))}
+    digests = materialized(texts.withColumns(facts).drop("text"))
     total = digests.agg(F.sum(n_bytes.cast("long") + _BYTES_PER_ROW)).first()[0] or 0
     n_shards = max(math.ceil(total / shard_bytes), shuffle_partitions(spark))
     search = _Search(Segmenter(min_bytes), n_shards, common_key, uri_of(spark, work_folder(spark, "transforms")))
@@ -256,15 +254,20 @@ def remove_repeated_substrings(
     )
     copies = materialized(copies)
 
-    n_tasks = max(math.ceil(n_shards / _SHARDS_PER_TASK), shuffle_partitions(spark))
+    n_tasks = max(math.ceil(n_shards / shards_per_task), shuffle_partitions(spark))
 
     def delivered(rows: DataFrame) -> GroupedData:
         return rows.repartitionById(n_tasks, "address").groupBy("address")
 
     # The three passes over the shards read one and the same shuffle of the texts.
     shards = delivered(texts.withColumn("address", F.pmod(draw, F.lit(n_shards)).cast("int")))
-    keys = shards.cogroup(delivered(copies)).applyInArrow(lambda at, own, mail: search.report_keys(at, own, mail), _PARCELS)
-    known = copies.unionByName(delivered(keys).applyInArrow(lambda at, mail: search.count_keys(at, mail), _PARCELS))
-    sent = shards.cogroup(delivered(known)).applyInArrow(lambda at, own, mail: search.send_segments(at, own, mail), _PARCELS)
-    answers = known.unionByName(delivered(sent).applyInArrow(lambda at, mail: search.find_repeats(at, mail), _PARCELS))
+
+    def in_shards(task: Callable[..., pa.Table], parcels: DataFrame) -> DataFrame:
+        return shards.cogroup(delivered(parcels)).applyInArrow(lambda key, own, mail: task(key, own, mail), _PARCELS)
+
+    def in_collections(task: Callable[..., pa.Table], parcels: DataFrame) -> DataFrame:
+        return delivered(parcels).applyInArrow(lambda key, mail: task(key, mail), _PARCELS)
+
+    known = copies.unionByName(in_collections(search.count_keys, in_shards(search.report_keys, copies)))
+    answers = known.unionByName(in_collections(search.find_repeats, in_shards(search.send_segments, known)))
     return shards.cogroup(delivered(answers)).applyInArrow(lambda own, mail: search.cut(own, mail), _RESULT)

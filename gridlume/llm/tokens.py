@@ -23,7 +23,7 @@ TOKEN_BYTES = 4
 DEFAULT_TOKENIZER = "word_bpe_49k.json"
 
 _REMEMBERED_WORDS = 600_000
-# Latin and Cyrillic letters, which no normalisation merges with their neighbours, and the marks that often follow a word.
+# Latin and Cyrillic letters, which no normalisation merges with their neighbours, and marks that often follow a word.
 _LETTERS = [letter for letter in map(chr, [*range(0x41, 0x180), *range(0x400, 0x460)]) if letter.isalpha()]
 _STOPS = "!,.:;?"
 _PROBE = "It's  2 o'clock,\n\tÉté… (a-b) \r\n x\x0by\x0cz McDonald, WHY?! Übermäßig. Жизнь: "
@@ -41,7 +41,7 @@ def _packed(ids: list[int]) -> bytes:
 
 
 class _PlainWords:
-    """Hands words of letters and closing stops straight to a tokenizer's model, with each letter prepared in advance."""
+    """Hands words of letters and closing stops straight to a tokenizer's model, each letter prepared in advance."""
 
     def __init__(self, tokenizer: Tokenizer):
         self._tokenize, self._spellings = tokenizer.model.tokenize, {}
@@ -96,7 +96,8 @@ class _Encoder:
         return plain if agrees and all(plain.ids(f"a{content}") is None for content in added) else None
 
     def _ids(self, texts: list[str]) -> list[bytes]:
-        return [_packed(encoding.ids) for encoding in self._tokenizer.encode_batch_fast(texts, add_special_tokens=False)]
+        encodings = self._tokenizer.encode_batch_fast(texts, add_special_tokens=False)
+        return [_packed(encoding.ids) for encoding in encodings]
 
     def _word_ids(self, words: list[str]) -> list[bytes]:
         quick = list(map(self._shortcut.ids, words)) if self._shortcut else [None] * len(words)
@@ -116,8 +117,8 @@ class _Encoder:
         unknown = [number for number, known in enumerate(ids) if known is None]
         for number, encoded in zip(unknown, self._word_ids([vocabulary[number] for number in unknown])):
             ids[number] = self._ids_of_word[vocabulary[number]] = encoded
-        per_text = pa.ListArray.from_arrays(words.offsets.astype(np.int32), pa.array(ids, pa.binary()).take(words.codes))
-        return pc.binary_join(per_text, b"")
+        per_word = pa.array(ids, pa.binary()).take(words.codes)
+        return pc.binary_join(pa.ListArray.from_arrays(words.offsets.astype(np.int32), per_word), b"")
 
 
 def token_ids(spark: SparkSession, tokenizer_file: str | None = None) -> Callable[[Column], Column]:

@@ -34,7 +34,8 @@ def with_clashing_columns(rows: DataFrame) -> DataFrame:
 
 
 def stored_rows(data_dir: str, table: str, *columns: str) -> list[tuple]:
-    return [tuple(row.values()) for row in pq.read_table(f"{data_dir}/{table}.parquet", columns=list(columns)).to_pylist()]
+    stored = pq.read_table(f"{data_dir}/{table}.parquet", columns=list(columns))
+    return [tuple(row.values()) for row in stored.to_pylist()]
 
 
 def in_any_order(rows: DataFrame | Iterable[tuple]) -> list[tuple]:

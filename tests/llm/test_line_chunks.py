@@ -19,7 +19,8 @@ def lines(seed: int, n_lines: int) -> list[str]:
 def test_result_equals_a_sequential_pass_over_the_chunks(spark, sample_dir):
     texts = dict(stored_rows(sample_dir, "documents", "doc_id", "text"))
     seen, kept = set(), defaultdict(list)
-    for doc_id, first, size in tuples(line_chunks(scan(spark, sample_dir, "documents")), "doc_id", "first_line", "n_lines"):
+    chunks = line_chunks(scan(spark, sample_dir, "documents"))
+    for doc_id, first, size in tuples(chunks, "doc_id", "first_line", "n_lines"):
         chunk = tuple(texts[doc_id].split("\n")[first - 1 : first - 1 + size])
         kept[doc_id] += () if chunk in seen else chunk
         seen.add(chunk)

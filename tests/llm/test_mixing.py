@@ -28,7 +28,8 @@ SUPPLY = {"web en big": 1000, "web en small": 10, "web fr big": 1000, "books en
     ],
 )
 def test_budgets_worked_out_by_hand(spark, recipe, expected):
-    sizes = spark.createDataFrame([(path.split(), n) for path, n in SUPPLY.items()], "leaf array<string>, leaf_tokens long")
+    leaves = [(path.split(), n_tokens) for path, n_tokens in SUPPLY.items()]
+    sizes = spark.createDataFrame(leaves, "leaf array<string>, leaf_tokens long")
     budgets = {" ".join(leaf): budget for leaf, budget in leaf_budgets(sizes, recipe).collect()}
     assert [budgets.get(path, 0) for path in SUPPLY] == expected
 

@@ -72,7 +72,8 @@ def test_the_sample_is_packed_whole_and_tightly(spark, sample_dir):
     for doc_id, text in stored_rows(sample_dir, "documents", "doc_id", "text"):
         ids = np.array([*tokenizer.encode(text, add_special_tokens=False).ids, 1], "<u4")
         for piece, start in enumerate(range(0, len(ids), 4096)):
-            expected.append((doc_id, piece, start, len(ids[start : start + 4096]), zlib.crc32(ids[start : start + 4096])))
+            own = ids[start : start + 4096]
+            expected.append((doc_id, piece, start, len(own), zlib.crc32(own)))
     placed = queries.best_fit_packing(spark, sample_dir)
     assert tuples(placed, "doc_id", "piece", "start", "length", "ids_crc32") == sorted(expected)
     assert checked_sequence_count(placed, 4096) <= sum(row[3] for row in expected) / 4096 + 2
@@ -89,11 +90,12 @@ def test_exchanges_close_gaps_and_leave_certified_partitions_alone(spark):
 
 
 def test_odd_rows_come_back_from_the_sequences(spark):
-    rows = [(1, None), (2, ""), (None, "a"), (3, "a a a"), (3, "a a a"), (4, "a " * 7), (5, "a " * 8), (6, "a " * 20_000)]
+    rows = [(1, None), (2, ""), (None, "a"), (3, "a a a"), (3, "a a a")]
+    rows += [(4, "a " * 7), (5, "a " * 8), (6, "a " * 20_000)]
     pieces = token_pieces(with_clashing_columns(documents(spark, rows)), capacity=8)
     placed = pack(with_clashing_columns(pieces), PackingSettings(capacity=8)).pieces
-    expected = [(1, 0, 1), (2, 0, 1), (None, 0, 2), (3, 0, 4), (3, 0, 4), (4, 0, 8), (5, 0, 8), (5, 8, 1), (6, 20_000, 1)]
-    expected += [(6, start, 8) for start in range(0, 20_000, 8)]
+    expected = [(1, 0, 1), (2, 0, 1), (None, 0, 2), (3, 0, 4), (3, 0, 4), (4, 0, 8), (5, 0, 8), (5, 8, 1)]
+    expected += [*((6, start, 8) for start in range(0, 20_000, 8)), (6, 20_000, 1)]
     assert in_any_order(placed.select("doc_id", "start", "length")) == in_any_order(expected)
     assert checked_sequence_count(placed, 8) == 2504
     joined = dict(tuples(sequences(placed), "sequence_id", "token_ids"))

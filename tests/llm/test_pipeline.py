@@ -26,7 +26,8 @@ def test_each_stage_removes_its_own_kind_of_document_and_nothing_else(spark, tmp
     texts |= {100: None, 101: "", 102: "spam " * 50}
     texts |= {number: prose(draw, 60).replace(" ", "### ") for number in (103, 104, 105)}
     texts |= {200: texts[3], 300: texts[4].replace(".", " indeed.")}
-    rows = [(n, text, ["en", "fr", None][n % 3], ["src0", "src0", "src5", None][n % 4], None) for n, text in texts.items()]
+    langs, sources = ["en", "fr", None], ["src0", "src0", "src5", None]
+    rows = [(n, text, langs[n % 3], sources[n % 4], None) for n, text in texts.items()]
     rows += [rows[0], (None, prose(draw, 40), "en", "src1", 1)]
     data_dir = write_corpus(spark, tmp_path, rows, [(103, 0), *((number, 1) for number in range(50))])
 

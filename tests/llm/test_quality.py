@@ -68,7 +68,8 @@ def test_the_threshold_weighs_the_two_kinds_of_error(spark):
 def test_odd_rows_and_the_bounds_of_the_rules(spark):
     draw = random.Random(0)
     phrase, long = prose(draw, 9), prose(draw, 400_000)
-    texts = [None, "", " \n\n ", "a\xa0b \x1c #<é>", "x\n \nx\n \nx \nx", "a " * 8, "a " * 9, prose(draw, 19), prose(draw, 20)]
+    texts = [None, "", " \n\n ", "a\xa0b \x1c #<é>", "x\n \nx\n \nx \nx", "a " * 8, "a " * 9]
+    texts += [prose(draw, 19), prose(draw, 20)]
     texts += [f"{phrase} {prose(draw, size)} {phrase}" for size in (41, 42)] + [f"{long} {long[:200]}"]
     rows = [*enumerate(texts), (8, texts[8]), (None, texts[8]), (None, None)]
     docs, no_labels = with_clashing_columns(documents(spark, rows).coalesce(1)), spark.createDataFrame([], LABELS)

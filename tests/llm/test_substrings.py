@@ -43,7 +43,8 @@ def test_the_transform_sorts_suffixes_like_a_plain_sort_in_any_block_size(tmp_pa
     matrix = np.frombuffer(b"".join(string.ljust(12, bytes([END])) for string in strings), np.uint8).reshape(-1, 12)
     built = suffix_array(matrix, 1, tmp_path.as_uri(), block_rows=draw.randint(1, 60))
     suffixes = sorted((own[at:], -len(own), number, at) for number, own in enumerate(strings) for at in range(len(own)))
-    expected = [(*own[2:], len(commonprefix([before[0], own[0]]))) for before, own in zip([(b"",), *suffixes], suffixes)]
+    neighbours = zip([(b"",), *suffixes], suffixes)
+    expected = [(*own[2:], len(commonprefix([before[0], own[0]]))) for before, own in neighbours]
     assert list(zip(*(column.tolist() for column in built))) == expected
     assert not list(tmp_path.iterdir())
 
@@ -65,7 +66,8 @@ def test_overlapping_and_periodic_repeats_whichever_keys_count_as_common(spark,
         start = draw.randrange(100)
         return draw.choice(passages)[start : start + draw.randrange(size - 3, 2 * size)] + draw.choice(["", "x", "yz"])
 
-    rows = [(doc_id, "".join(excerpt() for _ in range(draw.randrange(5)))) for doc_id in draw.sample(range(-99, 99), 80)]
+    ids = draw.sample(range(-99, 99), 80)
+    rows = [(doc_id, "".join(excerpt() for _ in range(draw.randrange(5)))) for doc_id in ids]
     found = searched(spark, rows, min_bytes=size, shard_bytes=2000, common_key=common_key)
     assert found == in_any_order(brute_force(rows, size))
 

@@ -97,7 +97,9 @@ def test_ties_and_damage_in_every_replica_have_no_repair(spark, archive, tmp_pat
     for folder in replicas.values():
         flip(folder, lost + 100)
     assert tuples(audit(merkle_trees(spark, replicas)), "offset", "replica", "problem", "repair_from") == [
-        (offset, replica, problem, None) for offset, problem in ((tied, "disputed"), (lost, "corrupt")) for replica in "ab"
+        (offset, replica, problem, None)
+        for offset, problem in ((tied, "disputed"), (lost, "corrupt"))
+        for replica in "ab"
     ]
 
 
