@@ -1,9 +1,9 @@
 """Format chats with tool use as canonical JSON, with built-in functions only.
 
 A table of turns has ``conv_id``, ``turn``, ``role`` and ``text``. A turn that calls tools also has ``tool_calls``, each
-with an ``id``, a ``name``, ``arguments`` as JSON text and the ids it ``depends_on``. A turn of the role ``tool`` answers
-the call named in its ``tool_call_id``. Logs record results in order of completion; the output lists each turn's calls
-so that every call follows those it depends on, and puts the results right after the turn, in that order.
+with an ``id``, a ``name``, ``arguments`` as JSON text and the ids it ``depends_on``. A turn of the role ``tool``
+answers the call named in its ``tool_call_id``. Logs record results in order of completion; the output lists each turn's
+calls so that every call follows those it depends on, and puts the results right after the turn, in that order.
 """
 
 from collections.abc import Mapping
@@ -18,14 +18,16 @@ TOOL_CALLS = "array<struct<id string, name string, arguments string, depends_on
 
 _CALL = ["conversation", "call_id"]
 _TURN = ["conversation", "place"]
+# A number that more different turns than this claim says nothing about their order.
+_MOST_TIES = 16
 
 
 def _flagged(problems: Mapping[str, Column]) -> Column:
     return F.array_compact(F.array(*(F.when(found, name) for name, found in problems.items())))
 
 
-def _distinct_turns(turns: DataFrame) -> DataFrame:
-    """Each turn once, with its ``conversation`` and a ``place`` that orders even turns with the same number."""
+def _placed_turns(turns: DataFrame) -> DataFrame:
+    """Each row with its ``conversation`` and a ``place`` that orders even turns with the same number."""
     given = {name.lower() for name in turns.columns}
     listed = F.col("tool_calls") if "tool_calls" in given else F.lit(None).cast(TOOL_CALLS)
     fields = ("id", "name", "arguments", "depends_on")
@@ -39,9 +41,11 @@ def _distinct_turns(turns: DataFrame) -> DataFrame:
         F.coalesce(calls.cast(TOOL_CALLS), F.array().cast(TOOL_CALLS)).alias("calls"),
         answers.cast("string").alias("call_id"),
     )
-    content = F.xxhash64(F.to_json(F.struct("turn", "role", "text", "calls", "call_id")))
-    stray = F.when(F.col("conv_id").isNull() | F.col("turn").isNull(), content)
-    return rows.distinct().select(
+    content = F.xxhash64(F.to_json(F.struct("turn", "role", "calls", "call_id")), "text")
+    claims = rows.groupBy("conv_id", "turn").agg(F.count_distinct(content).alias("n_ties"))
+    overfull = materialized(claims.where(F.col("n_ties") > _MOST_TIES))
+    stray = F.when(F.col("conv_id").isNull() | F.col("turn").isNull() | F.col("n_ties").isNotNull(), content)
+    return rows.join(overfull, ["conv_id", "turn"], "left").select(
         F.struct("conv_id", stray.alias("stray")).alias("conversation"),
         F.struct("turn", content.alias("content_hash")).alias("place"),
         "role",
@@ -76,7 +80,8 @@ def _checked_calls(turns: DataFrame, schemas: Mapping[str, Schema]) -> DataFrame
 
     def ranked(call: Column, position: Column) -> Column:
         layer = F.col("layers")[position]
-        return F.struct(layer.isNull().alias("is_cyclic"), layer.alias("layer"), position.alias("position"), call.alias("call"))
+        fields = {"is_cyclic": layer.isNull(), "layer": layer, "position": position, "call": call}
+        return F.struct(*(value.alias(name) for name, value in fields.items()))
 
     calls = (
         turns.where(F.size("calls") > 0)
@@ -86,7 +91,8 @@ def _checked_calls(turns: DataFrame, schemas: Mapping[str, Schema]) -> DataFrame
         .withColumn("parsed", F.try_parse_json("arguments"))
     )
     name, parsed = F.col("name"), F.col("parsed")
-    fits = F.coalesce(*(F.when(name == tool, conforms(parsed, schema)) for tool, schema in schemas.items()), F.lit(True))
+    verdicts = (F.when(name == tool, conforms(parsed, schema)) for tool, schema in schemas.items())
+    fits = F.coalesce(*verdicts, F.lit(True))
     problems = {
         "missing_call_id": F.col("id").isNull(),
         "unknown_tool": ~F.coalesce(name.isin(list(schemas)), F.lit(False)),
@@ -138,7 +144,8 @@ def _calls_by_turn(calls: DataFrame, links: DataFrame) -> DataFrame:
         .unionByName(unmet.select(*_TURN, F.lit(["unknown_dependency"]).alias("problems")), allowMissingColumns=True)
     )
     return findings.groupBy(*_TURN).agg(
-        F.sort_array(F.collect_list("entry")).alias("tool_calls"), F.flatten(F.collect_set("problems")).alias("call_problems")
+        F.sort_array(F.collect_list("entry")).alias("tool_calls"),
+        F.flatten(F.collect_set("problems")).alias("call_problems"),
     )
 
 
@@ -166,27 +173,29 @@ def _serialised_message() -> Column:
 def format_chats(turns: DataFrame, schemas: Mapping[str, Schema], turns_per_part: int = 256) -> DataFrame:
     """Each conversation's ``conv_id``, ``part``, ``n_messages``, ``n_calls``, ``problems``, ``valid`` and ``json``.
 
-    ``schemas`` maps each tool's name to the JSON Schema of its arguments. ``json`` is ``{"messages":[...]}`` with sorted
-    keys, no white space and no null fields. A conversation continues in a new ``part`` every ``turns_per_part`` turn
-    numbers, so no row grows without bound; links and checks span the parts.
+    ``schemas`` maps each tool's name to the JSON Schema of its arguments. ``json`` is ``{"messages":[...]}`` with
+    sorted keys, no white space and no null fields. A conversation continues in a new ``part`` every ``turns_per_part``
+    turn numbers, so no row grows without bound; links and checks span the parts.
 
     Nothing is dropped for being wrong. ``problems`` lists, in order, which of these occur in the part:
     ``dependency_cycle``, ``duplicate_call_id``, ``duplicate_result``, ``invalid_arguments``, ``malformed_arguments``
     (kept as ``raw_arguments``), ``missing_call_id``, ``missing_result``, ``missing_role``, ``orphan_result``,
     ``unknown_dependency`` (on no call of the same or an earlier turn), ``unknown_tool`` and ``unplaced_turn``.
 
-    A turn without ``conv_id`` or ``turn`` is unplaced and gets a row of its own. Repeated rows count once, and
-    different turns with one number are ordered by a hash. Calls that are ready together keep their given order. A null
-    text is left out of its message; an empty or long one is kept. The two tool columns may be absent, other columns are
-    ignored, and an empty table gives an empty result.
+    A turn without ``conv_id`` or ``turn`` is unplaced and gets a row of its own. Repeated rows count once. Up to 16
+    different turns with one number are ordered by a hash, and more are unplaced. Calls that are ready together keep
+    their given order. A null text is left out of its message; an empty or long one is kept. The two tool columns may
+    be absent, other columns are ignored, and an empty table gives an empty result.
     """
-    rows = materialized(_distinct_turns(turns))
-    calls = materialized(_checked_calls(rows, schemas))
-    links = materialized(_links(calls, rows))
+    rows, is_calling, is_result = _placed_turns(turns), F.size("calls") > 0, F.col("role").eqNullSafe("tool")
+    tool_turns = materialized(rows.where(is_calling | is_result).distinct())
+    calls = materialized(_checked_calls(tool_turns, schemas))
+    links = materialized(_links(calls, tool_turns))
 
-    is_result = F.col("role").eqNullSafe("tool")
-    linked = _joined_where(is_result & F.col("call_id").isNotNull(), rows, links, _CALL)
-    complete = _joined_where(F.size("calls") > 0, linked, _calls_by_turn(calls, links), _TURN)
+    linked = _joined_where(is_result & F.col("call_id").isNotNull(), tool_turns, links, _CALL)
+    ordered = _joined_where(is_calling, linked, _calls_by_turn(calls, links), _TURN)
+    # All other turns are shuffled only once, into their conversation, where their repeats collapse.
+    complete = ordered.unionByName(rows.where(~is_calling & ~is_result), allowMissingColumns=True)
 
     answers = F.col("result") == F.col("place")
     position = F.when(answers, F.col("call")).otherwise(F.struct("place", F.lit(-1).alias("step")))
@@ -205,17 +214,16 @@ def format_chats(turns: DataFrame, schemas: Mapping[str, Schema], turns_per_part
         F.concat(_flagged(problems), F.coalesce("call_problems", F.array())).alias("problems"),
     )
     parts = messages.groupBy("conversation", "part").agg(
-        F.count("*").alias("n_messages"),
         F.sum("n_calls").alias("n_calls"),
         F.sort_array(F.array_distinct(F.flatten(F.collect_set("problems")))).alias("problems"),
-        F.array_join(F.sort_array(F.collect_list("message"))["json"], ",").alias("messages"),
+        F.sort_array(F.collect_set("message"))["json"].alias("messages"),
     )
     return parts.select(
         "conversation.conv_id",
         "part",
-        "n_messages",
+        F.size("messages").cast("long").alias("n_messages"),
         "n_calls",
         "problems",
         (F.size("problems") == 0).alias("valid"),
-        F.concat(F.lit('{"messages":['), "messages", F.lit("]}")).alias("json"),
+        F.concat(F.lit('{"messages":['), F.array_join("messages", ","), F.lit("]}")).alias("json"),
     )

@@ -32,7 +32,7 @@ def answers(call_id: str | None, text: str = "done") -> tuple:
 
 
 def formatted(spark, conversations: list[list[tuple]], **options):
-    rows = [(conv_id, number, *turn) for conv_id, turns in enumerate(conversations) for number, turn in enumerate(turns)]
+    rows = [(conv_id, n, *turn) for conv_id, turns in enumerate(conversations) for n, turn in enumerate(turns)]
     return format_chats(spark.createDataFrame(rows, TURNS), TOOLS, **options).orderBy("conv_id", "part").collect()
 
 
@@ -100,7 +100,11 @@ def test_each_fault_is_named_and_no_message_is_lost(spark):
 @pytest.mark.parametrize(
     ("schema", "valid", "invalid"),
     [
-        ({"type": "integer", "minimum": 1, "exclusiveMaximum": 3}, ["1", "2.0"], ["0", "3", "1.5", '"1"', "true", "null"]),
+        (
+            {"type": "integer", "minimum": 1, "exclusiveMaximum": 3},
+            ["1", "2.0"],
+            ["0", "3", "1.5", '"1"', "true", "null"],
+        ),
         ({"type": ["string", "null"], "maxLength": 2, "pattern": "^a"}, ['"a😀"', "null"], ['"abc"', '"b"', "1", "{"]),
         ({"enum": ["1", 2, None, {"b": 1, "a": 2}]}, ['"1"', "2.0", "null", '{"a":2,"b":1}'], ["1", '"2"', "{}"]),
         ({"items": {"type": "boolean"}, "minItems": 1}, ["[true]", "7"], ["[]", "[true, 1]", "[null]"]),
@@ -128,7 +132,8 @@ def test_plain_conversations_survive_the_round_trip_without_python(spark, sample
     for conv_id, _, role, text in sorted(stored_rows(sample_dir, "conversations", "conv_id", "turn", "role", "text")):
         expected.setdefault(conv_id, []).append({"role": role, "content": text})
     result = format_chats(scan(spark, sample_dir, "conversations"), TOOLS)
-    assert tuples(result, "conv_id", "json") == [(conv_id, canonical({"messages": own})) for conv_id, own in expected.items()]
+    serialised = [(conv_id, canonical({"messages": own})) for conv_id, own in expected.items()]
+    assert tuples(result, "conv_id", "json") == serialised
     format_chats(spark.createDataFrame([(1, 1, *asks(call("a")))], TURNS), TOOLS).explain()
     plan = capsys.readouterr().out
     assert "ShuffledHashJoin" in plan and not re.search("Python|Pandas|Arrow|NestedLoop|Cartesian", plan)
@@ -145,5 +150,13 @@ def test_odd_rows(spark):
     assert whole.valid and contents[:2] == [None, ""] and sorted(contents[2:]) == ["tie", long]
 
 
+def test_turns_that_crowd_one_number_are_kept_apart_and_repeats_count_once(spark):
+    crowd = [(1, 0, "user", f"text {number}", None, None) for number in range(17)]
+    repeated = [(1, 1, "user", "again", None, None), (1, 2, *asks(call("a"))), (1, 3, *answers("a"))]
+    rows = format_chats(spark.createDataFrame((crowd + repeated) * 20, TURNS), TOOLS)
+    found = sorted(map(tuple, rows.select("n_messages", "n_calls", "problems").collect()))
+    assert found == [*[(1, 0, ["unplaced_turn"])] * 17, (3, 1, [])]
+
+
 def test_an_empty_table_and_no_tools(spark):
     assert format_chats(spark.createDataFrame([], TURNS), {}).count() == 0
