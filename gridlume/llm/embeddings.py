@@ -3,6 +3,7 @@
 Each substring of a code is the key into one table. Codes that differ in fewer bits than there are tables must agree in
 some substring, and near duplicates almost always do. Whatever shares a key is reranked by the cosine of the original
 vectors. A pair is counted in the first table that it shares, inside a task, so no list of pairs is ever made.
+A crowd of near copies needs no comparing at all, as far as it lies close enough around its mean.
 """
 
 import hashlib
@@ -12,12 +13,12 @@ from dataclasses import dataclass
 
 import numpy as np
 import pyarrow as pa
-from pyspark.sql import DataFrame
+from pyspark.sql import Column, DataFrame
 from pyspark.sql import functions as F
 
 from gridlume.llm.binary_codes import Quantiser, matrix_of, rescaled
 from gridlume.llm.corpus import one_per_key, seeded_sample
-from gridlume.llm.neighbourhoods import TILE, anchored, index_entries, tiles, unite
+from gridlume.llm.neighbourhoods import TILE, anchored, index_entries, unite, unsettled_tiles
 from gridlume.operators.components import component_roots
 from gridlume.operators.skew import with_group_totals
 from gridlume.runtime import materialized, ship_with_tasks
@@ -27,6 +28,7 @@ ship_with_tasks(__name__)
 _ROWS_AT_ONCE = 2048
 _SHORTEST_KEY_BITS = 16
 _SPARE_KEY_BITS = 4
+_ROUNDING_MARGIN = 1e-9
 
 
 @dataclass(frozen=True)
@@ -66,7 +68,9 @@ def _fit(comparable: DataFrame, settings: EmbeddingSettings) -> Quantiser | None
     sample = seeded_sample(comparable, ["vec_id"], settings.sample_size, settings.seed).toArrow()["embedding"]
     key_bits = max(_SHORTEST_KEY_BITS, n_vectors.bit_length() + _SPARE_KEY_BITS)
     matrix = matrix_of(sample, dimension) if len(sample) else np.eye(dimension)
-    return Quantiser.fit(matrix, settings.threshold, settings.miss_probability, key_bits, settings.n_steps, settings.seed)
+    return Quantiser.fit(
+        matrix, settings.threshold, settings.miss_probability, key_bits, settings.n_steps, settings.seed
+    )
 
 
 def _encoded(comparable: DataFrame, quantiser: Quantiser) -> DataFrame:
@@ -93,18 +97,52 @@ def _retrieved(tile: pa.Table, low: np.ndarray, high: np.ndarray, key_bytes: int
     return agree.any(axis=2) & led_here[low[:, None], agree.argmax(axis=2)] & (scopes[low, None] == scopes[high])
 
 
+def _direction(vector: Column) -> Column:
+    return F.aggregate(vector, F.lit(0.0), F.hypot, lambda norm: F.transform(vector, lambda x: F.try_divide(x, norm)))
+
+
+def cliques(members: DataFrame, points: DataFrame, settings: EmbeddingSettings) -> DataFrame:
+    """Each ``item`` in the core of a crowded neighbourhood, with the core's least item and its ``n_links`` in there.
+
+    A core is what lies within half the threshold's angle of the mean direction. By the triangle inequality, all of
+    its vectors are linked with each other. An item that lies in several cores joins that of the largest crowd.
+    """
+    crowd, is_crowded = ["anchor", "scope"], F.col("n_members") > settings.block_vectors
+    crowded = with_group_totals(members, ["anchor"], {"n_members": F.count("*")}, "item", having=is_crowded)
+    directions = materialized(
+        materialized(crowded.select("anchor", "n_members", "item"))
+        .join(points, "item")
+        .select(*crowd, "n_members", "item", "n_copies", _direction(F.col("embedding")).alias("direction"))
+    )
+    sums = directions.select(*crowd, F.posexplode("direction")).groupBy(*crowd, "pos").agg(F.sum("col").alias("sum"))
+    means = sums.groupBy(*crowd).agg(F.sort_array(F.collect_list(F.struct("pos", "sum")))["sum"].alias("mean"))
+    centres = materialized(means.select(*crowd, _direction(F.col("mean")).alias("centre")))
+
+    cosine = F.aggregate(F.zip_with("direction", "centre", lambda x, y: x * y), F.lit(0.0), lambda total, x: total + x)
+    cores = (
+        directions.join(centres, crowd)
+        .where(cosine >= math.cos(math.acos(settings.threshold) / 2) + _ROUNDING_MARGIN)
+        .groupBy("item", "n_copies")
+        .agg(F.max(F.struct("n_members", *crowd)).alias("core"))
+    )
+    sized = with_group_totals(cores, ["core"], {"root": F.min("item"), "n_vectors": F.sum("n_copies")}, "item")
+    return sized.select("item", "root", (F.col("n_vectors") - F.col("n_copies")).alias("n_links"))
+
+
 def _reranked(points: DataFrame, quantiser: Quantiser, settings: EmbeddingSettings) -> DataFrame:
-    """Per tile, each linked ``item`` with the number of vectors it links to there and the least item it reaches."""
+    """Per clique or tile, each ``item`` with the number of vectors it links to there and the least item it reaches."""
 
     def rerank(key: tuple[pa.Scalar, ...], tile: pa.Table) -> pa.Table:
         _, low_block, high_block = key
-        items, n_copies, is_low = (tile[name].to_numpy() for name in ("item", "n_copies", "is_low"))
+        items, clique, n_copies = (tile[name].to_numpy() for name in ("item", "component", "n_copies"))
+        is_low = tile["is_low"].to_numpy()
         low = np.flatnonzero(is_low)
         high = low if low_block == high_block else np.flatnonzero(~is_low)
         vectors = rescaled(matrix_of(tile["embedding"], len(quantiser.centre)))
         norms = np.linalg.norm(vectors, axis=1)
         cosines = vectors[low] @ vectors[high].T / np.outer(norms[low], norms[high])
         linked = _retrieved(tile, low, high, quantiser.key_bytes) & (cosines >= settings.threshold)
+        linked &= clique[low, None] != clique[high]
         if low_block == high_block:
             linked = np.triu(linked, 1)
 
@@ -117,8 +155,11 @@ def _reranked(points: DataFrame, quantiser: Quantiser, settings: EmbeddingSettin
 
     entries = index_entries(points, "code", quantiser.n_tables, quantiser.key_bytes, "scope")
     members = materialized(anchored(entries).groupBy("anchor", "item").agg(F.collect_list("table_no").alias("tables")))
-    placed = tiles(members.withColumn("load", F.lit(1 / settings.block_vectors))).join(points, "item")
-    return placed.groupBy(*TILE).applyInArrow(rerank, "item long, root long, n_links long")
+    counted = materialized(cliques(members, points, settings))
+    shares = {"component": F.coalesce("root", "item"), "load": F.lit(1 / settings.block_vectors)}
+    labelled = members.join(counted, "item", "left").withColumns(shares).select(*members.columns, *shares)
+    placed = unsettled_tiles(labelled).join(points, "item")
+    return placed.groupBy(*TILE).applyInArrow(rerank, "item long, root long, n_links long").unionByName(counted)
 
 
 def _linked(comparable: DataFrame, quantiser: Quantiser, settings: EmbeddingSettings) -> DataFrame:

@@ -25,7 +25,7 @@ from pyspark.sql import functions as F
 
 from gridlume.llm.batches import Words, offsets_of, run_starts, scrambled, slices, window_hashes
 from gridlume.llm.corpus import DOCUMENT_KEY, distinct_texts, keyed_texts, one_per_key
-from gridlume.llm.neighbourhoods import TILE, anchored, blocks_with_anchor, index_entries, tiles, unite
+from gridlume.llm.neighbourhoods import TILE, anchored, blocks_with_anchor, index_entries, unite, unsettled_tiles
 from gridlume.operators.components import component_roots
 from gridlume.operators.skew import with_group_totals
 from gridlume.runtime import materialized, ship_with_tasks
@@ -207,7 +207,7 @@ def _suspects(docs: DataFrame, comparable: DataFrame, settings: MinHashSettings)
     )
 
 
-def _unsettled_tiles(blocks: DataFrame, roots: DataFrame) -> DataFrame:
+def _remaining_tiles(blocks: DataFrame, roots: DataFrame) -> DataFrame:
     """Tiles for the pairs that may still join components, in the neighbourhoods that have several blocks."""
     once_each = (F.col("item") != F.col("anchor")) | (F.col("block") == 0)
     divided = materialized(
@@ -215,9 +215,7 @@ def _unsettled_tiles(blocks: DataFrame, roots: DataFrame) -> DataFrame:
         .join(roots, F.col("item") == F.col("node"), "left")
         .select("anchor", "item", "load", F.coalesce("root", "item").alias("component"))
     )
-    sizes = divided.groupBy("anchor", "component").count()
-    largest = sizes.groupBy("anchor").agg(F.max(F.struct("count", "component"))["component"].alias("largest"))
-    return tiles(divided.join(materialized(largest), "anchor"), settled=F.col("component") == F.col("largest"))
+    return unsettled_tiles(divided)
 
 
 def _roots(docs: DataFrame, sketched: DataFrame, settings: MinHashSettings) -> DataFrame:
@@ -228,7 +226,7 @@ def _roots(docs: DataFrame, sketched: DataFrame, settings: MinHashSettings) -> D
     unlinked = blocks.withColumns({"component": F.col("item"), "is_low": F.lit(True)})
     within_blocks = _verified_links(unlinked, ["anchor", "block"], suspects, settings)
     roots = component_roots(within_blocks.unionByName(_copy_links(comparable)))
-    across_blocks = _verified_links(_unsettled_tiles(blocks, roots), TILE, suspects, settings)
+    across_blocks = _verified_links(_remaining_tiles(blocks, roots), TILE, suspects, settings)
     return component_roots(across_blocks.unionByName(roots))
 
 

@@ -10,7 +10,7 @@ from pyspark.sql import Column, DataFrame
 from pyspark.sql import functions as F
 
 from gridlume.operators.skew import with_group_totals
-from gridlume.runtime import ship_with_tasks
+from gridlume.runtime import materialized, ship_with_tasks
 
 ship_with_tasks(__name__)
 
@@ -32,6 +32,11 @@ def anchored(entries: DataFrame) -> DataFrame:
     return shared.drop("last_item")
 
 
+def _blocks_for(load: Column) -> Column:
+    """Decimals add up alike in any order, so a retried task cuts a neighbourhood as its first attempt did."""
+    return F.ceil(F.sum(load.cast("decimal(8,7)"))).cast("long")
+
+
 def _block_among(n_blocks: Column) -> Column:
     return F.pmod(F.xxhash64("item"), n_blocks)
 
@@ -42,25 +47,24 @@ def blocks_with_anchor(members: DataFrame) -> DataFrame:
     ``load`` is the share of a block that a member takes up.
     """
     n_blocks = F.col("n_blocks")
-    sized = with_group_totals(members, ["anchor"], {"n_blocks": F.ceil(F.sum("load"))}, "item")
+    sized = with_group_totals(members, ["anchor"], {"n_blocks": _blocks_for(F.col("load"))}, "item")
     every, own = F.sequence(F.lit(0), n_blocks - 1), F.array(_block_among(n_blocks))
     return sized.withColumn("block", F.explode(F.when(F.col("item") == F.col("anchor"), every).otherwise(own)))
 
 
-def tiles(members: DataFrame, settled: Column | None = None) -> DataFrame:
+def tiles(members: DataFrame, settled: Column) -> DataFrame:
     """Copy members into tiles, so that two members of a neighbourhood meet exactly once, unless both are ``settled``.
 
     Two members meet if they are in a tile of one block, or differ in ``is_low`` in a tile of two.
     """
     load, block, n_open, n_settled = F.col("load"), F.col("block"), F.col("n_open"), F.col("n_settled")
-    is_settled = F.lit(False) if settled is None else settled
     sizes = {
-        "n_open": F.ceil(F.sum(F.when(is_settled, 0).otherwise(load))),
-        "n_settled": F.ceil(F.sum(F.when(is_settled, load).otherwise(0))),
+        "n_open": _blocks_for(F.when(settled, 0).otherwise(load)),
+        "n_settled": _blocks_for(F.when(settled, load).otherwise(0)),
     }
     sized = with_group_totals(members, ["anchor"], sizes, "item", having=n_open > 0)
-    own = F.when(is_settled, n_open + _block_among(n_settled)).otherwise(_block_among(n_open))
-    n_partners = F.when(is_settled, n_open).otherwise(n_open + n_settled)
+    own = F.when(settled, n_open + _block_among(n_settled)).otherwise(_block_among(n_open))
+    n_partners = F.when(settled, n_open).otherwise(n_open + n_settled)
     paired = sized.withColumn("block", own).withColumn("partner", F.explode(F.sequence(F.lit(0), n_partners - 1)))
     return paired.select(
         *members.columns,
@@ -70,6 +74,13 @@ def tiles(members: DataFrame, settled: Column | None = None) -> DataFrame:
     )
 
 
+def unsettled_tiles(members: DataFrame) -> DataFrame:
+    """``tiles`` that spare the pairs within each neighbourhood's largest known ``component``."""
+    sizes = members.groupBy("anchor", "component").count().where(F.col("count") > 1)
+    largest = sizes.groupBy("anchor").agg(F.max(F.struct("count", "component"))["component"].alias("largest"))
+    return tiles(members.join(materialized(largest), "anchor", "left"), F.col("component").eqNullSafe(F.col("largest")))
+
+
 def unite(labels: np.ndarray, rows: np.ndarray) -> None:
     """Give the components of ``rows`` their least label, in place."""
     merged = labels[rows]

@@ -1,8 +1,10 @@
+import math
+
 import numpy as np
 import pytest
 
 from gridlume.llm.binary_codes import Quantiser
-from gridlume.llm.embeddings import EmbeddingSettings, near_duplicate_vectors
+from gridlume.llm.embeddings import EmbeddingSettings, cliques, near_duplicate_vectors
 from tests.llm.corpora import in_any_order, least_reachable, with_clashing_columns
 from tests.rows import INF, NAN, tuples
 
@@ -34,6 +36,22 @@ def test_copies_pairs_and_a_dense_cloud_equal_brute_force(spark):
     assert found == exact
 
 
+def test_a_crowd_with_a_tight_core_and_a_loose_fringe_equals_brute_force(spark):
+    random = np.random.default_rng(2)
+    points = unit(random.normal(size=(1, 64))) + random.normal(size=(600, 64)) * random.uniform(0, 0.025, (600, 1))
+    points[550:] = points[random.integers(550, size=50)]
+    found, exact = search_and_brute_force(spark, points, np.zeros(600, int))
+    assert found == exact
+
+
+def test_only_the_core_of_a_crowd_is_counted_without_comparing(spark):
+    angles = [0.0, 0.09, -0.09, 0.11, -0.11]
+    rows = [(0, item, "scope", 10, [math.cos(angle), math.sin(angle)]) for item, angle in enumerate(angles)]
+    table = spark.createDataFrame(rows, "anchor long, item long, scope string, n_copies long, embedding array<double>")
+    counted = cliques(table.select("anchor", "item"), table.drop("anchor"), EmbeddingSettings(block_vectors=4))
+    assert tuples(counted) == [(0, 0, 20), (1, 0, 20), (2, 0, 20)]
+
+
 @pytest.mark.parametrize(("dimension", "shift"), [(3, 0), (64, 0.25)])
 def test_recall_is_high_in_few_dimensions_and_off_centre(spark, dimension, shift):
     random = np.random.default_rng(1)
@@ -59,7 +77,8 @@ def test_odd_rows(spark):
     alone = [(20 + number, vector, 1) for number, vector in enumerate(unusable)]
     alone += [(10, [1.0, 2.0], None), (11, [1.0, 2.0], None), (12, [1.0, 2.0], 2), (13, [1.0, 2.0, 0.0], 1)]
     alone += [(14, [-1.0, -2.0], 1), (None, [1.0, 2.0], 1)]
-    linked = [(1, [1.0, 2.0], 1), (2, [1.0, 2.0], 1), (2, [1.0, 2.0], 1), (3, [1e38, 2e38], 1), (4, [1e-40, 2.1e-40], 1)]
+    linked = [(1, [1.0, 2.0], 1), (2, [1.0, 2.0], 1), (2, [1.0, 2.0], 1)]
+    linked += [(3, [1e38, 2e38], 1), (4, [1e-40, 2.1e-40], 1)]
     result = near_duplicate_vectors(with_clashing_columns(spark.createDataFrame(alone + linked, SCHEMA)))
     expected = [(row[0], 0, row[0], True) for row in alone] + [(row[0], 3, 1, row[0] == 1) for row in linked]
     assert in_any_order(result) == in_any_order(expected)
