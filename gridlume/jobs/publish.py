@@ -14,7 +14,7 @@ from gridlume.runtime import run_together
 from gridlume.sources.datasets import dataset_file, dataset_of, list_datasets, load_datasets
 from gridlume.sources.documents import DocumentStore, JsonFolderStore
 from gridlume.sources.filesystem import exists
-from gridlume.sources.formats import read_files, write_single_csv
+from gridlume.sources.formats import read_single_csv, write_single_csv
 
 
 def default_documents(destination: str, database: str = DATABASE) -> JsonFolderStore:
@@ -75,7 +75,7 @@ def publish(
 def read_rankings(spark: SparkSession, destination: str) -> DataFrame:
     """The four published rankings, with ``ranking`` and ``position``."""
     files = [
-        read_files(spark, f"{destination}/{name}", "csv", MONTHLY_SCHEMA).withColumn("ranking", F.lit(name))
+        read_single_csv(spark, f"{destination}/{name}", MONTHLY_SCHEMA).withColumn("ranking", F.lit(name))
         for name in RANKINGS
     ]
     return with_positions(reduce(DataFrame.unionByName, files))
@@ -83,8 +83,8 @@ def read_rankings(spark: SparkSession, destination: str) -> DataFrame:
 
 def read_results(spark: SparkSession, destination: str) -> DataFrame:
     """All six published result folders in one table, told apart by ``output``."""
-    yearly = read_files(spark, f"{destination}/{YEARLY_RESULT}", "csv", YEARLY_SCHEMA)
-    monthly = read_files(spark, f"{destination}/{MONTHLY_RESULT}", "csv", MONTHLY_SCHEMA)
+    yearly = read_single_csv(spark, f"{destination}/{YEARLY_RESULT}", YEARLY_SCHEMA)
+    monthly = read_single_csv(spark, f"{destination}/{MONTHLY_RESULT}", MONTHLY_SCHEMA)
     return side_by_side(yearly, read_rankings(spark, destination), monthly)
 
 
@@ -93,7 +93,7 @@ def read_statistics(spark: SparkSession, destination: str) -> DataFrame:
 
     def published(name: str, schema: str) -> DataFrame:
         paths = [path for path in [f"{destination}/{name}"] if exists(spark, path)]
-        return read_files(spark, paths, "csv", schema).withColumn("output", F.lit(name))
+        return read_single_csv(spark, paths, schema).withColumn("output", F.lit(name))
 
     yearly, monthly = published(YEARLY_RESULT, YEARLY_SCHEMA), published(MONTHLY_RESULT, MONTHLY_SCHEMA)
     keys = ["output", "country", "year", "month"]

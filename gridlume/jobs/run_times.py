@@ -5,7 +5,7 @@ from collections.abc import Iterable
 from pyspark.sql import DataFrame, SparkSession, Window
 from pyspark.sql import functions as F
 
-from gridlume.sources.formats import read_files, write_single_csv
+from gridlume.sources.formats import read_single_csv, write_single_csv
 
 Timing = tuple[int, str, str, float, float]
 
@@ -23,7 +23,7 @@ def export_run_times(spark: SparkSession, timings: DataFrame | Iterable[Timing],
     exported = timings.select(*(F.col(name).alias(header) for name, header in HEADER.items()))
     path = f"{destination}/{FOLDER}"
     write_single_csv(exported, path)
-    return read_files(spark, path, "csv", exported.schema).toDF(*HEADER)
+    return read_single_csv(spark, path, exported.schema).toDF(*HEADER)
 
 
 def summarise_run_times(timings: DataFrame) -> DataFrame:

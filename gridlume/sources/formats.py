@@ -79,6 +79,11 @@ def write_single_csv(rows: DataFrame, path: str, order_by: Sequence[str] = ()) -
     write_files(single.sortWithinPartitions(*order_by) if order_by else single, path, "csv", maxRecordsPerFile=0)
 
 
+def read_single_csv(spark: SparkSession, path: str | list[str], schema: StructType | str) -> DataFrame:
+    """Read back what ``write_single_csv`` wrote. Its quotes are sound, so its cells may hold line breaks."""
+    return read_files(spark, path, "csv", schema, multiLine=True)
+
+
 def save_table(rows: DataFrame, path: str, partition_by: Sequence[str] = ()) -> DataFrame:
     """Replace the Parquet table at ``path`` and return it as read back."""
     write_files(rows, path, "parquet", partition_by)
