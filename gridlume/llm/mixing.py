@@ -12,7 +12,7 @@ from pyspark.sql import Column, DataFrame, Window, WindowSpec
 from pyspark.sql import functions as F
 
 from gridlume.llm.corpus import one_per_key, other_columns, restored
-from gridlume.llm.tokens import TOKEN_BYTES, token_ids
+from gridlume.llm.tokens import token_count
 from gridlume.runtime import materialized
 
 LEVELS = ("domain", "lang", "source")
@@ -137,7 +137,7 @@ def mix(docs: DataFrame, recipe: Recipe, n_tokens: Column | None = None) -> Data
     layout, and an empty table gives an empty one.
     """
     if n_tokens is None:
-        n_tokens = F.length(token_ids(docs.sparkSession)(F.col("text"))) / TOKEN_BYTES
+        n_tokens = token_count(docs.sparkSession)(F.col("text"))
     key = F.concat_ws(" ", "doc_id", F.xxhash64("text", F.to_json(recipe.leaf()))).alias("key")
     counted = docs.select(key, recipe.leaf().alias("leaf"), n_tokens.cast("long").alias("n_tokens"))
     counted = materialized(counted.where(F.col("n_tokens") > 0).distinct())

@@ -121,22 +121,35 @@ class _Encoder:
         return pc.binary_join(pa.ListArray.from_arrays(words.offsets.astype(np.int32), per_word), b"")
 
 
-def token_ids(spark: SparkSession, tokenizer_file: str | None = None) -> Callable[[Column], Column]:
-    """A function from a text column to its ids, without special tokens, as little-endian unsigned 32-bit numbers.
-
-    ``tokenizer_file`` is a local JSON file of the ``tokenizers`` library. It is read here and broadcast, so its size,
-    which does not depend on the data, bounds the broadcast. A null text has no ids.
-    """
-    encoder = spark.sparkContext.broadcast(Path(tokenizer_file or default_tokenizer_file()).read_text(encoding="utf-8"))
-
-    @F.arrow_udf("binary")
+def _from_ids(
+    spark: SparkSession, tokenizer_file: str | None, result_type: str, derive: Callable[[pa.Array], pa.Array]
+) -> Callable[[Column], Column]:
+    """A column function that encodes a slice of texts at a time, and keeps only what it can ``derive`` from the ids."""
+    definition = Path(tokenizer_file or default_tokenizer_file()).read_text(encoding="utf-8")
+    encoder = spark.sparkContext.broadcast(definition)
+
+    @F.arrow_udf(result_type)
     def encoded(texts: pa.Array) -> pa.Array:
         # A worker keeps a broadcast from task to task, and with it the words it has learnt.
         if not hasattr(encoder, "loaded"):
             encoder.loaded = _Encoder(encoder.value)
-        parts = [encoder.loaded.encode(part["text"]) for part in slices([pa.record_batch({"text": texts})], "text")]
-        return pa.concat_arrays([pa.array([], pa.binary()), *parts])
+        parts = (encoder.loaded.encode(part["text"]) for part in slices([pa.record_batch({"text": texts})], "text"))
+        return pa.concat_arrays([derive(pa.array([], pa.binary())), *map(derive, parts)])
 
     # Otherwise a filter derived from the ids could be pushed down with a second call of its own.
     once = encoded.asNondeterministic()
     return lambda text: once(F.make_valid_utf8(F.coalesce(text, F.lit(""))))
+
+
+def token_ids(spark: SparkSession, tokenizer_file: str | None = None) -> Callable[[Column], Column]:
+    """A function from a text column to its ids, without special tokens, as little-endian unsigned 32-bit numbers.
+
+    ``tokenizer_file`` is a local JSON file of the ``tokenizers`` library. It is read here and broadcast, so its size,
+    which does not depend on the data, bounds the broadcast. A null text has no ids.
+    """
+    return _from_ids(spark, tokenizer_file, "binary", lambda ids: ids)
+
+
+def token_count(spark: SparkSession, tokenizer_file: str | None = None) -> Callable[[Column], Column]:
+    """A function from a text column to the number of its ``token_ids``, which themselves never leave the worker."""
+    return _from_ids(spark, tokenizer_file, "long", lambda ids: pc.divide(pc.binary_length(ids), TOKEN_BYTES))
