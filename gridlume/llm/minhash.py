@@ -250,5 +250,5 @@ def near_duplicate_documents(docs: DataFrame, settings: MinHashSettings = MinHas
 
 def drop_near_duplicates(docs: DataFrame, settings: MinHashSettings = MinHashSettings()) -> DataFrame:
     """The rows of ``docs`` that ``near_duplicate_documents`` keeps, with all their columns."""
-    dropped = near_duplicate_documents(docs, settings).where(~F.col("kept")).select("doc_id")
-    return docs.join(dropped, docs["doc_id"] == dropped["doc_id"], "left_anti")
+    dropped = _roots(docs, materialized(sketches(docs, settings)), settings)
+    return docs.join(dropped, docs["doc_id"] == dropped["node"], "left_anti")
