@@ -19,12 +19,16 @@ MULTIPLIER = np.uint64(0x9E3779B97F4A7C15)
 
 
 def slices(batches: Iterable[pa.RecordBatch], column: str, n_bytes: int = SLICE_BYTES) -> Iterator[pa.RecordBatch]:
-    """The same rows in batches that hold at most ``n_bytes`` of ``column``, plus one value."""
+    """The same rows in batches that hold at most ``n_bytes`` of ``column``, plus one value.
+
+    What the work on one has freed goes back to the system, since a worker's memory counts against its executor's.
+    """
     for batch in batches:
         sizes = pc.binary_length(batch[column]).fill_null(0).to_numpy()
         cuts = run_starts((np.cumsum(sizes) - sizes) // n_bytes)
         for start, end in pairwise([*cuts, len(sizes)]):
             yield batch.slice(start, end - start)
+            pa.default_memory_pool().release_unused()
 
 
 def run_starts(values: np.ndarray) -> np.ndarray:
