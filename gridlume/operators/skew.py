@@ -22,13 +22,20 @@ def occurring_salts() -> Column:
     return F.bit_or(F.expr("shiftleft(1L, salt)")).alias("salts")
 
 
-def join_salted(salted: DataFrame, groups: DataFrame, keys: Sequence[str]) -> DataFrame:
+def with_every_salt(groups: DataFrame) -> DataFrame:
+    """Add ``salts`` to groups that are known to be large, so that most salts occur in them anyway."""
+    return groups.withColumn("salts", F.lit(-1).cast("long"))
+
+
+def join_salted(salted: DataFrame, groups: DataFrame, keys: Sequence[str], how: str = "inner") -> DataFrame:
     """Join rows to the one row of their group, which is repeated only for its ``salts``.
 
     Small groups therefore pay nothing for the salt. Adaptive execution splits what is still too large after salting.
+    ``groups`` should not be a bare stored table, which Spark would broadcast by its size before the repeating.
     """
     repeated = groups.withColumn("salt", F.explode(F.sequence(F.lit(0), F.lit(_SALTS - 1))))
-    return salted.join(repeated.where(F.bit_get("salts", F.col("salt")) == 1), [*keys, "salt"]).drop("salt", "salts")
+    occurring = repeated.where(F.bit_get("salts", F.col("salt")) == 1)
+    return salted.join(occurring, [*keys, "salt"], how).drop("salt", "salts")
 
 
 def with_group_totals(
