@@ -5,6 +5,7 @@ import re
 from collections import Counter
 from typing import NamedTuple
 
+from gridlume.llm.markup_hints import announces_frame, names_advert, names_frame
 from gridlume.runtime import ship_with_tasks
 
 ship_with_tasks(__name__)
@@ -15,9 +16,13 @@ _BLOCK_TAGS = frozenset(
     footer form h1 h2 h3 h4 h5 h6 header hgroup legend li main menu nav ol p pre section summary table tbody td tfoot
     th thead tr ul""".split()
 )
+# Those of them that serve to group other blocks.
+CONTAINER_TAGS = frozenset("article div form main section td".split())
 # HTML elements whose content is not running text. The first kind holds no markup, and lasts to the end if left open.
 _RAW_TEXT_TAGS = ("script", "style", "textarea", "title")
 _OPAQUE_TAGS = (*_RAW_TEXT_TAGS, *"audio button canvas iframe noscript object select svg template video".split())
+# Those of them that can hold their own kind.
+_NESTING_TAGS = ("object", "svg", "template")
 # HTML elements that have no content and no end tag.
 _VOID_TAGS = frozenset("area base br col embed hr img input link meta source track wbr".split())
 # HTML elements whose end tag may be left out, with the start tags that then end them.
@@ -37,12 +42,13 @@ _MARKUP = re.compile(
     re.DOTALL | re.IGNORECASE | re.ASCII,
 )
 _ATTRIBUTE = re.compile(r"""([^\s=/]+)(?:\s*=\s*(?:"([^"]*)"|'([^']*)'|(\S*)))?""")
-_END_TAGS = {tag: re.compile(rf"</{tag}\s*>", re.IGNORECASE) for tag in _OPAQUE_TAGS}
+_OPAQUE_MARKUP = {tag: re.compile(rf"<(/?){tag}(?:\s[^<>]*+)?(?<!/)>", re.IGNORECASE) for tag in _OPAQUE_TAGS}
+_SELF_CLOSING = re.compile(r"""(?<![^\s"'])/\Z""")
 _INVISIBLE_STYLE = re.compile(r"display\s*:\s*none|visibility\s*:\s*hidden", re.IGNORECASE)
 
 
 class Element(NamedTuple):
-    """A block element. ``parent`` is an index into the page's elements, and ``names`` its class, id and role."""
+    """A block element. ``parent`` is an index into the page's elements, and ``names`` its class, #id and role."""
 
     tag: str
     parent: int
@@ -65,7 +71,20 @@ def _names_and_visibility(attributes: str) -> tuple[str, bool]:
     values = {name.lower(): "".join(value) for name, *value in _ATTRIBUTE.findall(attributes)}
     is_styled_away = _INVISIBLE_STYLE.search(values.get("style", "")) is not None
     hidden = is_styled_away or "hidden" in values or values.get("aria-hidden") == "true"
-    return " ".join(values[name] for name in ("class", "id", "role", "itemprop") if name in values), hidden
+    names = ["#" * (name == "id") + values[name] for name in ("class", "id", "role", "itemprop") if name in values]
+    if announces_frame(values.get("aria-label", "")) or any(f"{name}-".startswith("data-ad-") for name in values):
+        names.append("complementary")
+    return " ".join(names), hidden
+
+
+def _end_tag(source: str, tag: str, position: int) -> re.Match[str] | None:
+    """The end tag of the opaque element whose content begins at ``position``."""
+    depth = 1
+    for markup in _OPAQUE_MARKUP[tag].finditer(source, position):
+        depth += -1 if markup[1] else tag in _NESTING_TAGS
+        if not depth:
+            return markup
+    return None
 
 
 class Page:
@@ -81,7 +100,10 @@ class Page:
         self.blocks: list[Block] = []
         self._open, self._open_tags = [0], Counter()
         self._parts: list[str] = []
-        self._link_chars, self._in_link, self._hiding_tag = 0, False, None
+        self._link_chars, self._in_link = 0, False
+        # The inline element whose text is left out, followed by those of its kind within it, and the block around it.
+        self._hiding: list[str] = []
+        self._hiding_in = 0
 
         position, unclosed = 0, set()
         while markup := _MARKUP.search(source, position):
@@ -91,10 +113,10 @@ class Page:
             tag = tag.lower()
             if closing:
                 self._end(tag)
-            elif tag not in _END_TAGS:
+            elif tag not in _OPAQUE_MARKUP:
                 self._start(tag, attributes)
-            elif tag not in unclosed and not attributes.endswith("/"):
-                if end_tag := _END_TAGS[tag].search(source, position):
+            elif tag not in unclosed and not _SELF_CLOSING.search(attributes):
+                if end_tag := _end_tag(source, tag, position):
                     if tag == "title" and not self.title:
                         self.title = " ".join(html.unescape(source[position : end_tag.start()]).split())
                     position = end_tag.end()
@@ -106,7 +128,7 @@ class Page:
         self._end_block()
 
     def _add_text(self, escaped: str) -> None:
-        if escaped and self._hiding_tag is None:
+        if escaped and not self._hiding:
             text = html.unescape(escaped)
             self._parts.append(text)
             if self._in_link:
@@ -118,39 +140,57 @@ class Page:
             if text and not self.elements[self._open[-1]].hidden:
                 self.blocks.append(Block(text, self._open[-1], min(self._link_chars, len(text))))
             self._parts, self._link_chars = [], 0
-        self._hiding_tag = None
 
     def _start(self, tag: str, attributes: str) -> None:
         if tag in _BLOCK_TAGS:
-            self._end_block()
-            while tag in _ENDED_BY.get(self.elements[self._open[-1]].tag, ()):
-                self._close_innermost()
-            parent = self._open[-1]
-            names, hidden = _names_and_visibility(attributes)
-            self.elements.append(Element(tag, parent, len(self._open), names, hidden or self.elements[parent].hidden))
-            self._open.append(len(self.elements) - 1)
-            self._open_tags[tag] += 1
+            self._open_block(tag, *_names_and_visibility(attributes))
         elif tag == "hr":
             self._end_block()
         elif tag == "br":
             self._parts.append(" ")
         elif tag == "a":
             self._in_link = "href" in attributes.lower()
-        elif tag not in _VOID_TAGS and self._hiding_tag is None and _names_and_visibility(attributes)[1]:
-            self._hiding_tag = tag
+        elif tag not in _VOID_TAGS and not _SELF_CLOSING.search(attributes):
+            self._open_inline(tag, *_names_and_visibility(attributes))
+
+    def _open_block(self, tag: str, names: str, hidden: bool) -> None:
+        self._end_block()
+        while tag in _ENDED_BY.get(self.elements[self._open[-1]].tag, ()):
+            self._close_innermost()
+        parent = self._open[-1]
+        self.elements.append(Element(tag, parent, len(self._open), names, hidden or self.elements[parent].hidden))
+        self._open.append(len(self.elements) - 1)
+        self._open_tags[tag] += 1
+
+    def _open_inline(self, tag: str, names: str, hidden: bool) -> None:
+        """One that stands between blocks and is named like a frame, as ``<cookie-banner>`` is, counts as a block."""
+        names = f"{tag} {names}" if "-" in tag else names
+        if self._hiding:
+            self._hiding += [tag] * (tag == self._hiding[0])
+        elif hidden or names_advert(names):
+            self._hiding, self._hiding_in = [tag], self._open[-1]
+        elif self._open_tags[tag] or (names_frame(names) and self._is_between_blocks()):
+            self._open_block(tag, names, hidden)
+
+    def _is_between_blocks(self) -> bool:
+        around = self.elements[self._open[-1]].tag
+        return (around in CONTAINER_TAGS or around in ("body", "html")) and not any(map(str.strip, self._parts))
 
     def _end(self, tag: str) -> None:
         if tag == "a":
             self._in_link = False
-        elif tag == self._hiding_tag:
-            self._hiding_tag = None
+        elif self._hiding and tag == self._hiding[0]:
+            self._hiding.pop()
         elif self._open_tags[tag]:
             self._end_block()
             while self._close_innermost() != tag:
                 pass
 
     def _close_innermost(self) -> str:
-        tag = self.elements[self._open.pop()].tag
+        number = self._open.pop()
+        if number == self._hiding_in:
+            self._hiding = []
+        tag = self.elements[number].tag
         self._open_tags[tag] -= 1
         self._in_link = False
         return tag

@@ -7,7 +7,7 @@ the whole page, so a terse line inside an article stays and a wordy teaser among
 """
 
 import math
-from collections.abc import Iterator
+from collections.abc import Iterator, Sequence
 from dataclasses import dataclass
 
 import numpy as np
@@ -17,8 +17,9 @@ from pyspark.sql import functions as F
 
 from gridlume.llm.corpus import seeded_sample
 from gridlume.llm.html_blocks import Page
+from gridlume.llm.markup_hints import HEADINGS
 from gridlume.llm.min_cut import source_side
-from gridlume.llm.page_layout import HEADINGS, SENTENCE_ENDS, Layout
+from gridlume.llm.page_layout import SENTENCE_ENDS, Layout
 from gridlume.runtime import ship_with_tasks
 
 ship_with_tasks(__name__)
@@ -61,13 +62,16 @@ def block_features(page: Page) -> np.ndarray:
     return np.array(rows, float).reshape(-1, len(FEATURES))
 
 
-def smoothness_edges(page: Page, smoothness: float) -> Iterator[tuple[int, int, int]]:
-    """Edges between consecutive blocks, and between siblings that other blocks interrupt."""
+def smoothness_edges(page: Page, in_frame: Sequence[float], smoothness: float) -> Iterator[tuple[int, int, int]]:
+    """Edges between consecutive blocks, and between siblings that other blocks interrupt.
+
+    Parting a marked frame from its neighbour costs nothing, so an advert cannot pull a short line out with it.
+    """
     strongest = smoothness * _CAPACITY_PER_NAT
     last_sibling: dict[tuple[int, str, str], int] = {}
     for number, block in enumerate(page.blocks):
         element = page.elements[block.element]
-        if number:
+        if number and in_frame[number - 1] == in_frame[number]:
             steps = page.distance(page.blocks[number - 1].element, block.element, _FARTHEST)
             yield number - 1, number, round(strongest / max(steps - 1, 1))
         kind = element.parent, element.tag, element.names
@@ -79,9 +83,11 @@ def smoothness_edges(page: Page, smoothness: float) -> Iterator[tuple[int, int,
 def main_text(source: str | None, classifier: BlockClassifier = BlockClassifier()) -> str:
     """The content blocks of one page, joined by empty lines."""
     page = Page(source or "")
+    features = block_features(page)
     # A block's two costs are -log p and -log (1 - p). Only their difference, the log odds, moves the cut.
-    terminals = np.rint(block_features(page) @ classifier.weights * _CAPACITY_PER_NAT).astype(int).tolist()
-    is_content = source_side(terminals, smoothness_edges(page, classifier.smoothness))
+    terminals = np.rint(features @ classifier.weights * _CAPACITY_PER_NAT).astype(int).tolist()
+    in_frame = features[:, FEATURES.index("in_frame")].tolist()
+    is_content = source_side(terminals, smoothness_edges(page, in_frame, classifier.smoothness))
     return "\n\n".join(block.text for block, kept in zip(page.blocks, is_content) if kept)
 
 

@@ -1,49 +1,25 @@
 """What a page's element tree says about where its article is, and what merely frames or interrupts it."""
 
-import re
-from collections import defaultdict
+from collections import Counter, defaultdict
 from collections.abc import Callable, Iterable
-from itertools import accumulate
+from itertools import accumulate, compress
 
-from gridlume.llm.html_blocks import Element, Page
+from gridlume.llm import markup_hints as hints
+from gridlume.llm.html_blocks import CONTAINER_TAGS, Page
+from gridlume.llm.markup_hints import HEADINGS
 from gridlume.runtime import ship_with_tasks
 
 ship_with_tasks(__name__)
 
-HEADINGS = frozenset("h1 h2 h3 h4 h5 h6".split())
 SENTENCE_ENDS = tuple(".!?…。！？\"”»")
 
-# Elements, and words in class names, ids and roles, that commonly mark what surrounds an article.
-# The stems are telling even as part of a longer word.
-_FRAME_TAGS = frozenset("aside dialog footer form header menu nav".split())
-_FRAME_WORDS = frozenset(
-    """ad ads alert byline complementary contentinfo dialog discussion foot legal login meta modal nav notice pager
-    recommended replies reply respond responses search share sharing side signup tags""".split()
-)
-_FRAME_STEMS = re.compile(
-    "advert|banner|breadcrumb|comment(?!ar)|consent|cookie|copyright|disclaimer|footer|header|masthead|menu|navbar|"
-    "navigation|newsletter|pagination|popup|promo|related|sidebar|social|sponsor|subscribe|teaser|toolbar|topbar|widget"
-)
-# Those that commonly mark the article itself.
-_ARTICLE_TAGS = frozenset("article main".split())
-_ARTICLE_WORDS = frozenset("article body content entry main post story text".split())
-
-_CONTAINER_TAGS = frozenset("article div form main section td".split())
 _RECORD_TAGS = frozenset("article div li section".split())
 _ITEM_TAGS = frozenset("caption dd dt li td th".split())
-_NAME_WORD = re.compile(r"[A-Z]?[a-z]+|[A-Z]+(?![a-z])")
 
 _LONGEST_LABEL = 60
 _MOST_RECORD_BLOCKS = 8
 _MOST_HEADER_BLOCKS = 4
-
-
-def _words(element: Element) -> set[str]:
-    return {word.lower() for word in _NAME_WORD.findall(element.names)} if element.tag != "body" else set()
-
-
-def _is_frame(element: Element, words: set[str]) -> bool:
-    return element.tag in _FRAME_TAGS or any(word in _FRAME_WORDS or _FRAME_STEMS.search(word) for word in words)
+_MOST_BOX_BLOCKS = 3
 
 
 class Layout:
@@ -57,25 +33,23 @@ class Layout:
         self._blocks, self._elements, self._spans = page.blocks, page.elements, page.spans()
         self._tags = [page.elements[block.element].tag for block in page.blocks]
         self._is_link = [2 * block.link_chars > len(block.text) for block in page.blocks]
-        frames, articles, landmarks = set(), set(), set()
-        for number, element in enumerate(page.elements):
-            words = _words(element)
-            if _is_frame(element, words):
-                frames.add(number)
-            if element.tag in _ARTICLE_TAGS:
-                landmarks.add(number)
-            if element.tag in _ARTICLE_TAGS or not _ARTICLE_WORDS.isdisjoint(words):
-                articles.add(number)
+        named = {number: element for number, element in enumerate(page.elements) if element.tag != "body"}
+        landmarks = {number for number, element in named.items() if element.tag in hints.ARTICLE_TAGS}
+        articles = landmarks | {number for number, element in named.items() if hints.names_article(element.names)}
+        self._in_article_tag = self._covered(number for number in landmarks if named[number].tag == "article")
+        frames = set(filter(self._is_frame, named))
 
         title = self._title(page.title, self._covered(frames), self._covered(landmarks))
         self.in_frame = self._covered(frames - self._wrappers(frames, landmarks, title))
+        self._frame_announced(title)
         self._is_prose = [self._reads_as_prose(number) for number in range(len(page.blocks))]
         self._n_prose = self._summed(self._is_prose)
 
-        records = self._records(title)
+        records, asides = self._records(title), set() if title is None else self._asides(title, articles)
+        places = zip(page.blocks, self.in_frame, self._covered(asides), self._covered(records))
         weights = [
-            0 if framed else (len(block.text) - block.link_chars) / (10 if repeated else 1)
-            for block, framed, repeated in zip(page.blocks, self.in_frame, self._covered(records))
+            0 if framed or aside else (len(block.text) - block.link_chars) / (10 if repeated else 1)
+            for block, framed, aside, repeated in places
         ]
         self._weight = self._summed(weights)
         densest = self._densest(weights, articles, title)
@@ -84,10 +58,11 @@ class Layout:
         self.has_article = article is not None
         self.in_article = self._covered([article] if self.has_article else [])
 
-        in_record = self._covered(records - around)
-        body = {densest, *self._continuations(densest, in_record)}
+        apart = (records | asides) - around
+        in_record = self._covered(apart)
+        body = {densest, *self._continuations(densest, in_record, title)}
         self.in_body = self._covered(body)
-        self.in_inset = self._covered(records - around | self._insets(body, in_record))
+        self.in_inset = self._covered(apart | self._insets(body, in_record))
         self.headline = title if title is not None and self._heads(title, densest) else None
         if self.headline is not None:
             self._begin_body_at(self.headline, weights)
@@ -130,6 +105,35 @@ class Layout:
         is_apart = self.in_frame[block] or self._is_link[block] or self._tags[block] in HEADINGS
         return not (is_apart or self._is_terse(block))
 
+    def _is_frame(self, number: int) -> bool:
+        """Whether the markup says so. Subheadings are no frames, nor is a section whose id spells out its heading."""
+        (tag, _, _, names, _), span = self._elements[number], self._spans[number]
+        if not span or not (tag in hints.FRAME_TAGS or hints.names_frame(names)):
+            return False
+        if self._tags[span[0]] not in HEADINGS:
+            return True
+        if len(span) == 1 and self._in_article_tag[span[0]] and "header" in (tag, *hints.name_words(names)):
+            return False
+        slug = hints.name_words(self._blocks[span[0]].text)
+        others = (name for name in names.split() if name[0] != "#" or len(slug) < 2 or hints.name_words(name) != slug)
+        return tag in hints.FRAME_TAGS or hints.names_frame(" ".join(others))
+
+    def _captioned(self, caption: int) -> range:
+        """A heading with its section, or any other block with the small box that it opens."""
+        tag, box = self._tags[caption], self._spans[self._holder(self._blocks[caption].element, 1)]
+        if tag not in HEADINGS:
+            return box if box.start == caption and len(box) <= _MOST_BOX_BLOCKS else range(caption, caption + 1)
+        peers = (n for n in range(caption + 1, box.stop) if self._tags[n] in HEADINGS and self._tags[n] <= tag)
+        return range(caption, next(peers, box.stop))
+
+    def _frame_announced(self, title: int | None) -> None:
+        """Add what stands under a caption such as "Advertisement" or "3 comments" to the frame."""
+        for number, block in enumerate(self._blocks):
+            if not self.in_frame[number] and self._is_terse(number) and hints.announces_frame(block.text):
+                span = self._captioned(number)
+                if title is None or title not in span:
+                    self.in_frame[span.start : span.stop] = [True] * len(span)
+
     def _title(self, page_title: str, in_frame: list[bool], in_landmark: list[bool]) -> int | None:
         """The block most likely to be the headline: a top heading, or one that the page's title repeats."""
         ranks = {}
@@ -141,13 +145,13 @@ class Layout:
         return max(inside or ranks, key=ranks.get, default=None)
 
     def _wrappers(self, frames: set[int], landmarks: set[int], title: int | None) -> set[int]:
-        """What only looks like a frame, such as ``class="with-sidebar"`` or a form around the whole page."""
+        """What only looks like a frame, such as ``class="sidebar-left"`` or a form around the whole page."""
         n_chars = self._summed(len(block.text) for block in self._blocks)
         n_marked = self._summed(self._covered(landmarks - frames))
         wrappers = set()
         for number in frames:
             tag, is_titled = self._elements[number].tag, title is not None and title in self._spans[number]
-            is_large = tag in _CONTAINER_TAGS and 2 * n_chars(number) > n_chars(0)
+            is_large = (tag in CONTAINER_TAGS or "-" in tag) and 2 * n_chars(number) > n_chars(0)
             holds_landmark = 0 < n_marked(number) and n_marked(number) == n_marked(0)
             if (is_titled and number in landmarks) or (is_large and (tag == "form" or is_titled or holds_landmark)):
                 wrappers.add(number)
@@ -163,11 +167,48 @@ class Layout:
                     shapes[element.parent, first_name, self._tags[span[0]], self._tags[span[1]]].append(number)
         return {number for siblings in shapes.values() if len(siblings) > 1 for number in siblings}
 
+    def _asides(self, title: int, articles: set[int]) -> set[int]:
+        """The boxes that cannot be the article, however long they are, because the title has text of its own."""
+        own = self._holder(self._blocks[title].element, 1)
+        around = self._with_ancestors(own)
+        beside = {n for n, element in enumerate(self._elements) if element.parent in around and n not in around}
+        tagged = {number for number in articles if self._elements[number].tag == "article"}
+        kinds = zip(self._tags, self.in_frame, self._is_link, self._covered(tagged - around))
+        n_own = self._summed(n > title and tag == "p" and not any(apart) for n, (tag, *apart) in enumerate(kinds))
+        if (article := max(tagged & around, default=None)) is not None and n_own(article):
+            return tagged - around | {number for number in beside if self._elements[number].parent < article}
+        if not n_own(own):
+            return set()
+        boxes = {n for n in beside if self._elements[n].parent != own and self._elements[n].tag in CONTAINER_TAGS}
+        # What follows a title and a mere byline may be the body, whatever its shape.
+        body_start = None if self._n_prose(own) else self._spans[own].stop
+        return boxes - self._running_text(boxes, articles - around, body_start)
+
+    def _running_text(self, boxes: set[int], articles: set[int], body_start: int | None) -> set[int]:
+        """Those ``boxes`` that are marked as text, form a series of sections, or hold a run of paragraphs."""
+        parents = [self._elements[block.element].parent for block in self._blocks]
+        is_paragraph = [prose and tag == "p" for prose, tag in zip(self._is_prose, self._tags)]
+        n_siblings = Counter(compress(parents, is_paragraph))
+        n_running = self._summed(counts and n_siblings[parent] > 1 for parent, counts in zip(parents, is_paragraph))
+        n_marked = self._summed(self._covered(articles))
+        n_alike = Counter(self._elements[number] for number in boxes)
+        found = set()
+        for number in filter(self._n_prose, boxes):
+            element, start = self._elements[number], self._spans[number].start
+            is_section = n_alike[element] > 1 and (element.names or element.tag == "section")
+            if self._tags[start] in HEADINGS:
+                runs_on = is_section or n_running(number) > _MOST_BOX_BLOCKS
+            else:
+                runs_on = start == body_start or n_running(number)
+            if runs_on or n_marked(number):
+                found.add(number)
+        return found
+
     def _densest(self, weights: list[float], articles: set[int], title: int | None) -> int:
         """The element with most weight just below it, favouring marked articles and the text that follows the title."""
         scores, held = [0.0] * len(self._elements), defaultdict(float)
         for block, tag, weight in zip(self._blocks, self._tags, weights):
-            scores[block.element] += weight * (tag in _CONTAINER_TAGS)
+            scores[block.element] += weight * (tag in CONTAINER_TAGS)
             held[self._holder(self._elements[block.element].parent, 1)] += weight
         for holder, weight in held.items():
             scores[holder] += 0.8 * weight
@@ -179,9 +220,10 @@ class Layout:
             scores[opening] *= 9 if self._n_prose(opening) > 1 else 3
         return max(range(len(scores)), key=scores.__getitem__)
 
-    def _continuations(self, densest: int, in_record: list[bool]) -> list[int]:
-        """Its siblings of running text: further sections of its kind, or the long body below a summary."""
+    def _continuations(self, densest: int, in_record: list[bool], title: int | None) -> list[int]:
+        """Its siblings of running text: parts of its kind or under its title, or the long body below a summary."""
         own, own_span = self._elements[densest], self._spans[densest]
+        under_title = title == self._spans[own.parent].start and title not in own_span
         n_foreign = self._summed(repeated or self._is_label(number) for number, repeated in enumerate(in_record))
         found = []
         for number, (element, span) in enumerate(zip(self._elements, self._spans)):
@@ -190,7 +232,7 @@ class Layout:
                 is_section = is_alike and (own.names or own.tag == "section")
                 carries_on = self._n_prose(number) > 1 and self._is_prose[span[0]]
                 outweighs = span.start >= own_span.stop and self._weight(number) > self._weight(densest)
-                if is_section or (carries_on and (is_alike or outweighs)):
+                if is_section or (carries_on and (is_alike or outweighs or under_title)):
                     found.append(number)
         return found
 
@@ -199,11 +241,16 @@ class Layout:
         kinds = list(zip(self._blocks, self._tags, in_record))
         n_foreign = self._summed(bool(repeated or block.link_chars or tag == "div") for block, tag, repeated in kinds)
         n_paragraphs = self._summed(tag == "p" and not repeated for _, tag, repeated in kinds)
+        n_running = self._summed(tag == "p" and prose for tag, prose in zip(self._tags, self._is_prose))
+        boxes = [n for n, box in enumerate(self._elements) if box.parent in body and box.tag in ("div", "section")]
+        # Some sites wrap each paragraph in a box of one kind, which a link within the text does not make an inset.
+        wrapped = {number for number in boxes if n_running(number) == len(self._spans[number]) == 1}
+        wrappings = {self._elements[number] for number in wrapped if not n_foreign(number)}
         insets = {
             number
-            for number, element in enumerate(self._elements)
-            if element.parent in body and element.tag in ("div", "section")
+            for number in boxes
             if n_foreign(number) and n_paragraphs(number) < 2
+            if not (number in wrapped and self._elements[number] in wrappings)
         }
         in_paragraphs = (tag == "p" and not boxed for tag, boxed in zip(self._tags, self._covered(insets)))
         n_chars = self._summed(len(block.text) * counts for block, counts in zip(self._blocks, in_paragraphs))

@@ -35,6 +35,46 @@ LAYOUTS = {
         <article class="has-comments">{ARTICLE}""",
     "hidden": f"""<article>{ARTICLE}<p hidden>{OTHER}</p><div style="display: none"><p>{OTHER}</div>
         <svg>x</svg></article>""",
+    "inline adverts": f"""<cookie-banner>{OTHER}</cookie-banner><article>{ARTICLE}<ins class="adsbygoogle">{OTHER}</ins>
+        <span class="share"><span>Tell</span> {OTHER}</span><ad-slot>{OTHER}</ad-slot></article>""",
+    "labelled adverts": f"""<article>{ARTICLE}<div aria-label="Advertisement"><p>{OTHER}</p></div>
+        <div data-ad-slot="7"><p>{OTHER}</p></div><div><p>Anzeige</p><p>{OTHER}</p></div></article>""",
+    "topics as classes": f'<div class="post tag-cookies category-ads">{ARTICLE}</div><div>{COMMENTS}</div>',
+    "announced comments": f"<div>{ARTICLE}<h2>2 comments</h2><p>{OTHER}</p><h3>A reader</h3><p>{OTHER}</p></div>",
+    "nested comments": f"<article>{ARTICLE}<section>{f'<article><p>{OTHER}</p></article>' * 4}</section></article>",
+    "anonymous comments": f"<div>{ARTICLE}</div><div>{f'<div><p>{OTHER}</p></div>' * 9}</div>",
+}
+
+# Articles with parts that look like something else, and their blocks.
+DISGUISED = {
+    "ids that spell out headings": (
+        f"""<article><h1>Headline</h1><p>{FIRST}</p><h2 id="social-effects">Social effects</h2><p>{SECOND}</p>
+        <section id="related-work"><h2>Related work</h2><p>{OTHER}</p></section></article>""",
+        [FIRST, "Social effects", SECOND, "Related work", OTHER],
+    ),
+    "headers of sections": (
+        f"""<article><h1>Headline</h1><p>{FIRST}</p><h2 class="part-header">One</h2><p>{SECOND}</p>
+        <section><header><h2>Two</h2></header><p>{OTHER}</p></section></article>""",
+        [FIRST, "One", SECOND, "Two", OTHER],
+    ),
+    "a box around each paragraph": (
+        f'<article><h1>Headline</h1><div><p>{FIRST}</p></div><div><p><a href="/">See</a> this, too.</p></div>',
+        [FIRST, "See this, too."],
+    ),
+    "a body in two parts": (
+        f"""<div><h1>Headline</h1><div class="a"><p>{FIRST}<p>{SECOND}</div><aside>{OTHER}</aside>
+        <div class="b"><p>{OTHER}<p>The end.</div></div>""",
+        [FIRST, SECOND, OTHER, "The end."],
+    ),
+    "a body that opens with an empty advert": (
+        f"<div><h1>Headline</h1><div><p>Advertisement<p>{FIRST}<p>{SECOND}<p>{OTHER}</div></div>",
+        [FIRST, SECOND, OTHER],
+    ),
+    "one word beside a sidebar": (
+        f"<div>{OTHER}</div><div><h1>Headline</h1><p>word</p></div><div><h3>About</h3><p>{FIRST}<p>{SECOND}</div>",
+        ["word"],
+    ),
+    "one marked word above a footer": (f"<article><h1>Headline</h1><p>word</article><div><p>{OTHER}</div>", ["word"]),
 }
 
 
@@ -62,6 +102,12 @@ def test_the_article_is_found_in_layouts_that_the_classifier_has_not_seen(fitted
     assert [main_text(LAYOUTS[layout], classifier) for classifier in (fitted, BlockClassifier())] == [ARTICLE_TEXT] * 2
 
 
+@pytest.mark.parametrize("disguise", DISGUISED)
+def test_an_article_stays_whole_and_alone_however_it_is_disguised(fitted, disguise):
+    source, blocks = DISGUISED[disguise]
+    assert main_text(f"<nav>{LINKS}</nav>{source}", fitted).split("\n\n") == ["Headline", *blocks]
+
+
 @pytest.mark.parametrize("style", MARKUP_STYLES)
 def test_accuracy_on_random_templates_that_the_classifier_has_not_seen(fitted, style):
     n_right = n_found = n_wanted = 0
@@ -77,6 +123,7 @@ def test_any_soup_of_tags_gives_text_without_markup():
     draw = random.Random(0)
     tags = "a article div form h1 h2 header li main nav p section table td title".split()
     parts = [*(f"<{tag}>" for tag in tags), *(f"</{tag}>" for tag in tags), '<a href="/">', '<div class="ad">']
+    parts += ['<span class="menu">', "<span hidden>", "</span>", '<h2 id="">', "Comments"]
     for _ in range(3000):
         assert "<" not in main_text("".join(draw.choices([*parts, *["Word", FIRST] * 5], k=draw.randrange(40))))
 
@@ -94,6 +141,8 @@ def test_neighbours_decide_a_doubtful_block():
         ('<p title="a > b">1 < 2<script>if (a < b) x = "</p>"</script><!-- <p>no --></b></div> 3', "1 < 2 3"),
         ("<P>one<P>two<hr>three<style>p { margin: 0", "one\n\ntwo\n\nthree"),
         ('<p>shown<span hidden> not</span> and <a href="cut', "shown and"),
+        ("<p>a<span hidden><span>b</span>c</span><svg><svg></svg><text>d</text></svg>e<b hidden>f<p>g", "ae\n\ng"),
+        ('<p>a<script src=/lib/>b</script>c<script src="d"/>e', "ace"),
     ],
 )
 def test_references_white_space_and_broken_markup(body, expected):
