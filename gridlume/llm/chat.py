@@ -6,18 +6,20 @@ answers the call named in its ``tool_call_id``. Logs record results in order of
 calls so that every call follows those it depends on, and puts the results right after the turn, in that order.
 """
 
-from collections.abc import Mapping
+from collections.abc import Callable, Mapping
 
 from pyspark.sql import Column, DataFrame
 from pyspark.sql import functions as F
 
 from gridlume.llm.json_schema import Schema, canonical, conforms
+from gridlume.operators.skew import join_salted, occurring_salts, with_group_totals, with_salt
 from gridlume.runtime import materialized
 
 TOOL_CALLS = "array<struct<id string, name string, arguments string, depends_on array<string>>>"
 
 _CALL = ["conversation", "call_id"]
 _TURN = ["conversation", "place"]
+_NUMBER = ["conv_id", "turn"]
 # A number that more different turns than this claim says nothing about their order.
 _MOST_TIES = 16
 
@@ -26,6 +28,12 @@ def _flagged(problems: Mapping[str, Column]) -> Column:
     return F.array_compact(F.array(*(F.when(found, name) for name, found in problems.items())))
 
 
+def _overfull(rows: DataFrame) -> DataFrame:
+    """The number and ``content_hash`` of each turn that too many different ones, ``n_ties``, share a number with."""
+    claims = rows.select(*_NUMBER, "content_hash").distinct()
+    return with_group_totals(claims, _NUMBER, {"n_ties": F.count("*")}, "content_hash", F.col("n_ties") > _MOST_TIES)
+
+
 def _placed_turns(turns: DataFrame) -> DataFrame:
     """Each row with its ``conversation`` and a ``place`` that orders even turns with the same number."""
     given = {name.lower() for name in turns.columns}
@@ -42,12 +50,11 @@ def _placed_turns(turns: DataFrame) -> DataFrame:
         answers.cast("string").alias("call_id"),
     )
     content = F.xxhash64(F.to_json(F.struct("turn", "role", "calls", "call_id")), "text")
-    claims = rows.groupBy("conv_id", "turn").agg(F.count_distinct(content).alias("n_ties"))
-    overfull = materialized(claims.where(F.col("n_ties") > _MOST_TIES))
-    stray = F.when(F.col("conv_id").isNull() | F.col("turn").isNull() | F.col("n_ties").isNotNull(), content)
-    return rows.join(overfull, ["conv_id", "turn"], "left").select(
-        F.struct("conv_id", stray.alias("stray")).alias("conversation"),
-        F.struct("turn", content.alias("content_hash")).alias("place"),
+    rows = rows.withColumn("content_hash", content)
+    is_stray = F.col("conv_id").isNull() | F.col("turn").isNull() | F.col("n_ties").isNotNull()
+    return rows.join(materialized(_overfull(rows)), [*_NUMBER, "content_hash"], "left").select(
+        F.struct("conv_id", F.when(is_stray, F.col("content_hash")).alias("stray")).alias("conversation"),
+        F.struct("turn", "content_hash").alias("place"),
         "role",
         "text",
         "calls",
@@ -117,29 +124,42 @@ def _hash_joined(rows: DataFrame, one_per_key: DataFrame, keys: list[str]) -> Da
     return rows.join(one_per_key.hint("shuffle_hash"), keys, "left")
 
 
-def _joined_where(concerned: Column, rows: DataFrame, one_per_key: DataFrame, keys: list[str]) -> DataFrame:
-    """``_hash_joined`` for the rows ``concerned``; the others get nulls without being shuffled."""
-    joined = _hash_joined(rows.where(concerned), one_per_key, keys)
-    return joined.unionByName(rows.where(~concerned), allowMissingColumns=True)
+def _with_link(mentions: DataFrame, links: DataFrame) -> DataFrame:
+    """A left hash join by identifier, salted, since a long conversation may use one identifier throughout."""
+    return join_salted(with_salt(mentions, "place"), links.hint("shuffle_hash"), _CALL, "left")
+
+
+def _joined_where(concerned: Column, rows: DataFrame, join: Callable[[DataFrame], DataFrame]) -> DataFrame:
+    """Apply ``join`` to the rows ``concerned``; the others get nulls without being shuffled."""
+    return join(rows.where(concerned)).unionByName(rows.where(~concerned), allowMissingColumns=True)
 
 
-def _links(calls: DataFrame, turns: DataFrame) -> DataFrame:
-    """Per identifier, its first ``call``, as place and step, and the place of the first ``result`` for it."""
-    named = F.col("call_id").isNotNull()
-    firsts = calls.where(named).groupBy(*_CALL).agg(F.min(F.struct("place", "step")).alias("call"))
-    results = turns.where(named & (F.col("role") == "tool")).groupBy(*_CALL).agg(F.min("place").alias("result"))
-    return _hash_joined(firsts, results, _CALL)
+def _needs(calls: DataFrame) -> DataFrame:
+    return calls.select(*_TURN, F.explode("depends_on").alias("call_id"))
+
+
+def _links(calls: DataFrame, results: DataFrame) -> DataFrame:
+    """Per identifier, its first ``call``, as place and step, and the place of the first ``result`` for it.
+
+    Its ``salts`` are those of all calls, dependencies and results that mention it.
+    """
+    made = calls.where(F.col("call_id").isNotNull()).select(*_TURN, "call_id", F.struct("place", "step").alias("call"))
+    mentions = with_salt(made.unionByName(_needs(calls), allowMissingColumns=True), "place")
+    firsts = mentions.groupBy(*_CALL).agg(F.min("call").alias("call"), occurring_salts())
+    answers = with_salt(results, "place").groupBy(*_CALL).agg(F.min("place").alias("result"), occurring_salts())
+    links = _hash_joined(firsts, answers.withColumnRenamed("salts", "result_salts"), _CALL)
+    salts = F.col("salts").bitwiseOR(F.zeroifnull("result_salts"))
+    return links.where(F.col("call").isNotNull()).select(*_CALL, "call", "result", salts.alias("salts"))
 
 
 def _calls_by_turn(calls: DataFrame, links: DataFrame) -> DataFrame:
     """Per calling turn, its ordered ``tool_calls`` and their ``call_problems``."""
-    needs = calls.select(*_TURN, F.explode("depends_on").alias("call_id"))
-    unmet = _hash_joined(needs, links, _CALL).where(~F.coalesce(F.col("call.place") <= F.col("place"), F.lit(False)))
+    unmet = _with_link(_needs(calls), links).where(~F.coalesce(F.col("call.place") <= F.col("place"), F.lit(False)))
     is_first = F.col("call") == F.struct("place", "step")
     problems = _flagged({"duplicate_call_id": ~is_first, "missing_result": is_first & F.col("result").isNull()})
     entry = F.struct("step", "call_id", "name", "arguments", "raw_arguments", "depends_on")
     findings = (
-        _hash_joined(calls, links, _CALL)
+        _with_link(calls, links)
         .select(*_TURN, entry.alias("entry"), F.concat("problems", problems).alias("problems"))
         .unionByName(unmet.select(*_TURN, F.lit(["unknown_dependency"]).alias("problems")), allowMissingColumns=True)
     )
@@ -190,10 +210,11 @@ def format_chats(turns: DataFrame, schemas: Mapping[str, Schema], turns_per_part
     rows, is_calling, is_result = _placed_turns(turns), F.size("calls") > 0, F.col("role").eqNullSafe("tool")
     tool_turns = materialized(rows.where(is_calling | is_result).distinct())
     calls = materialized(_checked_calls(tool_turns, schemas))
-    links = materialized(_links(calls, tool_turns))
+    names_call = is_result & F.col("call_id").isNotNull()
+    links = materialized(_links(calls, tool_turns.where(names_call)))
 
-    linked = _joined_where(is_result & F.col("call_id").isNotNull(), tool_turns, links, _CALL)
-    ordered = _joined_where(is_calling, linked, _calls_by_turn(calls, links), _TURN)
+    linked = _joined_where(names_call, tool_turns, lambda results: _with_link(results, links))
+    ordered = _joined_where(is_calling, linked, lambda asks: _hash_joined(asks, _calls_by_turn(calls, links), _TURN))
     # All other turns are shuffled only once, into their conversation, where their repeats collapse.
     complete = ordered.unionByName(rows.where(~is_calling & ~is_result), allowMissingColumns=True)
 

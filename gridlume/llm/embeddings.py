@@ -20,7 +20,7 @@ from gridlume.llm.binary_codes import Quantiser, matrix_of, rescaled
 from gridlume.llm.corpus import one_per_key, seeded_sample
 from gridlume.llm.neighbourhoods import TILE, anchored, index_entries, unite, unsettled_tiles
 from gridlume.operators.components import component_roots
-from gridlume.operators.skew import with_group_totals
+from gridlume.operators.skew import join_salted, with_every_salt, with_group_totals, with_salt
 from gridlume.runtime import materialized, ship_with_tasks
 
 ship_with_tasks(__name__)
@@ -116,11 +116,11 @@ def cliques(members: DataFrame, points: DataFrame, settings: EmbeddingSettings)
     )
     sums = directions.select(*crowd, F.posexplode("direction")).groupBy(*crowd, "pos").agg(F.sum("col").alias("sum"))
     means = sums.groupBy(*crowd).agg(F.sort_array(F.collect_list(F.struct("pos", "sum")))["sum"].alias("mean"))
-    centres = materialized(means.select(*crowd, _direction(F.col("mean")).alias("centre")))
+    centres = with_every_salt(means.select(*crowd, _direction(F.col("mean")).alias("centre")))
 
     cosine = F.aggregate(F.zip_with("direction", "centre", lambda x, y: x * y), F.lit(0.0), lambda total, x: total + x)
     cores = (
-        directions.join(centres, crowd)
+        join_salted(with_salt(directions, "item"), centres, crowd)
         .where(cosine >= math.cos(math.acos(settings.threshold) / 2) + _ROUNDING_MARGIN)
         .groupBy("item", "n_copies")
         .agg(F.max(F.struct("n_members", *crowd)).alias("core"))

@@ -13,6 +13,7 @@ from pyspark.sql import functions as F
 
 from gridlume.llm.corpus import one_per_key, other_columns, restored
 from gridlume.llm.tokens import token_count
+from gridlume.operators.skew import join_salted, occurring_salts, with_salt
 from gridlume.runtime import materialized
 
 LEVELS = ("domain", "lang", "source")
@@ -103,7 +104,7 @@ def _token_prefixes(counted: DataFrame, plan: DataFrame, seed: int) -> DataFrame
     epoch, n_tokens, part = F.col("epoch"), F.col("n_tokens"), ["leaf", "epoch", "slice"]
     last_epoch = F.ceil(F.col("budget") / F.col("leaf_tokens")).cast("int") - 1
     drawn = materialized(
-        counted.join(plan, "leaf")
+        join_salted(counted, plan, ["leaf"])
         .withColumn("epoch", F.explode(F.sequence(F.lit(0), last_epoch)))
         .withColumn("draw", F.shiftrightunsigned(F.xxhash64(F.lit(seed), epoch, "key"), 11))
         .withColumn("slice", F.floor(F.col("draw") / 2**53 * F.ceil(F.sqrt("n_documents"))))
@@ -140,11 +141,10 @@ def mix(docs: DataFrame, recipe: Recipe, n_tokens: Column | None = None) -> Data
         n_tokens = token_count(docs.sparkSession)(F.col("text"))
     key = F.concat_ws(" ", "doc_id", F.xxhash64("text", F.to_json(recipe.leaf()))).alias("key")
     counted = docs.select(key, recipe.leaf().alias("leaf"), n_tokens.cast("long").alias("n_tokens"))
-    counted = materialized(counted.where(F.col("n_tokens") > 0).distinct())
-    sizes = materialized(
-        counted.groupBy("leaf").agg(F.sum("n_tokens").alias("leaf_tokens"), F.count("*").alias("n_documents"))
-    )
-    plan = materialized(sizes.join(leaf_budgets(sizes, recipe), "leaf").where(F.col("budget") > 0))
+    counted = with_salt(materialized(counted.where(F.col("n_tokens") > 0).distinct()), "key")
+    totals = F.sum("n_tokens").alias("leaf_tokens"), F.count("*").alias("n_documents"), occurring_salts()
+    sizes = materialized(counted.groupBy("leaf").agg(*totals))
+    plan = sizes.join(leaf_budgets(sizes, recipe), "leaf").where(F.col("budget") > 0)
 
     rows = one_per_key(docs.select(key, other_columns(docs).alias("row")), ["key"])
     added = {"domain": F.col("leaf")[0], **{name: F.col(name) for name in ("epoch", "n_tokens", "token_offset")}}

@@ -9,8 +9,8 @@ import numpy as np
 from pyspark.sql import Column, DataFrame
 from pyspark.sql import functions as F
 
-from gridlume.operators.skew import with_group_totals
-from gridlume.runtime import materialized, ship_with_tasks
+from gridlume.operators.skew import join_salted, occurring_salts, with_group_totals, with_salt
+from gridlume.runtime import ship_with_tasks
 
 ship_with_tasks(__name__)
 
@@ -76,9 +76,16 @@ def tiles(members: DataFrame, settled: Column) -> DataFrame:
 
 def unsettled_tiles(members: DataFrame) -> DataFrame:
     """``tiles`` that spare the pairs within each neighbourhood's largest known ``component``."""
-    sizes = members.groupBy("anchor", "component").count().where(F.col("count") > 1)
-    largest = sizes.groupBy("anchor").agg(F.max(F.struct("count", "component"))["component"].alias("largest"))
-    return tiles(members.join(materialized(largest), "anchor", "left"), F.col("component").eqNullSafe(F.col("largest")))
+    salted = with_salt(members, "item")
+    largest = (
+        salted.groupBy("anchor", "component")
+        .agg(F.count("*").alias("size"), occurring_salts())
+        .groupBy("anchor")
+        .agg(F.max(F.struct("size", "component")).alias("largest"), F.bit_or("salts").alias("salts"))
+        .where(F.col("largest.size") > 1)
+        .withColumn("largest", F.col("largest.component"))
+    )
+    return tiles(join_salted(salted, largest, ["anchor"], "left"), F.col("component").eqNullSafe(F.col("largest")))
 
 
 def unite(labels: np.ndarray, rows: np.ndarray) -> None:
