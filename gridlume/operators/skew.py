@@ -11,7 +11,7 @@ from gridlume.runtime import materialized, shuffle_partitions
 _SALTS = 64
 
 
-def with_salt(rows: DataFrame, spread_by: str) -> DataFrame:
+def with_salt(rows: DataFrame, spread_by: str | Column) -> DataFrame:
     """Add a ``salt`` that spreads the rows of a group by a hash of ``spread_by``."""
     # A remainder could be null in Spark's eyes, and the filter it then derives would keep shuffles from being reused.
     return rows.withColumn("salt", F.hash(spread_by).bitwiseAND(_SALTS - 1))
