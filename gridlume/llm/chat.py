@@ -22,6 +22,7 @@ _TURN = ["conversation", "place"]
 _NUMBER = ["conv_id", "turn"]
 # A number that more different turns than this claim says nothing about their order.
 _MOST_TIES = 16
+_TURNS_PER_SALT = 64
 
 
 def _flagged(problems: Mapping[str, Column]) -> Column:
@@ -124,9 +125,14 @@ def _hash_joined(rows: DataFrame, one_per_key: DataFrame, keys: list[str]) -> Da
     return rows.join(one_per_key.hint("shuffle_hash"), keys, "left")
 
 
+def _salted(mentions: DataFrame) -> DataFrame:
+    """A long conversation may use one identifier throughout. Nearby turns share a salt, so most links need one only."""
+    return with_salt(mentions, F.call_function("div", F.col("place.turn"), F.lit(_TURNS_PER_SALT)))
+
+
 def _with_link(mentions: DataFrame, links: DataFrame) -> DataFrame:
-    """A left hash join by identifier, salted, since a long conversation may use one identifier throughout."""
-    return join_salted(with_salt(mentions, "place"), links.hint("shuffle_hash"), _CALL, "left")
+    """A left hash join by identifier."""
+    return join_salted(_salted(mentions), links.hint("shuffle_hash"), _CALL, "left")
 
 
 def _joined_where(concerned: Column, rows: DataFrame, join: Callable[[DataFrame], DataFrame]) -> DataFrame:
@@ -144,9 +150,9 @@ def _links(calls: DataFrame, results: DataFrame) -> DataFrame:
     Its ``salts`` are those of all calls, dependencies and results that mention it.
     """
     made = calls.where(F.col("call_id").isNotNull()).select(*_TURN, "call_id", F.struct("place", "step").alias("call"))
-    mentions = with_salt(made.unionByName(_needs(calls), allowMissingColumns=True), "place")
+    mentions = _salted(made.unionByName(_needs(calls), allowMissingColumns=True))
     firsts = mentions.groupBy(*_CALL).agg(F.min("call").alias("call"), occurring_salts())
-    answers = with_salt(results, "place").groupBy(*_CALL).agg(F.min("place").alias("result"), occurring_salts())
+    answers = _salted(results).groupBy(*_CALL).agg(F.min("place").alias("result"), occurring_salts())
     links = _hash_joined(firsts, answers.withColumnRenamed("salts", "result_salts"), _CALL)
     salts = F.col("salts").bitwiseOR(F.zeroifnull("result_salts"))
     return links.where(F.col("call").isNotNull()).select(*_CALL, "call", "result", salts.alias("salts"))
