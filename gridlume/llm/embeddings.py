@@ -18,7 +18,7 @@ from pyspark.sql import functions as F
 
 from gridlume.llm.binary_codes import Quantiser, matrix_of, rescaled
 from gridlume.llm.corpus import one_per_key, seeded_sample
-from gridlume.llm.neighbourhoods import TILE, anchored, index_entries, unite, unsettled_tiles
+from gridlume.llm.neighbourhoods import anchored, in_pools, index_entries, tile_numbers, unite, unsettled_tiles
 from gridlume.operators.components import component_roots
 from gridlume.operators.skew import join_salted, with_every_salt, with_group_totals, with_salt
 from gridlume.runtime import materialized, ship_with_tasks
@@ -86,15 +86,17 @@ def _encoded(comparable: DataFrame, quantiser: Quantiser) -> DataFrame:
     return comparable.mapInArrow(encode, f"{comparable.schema.toNullable().toDDL()}, digest binary, code binary")
 
 
-def _retrieved(tile: pa.Table, low: np.ndarray, high: np.ndarray, key_bytes: int) -> np.ndarray:
-    """For rows ``low`` against rows ``high``: whether they share a key, and the first one belongs to this tile."""
-    substrings = np.frombuffer(b"".join(tile["code"].to_pylist()), f"V{key_bytes}")
-    keys = np.unique(substrings, return_inverse=True)[1].astype(np.int32).reshape(len(tile), -1)
-    tables, led_here = tile["tables"].combine_chunks(), np.zeros(keys.shape, bool)
+def _retrieved(pool: pa.Table, low: np.ndarray, high: np.ndarray, key_bytes: int) -> np.ndarray:
+    """For rows ``low`` against rows ``high``: whether they meet in the tile of the first key that they share."""
+    codes = pa.py_buffer(b"".join(pool["code"].to_pylist()))
+    substrings = pa.Array.from_buffers(pa.binary(key_bytes), len(codes) // key_bytes, [None, codes])
+    keys = substrings.dictionary_encode().indices.to_numpy().reshape(len(pool), -1)
+    tables, led_here = pool["tables"].combine_chunks(), np.zeros(keys.shape, bool)
     led_here[tables.value_parent_indices().to_numpy(), tables.flatten().to_numpy()] = True
-    scopes = tile["scope"].combine_chunks().dictionary_encode().indices.to_numpy()
+    scopes, tile_nos = pool["scope"].combine_chunks().dictionary_encode().indices.to_numpy(), tile_numbers(pool)
+    meet = (tile_nos[low, None] == tile_nos[high]) & (scopes[low, None] == scopes[high])
     agree = keys[low, None] == keys[None, high]
-    return agree.any(axis=2) & led_here[low[:, None], agree.argmax(axis=2)] & (scopes[low, None] == scopes[high])
+    return meet & agree.any(axis=2) & led_here[low[:, None], agree.argmax(axis=2)]
 
 
 def _direction(vector: Column) -> Column:
@@ -132,21 +134,17 @@ def cliques(members: DataFrame, points: DataFrame, settings: EmbeddingSettings)
 def _reranked(points: DataFrame, quantiser: Quantiser, settings: EmbeddingSettings) -> DataFrame:
     """Per clique or tile, each ``item`` with the number of vectors it links to there and the least item it reaches."""
 
-    def rerank(key: tuple[pa.Scalar, ...], tile: pa.Table) -> pa.Table:
-        _, low_block, high_block = key
-        items, clique, n_copies = (tile[name].to_numpy() for name in ("item", "component", "n_copies"))
-        is_low = tile["is_low"].to_numpy()
-        low = np.flatnonzero(is_low)
-        high = low if low_block == high_block else np.flatnonzero(~is_low)
-        vectors = rescaled(matrix_of(tile["embedding"], len(quantiser.centre)))
+    def rerank(pool: pa.Table) -> pa.Table:
+        items, clique, n_copies = (pool[name].to_numpy() for name in ("item", "component", "n_copies"))
+        is_low, is_one_block = pool["is_low"].to_numpy(), pool["low_block"].to_numpy() == pool["high_block"].to_numpy()
+        low, high = np.flatnonzero(is_low), np.flatnonzero(is_one_block | ~is_low)
+        vectors = rescaled(matrix_of(pool["embedding"], len(quantiser.centre)))
         norms = np.linalg.norm(vectors, axis=1)
         cosines = vectors[low] @ vectors[high].T / np.outer(norms[low], norms[high])
-        linked = _retrieved(tile, low, high, quantiser.key_bytes) & (cosines >= settings.threshold)
-        linked &= clique[low, None] != clique[high]
-        if low_block == high_block:
-            linked = np.triu(linked, 1)
+        linked = _retrieved(pool, low, high, quantiser.key_bytes) & (cosines >= settings.threshold)
+        linked &= (clique[low, None] != clique[high]) & (~is_one_block[high] | (low[:, None] < high))
 
-        n_links, roots = np.zeros(len(tile), np.int64), items.copy()
+        n_links, roots = np.zeros(len(pool), np.int64), items.copy()
         n_links[low] += linked @ n_copies[high]
         n_links[high] += n_copies[low] @ linked
         for row in np.flatnonzero(linked.any(axis=1)):
@@ -159,7 +157,7 @@ def _reranked(points: DataFrame, quantiser: Quantiser, settings: EmbeddingSettin
     shares = {"component": F.coalesce("root", "item"), "load": F.lit(1 / settings.block_vectors)}
     labelled = members.join(counted, "item", "left").withColumns(shares).select(*members.columns, *shares)
     placed = unsettled_tiles(labelled).join(points, "item")
-    return placed.groupBy(*TILE).applyInArrow(rerank, "item long, root long, n_links long").unionByName(counted)
+    return in_pools(placed, rerank, "item long, root long, n_links long").unionByName(counted)
 
 
 def _linked(comparable: DataFrame, quantiser: Quantiser, settings: EmbeddingSettings) -> DataFrame:

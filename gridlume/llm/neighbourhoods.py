@@ -5,10 +5,14 @@ Similar items share many buckets. So all buckets with the same least item, their
 cut into *blocks*, and one task compares a *tile*: one block with itself, or two blocks with each other.
 """
 
+from collections.abc import Callable, Iterable, Iterator
+
 import numpy as np
+import pyarrow as pa
 from pyspark.sql import Column, DataFrame
 from pyspark.sql import functions as F
 
+from gridlume.llm.batches import run_starts
 from gridlume.operators.skew import join_salted, occurring_salts, with_group_totals, with_salt
 from gridlume.runtime import ship_with_tasks
 
@@ -16,6 +20,8 @@ ship_with_tasks(__name__)
 
 TILE = ["anchor", "low_block", "high_block"]
 
+_POOLED_ROWS = 128
+
 
 def index_entries(items: DataFrame, code: str, n_tables: int, key_bytes: int, *scope: str) -> DataFrame:
     """Each ``item`` with its ``bucket`` in every ``table_no``: a substring of the binary ``code``, within ``scope``."""
@@ -88,6 +94,36 @@ def unsettled_tiles(members: DataFrame) -> DataFrame:
     return tiles(join_salted(salted, largest, ["anchor"], "left"), F.col("component").eqNullSafe(F.col("largest")))
 
 
+def tile_numbers(rows: pa.Table) -> np.ndarray:
+    """For rows that are sorted by tile, the number of each one's tile, from 0."""
+    keys = np.column_stack([rows[name].to_numpy() for name in TILE])
+    return np.cumsum(np.diff(keys, axis=0, prepend=keys[:1]).any(axis=1))
+
+
+def pools(batches: Iterable[pa.RecordBatch], n_rows: int = _POOLED_ROWS) -> Iterator[pa.Table]:
+    """Cut rows that are sorted by tile into runs of whole tiles, each closed once it has ``n_rows``."""
+    waiting: list[pa.RecordBatch] = []
+    for batch in batches:
+        rows, start = pa.Table.from_batches([*waiting, batch]), 0
+        for end in run_starts(tile_numbers(rows)).tolist():
+            if end - start >= n_rows:
+                yield rows.slice(start, end - start)
+                start = end
+        waiting = rows.slice(start).to_batches()
+    if any(map(len, waiting)):
+        yield pa.Table.from_batches(waiting)
+
+
+def in_pools(placed: DataFrame, compare: Callable[[pa.Table], pa.Table], schema: str) -> DataFrame:
+    """Apply ``compare`` to ``pools`` of tiles. Most tiles hold two or three rows, too few to be worth a call each."""
+
+    def compared(batches: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
+        for pool in pools(batches):
+            yield from compare(pool).to_batches()
+
+    return placed.repartition(*TILE).sortWithinPartitions(*TILE).mapInArrow(compared, schema)
+
+
 def unite(labels: np.ndarray, rows: np.ndarray) -> None:
     """Give the components of ``rows`` their least label, in place."""
     merged = labels[rows]

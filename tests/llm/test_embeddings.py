@@ -1,10 +1,12 @@
 import math
 
 import numpy as np
+import pyarrow as pa
 import pytest
 
 from gridlume.llm.binary_codes import Quantiser
 from gridlume.llm.embeddings import EmbeddingSettings, cliques, near_duplicate_vectors
+from gridlume.llm.neighbourhoods import pools
 from tests.llm.corpora import in_any_order, least_reachable, with_clashing_columns
 from tests.rows import INF, NAN, tuples
 
@@ -52,6 +54,14 @@ def test_only_the_core_of_a_crowd_is_counted_without_comparing(spark):
     assert tuples(counted) == [(0, 0, 20), (1, 0, 20), (2, 0, 20)]
 
 
+@pytest.mark.parametrize("batch_rows", [1, 5, 100])
+def test_pools_hold_whole_tiles_however_the_rows_arrive(batch_rows):
+    anchors = [1, 1, 2, 2, *[3] * 9, 4, 4]
+    rows = pa.table({"anchor": anchors, "low_block": [0] * 15, "high_block": [0] * 10 + [1] * 5})
+    found = list(pools(rows.to_batches(batch_rows), n_rows=4))
+    assert list(map(len, found)) == [4, 6, 5] and pa.concat_tables(found) == rows
+
+
 @pytest.mark.parametrize(("dimension", "shift"), [(3, 0), (64, 0.25)])
 def test_recall_is_high_in_few_dimensions_and_off_centre(spark, dimension, shift):
     random = np.random.default_rng(1)
