@@ -5,7 +5,7 @@ from collections.abc import Callable, Iterable
 from itertools import accumulate, compress
 
 from gridlume.llm import markup_hints as hints
-from gridlume.llm.html_blocks import CONTAINER_TAGS, Page
+from gridlume.llm.html_blocks import CONTAINER_TAGS, Element, Page
 from gridlume.llm.markup_hints import HEADINGS
 from gridlume.runtime import ship_with_tasks
 
@@ -13,6 +13,7 @@ ship_with_tasks(__name__)
 
 SENTENCE_ENDS = tuple(".!?…。！？\"”»")
 
+_BOX_TAGS = CONTAINER_TAGS | {"ol", "ul"}
 _RECORD_TAGS = frozenset("article div li section".split())
 _ITEM_TAGS = frozenset("caption dd dt li td th".split())
 
@@ -22,6 +23,11 @@ _MOST_HEADER_BLOCKS = 4
 _MOST_BOX_BLOCKS = 3
 
 
+def _has_kind(element: Element) -> bool:
+    """Whether it means something if a sibling is alike, as it does not for a bare ``div``."""
+    return bool(element.names) or element.tag == "section"
+
+
 class Layout:
     """Where each block of a page lies, and which of them, if any, is the ``headline``.
 
@@ -45,7 +51,8 @@ class Layout:
         self._is_prose = [self._reads_as_prose(number) for number in range(len(page.blocks))]
         self._n_prose = self._summed(self._is_prose)
 
-        records, asides = self._records(title), set() if title is None else self._asides(title, articles)
+        records = self._records(title)
+        asides = set() if title is None or self._may_name_site(title, page.title) else self._asides(title, articles)
         places = zip(page.blocks, self.in_frame, self._covered(asides), self._covered(records))
         weights = [
             0 if framed or aside else (len(block.text) - block.link_chars) / (10 if repeated else 1)
@@ -167,6 +174,11 @@ class Layout:
                     shapes[element.parent, first_name, self._tags[span[0]], self._tags[span[1]]].append(number)
         return {number for siblings in shapes.values() if len(siblings) > 1 for number in siblings}
 
+    def _may_name_site(self, title: int, page_title: str) -> bool:
+        """A site's name is the lesser part of the page's title, or else the first thing on the page."""
+        text = self._blocks[title].text
+        return 2 * len(text) < len(page_title) if text in page_title else title == 0
+
     def _asides(self, title: int, articles: set[int]) -> set[int]:
         """The boxes that cannot be the article, however long they are, because the title has text of its own."""
         own = self._holder(self._blocks[title].element, 1)
@@ -179,23 +191,34 @@ class Layout:
             return tagged - around | {number for number in beside if self._elements[number].parent < article}
         if not n_own(own):
             return set()
-        boxes = {n for n in beside if self._elements[n].parent != own and self._elements[n].tag in CONTAINER_TAGS}
+        # Boxes among paragraphs or directly within a marked article may be parts of it, as may those of its own kind.
+        hosts = {own, *self._paragraph_parents(), *(n for n in articles if self._elements[n].tag != "main")}
+        boxes = {
+            number
+            for number in beside
+            if (box := self._elements[number]).tag in _BOX_TAGS and box.parent not in hosts
+            if not (box == self._elements[own] and _has_kind(box))
+        }
         # What follows a title and a mere byline may be the body, whatever its shape.
         body_start = None if self._n_prose(own) else self._spans[own].stop
         return boxes - self._running_text(boxes, articles - around, body_start)
 
+    def _paragraph_parents(self) -> list[int | None]:
+        """For each block that is a paragraph of prose, the element around it."""
+        kinds = zip(self._blocks, self._tags, self._is_prose)
+        return [self._elements[block.element].parent if prose and tag == "p" else None for block, tag, prose in kinds]
+
     def _running_text(self, boxes: set[int], articles: set[int], body_start: int | None) -> set[int]:
         """Those ``boxes`` that are marked as text, form a series of sections, or hold a run of paragraphs."""
-        parents = [self._elements[block.element].parent for block in self._blocks]
-        is_paragraph = [prose and tag == "p" for prose, tag in zip(self._is_prose, self._tags)]
-        n_siblings = Counter(compress(parents, is_paragraph))
-        n_running = self._summed(counts and n_siblings[parent] > 1 for parent, counts in zip(parents, is_paragraph))
+        parents = self._paragraph_parents()
+        n_siblings = Counter(parents)
+        n_running = self._summed(parent is not None and n_siblings[parent] > 1 for parent in parents)
         n_marked = self._summed(self._covered(articles))
         n_alike = Counter(self._elements[number] for number in boxes)
         found = set()
         for number in filter(self._n_prose, boxes):
             element, start = self._elements[number], self._spans[number].start
-            is_section = n_alike[element] > 1 and (element.names or element.tag == "section")
+            is_section = n_alike[element] > 1 and _has_kind(element)
             if self._tags[start] in HEADINGS:
                 runs_on = is_section or n_running(number) > _MOST_BOX_BLOCKS
             else:
@@ -229,7 +252,7 @@ class Layout:
         for number, (element, span) in enumerate(zip(self._elements, self._spans)):
             if number and element.parent == own.parent and self._n_prose(number) > 2 * n_foreign(number):
                 is_alike = (element.tag, element.names) == (own.tag, own.names)
-                is_section = is_alike and (own.names or own.tag == "section")
+                is_section = is_alike and _has_kind(own)
                 carries_on = self._n_prose(number) > 1 and self._is_prose[span[0]]
                 outweighs = span.start >= own_span.stop and self._weight(number) > self._weight(densest)
                 if is_section or (carries_on and (is_alike or outweighs or under_title)):

@@ -42,6 +42,7 @@ LAYOUTS = {
     "topics as classes": f'<div class="post tag-cookies category-ads">{ARTICLE}</div><div>{COMMENTS}</div>',
     "announced comments": f"<div>{ARTICLE}<h2>2 comments</h2><p>{OTHER}</p><h3>A reader</h3><p>{OTHER}</p></div>",
     "nested comments": f"<article>{ARTICLE}<section>{f'<article><p>{OTHER}</p></article>' * 4}</section></article>",
+    "listed comments": f"<div>{ARTICLE}</div><ul>{f'<li><p>{OTHER}</p></li>' * 9}</ul>",
     "anonymous comments": f"<div>{ARTICLE}</div><div>{f'<div><p>{OTHER}</p></div>' * 9}</div>",
 }
 
@@ -70,6 +71,10 @@ DISGUISED = {
         f"<div><h1>Headline</h1><div><p>Advertisement<p>{FIRST}<p>{SECOND}<p>{OTHER}</div></div>",
         [FIRST, SECOND, OTHER],
     ),
+    "a short second section": (
+        f"<section><h1>Headline</h1><p>{FIRST}</section><section><h2>Next</h2><p>{SECOND}</section>",
+        [FIRST, "Next", SECOND],
+    ),
     "one word beside a sidebar": (
         f"<div>{OTHER}</div><div><h1>Headline</h1><p>word</p></div><div><h3>About</h3><p>{FIRST}<p>{SECOND}</div>",
         ["word"],
@@ -108,6 +113,11 @@ def test_an_article_stays_whole_and_alone_however_it_is_disguised(fitted, disgui
     assert main_text(f"<nav>{LINKS}</nav>{source}", fitted).split("\n\n") == ["Headline", *blocks]
 
 
+def test_a_site_name_with_a_motto_does_not_displace_the_article(fitted):
+    source = f"<div><h1>Site</h1><p>All the news.</div><nav>{LINKS}</nav><div><h2>Headline</h2><p>{FIRST}<p>{SECOND}"
+    assert main_text(source, fitted).endswith("\n\n".join(["Headline", FIRST, SECOND]))
+
+
 @pytest.mark.parametrize("style", MARKUP_STYLES)
 def test_accuracy_on_random_templates_that_the_classifier_has_not_seen(fitted, style):
     n_right = n_found = n_wanted = 0
