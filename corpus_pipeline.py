@@ -4,16 +4,20 @@ Every stage takes the documents that the one before it kept. Each result is stor
 folder and read from there, so losing an executor never repeats an earlier stage.
 """
 
+import argparse
+from collections.abc import Sequence
+
 from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
 
 from gridlume.llm.line_chunks import remove_repeated_chunks
 from gridlume.llm.minhash import drop_near_duplicates
 from gridlume.llm.mixing import mix
-from gridlume.llm.packing import pack, token_pieces
+from gridlume.llm.packing import pack, sequences, token_pieces
 from gridlume.llm.quality import drop_low_quality
 from gridlume.llm.queries import STANDARD_RECIPE
-from gridlume.runtime import materialized
+from gridlume.runtime import materialized, temporary_work
+from gridlume.sources.filesystem import exists
 from gridlume.sources.tables import scan
 
 DOCUMENT_COLUMNS = ["doc_id", "text", "lang", "source", "n_chars"]
@@ -74,3 +78,20 @@ def run(spark: SparkSession, sf_dir: str) -> DataFrame:
     for _, stage in STAGES:
         docs = materialized(stage(spark, docs, sf_dir))
     return docs
+
+
+def main(argv: Sequence[str] | None = None) -> None:
+    """Run the pipeline and write one row per training sequence; the stages' own tables are removed afterwards."""
+    parser = argparse.ArgumentParser(description=__doc__)
+    parser.add_argument("--source", required=True, help="the data folder with the tables documents and labels")
+    parser.add_argument("--destination", required=True, help="a new folder for the sequences, as Parquet")
+    args = parser.parse_args(argv)
+    spark = SparkSession.builder.appName("corpus-pipeline").config("spark.ui.enabled", False).getOrCreate()
+    if exists(spark, args.destination):
+        parser.error(f"{args.destination} already exists")
+    with temporary_work(spark):
+        sequences(run(spark, args.source)).write.parquet(args.destination)
+
+
+if __name__ == "__main__":
+    main()
