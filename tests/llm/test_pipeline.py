@@ -3,6 +3,8 @@
 import random
 from collections import Counter
 
+import pytest
+
 import corpus_pipeline
 from gridlume.runtime import materialized
 from gridlume.sources.tables import scan
@@ -45,5 +47,17 @@ def test_each_stage_removes_its_own_kind_of_document_and_nothing_else(spark, tmp
     assert Counter(row.doc_id for row in docs.where("piece = 0").collect()) == mixed
 
 
+def test_the_command_writes_sequences_and_refuses_to_replace_them(spark, tmp_path):
+    draw, destination = random.Random(0), str(tmp_path / "sequences")
+    rows = [(number, prose(draw, 400), "en", "src0", None) for number in range(20)]
+    arguments = ["--source", write_corpus(spark, tmp_path, rows, []), "--destination", destination]
+    corpus_pipeline.main(arguments)
+    with pytest.raises(SystemExit):
+        corpus_pipeline.main(arguments)
+    written = spark.read.parquet(destination).collect()
+    assert len({doc_id for sequence in written for doc_id in sequence.doc_ids}) in (16, 17)
+    assert all(0 < len(sequence.token_ids) <= 4 * 4096 for sequence in written)
+
+
 def test_an_empty_corpus_gives_no_pieces(spark, tmp_path):
     assert corpus_pipeline.run(spark, write_corpus(spark, tmp_path, [], [])).count() == 0
