@@ -175,8 +175,10 @@ class Layout:
         return {number for siblings in shapes.values() if len(siblings) > 1 for number in siblings}
 
     def _may_name_site(self, title: int, page_title: str) -> bool:
-        """A site's name is the lesser part of the page's title, or else the first thing on the page."""
-        text = self._blocks[title].text
+        """A site's name has at most a motto, and is the lesser part of the page's title or else its first block."""
+        text, element, _ = self._blocks[title]
+        if self._n_prose(self._holder(element, 1)) > 1:
+            return False
         return 2 * len(text) < len(page_title) if text in page_title else title == 0
 
     def _asides(self, title: int, articles: set[int]) -> set[int]:
