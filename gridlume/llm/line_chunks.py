@@ -1,8 +1,9 @@
 """Line deduplication by content-defined chunks.
 
 A rolling hash over the hashes of a text's lines decides where chunks end. A boundary depends only on the lines just
-before it, so a passage is cut alike wherever it stands and whatever is inserted above it. Only fingerprints of chunks
-are counted across the corpus; the bytes of a chunk travel only if its fingerprint occurs twice.
+before it, so a passage is cut alike wherever it stands and whatever is inserted above it. A short passage, or the edge
+of a long one, seldom fills such a chunk, so every two consecutive lines are a chunk as well. Only fingerprints of
+chunks are counted across the corpus; the bytes of a chunk travel only if its fingerprint occurs twice.
 """
 
 from pyspark.sql import Column, DataFrame
@@ -21,8 +22,9 @@ def line_chunks(docs: DataFrame, window: int = 2, divisor: int = 2) -> DataFrame
     """Each chunk's ``doc_id``, ``text_hash``, ``first_line`` (from 1), ``n_lines`` and ``fingerprint``.
 
     A line is marked if the rolling hash of the last ``window`` lines is a multiple of ``divisor``. A chunk ends after
-    a marked line that follows an unmarked one, unless that would leave a single line at either end of the text. So
-    every chunk has two lines or more, four on average by default, and a text of one line has no chunk.
+    a marked line that follows an unmarked one, unless that would leave a single line at either end of the text. These
+    chunks have four lines on average by default. Each pair of consecutive lines is a further, overlapping chunk, so
+    chunks cover every passage of two lines or more exactly. A text of one line has no chunk.
     """
     if window < 1 or divisor < 2:
         raise ValueError("window must be at least 1 and divisor at least 2")
@@ -45,24 +47,33 @@ def line_chunks(docs: DataFrame, window: int = 2, divisor: int = 2) -> DataFrame
         fingerprint = F.xxhash64(F.slice(hashes, first, length))
         return F.struct(first.alias("first_line"), length.alias("n_lines"), fingerprint.alias("fingerprint"))
 
+    def pair(first: Column) -> Column:
+        fingerprint = F.xxhash64(hashes[first - 1], hashes[first])
+        return F.struct(first.alias("first_line"), F.lit(2).alias("n_lines"), fingerprint.alias("fingerprint"))
+
+    pairs = F.transform(F.sequence(F.lit(1), n_lines - 1), pair)
+    longer = F.filter(F.transform(F.slice(cuts, 2, F.size(cuts)), chunk), lambda found: found["n_lines"] > 2)
     return (
         keyed_texts(docs)
         .where(F.col("doc_id").isNotNull() & F.col("text").contains("\n"))
         .withColumn("hashes", F.transform(_lines(), lambda line: F.xxhash64(line)))
         .withColumn("marks", F.transform(hashes, is_marked))
         .withColumn("cuts", F.filter(F.sequence(F.lit(0), n_lines), is_cut))
-        .select(*DOCUMENT_KEY, F.inline(F.transform(F.slice(cuts, 2, F.size(cuts)), chunk)))
+        .select(*DOCUMENT_KEY, F.inline(F.concat(pairs, longer)))
     )
 
 
 def later_occurrences(chunks: DataFrame, texts: DataFrame) -> DataFrame:
-    """The chunks whose bytes also form a chunk in a document with a smaller id, or earlier in the same one."""
+    """The chunks whose bytes also form a chunk in a document with a smaller id, or wholly before them in theirs."""
     occurrences = {"n_occurrences": F.count("*")}
     suspects = with_group_totals(chunks, ["fingerprint"], occurrences, "doc_id", having=F.col("n_occurrences") > 1)
     wanted = suspects.groupBy(*DOCUMENT_KEY).agg(F.collect_set(F.struct("first_line", "n_lines")).alias("chunks"))
 
     def with_content(chunk: Column) -> Column:
-        return chunk.withField("content", F.array_join(F.slice("lines", chunk["first_line"], chunk["n_lines"]), "\n"))
+        # A slice would copy all of the text's lines for each chunk.
+        numbers = F.sequence(chunk["first_line"], chunk["first_line"] + chunk["n_lines"] - 1)
+        own = F.transform(numbers, lambda number: F.element_at("lines", number))
+        return chunk.withField("content", F.array_join(own, "\n"))
 
     # Exploding a one-element array makes Spark split each text once instead of once per chunk.
     opened = texts.join(wanted, DOCUMENT_KEY).withColumn("lines", F.explode(F.array(_lines())))
@@ -71,25 +82,34 @@ def later_occurrences(chunks: DataFrame, texts: DataFrame) -> DataFrame:
     compared = with_group_totals(
         contents.where(F.col("content").rlike(r"\S")), ["content"], {"first_place": F.min(place)}, "doc_id"
     )
-    return compared.where(place != F.col("first_place")).select(*DOCUMENT_KEY, "first_line", "n_lines")
+    # In a run of equal lines, a chunk can overlap its own first occurrence, which has to stay whole.
+    just_before = F.struct(*DOCUMENT_KEY, (F.col("first_line") - F.col("n_lines")).alias("first_line"))
+    return compared.where(F.col("first_place") <= just_before).select(*DOCUMENT_KEY, "first_line", "n_lines")
 
 
 def remove_repeated_chunks(docs: DataFrame, window: int = 2, divisor: int = 2) -> DataFrame:
-    """``docs`` with every repeated multi-line chunk cut from ``text``, except where it occurs first.
+    """``docs`` with every repeated passage of two or more lines cut from ``text``, except where it occurs first.
 
     Every row comes back, with ``n_removed_chunks`` and ``n_removed_lines`` added; these replace input columns of the
-    same names, and all other columns pass through. Lines end at ``\\n`` and are compared byte by byte. Null, empty and
-    one-line texts, chunks of white space and rows without ``doc_id`` stay as they are. A text that loses all its lines
-    becomes empty. Repeated rows count as one document and get the same result; different texts under one id are
-    ordered by their hashes. A text of any length is processed whole.
+    same names, and all other columns pass through. Removed chunks that overlap or touch count as one. Lines end at
+    ``\\n`` and are compared byte by byte, as they stand in the input. Null, empty and one-line texts, chunks of white
+    space and rows without ``doc_id`` stay as they are. A text that loses all its lines becomes empty. Repeated rows
+    count as one document and get the same result; different texts under one id are ordered by their hashes. A text of
+    any length is processed whole.
     """
     texts = distinct_texts(docs)
     repeats = later_occurrences(materialized(line_chunks(docs, window, divisor)), texts)
-    span = F.struct(F.col("first_line").alias("start"), (F.col("first_line") + F.col("n_lines")).alias("end"))
     removals = repeats.groupBy(*DOCUMENT_KEY).agg(
-        F.sort_array(F.collect_list(span)).alias("spans"),
-        F.count("*").alias("n_removed_chunks"),
-        F.sum("n_lines").alias("n_removed_lines"),
+        F.sort_array(F.collect_list("first_line")).alias("starts"),
+        F.sort_array(F.collect_list(F.col("first_line") + F.col("n_lines"))).alias("ends"),
+    )
+    # With starts and ends each sorted, a line is left exactly where a start lies beyond the end before it.
+    opening = F.filter("starts", lambda start, number: (number == 0) | (start > F.get("ends", number - 1)))
+    closing = F.filter("ends", lambda end, number: F.coalesce(end < F.get("starts", number + 1), F.lit(True)))
+    spans = F.zip_with(opening, closing, lambda start, end: F.struct(start.alias("start"), end.alias("end")))
+    n_removed = F.aggregate("spans", F.lit(0).cast("long"), lambda total, span: total + span["end"] - span["start"])
+    merged = removals.select(*DOCUMENT_KEY, spans.alias("spans")).withColumns(
+        {"n_removed_chunks": F.size("spans").cast("long"), "n_removed_lines": n_removed}
     )
 
     def remainder(lines: Column) -> Column:
@@ -98,7 +118,7 @@ def remove_repeated_chunks(docs: DataFrame, window: int = 2, divisor: int = 2) -
         return F.array_join(F.flatten(stretches), "\n")
 
     shortened = F.when(F.col("spans").isNotNull(), F.transform(F.array(_lines()), remainder)[0])
-    rewritten = texts.join(removals, DOCUMENT_KEY, "left").withColumn("text", F.coalesce(shortened, "text"))
+    rewritten = texts.join(merged, DOCUMENT_KEY, "left").withColumn("text", F.coalesce(shortened, "text"))
     rows = docs.select(
         F.col("doc_id").cast("long").alias("doc_id"),
         F.xxhash64("text").alias("text_hash"),

@@ -18,14 +18,18 @@ def lines(seed: int, n_lines: int) -> list[str]:
 
 def test_result_equals_a_sequential_pass_over_the_chunks(spark, sample_dir):
     texts = dict(stored_rows(sample_dir, "documents", "doc_id", "text"))
-    seen, kept = set(), defaultdict(list)
-    chunks = line_chunks(scan(spark, sample_dir, "documents"))
-    for doc_id, first, size in tuples(chunks, "doc_id", "first_line", "n_lines"):
+    first_ends, removed = {}, defaultdict(set)
+    chunks = set(tuples(line_chunks(scan(spark, sample_dir, "documents")), "doc_id", "first_line", "n_lines"))
+    pairs = {(doc_id, line + 1, 2) for doc_id, text in texts.items() for line in range(text.count("\n"))}
+    for doc_id, first, size in sorted(chunks | pairs):
         chunk = tuple(texts[doc_id].split("\n")[first - 1 : first - 1 + size])
-        kept[doc_id] += () if chunk in seen else chunk
-        seen.add(chunk)
-    expected = texts | {doc_id: "\n".join(own) for doc_id, own in kept.items()}
-    assert expected != texts and min(map(len, seen)) == 2
+        if first_ends.setdefault(chunk, (doc_id, first + size)) <= (doc_id, first) and "".join(chunk).strip():
+            removed[doc_id].update(range(first, first + size))
+    expected = {
+        doc_id: "\n".join(line for number, line in enumerate(text.split("\n"), 1) if number not in removed[doc_id])
+        for doc_id, text in texts.items()
+    }
+    assert expected != texts and min(map(len, first_ends)) == 2
     assert dict(tuples(queries.line_dedup(spark, sample_dir), "doc_id", "text")) == expected
 
 
@@ -38,6 +42,24 @@ def test_a_passage_is_found_however_far_it_is_shifted(spark):
         assert len(left) == 203 if doc_id == 0 else len(left) < 30
 
 
+def test_short_passages_go_whole_in_any_surroundings(spark):
+    rows, expected = [], []
+    for size in range(2, 9):
+        for shift in range(6):
+            doc_id = 10 * size + shift
+            above, below = lines(100 + doc_id, shift), lines(200 + doc_id, 5 - shift)
+            rows.append((doc_id, "\n".join(above + lines(size, size) + below)))
+            expected.append((doc_id, "\n".join(above + below), 1, size) if shift else (*rows[-1], 0, 0))
+    assert in_any_order(remove_repeated_chunks(documents(spark, rows))) == in_any_order(expected)
+
+
+def test_repeats_within_a_text_leave_their_first_occurrence_whole(spark):
+    cases = [("aaa", "aaa", 0), ("bbbbb", "bb", 1), ("cdcdc", "cd", 1), ("efgefhefie", "efghie", 2)]
+    docs = documents(spark, [(number, "\n".join(case[0])) for number, case in enumerate(cases)])
+    expected = [(number, "\n".join(left), n, len(given) - len(left)) for number, (given, left, n) in enumerate(cases)]
+    assert in_any_order(remove_repeated_chunks(docs)) == expected
+
+
 def test_equal_fingerprints_remove_nothing_unless_the_bytes_are_equal(spark):
     docs = documents(spark, [(1, "a\nb"), (2, "a\nB"), (3, "a\nb")])
     colliding = line_chunks(docs).withColumn("fingerprint", F.lit(0))
