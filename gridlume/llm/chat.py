@@ -8,11 +8,11 @@ calls so that every call follows those it depends on, and puts the results right
 
 from collections.abc import Callable, Mapping
 
-from pyspark.sql import Column, DataFrame
+from pyspark.sql import Column, DataFrame, Window
 from pyspark.sql import functions as F
 
 from gridlume.llm.json_schema import Schema, canonical, conforms
-from gridlume.operators.skew import join_salted, occurring_salts, with_group_totals, with_salt
+from gridlume.operators.skew import join_salted, occurring_salts, with_salt
 from gridlume.runtime import materialized
 
 TOOL_CALLS = "array<struct<id string, name string, arguments string, depends_on array<string>>>"
@@ -20,8 +20,7 @@ TOOL_CALLS = "array<struct<id string, name string, arguments string, depends_on
 _CALL = ["conversation", "call_id"]
 _TURN = ["conversation", "place"]
 _NUMBER = ["conv_id", "turn"]
-# A number that more different turns than this claim says nothing about their order.
-_MOST_TIES = 16
+_BLOCK = ["conv_id", "block"]
 _TURNS_PER_SALT = 64
 
 
@@ -29,13 +28,30 @@ def _flagged(problems: Mapping[str, Column]) -> Column:
     return F.array_compact(F.array(*(F.when(found, name) for name, found in problems.items())))
 
 
-def _overfull(rows: DataFrame) -> DataFrame:
-    """The number and ``content_hash`` of each turn that too many different ones, ``n_ties``, share a number with."""
-    claims = rows.select(*_NUMBER, "content_hash").distinct()
-    return with_group_totals(claims, _NUMBER, {"n_ties": F.count("*")}, "content_hash", F.col("n_ties") > _MOST_TIES)
+def _div(number: Column, divisor: int) -> Column:
+    return F.call_function("div", number, F.lit(divisor))
 
 
-def _placed_turns(turns: DataFrame) -> DataFrame:
+def _overflow(rows: DataFrame, turns_per_part: int) -> DataFrame:
+    """The number and ``content_hash`` of each turn in or after a crowded block, and its ``shift`` to a later part.
+
+    A block of ``turns_per_part`` numbers is crowded if it has more different turns than that. It then fills several
+    parts, in which the turns that share a number take their places by ranges of their hash.
+    """
+    claims = with_salt(rows.select(*_NUMBER, "content_hash").dropna().distinct(), "content_hash")
+    numbers = claims.groupBy(*_NUMBER).agg(F.count("*").alias("n_ties"), occurring_salts())
+    numbers = numbers.withColumn("block", _div(F.col("turn"), turns_per_part))
+    blocks = numbers.groupBy(*_BLOCK).agg(_div(F.sum("n_ties") - 1, turns_per_part).alias("n_added"))
+    added_so_far = F.sum("n_added").over(Window.partitionBy("conv_id").orderBy("block"))
+    shifted = blocks.withColumn("added_so_far", added_so_far).where(F.col("added_so_far") > 0)
+    n_before = F.sum("n_ties").over(Window.partitionBy(*_BLOCK).orderBy("turn")) - F.col("n_ties")
+    layout = numbers.join(shifted, _BLOCK).withColumn("n_before", n_before)
+    rank = F.floor((F.shiftright("content_hash", 32) / 2**32 + 0.5) * F.col("n_ties"))
+    shift = F.col("added_so_far") - F.col("n_added") + _div(F.col("n_before") + rank, turns_per_part)
+    return join_salted(claims, layout, _NUMBER).select(*_NUMBER, "content_hash", shift.alias("shift"))
+
+
+def _placed_turns(turns: DataFrame, turns_per_part: int) -> DataFrame:
     """Each row with its ``conversation`` and a ``place`` that orders even turns with the same number."""
     given = {name.lower() for name in turns.columns}
     listed = F.col("tool_calls") if "tool_calls" in given else F.lit(None).cast(TOOL_CALLS)
@@ -52,10 +68,10 @@ def _placed_turns(turns: DataFrame) -> DataFrame:
     )
     content = F.xxhash64(F.to_json(F.struct("turn", "role", "calls", "call_id")), "text")
     rows = rows.withColumn("content_hash", content)
-    is_stray = F.col("conv_id").isNull() | F.col("turn").isNull() | F.col("n_ties").isNotNull()
-    return rows.join(materialized(_overfull(rows)), [*_NUMBER, "content_hash"], "left").select(
+    is_stray = F.col("conv_id").isNull() | F.col("turn").isNull()
+    return rows.join(materialized(_overflow(rows, turns_per_part)), [*_NUMBER, "content_hash"], "left").select(
         F.struct("conv_id", F.when(is_stray, F.col("content_hash")).alias("stray")).alias("conversation"),
-        F.struct("turn", "content_hash").alias("place"),
+        F.struct("turn", "content_hash", "shift").alias("place"),
         "role",
         "text",
         "calls",
@@ -126,8 +142,12 @@ def _hash_joined(rows: DataFrame, one_per_key: DataFrame, keys: list[str]) -> Da
 
 
 def _salted(mentions: DataFrame) -> DataFrame:
-    """A long conversation may use one identifier throughout. Nearby turns share a salt, so most links need one only."""
-    return with_salt(mentions, F.call_function("div", F.col("place.turn"), F.lit(_TURNS_PER_SALT)))
+    """A long conversation may use one identifier throughout. Nearby turns share a salt, so most links need one only.
+
+    Where turns crowd their numbers, the hash has to spread them instead.
+    """
+    nearby = _div(F.col("place.turn"), _TURNS_PER_SALT)
+    return with_salt(mentions, F.when(F.col("place.shift").isNull(), nearby).otherwise(F.col("place.content_hash")))
 
 
 def _with_link(mentions: DataFrame, links: DataFrame) -> DataFrame:
@@ -201,19 +221,21 @@ def format_chats(turns: DataFrame, schemas: Mapping[str, Schema], turns_per_part
 
     ``schemas`` maps each tool's name to the JSON Schema of its arguments. ``json`` is ``{"messages":[...]}`` with
     sorted keys, no white space and no null fields. A conversation continues in a new ``part`` every ``turns_per_part``
-    turn numbers, so no row grows without bound; links and checks span the parts.
+    turn numbers, or after about that many turns where they share numbers, so no row grows without bound. Parts are
+    numbered in order, possibly with gaps; links and checks span the parts, and a result stays in the part of its call.
 
     Nothing is dropped for being wrong. ``problems`` lists, in order, which of these occur in the part:
     ``dependency_cycle``, ``duplicate_call_id``, ``duplicate_result``, ``invalid_arguments``, ``malformed_arguments``
     (kept as ``raw_arguments``), ``missing_call_id``, ``missing_result``, ``missing_role``, ``orphan_result``,
     ``unknown_dependency`` (on no call of the same or an earlier turn), ``unknown_tool`` and ``unplaced_turn``.
 
-    A turn without ``conv_id`` or ``turn`` is unplaced and gets a row of its own. Repeated rows count once. Up to 16
-    different turns with one number are ordered by a hash, and more are unplaced. Calls that are ready together keep
-    their given order. A null text is left out of its message; an empty or long one is kept. The two tool columns may
-    be absent, other columns are ignored, and an empty table gives an empty result.
+    A turn without ``conv_id`` or ``turn`` is unplaced and gets a row of its own. Repeated rows count once. Different
+    turns with one number, however many, are ordered by a hash. Calls that are ready together keep their given order.
+    A null text is left out of its message; an empty or long one is kept. The two tool columns may be absent, other
+    columns are ignored, and an empty table gives an empty result.
     """
-    rows, is_calling, is_result = _placed_turns(turns), F.size("calls") > 0, F.col("role").eqNullSafe("tool")
+    rows = _placed_turns(turns, turns_per_part)
+    is_calling, is_result = F.size("calls") > 0, F.col("role").eqNullSafe("tool")
     tool_turns = materialized(rows.where(is_calling | is_result).distinct())
     calls = materialized(_checked_calls(tool_turns, schemas))
     names_call = is_result & F.col("call_id").isNotNull()
@@ -232,7 +254,7 @@ def format_chats(turns: DataFrame, schemas: Mapping[str, Schema], turns_per_part
         "orphan_result": is_result & F.col("call").isNull(),
         "duplicate_result": ~answers,
     }
-    part = F.call_function("div", position["place"]["turn"], F.lit(turns_per_part))
+    part = _div(position["place"]["turn"], turns_per_part) + F.zeroifnull(position["place"]["shift"])
     messages = complete.select(
         "conversation",
         part.alias("part"),

@@ -150,12 +150,37 @@ def test_odd_rows(spark):
     assert whole.valid and contents[:2] == [None, ""] and sorted(contents[2:]) == ["tie", long]
 
 
-def test_turns_that_crowd_one_number_are_kept_apart_and_repeats_count_once(spark):
+def test_turns_that_crowd_one_number_stay_in_their_conversation_and_repeats_count_once(spark):
     crowd = [(1, 0, "user", f"text {number}", None, None) for number in range(17)]
     repeated = [(1, 1, "user", "again", None, None), (1, 2, *asks(call("a"))), (1, 3, *answers("a"))]
     rows = format_chats(spark.createDataFrame((crowd + repeated) * 20, TURNS), TOOLS)
     found = sorted(map(tuple, rows.select("n_messages", "n_calls", "problems").collect()))
-    assert found == [*[(1, 0, ["unplaced_turn"])] * 17, (3, 1, [])]
+    assert found == [(20, 1, [])]
+
+
+def test_parallel_calls_find_their_results_under_one_turn_number(spark):
+    sizes, rows = (16, 17, 300), []
+    for size in sizes:
+        rows.append((size, 0, *asks(*(call(str(number)) for number in range(size)))))
+        rows += [(size, 1, *answers(str(number))) for number in range(size)]
+    result = format_chats(spark.createDataFrame(rows, TURNS), TOOLS).orderBy("conv_id").collect()
+    for row, size in zip(result, sizes, strict=True):
+        answered = [message["tool_call_id"] for message in json.loads(row.json)["messages"][1:]]
+        assert row.valid and answered == list(map(str, range(size)))
+
+
+def test_crowded_numbers_continue_in_further_parts_in_the_same_order(spark):
+    rows = [(1, turn, "user", f"turn {turn}", None, None) for turn in (-45, 0, 3, 20, 21, 90)]
+    for name in map(str, range(200)):
+        rows += [(1, 1, *asks(call(name))), (1, 2, *answers(name))]
+        rows += [(1, turn, "user", name, None, None) for turn in (-25, 45)]
+    turns = spark.createDataFrame(rows * 2, TURNS)
+    (whole,) = format_chats(turns, TOOLS, turns_per_part=1000).collect()
+    parts = format_chats(turns, TOOLS, turns_per_part=20).orderBy("part").collect()
+    messages = [message for part in parts for message in json.loads(part.json)["messages"]]
+    assert messages == json.loads(whole.json)["messages"] and len(messages) == len(rows)
+    assert len({part.part for part in parts}) == len(parts)
+    assert all(part.valid and part.n_messages - part.n_calls <= 40 for part in parts)
 
 
 def test_an_empty_table_and_no_tools(spark):

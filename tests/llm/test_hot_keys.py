@@ -46,8 +46,14 @@ def one_turn_number(rows: DataFrame) -> DataFrame:
     return format_chats(turns, {})
 
 
+def one_answered_call(rows: DataFrame) -> DataFrame:
+    results = "'tool' AS role", "string(id) AS text", "'a' AS tool_call_id"
+    return format_chats(rows.selectExpr(CONVERSATION, "0 AS turn", *results), {})
+
+
 @pytest.mark.parametrize(
-    "operate", [one_source, one_neighbourhood, one_crowd_of_vectors, one_call_identifier, one_turn_number]
+    "operate",
+    [one_source, one_neighbourhood, one_crowd_of_vectors, one_call_identifier, one_turn_number, one_answered_call],
 )
 def test_no_join_key_gathers_the_hot_rows(spark, monkeypatch, operate):
     rows, keyed = spark.range(N_ROWS), []
