@@ -5,7 +5,7 @@ from collections.abc import Iterable
 from pyspark.sql import DataFrame, SparkSession, Window
 from pyspark.sql import functions as F
 
-from gridlume.sources.formats import read_single_csv, write_single_csv
+from gridlume.sources.formats import read_files, write_joined_csv
 
 Timing = tuple[int, str, str, float, float]
 
@@ -21,9 +21,10 @@ def export_run_times(spark: SparkSession, timings: DataFrame | Iterable[Timing],
     if not isinstance(timings, DataFrame):
         timings = spark.createDataFrame(list(timings), SCHEMA)
     exported = timings.select(*(F.col(name).alias(header) for name, header in HEADER.items()))
-    path = f"{destination}/{FOLDER}"
-    write_single_csv(exported, path)
-    return read_single_csv(spark, path, exported.schema).toDF(*HEADER)
+    # Tasks can share the reading of a file only if each of its lines is a record.
+    has_line_breaks = not timings.where(F.concat_ws("", "tipo", "formato").rlike(r"[\r\n]")).isEmpty()
+    write_joined_csv(exported, destination, FOLDER)
+    return read_files(spark, f"{destination}/{FOLDER}", "csv", exported.schema, multiLine=has_line_breaks).toDF(*HEADER)
 
 
 def summarise_run_times(timings: DataFrame) -> DataFrame:

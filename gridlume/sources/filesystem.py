@@ -1,12 +1,14 @@
 """Folder operations on whichever Hadoop file system a path names: HDFS, an object store or a local disk."""
 
 import uuid
-from collections.abc import Iterator
+from collections.abc import Iterator, Sequence
 from contextlib import closing, contextmanager
 
+from pyspark.errors import UnsupportedOperationException
 from pyspark.sql import SparkSession
 
 _HIDDEN = ("_", ".")
+_COPY_BUFFER_BYTES = 2**20
 
 
 def _locate(spark: SparkSession, path: str):
@@ -79,6 +81,30 @@ def move(spark: SparkSession, source: str, target: str) -> None:
         raise OSError(f"cannot move {source} to {target}")
 
 
+def concatenated(spark: SparkSession, files: Sequence[str]) -> str:
+    """Join scratch files of one folder in order, which may use them up, and return the path of the result.
+
+    HDFS only relinks their blocks. On a file system without ``concat``, their bytes are streamed into a new file.
+    """
+    system, first = _locate(spark, files[0])
+    locations = (_locate(spark, path)[1] for path in files[1:])
+    others = [location for location in locations if system.getFileStatus(location).getLen() > 0]
+    if not others:
+        return files[0]
+    sources = spark.sparkContext._gateway.new_array(getattr(spark._jvm, "org.apache.hadoop.fs.Path"), len(others))
+    sources[:] = others
+    try:
+        system.concat(first, sources)
+        return files[0]
+    except UnsupportedOperationException:
+        joined, streams = f"{files[0]}-joined", getattr(spark._jvm, "org.apache.hadoop.io.IOUtils")
+        with closing(system.create(_locate(spark, joined)[1], False)) as target:
+            for location in (first, *others):
+                with closing(system.open(location)) as source:
+                    streams.copyBytes(source, target, _COPY_BUFFER_BYTES)
+        return joined
+
+
 class OwnFolders:
     """The folders that one run has brought into being, which are the only ones it may remove."""
 

@@ -6,6 +6,8 @@ from collections.abc import Sequence
 from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql.types import StructType
 
+from gridlume.sources.filesystem import children, concatenated, move, staging_folder
+
 # Avro goes by its class name: Spark 4 ships the class, but only the optional module registers the short name.
 PROVIDERS = {
     "csv": "csv",
@@ -79,6 +81,18 @@ def write_single_csv(rows: DataFrame, path: str, order_by: Sequence[str] = ()) -
     write_files(single.sortWithinPartitions(*order_by) if order_by else single, path, "csv", maxRecordsPerFile=0)
 
 
+def write_joined_csv(rows: DataFrame, parent: str, name: str) -> None:
+    """Replace the folder ``name`` with exactly one CSV file, whose rows are formatted and written in parallel."""
+    spark, path = rows.sparkSession, f"{parent}/{name}"
+    with staging_folder(spark, parent) as staging:
+        write_files(rows, staging, "csv", header=False)
+        parts = [f"{staging}/{part}" for part in children(spark, staging)]
+        write_single_csv(rows.limit(0), path)
+        (file_name,) = children(spark, path)
+        move(spark, f"{path}/{file_name}", f"{staging}/header")
+        move(spark, concatenated(spark, [f"{staging}/header", *parts]), f"{path}/{file_name}")
+
+
 def read_single_csv(spark: SparkSession, path: str | list[str], schema: StructType | str) -> DataFrame:
     """Read back what ``write_single_csv`` wrote. Its quotes are sound, so its cells may hold line breaks."""
     return read_files(spark, path, "csv", schema, multiLine=True)
