@@ -1,7 +1,7 @@
 """The one value that stands for each zone and clock hour once repeats and corrections are resolved.
 
 A greater ``record_id`` or ``message_id`` is newer, and rows with the same id are copies. However often an hour is
-repeated or corrected, its rows collapse in the tasks that read them before they could overload one.
+repeated or corrected, its rows collapse to one per input split before they could overload a task.
 """
 
 from collections.abc import Sequence
@@ -12,6 +12,7 @@ from pyspark.sql import functions as F
 from gridlume.functions.clock import HOURS_PER_DAY, first_hour_of, hour_number, hour_start
 from gridlume.functions.measures import is_finite
 from gridlume.functions.rows import labels_that_apply
+from gridlume.runtime import partitions_for
 
 ZONE_HOUR = ["zone_id", "hour_no"]
 VALUES = ("country", "carbon", "cfe", "data_estimated")
@@ -37,17 +38,33 @@ def hour_column() -> Column:
     return hour_start(F.col("hour_no")).alias("hour")
 
 
-def newest(rows: DataFrame, keys: Sequence[str], sequence: str) -> DataFrame:
+def _greatest(rows: DataFrame, keys: Sequence[str], sequence: str) -> DataFrame:
+    place = F.row_number().over(Window.partitionBy(*keys).orderBy(F.desc(sequence)))
+    return rows.withColumn("place", place).where(F.col("place") == 1).drop("place")
+
+
+def contenders(rows: DataFrame, keys: Sequence[str], sequence: str, together: Sequence[str]) -> DataFrame:
+    """Per key and input split, the row with the greatest ``sequence``, in tasks that do not grow with the input.
+
+    A split is dealt out before it is sorted, as it holds too many rows for that. Splits go their own ways until then,
+    which spreads a hot key. Rows that agree in ``together``, some of the keys, end up in one task, so windows and
+    groups within those need no further shuffle.
+    """
+    n_tasks = partitions_for(rows)
+    dealt = rows.withColumn("split", F.spark_partition_id()).repartition(n_tasks, *together, "split")
+    return _greatest(dealt, [*keys, "split"], sequence).drop("split").repartition(n_tasks, *together)
+
+
+def newest(rows: DataFrame, keys: Sequence[str], sequence: str, together: Sequence[str] = ()) -> DataFrame:
     """Per key, the row with the greatest ``sequence``. On a stream, that row is the state.
 
-    Spark applies a limit on a row number before the shuffle as well (``WindowGroupLimit``), so each task sends one
-    row per key. That takes half the time of ``max_by``, which cannot keep text in a hash table.
+    A limit on a row number takes half the time of ``max_by``, which cannot keep text in a hash table. ``together`` is
+    as for ``contenders``, and all the keys if left out.
     """
     if rows.isStreaming:
         values = F.struct(*(name for name in rows.columns if name not in keys))
         return rows.groupBy(*keys).agg(F.max_by(values, sequence).alias("newest")).select(*keys, "newest.*")
-    place = F.row_number().over(Window.partitionBy(*keys).orderBy(F.desc(sequence)))
-    return rows.withColumn("place", place).where(F.col("place") == 1).drop("place")
+    return _greatest(contenders(rows, keys, sequence, together or keys), keys, sequence)
 
 
 def current_readings(readings: DataFrame) -> DataFrame:

@@ -11,7 +11,7 @@ from pyspark.sql import Column, DataFrame, Window, WindowSpec
 from pyspark.sql import functions as F
 
 from gridlume.functions.clock import HOURS_PER_DAY, block_of, first_hour_of
-from gridlume.operators.current import current_readings
+from gridlume.operators.current import by_zone_hour, newest
 
 ZONE_BLOCK = ["zone_id", "block"]
 
@@ -40,8 +40,9 @@ def with_context(hours: DataFrame, before: int, after: int = 0) -> DataFrame:
 
 
 def current_with_context(readings: DataFrame, before: int, after: int = 0) -> DataFrame:
-    """``with_context`` for the current readings."""
-    return with_context(current_readings(readings), before, after)
+    """``with_context`` for the current readings. They are picked per block, by the sort that ``along_block`` needs."""
+    versions = with_context(by_zone_hour(readings), before, after)
+    return newest(versions, [*ZONE_BLOCK, "hour_no"], "record_id", together=ZONE_BLOCK)
 
 
 def days_with_context(days: DataFrame, before: int) -> DataFrame:

@@ -1,6 +1,7 @@
 """What jobs need from the session: a shared work folder, durable intermediate results and concurrency."""
 
 import atexit
+import math
 import shutil
 import sys
 import tempfile
@@ -14,11 +15,14 @@ from typing import TypeVar
 from pyspark import cloudpickle, inheritable_thread_target
 from pyspark.sql import DataFrame, SparkSession
 
-from gridlume.sources.filesystem import OwnFolders
+from gridlume.sources.filesystem import OwnFolders, file_sizes
 
 Result = TypeVar("Result")
 
 CONCURRENT_ACTIONS = 8
+# About a million stored readings, which take some twenty times as many bytes in each sort or hash table.
+STORED_BYTES_PER_TASK = 8 * 2**20
+MOST_SIZED_PARTITIONS = 32_000
 
 _RUN_FOLDER: ContextVar[str | None] = ContextVar("run_folder", default=None)
 
@@ -84,6 +88,24 @@ def shuffle_partitions(spark: SparkSession) -> int:
     return int(initial or spark.conf.get("spark.sql.shuffle.partitions"))
 
 
+def partitions_for(rows: DataFrame) -> int:
+    """Into how many parts to cut a shuffle of ``rows``, so that more input makes more tasks rather than larger ones.
+
+    Adaptive execution only merges the session's parts, and goes by their compressed bytes, so it gives a task many
+    millions of narrow rows. This goes by the files behind the rows. The session's number holds where there are no
+    files, and where it exceeds ``MOST_SIZED_PARTITIONS`` and the files call for that many.
+    """
+    spark, files, stored = rows.sparkSession, rows.inputFiles(), 0
+    if not files:
+        return shuffle_partitions(spark)
+    for size in file_sizes(spark, files):
+        stored += size
+        if stored >= MOST_SIZED_PARTITIONS * STORED_BYTES_PER_TASK:
+            return max(MOST_SIZED_PARTITIONS, shuffle_partitions(spark))
+    fewest = min(spark.sparkContext.defaultParallelism, shuffle_partitions(spark))
+    return max(math.ceil(stored / STORED_BYTES_PER_TASK), fewest)
+
+
 def run_together(spark: SparkSession, actions: Iterable[Callable[[], Result]]) -> list[Result]:
     """Run independent Spark actions side by side, in the caller's job group, and return their results in order."""
     with ThreadPoolExecutor(CONCURRENT_ACTIONS) as pool:

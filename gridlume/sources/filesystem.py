@@ -1,8 +1,10 @@
 """Folder operations on whichever Hadoop file system a path names: HDFS, an object store or a local disk."""
 
 import uuid
-from collections.abc import Iterator, Sequence
+from collections import defaultdict
+from collections.abc import Iterable, Iterator, Sequence
 from contextlib import closing, contextmanager
+from urllib.parse import unquote
 
 from pyspark.errors import UnsupportedOperationException
 from pyspark.sql import SparkSession
@@ -56,6 +58,21 @@ def any_file(spark: SparkSession, path: str) -> str | None:
     return None
 
 
+def file_sizes(spark: SparkSession, uris: Iterable[str]) -> Iterator[int]:
+    """The bytes of each file, named as by ``DataFrame.inputFiles``. A folder is listed once, and only when reached."""
+    names = defaultdict(set)
+    for uri in uris:
+        folder, _, name = unquote(uri).rpartition("/")
+        names[folder].add(name)
+    for folder, wanted in names.items():
+        system, location = _locate(spark, f"{folder}/")
+        entries = system.listStatusIterator(location)
+        while entries.hasNext():
+            entry = entries.next()
+            if entry.getPath().getName() in wanted:
+                yield entry.getLen()
+
+
 def write_note(spark: SparkSession, path: str, text: str) -> None:
     """Write a small text file."""
     system, location = _locate(spark, path)
