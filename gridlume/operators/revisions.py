@@ -5,11 +5,12 @@ from datetime import datetime
 from pyspark.sql import Column, DataFrame
 from pyspark.sql import functions as F
 
-from gridlume.functions.clock import day_of, instant
+from gridlume.functions.clock import block_of, day_of, instant
 from gridlume.functions.measures import finite
 from gridlume.functions.rows import one_row_each
-from gridlume.operators.current import ZONE_HOUR, by_zone_hour, hour_column
+from gridlume.operators.current import ZONE_HOUR, by_zone_hour, contenders, hour_column
 from gridlume.operators.skew import OrderedGroups
+from gridlume.operators.timeline import ZONE_BLOCK
 
 
 def version_history(messages: DataFrame) -> DataFrame:
@@ -56,11 +57,20 @@ def monthly_means_then_and_now(messages: DataFrame, as_of: datetime) -> DataFram
 def reconcile(readings: DataFrame, messages: DataFrame) -> DataFrame:
     """Per zone, how many hours the feed withdraws, adds, confirms, changes or leaves to the store.
 
-    Both sides are resolved to their newest row in one aggregation, which takes the place of a full outer join.
+    Both sides are resolved to their newest row in one aggregation, which takes the place of a full outer join. It
+    holds an entry for every hour of its task, so it runs on ``contenders``, a few blocks of a zone's hours at a time.
     """
     measures = [finite(name).alias(name) for name in ("carbon", "cfe")]
     stored = by_zone_hour(readings).select(*ZONE_HOUR, "record_id", *measures)
     fed = by_zone_hour(messages).select(*ZONE_HOUR, "message_id", "withdrawn", *measures)
+    versions = stored.unionByName(fed, allowMissingColumns=True).withColumns(
+        {
+            "block": block_of(F.col("hour_no")),
+            "is_fed": F.col("message_id").isNotNull(),
+            "sequence": F.coalesce("message_id", "record_id"),
+        }
+    )
+    hour = ["hour_no", *ZONE_BLOCK]
 
     def both(measure: str) -> tuple[Column, Column]:
         return F.max_by(measure, "record_id"), F.max_by(measure, "message_id")
@@ -74,8 +84,8 @@ def reconcile(readings: DataFrame, messages: DataFrame) -> DataFrame:
         .otherwise("different")
     )
     hours = (
-        stored.unionByName(fed, allowMissingColumns=True)
-        .groupBy(*ZONE_HOUR)
+        contenders(versions, [*hour, "is_fed"], "sequence", together=ZONE_BLOCK)
+        .groupBy(*hour)
         .agg(finding.alias("finding"), F.abs(stored_carbon.cast("double") - fed_carbon).alias("gap"))
     )
     findings = ("withdrawn", "store_only", "feed_only", "equal", "different")

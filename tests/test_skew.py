@@ -82,6 +82,7 @@ def hot_dir(tmp_path_factory):
         "dedupe_readings",
         "largest_ramps",
         "merge_feed",
+        "reconcile_feed",
         "resumable_ingest",
         "revision_history",
         "stream_estimate_errors",

@@ -2,6 +2,7 @@
 
 import math
 import random
+import re
 from datetime import datetime
 from pathlib import Path
 
@@ -14,6 +15,7 @@ from gridlume.functions.clock import BLOCK_HOURS, EPOCH
 from gridlume.operators.anomalies import sharpest_ramps
 from gridlume.operators.current import contenders, current_readings
 from gridlume.operators.timeline import current_with_context
+from gridlume.plans.quality import reconcile_feed
 from gridlume.sources import tables
 from tests.rows import HOUR, NAN, message, reading, readings, tuples, write_tables
 
@@ -50,6 +52,19 @@ def test_current_readings_are_picked_in_tasks_that_do_not_grow(spark, tmp_path,
     assert max(many) < 2 * max(few)
 
 
+def test_hours_are_reconciled_in_tasks_that_do_not_grow(spark, tmp_path, capsys):
+    def hours_per_task(n_zones: int) -> float:
+        audit = reconcile_feed(spark, write_zones(tmp_path / str(n_zones), n_zones))
+        audit.explain()
+        plan = capsys.readouterr().out
+        assert not re.search("Aggregate|Sort", plan.rpartition("Exchange")[2])
+        assert tuples(audit.drop("zone_id")) == [(0, 0, 0, N_HOURS, 0, None)] * n_zones
+        _, *shuffles_of_hours = re.findall(r"Exchange hashpartitioning\(.*, (\d+)\)", plan)
+        return n_zones * N_HOURS / min(map(int, shuffles_of_hours))
+
+    assert hours_per_task(1500) < 2 * hours_per_task(300)
+
+
 def test_only_the_files_that_are_read_count_whatever_their_path(spark, tmp_path):
     folder = tmp_path / "a b+c 50%"
     stored = tables.readings(spark, write_zones(folder, 1500))
